@@ -1,0 +1,94 @@
+"""Rings of accounts that rate in step.
+
+An *act* is a business, a number of stars and a UTC day. Two reviewers are linked if they share acts at enough
+different businesses, and a ring is a connected component of such links. Only the components are wanted, so the
+members of a large ring are never all compared with each other.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithstar.functions.dates import utc_day
+from kithstar.graph.components import connected_components
+from kithstar.operators.ranking import position_within
+from kithstar.operators.reviews import valid_reviews
+from kithstar.operators.rows import with_suffix
+from kithstar.operators.similarity import tiled_join
+from kithstar.operators.skew import HotKeys
+from kithstar.operators.sliced_sets import SlicedSets
+from kithstar.settings import SLICE_SIZE
+from kithstar.sources.scratch import Snapshot, materialize, snapshot
+
+ACT = ["business_id", "stars", "day"]
+SUSPECTS = ["user_id_a", "user_id_b"]
+
+
+def review_rings(reviews: DataFrame, min_businesses: int = 3) -> DataFrame:
+    """``user_id, ring_id, ring_size`` for every reviewer with a link; a ring is named after its smallest id."""
+    block_size = SLICE_SIZE.get(reviews.sparkSession)
+    acts, crowded = _shared_acts(reviews)
+    busy = HotKeys.of(acts.frame, "user_id", row_count=acts.rows)
+    act_sets = SlicedSets.of(acts.frame, "user_id", f"struct({', '.join(ACT)})")
+    leads = snapshot(_leading_acts(acts.frame, min_businesses, busy), largest="coalesce(max(crowd), 0)")
+
+    links = materialize(_confirm(_pairs_within_blocks(leads.frame, block_size), act_sets, min_businesses))
+    rings = connected_components(links).toDF("user_id", "ring_id", "ring_size")
+    if leads.metrics["largest"] <= block_size:
+        return rings
+    further_links = _confirm(_pairs_across_rings(leads.frame, rings, busy, crowded), act_sets, min_businesses)
+    return connected_components(links.union(further_links)).toDF(*rings.columns)
+
+
+def _shared_acts(reviews: DataFrame) -> tuple[Snapshot, HotKeys]:
+    """Each reviewer's distinct acts that someone else did too, with the size of that ``crowd``; and the largest crowds."""
+    dated = valid_reviews(reviews, "user_id", "reviewed_at").withColumn("day", utc_day("reviewed_at"))
+    acts = dated.select(*ACT, "user_id").distinct()
+    crowds = acts.groupBy(ACT).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
+    crowded = HotKeys.of(dated, *ACT)
+    return snapshot(crowded.join(acts, crowds, ACT)), crowded
+
+
+def _leading_acts(acts: DataFrame, min_businesses: int, busy: HotKeys) -> DataFrame:
+    """Drop each reviewer's ``min_businesses - 1`` most crowded businesses.
+
+    Linked reviewers still meet at the least crowded business that they share, and a rush on one or two businesses
+    produces no pairs at all.
+    """
+    peaks = acts.groupBy("business_id").agg(F.expr("max(crowd) AS peak"))
+    visited = HotKeys.of(acts, "business_id").join(acts.select("user_id", "business_id").distinct(), peaks, "business_id")
+    ranked = position_within(visited, ["user_id"], [F.desc("peak"), "business_id"], "position", busy)
+    return acts.join(ranked.where(f"position >= {min_businesses - 1}"), ["user_id", "business_id"], "semi")
+
+
+def _pairs_within_blocks(leads: DataFrame, block_size: int) -> DataFrame:
+    """All pairs of an ordinary crowd. A large one is dealt into blocks twice, so that its blocks interlock."""
+    dealt = leads.selectExpr("*", f"explode(if(crowd > {block_size}, array(0, 1), array(0))) AS deal").selectExpr(
+        *ACT, "deal", f"pmod(xxhash64(user_id, deal), ceil(crowd / {block_size})) AS block", "user_id"
+    )
+    block = [*ACT, "deal", "block"]
+    return with_suffix(dealt, "_a", block).join(with_suffix(dealt, "_b", block), block).where("user_id_a < user_id_b")
+
+
+def _pairs_across_rings(leads: DataFrame, rings: DataFrame, busy: HotKeys, crowded: HotKeys) -> DataFrame:
+    """The pairs in large crowds that the links found so far do not connect."""
+    in_large_crowd = leads.where(f"crowd > {SLICE_SIZE.get(leads.sparkSession)}")
+    placed = materialize(
+        busy.join(in_large_crowd, rings, "user_id", "left").selectExpr(
+            *ACT, "crowd", "user_id", "coalesce(ring_id, user_id) AS ring_id"
+        )
+    )
+    main_rings = placed.groupBy(*ACT, "ring_id").count().groupBy(ACT).agg(F.expr("max(struct(count, ring_id)) AS main"))
+    outsiders = crowded.join(placed, main_rings, ACT).where("ring_id <> main.ring_id").drop("main")
+    return tiled_join(outsiders, placed, ACT, "crowd", "user_id").where("ring_id_a <> ring_id_b")
+
+
+def _confirm(candidates: DataFrame, act_sets: SlicedSets, min_businesses: int) -> DataFrame:
+    """The candidate pairs that share acts at enough different businesses."""
+    return (
+        act_sets.shared(candidates.select(SUSPECTS).distinct(), *SUSPECTS)
+        .selectExpr(*SUSPECTS, "explode(shared.business_id) AS business_id")
+        .groupBy(SUSPECTS)
+        .agg(F.expr("count(DISTINCT business_id) AS businesses"))
+        .where(f"businesses >= {min_businesses}")
+        .select(SUSPECTS)
+    )
