@@ -13,6 +13,10 @@ from kithstar.sources.scratch import Snapshot, materialize, snapshot
 COMMUNITY_COLUMNS = ("user_id", "community_id", "community_size")
 
 SWEEPS_PER_LEVEL = 4
+FINAL_SWEEPS = 6
+
+# Sweeps end early once the nodes that want to move hold no more than this share of all friendships.
+SETTLED_SHARE = 0.02
 
 # Merging stops after a level that raises modularity by less than this share.
 MIN_RELATIVE_GAIN = 0.02
@@ -48,68 +52,90 @@ def modularity_communities(network: Network, seed: int = 0) -> DataFrame:
     """Connected communities of high modularity, each named after its smallest id.
 
     This is a parallel form of the Louvain method (Blondel et al., "Fast unfolding of communities in large networks",
-    2008): a few sweeps of single moves, then the communities become the nodes of the next level.
+    2008): a few sweeps of single moves, then the groups become the nodes of the next level. At the end single users
+    may move again, which repairs what simultaneous moves got wrong early on.
     """
-    total_weight = max(1, 2 * network.friendship_count)
-    modularity = f"coalesce(sum(if(node = neighbour, weight / {total_weight} - pow(degree / {total_weight}, 2), 0)), 0)"
-    # A level's graph has both directions of every edge, and a loop on each node with the weight inside it.
-    edges = network.to_friends(network.degrees).selectExpr("user_id", "friend_id", "friend_count", "1L")
-    loops = network.degrees.selectExpr("user_id", "user_id", "friend_count", "0L")
-    graph = snapshot(edges.union(loops).toDF("node", "neighbour", "degree", "weight"), modularity=modularity)
-    levels: list[Snapshot] = []
+    users = level = _Level.of_users(network)
+    groupings: list[Snapshot] = []
     while True:
-        hot = HotKeys.of(graph.frame, "node", row_count=graph.rows)
-        groups = _move_nodes(graph.frame, hot, total_weight, f"{seed}, {len(levels)}")
-        merged = snapshot(_merge_groups(graph.frame, groups, hot), modularity=modularity)
-        gain = merged.metrics["modularity"] - graph.metrics["modularity"]
-        graph.release()
-        if gain > 0 or not levels:
-            levels.append(groups)
-        if gain <= MIN_RELATIVE_GAIN * abs(merged.metrics["modularity"]):
-            return _connected_parts(network, materialize(flatten_levels(levels)).toDF("user_id", "group"))
-        graph = merged
-
-
-def _with_volumes(groups: Snapshot) -> DataFrame:
-    """``node, group, volume``, where the volume is the total degree of the group."""
-    volumes = groups.frame.groupBy("group").agg(F.expr("sum(degree) AS volume"))
-    large = HotKeys.of(groups.frame, "group", row_count=groups.rows)
-    return large.join(groups.frame, volumes, "group").select("node", "group", "volume")
+        groups = level.improve(level.nodes.selectExpr("*", "node AS group"), SWEEPS_PER_LEVEL, seed + len(groupings))
+        merged = level.merge(groups)
+        gain = merged.modularity - level.modularity
+        if gain > 0 or not groupings:
+            groupings.append(groups)
+        if gain <= MIN_RELATIVE_GAIN * abs(merged.modularity):
+            break
+        level = merged
+    refined = users.improve(users.nodes.join(flatten_levels(groupings), "node"), FINAL_SWEEPS, seed)
+    return _connected_parts(network, refined.frame.selectExpr("node AS user_id", "group"))
 
 
-def _move_nodes(graph: DataFrame, hot: HotKeys, total_weight: int, seed: str) -> Snapshot:
-    """Start with every node alone, and let all of them move to the neighbouring group that gains most.
+class _Level:
+    """A weighted graph with both directions of every edge, and on each node a loop with the weight inside it."""
 
-    Each sweep ranks the groups at random and allows moves only down that ranking, so two nodes never swap places.
-    """
-    groups = snapshot(graph.where("node = neighbour").selectExpr("node", "node AS group", "degree"))
-    gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {total_weight})"
-    for sweep in range(SWEEPS_PER_LEVEL):
-        previous = groups
-        allowed = f"xxhash64(best, {seed}, {sweep}) < xxhash64(own, {seed}, {sweep})"
-        groups = snapshot(
-            hot.join(graph, _with_volumes(previous).withColumnRenamed("node", "neighbour"), "neighbour")
+    def __init__(self, edges: DataFrame, total_weight: int) -> None:
+        own_term = f"weight / {total_weight} - pow(degree / {total_weight}, 2)"
+        saved = snapshot(
+            edges.toDF("node", "neighbour", "degree", "weight"),
+            modularity=f"coalesce(sum(if(node = neighbour, {own_term}, 0)), 0)",
+        )
+        self.edges, self.modularity, self.total_weight = saved.frame, saved.metrics["modularity"], total_weight
+        self.nodes = self.edges.where("node = neighbour").select("node", "degree")
+        self.hubs = HotKeys.of(self.edges, "node", row_count=saved.rows)
+
+    @classmethod
+    def of_users(cls, network: Network) -> "_Level":
+        edges = network.to_friends(network.degrees).selectExpr("user_id", "friend_id", "friend_count", "1L")
+        loops = network.degrees.selectExpr("user_id", "user_id", "friend_count", "0L")
+        return cls(edges.union(loops), max(1, 2 * network.friendship_count))
+
+    def improve(self, start: DataFrame, sweeps: int, seed: int) -> Snapshot:
+        """Move nodes between the groups in ``node, degree, group`` until few want to, or ``sweeps`` are used up."""
+        groups = snapshot(start)
+        for sweep in range(sweeps):
+            previous = groups
+            groups = snapshot(self._sweep(previous, f"{seed}, {sweep}"), restless="coalesce(sum(restless_degree), 0)")
+            previous.release()
+            if groups.metrics["restless"] <= SETTLED_SHARE * self.total_weight:
+                break
+        return groups
+
+    def merge(self, groups: Snapshot) -> "_Level":
+        """The graph whose nodes are the groups."""
+        from_group = self.hubs.join(self.edges, _with_volumes(groups), "node")
+        other_end = groups.frame.selectExpr("node AS neighbour", "group AS other")
+        between = self.hubs.join(from_group, other_end, "neighbour")
+        return _Level(between.groupBy("group", "other", "volume").sum("weight"), self.total_weight)
+
+    def _sweep(self, groups: Snapshot, seeds: str) -> DataFrame:
+        """Let all nodes at once move to the neighbouring group where they add most to modularity.
+
+        The groups are ranked at random and moves only go down that ranking, so two nodes never swap places.
+        """
+        gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {self.total_weight})"
+        return (
+            self.hubs.join(self.edges, _with_volumes(groups).withColumnRenamed("node", "neighbour"), "neighbour")
             .groupBy("node", "degree", "group", "volume")
             .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS ties"), F.expr("bool_or(node = neighbour) AS is_own"))
             .groupBy("node", "degree")
             .agg(
-                F.expr(f"max_by(group, struct({gain}, is_own, ~xxhash64(group, {seed}, {sweep}))) AS best"),
+                F.expr(f"max_by(group, struct({gain}, is_own, xxhash64(node, group, {seeds}))) AS best"),
                 F.expr("max(if(is_own, group, NULL)) AS own"),
             )
-            .selectExpr("node", f"if({allowed}, best, own) AS group", "degree", "best <> own AS restless"),
-            restless="count_if(restless)",
+            .selectExpr(
+                "node",
+                "degree",
+                f"if(xxhash64(best, {seeds}) < xxhash64(own, {seeds}), best, own) AS group",
+                "if(best = own, 0, degree) AS restless_degree",
+            )
         )
-        previous.release()
-        if not groups.metrics["restless"]:
-            break
-    return groups
 
 
-def _merge_groups(graph: DataFrame, groups: Snapshot, hot: HotKeys) -> DataFrame:
-    """The graph whose nodes are the groups."""
-    from_group = hot.join(graph, _with_volumes(groups), "node")
-    between = hot.join(from_group, groups.frame.selectExpr("node AS neighbour", "group AS other"), "neighbour")
-    return between.groupBy("group", "other", "volume").sum("weight").toDF(*graph.columns)
+def _with_volumes(groups: Snapshot) -> DataFrame:
+    """``node, group, volume``, where the volume is the total degree of the group."""
+    volumes = groups.frame.groupBy("group").agg(F.expr("sum(degree) AS volume"))
+    large = HotKeys.of(groups.frame, "group", row_count=groups.rows)
+    return large.join(groups.frame, volumes, "group").select("node", "group", "volume")
 
 
 def _connected_parts(network: Network, groups: DataFrame) -> DataFrame:

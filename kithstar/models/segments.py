@@ -44,5 +44,7 @@ def reviewer_segments(reviews: DataFrame, segments: int = 8, seed: int = 0) -> D
 
     features = array_to_vector(F.expr(f"array({', '.join(map(standardised, FEATURES))})"))
     points = materialize(count_copies(habits.frame.select(*FEATURES), "weight")).withColumn("features", features)
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, weightCol="weight", predictionCol="segment").fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, solver="row", weightCol="weight")
+    model = k_means.setPredictionCol("segment").fit(points)
     return model.transform(habits.frame.withColumn("features", features)).select(columns)

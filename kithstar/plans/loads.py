@@ -120,4 +120,7 @@ def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(output).toDF("line")
 
 
-WRITE_DELIMITED_SQL = "SELECT concat(review_id, chr(9), user_id, chr(9), business_id, chr(9), stars) AS line FROM reviews"
+WRITE_DELIMITED_SQL = """
+SELECT concat(review_id, chr(9), user_id, chr(9), business_id, chr(9),
+              replace(replace(CAST(stars AS TEXT), 'inf', 'Infinity'), 'nan', 'NaN')) AS line
+FROM reviews"""
