@@ -5,24 +5,26 @@ friends (Eppstein et al., "Listing All Maximal Cliques in Sparse Graphs in Near-
 later friends than the square root of twice the friendships, so a hub's list never reaches one task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
 from kithstar.operators.profiles import join_both_members
+from kithstar.session import ship_by_value
 from kithstar.sources.scratch import materialize
 
+ship_by_value(__name__)
+
 
 def maximal_friend_groups(network: Network, min_size: int = 8) -> DataFrame:
     """``members`` (ascending) and ``member_count`` of every maximal group with at least ``min_size`` members."""
     if min_size < 2:
         raise ValueError(f"min_size must be at least 2, not {min_size}")
     neighbourhoods = _later_neighbourhoods(network.embedded(min_size - 2), min_size - 1)
-    found = materialize(
-        neighbourhoods.select("root", F.explode(_clique_finder(min_size - 1)("friends", "links")).alias("others"))
-    )
+    cliques = F.udf(_cliques_among, "array<array<bigint>>", useArrow=True)("friends", "links", F.lit(min_size - 1))
+    found = materialize(neighbourhoods.select("root", F.explode(cliques).alias("others")))
     # A group that an earlier user could join shows up again as the other members of that user's group.
     groups = found.selectExpr("sort_array(array_append(others, root)) AS members")
     maximal = groups.join(found.selectExpr("sort_array(others) AS members"), "members", "anti")
@@ -46,37 +48,35 @@ def _later_neighbourhoods(network: Network, min_friends: int) -> DataFrame:
     )
 
 
-def _clique_finder(min_size: int) -> Callable[..., Column]:
-    """An Arrow UDF that lists the maximal cliques of one neighbourhood: Bron-Kerbosch with a pivot, on bit sets.
-
-    It is a closure so that Spark ships it by value, and executors need not have this package installed.
-    """
+def _cliques_among(friends: list[int], links: list[list[int]], min_size: int) -> list[list[int]]:
+    """The maximal cliques of one neighbourhood: Bron-Kerbosch with a pivot, on bit sets."""
+    index = {friend: position for position, friend in enumerate(friends)}
+    knows = [0] * len(friends)
+    for position, linked in enumerate(links):
+        for friend in linked:
+            knows[position] |= 1 << index[friend]
+            knows[index[friend]] |= 1 << position
 
-    def bits(mask: int) -> Iterator[int]:
-        while mask:
-            lowest = mask & -mask
-            yield lowest.bit_length() - 1
-            mask ^= lowest
+    found, pending = [], [(0, (1 << len(friends)) - 1, 0)]
+    while pending:
+        chosen, untried, tried = pending.pop()
+        if (chosen | untried).bit_count() < min_size:
+            continue
+        known = {position: (untried & knows[position]).bit_count() for position in _bits(untried | tried)}
+        if all(known[position] == untried.bit_count() - 1 for position in _bits(untried)):
+            # The rest all know each other, so they join at once, unless somebody tried before could join too.
+            if untried.bit_count() not in known.values():
+                found.append([friends[position] for position in _bits(chosen | untried)])
+            continue
+        for position in _bits(untried & ~knows[max(known, key=known.get)]):
+            member = 1 << position
+            pending.append((chosen | member, untried & knows[position], tried & knows[position]))
+            untried, tried = untried ^ member, tried | member
+    return found
 
-    def cliques(friends: list[int], links: list[list[int]]) -> list[list[int]]:
-        index = {friend: position for position, friend in enumerate(friends)}
-        knows = [0] * len(friends)
-        for position, linked in enumerate(links):
-            for friend in linked:
-                knows[position] |= 1 << index[friend]
-                knows[index[friend]] |= 1 << position
-        found, pending = [], [(0, (1 << len(friends)) - 1, 0)]
-        while pending:
-            chosen, open_, tried = pending.pop()
-            if (chosen | open_).bit_count() < min_size:
-                continue
-            if not open_ | tried:
-                found.append([friends[position] for position in bits(chosen)])
-                continue
-            _, pivot = max(((open_ & knows[position]).bit_count(), position) for position in bits(open_ | tried))
-            for position in bits(open_ & ~knows[pivot]):
-                pending.append((chosen | 1 << position, open_ & knows[position], tried & knows[position]))
-                open_, tried = open_ ^ 1 << position, tried | 1 << position
-        return found
 
-    return F.udf(cliques, "array<array<bigint>>", useArrow=True)
+def _bits(mask: int) -> Iterator[int]:
+    while mask:
+        lowest = mask & -mask
+        yield lowest.bit_length() - 1
+        mask ^= lowest

@@ -102,9 +102,9 @@ class _Level:
 
     def merge(self, groups: Snapshot) -> "_Level":
         """The graph whose nodes are the groups."""
-        from_group = self.hubs.join(self.edges, _with_volumes(groups), "node")
+        from_group = self.hubs.join(self.edges, _with_volumes(groups), "node", other_rows=groups.rows)
         other_end = groups.frame.selectExpr("node AS neighbour", "group AS other")
-        between = self.hubs.join(from_group, other_end, "neighbour")
+        between = self.hubs.join(from_group, other_end, "neighbour", other_rows=groups.rows)
         return _Level(between.groupBy("group", "other", "volume").sum("weight"), self.total_weight)
 
     def _sweep(self, groups: Snapshot, seeds: str) -> DataFrame:
@@ -113,8 +113,9 @@ class _Level:
         The groups are ranked at random and moves only go down that ranking, so two nodes never swap places.
         """
         gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {self.total_weight})"
+        neighbours = _with_volumes(groups).withColumnRenamed("node", "neighbour")
         return (
-            self.hubs.join(self.edges, _with_volumes(groups).withColumnRenamed("node", "neighbour"), "neighbour")
+            self.hubs.join(self.edges, neighbours, "neighbour", other_rows=groups.rows)
             .groupBy("node", "degree", "group", "volume")
             .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS ties"), F.expr("bool_or(node = neighbour) AS is_own"))
             .groupBy("node", "degree")
@@ -135,7 +136,7 @@ def _with_volumes(groups: Snapshot) -> DataFrame:
     """``node, group, volume``, where the volume is the total degree of the group."""
     volumes = groups.frame.groupBy("group").agg(F.expr("sum(degree) AS volume"))
     large = HotKeys.of(groups.frame, "group", row_count=groups.rows)
-    return large.join(groups.frame, volumes, "group").select("node", "group", "volume")
+    return large.join(groups.frame, volumes, "group", other_rows=groups.rows).select("node", "group", "volume")
 
 
 def _connected_parts(network: Network, groups: DataFrame) -> DataFrame:

@@ -1,18 +1,27 @@
 """Connected components by randomised contraction (Bögeholz et al., "In-database connected component analysis", 2020).
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash, and the groups become the
-nodes of a smaller graph. The number of steps is logarithmic in the number of nodes, also for long chains.
+In each step every task finds the components of its own share of the edges, and every node joins the lowest-hashed
+node that some task connected it to. The groups become the nodes of a smaller graph. The number of steps is logarithmic
+in the number of nodes, also for long chains.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.links import LINK, both_directions
+from kithstar.operators.links import LINK
 from kithstar.operators.skew import HotKeys
+from kithstar.session import ship_by_value
 from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
+ship_by_value(__name__)
+
+# Bounds a task's memory; a larger partition is worked through in several shares.
+EDGES_PER_SHARE = 2_000_000
+
 LEVELS_PER_PLAN = 8
 
 
@@ -22,26 +31,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
     An id that has only null or itself as a neighbour is a component alone.
     """
     first, second = edges.columns
-    arcs = both_directions(edges, first, second).toDF("node", "neighbour").where("node IS NOT NULL")
-    hot, previous = HotKeys.of(arcs, "node"), None
-    levels: list[Snapshot] = []
-    while True:
-        rank = f"xxhash64(candidate, {len(levels)})"
-        candidates = arcs.selectExpr("node", "explode(array(node, coalesce(neighbour, node))) AS candidate")
-        levels.append(snapshot(candidates.groupBy("node").agg(F.expr(f"min_by(candidate, {rank}) AS group"))))
-        contracted = snapshot(_contract(arcs, levels[-1].frame, hot))
+    graph = edges.selectExpr(f"least({first}, {second}) AS node", f"greatest({first}, {second}) AS neighbour").dropna()
+    previous, levels = None, []
+    while previous is None or previous.rows:
+        ends = graph.selectExpr("explode(array(node, neighbour)) AS node")
+        hubs = HotKeys.of(ends, "node", row_count=previous and previous.rows)
+        levels.append(snapshot(_choose_groups(graph, seed=len(levels))))
+        contracted = snapshot(_contract(graph, levels[-1].frame, hubs))
         if previous is not None:
             previous.release()
-        if not contracted.rows:
-            return name_groups(flatten_levels(levels))
-        arcs, previous = both_directions(contracted.frame, "node", "neighbour"), contracted
-        hot = HotKeys.of(arcs, "node", row_count=contracted.rows)
-
-
-def _contract(arcs: DataFrame, groups: DataFrame, hot: HotKeys) -> DataFrame:
+        graph, previous = contracted.frame, contracted
+    return _name_groups(flatten_levels(levels))
+
+
+def _choose_groups(graph: DataFrame, seed: int) -> DataFrame:
+    id_type = graph.schema["node"].dataType.simpleString()
+    return (
+        graph.selectExpr("node", "neighbour", f"xxhash64(node, {seed})", f"xxhash64(neighbour, {seed})")
+        .mapInArrow(_local_leaders, f"node {id_type}, leader {id_type}")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS group"))
+    )
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share, edge_count = [], 0
+    for batch in batches:
+        share.append(batch)
+        edge_count += batch.num_rows
+        if edge_count >= EDGES_PER_SHARE:
+            yield _leaders(share)
+            share, edge_count = [], 0
+    if share:
+        yield _leaders(share)
+
+
+def _leaders(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each node of ``node, neighbour`` and their two hashes, with the lowest-hashed node that these edges tie it to."""
+    nodes, neighbours, node_hashes, neighbour_hashes = ([batch[column] for batch in edges] for column in range(4))
+    ends = pa.concat_arrays(nodes + neighbours).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices] = pa.concat_arrays(node_hashes + neighbour_hashes)
+    by_hash = np.argsort(hashes)
+    ids, pairs = ends.dictionary.take(by_hash), np.argsort(by_hash)[ends.indices].reshape(2, -1)
+
+    leaders = np.arange(len(ids))
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(leaders, pairs.max(axis=0), pairs.min(axis=0))
+        while (leaders != (jumped := leaders[leaders])).any():
+            leaders = jumped
+        pairs = leaders[pairs]
+    return pa.record_batch({"node": ids, "leader": ids.take(leaders)})
+
+
+def _contract(graph: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges between different groups."""
-    from_group = hot.join(arcs.where("node < neighbour"), groups, "node")
-    between = hot.join(from_group, groups.toDF("neighbour", "other"), "neighbour").where("group <> other")
+    from_group = hubs.join(graph, groups, "node")
+    between = hubs.join(from_group, groups.toDF("neighbour", "other"), "neighbour").where("group <> other")
     return between.selectExpr("least(group, other) AS node", "greatest(group, other) AS neighbour").distinct()
 
 
@@ -57,7 +103,7 @@ def flatten_levels(levels: Sequence[Snapshot]) -> DataFrame:
     return final
 
 
-def name_groups(members: DataFrame) -> DataFrame:
+def _name_groups(members: DataFrame) -> DataFrame:
     """Turn ``node, group`` into ``node, component, size``, naming each group after its least node."""
     saved = snapshot(members)
     groups = saved.frame.groupBy("group").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
+from kithstar.operators.skew import counted_join
 from kithstar.sources.scratch import snapshot
 
 
@@ -17,17 +18,15 @@ def core_numbers(network: Network, users: DataFrame) -> DataFrame:
 
     The core number is the largest k for which the user is in a set where everyone has k friends inside the set.
     """
-    first_estimate = f"int(least(friend_count, {_highest_possible_core(network)}))"
-    estimates = network.degrees.selectExpr(
-        "user_id", f"array_repeat(0L, {first_estimate}) AS tally", f"{first_estimate} AS estimate", "0 AS announced"
-    )
-    previous = None
-    while previous is None or previous.metrics["changed"]:
-        state = snapshot(_revise(network, estimates), changed="count_if(estimate <> announced)")
-        if previous is not None:
-            previous.release()
-        estimates, previous = state.frame, state
-    cores = network.degrees.join(estimates.selectExpr("user_id", "bigint(estimate) AS core_number"), "user_id")
+    first = f"int(least(friend_count, {_highest_possible_core(network)}))"
+    start = network.degrees.selectExpr("*", f"array_repeat(0L, {first}) AS tally", f"{first} AS estimate", "0 AS announced")
+    pending = "coalesce(sum(if(estimate = announced, 0, friend_count)), 0)"
+    state = snapshot(start, messages=pending)
+    while state.metrics["messages"]:
+        previous = state
+        state = snapshot(_revise(network, previous.frame, previous.metrics["messages"]), messages=pending)
+        previous.release()
+    cores = state.frame.selectExpr("user_id", "friend_count", "bigint(estimate) AS core_number")
     return users.select("user_id").join(cores, "user_id", "left").fillna(0, ["friend_count", "core_number"])
 
 
@@ -38,17 +37,21 @@ def _highest_possible_core(network: Network) -> int:
     return levels.selectExpr("coalesce(max(level), 0)").first()[0]
 
 
-def _revise(network: Network, estimates: DataFrame) -> DataFrame:
+def _revise(network: Network, estimates: DataFrame, messages: int) -> DataFrame:
     """Announce the changed estimates, and cut each tally back to the levels that still have enough support."""
+    changed = estimates.where("estimate <> announced").select("user_id", "estimate", "announced")
     news = (
-        network.to_friends(estimates.where("estimate <> announced").drop("tally"))
+        network.to_friends(changed, row_count=messages)
         .selectExpr("friend_id AS user_id", "stack(2, estimate, 1, announced, -1) AS (level, change)")
         .groupBy("user_id", "level")
         .agg(F.expr("sum(change) AS change"))
         .groupBy("user_id")
         .agg(F.expr("collect_list(struct(level, change)) AS news"))
     )
-    recounted = "transform(tally, (friends, i) -> aggregate(news, friends, (n, item) -> n + if(item.level > i, item.change, 0)))"
-    supported = f"if(news IS NULL, tally, filter({recounted}, (friends, i) -> friends > i))"
-    revised = estimates.join(news, "user_id", "left").selectExpr("user_id", f"{supported} AS tally", "estimate AS announced")
-    return revised.selectExpr("*", "size(tally) AS estimate")
+    gained = "aggregate(news, 0L, (sum, item) -> sum + if(item.level > index, item.change, 0))"
+    supported = f"filter(transform(tally, (friends, index) -> friends + {gained}), (friends, index) -> friends > index)"
+    return (
+        counted_join(estimates, news, "user_id", "left", other_rows=messages)
+        .withColumn("tally", F.expr(f"if(news IS NULL, tally, {supported})"))
+        .selectExpr("user_id", "friend_count", "tally", "size(tally) AS estimate", "estimate AS announced")
+    )

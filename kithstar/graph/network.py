@@ -56,9 +56,9 @@ class Network:
     def _degrees(self) -> Snapshot:
         return snapshot(self.lists.sizes("user_id", "friend_count"))
 
-    def to_friends(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``friend_id`` of its ``user_id``."""
-        return self.lists.fan_out(rows, *LINK)
+    def to_friends(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Repeat each of at most ``row_count`` rows for every ``friend_id`` of its ``user_id``."""
+        return self.lists.fan_out(rows, *LINK, row_count)
 
     def mutual_counts(self, pairs: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
         """Add ``mutual_count`` to distinct rows with ``user_a, user_b``, by default to all friendships."""

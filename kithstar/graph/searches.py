@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
-from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import combine, snapshot
+from kithstar.operators.skew import HotKeys, counted_join
+from kithstar.sources.scratch import Snapshot, combine, snapshot
 
 SIDES = ("a", "b")
 
@@ -55,7 +55,7 @@ def meet_in_the_middle(
     states = []
     while not states or states[-1].rows:
         states.append(snapshot(crowded.join(rows, passable, "user_id")))
-        rows, crowded = _step(network, states[-1].frame, trace), network.hubs
+        rows, crowded = _step(network, states[-1], trace), network.hubs
     return combine(states).where("hops_a IS NOT NULL AND hops_b IS NOT NULL")
 
 
@@ -115,12 +115,12 @@ def _next_moves(state: DataFrame) -> DataFrame:
     )
 
 
-def _step(network: Network, state: DataFrame, trace: bool) -> DataFrame:
-    rows = state.join(_next_moves(state), "search")
+def _step(network: Network, state: Snapshot, trace: bool) -> DataFrame:
+    rows = counted_join(state.frame, _next_moves(state.frame), "search", "inner", state.rows)
     present = "hops_a IS NOT NULL OR hops_b IS NOT NULL"
     key = ["search", "user_id", "bound"]
     stayed = rows.selectExpr(*key, *[sql for side in SIDES for sql in _staying(side, trace)]).where(present)
     movers = rows.selectExpr(*key, *[sql for side in SIDES for sql in _moving(side, trace)]).where(present)
-    arrived = network.to_friends(movers).drop("user_id").withColumnRenamed("friend_id", "user_id")
+    arrived = network.to_friends(movers, state.rows).drop("user_id").withColumnRenamed("friend_id", "user_id")
     merging = [column for side in SIDES for column in _merging(side, trace)]
     return stayed.unionByName(arrived).groupBy(key).agg(*merging).where("least(behind_a, behind_b) < 2")

@@ -60,8 +60,8 @@ class MutualCountTable:
         """Count all pairs once, and from then on only those that a version of the ledger can affect."""
         self.table.seed(lambda: mutual_friend_counts(ledger.links(0)).drop("two_sided"))
         for version in range(self.table.next_version, ledger.table.next_version):
-            recounted = recount_changed_pairs(ledger.links(version), materialize(ledger.flips(version)))
-            changed = materialize(self._with_old_count(recounted, version).where("NOT old_count <=> mutual_count"))
+            recounted = materialize(recount_changed_pairs(ledger.links(version), ledger.flips(version)))
+            changed = self._with_old_count(recounted, version).where("NOT old_count <=> mutual_count")
             remaining = changed.where("mutual_count IS NOT NULL").drop("old_count")
             self.table.commit(version, remaining, deletes=changed.where("mutual_count IS NULL"))
 

@@ -48,10 +48,10 @@ def refresh_mutual_counts(spark: SparkSession, stored: str, events: str, links_t
 
 
 def _upsert(table: KeyedTable, delivered: DataFrame) -> DataFrame:
-    keys = list(table.keys)
+    keys, before, delivered = list(table.keys), table.read(), materialize(delivered)
     outcomes = materialize(upsert_outcomes(table.read(matching=delivered.select(keys)), delivered, keys))
     table.commit(table.next_version, outcomes.where("outcome <> 'unchanged'").drop("outcome"))
-    return table.read().join(outcomes.select(*keys, "outcome"), keys, "left").fillna("kept", "outcome")
+    return before.join(outcomes, keys, "anti").selectExpr("*", "'kept' AS outcome").unionByName(outcomes)
 
 
 def _apply_events(spark: SparkSession, stored: str, events: str, table: str) -> LinkLedger:

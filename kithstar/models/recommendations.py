@@ -28,23 +28,29 @@ def recommend_businesses(reviews: DataFrame, k: int = 10, neighbours: int = 25)
     """
     counted = valid_reviews(reviews, "user_id")
     visits = Visits.of(counted, largest_first=True)
-    suggested = visits.busiest.join(visits.entries, _next_stops(counted, visits, neighbours), "number").selectExpr(
-        "user_id", "inline(next_stops) AS (number, score)", "false AS known"
-    )
-    histories = visits.entries.groupBy("user_id").agg(F.expr("count(*) AS visited"))
-    popular = explode_range(histories, f"least(visited + {k}, {visits.business_count})", "number")
-    candidates = (
-        suggested.union(popular.selectExpr("user_id", "number", "0", "false"))
-        .union(visits.entries.selectExpr("user_id", "number", "0", "true"))
-        .groupBy("user_id", "number")
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(known) AS known"))
-        .where("NOT known")
-    )
+    known = visits.busiest.join(visits.entries, _next_stops(counted, visits, neighbours), "number", "left")
+    histories = snapshot(visits.entries.groupBy("user_id").count(), largest="coalesce(max(count), 0)")
+    popular = explode_range(histories.frame, f"least(count + {k}, {visits.business_count})", "number")
+    # An offer without a score marks a business that the reviewer knows already.
+    offers = known.selectExpr(
+        "user_id", "array_append(coalesce(next_stops, array()), struct(number, bigint(NULL) AS score)) AS offers"
+    ).union(popular.selectExpr("user_id", "array(struct(number, 0L AS score))"))
+    busy_reviewers = HotKeys.from_counts(histories.frame, histories.metrics["largest"])
+    candidates = busy_reviewers.unpack_by_key(offers, "user_id", _add_up_offers)
     best = snapshot(top_k_per_group(candidates, ["user_id"], [F.desc("score"), "number"], k))
     named = HotKeys.of(best.frame, "number", row_count=best.rows).join(best.frame, visits.businesses, "number")
     return named.select("user_id", "position", "business_id")
 
 
+def _add_up_offers(offers: DataFrame) -> DataFrame:
+    return (
+        offers.selectExpr("user_id", "inline(offers)")
+        .groupBy("user_id", "number")
+        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(score IS NULL) AS known"))
+        .where("NOT known")
+    )
+
+
 def _next_stops(reviews: DataFrame, visits: Visits, neighbours: int) -> DataFrame:
     """Per business ``number``, an array of at most ``neighbours`` other businesses with their scores."""
     liked_share = f"(count_if(stars >= {LIKED_STARS}) + {PRIOR_REVIEWERS} / 2) / (count(*) + {PRIOR_REVIEWERS})"
@@ -57,5 +63,5 @@ def _next_stops(reviews: DataFrame, visits: Visits, neighbours: int) -> DataFram
         .join(nearest.frame, appeal, "other")
         .join(visits.businesses, "number")
         .groupBy("number")
-        .agg(F.expr(f"collect_list(struct(other, {score} AS score)) AS next_stops"))
+        .agg(F.expr(f"collect_list(struct(other AS number, {score} AS score)) AS next_stops"))
     )

@@ -11,7 +11,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.links import LINK, PAIR, filter_pair, friend_lists, friend_pairs, pair_members, requested_pairs
+from kithstar.operators.links import LINK, PAIR, as_pair, filter_pair, friend_lists, pair_members, requested_pairs
 from kithstar.operators.profiles import home_states, join_both_members, join_friend_states, join_pair_profiles
 from kithstar.operators.ranking import ranked_rows
 from kithstar.operators.skew import HotKeys
@@ -29,10 +29,11 @@ def check_one_sided(one_sided: str) -> None:
 
 def classify_pairs(links: DataFrame) -> DataFrame:
     """``user_a, user_b, two_sided, lister``, where ``lister`` is a member who lists the other."""
-    return friend_pairs(links).selectExpr(
-        *PAIR,
-        "listed_by_a AND listed_by_b AND user_a <> user_b AS two_sided",
-        "if(listed_by_a, user_a, user_b) AS lister",
+    return (
+        links.where("friend_id IS NOT NULL")
+        .selectExpr(*as_pair(*LINK), "user_id")
+        .groupBy(PAIR)
+        .agg(F.expr("min(user_id) < max(user_id) AS two_sided"), F.expr("min(user_id) AS lister"))
     )
 
 

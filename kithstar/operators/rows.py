@@ -25,9 +25,14 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     A single order column must not be null; among several, null is lowest. This is an aggregate rather than a window,
     so a key with very many versions is reduced before the shuffle.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # One aggregate per column lets Spark prune the columns that the caller does not use.
+        latest = [f"max_by({name}, {order[0]}) AS {name}" for name in values]
+    else:
+        version = f"struct({', '.join([*order, *[name for name in values if name not in order]])})"
+        latest = [f"max({version}).{name} AS {name}" for name in values]
+    return rows.groupBy(*keys).agg(*map(F.expr, latest)).select(rows.columns)
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:

@@ -4,13 +4,13 @@ Adaptive execution splits a skewed join only when both sides come straight from
 join's partitioning. A join against an aggregate, the usual case here, does not qualify, so hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.settings import HOT_KEY_ROWS
+from kithstar.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
 # Bounds the broadcast. A key that misses the list holds less than 1 / MAX_HOT_KEYS of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
@@ -58,15 +58,25 @@ class HotKeys:
             return rows.withColumn(name, F.lit(False))
         return self._with_salts(rows, _names(on)).withColumn(name, F.isnotnull("_salts")).drop("_salts")
 
-    def join(self, facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        other: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        other_rows: int | None = None,
+    ) -> DataFrame:
         """``facts.join(other, on, how)``, where the leading columns of ``on`` are skewed in ``facts``.
 
         A hot row is salted with the number of the partition that it comes from, which also spreads identical rows and
-        is the same when a task is retried. The matching rows of ``other`` are repeated once per salt.
+        is the same when a task is retried. The matching rows of ``other`` are repeated once per salt. If an upper bound
+        ``other_rows`` proves ``other`` small, it is broadcast instead and ``facts`` stays where it is.
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join cannot be salted")
         keys = _names(on)
+        if other_rows is not None and other_rows <= BROADCAST_ROWS.get(facts.sparkSession):
+            return facts.join(F.broadcast(other), keys, how)
         if not self:
             return facts.join(other, keys, how)
         unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
@@ -76,6 +86,16 @@ class HotKeys:
         repeated = self._with_salts(other, keys).withColumn("_salt", F.expr(every_salt)).drop("_salts")
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
+    def unpack_by_key(self, packed: DataFrame, key: str, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run ``unpack``, which explodes arrays and aggregates within each key, shuffling the arrays still packed.
+
+        The rows of a hot key are instead unpacked where they are, and shuffled partly aggregated.
+        """
+        if not self:
+            return unpack(packed.repartition(key))
+        flagged = self.flag(packed, key, "_hot")
+        return unpack(flagged.where("NOT _hot").repartition(key)).union(unpack(flagged.where("_hot")))
+
     def _with_salts(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         leading = keys[: len(self.table.columns) - 1]
         return rows.join(F.broadcast(self.table.toDF(*leading, "_salts")), leading, "left")
@@ -86,5 +106,10 @@ def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)
 
 
+def counted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, other_rows: int) -> DataFrame:
+    """Join on a key without skew, broadcasting ``other`` if the upper bound ``other_rows`` proves it small."""
+    return HotKeys().join(rows, other, on, how, other_rows)
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

@@ -16,42 +16,60 @@ from kithstar.settings import SLICE_SIZE
 from kithstar.sources.scratch import materialize, snapshot
 
 
+# Work on sets is many times their size, so even a small table of them is worth a task per this many members.
+MIN_MEMBERS_PER_TASK = 20_000
+
+
 def _slice_of(member: str, width: str) -> str:
     return f"pmod(xxhash64({member}), {width})"
 
 
 @dataclass(frozen=True)
-class SlicedSets:
-    """One set of members per owner.
+class _Widths:
+    """``owner, width`` for the ``count`` owners whose set has several slices."""
+
+    table: DataFrame
+    count: int
+
+    def attach(self, rows: DataFrame, owner: str, name: str, hot: HotKeys) -> DataFrame:
+        if not self.count:
+            return rows.selectExpr("*", f"1L AS {name}")
+        joined = hot.join(rows, self.table.toDF(owner, name), owner, "left", other_rows=self.count)
+        return joined.withColumn(name, F.expr(f"coalesce({name}, 1L)"))
 
-    ``slices`` has the columns ``owner, slice, members``. ``widths`` has ``owner, width`` for the owners of several
-    slices, and is None if there are none. ``member_count`` is the total size of all sets.
-    """
+
+@dataclass(frozen=True)
+class SlicedSets:
+    """One set of members per owner, as ``slices`` of ``owner, slice, members`` that hold ``member_count`` in all."""
 
     slices: DataFrame
-    widths: DataFrame | None
     hot_owners: HotKeys
     member_count: int
+    _widths: _Widths
 
     @classmethod
     def of(cls, rows: DataFrame, owner: str, member: str) -> "SlicedSets":
         """Gather and save the distinct non-null members of each non-null owner."""
-        slice_size = SLICE_SIZE.get(rows.sparkSession)
+        spark = rows.sparkSession
+        slice_size = SLICE_SIZE.get(spark)
         entries = rows.selectExpr(f"{owner} AS owner", f"{member} AS member").dropna()
-        long_sets = snapshot(
-            entries.groupBy("owner").agg(F.expr("count(*) AS entries")).where(f"entries > {slice_size}"),
+        sizes = snapshot(
+            entries.groupBy("owner").agg(F.expr("count(*) AS entries")),
+            total="coalesce(sum(entries), 0)",
             largest="coalesce(max(entries), 0)",
+            long_sets=f"count_if(entries > {slice_size})",
         )
-        hot_owners = HotKeys.from_counts(long_sets.frame, long_sets.metrics["largest"])
+        long_sets = sizes.frame.where(f"entries > {slice_size}")
         width = f"shiftleft(1L, int(ceil(log2(entries / {slice_size})))) AS width"
-        widths = long_sets.frame.selectExpr("owner", width) if long_sets.rows else None
-        slices = snapshot(
-            _with_width(entries, "owner", "width", widths, hot_owners)
+        widths = _Widths(long_sets.selectExpr("owner", width), sizes.metrics["long_sets"])
+        hot_owners = HotKeys.from_counts(sizes.frame, sizes.metrics["largest"])
+        slices = (
+            widths.attach(entries, "owner", "width", hot_owners)
             .groupBy("owner", F.expr(f"{_slice_of('member', 'width')} AS slice"))
-            .agg(F.expr("sort_array(collect_set(member)) AS members")),
-            member_count="coalesce(sum(size(members)), 0)",
+            .agg(F.expr("sort_array(collect_set(member)) AS members"))
         )
-        return cls(slices.frame, widths, hot_owners, slices.metrics["member_count"])
+        saved = snapshot(_over_all_cores(slices, sizes.metrics["total"]), members="coalesce(sum(size(members)), 0)")
+        return cls(saved.frame, hot_owners, saved.metrics["members"], widths)
 
     def entries(self, owner: str, member: str) -> DataFrame:
         """One row per owner and member, under the given column names."""
@@ -61,10 +79,14 @@ class SlicedSets:
         """Each owner with their number of members, under the given column names."""
         return self.slices.groupBy("owner").agg(F.expr("sum(size(members))")).toDF(owner, size)
 
-    def fan_out(self, rows: DataFrame, owner: str, member: str) -> DataFrame:
-        """Repeat each row for every member of the set of its ``owner``, in the new column ``member``."""
+    def fan_out(self, rows: DataFrame, owner: str, member: str, row_count: int | None = None) -> DataFrame:
+        """Repeat each row for every member of the set of its ``owner``, in the new column ``member``.
+
+        A small upper bound ``row_count`` spares the sets a shuffle.
+        """
         slices = self.slices.selectExpr(f"owner AS {owner}", "members AS _members")
-        return self.hot_owners.join(slices, rows, owner).selectExpr(*rows.columns, f"explode(_members) AS {member}")
+        joined = self.hot_owners.join(slices, rows, owner, other_rows=row_count)
+        return joined.selectExpr(*rows.columns, f"explode(_members) AS {member}")
 
     def aligned(self, pairs: DataFrame, left: str, right: str, hot: HotKeys | None = None) -> DataFrame:
         """Add ``left_members`` and ``right_members``: the slices of two owners' sets that can overlap.
@@ -73,8 +95,8 @@ class SlicedSets:
         unknown owner has null members. ``hot`` names the owners in very many pairs, by default those of the largest sets.
         """
         hot = self.hot_owners if hot is None else hot
-        sized = _with_width(pairs, left, "_left_width", self.widths, hot)
-        sized = _with_width(sized, right, "_right_width", self.widths, hot).selectExpr(
+        sized = self._widths.attach(pairs, left, "_left_width", hot)
+        sized = self._widths.attach(sized, right, "_right_width", hot).selectExpr(
             *pairs.columns,
             "_left_width <= _right_width AS _left_is_narrow",
             f"if(_left_width <= _right_width, {left}, {right}) AS _narrow",
@@ -85,7 +107,7 @@ class SlicedSets:
         if hot:
             sized = materialize(hot.flag(hot.flag(sized, "_narrow", "_narrow_is_hot"), "_wide", "_wide_is_hot"))
         touched = f"array_distinct(transform(_narrow_members, member -> {_slice_of('member', '_width')}))"
-        wide_slice = "0L" if self.widths is None else f"explode_outer(if(_width = 1, array(0L), {touched}))"
+        wide_slice = f"explode_outer(if(_width = 1, array(0L), {touched}))" if self._widths.count else "0L"
         probes = self._fetch(sized, "_narrow", bool(hot)).withColumn("_wide_slice", F.expr(wide_slice))
         return self._fetch(probes, "_wide", bool(hot)).selectExpr(
             *pairs.columns,
@@ -109,7 +131,7 @@ class SlicedSets:
         return hot_slices.join(probes, self.slices.toDF(*keys, f"{side}_members"), keys, "left")
 
 
-def _with_width(rows: DataFrame, owner: str, name: str, widths: DataFrame | None, hot: HotKeys) -> DataFrame:
-    if widths is None:
-        return rows.selectExpr("*", f"1L AS {name}")
-    return hot.join(rows, widths.toDF(owner, name), owner, "left").withColumn(name, F.expr(f"coalesce({name}, 1L)"))
+def _over_all_cores(slices: DataFrame, member_count: int) -> DataFrame:
+    """Spread a table so small that adaptive execution, going by its bytes, would leave most cores without a part."""
+    cores, worthwhile = slices.sparkSession.sparkContext.defaultParallelism, member_count // MIN_MEMBERS_PER_TASK
+    return slices.repartition(min(cores, worthwhile)) if 1 < worthwhile < 10 * cores else slices

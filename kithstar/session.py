@@ -1,7 +1,9 @@
 """A Spark session with the settings that the library runs best under. Any other session works too."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -25,3 +27,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("kithstar").config(map={**DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -38,8 +38,9 @@ class KeyedTable:
         rows = self._scan(live[:1], matching)
         if live[1:]:
             changes = self._scan(live[1:], matching)
-            newest = latest_rows(changes, self.keys, ["_version"]).where("NOT _deleted")
-            rows = rows.join(changes.select(*self.keys), list(self.keys), "anti").unionByName(newest).select(rows.columns)
+            newest = latest_rows(changes, self.keys, ["_version"]) if live[2:] else changes
+            untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti")
+            rows = untouched.unionByName(newest.where("NOT _deleted")).select(rows.columns)
         return rows.drop("_version", "_deleted")
 
     def changes(self, version: int) -> DataFrame:

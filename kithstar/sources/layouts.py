@@ -3,6 +3,7 @@
 A line splits at its separator from left to right, without quoting or trimming. Trailing empty fields do not count.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ def _split_fields(lines: DataFrame, separator: str, count: int, allow_more: bool
     last_is_filled = F.coalesce(F.get("fields", count - 1) != "", F.lit(False))
     rest_is_filled = F.coalesce(F.replace(F.get("fields", count), F.lit(separator)) != "", F.lit(False))
     fits = (last_is_filled | rest_is_filled) if allow_more else (last_is_filled & ~rest_is_filled)
-    return lines.withColumn("fields", F.split("line", rf"\Q{separator}\E", count + 1)).withColumn("fits", fits)
+    return lines.withColumn("fields", F.split("line", re.escape(separator), count + 1)).withColumn("fits", fits)
 
 
 def filter_field_count(lines: DataFrame, separator: str, count: int) -> DataFrame:

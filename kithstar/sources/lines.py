@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithstar import schemas
 from kithstar.functions.text import join_fields
-from kithstar.settings import BROADCAST_ROWS
+from kithstar.operators.skew import counted_join
 from kithstar.sources.scratch import snapshot
 
 
@@ -27,8 +27,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("max(read_order) AS last_read"))
         .selectExpr("file", "split_start", "sum(line_count) OVER (ORDER BY file, split_start) - last_read AS shift")
     )
-    shifts = F.broadcast(splits.frame) if splits.rows <= BROADCAST_ROWS.get(spark) else splits.frame
-    return lines.join(shifts, ["file", "split_start"]).selectExpr("read_order + shift AS line_no", "line")
+    shifted = counted_join(lines, splits.frame, ["file", "split_start"], "inner", splits.rows)
+    return shifted.selectExpr("read_order + shift AS line_no", "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
