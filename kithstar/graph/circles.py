@@ -44,7 +44,8 @@ def _peel(network: Network, min_mutual: int) -> DataFrame:
     counts, dropped = support.frame, 0
     while (loose := snapshot(counts.where(f"mutual_count < {min_mutual}").select(PAIR))).rows > dropped:
         lost = _sides(_broken(triangles.frame, loose.frame, hot_sides)).groupBy(PAIR).agg(F.expr("count(*) AS lost"))
-        counts = support.frame.join(lost, PAIR, "left").selectExpr(*PAIR, "mutual_count - coalesce(lost, 0) AS mutual_count")
+        remaining = F.expr("mutual_count - coalesce(lost, 0) AS mutual_count")
+        counts = support.frame.join(lost, PAIR, "left").select(*PAIR, remaining)
         dropped = loose.rows
     return counts.where(f"mutual_count >= {min_mutual}")
 

@@ -42,8 +42,9 @@ def _later_neighbourhoods(network: Network, min_friends: int) -> DataFrame:
     spokes = later.where(f"size(later) >= {min_friends}").selectExpr("root", "later", "explode(later) AS friend")
     return (
         network.hubs.join(spokes, later.toDF("friend", "beyond"), "friend", "left")
+        .withColumn("links", F.expr("coalesce(array_intersect(later, beyond), array())"))
         .groupBy("root")
-        .agg(F.expr("collect_list(struct(friend, coalesce(array_intersect(later, beyond), array()) AS links)) AS spokes"))
+        .agg(F.expr("collect_list(struct(friend, links)) AS spokes"))
         .selectExpr("root", "spokes.friend AS friends", "spokes.links AS links")
     )
 

@@ -19,7 +19,9 @@ def core_numbers(network: Network, users: DataFrame) -> DataFrame:
     The core number is the largest k for which the user is in a set where everyone has k friends inside the set.
     """
     first = f"int(least(friend_count, {_highest_possible_core(network)}))"
-    start = network.degrees.selectExpr("*", f"array_repeat(0L, {first}) AS tally", f"{first} AS estimate", "0 AS announced")
+    start = network.degrees.selectExpr(
+        "*", f"array_repeat(0L, {first}) AS tally", f"{first} AS estimate", "0 AS announced"
+    )
     pending = "coalesce(sum(if(estimate = announced, 0, friend_count)), 0)"
     state = snapshot(start, messages=pending)
     while state.metrics["messages"]:

@@ -65,7 +65,7 @@ def user_clustering(network: Network) -> DataFrame:
 
 
 def degree_distribution(network: Network, users: DataFrame) -> DataFrame:
-    """Per friend count: how many of ``users`` have it, the share with at least that many, and their friends' mean count.
+    """Per friend count: how many ``users`` have it, the share with that many or more, and their friends' mean count.
 
     The final window has one row per distinct friend count, fewer than twice the square root of the friendships.
     """

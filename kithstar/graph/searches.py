@@ -60,7 +60,7 @@ def meet_in_the_middle(
 
 
 def lottery_ticket(weight: str, *seeds: str) -> str:
-    """SQL for a repeatable random number; a row has the least one of its group with a chance in proportion to weight."""
+    """SQL for a repeatable random number that is the least of its group with a chance in proportion to ``weight``."""
     uniform = f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) + 1) / {2**53}D"
     return f"-ln({uniform}) / ({weight})"
 

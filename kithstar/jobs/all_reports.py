@@ -94,7 +94,8 @@ def _pin_arguments(spark: SparkSession, output: str, given: RunArguments) -> Run
     """Record the first run's arguments, so that a restart neither mixes deliveries nor moves on to another day."""
     first = dataclasses.replace(given, as_of=given.as_of or date.today())
     record = spark.range(1, numPartitions=1).select(F.lit(json.dumps(dataclasses.asdict(first), default=str)))
-    saved = json.loads(spark.read.text(write_once(spark, f"{output}/stages/arguments", record.write.text)).first().value)
+    folder = write_once(spark, f"{output}/stages/arguments", record.write.text)
+    saved = json.loads(spark.read.text(folder).first().value)
     pinned = RunArguments(**{**saved, "as_of": date.fromisoformat(saved["as_of"])})
     if dataclasses.replace(given, as_of=given.as_of or pinned.as_of) != pinned:
         raise ValueError(f"{output} was started with other arguments: {pinned}")
@@ -103,7 +104,7 @@ def _pin_arguments(spark: SparkSession, output: str, given: RunArguments) -> Run
 
 @dataclass
 class _Run:
-    """One method per report or stage. Each input is parsed at most once, and only if an unfinished report needs it."""
+    """One method per report or stage. Each input is loaded at most once, and only if an unfinished report needs it."""
 
     loader: TextLoader
     arguments: RunArguments

@@ -64,7 +64,8 @@ def pair_mutual_friend_states(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    pair = materialize(mutual.pair_mutual_friend_states(loader.links(adjacency), loader.profiles(profiles), user1, user2))
+    links, users = loader.links(adjacency), loader.profiles(profiles)
+    pair = materialize(mutual.pair_mutual_friend_states(links, users, user1, user2))
     reports.write_pair_labels(pair, output)
     return pair
 
@@ -120,7 +121,8 @@ def top_avg_friend_age(
     users = loader.profiles(profiles)
     means = _save_means(loader.links(adjacency), users, means_output, as_of, strict)
     _save_ranking(means, ranking_output)
-    top = materialize(friend_ages.top_avg_friend_age(means, users, k, missing_profile_policy(strict))).orderBy("position")
+    addressed = friend_ages.top_avg_friend_age(means, users, k, missing_profile_policy(strict))
+    top = materialize(addressed).orderBy("position")
     reports.write_user_addresses(top, output)
     return top
 

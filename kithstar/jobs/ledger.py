@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithstar.operators.changes import deciding_events, friend_age_totals, recount_changed_pairs
+from kithstar.operators.changes import EVENT_ORDER, deciding_events, friend_age_totals, recount_changed_pairs
 from kithstar.operators.links import LINK, PAIR, distinct_links
 from kithstar.operators.mutual import mutual_friend_counts
-from kithstar.operators.rows import with_suffix
+from kithstar.operators.rows import comes_after, with_suffix
 from kithstar.sources.keyed_table import KeyedTable
 from kithstar.sources.scratch import materialize
 
@@ -30,15 +30,14 @@ class LinkLedger:
 
     def seed(self, stored_links: DataFrame) -> None:
         """Start a new ledger from stored links."""
-        untouched = ["true AS present", "false AS was_present", "timestamp(NULL) AS event_time", "bigint(NULL) AS event_id"]
+        untouched = ["true AS present", "false AS was_present", "NULL AS event_time", "NULL AS event_id"]
         self.table.seed(lambda: distinct_links(stored_links).selectExpr(*LINK, *untouched))
 
     def apply(self, events: DataFrame, version: int) -> None:
         """Record the events that are later than what the ledger knows of their link."""
         fresh = materialize(deciding_events(events))
         known = with_suffix(self.table.read(version - 1, matching=fresh.select(LINK)), "_old", LINK)
-        is_later = "event_time > event_time_old OR event_time = event_time_old AND event_id > event_id_old"
-        later = fresh.join(known, LINK, "left").where(f"event_id_old IS NULL OR {is_later}")
+        later = fresh.join(known, LINK, "left").where(comes_after(EVENT_ORDER, "_old"))
         self.table.commit(version, later.selectExpr(*fresh.columns, "present_old IS TRUE AS was_present"))
 
     def links(self, version: int | None = None) -> DataFrame:
@@ -47,7 +46,8 @@ class LinkLedger:
 
     def flips(self, version: int) -> DataFrame:
         """The links that appeared (``sign`` 1) or disappeared (-1) in a version."""
-        return self.table.changes(version).where("present <> was_present").selectExpr(*LINK, "if(present, 1, -1) AS sign")
+        flipped = self.table.changes(version).where("present <> was_present")
+        return flipped.selectExpr(*LINK, "if(present, 1, -1) AS sign")
 
 
 class MutualCountTable:
@@ -66,7 +66,7 @@ class MutualCountTable:
             self.table.commit(version, remaining, deletes=changed.where("mutual_count IS NULL"))
 
     def changes(self, version: int) -> DataFrame:
-        """``user_a, user_b, old_count, new_count`` of the pairs that a version changed; null where one did not exist."""
+        """The pairs that a version changed, with ``old_count`` and ``new_count``; null where a pair does not exist."""
         changed = self._with_old_count(self.table.changes(version), version)
         return changed.selectExpr(*PAIR, "old_count", "mutual_count AS new_count")
 

@@ -12,6 +12,7 @@ from kithstar.sources import layouts, reports
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.folders import require_inputs, require_new
 from kithstar.sources.lines import read_lines
+from kithstar.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -21,34 +22,29 @@ def _new_loader(spark: SparkSession, output: str, strict: bool) -> TextLoader:
     return TextLoader.beside(spark, output, strict)
 
 
-def _publish(rows: DataFrame, output: str) -> DataFrame:
-    rows.write.parquet(output)
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)
-
-
 def load_adjacency(spark: SparkSession, adjacency: str, output: str, *, strict: bool = False) -> DataFrame:
     """Load friend-list text into a table with one ascending list of distinct ids per user."""
-    return _publish(to_adjacency(_new_loader(spark, output, strict).links(adjacency)), output)
+    return write_table(to_adjacency(_new_loader(spark, output, strict).links(adjacency)), output)
 
 
 def load_profiles(spark: SparkSession, profiles: str, output: str, *, strict: bool = False) -> DataFrame:
     """Load profile text into a table in which each user's last good line wins."""
-    return _publish(_new_loader(spark, output, strict).profiles(profiles), output)
+    return write_table(_new_loader(spark, output, strict).profiles(profiles), output)
 
 
 def load_businesses(spark: SparkSession, businesses: str, output: str, *, strict: bool = False) -> DataFrame:
     """Load business text into a table, keeping repeats."""
-    return _publish(_new_loader(spark, output, strict).businesses(businesses), output)
+    return write_table(_new_loader(spark, output, strict).businesses(businesses), output)
 
 
 def load_reviews(spark: SparkSession, reviews: str, output: str, *, strict: bool = False) -> DataFrame:
     """Load review text into a table with numeric stars, keeping repeats."""
-    return _publish(_new_loader(spark, output, strict).reviews(reviews), output)
+    return write_table(_new_loader(spark, output, strict).reviews(reviews), output)
 
 
 def load_reviewers(spark: SparkSession, reviewers: str, output: str, *, strict: bool = False) -> DataFrame:
     """Load the id and name of each reviewer line into a table, keeping repeats."""
-    return _publish(_new_loader(spark, output, strict).reviewers(reviewers), output)
+    return write_table(_new_loader(spark, output, strict).reviewers(reviewers), output)
 
 
 def validate_delivery(
@@ -58,13 +54,15 @@ def validate_delivery(
     paths = (adjacency, profiles, businesses, reviews, reviewers)
     require_inputs(spark, *paths)
     require_new(spark, quarantine)
+    good_and_rejected = [F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS rejected")]
     tallies, checked = {}, []
     for layout, path in zip(layouts.DELIVERY, paths, strict=True):
-        lines = layout.parse(read_lines(spark, path)).selectExpr(f"'{layout.source}' AS source", "line_no", "reason", "line")
+        parsed = layout.parse(read_lines(spark, path))
+        lines = parsed.select(F.lit(layout.source).alias("source"), "line_no", "reason", "line")
         tallies[layout.source] = Observation()
-        checked.append(lines.observe(tallies[layout.source], F.expr("count(*) AS total"), F.expr("count(reason) AS bad")))
+        checked.append(lines.observe(tallies[layout.source], *good_and_rejected))
     reduce(DataFrame.union, checked).where("reason IS NOT NULL").write.partitionBy("source").parquet(quarantine)
-    totals = [(source, tally.get["total"] - tally.get["bad"], tally.get["bad"]) for source, tally in tallies.items()]
+    totals = [(source, tally.get["good"], tally.get["rejected"]) for source, tally in tallies.items()]
     for source, good, rejected in totals:
         logger.info("%s: %d good and %d rejected lines", source, good, rejected)
     return spark.createDataFrame(totals, "source STRING, good_lines BIGINT, rejected_lines BIGINT")
@@ -82,7 +80,9 @@ def export_adjacency(spark: SparkSession, friend_links: str, output: str, *, spl
     reports.write_adjacency(to_adjacency(spark.read.parquet(friend_links), split_long_lists), output)
 
 
-def publish_review_details(spark: SparkSession, reviews: str, businesses: str, reviewers: str, output: str) -> DataFrame:
+def publish_review_details(
+    spark: SparkSession, reviews: str, businesses: str, reviewers: str, output: str
+) -> DataFrame:
     """Write one wide table of all stored reviews with their business and reviewer."""
     require_new(spark, output)
-    return _publish(review_details(*map(spark.read.parquet, (reviews, businesses, reviewers))), output)
+    return write_table(review_details(*map(spark.read.parquet, (reviews, businesses, reviewers))), output)

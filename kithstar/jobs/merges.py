@@ -39,7 +39,9 @@ def merge_friend_events(spark: SparkSession, stored: str, events: str, table: st
     return _apply_events(spark, stored, events, table).links()
 
 
-def refresh_mutual_counts(spark: SparkSession, stored: str, events: str, links_table: str, counts_table: str) -> DataFrame:
+def refresh_mutual_counts(
+    spark: SparkSession, stored: str, events: str, links_table: str, counts_table: str
+) -> DataFrame:
     """Apply a log of friend changes, bring the saved shared-friend counts up to date, and return those that changed."""
     ledger = _apply_events(spark, stored, events, links_table)
     counts = MutualCountTable(spark, counts_table)

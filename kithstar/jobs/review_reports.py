@@ -50,7 +50,8 @@ def lowest_rated_businesses(
     require_inputs(spark, businesses, reviews)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    lowest = ratings.lowest_rated_businesses(loader.businesses(businesses), loader.reviews(reviews), address_contains, k)
+    listings, stars = loader.businesses(businesses), loader.reviews(reviews)
+    lowest = ratings.lowest_rated_businesses(listings, stars, address_contains, k)
     in_rank_order = materialize(lowest).orderBy("position")
     reports.write_rated_businesses(in_rank_order, output)
     return in_rank_order

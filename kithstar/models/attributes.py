@@ -57,7 +57,9 @@ def _infer(network: Network, values: DataFrame, hold_out_every: int | None, elec
     """``user_id, held_out, guess``; a user none of whose friends has a visible value gets the guess for everyone."""
     hidden = f"user_id % {hold_out_every} = 0" if hold_out_every else "false"
     users = materialize(
-        values.selectExpr("user_id", f"{hidden} AND value IS NOT NULL AS held_out", f"if({hidden}, NULL, value) AS value")
+        values.selectExpr(
+            "user_id", f"{hidden} AND value IS NOT NULL AS held_out", f"if({hidden}, NULL, value) AS value"
+        )
     )
     visible = users.where("value IS NOT NULL").select("user_id", "value")
     ties = both_directions(network.mutual_counts(), *PAIR).toDF("user_id", "friend_id", "mutual_count")

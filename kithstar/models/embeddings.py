@@ -35,6 +35,7 @@ def _add_up_friends(network: Network, vectors: DataFrame, axes: list[str]) -> Da
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vectors.selectExpr("*", f"sqrt(aggregate(array({', '.join(axes)}), 0D, (sum, x) -> sum + x * x)) AS length")
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = vectors.selectExpr("*", f"sqrt({squares}) AS length")
     scaled = [f"float(coalesce(try_divide({axis}, length), 0)) AS {axis}" for axis in axes]
     return measured.selectExpr("user_id", "friend_count", *scaled)

@@ -19,6 +19,7 @@ from kithstar.operators.trends import review_bursts
 from kithstar.sources.scratch import snapshot
 
 _EXTREME = f"stars IN ({LOWEST_STARS}, {HIGHEST_STARS})"
+_OTHERS_MEAN = "try_divide(star_sum - stars, review_count - 1)"
 
 # Each sign with the SQL condition that shows it and the strength of its evidence.
 SIGNS = {
@@ -26,7 +27,7 @@ SIGNS = {
     "in_step_with_ring": ("ring_votes > 1", 0.8),
     "burst_day": ("burst_stars IS NOT NULL", 0.3),
     "pushes_burst": (f"{_EXTREME} AND abs(stars - burst_stars) <= 0.5", 0.5),
-    "far_from_others": ("review_count > 5 AND abs(stars - try_divide(star_sum - stars, review_count - 1)) >= 2.5", 0.25),
+    "far_from_others": (f"review_count > 5 AND abs(stars - {_OTHERS_MEAN}) >= 2.5", 0.25),
     "one_off_extreme": (f"{_EXTREME} AND author_reviews = 1", 0.15),
     "many_in_a_day": ("author_reviews >= 5 * author_days AND author_days > 0", 0.3),
     "unknown_reviewer": ("reviewer_known IS NULL", 0.2),

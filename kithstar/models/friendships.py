@@ -61,5 +61,5 @@ def _score(examples: Snapshot) -> DataFrame:
         return examples.frame.selectExpr("*", "1 - exp(-rare_shared_friends) AS score")
     vectors = examples.frame.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(vectors)
-    terms = [f"{weight!r}D * {name}" for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)]
+    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(FEATURES, model.coefficients, strict=True)]
     return examples.frame.selectExpr("*", f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))) AS score")

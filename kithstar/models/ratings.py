@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithstar.operators.fixed_point import solve_fixed_point
 from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, star_totals, valid_reviews
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import snapshot
 
 
 @dataclass(frozen=True)
@@ -24,40 +24,21 @@ class RatingModel:
     def fit(cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4) -> "RatingModel":
         """Minimise the squared error plus ``penalty`` times the squared offsets, to within ``tolerance`` stars.
 
-        Given the business offsets, the best reviewer offsets are plain averages and the other way round, so one pass
+        Given the business offsets, the best reviewer offsets are damped averages and the other way round, so one pass
         is two grouped sums over the distinct pairs of reviewer and business.
         """
         if penalty <= 0:
             raise ValueError(f"penalty must be positive, not {penalty}")
-        totals = snapshot(
-            star_totals(valid_reviews(reviews, "user_id"), "user_id", "business_id"),
-            mean="sum(star_sum) / sum(review_count)",
+        votes = _Votes(reviews, penalty)
+        solved = solve_fixed_point(
+            votes.businesses.frame.selectExpr("*", "0D AS value"),
+            votes.unexplained_stars,
+            update="unexplained / weight",
+            error_scale="weight / slack",
+            tolerance=tolerance,
         )
-        mean = totals.metrics["mean"] if totals.rows else (LOWEST_STARS + HIGHEST_STARS) / 2
-        votes = totals.frame.selectExpr(
-            "user_id", "business_id", "review_count AS n", f"star_sum - review_count * {mean!r}D AS excess"
-        )
-        busy_users, busy_businesses = (HotKeys.of(votes, key, row_count=totals.rows) for key in ("user_id", "business_id"))
-
-        def reviewer_offsets(businesses: DataFrame) -> DataFrame:
-            rated = busy_businesses.join(votes, businesses.select("business_id", "value"), "business_id")
-            return rated.groupBy("user_id").agg(F.expr(f"sum(excess - n * value) / (sum(n) + {penalty}D) AS user_offset"))
-
-        def unexplained(businesses: DataFrame) -> DataFrame:
-            rated = busy_users.join(votes, reviewer_offsets(businesses), "user_id")
-            return rated.groupBy("business_id").agg(F.expr("sum(excess - n * user_offset) AS unexplained"))
-
-        # A pass shrinks a business's error by at least its slack over its weight, which turns a step into an error bound.
-        user_slack = votes.groupBy("user_id").agg(F.expr(f"{penalty}D / (sum(n) + {penalty}D) AS slack"))
-        start = (
-            busy_users.join(votes, user_slack, "user_id")
-            .groupBy("business_id")
-            .agg(F.expr("sum(n) AS review_count"), F.expr(f"{penalty}D + sum(n * slack) AS slack"), F.expr("0D AS value"))
-        )
-        weight = f"(review_count + {penalty}D)"
-        solved = solve_fixed_point(materialize(start), unexplained, f"unexplained / {weight}", f"{weight} / slack", tolerance)
         businesses = solved.selectExpr("business_id", "review_count", "value AS business_offset")
-        return cls(mean, businesses, reviewer_offsets(solved))
+        return cls(votes.mean, businesses, votes.reviewer_offsets(solved))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_stars`` from 1 to 5 to ``user_id, business_id``. An id new to the model has no offset."""
@@ -66,17 +47,59 @@ class RatingModel:
         for key, offsets in (("business_id", self.businesses), ("user_id", self.reviewers)):
             joined = HotKeys.of(saved.frame, key, row_count=saved.rows).join(joined, offsets, key, "left")
         stars = f"{self.mean!r}D + coalesce(business_offset, 0) + coalesce(user_offset, 0)"
-        return joined.selectExpr(*pairs.columns, f"greatest({LOWEST_STARS}, least({HIGHEST_STARS}, {stars})) AS predicted_stars")
+        in_range = f"greatest({LOWEST_STARS}, least({HIGHEST_STARS}, {stars}))"
+        return joined.selectExpr(*pairs.columns, f"{in_range} AS predicted_stars")
+
+
+class _Votes:
+    """The training data: per reviewer and business, ``n`` reviews whose stars lie ``excess`` above the mean in all."""
+
+    def __init__(self, reviews: DataFrame, penalty: float) -> None:
+        totals = snapshot(
+            star_totals(valid_reviews(reviews, "user_id"), "user_id", "business_id"),
+            mean="sum(star_sum) / sum(review_count)",
+        )
+        self.mean = totals.metrics["mean"] if totals.rows else (LOWEST_STARS + HIGHEST_STARS) / 2
+        self.weight = f"(sum(n) + {penalty!r}D)"
+        self.rows = totals.frame.selectExpr(
+            "user_id", "business_id", "review_count AS n", f"star_sum - review_count * {self.mean!r}D AS excess"
+        )
+        self.hot = {key: HotKeys.of(self.rows, key, row_count=totals.rows) for key in ("user_id", "business_id")}
+        self.reviewers = snapshot(self.rows.groupBy("user_id").agg(F.expr(f"{penalty!r}D / {self.weight} AS slack")))
+        # A pass removes at least slack / weight of a business's error, which turns its last step into an error bound.
+        self.businesses = snapshot(
+            self._join(self.reviewers.frame, "user_id", self.reviewers.rows)
+            .groupBy("business_id")
+            .agg(
+                F.expr("sum(n) AS review_count"),
+                F.expr(f"{self.weight} AS weight"),
+                F.expr(f"{penalty!r}D + sum(n * slack) AS slack"),
+            )
+        )
+
+    def reviewer_offsets(self, businesses: DataFrame) -> DataFrame:
+        """The best ``user_offset`` of each reviewer if each business's offset is its ``value``."""
+        rated = self._join(businesses.select("business_id", "value"), "business_id", self.businesses.rows)
+        return rated.groupBy("user_id").agg(F.expr(f"sum(excess - n * value) / {self.weight} AS user_offset"))
+
+    def unexplained_stars(self, businesses: DataFrame) -> DataFrame:
+        """Per business, the excess that those reviewer offsets leave ``unexplained``."""
+        rated = self._join(self.reviewer_offsets(businesses), "user_id", self.reviewers.rows)
+        return rated.groupBy("business_id").agg(F.expr("sum(excess - n * user_offset) AS unexplained"))
+
+    def _join(self, other: DataFrame, key: str, other_rows: int) -> DataFrame:
+        return self.hot[key].join(self.rows, other, key, other_rows=other_rows)
 
 
 def bias_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per business the stars that an average reviewer would give it, however harsh or generous its own ones are."""
     model = RatingModel.fit(reviews, penalty)
-    return model.businesses.selectExpr("business_id", "review_count", f"{model.mean!r}D + business_offset AS adjusted_stars")
+    adjusted = (F.col("business_offset") + model.mean).alias("adjusted_stars")
+    return model.businesses.select("business_id", "review_count", adjusted)
 
 
 def predict_new_ratings(reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """Train on the reviews before ``cutoff``, and predict each pair of reviewer and business that first occurs later."""
+    """Train on the reviews before ``cutoff``, and predict the pairs of reviewer and business that first occur later."""
     dated = valid_reviews(reviews, "user_id", "reviewed_at")
     # Ratings scatter by most of a star, so offsets that are off by a few hundredths predict just as well.
     model = RatingModel.fit(dated.where(F.col("reviewed_at") < cutoff), tolerance=0.05)

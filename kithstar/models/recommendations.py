@@ -56,7 +56,8 @@ def _next_stops(reviews: DataFrame, visits: Visits, neighbours: int) -> DataFram
     liked_share = f"(count_if(stars >= {LIKED_STARS}) + {PRIOR_REVIEWERS} / 2) / (count(*) + {PRIOR_REVIEWERS})"
     liked = reviews.groupBy("business_id").agg(F.expr(f"{liked_share} AS liked"))
     appeal = visits.businesses.join(liked, "business_id").selectExpr("number AS other", "liked")
-    nearest = snapshot(top_k_per_group(visits.overlaps(neighbours), ["number"], [F.desc("shared_reviewers"), "other"], neighbours))
+    closest_first = [F.desc("shared_reviewers"), "other"]
+    nearest = snapshot(top_k_per_group(visits.overlaps(neighbours), ["number"], closest_first, neighbours))
     score = f"ceil({SCORE_UNIT} * liked * shared_reviewers / (reviewer_count + {PRIOR_REVIEWERS}))"
     return (
         HotKeys.of(nearest.frame, "other", row_count=nearest.rows)

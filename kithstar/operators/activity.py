@@ -34,7 +34,11 @@ def first_answers(adds: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFra
     numbered = position_within(in_pair, [*PAIR, "user_id"], EVENT_ORDER, "turn", busy_pairs)
     asks = numbered.selectExpr("event_id", *LINK, "event_time", "pair_turn - turn AS turn")
     answers = numbered.selectExpr(
-        "friend_id AS user_id", "user_id AS friend_id", "turn", "event_id AS answer_event_id", "event_time AS answered_at"
+        "friend_id AS user_id",
+        "user_id AS friend_id",
+        "turn",
+        "event_id AS answer_event_id",
+        "event_time AS answered_at",
     )
     much_awaited = HotKeys.of(asks, *LINK, "turn") if busy_pairs else HotKeys()
     wait = "(unix_micros(answered_at) - unix_micros(event_time))"
@@ -51,7 +55,7 @@ def slotted_events(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
 
 def slot_spans(slotted: DataFrame) -> DataFrame:
-    """``user_id, started_at, ended_at`` per slot. The calendar bounds a user's slots, whatever their number of events."""
+    """``user_id, started_at, ended_at`` per slot. The calendar bounds a user's slots, however busy they are."""
     times = [F.expr("min(event_time) AS started_at"), F.expr("max(event_time) AS ended_at")]
     return slotted.groupBy("user_id", "slot").agg(*times).drop("slot")
 
@@ -68,7 +72,8 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def session_slots(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Repeat each session for every ``slot`` that it touches."""
-    return sessions.withColumn("slot", F.explode(F.sequence(period_number("started_at", gap), period_number("ended_at", gap))))
+    slots = F.sequence(period_number("started_at", gap), period_number("ended_at", gap))
+    return sessions.withColumn("slot", F.explode(slots))
 
 
 def count_sessions(slotted: DataFrame, slots: DataFrame, hot: HotKeys) -> DataFrame:

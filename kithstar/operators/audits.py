@@ -77,6 +77,10 @@ def review_audit(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame
             conflicting_businesses=conflicting,
             unreviewed_businesses="count_if(reviews IS NULL)",
         ),
-        _issues(reviews_and_versions(reviewers, "user_id"), unknown_reviewer=unknown, conflicting_reviewers=conflicting),
+        _issues(
+            reviews_and_versions(reviewers, "user_id"),
+            unknown_reviewer=unknown,
+            conflicting_reviewers=conflicting,
+        ),
     ]
     return reduce(DataFrame.union, parts)

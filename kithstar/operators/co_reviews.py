@@ -52,7 +52,8 @@ def co_reviewed_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2)
     # With equally many shared reviewers the smaller business is more similar, so it must have the lower number.
     visits = Visits.of(reviews, largest_first=False)
     candidates = snapshot(visits.overlaps(k).where(f"shared_reviewers >= {min_shared}"))
-    hot = HotKeys.of(candidates.frame.selectExpr("explode(array(number, other)) AS end"), "end", row_count=candidates.rows)
+    ends = candidates.frame.selectExpr("explode(array(number, other)) AS number")
+    hot = HotKeys.of(ends, "number", row_count=candidates.rows)
     others = visits.businesses.toDF("other", "other_business_id", "other_count")
     scored = hot.join(hot.join(candidates.frame, visits.businesses, "number"), others, "other").selectExpr(
         "business_id",

@@ -2,7 +2,7 @@
 
 Only users of whom one lists the other form a pair; sharing friends is not enough. A pair is *two-sided* if two
 different users list each other, and then it shares the ids on both lists. For the other pairs, which include a user
-who lists themselves, ``one_sided`` chooses the rule: ``"empty"`` shares nothing, ``"own_list"`` the lister's whole list.
+who lists themselves, ``one_sided`` chooses the rule: ``"empty"`` shares nothing, ``"own_list"`` the lister's list.
 """
 
 from datetime import date
@@ -70,7 +70,8 @@ def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> Data
     lists, pairs = _lists_and_pairs(links)
     others = pairs.where("NOT two_sided")
     if one_sided == "own_list":
-        others = lists.hot_owners.join(others, lists.slices.selectExpr("owner AS lister", "members AS shared"), "lister")
+        own_lists = lists.slices.selectExpr("owner AS lister", "members AS shared")
+        others = lists.hot_owners.join(others, own_lists, "lister")
     else:
         others = others.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS shared")
     pieces = lists.shared(pairs.where("two_sided").select(PAIR), *PAIR).unionByName(others.select(*PAIR, "shared"))
@@ -88,7 +89,9 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked_rows(counts.select(*PAIR, "mutual_count"), [F.desc("mutual_count"), *PAIR], k)
 
 
-def top_pairs_with_profiles(counts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date | None = None) -> DataFrame:
+def top_pairs_with_profiles(
+    counts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date | None = None
+) -> DataFrame:
     """The top ``k`` pairs with both members' first name, city and age, in rank order."""
     top = materialize(top_pairs(counts, k))
     members = profiles.join(pair_members(top), "user_id", "semi")

@@ -40,7 +40,8 @@ def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False)
     else:
         tagged = sized.selectExpr("*", "false AS is_hub", "CAST(array() AS ARRAY<INT>) AS larger_hubs")
 
-    paged = tagged.where("NOT is_hub").selectExpr("*", f"pmod(xxhash64(owner), ceil(owner_count / {page_size})) AS page")
+    any_page = f"pmod(xxhash64(owner), ceil(owner_count / {page_size})) AS page"
+    paged = tagged.where("NOT is_hub").selectExpr("*", any_page)
     if has_hubs:
         in_class = position_within(tagged.where("is_hub"), ["member", "larger_hubs"], ["owner"], "page", hot_members)
         paged = paged.unionByName(in_class.withColumn("page", F.expr(f"page div {page_size}")))

@@ -39,9 +39,8 @@ def position_within(rows: DataFrame, group: Sequence[str], order: Order, name: s
     """Add each row's position in its group. Groups whose leading columns are ``hot`` are numbered by many tasks."""
     if not hot:
         return rows.withColumn(name, _position(group, order))
-    flagged = materialize(hot.flag(rows, group, "_hot"))
-    ordinary = flagged.where("NOT _hot").withColumn(name, _position(group, order))
-    return ordinary.unionByName(_number_by_ranges(flagged.where("_hot"), group, order, name)).drop("_hot")
+    ordinary, large = hot.split(materialize(rows), group)
+    return ordinary.withColumn(name, _position(group, order)).union(_number_by_ranges(large, group, order, name))
 
 
 def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

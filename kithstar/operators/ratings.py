@@ -83,7 +83,8 @@ def category_ratings(
         .join(star_totals(valid_reviews(reviews), "business_id"), "business_id", "left")
     )
     return (
-        memberships.join(facts, "business_id")
+        HotKeys.of(businesses, "business_id")
+        .join(memberships, facts, "business_id")
         .groupingSets([["category", "state"], ["category"]], "category", "state")
         .agg(F.expr("count(*) AS business_count"), *_pooled_ratings())
         .fillna("all", "state")
@@ -97,6 +98,10 @@ def duplicate_business_listings(businesses: DataFrame, reviews: DataFrame) -> Da
         HotKeys.of(businesses, "business_id")
         .join(addresses, star_totals(valid_reviews(reviews), "business_id"), "business_id", "left")
         .groupBy("address_key")
-        .agg(F.expr("min(business_id) AS master_id"), F.expr("count(address_key) AS business_count"), *_pooled_ratings())
+        .agg(
+            F.expr("min(business_id) AS master_id"),
+            F.expr("count(address_key) AS business_count"),
+            *_pooled_ratings(),
+        )
         .where("business_count >= 2")
     )

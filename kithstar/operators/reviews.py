@@ -1,15 +1,14 @@
 """Which reviews count, and the joins between reviews, businesses and reviewers.
 
-None of the three tables has unique ids. Joins first reduce the business or reviewer side to one row per id or per
-distinct row, then salt the ids that very many reviews name.
+None of the three tables has unique ids, and in any of them one id may hold a large share of the rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.businesses import COLLEGES, filter_category
-from kithstar.operators.rows import count_copies, repeat_rows
-from kithstar.operators.skew import HotKeys, salted_join
+from kithstar.operators.skew import HotKeys, many_to_many_join, salted_join
+from kithstar.sources.scratch import materialize
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
 STARS_IN_RANGE = f"stars BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS}"
@@ -38,13 +37,12 @@ def reviewer_names(reviewers: DataFrame) -> DataFrame:
 
 def join_business_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Inner join on ``business_id``; a business that occurs twice gives each of its reviews twice."""
-    return repeat_rows(salted_join(reviews, count_copies(businesses), "business_id"))
+    return many_to_many_join(reviews, businesses, "business_id")
 
 
-def join_review_authors(reviews: DataFrame, reviewers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def join_review_authors(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Inner join on ``user_id``; reviews by unknown users vanish, and repeated reviewers multiply theirs."""
-    hot = HotKeys.of(reviews, "user_id") if hot is None else hot
-    return repeat_rows(hot.join(reviews, count_copies(reviewers), "user_id"))
+    return many_to_many_join(reviews, reviewers, "user_id")
 
 
 def category_reviewer_ratings(
@@ -52,8 +50,8 @@ def category_reviewer_ratings(
 ) -> DataFrame:
     """``user_id, name, stars`` for each review of a business in the category. Nothing is de-duplicated."""
     in_category = filter_category(businesses, category).select("business_id")
-    ratings = join_business_reviews(in_category, reviews.select("business_id", "user_id", "stars"))
-    return join_review_authors(ratings, reviewers, HotKeys.of(reviews, "user_id")).select("user_id", "name", "stars")
+    ratings = materialize(join_business_reviews(in_category, reviews).select("user_id", "stars"))
+    return join_review_authors(ratings, reviewers).select("user_id", "name", "stars")
 
 
 def review_details(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def review_rings(reviews: DataFrame, min_businesses: int = 3) -> DataFrame:
 
 
 def _shared_acts(reviews: DataFrame) -> tuple[Snapshot, HotKeys]:
-    """Each reviewer's distinct acts that someone else did too, with the size of that ``crowd``; and the largest crowds."""
+    """Each reviewer's distinct acts that others did too, with the size of that ``crowd``; and the largest crowds."""
     dated = valid_reviews(reviews, "user_id", "reviewed_at").withColumn("day", utc_day("reviewed_at"))
     acts = dated.select(*ACT, "user_id").distinct()
     crowds = acts.groupBy(ACT).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
@@ -55,7 +55,8 @@ def _leading_acts(acts: DataFrame, min_businesses: int, busy: HotKeys) -> DataFr
     produces no pairs at all.
     """
     peaks = acts.groupBy("business_id").agg(F.expr("max(crowd) AS peak"))
-    visited = HotKeys.of(acts, "business_id").join(acts.select("user_id", "business_id").distinct(), peaks, "business_id")
+    visits = acts.select("user_id", "business_id").distinct()
+    visited = HotKeys.of(acts, "business_id").join(visits, peaks, "business_id")
     ranked = position_within(visited, ["user_id"], [F.desc("peak"), "business_id"], "position", busy)
     return acts.join(ranked.where(f"position >= {min_businesses - 1}"), ["user_id", "business_id"], "semi")
 

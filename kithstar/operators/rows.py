@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBERS_PER_CHUNK = 10_000
@@ -35,6 +35,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(*map(F.expr, latest)).select(rows.columns)
 
 
+def comes_after(order: Sequence[str], suffix: str) -> Column:
+    """Whether the ``order`` columns are greater than their namesakes with ``suffix``, where null is lowest."""
+    return F.struct(*order) > F.struct(*[F.col(name + suffix).alias(name) for name in order])
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row once, with the number of times it occurs."""
     return rows.groupBy(rows.columns).agg(F.expr(f"count(*) AS {name}"))
@@ -48,8 +53,3 @@ def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {NUMBERS_PER_CHUNK}L)) AS _first")
     numbers = f"sequence(_first, least({count}, _first + {NUMBERS_PER_CHUNK}) - 1)"
     return chunks.selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
-
-
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Undo :func:`count_copies`."""
-    return explode_range(rows, copies, "_copy").drop(copies, "_copy")

@@ -58,6 +58,11 @@ class HotKeys:
             return rows.withColumn(name, F.lit(False))
         return self._with_salts(rows, _names(on)).withColumn(name, F.isnotnull("_salts")).drop("_salts")
 
+    def split(self, rows: DataFrame, on: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key, and those with a hot one."""
+        flagged = self.flag(rows, on, "_hot")
+        return flagged.where("NOT _hot").select(rows.columns), flagged.where("_hot").select(rows.columns)
+
     def join(
         self,
         facts: DataFrame,
@@ -93,8 +98,8 @@ class HotKeys:
         """
         if not self:
             return unpack(packed.repartition(key))
-        flagged = self.flag(packed, key, "_hot")
-        return unpack(flagged.where("NOT _hot").repartition(key)).union(unpack(flagged.where("_hot")))
+        ordinary, hot = self.split(packed, key)
+        return unpack(ordinary.repartition(key)).union(unpack(hot))
 
     def _with_salts(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         leading = keys[: len(self.table.columns) - 1]
@@ -106,6 +111,15 @@ def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side."""
+    hot_on_left, hot_on_right = HotKeys.of(left, key), HotKeys.of(right, key)
+    if not hot_on_right:
+        return hot_on_left.join(left, right, key)
+    (_, partners), (ordinary, hot) = hot_on_right.split(left, key), hot_on_right.split(right, key)
+    return hot_on_left.join(left, ordinary, key).unionByName(hot_on_right.join(hot, partners, key))
+
+
 def counted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, other_rows: int) -> DataFrame:
     """Join on a key without skew, broadcasting ``other`` if the upper bound ``other_rows`` proves it small."""
     return HotKeys().join(rows, other, on, how, other_rows)

@@ -92,7 +92,7 @@ class SlicedSets:
         """Add ``left_members`` and ``right_members``: the slices of two owners' sets that can overlap.
 
         Every pair gets at least one row, and each shared member is on both sides of exactly one of them. A null or
-        unknown owner has null members. ``hot`` names the owners in very many pairs, by default those of the largest sets.
+        unknown owner has null members. ``hot`` names the owners in very many pairs, by default ``hot_owners``.
         """
         hot = self.hot_owners if hot is None else hot
         sized = self._widths.attach(pairs, left, "_left_width", hot)

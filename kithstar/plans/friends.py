@@ -182,7 +182,8 @@ SELECT mean_ages.*, first_name, last_name, street, city, state FROM mean_ages JO
 
 def ranked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty users whom the most people list, numbered from 0."""
-    listed = links.distinct_links(stored_links(spark, data_dir)).groupBy("friend_id").count().toDF("user_id", "listed_by")
+    distinct = links.distinct_links(stored_links(spark, data_dir))
+    listed = distinct.groupBy("friend_id").count().toDF("user_id", "listed_by")
     return ranking.ranked_rows(listed, [F.desc("listed_by"), "user_id"], k=20)
 
 

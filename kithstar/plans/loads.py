@@ -16,7 +16,7 @@ from kithstar.sources.tables import DeliveryPaths, read_table, table_path
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean friend list per user, from friend-list text."""
     table = loads.load_adjacency(spark, DeliveryPaths.of(data_dir).adjacency, new_folder(spark, "adjacency"))
-    return table.select("user_id", comma_list("friends").alias("friends"), F.expr("bigint(size(friends)) AS friend_count"))
+    return table.withColumns({"friend_count": F.size("friends").cast("bigint"), "friends": comma_list("friends")})
 
 
 READ_ADJACENCY_SQL = f"""{WITH_DELIVERY}

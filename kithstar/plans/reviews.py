@@ -76,7 +76,8 @@ def join_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.join_business_reviews(*read_tables(spark, data_dir, "businesses", "reviews"))
 
 
-JOIN_BUSINESS_REVIEWS_SQL = "SELECT business_id, * EXCLUDE (business_id) FROM reviews JOIN businesses USING (business_id)"
+JOIN_BUSINESS_REVIEWS_SQL = """
+SELECT business_id, * EXCLUDE (business_id) FROM reviews JOIN businesses USING (business_id)"""
 
 
 def join_review_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,4 +144,6 @@ states AS (
 colleges AS (SELECT DISTINCT business_id FROM businesses WHERE contains(categories, 'Colleges & Universities')),
 authors AS (SELECT user_id, min(name) AS name FROM reviewers GROUP BY ALL)"""
 
-LISTING_POSITION = "row_number() OVER (ORDER BY avg_stars, business_id, full_address NULLS FIRST, categories NULLS FIRST) - 1"
+LISTING_POSITION = (
+    "row_number() OVER (ORDER BY avg_stars, business_id, full_address NULLS FIRST, categories NULLS FIRST) - 1"
+)

@@ -1,6 +1,5 @@
 """Loading delivered text as typed rows, with the unusable lines set aside."""
 
-import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,9 +11,8 @@ from kithstar.operators.links import friend_edges
 from kithstar.operators.profiles import current_profiles
 from kithstar.sources import layouts
 from kithstar.sources.lines import read_lines
-from kithstar.sources.scratch import snapshot
-
-logger = logging.getLogger(__name__)
+from kithstar.sources.scratch import materialize
+from kithstar.sources.tables import write_table
 
 
 class BadLinesError(ValueError):
@@ -23,7 +21,7 @@ class BadLinesError(ValueError):
 
 @dataclass(frozen=True)
 class TextLoader:
-    """Reads the files of a delivery, parsing each line once.
+    """Reads the files of a delivery.
 
     Lines that are not good go to ``quarantine``, a Parquet folder partitioned by source and load. A ``strict`` loader
     then fails if any of them was a fault rather than a routine skip.
@@ -40,26 +38,13 @@ class TextLoader:
 
     def good_lines(self, path: str, layout: layouts.Layout) -> DataFrame:
         """``line_no`` and the typed fields of every good line."""
-        parsed = layout.parse(read_lines(self.spark, path))
-        saved = snapshot(
-            parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")),
-            rejected="count(reason)",
-            unparsable=f"count_if(reason <> '{layouts.FIELD_COUNT}')",
-        )
-        rejected = saved.metrics["rejected"]
-        logger.info("%s: %d good and %d rejected lines", path, saved.rows - rejected, rejected)
-        if rejected and self.quarantine:
-            load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            rejects = saved.frame.where("reason IS NOT NULL").select("line_no", "reason", "line")
-            rejects.write.parquet(f"{self.quarantine}/source={layout.source}/load={load}")
-        faults = saved.metrics["unparsable"] if layout.fixed_count else rejected
-        if faults and self.strict:
-            raise BadLinesError(f"{faults} lines of {path} cannot be parsed as {layout.source}")
-        return saved.frame.where("reason IS NULL").select("line_no", *layout.columns)
+        return self._sift(layout.parse(read_lines(self.spark, path)), layout)
 
     def links(self, path: str) -> DataFrame:
         """``user_id, friend_id`` for every entry of every friend list, repeats included."""
-        return friend_edges(self.good_lines(path, layouts.ADJACENCY))
+        # Other lines are cheaper to parse again than to save. Friend lists are not, and jobs read them several times.
+        parsed = materialize(layouts.ADJACENCY.parse(read_lines(self.spark, path)))
+        return friend_edges(self._sift(parsed, layouts.ADJACENCY))
 
     def profiles(self, path: str) -> DataFrame:
         """One profile per user, from their last good line."""
@@ -76,3 +61,14 @@ class TextLoader:
     def reviewers(self, path: str) -> DataFrame:
         """``user_id, name``, repeats included."""
         return self.good_lines(path, layouts.REVIEWERS).drop("line_no")
+
+    def _sift(self, parsed: DataFrame, layout: layouts.Layout) -> DataFrame:
+        rejects = parsed.where("reason IS NOT NULL").select("line_no", "reason", "line")
+        if self.quarantine:
+            load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            rejects = write_table(rejects, f"{self.quarantine}/source={layout.source}/load={load}")
+        if self.strict:
+            faults = rejects.where(F.col("reason") != layouts.FIELD_COUNT) if layout.fixed_count else rejects
+            if count := faults.count():
+                raise BadLinesError(f"{count} lines of {layout.source} cannot be parsed")
+        return parsed.where("reason IS NULL").select("line_no", *layout.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.operators.rows import latest_rows
+from kithstar.operators.skew import HotKeys
 from kithstar.sources.folders import finished_children, write_once
 
 FULL, CHANGES = "full", "changes"
@@ -49,7 +50,7 @@ class KeyedTable:
         return self._scan([(version, kind)]).drop("_version", "_deleted")
 
     def plus(self, differences: DataFrame, version: int) -> DataFrame:
-        """For a table of running totals: the keys in ``differences``, with those added to their totals at ``version``."""
+        """For a table of running totals: ``differences`` added to the totals that their keys had at ``version``."""
         earlier = self.read(version, matching=differences.select(*self.keys)).select(differences.columns)
         sums = [F.sum(name).alias(name) for name in differences.columns if name not in self.keys]
         return earlier.union(differences).groupBy(*self.keys).agg(*sums)
@@ -94,7 +95,11 @@ class KeyedTable:
         rows = reader.parquet(*[self._path(*part) for part in parts])
         if not parts:
             return rows.limit(0)
-        return rows if matching is None else rows.join(matching, matching.columns, "semi").select(rows.columns)
+        if matching is None:
+            return rows
+        # A whole key is unique, but a part of one can be hot.
+        hot = HotKeys() if set(matching.columns) >= set(self.keys) else HotKeys.of(rows, *matching.columns)
+        return hot.join(rows, matching, matching.columns, "semi").select(rows.columns)
 
     def _write(self, version: int, kind: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         rows = upserts.withColumn("_deleted", F.lit(False))

@@ -20,7 +20,9 @@ def _split_fields(lines: DataFrame, separator: str, count: int, allow_more: bool
     last_is_filled = F.coalesce(F.get("fields", count - 1) != "", F.lit(False))
     rest_is_filled = F.coalesce(F.replace(F.get("fields", count), F.lit(separator)) != "", F.lit(False))
     fits = (last_is_filled | rest_is_filled) if allow_more else (last_is_filled & ~rest_is_filled)
-    return lines.withColumn("fields", F.split("line", re.escape(separator), count + 1)).withColumn("fits", fits)
+    # Filters are not pushed through a generator, which keeps Spark from splitting the line again for each condition.
+    fields = F.explode(F.array(F.split("line", re.escape(separator), count + 1)))
+    return lines.withColumn("fields", fields).withColumn("fits", fits)
 
 
 def filter_field_count(lines: DataFrame, separator: str, count: int) -> DataFrame:
@@ -59,14 +61,15 @@ class Layout:
         return [field.name for field in self.fields]
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Every line with its typed fields and a ``reason``, which is null for a good line."""
+        """Every line with its typed fields and a ``reason``. Both ``reason`` and ``line`` are null for a good line."""
         split = _split_fields(lines, self.separator, len(self.fields), allow_more=not self.fixed_count)
         values = [field.value(F.get("fields", index)) for index, field in enumerate(self.fields)]
         reason = F.when(~F.col("fits"), FIELD_COUNT)
         for field in self.fields:
             if field.parser:
                 reason = reason.when(F.isnull(field.name), field.reason)
-        return split.select(*lines.columns, "fits", *values).withColumn("reason", reason).drop("fits")
+        judged = split.select(*lines.columns, "fits", *values).withColumn("reason", reason).drop("fits")
+        return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
 _USER_ID = Field("user_id", parse_integer, "bad_id")

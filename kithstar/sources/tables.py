@@ -41,6 +41,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write Parquet into a new folder, and return the written table."""
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files at ``path`` as a stream; a backlog is worked off in batches of bounded size."""
     # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithstar import schemas
 from kithstar.functions.dates import period_number
 from kithstar.jobs.ledger import FriendAgeTable, LinkLedger, MutualCountTable
 from kithstar.operators import activity
@@ -38,7 +39,9 @@ class _LedgerJob(StreamJob):
 class FriendAges(_LedgerJob):
     """Keeps each user's friend count and mean friend age on the day ``as_of``."""
 
-    def __init__(self, spark: SparkSession, folder: str, stored_links: DataFrame, profiles: DataFrame, as_of: date) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, stored_links: DataFrame, profiles: DataFrame, as_of: date
+    ) -> None:
         birth_dates = materialize(profiles.select("user_id", "birth_date"))
         super().__init__(spark, folder, stored_links, FriendAgeTable(spark, f"{folder}/users", birth_dates, as_of))
 
@@ -72,7 +75,8 @@ class FriendConfirmations(StreamJob):
         self.answers = self.table("answers", f"{add}, answer_event_id BIGINT, wait_seconds BIGINT", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.adds.commit(batch_id, activity.friend_adds(batch).withColumn("period", period_number("event_time", self.within)))
+        fresh = activity.friend_adds(batch).withColumn("period", period_number("event_time", self.within))
+        self.adds.commit(batch_id, fresh)
         nearby = self.adds.changes(batch_id).selectExpr(*PAIR, "explode(sequence(period - 1, period + 1)) AS period")
         affected = self.adds.read(batch_id, matching=nearby.distinct())
         self.answers.commit(batch_id, activity.first_answers(affected, self.within))
@@ -91,7 +95,7 @@ class FriendingSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = activity.SESSION_GAP) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        events = "user_id BIGINT, slot BIGINT, event_id BIGINT, friend_id BIGINT, change_type STRING, event_time TIMESTAMP"
+        events = f"{schemas.FRIEND_EVENTS}, slot BIGINT"
         sessions = (
             "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
             "add_count BIGINT, remove_count BIGINT, distinct_friends BIGINT"

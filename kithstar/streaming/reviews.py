@@ -17,8 +17,8 @@ from kithstar.operators.businesses import (
 from kithstar.operators.ranking import ranked_rows
 from kithstar.operators.ratings import LOWEST_RATED_FIRST, avg_business_rating
 from kithstar.operators.reviews import reviewer_names, valid_reviews
-from kithstar.operators.rows import latest_rows, with_suffix
-from kithstar.operators.skew import salted_join
+from kithstar.operators.rows import comes_after, latest_rows, with_suffix
+from kithstar.operators.skew import counted_join, salted_join
 from kithstar.settings import BROADCAST_ROWS
 from kithstar.sources import layouts
 from kithstar.sources.folders import finished_children, write_once
@@ -45,9 +45,7 @@ class ReviewIngest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A bad line is a group of its own, so one pass and one checkpoint serve both tables.
-        parsed = layouts.REVIEWS.parse(stream).withColumns(
-            {"bad_line_no": F.expr("if(reason IS NULL, NULL, line_no)"), "line": F.expr("if(reason IS NULL, NULL, line)")}
-        )
+        parsed = layouts.REVIEWS.parse(stream).withColumn("bad_line_no", F.expr("if(reason IS NULL, NULL, line_no)"))
         return latest_rows(parsed, ["review_id", "bad_line_no"], ["line_no"]).drop("bad_line_no")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,6 +60,7 @@ class BusinessRatings(StreamJob):
     """Keeps each business's mean rating, in which only the latest vote of each reviewer counts."""
 
     VOTER = ("business_id", "user_id")
+    VOTE_ORDER = ("reviewed_at", "stars")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -70,14 +69,14 @@ class BusinessRatings(StreamJob):
         self.totals = self.table("ratings", "business_id STRING, reviewer_count BIGINT, star_sum DOUBLE", "business_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_reviews(stream, "user_id", "reviewed_at").select(*self.VOTER, "reviewed_at", "stars")
+        return valid_reviews(stream, "user_id", "reviewed_at").select(*self.VOTER, *self.VOTE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.votes.read(batch_id - 1, matching=batch.select(*self.VOTER).distinct())
         winners = materialize(
-            latest_rows(batch, self.VOTER, ["reviewed_at", "stars"])
+            latest_rows(batch, self.VOTER, self.VOTE_ORDER)
             .join(with_suffix(earlier, "_old", self.VOTER), list(self.VOTER), "left")
-            .where("stars_old IS NULL OR reviewed_at > reviewed_at_old OR reviewed_at = reviewed_at_old AND stars > stars_old")
+            .where(comes_after(self.VOTE_ORDER, "_old"))
         )
         differences = winners.groupBy("business_id").agg(
             F.expr("count_if(stars_old IS NULL) AS reviewer_count"),
@@ -139,7 +138,7 @@ class LowestRatedList(StreamJob):
         self.ratings.commit(batch_id, batch.join(business_ids(self.listings), "business_id", "semi"))
         # Every rated id has a listing, so the first k listings belong to the first k ids.
         lowest_ids = self.ratings.read(batch_id).orderBy("avg_stars", "business_id").limit(self.k)
-        candidates = self.listings.join(lowest_ids, "business_id").select(*LISTING, "avg_stars")
+        candidates = counted_join(self.listings, lowest_ids.drop("review_count"), "business_id", "inner", self.k)
         lowest = ranked_rows(candidates, LOWEST_RATED_FIRST, self.k)
         write_once(self.spark, f"{self.lists}/batch={batch_id:012d}", lowest.write.parquet)
 
@@ -159,7 +158,8 @@ class WeeklyRatings(StreamJob):
         self.weeks = self.table("weeks", schema, "state", "week_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_reviews(stream, "reviewed_at").select("business_id", utc_week("reviewed_at").alias("week_start"), "stars")
+        week_start = utc_week("reviewed_at").alias("week_start")
+        return valid_reviews(stream, "reviewed_at").select("business_id", week_start, "stars")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         differences = (

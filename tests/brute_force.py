@@ -53,7 +53,10 @@ def maximal_cliques(graph: Graph, min_size: int) -> set[tuple[int, ...]]:
     while cliques:
         found |= {members for members, joiners in cliques if not joiners and len(members) >= min_size}
         cliques = [
-            ((*members, user), joiners & graph[user]) for members, joiners in cliques for user in joiners if user > members[-1]
+            ((*members, user), joiners & graph[user])
+            for members, joiners in cliques
+            for user in joiners
+            if user > members[-1]
         ]
     return found
 

@@ -81,7 +81,8 @@ def _profiles(chance: random.Random) -> list[tuple]:
          chance.choice(["Ohio", "Ohio", "Ohio", "ohio", "Évora", "", None]), "", None, "x", chance.choice(births))
         for user in [*users, *chance.sample(users, 10), *[12] * 30]
     ]
-    clones = [(user, "Bo", "Ek", "2 Elm", "Troy", "Utah", "", "", "", date(1980, 5, 5)) for user in [2, *range(400, 430)]]
+    person = ("Bo", "Ek", "2 Elm", "Troy", "Utah", "", "", "", date(1980, 5, 5))
+    clones = [(user, *person) for user in [2, *range(400, 430)]]
     return [(line_no * 3, *profile) for line_no, profile in enumerate([*versions, *clones])]
 
 
@@ -94,7 +95,8 @@ def _events(chance: random.Random, links: list[tuple]) -> list[tuple]:
          START + timedelta(hours=chance.randrange(0, 600, 20)))
         for link in touched * 2
     ]
-    events += [(*chance.sample([1, 2], 2), "add", START + timedelta(seconds=chance.randrange(20) * 1.5)) for _ in range(50)]
+    for _ in range(50):
+        events.append((*chance.sample([1, 2], 2), "add", START + timedelta(seconds=chance.randrange(20) * 1.5)))
     events += [(14, 15, "add", START + tick * turn) for turn in range(25)] + [(15, 14, "add", START + pause)]
     events += [(500, friend, "add", START + wait) for friend, wait in enumerate([pause * 0, pause, pause * 2 + tick])]
     events += [(501, 1, "add", START + timedelta(minutes=25 * step)) for step in range(12)]
@@ -148,7 +150,10 @@ def _reviews(chance: random.Random) -> list[tuple]:
     acts = [(*visit, chance.choice(stars), moment()) for visit in visits]
     large_ring = itertools.product(users[10:35], ("b3", "b4", "b5"))
     bystanders = itertools.product(users[35:40], ("b3", "b4"))
-    chained_ring = [*itertools.product(("u50", "u51"), businesses[6:9]), *itertools.product(("u51", "u52"), businesses[9:12])]
+    chained_ring = [
+        *itertools.product(("u50", "u51"), businesses[6:9]),
+        *itertools.product(("u51", "u52"), businesses[9:12]),
+    ]
     for visit in [*large_ring, *bystanders, *chained_ring]:
         acts.append((*visit, 5.0, START + timedelta(seconds=chance.choice([0, 86_399]))))
     acts += [(user, "b12", 1.0, START + timedelta(days=day)) for user in ("u55", "u56") for day in range(3)]
@@ -166,14 +171,14 @@ def _adjacency_lines(links: list[tuple]) -> list[str]:
     runs = itertools.groupby(links, key=lambda link: link[0])
     lines = [f"{user}\t{','.join(str(friend) for _, friend in run if friend is not None)}" for user, run in runs]
     tolerated = ["1\t2,3,", "1\t4,,,", "1\t5\t\t", " +1 \t 6 , -7,008"]
-    damaged = ["", "\t", "6", "\t2", "1\t2\t3", "1\t\t2", "1\t2,,3", "1\t,2", "1\t,", "1\t2, ", "x\t2", "1\t2.0", "1\t+",
-               "1\t2 3", "1\t2-3", "1\t٣", "1\t\x0b2", f"1\t{2**63}", f"{2**63}\t1"]
+    damaged = ["", "\t", "6", "\t2", "1\t2\t3", "1\t\t2", "1\t2,,3", "1\t,2", "1\t,", "1\t2, ", "x\t2", "1\t2.0"]
+    damaged += ["1\t+", "1\t2 3", "1\t2-3", "1\t٣", "1\t\x0b2", f"1\t{2**63}", f"{2**63}\t1"]
     return lines + tolerated + damaged
 
 
 def _profile_lines(profiles: list[tuple]) -> list[str]:
     lines = [
-        ",".join([str(user), *[text or "" for text in texts], f"{born.month}/{born.day:02}/{born.year}" if born else ""])
+        ",".join([str(user), *[text or "" for text in [*texts, born and f"{born.month}/{born:%d/%Y}"]]])
         for _, user, *texts, born in profiles
     ]
     dates = ["2/30/1990", "2/29/1900", "13/1/1990", "0/1/1990", "1/1/90", "1990-01-01", " 1/1/1990", "1/1/0000",
@@ -184,7 +189,8 @@ def _profile_lines(profiles: list[tuple]) -> list[str]:
 
 def _colon_lines(records: list[tuple]) -> list[str]:
     lines = ["::".join("" if value is None else str(value) for value in record) for record in records]
-    return [*lines, "", "::", "u1::", "u1:::", "u1::::x", "b1:::NY::c", "b1::NY:::", "b1::NY::::", "::::::5", "a::b::c::4::e"]
+    lines += ["", "::", "u1::", "u1:::", "u1::::x", "b1:::NY::c", "b1::NY:::", "b1::NY::::", "::::::5", "a::b::c::4::e"]
+    return lines
 
 
 def _review_lines(chance: random.Random, reviews: list[tuple]) -> list[str]:

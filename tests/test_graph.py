@@ -114,7 +114,8 @@ def test_aligned_lists_hold_each_shared_friend_once(outcome, links, dataset):
         assert dataset == "odd" or (part_a, part_b) == (lists[a], lists[b])
         shared[a, b] += part_a & part_b
     two_sided = {(a, b) for a, b in links if b is not None and a < b and a in lists[b]}
-    assert {pair: sorted(ids) for pair, ids in shared.items()} == {(a, b): sorted(lists[a] & lists[b]) for a, b in two_sided}
+    assert shared.keys() == two_sided
+    assert all(sorted(shared[a, b]) == sorted(lists[a] & lists[b]) for a, b in two_sided)
 
 
 ONE_WAY_LOOP = [*itertools.pairwise([*range(12), 3]), (20, 0), (21, 0), (5, 22)]

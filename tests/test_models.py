@@ -121,12 +121,14 @@ def test_inferred_states_beat_the_most_common_one(workbench, outcome, dataset):
 def with_and_without_tampering(workbench, query):
     """Run a query on the odd tables, and on a copy in which everything that is held out has other values."""
     tables = odd_tables.build()
-    tables["profiles"] = [
-        row if row[1] % 5 else (*row[:6], row[6] and "Elsewhere", *row[7:10], row[10] and date(1777, 7, 7))
-        for row in tables["profiles"]
-    ] if query is not models.predict_friendships else tables["profiles"]
+    if query is not models.predict_friendships:
+        tables["profiles"] = [
+            row if row[1] % 5 else (*row[:6], row[6] and "Elsewhere", *row[7:10], row[10] and date(1777, 7, 7))
+            for row in tables["profiles"]
+        ]
     tables["reviews"] = [
-        (*row[:3], 6 - row[3], row[4]) if row[3] and row[4] and row[4] >= REVIEW_CUTOFF else row for row in tables["reviews"]
+        (*ids, 6 - stars if stars and written and written >= REVIEW_CUTOFF else stars, written)
+        for *ids, stars, written in tables["reviews"]
     ]
     tables["friend_events"] = [row for row in tables["friend_events"] if row[4] < FRIENDING_CUTOFF]
     folders = (workbench.folders["odd"], odd_tables.write(workbench.new_folder(), tables))
@@ -142,7 +144,9 @@ HOLDING_OUT = (
 )
 
 
-@pytest.mark.parametrize("query", [pytest.param(query, marks=computed(with_and_without_tampering, query)) for query in HOLDING_OUT])
+@pytest.mark.parametrize(
+    "query", [pytest.param(query, marks=computed(with_and_without_tampering, query)) for query in HOLDING_OUT]
+)
 def test_held_out_data_does_not_affect_the_model(outcome, query):
     assert_same_rows(*outcome)
 
@@ -151,7 +155,8 @@ def test_held_out_data_does_not_affect_the_model(outcome, query):
 def test_segments_are_compact(workbench, outcome, dataset):
     describing = f"{WITH_REVIEWS} SELECT user_id, count(*), avg(stars), stddev_pop(stars) FROM signed GROUP BY ALL"
     habits, found = by_key(workbench.sql(describing, dataset)), by_key(outcome)
-    assert {user: row[:2] for user, row in found.items()} == {user: pytest.approx(row[:2]) for user, row in habits.items()}
+    assert found.keys() == habits.keys()
+    assert all(found[user][:2] == pytest.approx(habit[:2]) for user, habit in habits.items())
     points = np.array([(np.log(count), mean, spread) for count, mean, spread in habits.values()])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([found[user][2] for user in habits])

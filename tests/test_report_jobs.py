@@ -89,7 +89,9 @@ RANKED_REPORTS = {
 JOBS = {
     "mutual_friend_lists": lambda spark, text, out: friend_reports.mutual_friend_lists(spark, text.adjacency, out),
     "mutual_friend_counts": lambda spark, text, out: friend_reports.mutual_friend_counts(spark, text.adjacency, out),
-    "top_mutual_pairs": lambda spark, text, out: friend_reports.top_mutual_pairs(spark, text.adjacency, f"{out}-1", out),
+    "top_mutual_pairs": lambda spark, text, out: friend_reports.top_mutual_pairs(
+        spark, text.adjacency, f"{out}-1", out
+    ),
     "pair_mutual_friend_states": lambda spark, text, out: friend_reports.pair_mutual_friend_states(
         spark, text.adjacency, text.profiles, out, 2, 1
     ),
@@ -238,5 +240,6 @@ def test_the_command_line_passes_typed_arguments_to_a_job(spark, tmp_path, out):
     one_sided = write_text(tmp_path / "lists.txt", "1\t2,3", "2\t3", "3\t1,2")
     cli.main(["mutual-friend-counts", one_sided, out, "--one-sided", "own_list"])
     assert sorted(written_lines(out)) == ["1,2\t2", "1,3\t1", "2,3\t0"]
-    parsed = cli.build_parser().parse_args(["top-pairs-with-profiles", "a", "p", "o", "--as-of", "2019-02-28", "--k", "3"])
+    command = "top-pairs-with-profiles lists profiles out --as-of 2019-02-28 --k 3"
+    parsed = cli.build_parser().parse_args(command.split())
     assert (parsed.as_of, parsed.k, parsed.strict) == (AS_OF, 3, False)

@@ -11,7 +11,7 @@ from kithstar import settings
 from kithstar.graph.network import Network
 from kithstar.operators.overlaps import leading_overlaps
 from kithstar.operators.ranking import position_within, with_position
-from kithstar.operators.rows import repeat_rows
+from kithstar.operators.rows import explode_range
 from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.plans import friends, reviews
 from kithstar.sources.scratch import materialize, scratch_scope, shared_folder
@@ -71,9 +71,12 @@ def test_positions_are_counted_by_many_tasks(cluster):
 def test_intersecting_with_hubs_moves_a_linear_number_of_ids(two_hubs):
     slice_size = settings.SLICE_SIZE.default
     aligned = two_hubs.lists.aligned(two_hubs.friendships, "user_a", "user_b")
-    [(row_count, longest)] = rows(aligned.selectExpr("count(*)", "max(greatest(size(left_members), size(right_members)))"))
+    [(row_count, longest)] = rows(
+        aligned.selectExpr("count(*)", "max(greatest(size(left_members), size(right_members)))")
+    )
     assert row_count < 5 * USERS and longest < 2 * slice_size
-    assert sorted(rows(two_hubs.mutual_counts().groupBy("mutual_count").count())) == [(1, 2 * USERS - 4), (USERS - 2, 1)]
+    histogram = two_hubs.mutual_counts().groupBy("mutual_count").count()
+    assert sorted(rows(histogram)) == [(1, 2 * USERS - 4), (USERS - 2, 1)]
 
 
 def test_friends_of_a_hub_are_not_all_paired(two_hubs):
@@ -82,9 +85,10 @@ def test_friends_of_a_hub_are_not_all_paired(two_hubs):
     assert rows(candidates.where("owner = 5").orderBy("other").limit(4)) == [(5, 2, 2), (5, 3, 2), (5, 4, 2), (5, 6, 2)]
 
 
-def test_any_number_of_copies_is_restored(spark):
-    counted = spark.createDataFrame([("a", 1), ("b", 10_000), ("c", 25_001)], "name STRING, copies BIGINT")
-    assert sorted(rows(repeat_rows(counted).groupBy("name").count())) == sorted(rows(counted))
+def test_ranges_of_any_length_are_counted_out(spark):
+    lengths = (1, 10_000, 25_001)
+    numbers = explode_range(spark.sql(f"SELECT explode(array{lengths}) AS length"), "length", "number")
+    assert sorted(rows(numbers)) == [(length, number) for length in lengths for number in range(length)]
 
 
 @pytest.mark.parametrize(

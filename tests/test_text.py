@@ -50,8 +50,9 @@ def apply_to(spark, inputs, kind, function):
 
 @pytest.mark.parametrize("layout", LINES, ids=lambda layout: layout.source)
 def test_lines_are_typed_or_rejected(spark, layout):
-    parsed = by_key(layout.parse(spark.createDataFrame([(line,) for line in LINES[layout]], "line STRING")))
-    assert {line: fields[-1] or fields[:-1] for line, fields in parsed.items()} == LINES[layout]
+    lines = spark.createDataFrame([(line, line) for line in LINES[layout]], "original STRING, line STRING")
+    parsed = by_key(layout.parse(lines))
+    assert {line: reason or tuple(fields) for line, (_, *fields, reason) in parsed.items()} == LINES[layout]
 
 
 def test_a_very_long_friend_list_parses(spark):
@@ -103,7 +104,8 @@ def test_address_keys_fold_ascii_only(spark):
 
 def test_categories_are_cut_between_names_only(spark):
     names = {
-        "List(Maps, Maps, Charts & Globes, Stews (Regional), , Maps)": ["Maps", "Maps, Charts & Globes", "Stews (Regional)"],
+        "List(Maps, Maps, Charts & Globes, Maps)": ["Maps", "Maps, Charts & Globes"],
+        "List(Stews (Regional), , Charts & Globes)": ["Stews (Regional)", "Charts & Globes"],
         "List()": [],
         "List(Bars": [],
     }
