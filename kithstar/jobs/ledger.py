@@ -4,8 +4,6 @@ A follower takes over the ledger's version numbers and works off the versions th
 common transaction: after a stop between two writes, the next run catches up.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kithstar.operators.changes import EVENT_ORDER, deciding_events, friend_age_totals, recount_changed_pairs
@@ -58,8 +56,9 @@ class MutualCountTable:
 
     def follow(self, ledger: LinkLedger) -> None:
         """Count all pairs once, and from then on only those that a version of the ledger can affect."""
-        self.table.seed(lambda: mutual_friend_counts(ledger.links(0)).drop("two_sided"))
-        for version in range(self.table.next_version, ledger.table.next_version):
+        newest = ledger.table.next_version - 1
+        self.table.seed(lambda: mutual_friend_counts(ledger.links(newest)).drop("two_sided"), newest)
+        for version in range(self.table.next_version, newest + 1):
             recounted = materialize(recount_changed_pairs(ledger.links(version), ledger.flips(version)))
             changed = self._with_old_count(recounted, version).where("NOT old_count <=> mutual_count")
             remaining = changed.where("mutual_count IS NOT NULL").drop("old_count")
@@ -76,16 +75,16 @@ class MutualCountTable:
 
 
 class FriendAgeTable:
-    """Every user's number of friends and their mean age on a fixed day."""
+    """Every user's number of friends and their mean age. The ``user_id, age`` rows of ``ages`` must never change."""
 
-    def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, as_of: date) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ages: DataFrame) -> None:
         self.table = KeyedTable(spark, folder, FRIEND_AGE_TOTALS, ["user_id"])
-        self.profiles, self.as_of = profiles, as_of
+        self.ages = ages
 
     def follow(self, ledger: LinkLedger) -> None:
         """Add each version's gained friends to the totals and subtract the lost ones."""
         for version in range(self.table.next_version, ledger.table.next_version):
-            differences = friend_age_totals(ledger.flips(version), self.profiles, self.as_of)
+            differences = friend_age_totals(ledger.flips(version), self.ages)
             totals = self.table.plus(materialize(differences), version - 1)
             self.table.commit(version, totals.where("friend_count > 0"), deletes=totals.where("friend_count = 0"))
 

@@ -11,7 +11,7 @@ from kithstar.operators.reviews import review_details
 from kithstar.sources import layouts, reports
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.folders import require_inputs, require_new
-from kithstar.sources.lines import read_lines
+from kithstar.sources.lines import number_lines, read_lines
 from kithstar.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def validate_delivery(
     good_and_rejected = [F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS rejected")]
     tallies, checked = {}, []
     for layout, path in zip(layouts.DELIVERY, paths, strict=True):
-        parsed = layout.parse(read_lines(spark, path))
+        parsed = number_lines(layout.parse(read_lines(spark, path)).drop(*layout.columns))
         lines = parsed.select(F.lit(layout.source).alias("source"), "line_no", "reason", "line")
         tallies[layout.source] = Observation()
         checked.append(lines.observe(tallies[layout.source], *good_and_rejected))
@@ -68,12 +68,6 @@ def validate_delivery(
     return spark.createDataFrame(totals, "source STRING, good_lines BIGINT, rejected_lines BIGINT")
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """``source, line_no, reason, line`` for the lines that a validation or a job set aside."""
-    lines = spark.read.schema("line_no BIGINT, reason STRING, line STRING, source STRING").parquet(quarantine)
-    return lines.select("source", "line_no", "reason", "line")
-
-
 def export_adjacency(spark: SparkSession, friend_links: str, output: str, *, split_long_lists: bool = False) -> None:
     """Write stored links as friend-list text; ``split_long_lists`` gives a hub several short lines instead of one."""
     require_new(spark, output)

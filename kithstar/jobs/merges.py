@@ -13,8 +13,8 @@ from kithstar.operators.profiles import current_profiles
 from kithstar.operators.rows import latest_rows
 from kithstar.sources import layouts
 from kithstar.sources.delivery import TextLoader
-from kithstar.sources.folders import write_once
 from kithstar.sources.keyed_table import KeyedTable
+from kithstar.sources.quarantine import quarantine_beside, set_aside
 from kithstar.sources.scratch import materialize
 
 
@@ -36,17 +36,19 @@ def upsert_reviews(spark: SparkSession, stored: str, delivery: str, table: str,
 
 def merge_friend_events(spark: SparkSession, stored: str, events: str, table: str) -> DataFrame:
     """Apply a log of added and removed friends to the links, and return the links that exist afterwards."""
-    return _apply_events(spark, stored, events, table).links()
+    ledger = _open_ledger(spark, stored, table)
+    return ledger.links(_apply_log(ledger, events))
 
 
 def refresh_mutual_counts(
     spark: SparkSession, stored: str, events: str, links_table: str, counts_table: str
 ) -> DataFrame:
     """Apply a log of friend changes, bring the saved shared-friend counts up to date, and return those that changed."""
-    ledger = _apply_events(spark, stored, events, links_table)
-    counts = MutualCountTable(spark, counts_table)
+    ledger, counts = _open_ledger(spark, stored, links_table), MutualCountTable(spark, counts_table)
     counts.follow(ledger)
-    return counts.changes(ledger.table.next_version - 1)
+    version = _apply_log(ledger, events)
+    counts.follow(ledger)
+    return counts.changes(version)
 
 
 def _upsert(table: KeyedTable, delivered: DataFrame) -> DataFrame:
@@ -56,11 +58,16 @@ def _upsert(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     return before.join(outcomes, keys, "anti").selectExpr("*", "'kept' AS outcome").unionByName(outcomes)
 
 
-def _apply_events(spark: SparkSession, stored: str, events: str, table: str) -> LinkLedger:
-    log = spark.read.schema(schemas.FRIEND_EVENTS).parquet(events)
+def _open_ledger(spark: SparkSession, stored: str, table: str) -> LinkLedger:
     ledger = LinkLedger(spark, table)
     ledger.seed(spark.read.schema(schemas.FRIEND_LINKS).parquet(stored))
-    version = ledger.table.next_version
-    write_once(spark, f"{table.rstrip('/')}.rejected/version={version}", ignored_events(log).write.parquet)
-    ledger.apply(log, version)
     return ledger
+
+
+def _apply_log(ledger: LinkLedger, events: str) -> int:
+    """Set aside the events that do not count, record the others as a new version, and return its number."""
+    spark, version = ledger.table.spark, ledger.table.next_version
+    log = spark.read.schema(schemas.FRIEND_EVENTS).parquet(events)
+    set_aside(ignored_events(log), quarantine_beside(ledger.table.folder), "friend_events")
+    ledger.apply(log, version)
+    return version

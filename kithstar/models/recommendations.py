@@ -7,7 +7,7 @@ from kithstar.operators.co_reviews import Visits
 from kithstar.operators.ranking import top_k_per_group
 from kithstar.operators.reviews import valid_reviews
 from kithstar.operators.rows import explode_range
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import HotKeys, KeyCounts
 from kithstar.sources.scratch import snapshot
 
 LIKED_STARS = 4
@@ -29,14 +29,13 @@ def recommend_businesses(reviews: DataFrame, k: int = 10, neighbours: int = 25)
     counted = valid_reviews(reviews, "user_id")
     visits = Visits.of(counted, largest_first=True)
     known = visits.busiest.join(visits.entries, _next_stops(counted, visits, neighbours), "number", "left")
-    histories = snapshot(visits.entries.groupBy("user_id").count(), largest="coalesce(max(count), 0)")
-    popular = explode_range(histories.frame, f"least(count + {k}, {visits.business_count})", "number")
+    histories = KeyCounts.of(visits.entries, "user_id", "visited")
+    popular = explode_range(histories.table, f"least(visited + {k}, {visits.business_count})", "number")
     # An offer without a score marks a business that the reviewer knows already.
     offers = known.selectExpr(
         "user_id", "array_append(coalesce(next_stops, array()), struct(number, bigint(NULL) AS score)) AS offers"
     ).union(popular.selectExpr("user_id", "array(struct(number, 0L AS score))"))
-    busy_reviewers = HotKeys.from_counts(histories.frame, histories.metrics["largest"])
-    candidates = busy_reviewers.unpack_by_key(offers, "user_id", _add_up_offers)
+    candidates = histories.hot.unpack_by_key(offers, "user_id", _add_up_offers)
     best = snapshot(top_k_per_group(candidates, ["user_id"], [F.desc("score"), "number"], k))
     named = HotKeys.of(best.frame, "number", row_count=best.rows).join(best.frame, visits.businesses, "number")
     return named.select("user_id", "position", "business_id")

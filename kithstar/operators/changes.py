@@ -1,14 +1,12 @@
 """Applying newer data to stored rows, and working out what follows from changed links."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, friend_lists, pair_members
 from kithstar.operators.mutual import classify_pairs, count_for_pairs
-from kithstar.operators.profiles import profile_ages
 from kithstar.operators.rows import latest_rows, with_suffix
 from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.sources.scratch import materialize, snapshot
@@ -74,11 +72,10 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     return affected.frame.join(count_for_pairs(surviving, lists), PAIR, "left").select(*PAIR, "mutual_count")
 
 
-def friend_age_totals(signed_links: DataFrame, profiles: DataFrame, as_of: date) -> DataFrame:
+def friend_age_totals(signed_links: DataFrame, ages: DataFrame) -> DataFrame:
     """``user_id, friend_count, aged_friends, age_sum`` over links that count with a ``sign`` of 1 or -1."""
-    ages = profile_ages(profiles, as_of).selectExpr("user_id AS friend_id", "age")
     return (
-        salted_join(signed_links, ages, "friend_id", "left")
+        salted_join(signed_links, ages.withColumnRenamed("user_id", "friend_id"), "friend_id", "left")
         .groupBy("user_id")
         .agg(
             F.expr("sum(sign) AS friend_count"),

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.ranking import position_within, ranked_rows
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.rows import explode_range
+from kithstar.operators.skew import KeyCounts
 from kithstar.settings import HUB_SIZE, SLICE_SIZE
-from kithstar.sources.scratch import Snapshot, materialize, snapshot
+from kithstar.sources.scratch import materialize
 
 # Bounds the broadcast and the lists that owners carry. Further large members are counted out like ordinary ones.
 MAX_HUBS = 1_024
@@ -28,68 +29,80 @@ def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False)
     ``k``; further down, candidates may be missing or undercounted. With ``skip_own_members``, an owner's members are
     not its partners.
     """
-    spark = entries.sparkSession
-    page_size, hub_size = SLICE_SIZE.get(spark), HUB_SIZE.get(spark)
-    owners, members = _sizes(entries, "owner", "set_size"), _sizes(entries, "member", "owner_count")
-    hot_owners = HotKeys.from_counts(owners.frame, owners.metrics["largest"])
-    hot_members = HotKeys.from_counts(members.frame, members.metrics["largest"])
-    sized = hot_members.join(hot_owners.join(entries, owners.frame, "owner"), members.frame, "member")
-    has_hubs = members.metrics["largest"] > hub_size
-    if has_hubs:
-        tagged = materialize(_with_hubs(sized, entries, members.frame.where(f"owner_count > {hub_size}"), hot_owners))
-    else:
-        tagged = sized.selectExpr("*", "false AS is_hub", "CAST(array() AS ARRAY<INT>) AS larger_hubs")
-
-    any_page = f"pmod(xxhash64(owner), ceil(owner_count / {page_size})) AS page"
-    paged = tagged.where("NOT is_hub").selectExpr("*", any_page)
-    if has_hubs:
-        in_class = position_within(tagged.where("is_hub"), ["member", "larger_hubs"], ["owner"], "page", hot_members)
-        paged = paged.unionByName(in_class.withColumn("page", F.expr(f"page div {page_size}")))
-    pages = paged.groupBy("member", "page", F.col("larger_hubs").alias("their_hubs")).agg(
-        F.expr("sort_array(collect_list(owner)) AS others")
-    )
-
-    # The head of a class must leave k partners after the owner itself and its barred partners are taken out.
-    head = f"{k} + 1 + set_size" if skip_own_members else f"{k} + 1"
-    probes = tagged.withColumn("wanted", F.expr(f"if(is_hub, least({head}, owner_count), owner_count)")).selectExpr(
-        "*", f"explode(sequence(0L, (wanted - 1) div {page_size})) AS page"
-    )
-    meetings = hot_members.join(probes, pages, ["member", "page"]).selectExpr(
-        "owner",
-        f"if(is_hub, slice(others, 1, int(least(wanted - page * {page_size}, {page_size}))), others) AS others",
-        "int(NOT is_hub) AS ordinary",
-        "int(is_hub) + size(array_intersect(larger_hubs, their_hubs)) AS hubs",
-        "set_size",
-        "false AS barred",
-    )
+    index = _OwnerIndex(entries)
+    # The head of a class must leave k partners after the owner itself and any barred partners are taken out.
     if skip_own_members:
-        meetings = meetings.union(tagged.selectExpr("owner", "array(member)", "0", "0", "set_size", "true"))
+        meetings = index.meetings(class_head=f"{k} + 1 + set_size").unionByName(index.own_members())
+    else:
+        meetings = index.meetings(class_head=f"{k} + 1")
 
     # Meetings are shuffled as arrays and unpacked in their owner's task. Those of a hub owner would overload one task,
     # so they are unpacked and partly added up before the shuffle instead.
-    overlaps = _add_up(meetings.where(f"set_size <= {hub_size}").repartition("owner"))
-    if owners.metrics["largest"] > hub_size:
-        overlaps = overlaps.union(_add_up(meetings.where(f"set_size > {hub_size}")))
+    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition("owner"))
+    if index.owners.largest > index.hub_size:
+        overlaps = overlaps.union(_add_up(meetings.where(f"set_size > {index.hub_size}")))
     return overlaps
 
 
-def _sizes(entries: DataFrame, key: str, name: str) -> Snapshot:
-    return snapshot(entries.groupBy(key).agg(F.expr(f"count(*) AS {name}")), largest=f"coalesce(max({name}), 0)")
-
-
-def _with_hubs(sized: DataFrame, entries: DataFrame, large_members: DataFrame, hot_owners: HotKeys) -> DataFrame:
-    """Add ``is_hub`` and ``larger_hubs``, the ranks of the owner's hubs that are larger than this member."""
-    ranked = ranked_rows(large_members, [F.desc("owner_count"), "member"], MAX_HUBS)
-    hubs = F.broadcast(ranked.selectExpr("member", "int(position) AS hub_rank"))
-    own_hubs = entries.join(hubs, "member").groupBy("owner").agg(F.expr("sort_array(collect_list(hub_rank)) AS hubs"))
-    return hot_owners.join(sized.join(hubs, "member", "left"), own_hubs, "owner", "left").selectExpr(
-        *sized.columns,
-        "hub_rank IS NOT NULL AS is_hub",
-        f"filter(coalesce(hubs, array()), hub -> hub < coalesce(hub_rank, {MAX_HUBS})) AS larger_hubs",
-    )
+class _OwnerIndex:
+    """The owners of each member, by class and in pages of bounded size."""
+
+    def __init__(self, entries: DataFrame) -> None:
+        self.page_size, self.hub_size = SLICE_SIZE.get(entries.sparkSession), HUB_SIZE.get(entries.sparkSession)
+        self.owners = KeyCounts.of(entries, "owner", "set_size")
+        self.members = KeyCounts.of(entries, "member", "owner_count")
+        self.has_hubs = self.members.largest > self.hub_size
+        sized = self.members.attach(self.owners.attach(entries))
+        if self.has_hubs:
+            self.entries = materialize(self._with_hubs(sized, entries))
+        else:
+            self.entries = sized.selectExpr("*", "false AS is_hub", "CAST(array() AS ARRAY<INT>) AS larger_hubs")
+
+    def meetings(self, class_head: str) -> DataFrame:
+        """Each owner with pages of ``others`` that have one of its members; of a hub's classes only the heads."""
+        wanted = f"if(is_hub, least({class_head}, owner_count), owner_count)"
+        probes = explode_range(self.entries, f"ceil({wanted} / {self.page_size})", "page")
+        wanted_on_page = f"int(least({wanted} - page * {self.page_size}, {self.page_size}))"
+        return self.members.hot.join(probes, self._pages(), ["member", "page"]).selectExpr(
+            "owner",
+            "set_size",
+            f"if(is_hub, slice(others, 1, {wanted_on_page}), others) AS others",
+            "int(NOT is_hub) AS ordinary",
+            "int(is_hub) + size(array_intersect(larger_hubs, their_hubs)) AS hubs",
+            "false AS barred",
+        )
+
+    def own_members(self) -> DataFrame:
+        """Meetings that bar each owner from its own members."""
+        barring = ["array(member) AS others", "0 AS ordinary", "0 AS hubs", "true AS barred"]
+        return self.entries.selectExpr("owner", "set_size", *barring)
+
+    def _with_hubs(self, sized: DataFrame, entries: DataFrame) -> DataFrame:
+        """Add ``is_hub`` and ``larger_hubs``, the ranks of the owner's hubs that are larger than this member."""
+        large = self.members.table.where(f"owner_count > {self.hub_size}")
+        ranked = ranked_rows(large, [F.desc("owner_count"), "member"], MAX_HUBS)
+        hubs = F.broadcast(ranked.selectExpr("member", "int(position) AS rank"))
+        own_hubs = entries.join(hubs, "member").groupBy("owner").agg(F.expr("sort_array(collect_list(rank)) AS hubs"))
+        return self.owners.hot.join(sized.join(hubs, "member", "left"), own_hubs, "owner", "left").selectExpr(
+            *sized.columns,
+            "rank IS NOT NULL AS is_hub",
+            f"filter(coalesce(hubs, array()), hub -> hub < coalesce(rank, {MAX_HUBS})) AS larger_hubs",
+        )
+
+    def _pages(self) -> DataFrame:
+        """An ordinary member's owners are paged by hash, and a hub's in ascending order within each class."""
+        any_page = f"pmod(xxhash64(owner), ceil(owner_count / {self.page_size})) AS page"
+        paged = self.entries.where("NOT is_hub").selectExpr("*", any_page)
+        if self.has_hubs:
+            of_hubs = self.entries.where("is_hub")
+            in_class = position_within(of_hubs, ["member", "larger_hubs"], ["owner"], "position", self.members.hot)
+            paged = paged.union(in_class.selectExpr(*of_hubs.columns, f"position div {self.page_size}"))
+        classes = paged.groupBy("member", "page", F.expr("larger_hubs AS their_hubs"))
+        return classes.agg(F.expr("sort_array(collect_list(owner)) AS others"))
 
 
 def _add_up(meetings: DataFrame) -> DataFrame:
+    """Each meeting through an ordinary member counts once; the one at the smallest member knows all shared hubs."""
     return (
         meetings.withColumn("other", F.explode("others"))
         .where("other <> owner")

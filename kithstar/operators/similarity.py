@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from kithstar.operators.ranking import position_within
 from kithstar.operators.rows import with_suffix
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import KeyCounts
 from kithstar.operators.sliced_sets import SlicedSets
 from kithstar.settings import SLICE_SIZE
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import materialize
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, row_id: str) -> DataFrame:
@@ -37,13 +37,11 @@ def similar_sets(sets: SlicedSets, threshold: float, min_shared: int = 1, min_si
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     # Whole-number arithmetic keeps the pairs that lie exactly on the threshold.
     part, whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-    prefixes = materialize(
-        _rarest_first(sets, max(min_size, min_shared))
-        .where(f"owner_count > 1 AND remaining >= {min_shared} AND remaining * {whole} >= size * {part}")
-    )
+    can_be_first_shared = f"owner_count > 1 AND remaining >= {min_shared} AND remaining * {whole} >= size * {part}"
+    rare_members = materialize(_rarest_first(sets, max(min_size, min_shared)).where(can_be_first_shared))
     most_shared = "least(remaining_a, remaining_b, (size_a + size_b - bit_count(bitmap_a ^ bitmap_b)) div 2)"
     candidates = (
-        tiled_join(prefixes, prefixes, ["member"], "owner_count", "owner")
+        tiled_join(rare_members, rare_members, ["member"], "owner_count", "owner")
         .where(f"owner_a < owner_b AND {most_shared} * {whole + part} >= (size_a + size_b) * {part}")
         .where(f"{most_shared} >= {min_shared}")
         .select("owner_a", "owner_b", "size_a", "size_b")
@@ -62,13 +60,10 @@ def _rarest_first(sets: SlicedSets, min_size: int) -> DataFrame:
     Two sets that first agree on a member can share no more than remain in either.
     """
     entries = sets.entries("owner", "member")
-    members = snapshot(
-        entries.groupBy("member").agg(F.expr("count(*) AS owner_count")), largest="coalesce(max(owner_count), 0)"
-    )
     owners = entries.groupBy("owner").agg(
         F.expr("count(*) AS size"), F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(member), 64)))) AS bitmap")
     )
-    counted = HotKeys.from_counts(members.frame, members.metrics["largest"]).join(entries, members.frame, "member")
+    counted = KeyCounts.of(entries, "member", "owner_count").attach(entries)
     sized = sets.hot_owners.join(counted, owners.where(f"size >= {min_size}"), "owner")
     ordered = position_within(sized, ["owner"], ["owner_count", "member"], "position", sets.hot_owners)
     return ordered.selectExpr("member", "owner_count", "owner", "size", "bitmap", "size - position AS remaining")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from kithstar.sources.scratch import snapshot
 
 # Bounds the broadcast. A key that misses the list holds less than 1 / MAX_HOT_KEYS of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
@@ -106,6 +107,26 @@ class HotKeys:
         return rows.join(F.broadcast(self.table.toDF(*leading, "_salts")), leading, "left")
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """A saved ``table`` of each key's exact number of rows, with the ``largest`` of them and the ``hot`` keys."""
+
+    table: DataFrame
+    largest: int
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, name: str) -> "KeyCounts":
+        """Count the rows per ``key`` into the column ``name``."""
+        counts = snapshot(rows.groupBy(key).count().toDF(key, name), largest=f"coalesce(max({name}), 0)")
+        largest = counts.metrics["largest"]
+        return cls(counts.frame, largest, HotKeys.from_counts(counts.frame, largest))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the count of each row's key."""
+        return self.hot.join(rows, self.table, self.table.columns[0])
+
+
 def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Look for hot keys in ``facts``, which should be cheap to read twice, and join with them salted."""
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)

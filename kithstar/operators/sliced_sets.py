@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.operators.rows import explode_range
 from kithstar.operators.skew import HotKeys
 from kithstar.settings import SLICE_SIZE
 from kithstar.sources.scratch import materialize, snapshot
@@ -102,8 +103,9 @@ class SlicedSets:
             f"if(_left_width <= _right_width, {left}, {right}) AS _narrow",
             f"if(_left_width <= _right_width, {right}, {left}) AS _wide",
             "greatest(_left_width, _right_width) AS _width",
-            "explode(sequence(0L, least(_left_width, _right_width) - 1)) AS _narrow_slice",
+            "least(_left_width, _right_width) AS _narrow_width",
         )
+        sized = explode_range(sized, "_narrow_width", "_narrow_slice")
         if hot:
             sized = materialize(hot.flag(hot.flag(sized, "_narrow", "_narrow_is_hot"), "_wide", "_wide_is_hot"))
         touched = f"array_distinct(transform(_narrow_members, member -> {_slice_of('member', '_width')}))"

@@ -9,6 +9,7 @@ from kithstar.operators.links import friend_pairs
 from kithstar.plans.shared_sql import WITH_DELIVERY, WITH_FRIENDS, split_lines
 from kithstar.sources import layouts, lines
 from kithstar.sources.delivery import TextLoader
+from kithstar.sources.quarantine import read_rejected_lines
 from kithstar.sources.scratch import new_folder
 from kithstar.sources.tables import DeliveryPaths, read_table, table_path
 
@@ -60,7 +61,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivery that the jobs cannot use, with the reason."""
     quarantine = new_folder(spark, "quarantine")
     loads.validate_delivery(spark, *DeliveryPaths.of(data_dir), quarantine)
-    return loads.read_quarantine(spark, quarantine)
+    return read_rejected_lines(spark, quarantine)
 
 
 REJECTED_LINES_SQL = f"""{WITH_DELIVERY}

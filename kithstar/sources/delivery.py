@@ -1,8 +1,6 @@
 """Loading delivered text as typed rows, with the unusable lines set aside."""
 
-import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +8,9 @@ from pyspark.sql import functions as F
 from kithstar.operators.links import friend_edges
 from kithstar.operators.profiles import current_profiles
 from kithstar.sources import layouts
-from kithstar.sources.lines import read_lines
+from kithstar.sources.lines import number_lines, read_lines
+from kithstar.sources.quarantine import quarantine_beside, set_aside
 from kithstar.sources.scratch import materialize
-from kithstar.sources.tables import write_table
 
 
 class BadLinesError(ValueError):
@@ -34,17 +32,18 @@ class TextLoader:
     @classmethod
     def beside(cls, spark: SparkSession, output: str, strict: bool = False) -> "TextLoader":
         """The loader of a job: it sets lines aside in ``<output>.rejected``."""
-        return cls(spark, f"{output.rstrip('/')}.rejected", strict)
+        return cls(spark, quarantine_beside(output), strict)
 
     def good_lines(self, path: str, layout: layouts.Layout) -> DataFrame:
         """``line_no`` and the typed fields of every good line."""
-        return self._sift(layout.parse(read_lines(self.spark, path)), layout)
+        parsed = number_lines(self._parse(path, layout))
+        self._handle_rejects(parsed, layout)
+        return parsed.where("reason IS NULL").select("line_no", *layout.columns)
 
     def links(self, path: str) -> DataFrame:
         """``user_id, friend_id`` for every entry of every friend list, repeats included."""
         # Other lines are cheaper to parse again than to save. Friend lists are not, and jobs read them several times.
-        parsed = materialize(layouts.ADJACENCY.parse(read_lines(self.spark, path)))
-        return friend_edges(self._sift(parsed, layouts.ADJACENCY))
+        return friend_edges(self._good_rows(path, layouts.ADJACENCY, save=True))
 
     def profiles(self, path: str) -> DataFrame:
         """One profile per user, from their last good line."""
@@ -52,23 +51,31 @@ class TextLoader:
 
     def businesses(self, path: str) -> DataFrame:
         """``business_id, full_address, categories``, repeats included."""
-        return self.good_lines(path, layouts.BUSINESSES).drop("line_no")
+        return self._good_rows(path, layouts.BUSINESSES)
 
     def reviews(self, path: str) -> DataFrame:
         """``review_id, user_id, business_id, stars``, repeats included."""
-        return self.good_lines(path, layouts.REVIEWS).drop("line_no")
+        return self._good_rows(path, layouts.REVIEWS)
 
     def reviewers(self, path: str) -> DataFrame:
         """``user_id, name``, repeats included."""
-        return self.good_lines(path, layouts.REVIEWERS).drop("line_no")
+        return self._good_rows(path, layouts.REVIEWERS)
+
+    def _parse(self, path: str, layout: layouts.Layout) -> DataFrame:
+        return layout.parse(read_lines(self.spark, path))
 
-    def _sift(self, parsed: DataFrame, layout: layouts.Layout) -> DataFrame:
-        rejects = parsed.where("reason IS NOT NULL").select("line_no", "reason", "line")
+    def _good_rows(self, path: str, layout: layouts.Layout, save: bool = False) -> DataFrame:
+        parsed = materialize(self._parse(path, layout)) if save else self._parse(path, layout)
+        self._handle_rejects(parsed, layout)
+        return parsed.where("reason IS NULL").select(layout.columns)
+
+    def _handle_rejects(self, parsed: DataFrame, layout: layouts.Layout) -> None:
+        if not (self.quarantine or self.strict):
+            return
+        rejects = number_lines(parsed.drop(*layout.columns)).where("reason IS NOT NULL")
         if self.quarantine:
-            load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            rejects = write_table(rejects, f"{self.quarantine}/source={layout.source}/load={load}")
+            rejects = set_aside(rejects, self.quarantine, layout.source)
         if self.strict:
             faults = rejects.where(F.col("reason") != layouts.FIELD_COUNT) if layout.fixed_count else rejects
             if count := faults.count():
                 raise BadLinesError(f"{count} lines of {layout.source} cannot be parsed")
-        return parsed.where("reason IS NULL").select("line_no", *layout.columns)

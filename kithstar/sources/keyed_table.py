@@ -34,7 +34,7 @@ class KeyedTable:
         return max((version + 1 for version, _ in self._parts()), default=0)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of ``version`` (default the newest), optionally only those with key columns in ``matching``."""
+        """The rows as of ``version`` (default the newest; -1 is empty), or only those with keys in ``matching``."""
         live = self._live_parts(version)
         rows = self._scan(live[:1], matching)
         if live[1:]:
@@ -55,10 +55,10 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in differences.columns if name not in self.keys]
         return earlier.union(differences).groupBy(*self.keys).agg(*sums)
 
-    def seed(self, rows: Callable[[], DataFrame]) -> None:
-        """Save ``rows()`` as version 0 if the table is new."""
+    def seed(self, rows: Callable[[], DataFrame], version: int = 0) -> None:
+        """Save ``rows()`` as the first version if the table is new."""
         if self.next_version == 0:
-            self.commit(0, rows())
+            self.commit(version, rows())
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Write the next version; the newest may be repeated. No key may occur twice in ``upserts`` and ``deletes``."""
@@ -87,8 +87,12 @@ class KeyedTable:
     def _live_parts(self, version: int | None = None) -> list[tuple[int, str]]:
         """The last full copy up to ``version``, followed by the changes since."""
         parts = [part for part in self._parts() if version is None or part[0] <= version]
-        start = max((index for index, (_, kind) in enumerate(parts) if kind == FULL), default=0)
-        return parts[start:]
+        copies = [index for index, (_, kind) in enumerate(parts) if kind == FULL]
+        if copies:
+            return parts[copies[-1] :]
+        if parts or (version is not None and version >= 0):
+            raise FileNotFoundError(f"{self.folder} holds no full copy to read version {version} from")
+        return []
 
     def _scan(self, parts: Sequence[tuple[int, str]], matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")

@@ -8,34 +8,45 @@ from pyspark.sql import functions as F
 from kithstar import schemas
 from kithstar.functions.text import join_fields
 from kithstar.operators.skew import counted_join
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line`` for a text file or folder, numbered from 1 through the files in name order.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of a text file or folder, with the columns that :func:`number_lines` needs to place it.
 
-    A first pass counts the lines of each file split, so that the lines can be numbered where they are read.
+    A path that ends in ``.parquet`` is an archived copy of the text, which has its ``line_no`` already.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schemas.LINES).parquet(path)
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _serial",
         "value AS line",
     )
-    splits = snapshot(
-        lines.groupBy("file", "split_start")
-        .agg(F.expr("count(*) AS line_count"), F.expr("max(read_order) AS last_read"))
-        .selectExpr("file", "split_start", "sum(line_count) OVER (ORDER BY file, split_start) - last_read AS shift")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give all rows of :func:`read_lines` their ``line_no``, counting from 1 through the files in name order.
+
+    Lines are numbered where they lie, from the sizes of the file splits before theirs. The rows are saved first,
+    because a second scan would cut the files differently if the cluster had grown or shrunk in between.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    saved, split = materialize(lines), ["_file", "_split"]
+    shifts = snapshot(
+        saved.groupBy(split)
+        .agg(F.expr("count(*) AS line_count"), F.expr("max(_serial) AS last_serial"))
+        .selectExpr(*split, "sum(line_count) OVER (ORDER BY _file, _split) - last_serial AS _shift")
     )
-    shifted = counted_join(lines, splits.frame, ["file", "split_start"], "inner", splits.rows)
-    return shifted.selectExpr("read_order + shift AS line_no", "line")
+    shifted = counted_join(saved, shifts.frame, split, "inner", shifts.rows)
+    return shifted.selectExpr("_serial + _shift AS line_no", *saved.drop(*split, "_serial").columns)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line`` from text, or from an archived copy of it if ``path`` ends in ``.parquet``."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.LINES).parquet(path)
-    return scan_lines(spark, path)
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` for a text file or folder."""
+    return number_lines(read_lines(spark, path))
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:

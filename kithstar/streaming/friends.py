@@ -11,7 +11,9 @@ from kithstar.jobs.ledger import FriendAgeTable, LinkLedger, MutualCountTable
 from kithstar.operators import activity
 from kithstar.operators.changes import effective_events
 from kithstar.operators.links import PAIR
+from kithstar.operators.profiles import profile_ages
 from kithstar.operators.skew import HotKeys
+from kithstar.sources.folders import write_once
 from kithstar.sources.scratch import materialize, scratch_scope, snapshot
 from kithstar.streaming.job import StreamJob
 
@@ -37,13 +39,17 @@ class _LedgerJob(StreamJob):
 
 
 class FriendAges(_LedgerJob):
-    """Keeps each user's friend count and mean friend age on the day ``as_of``."""
+    """Keeps each user's friend count and mean friend age on the day ``as_of``.
+
+    The ages are saved when the job first starts, so that a removed friend takes away the age that was once added.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, stored_links: DataFrame, profiles: DataFrame, as_of: date
     ) -> None:
-        birth_dates = materialize(profiles.select("user_id", "birth_date"))
-        super().__init__(spark, folder, stored_links, FriendAgeTable(spark, f"{folder}/users", birth_dates, as_of))
+        ages = profile_ages(profiles, as_of).select("user_id", "age")
+        saved_ages = spark.read.schema(ages.schema).parquet(write_once(spark, f"{folder}/ages", ages.write.parquet))
+        super().__init__(spark, folder, stored_links, FriendAgeTable(spark, f"{folder}/users", saved_ages))
 
     def result(self) -> DataFrame:
         return self.follower.read()

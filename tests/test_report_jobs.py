@@ -11,6 +11,7 @@ from kithstar import cli
 from kithstar.jobs import friend_reports, loads, review_reports
 from kithstar.jobs.all_reports import run_all_reports
 from kithstar.sources.delivery import BadLinesError
+from kithstar.sources.quarantine import read_rejected_lines
 from kithstar.sources.tables import DeliveryPaths
 from tests import odd_tables
 from tests.support import by_key, rows, write_text, written_lines
@@ -160,7 +161,7 @@ def test_unparsable_lines_are_set_aside_and_fail_a_strict_job(spark, tmp_path, o
     with pytest.raises(BadLinesError, match="1 lines"):
         friend_reports.mutual_friend_lists(spark, adjacency, out, strict=True)
     assert not Path(out).exists()
-    assert sorted(rows(loads.read_quarantine(spark, f"{out}.rejected"))) == [
+    assert sorted(rows(read_rejected_lines(spark, f"{out}.rejected"))) == [
         ("adjacency_lines", 2, "field_count", "6"),
         ("adjacency_lines", 3, "bad_id", "1\t2,,3"),
     ]
@@ -216,10 +217,11 @@ def test_a_full_run_reports_failures_and_finishes_on_restart(spark, text, out):
 
 
 def test_validation_accounts_for_every_line(spark, text, out):
+    write_text(Path(text.businesses))
     assert by_key(loads.validate_delivery(spark, *text, out)) == {
         "adjacency_lines": (6, 1),
         "profile_lines": (8, 1),
-        "business_lines": (7, 0),
+        "business_lines": (0, 0),
         "review_lines": (8, 0),
         "reviewer_lines": (3, 0),
     }

@@ -60,14 +60,16 @@ def test_a_very_long_friend_list_parses(spark):
     assert rows(layouts.ADJACENCY.parse(line).select(F.size("friends"), "reason")) == [(300_000, None)]
 
 
-def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
+def test_lines_are_numbered_through_files_however_those_are_split(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(600)]
     write_text(tmp_path / "a.txt", *lines[:50])
     write_text(tmp_path / "b.txt", *lines[50:590])
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\r\n".join(lines[590:]).encode()))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    assert sorted(rows(scan_lines(small_splits, str(tmp_path)))) == list(enumerate(lines, start=1))
+    numbered = scan_lines(small_splits, str(tmp_path))
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert sorted(rows(numbered)) == list(enumerate(lines, start=1))
 
 
 def test_the_last_good_profile_line_wins_across_files(spark, tmp_path):
