@@ -6,63 +6,40 @@ from pyspark.sql import functions as F
 from kithstar.graph.components import connected_components
 from kithstar.graph.network import Network
 from kithstar.graph.searches import distances_from, lottery_ticket, meet_in_the_middle
+from kithstar.graph.tails import find_tails
 from kithstar.operators.links import PAIR, pair_members, requested_pairs
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.ranking import with_position
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.settings import HUB_SIZE
 from kithstar.sources.scratch import materialize, snapshot
 
-# Each landmark costs one pass over the network. Smaller hubs are searched through like anybody else.
+# Each landmark costs one search of the whole network. Smaller hubs are searched through like anybody else.
 MAX_LANDMARKS = 8
 
 
-def _most_popular(network: Network, count: int) -> DataFrame:
-    return network.degrees.orderBy(F.desc("friend_count"), "user_id").limit(count)
-
-
 def hops_from_user(network: Network, source: int | None = None) -> DataFrame:
     """``user_id, hops, via_id`` for everyone connected to ``source``, by default the user with the most friends."""
     if source is None:
         start = _most_popular(network, 1)
     else:
         start = network.links.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("user_id"))
-    return distances_from(network, start).drop("source_id")
+    tails = find_tails(network, keep=start)
+    reached = distances_from(network, start, avoid=tails).drop("source_id")
+    on_tails = network.hubs.join(tails, reached.selectExpr("user_id AS anchor", "hops"), "anchor")
+    return reached.union(on_tails.selectExpr("user_id", "hops + depth", "inward"))
 
 
 def requested_pair_distance(network: Network, requests: DataFrame) -> DataFrame:
-    """``request_id, hops`` for every request: exact, 0 for equal ids, and null if no chain exists.
-
-    Pairs in different components are settled without a search. The largest hubs are *landmarks*: one search from each
-    gives the best chain through them, and the search between a pair then only looks for a shorter one around them.
-    """
-    asked = requested_pairs(requests)
-    pairs = snapshot(asked.groupBy(PAIR).agg(F.expr("min(request_id) AS search")))
-    in_demand = HotKeys.of(pair_members(pairs.frame), "user_id", row_count=pairs.rows)
-    components = connected_components(network.friendships).selectExpr("node AS user_id", "component")
-    connected = join_both_members(pairs.frame, components, "inner", in_demand).where("component_a = component_b")
-
-    hub_size = HUB_SIZE.get(requests.sparkSession)
-    landmarks = snapshot(_most_popular(network, MAX_LANDMARKS).where(f"friend_count > {hub_size}"))
-    searches = materialize(_with_landmark_bound(network, connected, landmarks.frame, in_demand))
-    meetings = meet_in_the_middle(network, searches, avoid=landmarks.frame if landmarks.rows else None)
-    chains = meetings.selectExpr("search", "hops_a + hops_b AS hops").union(searches.select("search", "bound"))
-    answers = pairs.frame.join(chains.groupBy("search").agg(F.expr("min(hops) AS hops")), "search", "left")
-
-    answered = HotKeys.of(asked, *PAIR).join(asked, answers, PAIR)
+    """``request_id, hops`` for every request: exact, 0 for equal ids, and null if no chain exists."""
+    asked, tails = requested_pairs(requests), find_tails(network)
+    distinct_pairs = asked.groupBy(PAIR).agg(F.expr("min(request_id) AS search"))
+    pairs = materialize(_with_anchors(distinct_pairs, tails, HotKeys.of(pair_members(asked), "user_id")))
+    hops = "if(user_a = user_b OR same_tail, abs(depth_a - depth_b), depth_a + hops + depth_b)"
+    between_anchors = _distances(network, _searches(pairs), tails)
+    answers = pairs.join(between_anchors, "search", "left").selectExpr(*PAIR, f"{hops} AS hops")
     incomplete = requests.where("user1 IS NULL OR user2 IS NULL").selectExpr("request_id", "NULL")
-    return answered.selectExpr("request_id", "bigint(if(user_a = user_b, 0, hops)) AS hops").union(incomplete)
-
-
-def _with_landmark_bound(network: Network, pairs: DataFrame, landmarks: DataFrame, hot: HotKeys) -> DataFrame:
-    """``search, user_a, user_b, bound``, with the length of the shortest chain through a landmark, if there is one."""
-    to_landmarks = (
-        distances_from(network, landmarks)
-        .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(source_id, hops))) AS hops"))
-    )
-    through = "array_min(map_values(map_zip_with(hops_a, hops_b, (landmark, there, back) -> there + back)))"
-    return join_both_members(pairs, to_landmarks, "left", hot).selectExpr("search", *PAIR, f"{through} AS bound")
+    return salted_join(asked, answers, PAIR).select("request_id", "hops").union(incomplete)
 
 
 def estimate_betweenness(network: Network, samples: int = 10_000, seed: int = 0) -> DataFrame:
@@ -75,30 +52,84 @@ def estimate_betweenness(network: Network, samples: int = 10_000, seed: int = 0)
     user_count = network.user_count
     if user_count < 3:
         return network.degrees.selectExpr("user_id", "0D AS betweenness")
-    meetings = meet_in_the_middle(network, materialize(_random_pairs(network, samples, seed)), trace=True)
-    # Every shortest chain crosses each level of end a once, so the meetings on one level share the chains out.
-    draw = f"struct(hops_a + hops_b, hops_a, {lottery_ticket('paths_a * paths_b', 'search', 'user_id')})"
-    crossings = (
-        meetings.groupBy("search")
-        .agg(F.expr(f"min_by(concat(trail_a, array(user_id), reverse(trail_b)), {draw}) AS chain"))
-        .selectExpr("explode(slice(chain, 2, size(chain) - 2)) AS user_id")
-        .groupBy("user_id")
-        .agg(F.expr("count(*) AS chains"))
-    )
+    tails = find_tails(network)
+    pairs = materialize(_with_anchors(_random_pairs(network, samples, seed), tails, HotKeys()))
+    connected = materialize(_draw_chains(network, pairs, tails))
+    between_anchors = connected.selectExpr("explode(array_except(chain, array(user_a, user_b))) AS user_id")
+    crossings = between_anchors.union(_passed_on_tails(connected, tails))
+    scored = network.degrees.join(crossings.groupBy("user_id").count(), "user_id", "left")
     # The sample includes the pairs that a user is part of, which their score leaves out.
     per_chain = user_count / (user_count - 2) / samples
-    scored = network.degrees.join(crossings, "user_id", "left")
-    return scored.selectExpr("user_id", f"least(1D, coalesce(chains, 0) * {per_chain!r}D) AS betweenness")
+    return scored.selectExpr("user_id", f"least(1D, coalesce(count, 0) * {per_chain!r}D) AS betweenness")
+
+
+def _most_popular(network: Network, count: int) -> DataFrame:
+    return network.degrees.orderBy(F.desc("friend_count"), "user_id").limit(count)
+
+
+def _with_anchors(pairs: DataFrame, tails: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each member's tail, anchor and depth. A user who is not on a tail is their own anchor."""
+    placed = join_both_members(pairs, tails.drop("inward"), "left", hot).fillna(0, ["depth_a", "depth_b"])
+    anchors = {f"anchor_{side}": F.coalesce(f"anchor_{side}", f"user_{side}") for side in "ab"}
+    return placed.withColumns({**anchors, "same_tail": F.expr("(tail_a = tail_b) IS TRUE")})
+
+
+def _searches(pairs: DataFrame) -> DataFrame:
+    return pairs.where("NOT same_tail").selectExpr(
+        "search", "anchor_a AS user_a", "anchor_b AS user_b", "bigint(NULL) AS bound"
+    )
+
+
+def _distances(network: Network, searches: DataFrame, tails: DataFrame) -> DataFrame:
+    """``search, hops`` for the searches whose ends are in one component.
+
+    The largest hubs are *landmarks*: one search from each gives the best chain through them, and the search between a
+    pair then only looks for a shorter one around them.
+    """
+    in_demand = HotKeys.of(pair_members(searches), "user_id")
+    components = connected_components(network.friendships).selectExpr("node AS user_id", "component")
+    connected = join_both_members(searches, components, "inner", in_demand).where("component_a = component_b")
+    hub_size = max(2, HUB_SIZE.get(searches.sparkSession))
+    landmarks = snapshot(_most_popular(network, MAX_LANDMARKS).where(f"friend_count > {hub_size}").select("user_id"))
+    if landmarks.rows:
+        connected = _with_bounds(connected, distances_from(network, landmarks.frame, avoid=tails), in_demand)
+    bounded = materialize(connected.select(searches.columns))
+    meetings = meet_in_the_middle(network, bounded, avoid=landmarks.frame.union(tails.select("user_id")))
+    chains = meetings.selectExpr("search", "hops_a + hops_b AS hops").union(bounded.select("search", "bound"))
+    return chains.groupBy("search").agg(F.expr("min(hops) AS hops"))
+
+
+def _with_bounds(searches: DataFrame, from_landmarks: DataFrame, hot: HotKeys) -> DataFrame:
+    """Set ``bound`` to the length of the shortest chain through a landmark, if there is one."""
+    by_landmark = F.expr("map_from_entries(collect_list(struct(source_id, hops))) AS hops")
+    through = F.expr("array_min(map_values(map_zip_with(hops_a, hops_b, (landmark, there, back) -> there + back)))")
+    to_landmarks = from_landmarks.groupBy("user_id").agg(by_landmark)
+    return join_both_members(searches, to_landmarks, "left", hot).withColumn("bound", through)
 
 
 def _random_pairs(network: Network, count: int, seed: int) -> DataFrame:
-    """Searches between uniformly drawn pairs of different users."""
+    """``search, user_a, user_b`` for uniformly drawn pairs of different users."""
     users = with_position(network.degrees.select("user_id"), ["user_id"])
     size = network.user_count
     first, distance = f"pmod(xxhash64(id, {seed}, 'a'), {size})", f"1 + pmod(xxhash64(id, {seed}, 'b'), {size - 1})"
     draws = users.sparkSession.range(count).selectExpr(
-        "id AS search", f"{first} AS position_a", f"({first} + {distance}) % {size} AS position_b"
+        "id AS search", f"explode(array({first}, ({first} + {distance}) % {size})) AS position"
     )
-    for side in "ab":
-        draws = draws.join(users.toDF(f"position_{side}", f"user_{side}"), f"position_{side}")
-    return draws.selectExpr("search", *PAIR, "bigint(NULL) AS bound")
+    drawn = draws.join(users, "position").groupBy("search")
+    return drawn.agg(F.expr("min(user_id) AS user_a"), F.expr("max(user_id) AS user_b"))
+
+
+def _draw_chains(network: Network, pairs: DataFrame, tails: DataFrame) -> DataFrame:
+    """The connected pairs, each with the users on one random shortest ``chain`` between its anchors if it needs one."""
+    # Every shortest chain crosses each level of end a once, so the meetings on one level share the chains out.
+    draw = f"struct(hops_a + hops_b, hops_a, {lottery_ticket('paths_a * paths_b', 'search', 'user_id')})"
+    meetings = meet_in_the_middle(network, _searches(pairs), avoid=tails, trace=True)
+    chains = meetings.groupBy("search").agg(F.expr(f"min_by(trail_a || array(user_id) || trail_b, {draw}) AS chain"))
+    return pairs.join(chains, "search", "left").where("same_tail OR chain IS NOT NULL")
+
+
+def _passed_on_tails(pairs: DataFrame, tails: DataFrame) -> DataFrame:
+    """The ``user_id`` values between each member and their anchor, or between two members of the same tail."""
+    from_a, from_b = "tail_a, depth_a, if(same_tail, depth_b, 0)", "tail_b, depth_b, if(same_tail, depth_a, 0)"
+    stretches = pairs.selectExpr(f"stack(2, {from_a}, {from_b}) AS (tail, outer_depth, inner_depth)")
+    return tails.join(stretches, "tail").where("inner_depth < depth AND depth < outer_depth").select("user_id")

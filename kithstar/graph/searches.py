@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
 from kithstar.operators.skew import HotKeys, counted_join
-from kithstar.sources.scratch import Snapshot, combine, snapshot
+from kithstar.sources.scratch import Snapshot, combine, materialize, snapshot
 
 SIDES = ("a", "b")
 
@@ -17,10 +17,10 @@ SIDES = ("a", "b")
 CHEAP_STEP = 64
 
 
-def distances_from(network: Network, sources: DataFrame) -> DataFrame:
+def distances_from(network: Network, sources: DataFrame, avoid: DataFrame) -> DataFrame:
     """``source_id, user_id, hops, via_id`` for everyone whom each ``user_id`` of ``sources`` can reach.
 
-    ``via_id`` is the user's smallest friend that is one hop closer.
+    ``via_id`` is the user's smallest friend that is one hop closer. No ``user_id`` of ``avoid`` is entered.
     """
     start = sources.selectExpr("user_id AS source_id", "user_id", "0L AS hops", "bigint(NULL) AS via_id")
     levels = [snapshot(start)]
@@ -28,17 +28,15 @@ def distances_from(network: Network, sources: DataFrame) -> DataFrame:
         steps = network.to_friends(levels[-1].frame).selectExpr("source_id", "friend_id", "hops + 1", "user_id")
         reached = (
             combine(levels[-2:])
-            .union(steps)
+            .unionByName(steps.toDF(*start.columns))
             .groupBy("source_id", "user_id")
             .agg(F.expr("min(hops) AS hops"), F.expr("min(via_id) AS via_id"))
         )
-        levels.append(snapshot(reached.where(f"hops = {len(levels)}")))
+        levels.append(snapshot(reached.where(f"hops = {len(levels)}").join(avoid, "user_id", "anti")))
     return combine(levels)
 
 
-def meet_in_the_middle(
-    network: Network, searches: DataFrame, avoid: DataFrame | None = None, trace: bool = False
-) -> DataFrame:
+def meet_in_the_middle(network: Network, searches: DataFrame, avoid: DataFrame, trace: bool = False) -> DataFrame:
     """Search from both ends of each ``search, user_a, user_b, bound``, and return the users where the ends meet.
 
     The least ``hops_a + hops_b`` of a search is its distance. A search gets no row if no chain exists, and may give up
@@ -48,7 +46,7 @@ def meet_in_the_middle(
     With ``trace``, each end also carries ``paths``, its number of shortest chains so far, and ``trail``, the earlier
     users on one of them, drawn uniformly.
     """
-    passable = network.degrees if avoid is None else network.degrees.join(avoid, "user_id", "anti")
+    passable = materialize(network.degrees.join(avoid, "user_id", "anti"))
     ends = searches.selectExpr("*", "explode(array_distinct(array(user_a, user_b))) AS user_id")
     rows = ends.selectExpr("search", "user_id", "bound", *[sql for side in SIDES for sql in _starting(side, trace)])
     crowded = HotKeys.of(ends, "user_id")

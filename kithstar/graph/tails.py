@@ -1,0 +1,75 @@
+"""Tails: chains of users that hang off the network by one end, their *anchor*.
+
+Tails hold few users but make up most of a social network's diameter, and a search would spend one pass over all
+friendships on each of their steps. They are measured here by pointer doubling, in logarithmically many passes over the
+users with at most two friends, so that searches can start from the anchors instead.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithstar.graph.network import Network
+from kithstar.operators.skew import HotKeys
+from kithstar.sources.scratch import Snapshot, materialize, snapshot
+
+LAST_STEP = ["last", "anchor"]
+
+
+def find_tails(network: Network, keep: DataFrame | None = None) -> DataFrame:
+    """``user_id, tail, anchor, depth, inward`` for every user on a tail; no ``user_id`` of ``keep`` is on one.
+
+    ``tail`` names the chain, ``depth`` is the distance to its anchor and ``inward`` the next user on the way there. A
+    chain that is a component by itself is anchored at its smaller end.
+    """
+    thin = (
+        network.links.groupBy("user_id")
+        .agg(F.expr("count(*) AS friend_count"), F.expr("min(friend_id) AS low"), F.expr("max(friend_id) AS high"))
+        .where("friend_count <= 2")
+    )
+    # Each thin user walks in each direction: from ``behind``, by way of ``inward`` and ``last``, to ``anchor``.
+    first_steps = (
+        (thin if keep is None else thin.join(keep, "user_id", "anti"))
+        .selectExpr("*", "explode(array_distinct(array(low, high))) AS inward")
+        .selectExpr(
+            "user_id",
+            "nullif(if(inward = low, high, low), inward) AS behind",
+            "inward",
+            "user_id AS last",
+            "inward AS anchor",
+            "1L AS depth",
+        )
+    )
+    walks, reach = _save_walks(first_steps), 1
+    while walks.metrics["longest_from_a_tip"] == reach:
+        previous, walks, reach = walks, _save_walks(_doubled(walks)), 2 * reach
+        previous.release()
+    return materialize(_inward_walks(walks).selectExpr("user_id", "last AS tail", "anchor", "depth", "inward"))
+
+
+def _save_walks(walks: DataFrame) -> Snapshot:
+    return snapshot(walks, longest_from_a_tip="max(if(behind IS NULL, depth, NULL))")
+
+
+def _join_on_last_step(walks: Snapshot, other: DataFrame, how: str) -> DataFrame:
+    long_chains = HotKeys.of(walks.frame, *LAST_STEP, row_count=walks.rows)
+    return long_chains.join(walks.frame, other, LAST_STEP, how, other_rows=walks.rows)
+
+
+def _doubled(walks: Snapshot) -> DataFrame:
+    """Extend each walk by the one that goes on from where it has got to."""
+    onward = walks.frame.selectExpr("behind AS last", "user_id AS anchor", "struct(last, anchor, depth) AS onward")
+    return _join_on_last_step(walks, onward, "left").selectExpr(
+        "user_id",
+        "behind",
+        "inward",
+        "coalesce(onward.last, last) AS last",
+        "coalesce(onward.anchor, anchor) AS anchor",
+        "depth + coalesce(onward.depth, 0) AS depth",
+    )
+
+
+def _inward_walks(walks: Snapshot) -> DataFrame:
+    """The walks that end like the walk from a tip, a user with one friend."""
+    from_tips = walks.frame.where("behind IS NULL")
+    into_larger_tips = from_tips.where("user_id > anchor").selectExpr("inward AS last", "user_id AS anchor")
+    return _join_on_last_step(walks, from_tips.join(into_larger_tips, LAST_STEP, "anti").select(LAST_STEP), "semi")

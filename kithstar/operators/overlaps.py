@@ -20,6 +20,10 @@ from kithstar.sources.scratch import materialize
 # Bounds the broadcast and the lists that owners carry. Further large members are counted out like ordinary ones.
 MAX_HUBS = 1_024
 
+# Packed meetings are far smaller than the table that counts them, so tasks are sized by meetings rather than bytes.
+MEETINGS_PER_TASK = 500_000
+MAX_TASKS = 200_000
+
 
 def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False) -> DataFrame:
     """``owner, other, shared`` for candidates that include each owner's best ``k`` partners, with exact counts.
@@ -38,7 +42,7 @@ def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False)
 
     # Meetings are shuffled as arrays and unpacked in their owner's task. Those of a hub owner would overload one task,
     # so they are unpacked and partly added up before the shuffle instead.
-    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition("owner"))
+    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition(index.task_count(), "owner"))
     if index.owners.largest > index.hub_size:
         overlaps = overlaps.union(_add_up(meetings.where(f"set_size > {index.hub_size}")))
     return overlaps
@@ -72,6 +76,12 @@ class _OwnerIndex:
             "false AS barred",
         )
 
+    def task_count(self) -> int:
+        """The number of tasks to add up the meetings through ordinary members."""
+        ordinary = self.members.table.where(f"owner_count <= {self.hub_size}")
+        (meetings,) = ordinary.selectExpr("coalesce(sum(owner_count * owner_count), 0)").first()
+        return min(MAX_TASKS, 1 + meetings // MEETINGS_PER_TASK)
+
     def own_members(self) -> DataFrame:
         """Meetings that bar each owner from its own members."""
         barring = ["array(member) AS others", "0 AS ordinary", "0 AS hubs", "true AS barred"]

@@ -66,6 +66,7 @@ def _links(chance: random.Random) -> list[tuple]:
     dangling_chain = itertools.pairwise([5, *chance.sample(range(100, 109), 9)])
     detour = itertools.pairwise([7, *range(110, 116), 8])
     islands = [(200, 201), (210, 211), (211, 212), (212, 213), (213, 210)]
+    islands += [*itertools.pairwise([233, 230, 234, 231, 232]), *itertools.pairwise(range(240, 245)), (242, 245)]
     second_accounts = itertools.product((220, 221), (0, 26, 3, 11, 12, 13))
     edges = [(0, 26), *hubs, *scattered, *overlapping_groups, *dangling_chain, *detour, *islands, *second_accounts]
     answered = [(26, 0), *[(friend, user) for user, friend in edges if chance.random() < 0.93]]
@@ -112,7 +113,8 @@ def _events(chance: random.Random, links: list[tuple]) -> list[tuple]:
 def _requests(chance: random.Random, links: list[tuple]) -> list[tuple]:
     users = sorted({user for user, _ in links})
     pairs = [*chance.sample(links, 40), *[tuple(chance.sample(users, 2)) for _ in range(150)], *[(26, 0)] * 25]
-    pairs += [(104, user) for user in users[:25]]
+    pairs += [(104, user) for user in [*users[:25], *range(100, 109)]]
+    pairs += [*itertools.combinations(range(230, 235), 2), *itertools.combinations(range(240, 246), 2), (201, 200)]
     pairs += [(0, 0), (5, 5), (888, 888), (888, 1), (None, 0), (31, None), (None, None), (210, 212), (200, 210)]
     return [(request_id, *pair) for request_id, pair in enumerate(pairs)]
 

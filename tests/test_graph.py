@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from kithstar.graph.components import connected_components
-from kithstar.graph.distances import hops_from_user
+from kithstar.graph.distances import hops_from_user, requested_pair_distance
 from kithstar.graph.network import Network
 from kithstar.graph.pagerank import user_pagerank
 from kithstar.plans import friends, network
-from kithstar.schemas import FRIEND_LINKS
+from kithstar.schemas import FRIEND_LINKS, PAIR_REQUESTS
 from tests import brute_force
 from tests.support import by_key, computed, on_datasets, rows
 
@@ -139,6 +139,22 @@ def test_a_long_chain_is_one_component(outcome):
     assert sorted(outcome) == [(node, 0, 2_001) for node in range(2_001)]
 
 
+def search_long_tail(workbench):
+    """Users 0 to 2,000 form a chain that hangs off the triangle of -2, -1 and 0."""
+    spark = workbench.spark
+    lollipop = Network.of(spark.createDataFrame([*itertools.pairwise(range(-2, 2_001)), (0, -2)], FRIEND_LINKS))
+    requests = spark.createDataFrame([(1, 2_000, -2), (2, 10, 1_500)], PAIR_REQUESTS)
+    return by_key(hops_from_user(lollipop)), by_key(requested_pair_distance(lollipop, requests))
+
+
+@computed(search_long_tail)
+def test_a_long_tail_is_measured_without_walking_it(outcome):
+    hops, distances = outcome
+    assert hops == {-2: (1, 0), -1: (1, 0), 0: (0, None)} | {user: (user, user - 1) for user in range(1, 2_001)}
+    assert distances == {1: 2_001, 2: 1_490}
+
+
 def test_hops_can_start_from_any_user(spark):
-    square = Network.of(spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (8, 9)], FRIEND_LINKS))
-    assert by_key(hops_from_user(square, source=4)) == {4: (0, None), 2: (1, 4), 3: (1, 4), 1: (2, 2)}
+    square_with_tail = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (8, 9)]
+    hops = hops_from_user(Network.of(spark.createDataFrame(square_with_tail, FRIEND_LINKS)), source=5)
+    assert by_key(hops) == {5: (0, None), 6: (1, 5), 4: (1, 5), 2: (2, 4), 3: (2, 4), 1: (3, 2)}
