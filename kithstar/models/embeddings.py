@@ -12,7 +12,7 @@ from kithstar.graph.network import Network
 from kithstar.sources.scratch import snapshot
 
 
-def user_embeddings(network: Network, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
+def user_embeddings(network: Network, dimensions: int = 32, steps: int = 5, seed: int = 0) -> DataFrame:
     """``user_id, embedding`` for every user with a friend. Vectors have length 1, so a dot product is a cosine."""
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [f"xxhash64(user_id, {seed}, '{axis}') / {2**63}D AS {axis}" for axis in axes]
