@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
+from kithstar.graph.tails import find_tails
 from kithstar.operators.skew import counted_join
+from kithstar.settings import HOT_KEY_ROWS
 from kithstar.sources.scratch import snapshot
 
 
@@ -18,8 +20,9 @@ def core_numbers(network: Network, users: DataFrame) -> DataFrame:
 
     The core number is the largest k for which the user is in a set where everyone has k friends inside the set.
     """
-    first = f"int(least(friend_count, {_highest_possible_core(network)}))"
-    start = network.degrees.selectExpr(
+    # Users on a tail would only learn their core number of 1 one after the other.
+    first = f"int(if(tail IS NULL, least(friend_count, {_highest_possible_core(network)}), 1))"
+    start = network.degrees.join(find_tails(network), "user_id", "left").selectExpr(
         "*", f"array_repeat(0L, {first}) AS tally", f"{first} AS estimate", "0 AS announced"
     )
     pending = "coalesce(sum(if(estimate = announced, 0, friend_count)), 0)"
@@ -42,9 +45,12 @@ def _highest_possible_core(network: Network) -> int:
 def _revise(network: Network, estimates: DataFrame, messages: int) -> DataFrame:
     """Announce the changed estimates, and cut each tally back to the levels that still have enough support."""
     changed = estimates.where("estimate <> announced").select("user_id", "estimate", "announced")
+    sent = network.to_friends(changed, row_count=messages)
+    if messages <= HOT_KEY_ROWS.get(estimates.sparkSession):
+        # Nobody can be swamped, so one shuffle serves both groupings.
+        sent = sent.repartition("friend_id")
     news = (
-        network.to_friends(changed, row_count=messages)
-        .selectExpr("friend_id AS user_id", "stack(2, estimate, 1, announced, -1) AS (level, change)")
+        sent.selectExpr("friend_id AS user_id", "stack(2, estimate, 1, announced, -1) AS (level, change)")
         .groupBy("user_id", "level")
         .agg(F.expr("sum(change) AS change"))
         .groupBy("user_id")

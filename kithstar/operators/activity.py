@@ -10,7 +10,7 @@ from kithstar.operators.changes import EVENT_ORDER, effective_events
 from kithstar.operators.links import LINK, PAIR, as_pair
 from kithstar.operators.ranking import position_within
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize
 
 ANSWER_WITHIN = timedelta(hours=168)
 SESSION_GAP = timedelta(minutes=30)
@@ -28,9 +28,8 @@ def first_answers(adds: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFra
     The adds of a pair are numbered in all and per direction. The difference is how many adds went the other way
     before, which is the number of the answer: an equality join, however often two users add each other.
     """
-    saved = snapshot(adds)
-    busy_pairs = HotKeys.of(saved.frame, *PAIR, row_count=saved.rows)
-    in_pair = position_within(saved.frame, PAIR, EVENT_ORDER, "pair_turn", busy_pairs)
+    busy_pairs = HotKeys.of(adds, *PAIR)
+    in_pair = position_within(adds, PAIR, EVENT_ORDER, "pair_turn", busy_pairs)
     numbered = position_within(in_pair, [*PAIR, "user_id"], EVENT_ORDER, "turn", busy_pairs)
     asks = numbered.selectExpr("event_id", *LINK, "event_time", "pair_turn - turn AS turn")
     answers = numbered.selectExpr(
@@ -49,6 +48,21 @@ def first_answers(adds: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFra
     )
 
 
+def add_answer_rates(events: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFrame:
+    """Per user: their adds, the share of them that was answered, and how fast. Spammers add many and hear from few."""
+    adds = materialize(friend_adds(events))
+    answered = first_answers(adds, within).select("event_id", "wait_seconds")
+    return (
+        adds.join(answered, "event_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.expr("count(*) AS add_count"),
+            F.expr("count(wait_seconds) / count(*) AS answered_share"),
+            F.expr("avg(wait_seconds) AS avg_wait_seconds"),
+        )
+    )
+
+
 def slotted_events(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each effective event once, with its ``slot``: a period so short that a user's events in it are one session."""
     return effective_events(events).distinct().withColumn("slot", period_number("event_time", gap))

@@ -1,4 +1,4 @@
-"""Ratings over time. Windows run over a business's months or days, so the calendar bounds their size."""
+"""Ratings over time. Windows run over months or days rather than reviews, so the calendar bounds their size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +47,40 @@ def review_bursts(reviews: DataFrame, min_reviews: int = 10, factor: int = 5, pr
     count = F.col("review_count")
     unusual = (count >= min_reviews) & (count * prior_days >= F.col("prior_count") * factor)
     return daily_review_volume(reviews, prior_days).where(unusual)
+
+
+def repeat_rating_changes(reviews: DataFrame) -> DataFrame:
+    """Per business: how its returning reviewers' latest stars compare with their first.
+
+    Each person is compared with themselves, so unlike a trend of all ratings this is not moved by a changing audience.
+    Of several ratings at one moment, the highest counts.
+    """
+    return (
+        valid_reviews(reviews, "user_id", "reviewed_at")
+        .groupBy("business_id", "user_id")
+        .agg(
+            F.expr("max_by(stars, struct(reviewed_at, stars)) - min_by(stars, struct(reviewed_at, -stars)) AS change"),
+            F.expr("min(reviewed_at) < max(reviewed_at) AS returned"),
+        )
+        .where("returned")
+        .groupBy("business_id")
+        .agg(
+            F.expr("count(*) AS returning_reviewers"),
+            F.expr("count_if(change > 0) AS raised"),
+            F.expr("count_if(change < 0) AS lowered"),
+            F.expr("avg(change) AS avg_change"),
+        )
+    )
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Of the reviewers who began in each UTC month, how many and what share review again ``months_later``."""
+    return (
+        reviews.select("user_id", utc_month("reviewed_at").alias("month"))
+        .dropna()
+        .distinct()
+        .selectExpr("month", "min(month) OVER (PARTITION BY user_id) AS first_month")
+        .groupBy("first_month", F.expr("bigint(months_between(month, first_month)) AS months_later"))
+        .agg(F.expr("count(*) AS reviewer_count"))
+        .selectExpr("*", "reviewer_count / max(reviewer_count) OVER (PARTITION BY first_month) AS retained_share")
+    )

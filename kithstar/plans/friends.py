@@ -1,14 +1,14 @@
-"""Pairs, shared friends and friend ages in the stored friend lists and profiles."""
+"""Pairs, shared friends and friend ages in the stored friend lists, profiles and events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.functions.text import comma_list, friend_labels
-from kithstar.operators import audits, friend_ages, links, mutual, profiles, ranking
+from kithstar.operators import activity, audits, friend_ages, links, mutual, profiles, ranking
 from kithstar.operators.skew import HotKeys
 from kithstar.plans.inputs import stored_links, stored_profiles
 from kithstar.plans.parameters import AS_OF, PAIR_OF_INTEREST
-from kithstar.plans.shared_sql import WITH_FRIENDS
+from kithstar.plans.shared_sql import WITH_CHANGES, WITH_FRIENDS
 from kithstar.sources.scratch import materialize
 from kithstar.sources.tables import read_table, read_tables
 
@@ -206,3 +206,14 @@ FROM friend_ages f LEFT JOIN people own USING (user_id) WHERE f.age IS NOT NULL
 def approx_friend_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, estimated percentiles of its users' mean friend age."""
     return friend_ages.friend_age_quantiles(stored_links(spark, data_dir), stored_profiles(spark, data_dir), AS_OF)
+
+
+def add_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's friend adds are answered within a week, to tell spammers from sociable users."""
+    return activity.add_answer_rates(read_table(spark, data_dir, "friend_events"))
+
+
+ADD_ANSWER_RATES_SQL = f"""{WITH_CHANGES}
+SELECT user_id, count(*) AS add_count, count(answer_event_id) / count(*) AS answered_share,
+       avg(wait_seconds) AS avg_wait_seconds
+FROM adds LEFT JOIN answers USING (event_id, user_id) GROUP BY ALL"""

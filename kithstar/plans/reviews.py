@@ -290,6 +290,37 @@ FROM busy LEFT JOIN valid
 GROUP BY ALL HAVING 28 * any_value(review_count) >= 5 * prior_count"""
 
 
+def repeat_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the people who rate a business again think better or worse of it than at first."""
+    return trends.repeat_rating_changes(stored_reviews(spark, data_dir))
+
+
+REPEAT_RATING_CHANGES_SQL = f"""{WITH_REVIEWS},
+moments AS (SELECT business_id, user_id, reviewed_at, max(stars) AS stars FROM signed GROUP BY ALL),
+returns AS (
+    SELECT business_id, arg_max(stars, reviewed_at) - arg_min(stars, reviewed_at) AS change
+    FROM moments GROUP BY business_id, user_id HAVING count(reviewed_at) > 1)
+SELECT business_id, count(*) AS returning_reviewers, count(*) FILTER (change > 0) AS raised,
+       count(*) FILTER (change < 0) AS lowered, avg(change) AS avg_change
+FROM returns GROUP BY ALL"""
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new reviewers are still reviewing in later months."""
+    return trends.reviewer_retention(stored_reviews(spark, data_dir))
+
+
+REVIEWER_RETENTION_SQL = """
+WITH dated AS (
+    SELECT user_id, CAST(date_trunc('month', make_timestamp(epoch_us(reviewed_at))) AS DATE) AS written
+    FROM reviews WHERE user_id IS NOT NULL AND reviewed_at IS NOT NULL),
+starts AS (SELECT user_id, min(written) AS first_month FROM dated GROUP BY ALL),
+cohorts AS (SELECT first_month, count(*) AS size FROM starts GROUP BY ALL)
+SELECT first_month, date_diff('month', first_month, written) AS months_later,
+       count(DISTINCT user_id) AS reviewer_count, count(DISTINCT user_id) / min(size) AS retained_share
+FROM dated JOIN starts USING (user_id) JOIN cohorts USING (first_month) GROUP BY ALL"""
+
+
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people reviewed each business, per year and over all time, estimated."""
     return audiences.estimate_distinct_reviewers(stored_reviews(spark, data_dir))

@@ -120,6 +120,13 @@ ties AS (
 
 WITH_CHANGES = f"""{WITH_FRIENDS},{_PARSED_LINES},
 changes AS (SELECT DISTINCT * FROM friend_events WHERE friend_id IS NOT NULL AND change_type IN ('add', 'remove')),
+adds AS (SELECT *, epoch_us(event_time) AS micros FROM changes WHERE change_type = 'add' AND user_id <> friend_id),
+answers AS (
+    SELECT a.event_id, a.user_id, a.friend_id, b.event_id AS answer_event_id,
+           (b.micros - a.micros) // 1000000 AS wait_seconds
+    FROM adds a JOIN adds b ON b.user_id = a.friend_id AND b.friend_id = a.user_id
+    WHERE (b.micros, b.event_id) > (a.micros, a.event_id) AND b.micros - a.micros <= 168 * 3600000000
+    QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.micros, b.event_id) = 1),
 last_changes AS (
     FROM changes
     QUALIFY row_number() OVER (PARTITION BY user_id, friend_id ORDER BY event_time DESC, event_id DESC) = 1),

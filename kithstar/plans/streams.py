@@ -90,13 +90,7 @@ def stream_friend_confirmations(spark: SparkSession, data_dir: str) -> DataFrame
     return job.catch_up(stream_table(spark, data_dir, "friend_events"))
 
 
-STREAM_FRIEND_CONFIRMATIONS_SQL = f"""{WITH_CHANGES},
-adds AS (SELECT *, epoch_us(event_time) AS micros FROM changes WHERE change_type = 'add' AND user_id <> friend_id)
-SELECT a.event_id, a.user_id, a.friend_id, b.event_id AS answer_event_id,
-       (b.micros - a.micros) // 1000000 AS wait_seconds
-FROM adds a JOIN adds b ON b.user_id = a.friend_id AND b.friend_id = a.user_id
-WHERE (b.micros, b.event_id) > (a.micros, a.event_id) AND b.micros - a.micros <= 168 * 3600000000
-QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.micros, b.event_id) = 1"""
+STREAM_FRIEND_CONFIRMATIONS_SQL = f"{WITH_CHANGES} FROM answers"
 
 
 def stream_friending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ class FriendConfirmations(StreamJob):
         fresh = activity.friend_adds(batch).withColumn("period", period_number("event_time", self.within))
         self.adds.commit(batch_id, fresh)
         nearby = self.adds.changes(batch_id).selectExpr(*PAIR, "explode(sequence(period - 1, period + 1)) AS period")
-        affected = self.adds.read(batch_id, matching=nearby.distinct())
+        affected = materialize(self.adds.read(batch_id, matching=nearby.distinct()))
         self.answers.commit(batch_id, activity.first_answers(affected, self.within))
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from kithstar.graph.components import connected_components
+from kithstar.graph.cores import core_numbers
 from kithstar.graph.distances import hops_from_user, requested_pair_distance
 from kithstar.graph.network import Network
 from kithstar.graph.pagerank import user_pagerank
@@ -144,14 +145,16 @@ def search_long_tail(workbench):
     spark = workbench.spark
     lollipop = Network.of(spark.createDataFrame([*itertools.pairwise(range(-2, 2_001)), (0, -2)], FRIEND_LINKS))
     requests = spark.createDataFrame([(1, 2_000, -2), (2, 10, 1_500)], PAIR_REQUESTS)
-    return by_key(hops_from_user(lollipop)), by_key(requested_pair_distance(lollipop, requests))
+    cores = core_numbers(lollipop, lollipop.degrees).drop("friend_count")
+    return by_key(hops_from_user(lollipop)), by_key(requested_pair_distance(lollipop, requests)), by_key(cores)
 
 
 @computed(search_long_tail)
 def test_a_long_tail_is_measured_without_walking_it(outcome):
-    hops, distances = outcome
+    hops, distances, cores = outcome
     assert hops == {-2: (1, 0), -1: (1, 0), 0: (0, None)} | {user: (user, user - 1) for user in range(1, 2_001)}
     assert distances == {1: 2_001, 2: 1_490}
+    assert cores == {user: 1 if user > 0 else 2 for user in hops}
 
 
 def test_hops_can_start_from_any_user(spark):
