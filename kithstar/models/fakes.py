@@ -14,9 +14,9 @@ from kithstar.operators.businesses import business_ids
 from kithstar.operators.changes import current_reviews
 from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, STARS_IN_RANGE, star_totals, valid_reviews
 from kithstar.operators.rings import review_rings
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.operators.trends import review_bursts
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 _EXTREME = f"stars IN ({LOWEST_STARS}, {HIGHEST_STARS})"
 _OTHERS_MEAN = "try_divide(star_sum - stars, review_count - 1)"
@@ -48,29 +48,27 @@ def fake_review_scores(
 
 
 def _with_context(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Join each review with what is known about its author, its business and its day."""
+    """Join each review with what is known about its author, its business, its day and its ring."""
     saved = snapshot(current_reviews(reviews).withColumn("review_day", utc_day("reviewed_at")))
     current = saved.frame
-
-    def join(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
-        return HotKeys.of(current, *keys, row_count=saved.rows).join(rows, facts, keys, "left")
-
     authors = (
         current.groupBy("user_id")
         .agg(F.expr("count(*) AS author_reviews"), F.expr("count(DISTINCT review_day) AS author_days"))
         .join(reviewers.selectExpr("user_id", "true AS reviewer_known").distinct(), "user_id", "left")
-        .join(review_rings(current), "user_id", "left")
     )
     listed = business_ids(businesses).selectExpr("business_id", "true AS business_known")
     standing = star_totals(valid_reviews(current), "business_id").join(listed, "business_id", "full")
     bursts = review_bursts(current).selectExpr("business_id", "review_day", "avg_stars AS burst_stars")
-    described = snapshot(
-        join(join(join(current, authors, "user_id"), standing, "business_id"), bursts, "business_id", "review_day"),
-        by_rings="count(ring_id)",
-    )
+
+    described = current.join(materialize(_ring_reviews(current)), "review_id", "left")
+    for facts, keys in ((authors, ["user_id"]), (standing, ["business_id"]), (bursts, ["business_id", "review_day"])):
+        described = HotKeys.of(current, *keys, row_count=saved.rows).join(described, materialize(facts), keys, "left")
+    return described
+
+
+def _ring_reviews(current: DataFrame) -> DataFrame:
+    """The reviews by ring members, with ``ring_votes``: how many of the ring gave those stars there on that day."""
     ring_act = ["ring_id", "business_id", "review_day", "stars"]
-    by_rings = described.frame.where("ring_id IS NOT NULL")
+    by_rings = materialize(salted_join(current, review_rings(current), "user_id"))
     ring_votes = by_rings.groupBy(ring_act).agg(F.expr("count(DISTINCT user_id) AS ring_votes"))
-    large_acts = HotKeys.of(by_rings, *ring_act, row_count=described.metrics["by_rings"])
-    in_step = large_acts.join(by_rings, ring_votes, ring_act, "left")
-    return in_step.unionByName(described.frame.where("ring_id IS NULL"), allowMissingColumns=True)
+    return salted_join(by_rings, ring_votes, ring_act, "left").select("review_id", "ring_size", "ring_votes")

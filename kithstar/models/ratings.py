@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithstar.operators.fixed_point import solve_fixed_point
 from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, star_totals, valid_reviews
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,19 @@ class RatingModel:
             raise ValueError(f"penalty must be positive, not {penalty}")
         votes = _Votes(reviews, penalty)
         solved = solve_fixed_point(
-            votes.businesses.frame.selectExpr("*", "0D AS value"),
+            votes.businesses.table.selectExpr("business", "weight", "slack", "0D AS value"),
             votes.unexplained_stars,
             update="unexplained / weight",
             error_scale="weight / slack",
             tolerance=tolerance,
         )
-        businesses = solved.selectExpr("business_id", "review_count", "value AS business_offset")
-        return cls(votes.mean, businesses, votes.reviewer_offsets(solved))
+        businesses = votes.businesses.table.join(solved, "business")
+        reviewers = votes.reviewers.table.join(votes.reviewer_offsets(solved), "user")
+        return cls(
+            votes.mean,
+            businesses.selectExpr("business_id", "review_count", "value AS business_offset"),
+            reviewers.select("user_id", "user_offset"),
+        )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_stars`` from 1 to 5 to ``user_id, business_id``. An id new to the model has no offset."""
@@ -52,7 +57,10 @@ class RatingModel:
 
 
 class _Votes:
-    """The training data: per reviewer and business, ``n`` reviews whose stars lie ``excess`` above the mean in all."""
+    """The training data: per reviewer and business, ``n`` reviews whose stars lie ``excess`` above the mean in all.
+
+    The passes join and shuffle on the integers ``user`` and ``business`` instead of the much longer text ids.
+    """
 
     def __init__(self, reviews: DataFrame, penalty: float) -> None:
         totals = snapshot(
@@ -61,34 +69,50 @@ class _Votes:
         )
         self.mean = totals.metrics["mean"] if totals.rows else (LOWEST_STARS + HIGHEST_STARS) / 2
         self.weight = f"(sum(n) + {penalty!r}D)"
-        self.rows = totals.frame.selectExpr(
+        votes = totals.frame.selectExpr(
             "user_id", "business_id", "review_count AS n", f"star_sum - review_count * {self.mean!r}D AS excess"
         )
-        self.hot = {key: HotKeys.of(self.rows, key, row_count=totals.rows) for key in ("user_id", "business_id")}
-        self.reviewers = snapshot(self.rows.groupBy("user_id").agg(F.expr(f"{penalty!r}D / {self.weight} AS slack")))
         # A pass removes at least slack / weight of a business's error, which turns its last step into an error bound.
-        self.businesses = snapshot(
-            self._join(self.reviewers.frame, "user_id", self.reviewers.rows)
-            .groupBy("business_id")
-            .agg(
-                F.expr("sum(n) AS review_count"),
-                F.expr(f"{self.weight} AS weight"),
-                F.expr(f"{penalty!r}D + sum(n * slack) AS slack"),
-            )
+        self.reviewers = _Side(votes, "user", f"{penalty!r}D / {self.weight} AS slack")
+        votes = self.reviewers.with_number(votes, "slack")
+        self.businesses = _Side(
+            votes,
+            "business",
+            "sum(n) AS review_count",
+            f"{self.weight} AS weight",
+            f"{penalty!r}D + sum(n * slack) AS slack",
         )
+        self.rows = materialize(self.businesses.with_number(votes).select("user", "business", "n", "excess"))
 
     def reviewer_offsets(self, businesses: DataFrame) -> DataFrame:
         """The best ``user_offset`` of each reviewer if each business's offset is its ``value``."""
-        rated = self._join(businesses.select("business_id", "value"), "business_id", self.businesses.rows)
-        return rated.groupBy("user_id").agg(F.expr(f"sum(excess - n * value) / {self.weight} AS user_offset"))
+        rated = self.businesses.join(self.rows, businesses.select("business", "value"))
+        return rated.groupBy("user").agg(F.expr(f"sum(excess - n * value) / {self.weight} AS user_offset"))
 
     def unexplained_stars(self, businesses: DataFrame) -> DataFrame:
         """Per business, the excess that those reviewer offsets leave ``unexplained``."""
-        rated = self._join(self.reviewer_offsets(businesses), "user_id", self.reviewers.rows)
-        return rated.groupBy("business_id").agg(F.expr("sum(excess - n * user_offset) AS unexplained"))
+        rated = self.reviewers.join(self.rows, self.reviewer_offsets(businesses))
+        return rated.groupBy("business").agg(F.expr("sum(excess - n * user_offset) AS unexplained"))
+
+
+class _Side:
+    """The reviewers or the businesses: a saved ``table`` with an integer ``name`` for each ``<name>_id``, and sums."""
+
+    def __init__(self, votes: DataFrame, name: str, *sums: str) -> None:
+        self.name, self.id = name, f"{name}_id"
+        grouped = votes.groupBy(self.id).agg(F.expr("count(*) AS votes"), *map(F.expr, sums))
+        saved = snapshot(grouped.selectExpr(f"monotonically_increasing_id() AS {name}", "*"), largest="max(votes)")
+        self.table, self.count, largest = saved.frame, saved.rows, saved.metrics["largest"]
+        self.hot = {key: HotKeys.from_counts(self.table.select(key, "votes"), largest) for key in (name, self.id)}
+
+    def with_number(self, votes: DataFrame, *columns: str) -> DataFrame:
+        """Add the integer, and any further ``columns`` of the table, to votes that have the text id."""
+        return self.join(votes, self.table.select(self.id, self.name, *columns))
 
-    def _join(self, other: DataFrame, key: str, other_rows: int) -> DataFrame:
-        return self.hot[key].join(self.rows, other, key, other_rows=other_rows)
+    def join(self, votes: DataFrame, values: DataFrame) -> DataFrame:
+        """Join one row of ``values`` per reviewer or business, on its first column."""
+        key = values.columns[0]
+        return self.hot[key].join(votes, values, key, other_rows=self.count)
 
 
 def bias_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
