@@ -1 +1 @@
-"""Algorithms over the undirected friendship network."""
+"""Graph algorithms: over the friendship network, and over the links between reviewers."""

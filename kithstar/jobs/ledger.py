@@ -61,8 +61,7 @@ class MutualCountTable:
         for version in range(self.table.next_version, newest + 1):
             recounted = materialize(recount_changed_pairs(ledger.links(version), ledger.flips(version)))
             changed = self._with_old_count(recounted, version).where("NOT old_count <=> mutual_count")
-            remaining = changed.where("mutual_count IS NOT NULL").drop("old_count")
-            self.table.commit(version, remaining, deletes=changed.where("mutual_count IS NULL"))
+            self.table.commit(version, changed.drop("old_count"), delete_where="mutual_count IS NULL")
 
     def changes(self, version: int) -> DataFrame:
         """The pairs that a version changed, with ``old_count`` and ``new_count``; null where a pair does not exist."""
@@ -86,7 +85,7 @@ class FriendAgeTable:
         for version in range(self.table.next_version, ledger.table.next_version):
             differences = friend_age_totals(ledger.flips(version), self.ages)
             totals = self.table.plus(materialize(differences), version - 1)
-            self.table.commit(version, totals.where("friend_count > 0"), deletes=totals.where("friend_count = 0"))
+            self.table.commit(version, totals, delete_where="friend_count = 0")
 
     def read(self) -> DataFrame:
         """``user_id, friend_count, avg_friend_age``; the mean is truncated, and null if no friend's age is known."""

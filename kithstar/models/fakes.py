@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.dates import utc_day
+from kithstar.graph.rings import review_rings
 from kithstar.operators.businesses import business_ids
 from kithstar.operators.changes import current_reviews
 from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, STARS_IN_RANGE, star_totals, valid_reviews
-from kithstar.operators.rings import review_rings
 from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.operators.trends import review_bursts
 from kithstar.sources.scratch import materialize, snapshot

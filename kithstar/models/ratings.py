@@ -24,7 +24,7 @@ class RatingModel:
     def fit(cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4) -> "RatingModel":
         """Minimise the squared error plus ``penalty`` times the squared offsets, to within ``tolerance`` stars.
 
-        Given the business offsets, the best reviewer offsets are damped averages and the other way round, so one pass
+        Given the business offsets, the best reviewer offsets are damped averages and vice versa, so one pass
         is two grouped sums over the distinct pairs of reviewer and business.
         """
         if penalty <= 0:

@@ -59,7 +59,7 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     neighbours = both_directions(links.select(LINK).union(flips.select(LINK)), *LINK)
     hubs = HotKeys.of(neighbours, "user_id")
     ends = flips.selectExpr("explode(array(user_id, friend_id)) AS user_id").distinct()
-    around_flips = friend_lists(hubs.join(neighbours, ends, "user_id", "semi"))
+    around_flips = friend_lists(materialize(hubs.join(neighbours, ends, "user_id", "semi")))
     affected = snapshot(
         around_flips.shared(flips.select(LINK), *LINK)
         .selectExpr("user_id", "explode(array_append(shared, friend_id)) AS partner")
@@ -67,7 +67,7 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
         .distinct()
     )
     members = pair_members(affected.frame).select("user_id")
-    lists = friend_lists(hubs.join(links, members.distinct(), "user_id", "semi"))
+    lists = friend_lists(materialize(hubs.join(links.select(LINK), members.distinct(), "user_id", "semi")))
     surviving = materialize(classify_pairs(lists.entries(*LINK)).join(affected.frame, PAIR, "semi"))
     return affected.frame.join(count_for_pairs(surviving, lists), PAIR, "left").select(*PAIR, "mutual_count")
 

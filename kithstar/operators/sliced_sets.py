@@ -16,7 +16,6 @@ from kithstar.operators.skew import HotKeys
 from kithstar.settings import SLICE_SIZE
 from kithstar.sources.scratch import materialize, snapshot
 
-
 # Work on sets is many times their size, so even a small table of them is worth a task per this many members.
 MIN_MEMBERS_PER_TASK = 20_000
 

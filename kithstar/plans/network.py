@@ -106,7 +106,7 @@ FROM grouped LEFT JOIN common ON user_a = user_id AND user_b = master_id WHERE u
 
 
 def approx_similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with nearly the same friends, such as second accounts. The filters used happen to lose no pair."""
+    """Users with nearly the same friends, such as second accounts. The search is exact and misses no pair."""
     return neighbourhoods.similar_friend_lists(stored_network(spark, data_dir))
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithstar.graph import rings
 from kithstar.jobs.loads import publish_review_details
-from kithstar.operators import audiences, audits, businesses, co_reviews, ratings, reviews, rings, rows, trends
+from kithstar.operators import audiences, audits, businesses, co_reviews, ratings, reviews, rows, trends
 from kithstar.plans.inputs import stored_reviews
 from kithstar.plans.shared_sql import LISTING_POSITION, WITH_REVIEWS
 from kithstar.sources.scratch import new_folder

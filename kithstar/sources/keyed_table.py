@@ -45,7 +45,7 @@ class KeyedTable:
         return rows.drop("_version", "_deleted")
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one version upserted, and the keys that it deleted with nulls in the other columns."""
+        """The rows that one version upserted, and those that it deleted as they were committed."""
         kind = CHANGES if (version, CHANGES) in self._parts() else FULL
         return self._scan([(version, kind)]).drop("_version", "_deleted")
 
@@ -60,15 +60,18 @@ class KeyedTable:
         if self.next_version == 0:
             self.commit(version, rows())
 
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Write the next version; the newest may be repeated. No key may occur twice in ``upserts`` and ``deletes``."""
+    def commit(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
+        """Upsert one row per key as the next version; a row that meets the SQL ``delete_where`` deletes its key.
+
+        Committing the newest version again does nothing.
+        """
         live = self._live_parts()
         if not live:
-            self._write(version, FULL, upserts)
+            self._write(version, FULL, rows.where(f"({delete_where}) IS NOT TRUE"))
         elif version < live[-1][0]:
             raise ValueError(f"{self.folder} is at version {live[-1][0]} and cannot take version {version}")
         elif version > live[-1][0]:
-            self._write(version, CHANGES, upserts, deletes)
+            self._write(version, CHANGES, rows, delete_where)
             if len(live) >= self.compact_every:
                 self._write(version, FULL, self.read())
 
@@ -105,9 +108,6 @@ class KeyedTable:
         hot = HotKeys() if set(matching.columns) >= set(self.keys) else HotKeys.of(rows, *matching.columns)
         return hot.join(rows, matching, matching.columns, "semi").select(rows.columns)
 
-    def _write(self, version: int, kind: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        rows = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            rows = rows.unionByName(deletes.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
-        rows = rows.withColumn("_version", F.lit(version)).to(self._scan([]).schema)
-        write_once(self.spark, self._path(version, kind), rows.write.parquet)
+    def _write(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
+        marked = rows.selectExpr("*", f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+        write_once(self.spark, self._path(version, kind), marked.to(self._scan([]).schema).write.parquet)

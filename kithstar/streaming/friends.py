@@ -125,8 +125,10 @@ class FriendingSessions(StreamJob):
         slots = activity.session_slots(touched, self.gap)
         events = snapshot(self.events.read(batch_id, matching=slots.select("user_id", "slot")))
         busy_slots = HotKeys.of(events.frame, "user_id", "slot", row_count=events.rows)
-        absorbed = spans.where("NOT is_new AND started_at <> session_start")
-        self.sessions.commit(batch_id, activity.count_sessions(events.frame, slots, busy_slots), deletes=absorbed)
+        absorbed = spans.where("NOT is_new AND started_at <> session_start").select("user_id", "started_at")
+        recounted = activity.count_sessions(events.frame, slots, busy_slots)
+        changes = recounted.unionByName(absorbed, allowMissingColumns=True)
+        self.sessions.commit(batch_id, changes, delete_where="ended_at IS NULL")
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -25,8 +25,8 @@ def table(spark, tmp_path):
 
 
 def commit(table, version, upserts: dict, deletes=()):
-    gone = table.spark.createDataFrame([(key,) for key in deletes], "id BIGINT")
-    table.commit(version, table.spark.createDataFrame(list(upserts.items()), SCHEMA), gone)
+    changes = [*upserts.items(), *[(key, "gone") for key in deletes]]
+    table.commit(version, table.spark.createDataFrame(changes, SCHEMA), delete_where="value = 'gone'")
 
 
 def test_versions_upsert_delete_and_compact(table):
@@ -39,7 +39,7 @@ def test_versions_upsert_delete_and_compact(table):
     assert by_key(table.read(1)) == {1: None, 3: "c", 4: "d"}
     assert by_key(table.read(2)) == {1: None, 2: "back", 3: "c"}
     assert by_key(table.read()) == {1: None, 2: "back", 5: "e"}
-    assert by_key(table.changes(3)) == {3: None}
+    assert by_key(table.changes(3)) == {3: "gone"}
     superseded = table.superseded_folders()
     assert len(superseded) == 3
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
