@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -20,66 +21,92 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.arrays import from_binary, list_column, offsets_of, owners, run_offsets, run_starts, to_binary
 from kithstar.llm.tasks import map_texts
+from kithstar.llm.words import code_points, translate
 
 # The usual split of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+SPACE, CHARACTER_CLASSES = 1, r"(\s)|(\p{L})|(\p{N})|(.)"
 
 # A replay takes one step per rank however many words there are, so it pays to give it larger chunks.
-CHUNK_SCALE = 4
+CHUNK_SCALE = 3
 
 NONE = -1
 
 
+def split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``WORD_PATTERN`` in all texts as UTF-8, and each text's offset among them.
+
+    They are found from the characters' classes, all at once, which is several times as fast as matching one by one.
+    """
+    joined, offsets = "".join([*texts, "\0\0"]), offsets_of([len(text) for text in texts])
+    points = code_points(joined)
+    classes = translate(points, lambda character: regex.match(CHARACTER_CLASSES, character).lastindex, np.uint8)
+    opens_text = np.zeros(len(points), bool)
+    opens_text[offsets] = True
+    starts = run_starts(classes) | opens_text
+
+    # White space leaves its last character to the next word, which takes it only if it is a plain space.
+    leads_word = (classes[:-1] == SPACE) & starts[1:] & ~opens_text[1:]
+    starts[:-1] |= leads_word
+    starts[1:] &= ~(leads_word & (points[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero(starts & (points == ord("'")))
+    for contraction in CONTRACTIONS:
+        found = apostrophes
+        for shift, letter in enumerate(contraction[1:], start=1):
+            found = found[(points[found + shift] == ord(letter)) & ~opens_text[found + shift]]
+        starts[found + 1], starts[found + len(contraction)] = False, True
+
+    data, bounds = np.frombuffer(joined.encode(), np.uint8), np.flatnonzero(starts)
+    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+    return to_binary(data, first_bytes[bounds]), np.searchsorted(bounds, offsets)
+
+
 @dataclass(frozen=True)
 class Tokenizer:
     """A ranked vocabulary. A token's id is its rank, and two tokens merge if their joined bytes are a token."""
 
-    pattern: str
     tokens: pa.Array
     byte_ids: np.ndarray
-    pair_keys: np.ndarray
+    pair_keys: pd.Index
     pair_ranks: np.ndarray
     feeds_lower_rank: np.ndarray
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = WORD_PATTERN) -> "Tokenizer":
+    def load(cls, path: str | Path) -> "Tokenizer":
         """Read a ``.tiktoken`` file, whose lines hold a token in base64 and its rank."""
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
 
     @classmethod
-    def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> "Tokenizer":
+    def from_ranks(cls, ranks: Mapping[bytes, int]) -> "Tokenizer":
         """Derive the merges from ranks, which must cover all 256 single bytes."""
         byte_ids = np.array([ranks.get(bytes([byte]), NONE) for byte in range(256)], np.int32)
         if (byte_ids == NONE).any():
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        merges = sorted(
+        merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
+        ]
         left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         feeds_lower_rank = np.zeros(len(tokens), bool)
         feeds_lower_rank[np.concatenate([left[merged < left], right[merged < right]])] = True
-        keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
-        return cls(pattern, tokens, byte_ids, keys, np.append(merged, NONE), feeds_lower_rank)
+        return cls(tokens, byte_ids, pd.Index(left * len(tokens) + right), np.append(merged, NONE), feeds_lower_rank)
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or ``NONE``."""
-        keys = left.astype(np.int64) << 32 | right
-        found = self.pair_keys.searchsorted(keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], NONE)
+        return self.pair_ranks[self.pair_keys.get_indexer(left.astype(np.int64) * len(self.tokens) + right)]
 
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The list of token ids of each text."""
-        split = regex.compile(self.pattern).findall
-        per_text = [pa.array(split(text), pa.string()) for text in texts]
-        words = pa.chunked_array(per_text, pa.string()).combine_chunks().dictionary_encode()
-        encoded = self._encode_words(words.dictionary.cast(pa.binary())).take(words.indices)
-        first_words = offsets_of([len(text_words) for text_words in per_text])
+        words, first_words = split_words(texts)
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
         return list_column(encoded.offsets.to_numpy()[first_words], encoded.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -100,11 +127,12 @@ class _Replay:
 
     def __init__(self, tokenizer: Tokenizer, words: pa.Array):
         data, self.offsets = from_binary(words)
-        self.tokenizer, self.ids, self.word = tokenizer, tokenizer.byte_ids[data], owners(self.offsets)
-        positions, first = np.arange(len(data), dtype=np.int32), run_starts(self.word)
-        self.previous = np.where(first, NONE, positions - 1)
-        self.next = np.where(np.roll(first, -1), NONE, positions + 1)
-        self.pair_rank = np.full(len(data), NONE, np.int32)
+        self.tokenizer, positions, first = tokenizer, np.arange(len(data)), run_starts(owners(self.offsets))
+        # The columns of one matrix, so that all that belongs to a position lies together in memory.
+        self.ids, self.pair_rank, self.previous, self.next = np.full((len(data), 4), NONE, np.int32).T
+        self.ids[:] = tokenizer.byte_ids.take(data)
+        self.previous[:] = np.where(first, NONE, positions - 1)
+        self.next[:] = np.where(np.roll(first, -1), NONE, positions + 1)
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
         self._index_pairs(positions)
@@ -123,7 +151,7 @@ class _Replay:
         """Of a pair's sorted positions, those that a left-to-right encoder merges before any other pair."""
         if self.tokenizer.feeds_lower_rank[rank]:
             # The new token may form a pair that outranks this one, so later positions in its word have to wait.
-            leftmost = run_starts(self.word[positions])
+            leftmost = run_starts(self.offsets.searchsorted(positions, side="right"))
             self._post(rank, positions[~leftmost])
             return positions[leftmost]
         overlaps = self.next[positions[:-1]] == positions[1:]
@@ -134,8 +162,8 @@ class _Replay:
         return positions[(numbers - chain_start) % 2 == 0]
 
     def _merge(self, left: np.ndarray, rank: int) -> None:
-        right = self.next[left]
-        after = self.next[right]
+        right = self.next[left].astype(np.intp)
+        after = self.next[right].astype(np.intp)
         self.ids[left], self.ids[right] = rank, NONE
         self.pair_rank[left] = self.pair_rank[right] = NONE
         self.next[left] = after
@@ -147,8 +175,8 @@ class _Replay:
         positions = positions[self.next[positions] != NONE]
         ranks = self.tokenizer.merge_ranks(self.ids[positions], self.ids[self.next[positions]])
         self.pair_rank[positions] = ranks
-        order = ranks.argsort()
-        positions, ranks = positions[order], ranks[order]
+        entries = np.sort(ranks << 32 | positions)
+        positions, ranks = entries & 0xFFFFFFFF, entries >> 32
         cuts = run_offsets(ranks)
         for rank, start, stop in zip(ranks[cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             if rank != NONE:

@@ -144,10 +144,14 @@ def _article_slots(page: Part) -> list[Part]:
         for slot in element.parts
         if slot.label == TEXT and (element.tag == "p" or element.tag in HEADINGS or slot.linked <= 0.7 * slot.chars)
     ]
-    varying = [slot for tag, slot in slots if tag == "h1" or slot.content is None or slot.pages < TEMPLATE_PAGES]
+    body = [slot for tag, slot in slots if tag != "h1"]
     # If hardly anything varies, the host's pages are copies of one article and not a template around several.
-    are_copies = 3 * sum(map(_mean_chars, varying)) < sum(_mean_chars(slot) for _, slot in slots)
-    return [slot for _, slot in slots] if are_copies else varying
+    are_copies = 3 * sum(map(_mean_chars, filter(_is_template, body))) > 2 * sum(map(_mean_chars, body))
+    return [slot for tag, slot in slots if are_copies or tag == "h1" or not _is_template(slot)]
+
+
+def _is_template(slot: Part) -> bool:
+    return slot.content is not None and slot.pages >= TEMPLATE_PAGES
 
 
 def _drop_furniture(element: Part, page: Part) -> None:

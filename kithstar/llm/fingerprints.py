@@ -3,6 +3,7 @@
 Every k-mer of a text is numbered by how often it occurred before, so that repeats are different elements. Each of many
 permutations selects its few smallest elements, which are put back in text order and hashed as a tuple. Two texts agree
 on a tuple only if they share those k-mers in the same order, so moved passages lower the likeness as edits do.
+The permutations are evenly spaced rotations of one hash, so a single sort of a text's elements serves them all.
 """
 
 from dataclasses import dataclass
@@ -18,8 +19,7 @@ from kithstar.llm.words import code_points
 
 HEX_DIGITS = 8
 
-# So many elements are permuted at once, which keeps the matrix in the processor's cache.
-BLOCK = 2_048
+UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,14 @@ class OrderMinHash:
 
     def signatures(self, texts: list[str]) -> np.ndarray:
         """A row of big-endian 32-bit tuple hashes per text."""
-        factors = mix(np.arange(1, self.tuples + 1)).astype(np.uint32)[:, None] | 1
+        rotations = (np.arange(self.tuples, dtype=np.uint64) << 32) // self.tuples << 32
+        smallest = np.arange(self.tuple_size)[:, None]
         selected = np.empty((len(texts), self.tuple_size, self.tuples), np.uint64)
         for number, text in enumerate(texts):
             kmers = self._kmers(text)
-            selected[number] = kmers[np.sort(self._minima(_number_occurrences(kmers), factors), axis=0)]
+            elements = _sorted_elements(kmers)
+            positions = elements.take(elements.searchsorted(rotations) + smallest, mode="wrap").astype(np.uint32)
+            selected[number] = kmers[np.sort(positions, axis=0)]
         hashes = np.zeros((len(texts), self.tuples), np.uint64)
         for place in range(self.tuple_size):
             hashes = mix(hashes + selected[:, place])
@@ -75,40 +78,18 @@ class OrderMinHash:
 
     def _kmers(self, text: str) -> np.ndarray:
         """A hash of each k-mer, in the upper half of 64 bits."""
-        points = code_points(text.ljust(self.k, "\uffff")).astype(np.uint64)
-        count = len(points) - self.k + 1
-        hashes = np.ones(count, np.uint64)
-        for shift in range(self.k):
-            hashes += points[shift : shift + count]
+        hashes, width = code_points(text.ljust(self.k, "\uffff")) * GOLDEN, 1
+        while width < self.k:
+            step = min(width, self.k - width)
+            hashes, width = (hashes[:-step] >> 17) + hashes[step:], width + step
             hashes *= GOLDEN
-        return hashes & np.uint64(0xFFFFFFFF00000000)
-
-    def _minima(self, elements: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """The positions of the smallest elements under each permutation, found block by block."""
-        if len(elements) <= BLOCK:
-            return self._block_minima(elements, factors)
-        is_finalist = np.zeros(len(elements), bool)
-        for start in range(0, len(elements), BLOCK):
-            is_finalist[start + self._block_minima(elements[start : start + BLOCK], factors)] = True
-        finalists = np.flatnonzero(is_finalist)
-        return finalists[self._block_minima(elements[finalists], factors)]
-
-    def _block_minima(self, elements: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        permuted, permutations = factors * elements, np.arange(self.tuples)
-        positions = np.empty((self.tuple_size, self.tuples), np.int64)
-        for place in range(self.tuple_size):
-            positions[place] = permuted.argmin(axis=1)
-            permuted[permutations, positions[place]] = 0xFFFFFFFF
-        return positions
+        return hashes & UPPER_HALF
 
 
-def _number_occurrences(kmers: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each k-mer together with the number of times that it occurred before."""
-    numbers = np.arange(len(kmers), dtype=np.uint32)
+def _sorted_elements(kmers: np.ndarray) -> np.ndarray:
+    """A hash of each k-mer and the number of its earlier occurrences in the upper half, its position in the lower."""
+    numbers = np.arange(len(kmers), dtype=np.uint64)
     ordered = np.sort(kmers | numbers)
-    positions = ordered.astype(np.uint32)
-    ordered -= positions
-    occurrence = numbers - np.maximum.accumulate(numbers * run_starts(ordered))
-    elements = np.empty(len(kmers), np.uint32)
-    elements[positions.astype(np.int64)] = mix(ordered + occurrence).astype(np.uint32)
-    return elements
+    equal_kmers = ordered & UPPER_HALF
+    occurrence = numbers - np.maximum.accumulate(numbers * run_starts(equal_kmers))
+    return np.sort(mix(equal_kmers + occurrence) & UPPER_HALF | ordered - equal_kmers)

@@ -21,7 +21,10 @@ TERMS, COLUMNS, OVERSAMPLING = 1 << 19, 1 << 12, 16
 # The term that fills up a text's last passage. Its weight is 0.
 NO_TERM = TERMS
 
-ROWS_AT_ONCE = 64
+ROWS_AT_ONCE = 32
+
+# This share of the trace of A.T @ A is added to its diagonal, so that a corpus of low rank can be factorised too.
+RELATIVE_SHIFT = 1e-6
 
 
 class Passages:
@@ -73,7 +76,7 @@ class LatentSpace:
     singular_values: np.ndarray
 
 
-def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 1) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 0) -> LatentSpace:
     """Factorise the passages of every ``text``, in ``power_iterations + 2`` passes. Null texts have no passages."""
     texts = docs.selectExpr("string(text) AS text")
 
@@ -85,26 +88,24 @@ def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24,
     counts = sum_over_chunks(texts, count_terms, (TERMS + 1,))
     idf = np.append(np.log((counts[NO_TERM] + 2) / (counts[:NO_TERM] + 1)), 0).astype(np.float32)
 
-    def sharpened(basis: np.ndarray) -> np.ndarray:
-        """An orthonormal basis of ``A.T @ A @ basis``. A trace of the old one fills what a tiny corpus does not span."""
+    def gram_times(probe: np.ndarray) -> np.ndarray:
+        """``(A.T @ A + shift) @ probe``, in one pass."""
+        narrow = probe.astype(np.float32, order="C")
 
         def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
             passages = Passages.of(strings(chunk["text"]), passage_words)
             weights = passages.unit_weights(idf)
-            passages.add_transposed_times(total, weights, passages.times(weights, basis))
-
-        return np.linalg.qr(sum_over_chunks(texts, add, basis.shape, np.float32) + 1e-3 * basis).Q.copy(order="C")
-
-    basis = np.random.default_rng(0).standard_normal((COLUMNS, min(COLUMNS, rank + OVERSAMPLING)), np.float32)
-    for _ in range(max(1, power_iterations)):
-        basis = sharpened(basis)
-
-    def add_gram(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-        passages = Passages.of(strings(chunk["text"]), passage_words)
-        projected = passages.times(passages.unit_weights(idf), basis)
-        total += projected.T @ projected
-
-    squares, rotation = np.linalg.eigh(sum_over_chunks(texts, add_gram, (basis.shape[1],) * 2, np.float64))
-    leading = np.argsort(-squares)[:rank]
-    vectors = (basis @ rotation[:, leading]).astype(np.float32, order="C")
-    return LatentSpace(passage_words, idf, vectors, np.sqrt(squares[leading].clip(0)))
+            passages.add_transposed_times(total, weights, passages.times(weights, narrow))
+
+        return sum_over_chunks(texts, add, probe.shape, np.float32) + shift * probe
+
+    shift = RELATIVE_SHIFT * max(1, counts[NO_TERM])
+    sketch = np.random.default_rng(0).standard_normal((COLUMNS, min(COLUMNS, rank + OVERSAMPLING)))
+    for _ in range(power_iterations + 1):
+        probe = np.linalg.qr(sketch).Q
+        sketch = gram_times(probe)
+    # The Nyström form gets the factors from the last sketch, without another pass.
+    root = np.linalg.solve(np.linalg.cholesky(probe.T @ sketch), sketch.T).T
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    singular_values = np.sqrt(np.maximum(values[:rank] ** 2 - shift, 0))
+    return LatentSpace(passage_words, idf, vectors[:, :rank].astype(np.float32, order="C"), singular_values)

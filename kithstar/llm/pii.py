@@ -55,7 +55,7 @@ def _is_valid(kind: str, found: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = 300) -> Tagger:
+def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = 240) -> Tagger:
     """Train on at most ``sample_bytes`` of the rows' ``text`` and ``spans``, structs of ``kind, start, end``.
 
     Null ``spans`` mean that a text has none, and a span with a null part is left out.
@@ -65,7 +65,7 @@ def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = 30
     return train_tagger(sample["text"], [[span for span in spans if None not in span] for spans in parts], steps)
 
 
-def bootstrap_tagger(docs: DataFrame, sample_bytes: int = 1 << 20, steps: int = 300) -> Tagger:
+def bootstrap_tagger(docs: DataFrame, sample_bytes: int = 1 << 20, steps: int = 240) -> Tagger:
     """Train without hand labels, on at most ``sample_bytes`` of ``text`` with its pattern matches and planted values."""
     random = Random(0)
     texts = strings(sample_texts(docs.selectExpr("string(text) AS text"), sample_bytes)["text"])

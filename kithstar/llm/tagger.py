@@ -1,9 +1,9 @@
 """A character-level bidirectional LSTM with CRF transitions (Lample et al., 2016), in NumPy.
 
-The LSTM reads a text in overlapping windows, hundreds of them side by side. Each character takes its tag scores from
-the window in which it is most central, and one Viterbi pass over the whole text then reconciles the windows, so a span
-may cross any number of their borders. Tag 0 is outside any span; kind ``k`` begins with ``2k + 1`` and goes on with
-``2k + 2``. Arrays have the windows on their last axis.
+The LSTM reads a text in overlapping windows, hundreds of them side by side, and each window is decoded. Neighbouring
+windows that hold spans are then reconciled: every character takes its tag scores from the window in which it is most
+central, and one Viterbi pass runs over all of them, so a span may cross any number of borders. Tag 0 is outside any
+span; kind ``k`` begins with ``2k + 1`` and goes on with ``2k + 2``. Arrays have the windows on their last axis.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,10 +17,10 @@ from kithstar.llm.words import Characters, translate
 
 WINDOW, MARGIN = 160, 16
 CORE = WINDOW - 2 * MARGIN
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE = 768
 
-EMBEDDING, HIDDEN = 8, 12
-TRAINING_BATCH, LEARNING_RATE = 24, 0.04
+EMBEDDING, HIDDEN = 8, 8
+TRAINING_BATCH, LEARNING_RATE = 24, 0.05
 
 # Symbols are ASCII codes. Control codes stand for the place beyond a text's ends, and for other characters by class.
 SYMBOLS, PADDING, OTHER_LETTER, OTHER_SIGN = 128, 0, 1, 2
@@ -49,7 +49,7 @@ class Tagger:
         """The ``kind, start, end`` of the spans in each text, in code points."""
         found: list[list[Span]] = [[] for _ in texts]
         characters = Characters.of(texts)
-        positions, scores = self._undecided(characters)
+        positions, scores = self._windows_with_spans(characters)
         tags = viterbi(scores, run_offsets(positions - np.arange(len(positions))), self.weights.transitions)
         positions, tags = positions[tags > 0], tags[tags > 0]
         cuts = run_offsets(positions - np.arange(len(positions)), (tags - 1) // 2, np.cumsum(tags % 2))
@@ -60,31 +60,37 @@ class Tagger:
             found[number].append((self.kinds[kind], start, start + length))
         return found
 
-    def _undecided(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
-        """Score every character, and return the positions that Viterbi has to decide, with their tag scores.
-
-        Where tag 0 leads by more than any two transitions can make up, every best path has tag 0.
-        """
+    def _windows_with_spans(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+        """Score and decode all windows. Returns the central positions of those with a span, and their tag scores."""
         transitions = self.weights.transitions
-        lead = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
         symbols = translate(characters.points, _symbol, np.uint8)
         counts = (np.diff(characters.offsets) - 2) // CORE + 1
         text = owners(offsets_of(counts))
         cores = characters.offsets[text] + CORE * ranges(np.zeros_like(counts), counts)
-        positions, scores = [np.empty(0, np.int64)], [np.empty((0, len(lead)), np.float32)]
+        positions, scores = [np.empty(0, np.int64)], [np.empty((0, len(transitions)), np.float32)]
         for first in range(0, len(cores), WINDOWS_AT_ONCE):
             batch = slice(first, first + WINDOWS_AT_ONCE)
             places = _window_places(characters, text[batch], cores[batch] - MARGIN)
             windows = np.where(places > 0, symbols[places], PADDING)
-            emitted = _emissions(self.weights, (step.hidden for step in _lstm(self.weights, windows)))[MARGIN:-MARGIN]
-            places = places[MARGIN:-MARGIN]
-            is_open = ((emitted[:, 1:] + lead[1:, None]).max(axis=1, initial=-np.inf) >= emitted[:, 0]) & (places > 0)
-            window, step = np.nonzero(is_open.T)
+            emitted = _emissions(self.weights, (step.hidden for step in _lstm(self.weights, windows)))
+            chosen = np.flatnonzero(_holds_span(emitted, transitions))
+            places, emitted = places[MARGIN:-MARGIN, chosen], emitted[MARGIN:-MARGIN, :, chosen]
+            window, step = np.nonzero(places.T)
             positions.append(places[step, window])
             scores.append(emitted[step, :, window])
         return np.concatenate(positions), np.concatenate(scores)
 
 
+def _holds_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether each window's best path beats the path that has tag 0 throughout."""
+    moves = np.repeat(transitions[:, :, None], scores.shape[2], axis=2)
+    best, outside = scores[0], scores[0, 0]
+    for emitted in scores[1:]:
+        best = (best[:, None] + moves).max(axis=0) + emitted
+        outside = outside + transitions[0, 0] + emitted[0]
+    return best.max(axis=0) > outside
+
+
 def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best tags of stretches that have tag 0 on both sides. All stretches advance together, the longest first."""
     longest_first = np.argsort(-np.diff(offsets))
@@ -154,8 +160,14 @@ def _lstm(weights: Weights, windows: np.ndarray) -> Iterator[_Step]:
 
 def _emissions(weights: Weights, hidden: Iterator[np.ndarray]) -> np.ndarray:
     """The tag scores by position, tag and window."""
-    scores = np.stack([weights.output @ state for state in hidden])
-    return scores[:, 0] + scores[::-1, 1] + weights.tag_bias
+    scores = None
+    for time, state in enumerate(hidden):
+        if scores is None:
+            scores = np.full((WINDOW, len(weights.tag_bias), state.shape[2]), weights.tag_bias)
+        forward, backward = weights.output @ state
+        scores[time] += forward
+        scores[-1 - time] += backward
+    return scores
 
 
 def loss_and_gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
@@ -224,7 +236,7 @@ def initial_weights(kinds: int, random: np.random.Generator) -> Weights:
     return Weights(*(part.astype(np.float32) for part in parts))
 
 
-def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 300, seed: int = 0) -> Tagger:
+def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 240, seed: int = 0) -> Tagger:
     """Fit a tagger to each text's labelled spans with Adam. Three of four training windows lie around a span.
 
     Spans are clipped to their text. Without any, the tagger finds nothing.
