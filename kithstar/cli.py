@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from kithstar.jobs import all_reports, friend_reports, loads, merges, review_reports
+from kithstar.jobs import all_reports, friend_reports, loads, merges, review_reports, upkeep
 from kithstar.session import build_session
 from kithstar.sources.scratch import scratch_scope
 
@@ -38,6 +38,9 @@ JOBS: tuple[Callable[..., object], ...] = (
     merges.upsert_reviews,
     merges.merge_friend_events,
     merges.refresh_mutual_counts,
+    upkeep.apply_delivery,
+    upkeep.repair_friend_graph,
+    upkeep.build_link_history,
 )
 
 

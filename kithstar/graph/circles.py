@@ -7,7 +7,7 @@ from kithstar.graph.components import connected_components
 from kithstar.graph.network import Network
 from kithstar.operators.links import PAIR
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import snapshot
 
 TRIANGLE_SIDES = [("low", "middle"), ("low", "high"), ("middle", "high")]
 
@@ -19,7 +19,7 @@ def tight_circles(network: Network, min_mutual: int = 3) -> DataFrame:
     """
     if min_mutual < 1:
         raise ValueError(f"min_mutual must be positive, not {min_mutual}")
-    tight = materialize(_peel(network.embedded(min_mutual), min_mutual))
+    tight = _peel(network.embedded(min_mutual), min_mutual)
     circles = connected_components(tight.select(PAIR)).selectExpr("node AS user_a", "component AS circle_id")
     return network.hubs.join(tight, circles, "user_a")
 
@@ -30,29 +30,36 @@ def _sides(triangles: DataFrame) -> DataFrame:
 
 
 def _peel(network: Network, min_mutual: int) -> DataFrame:
-    """Drop loose friendships until none is left. Triangles are listed once; a pass counts only the broken ones."""
+    """Drop loose friendships until none is left. A pass drops the new ones from the triangles that are left."""
     triangles = snapshot(
         network.lists.shared(network.friendships, *PAIR)
         .selectExpr("user_a AS low", "user_b AS middle", "explode(shared) AS high")
         .where("middle < high")
     )
+    is_loose = f"mutual_count < {min_mutual}"
     support = snapshot(
         _sides(triangles.frame).groupBy(PAIR).agg(F.expr("count(*) AS mutual_count")),
         largest="coalesce(max(mutual_count), 0)",
+        loose=f"count_if({is_loose})",
     )
     hot_sides = HotKeys.from_counts(support.frame, support.metrics["largest"])
-    counts, dropped = support.frame, 0
-    while (loose := snapshot(counts.where(f"mutual_count < {min_mutual}").select(PAIR))).rows > dropped:
-        lost = _sides(_broken(triangles.frame, loose.frame, hot_sides)).groupBy(PAIR).agg(F.expr("count(*) AS lost"))
-        remaining = F.expr("mutual_count - coalesce(lost, 0) AS mutual_count")
-        counts = support.frame.join(lost, PAIR, "left").select(*PAIR, remaining)
-        dropped = loose.rows
-    return counts.where(f"mutual_count >= {min_mutual}")
-
-
-def _broken(triangles: DataFrame, loose: DataFrame, hot_sides: HotKeys) -> DataFrame:
-    """The triangles that have a loose side."""
-    marked = loose.selectExpr(*PAIR, "true")
+    whole = triangles.frame
+    while support.metrics["loose"]:
+        spent = triangles, support
+        triangles = snapshot(_mark_broken(whole, support.frame.where(is_loose), support.metrics["loose"], hot_sides))
+        lost = _sides(triangles.frame.where("broken")).groupBy(PAIR).agg(F.expr("count(*) AS lost"))
+        remaining = support.frame.where(f"NOT {is_loose}").join(lost, PAIR, "left")
+        counts = remaining.selectExpr(*PAIR, "mutual_count - coalesce(lost, 0) AS mutual_count")
+        support = snapshot(counts.where("mutual_count > 0"), loose=f"count_if({is_loose})")
+        whole = triangles.frame.where("NOT broken").drop("broken")
+        for table in spent:
+            table.release()
+    return support.frame
+
+
+def _mark_broken(triangles: DataFrame, loose: DataFrame, loose_count: int, hot_sides: HotKeys) -> DataFrame:
+    """Add ``broken``: whether a triangle has a loose side."""
+    marked, joined = loose.selectExpr(*PAIR, "true"), triangles
     for index, side in enumerate(TRIANGLE_SIDES):
-        triangles = hot_sides.join(triangles, marked.toDF(*side, f"loose_{index}"), side, "left")
-    return triangles.where("loose_0 OR loose_1 OR loose_2")
+        joined = hot_sides.join(joined, marked.toDF(*side, f"loose_{index}"), side, "left", other_rows=loose_count)
+    return joined.selectExpr(*triangles.columns, "coalesce(loose_0, loose_1, loose_2, false) AS broken")

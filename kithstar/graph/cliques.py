@@ -5,8 +5,10 @@ friends (Eppstein et al., "Listing All Maximal Cliques in Sparse Graphs in Near-
 later friends than the square root of twice the friendships, so a hub's list never reaches one task.
 """
 
+import itertools
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,19 @@ from kithstar.sources.scratch import materialize
 
 ship_by_value(__name__)
 
+GROUPS_PER_BATCH = 10_000
+
 
 def maximal_friend_groups(network: Network, min_size: int = 8) -> DataFrame:
     """``members`` (ascending) and ``member_count`` of every maximal group with at least ``min_size`` members."""
     if min_size < 2:
         raise ValueError(f"min_size must be at least 2, not {min_size}")
-    neighbourhoods = _later_neighbourhoods(network.embedded(min_size - 2), min_size - 1)
-    cliques = F.udf(_cliques_among, "array<array<bigint>>", useArrow=True)("friends", "links", F.lit(min_size - 1))
-    found = materialize(neighbourhoods.select("root", F.explode(cliques).alias("others")))
+    neighbourhoods = materialize(_later_neighbourhoods(network.embedded(min_size - 2), min_size - 1))
+    all_know_each_other = F.expr("2L * size(flatten(links)) = size(friends) * (size(friends) - 1L)")
+    searched = neighbourhoods.where(~all_know_each_other).mapInArrow(
+        lambda batches: _search(batches, min_size - 1), "root BIGINT, others ARRAY<BIGINT>"
+    )
+    found = materialize(searched.union(neighbourhoods.where(all_know_each_other).select("root", "friends")))
     # A group that an earlier user could join shows up again as the other members of that user's group.
     groups = found.selectExpr("sort_array(array_append(others, root)) AS members")
     maximal = groups.join(found.selectExpr("sort_array(others) AS members"), "members", "anti")
@@ -49,7 +56,19 @@ def _later_neighbourhoods(network: Network, min_friends: int) -> DataFrame:
     )
 
 
-def _cliques_among(friends: list[int], links: list[list[int]], min_size: int) -> list[list[int]]:
+def _search(batches: Iterator[pa.RecordBatch], min_size: int) -> Iterator[pa.RecordBatch]:
+    """``root, others`` for the maximal cliques of every neighbourhood, in batches of bounded size."""
+    neighbourhoods = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    found = (
+        {"root": root.as_py(), "others": clique}
+        for root, friends, links in neighbourhoods
+        for clique in _cliques_among(friends.as_py(), links.as_py(), min_size)
+    )
+    while groups := list(itertools.islice(found, GROUPS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(groups)
+
+
+def _cliques_among(friends: list[int], links: list[list[int]], min_size: int) -> Iterator[list[int]]:
     """The maximal cliques of one neighbourhood: Bron-Kerbosch with a pivot, on bit sets."""
     index = {friend: position for position, friend in enumerate(friends)}
     knows = [0] * len(friends)
@@ -58,7 +77,7 @@ def _cliques_among(friends: list[int], links: list[list[int]], min_size: int) ->
             knows[position] |= 1 << index[friend]
             knows[index[friend]] |= 1 << position
 
-    found, pending = [], [(0, (1 << len(friends)) - 1, 0)]
+    pending = [(0, (1 << len(friends)) - 1, 0)]
     while pending:
         chosen, untried, tried = pending.pop()
         if (chosen | untried).bit_count() < min_size:
@@ -67,13 +86,12 @@ def _cliques_among(friends: list[int], links: list[list[int]], min_size: int) ->
         if all(known[position] == untried.bit_count() - 1 for position in _bits(untried)):
             # The rest all know each other, so they join at once, unless somebody tried before could join too.
             if untried.bit_count() not in known.values():
-                found.append([friends[position] for position in _bits(chosen | untried)])
+                yield [friends[position] for position in _bits(chosen | untried)]
             continue
         for position in _bits(untried & ~knows[max(known, key=known.get)]):
             member = 1 << position
             pending.append((chosen | member, untried & knows[position], tried & knows[position]))
             untried, tried = untried ^ member, tried | member
-    return found
 
 
 def _bits(mask: int) -> Iterator[int]:

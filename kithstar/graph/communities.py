@@ -1,5 +1,8 @@
 """Two ways to divide the network into communities: weighted label votes, and modularity optimisation."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +15,8 @@ from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 COMMUNITY_COLUMNS = ("user_id", "community_id", "community_size")
 
-SWEEPS_PER_LEVEL = 4
-FINAL_SWEEPS = 6
-
-# Sweeps end early once the nodes that want to move hold no more than this share of all friendships.
-SETTLED_SHARE = 0.02
-
-# Merging stops after a level that raises modularity by less than this share.
-MIN_RELATIVE_GAIN = 0.02
+# Simultaneous moves can undo each other for ever. So many sweeps in a row without progress show that they do.
+STALLED_SWEEPS = 3
 
 
 def label_communities(network: Network, votes: int = 10) -> DataFrame:
@@ -48,25 +45,26 @@ def label_communities(network: Network, votes: int = 10) -> DataFrame:
     return sized.select("user_id", "label", "count").toDF(*COMMUNITY_COLUMNS)
 
 
-def modularity_communities(network: Network, seed: int = 0) -> DataFrame:
+def modularity_communities(network: Network, seed: int = 0, tolerance: float = 0.002) -> DataFrame:
     """Connected communities of high modularity, each named after its smallest id.
 
     This is a parallel form of the Louvain method (Blondel et al., "Fast unfolding of communities in large networks",
-    2008): a few sweeps of single moves, then the groups become the nodes of the next level. At the end single users
-    may move again, which repairs what simultaneous moves got wrong early on.
+    2008): sweeps of single moves, then the groups become the nodes of the next level. At the end single users
+    may move again, which repairs what simultaneous moves got wrong early on. Sweeps and levels go on until they
+    converge, which is when they cannot raise modularity by more than ``tolerance``.
     """
     users = level = _Level.of_users(network)
     groupings: list[Snapshot] = []
     while True:
-        groups = level.improve(level.nodes.selectExpr("*", "node AS group"), SWEEPS_PER_LEVEL, seed + len(groupings))
+        groups = level.improve(level.nodes.selectExpr("*", "node AS group"), tolerance, seed + len(groupings))
         merged = level.merge(groups)
         gain = merged.modularity - level.modularity
         if gain > 0 or not groupings:
             groupings.append(groups)
-        if gain <= MIN_RELATIVE_GAIN * abs(merged.modularity):
+        if gain <= tolerance:
             break
         level = merged
-    refined = users.improve(users.nodes.join(flatten_levels(groupings), "node"), FINAL_SWEEPS, seed)
+    refined = users.improve(users.nodes.join(flatten_levels(groupings), "node"), tolerance, seed)
     return _connected_parts(network, refined.frame.selectExpr("node AS user_id", "group"))
 
 
@@ -89,16 +87,18 @@ class _Level:
         loops = network.degrees.selectExpr("user_id", "user_id", "friend_count", "0L")
         return cls(edges.union(loops), max(1, 2 * network.friendship_count))
 
-    def improve(self, start: DataFrame, sweeps: int, seed: int) -> Snapshot:
-        """Move nodes between the groups in ``node, degree, group`` until few want to, or ``sweeps`` are used up."""
-        groups = snapshot(start)
-        for sweep in range(sweeps):
+    def improve(self, start: DataFrame, tolerance: float, seed: int) -> Snapshot:
+        """Move nodes between the groups in ``node, degree, group`` until that no longer pays."""
+        groups, best, best_sweep = snapshot(start), -math.inf, 0
+        sums = {name: f"coalesce(sum({name}), 0) / {self.total_weight}" for name in ("standing", "regret")}
+        for sweep in itertools.count():
             previous = groups
-            groups = snapshot(self._sweep(previous, f"{seed}, {sweep}"), restless="coalesce(sum(restless_degree), 0)")
+            groups = snapshot(self._sweep(previous, f"{seed}, {sweep}"), **sums)
             previous.release()
-            if groups.metrics["restless"] <= SETTLED_SHARE * self.total_weight:
-                break
-        return groups
+            if groups.metrics["standing"] > best + tolerance:
+                best, best_sweep = groups.metrics["standing"], sweep
+            if groups.metrics["regret"] <= tolerance or sweep - best_sweep >= STALLED_SWEEPS:
+                return groups
 
     def merge(self, groups: Snapshot) -> "_Level":
         """The graph whose nodes are the groups."""
@@ -110,7 +110,8 @@ class _Level:
     def _sweep(self, groups: Snapshot, seeds: str) -> DataFrame:
         """Let all nodes at once move to the neighbouring group where they add most to modularity.
 
-        The groups are ranked at random and moves only go down that ranking, so two nodes never swap places.
+        The groups are ranked at random and moves only go down that ranking, so two nodes never swap places. Summed
+        over the nodes, ``standing`` is modularity but for a constant, and ``regret`` what the wanted moves would add.
         """
         gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {self.total_weight})"
         neighbours = _with_volumes(groups).withColumnRenamed("node", "neighbour")
@@ -122,12 +123,15 @@ class _Level:
             .agg(
                 F.expr(f"max_by(group, struct({gain}, is_own, xxhash64(node, group, {seeds}))) AS best"),
                 F.expr("max(if(is_own, group, NULL)) AS own"),
+                F.expr(f"max({gain}) AS best_gain"),
+                F.expr(f"max(if(is_own, {gain}, NULL)) AS standing"),
             )
             .selectExpr(
                 "node",
                 "degree",
                 f"if(xxhash64(best, {seeds}) < xxhash64(own, {seeds}), best, own) AS group",
-                "if(best = own, 0, degree) AS restless_degree",
+                "standing",
+                "2 * (best_gain - standing) AS regret",
             )
         )
 

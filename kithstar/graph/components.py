@@ -22,13 +22,16 @@ ship_by_value(__name__)
 # Bounds a task's memory; a larger partition is worked through in several shares.
 EDGES_PER_SHARE = 2_000_000
 
+# The more edges a task sees, the more it contracts, so a graph that has shrunk is held in fewer partitions.
+MIN_EDGES_PER_TASK = 200_000
+
 LEVELS_PER_PLAN = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, size`` for every id in the two columns of ``edges``; a component is named after its least id.
 
-    An id that has only null or itself as a neighbour is a component alone.
+    An id that has only null or itself as a neighbour is a component alone. Ids may be structs.
     """
     first, second = edges.columns
     graph = edges.selectExpr(f"least({first}, {second}) AS node", f"greatest({first}, {second}) AS neighbour").dropna()
@@ -40,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = snapshot(_contract(graph, levels[-1].frame, hubs))
         if previous is not None:
             previous.release()
-        graph, previous = contracted.frame, contracted
+        graph, previous = contracted.frame.coalesce(1 + contracted.rows // MIN_EDGES_PER_TASK), contracted
     return _name_groups(flatten_levels(levels))
 
 
@@ -69,7 +72,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _leaders(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Each node of ``node, neighbour`` and their two hashes, with the lowest-hashed node that these edges tie it to."""
     nodes, neighbours, node_hashes, neighbour_hashes = ([batch[column] for batch in edges] for column in range(4))
-    ends = pa.concat_arrays(nodes + neighbours).dictionary_encode()
+    ends = _dictionary_encode(pa.concat_arrays(nodes + neighbours))
     hashes = np.empty(len(ends.dictionary), np.int64)
     hashes[ends.indices] = pa.concat_arrays(node_hashes + neighbour_hashes)
     by_hash = np.argsort(hashes)
@@ -84,6 +87,17 @@ def _leaders(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": ids, "leader": ids.take(leaders)})
 
 
+def _dictionary_encode(ids: pa.Array) -> pa.DictionaryArray:
+    """Arrow's own encoding, extended to ids that are structs."""
+    if not pa.types.is_struct(ids.type):
+        return ids.dictionary_encode()
+    numbers = np.zeros(len(ids), np.int64)
+    for field in ids.flatten():
+        combined = numbers << 32 | field.dictionary_encode().indices.to_numpy()
+        _, firsts, numbers = np.unique(combined, return_index=True, return_inverse=True)
+    return pa.DictionaryArray.from_arrays(numbers, ids.take(firsts))
+
+
 def _contract(graph: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges between different groups."""
     from_group = hubs.join(graph, groups, "node")

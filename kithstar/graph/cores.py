@@ -2,14 +2,15 @@
 
 A user's estimate is the largest k such that k of their friends have an estimate of at least k. It starts at the friend
 count and only falls. Each user keeps a tally of how many friends reach each level, and only a user whose estimate
-fell writes to their friends, so late passes shuffle few messages.
+fell writes to their friends, so late passes shuffle few messages. A chain of any length passes an estimate on in one
+step, but never one above 2.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
-from kithstar.graph.tails import find_tails
+from kithstar.graph.skeleton import Skeleton
 from kithstar.operators.skew import counted_join
 from kithstar.settings import HOT_KEY_ROWS
 from kithstar.sources.scratch import snapshot
@@ -20,19 +21,21 @@ def core_numbers(network: Network, users: DataFrame) -> DataFrame:
 
     The core number is the largest k for which the user is in a set where everyone has k friends inside the set.
     """
-    # Users on a tail would only learn their core number of 1 one after the other.
-    first = f"int(if(tail IS NULL, least(friend_count, {_highest_possible_core(network)}), 1))"
-    start = network.degrees.join(find_tails(network), "user_id", "left").selectExpr(
+    skeleton, first = Skeleton.of(network), f"int(least(friend_count, {_highest_possible_core(network)}))"
+    start = skeleton.junctions.selectExpr(
         "*", f"array_repeat(0L, {first}) AS tally", f"{first} AS estimate", "0 AS announced"
     )
     pending = "coalesce(sum(if(estimate = announced, 0, friend_count)), 0)"
     state = snapshot(start, messages=pending)
     while state.metrics["messages"]:
         previous = state
-        state = snapshot(_revise(network, previous.frame, previous.metrics["messages"]), messages=pending)
+        state = snapshot(_revise(skeleton, previous.frame, previous.metrics["messages"]), messages=pending)
         previous.release()
     cores = state.frame.selectExpr("user_id", "friend_count", "bigint(estimate) AS core_number")
-    return users.select("user_id").join(cores, "user_id", "left").fillna(0, ["friend_count", "core_number"])
+    ends = network.hubs.join(skeleton.exits, cores.selectExpr("user_id AS anchor", "core_number"), "anchor")
+    on_chains = ends.groupBy("user_id").agg(F.lit(2), F.expr("least(2, min(core_number))"))
+    everyone = cores.union(on_chains)
+    return users.select("user_id").join(everyone, "user_id", "left").fillna(0, ["friend_count", "core_number"])
 
 
 def _highest_possible_core(network: Network) -> int:
@@ -42,10 +45,11 @@ def _highest_possible_core(network: Network) -> int:
     return levels.selectExpr("coalesce(max(level), 0)").first()[0]
 
 
-def _revise(network: Network, estimates: DataFrame, messages: int) -> DataFrame:
+def _revise(skeleton: Skeleton, estimates: DataFrame, messages: int) -> DataFrame:
     """Announce the changed estimates, and cut each tally back to the levels that still have enough support."""
     changed = estimates.where("estimate <> announced").select("user_id", "estimate", "announced")
-    sent = network.to_friends(changed, row_count=messages)
+    levels = [f"if(chain IS NULL, {name}, least({name}, 2)) AS {name}" for name in ("estimate", "announced")]
+    sent = skeleton.follow(changed, row_count=messages).selectExpr("friend_id", *levels)
     if messages <= HOT_KEY_ROWS.get(estimates.sparkSession):
         # Nobody can be swamped, so one shuffle serves both groupings.
         sent = sent.repartition("friend_id")

@@ -1,135 +1,199 @@
-"""Degrees of separation, and the users whom the shortest chains run through."""
+"""Degrees of separation, and the users whom the shortest chains run through.
+
+Hubs are *landmarks*: one search from each serves all pairs, and the search between a pair then only looks for a way
+around them. Landmarks are numbered from the largest, and a way belongs to the first one that it passes.
+"""
+
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.components import connected_components
 from kithstar.graph.network import Network
-from kithstar.graph.searches import distances_from, lottery_ticket, meet_in_the_middle
-from kithstar.graph.tails import find_tails
+from kithstar.graph.searches import lottery_ticket, meet_in_the_middle, spread
+from kithstar.graph.skeleton import Skeleton
 from kithstar.operators.links import PAIR, pair_members, requested_pairs
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.ranking import with_position
 from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.settings import HUB_SIZE
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import Snapshot, combine, materialize, snapshot
 
-# Each landmark costs one search of the whole network. Smaller hubs are searched through like anybody else.
-MAX_LANDMARKS = 8
+# So many landmarks are searched from together, which bounds the state to as many labels per user.
+LANDMARKS_AT_ONCE = 8
 
 
 def hops_from_user(network: Network, source: int | None = None) -> DataFrame:
     """``user_id, hops, via_id`` for everyone connected to ``source``, by default the user with the most friends."""
     if source is None:
-        start = _most_popular(network, 1)
+        start = network.degrees.orderBy(F.desc("friend_count"), "user_id").limit(1)
     else:
         start = network.links.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("user_id"))
-    tails = find_tails(network, keep=start)
-    reached = distances_from(network, start, avoid=tails).drop("source_id")
-    on_tails = network.hubs.join(tails, reached.selectExpr("user_id AS anchor", "hops"), "anchor")
-    return reached.union(on_tails.selectExpr("user_id", "hops + depth", "inward"))
+    skeleton = Skeleton.of(network, keep=start)
+    reached = spread(skeleton, start.selectExpr("0 AS source", "user_id")).frame.select("user_id", "hops", "via_id")
+    on_chains = (
+        network.hubs.join(skeleton.exits, reached.selectExpr("user_id AS anchor", "hops"), "anchor")
+        .groupBy("user_id")
+        .agg(F.expr("min(struct(hops + abs(place - anchor_place), inward)) AS nearest"))
+    )
+    return reached.union(on_chains.select("user_id", "nearest.*"))
 
 
 def requested_pair_distance(network: Network, requests: DataFrame) -> DataFrame:
     """``request_id, hops`` for every request: exact, 0 for equal ids, and null if no chain exists."""
-    asked, tails = requested_pairs(requests), find_tails(network)
-    distinct_pairs = asked.groupBy(PAIR).agg(F.expr("min(request_id) AS search"))
-    pairs = materialize(_with_anchors(distinct_pairs, tails, HotKeys.of(pair_members(asked), "user_id")))
-    hops = "if(user_a = user_b OR same_tail, abs(depth_a - depth_b), depth_a + hops + depth_b)"
-    between_anchors = _distances(network, _searches(pairs), tails)
-    answers = pairs.join(between_anchors, "search", "left").selectExpr(*PAIR, f"{hops} AS hops")
-    incomplete = requests.where("user1 IS NULL OR user2 IS NULL").selectExpr("request_id", "NULL")
-    return salted_join(asked, answers, PAIR).select("request_id", "hops").union(incomplete)
+    asked = requested_pairs(requests)
+    pairs = asked.where("user_a <> user_b").select(PAIR).distinct()
+    numbered = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
+    routes = _Routes(Skeleton.of(network), numbered, HotKeys.of(pair_members(asked), "user_id"))
+    answers = routes.ways(trace=False).groupBy(PAIR).agg(F.expr("min(hops) AS hops"))
+    answered = salted_join(asked, answers, PAIR, "left").selectExpr("request_id", "if(user_a = user_b, 0, hops) AS hops")
+    return answered.union(requests.where("user1 IS NULL OR user2 IS NULL").selectExpr("request_id", "NULL"))
+
+
+def betweenness_samples(users: int, error: float, relative_error: float, failure_chance: float) -> int:
+    """How many pairs put every user within ``error`` plus ``relative_error`` of their score, but for that chance.
+
+    By Bernstein's inequality a score ``b`` is missed by ``d`` with a chance below ``2 exp(-n d² / (2b + 2d/3))``. For
+    ``d = error + relative_error * b`` that exponent is at least ``n * rate``, whatever ``b`` is.
+    """
+    if min(error, relative_error, failure_chance) <= 0:
+        raise ValueError("error, relative_error and failure_chance must be positive")
+    rate = 2 * error * (users - 2) / users * relative_error / (1 + relative_error / 3) ** 2
+    return math.ceil(math.log(2 * users / failure_chance) / rate)
 
 
-def estimate_betweenness(network: Network, samples: int = 10_000, seed: int = 0) -> DataFrame:
+def estimate_betweenness(
+    network: Network, error: float = 0.005, relative_error: float = 0.1, failure_chance: float = 0.05, seed: int = 0
+) -> DataFrame:
     """``user_id, betweenness``: the estimated share of the shortest chains between other users that pass through one.
 
-    One shortest chain is drawn for each of ``samples`` random pairs (Riondato and Kornaropoulos, "Fast approximation of
-    betweenness centrality through sampling", 2014). A score b has a standard error of about sqrt(b / samples) in a
-    network of any size, and a user on no shortest chain always gets 0.
+    One shortest chain is drawn for each of :func:`betweenness_samples` random pairs (Riondato and Kornaropoulos, "Fast
+    approximation of betweenness centrality through sampling", 2014). A user on no shortest chain always gets 0.
     """
     user_count = network.user_count
     if user_count < 3:
         return network.degrees.selectExpr("user_id", "0D AS betweenness")
-    tails = find_tails(network)
-    pairs = materialize(_with_anchors(_random_pairs(network, samples, seed), tails, HotKeys()))
-    connected = materialize(_draw_chains(network, pairs, tails))
-    between_anchors = connected.selectExpr("explode(array_except(chain, array(user_a, user_b))) AS user_id")
-    crossings = between_anchors.union(_passed_on_tails(connected, tails))
-    scored = network.degrees.join(crossings.groupBy("user_id").count(), "user_id", "left")
+    samples = betweenness_samples(user_count, error, relative_error, failure_chance)
+    skeleton = Skeleton.of(network)
+    routes = _Routes(skeleton, _random_pairs(network, samples, seed), HotKeys())
+    ways = routes.ways(trace=True).groupBy("pair").agg(F.expr("min_by(struct(*), struct(hops, ticket)) AS way"))
+    drawn = materialize(ways.select("way.*"))
+
+    # A mark is a junction, or the chain of that name, which is then crossed from end to end.
+    marks = drawn.selectExpr("explode(trail) AS mark", "1D AS crossings")
+    for side in "ab":
+        marks = marks.union(drawn.where(f"user_{side} = anchor_{side}").selectExpr(f"user_{side}", "-1D"))
+    if through_landmarks := routes.crossings_to_landmarks(drawn):
+        marks = marks.union(combine(through_landmarks).selectExpr("explode(array(user_id, chain))", "crossings").dropna())
+    totals = materialize(marks.groupBy("mark").agg(F.expr("round(sum(crossings), 6) AS crossings")))
+
+    on_chains = skeleton.exits.where("anchor_place = 0").select("user_id", "chain", "place")
+    stretches = drawn.selectExpr(
+        "stack(2, chain_a, place_a, anchor_place_a, chain_b, place_b, anchor_place_b) AS (chain, outer, inner)"
+    )
+    passed = on_chains.join(stretches.dropna(), "chain").where("place > least(outer, inner) AND place < greatest(outer, inner)")
+    marked = skeleton.junctions.selectExpr("user_id", "user_id AS mark").union(on_chains.drop("place"))
+    crossings = salted_join(marked, totals, "mark", "left").select("user_id", "crossings").union(passed.selectExpr("user_id", "1D"))
     # The sample includes the pairs that a user is part of, which their score leaves out.
     per_chain = user_count / (user_count - 2) / samples
-    return scored.selectExpr("user_id", f"least(1D, coalesce(count, 0) * {per_chain!r}D) AS betweenness")
-
-
-def _most_popular(network: Network, count: int) -> DataFrame:
-    return network.degrees.orderBy(F.desc("friend_count"), "user_id").limit(count)
-
-
-def _with_anchors(pairs: DataFrame, tails: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add each member's tail, anchor and depth. A user who is not on a tail is their own anchor."""
-    placed = join_both_members(pairs, tails.drop("inward"), "left", hot).fillna(0, ["depth_a", "depth_b"])
-    anchors = {f"anchor_{side}": F.coalesce(f"anchor_{side}", f"user_{side}") for side in "ab"}
-    return placed.withColumns({**anchors, "same_tail": F.expr("(tail_a = tail_b) IS TRUE")})
-
-
-def _searches(pairs: DataFrame) -> DataFrame:
-    return pairs.where("NOT same_tail").selectExpr(
-        "search", "anchor_a AS user_a", "anchor_b AS user_b", "bigint(NULL) AS bound"
-    )
-
-
-def _distances(network: Network, searches: DataFrame, tails: DataFrame) -> DataFrame:
-    """``search, hops`` for the searches whose ends are in one component.
-
-    The largest hubs are *landmarks*: one search from each gives the best chain through them, and the search between a
-    pair then only looks for a shorter one around them.
-    """
-    in_demand = HotKeys.of(pair_members(searches), "user_id")
-    components = connected_components(network.friendships).selectExpr("node AS user_id", "component")
-    connected = join_both_members(searches, components, "inner", in_demand).where("component_a = component_b")
-    hub_size = max(2, HUB_SIZE.get(searches.sparkSession))
-    landmarks = snapshot(_most_popular(network, MAX_LANDMARKS).where(f"friend_count > {hub_size}").select("user_id"))
-    if landmarks.rows:
-        connected = _with_bounds(connected, distances_from(network, landmarks.frame, avoid=tails), in_demand)
-    bounded = materialize(connected.select(searches.columns))
-    meetings = meet_in_the_middle(network, bounded, avoid=landmarks.frame.union(tails.select("user_id")))
-    chains = meetings.selectExpr("search", "hops_a + hops_b AS hops").union(bounded.select("search", "bound"))
-    return chains.groupBy("search").agg(F.expr("min(hops) AS hops"))
-
-
-def _with_bounds(searches: DataFrame, from_landmarks: DataFrame, hot: HotKeys) -> DataFrame:
-    """Set ``bound`` to the length of the shortest chain through a landmark, if there is one."""
-    by_landmark = F.expr("map_from_entries(collect_list(struct(source_id, hops))) AS hops")
-    through = F.expr("array_min(map_values(map_zip_with(hops_a, hops_b, (landmark, there, back) -> there + back)))")
-    to_landmarks = from_landmarks.groupBy("user_id").agg(by_landmark)
-    return join_both_members(searches, to_landmarks, "left", hot).withColumn("bound", through)
+    return crossings.groupBy("user_id").agg(F.expr(f"least(1D, coalesce(sum(crossings), 0) * {per_chain!r}D) AS betweenness"))
+
+
+class _Routes:
+    """The searches for some ``pair, user_a, user_b``: one for each choice of the exits of members on a chain."""
+
+    def __init__(self, skeleton: Skeleton, pairs: DataFrame, in_demand: HotKeys) -> None:
+        network, self.skeleton = skeleton.network, skeleton
+        placed = join_both_members(pairs, skeleton.exits.drop("inward"), "left", in_demand)
+        anchors = {f"anchor_{side}": F.coalesce(f"anchor_{side}", f"user_{side}") for side in "ab"}
+        search = "4 * pair + if(anchor_place_a > 0, 2, 0) + if(anchor_place_b > 0, 1, 0)"
+        self.routes = snapshot(placed.withColumns({**anchors, "search": F.expr(search)}))
+        # A search from a hub reads every link, which is too much if all pairs together would read less of its list.
+        worthwhile = 2 * network.friendship_count // max(1, self.routes.rows)
+        hubs = network.degrees.where(f"friend_count > {max(2, HUB_SIZE.get(pairs.sparkSession), worthwhile)}")
+        numbered = with_position(hubs, [F.desc("friend_count"), "user_id"])
+        self.landmarks = snapshot(numbered.selectExpr("position AS source", "user_id"))
+        self._latest: tuple[int, Snapshot] | None = None
+
+    def ways(self, trace: bool) -> DataFrame:
+        """The routes with ``hops, ticket, trail, source``, among them each connected pair's shortest ways.
+
+        A way leads through the landmark ``source``, or along ``trail``, or with neither stays on the pair's own chain.
+        """
+        searches = self.routes.frame.selectExpr("search", "anchor_a AS user_a", "anchor_b AS user_b")
+        in_demand = HotKeys.of(pair_members(searches), "user_id", row_count=2 * self.routes.rows)
+        components = connected_components(self.skeleton.network.friendships).selectExpr("node AS user_id", "component")
+        connected = join_both_members(searches, components, "inner", in_demand).where("component_a = component_b")
+        found = searches.limit(0).selectExpr("search", "0L AS source", "0L AS hops", "0D AS ticket")
+        if self.landmarks.rows:
+            found = combine([snapshot(_through(searches, labels, in_demand)) for labels in self._from_landmarks()])
+        bounds = found.groupBy("search").agg(F.expr("min(hops) AS bound"))
+        bounded = materialize(connected.select(searches.columns).join(bounds, "search", "left"))
+        around = meet_in_the_middle(self.skeleton, bounded, self.landmarks.frame, trace)
+
+        to_anchors = "coalesce(abs(place_a - anchor_place_a), 0) + coalesce(abs(place_b - anchor_place_b), 0)"
+        by_anchors = self.routes.frame.join(found.unionByName(around, allowMissingColumns=True), "search")
+        direct = self.routes.frame.where("chain_a = chain_b AND anchor_place_a + anchor_place_b = 0").withColumns(
+            {
+                "hops": F.expr("abs(place_a - place_b)"),
+                "ticket": F.expr(lottery_ticket("1", "pair")),
+                "anchor_place_a": F.col("place_b"),
+                "anchor_place_b": F.col("place_b"),
+            }
+        )
+        return by_anchors.withColumn("hops", F.expr(f"hops + {to_anchors}")).unionByName(direct, allowMissingColumns=True)
+
+    def crossings_to_landmarks(self, ways: DataFrame) -> list[Snapshot]:
+        """Tables of ``user_id, chain, crossings``: each way's share of the junctions and chains up to its landmark.
+
+        The ways flow back together, dividing by the numbers of shortest paths, so no list is read once per pair.
+        """
+        ends = ways.selectExpr("source", "explode(array(anchor_a, anchor_b)) AS user_id", "bigint(NULL) AS chain")
+        flows, hubs = [], self.skeleton.network.hubs
+        for labels in self._from_landmarks(backwards=True):
+            arrivals = hubs.join(ends, labels, ["user_id", "source"]).withColumn("flow", F.lit(1.0))
+            while True:
+                merged = arrivals.groupBy("source", "user_id", "hops", "paths", "chain").agg(F.expr("sum(flow) AS flow"))
+                # Both halves of a way end at the landmark, which it crosses once.
+                flows.append(snapshot(merged.selectExpr("*", "if(hops = 0, flow / 2, flow) AS crossings"), left="count_if(hops > 0)"))
+                if not flows[-1].metrics["left"]:
+                    break
+                moving = flows[-1].frame.where("hops > 0").groupBy("source", "user_id", "hops").agg(F.expr("sum(flow / paths) AS per_path"))
+                steps = self.skeleton.follow(moving, flows[-1].rows).selectExpr(
+                    "source", "friend_id AS user_id", "hops - length AS hops", "chain", "per_path"
+                )
+                arrivals = hubs.join(steps, labels, ["user_id", "source", "hops"]).withColumn("flow", F.expr("per_path * paths"))
+        return flows
+
+    def _from_landmarks(self, backwards: bool = False) -> Iterator[DataFrame]:
+        """The labels of each group of landmarks. Only the latest group's are kept."""
+        for first in sorted(range(0, self.landmarks.rows, LANDMARKS_AT_ONCE), reverse=backwards):
+            if not self._latest or self._latest[0] != first:
+                if self._latest:
+                    self._latest[1].release()
+                group = self.landmarks.frame.where(F.col("source").between(first, first + LANDMARKS_AT_ONCE - 1))
+                self._latest = first, spread(self.skeleton, group, self.landmarks)
+            yield self._latest[1].frame.select("source", "user_id", "hops", "paths")
+
+
+def _through(searches: DataFrame, labels: DataFrame, in_demand: HotKeys) -> DataFrame:
+    """``search, source, hops, ticket`` of each search's best way through one of the landmarks in ``labels``."""
+    from_a = in_demand.join(searches, labels.toDF("source", "user_a", "hops_a", "paths_a"), "user_a")
+    ways = in_demand.join(from_a, labels.toDF("source", "user_b", "hops_b", "paths_b"), ["user_b", "source"])
+    ticket = lottery_ticket("paths_a * paths_b", "search", "source", "'landmark'")
+    best = ways.groupBy("search").agg(F.expr(f"min(struct(hops_a + hops_b AS hops, {ticket} AS ticket, source)) AS best"))
+    return best.select("search", "best.source", "best.hops", "best.ticket")
 
 
 def _random_pairs(network: Network, count: int, seed: int) -> DataFrame:
-    """``search, user_a, user_b`` for uniformly drawn pairs of different users."""
+    """``pair, user_a, user_b`` for uniformly drawn pairs of different users."""
     users = with_position(network.degrees.select("user_id"), ["user_id"])
     size = network.user_count
     first, distance = f"pmod(xxhash64(id, {seed}, 'a'), {size})", f"1 + pmod(xxhash64(id, {seed}, 'b'), {size - 1})"
     draws = users.sparkSession.range(count).selectExpr(
-        "id AS search", f"explode(array({first}, ({first} + {distance}) % {size})) AS position"
+        "id AS pair", f"explode(array({first}, ({first} + {distance}) % {size})) AS position"
     )
-    drawn = draws.join(users, "position").groupBy("search")
+    drawn = draws.join(users, "position").groupBy("pair")
     return drawn.agg(F.expr("min(user_id) AS user_a"), F.expr("max(user_id) AS user_b"))
-
-
-def _draw_chains(network: Network, pairs: DataFrame, tails: DataFrame) -> DataFrame:
-    """The connected pairs, each with the users on one random shortest ``chain`` between its anchors if it needs one."""
-    # Every shortest chain crosses each level of end a once, so the meetings on one level share the chains out.
-    draw = f"struct(hops_a + hops_b, hops_a, {lottery_ticket('paths_a * paths_b', 'search', 'user_id')})"
-    meetings = meet_in_the_middle(network, _searches(pairs), avoid=tails, trace=True)
-    chains = meetings.groupBy("search").agg(F.expr(f"min_by(trail_a || array(user_id) || trail_b, {draw}) AS chain"))
-    return pairs.join(chains, "search", "left").where("same_tail OR chain IS NOT NULL")
-
-
-def _passed_on_tails(pairs: DataFrame, tails: DataFrame) -> DataFrame:
-    """The ``user_id`` values between each member and their anchor, or between two members of the same tail."""
-    from_a, from_b = "tail_a, depth_a, if(same_tail, depth_b, 0)", "tail_b, depth_b, if(same_tail, depth_a, 0)"
-    stretches = pairs.selectExpr(f"stack(2, {from_a}, {from_b}) AS (tail, outer_depth, inner_depth)")
-    return tails.join(stretches, "tail").where("inner_depth < depth AND depth < outer_depth").select("user_id")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.functions.text import ascii_lower
+from kithstar.graph.components import connected_components
 from kithstar.graph.network import Network
-from kithstar.operators.links import PAIR, pair_members
+from kithstar.operators.links import LINK, PAIR, pair_members
 from kithstar.operators.overlaps import leading_overlaps
 from kithstar.operators.profiles import join_both_members, profile_ages
 from kithstar.operators.ranking import top_k_per_group
 from kithstar.operators.similarity import similar_sets
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 
 def friend_suggestions(network: Network, k: int = 10) -> DataFrame:
@@ -99,11 +100,24 @@ def state_friendship_matrix(network: Network, profiles: DataFrame, as_of: date |
     )
 
 
-def duplicate_profiles(network: Network, profiles: DataFrame) -> DataFrame:
-    """Accounts with the birth date, name and street of a smaller id, up to case and spaces, and the friends they share.
+def personal_circles(network: Network) -> DataFrame:
+    """``user_id, friend_id, circle_id, circle_size``: each user's friends, sorted into the groups that they form.
 
-    Each account is compared with its group's smallest id only.
+    Two friends are in one circle if friendships among the user's friends connect them; a circle is named by its least
+    id. Every triangle gives one such friendship to each corner, and one search for components serves all users.
     """
+    corners = network.lists.shared(network.friendships, *PAIR).selectExpr(*PAIR, "explode(shared) AS user_id")
+    seats = [f"struct(user_id, {member} AS friend_id) AS seat_{member}" for member in PAIR]
+    circles = connected_components(materialize(corners.selectExpr(*seats))).selectExpr(
+        "node.*", "component.friend_id AS circle_id", "size"
+    )
+    return network.links.join(circles, LINK, "left").selectExpr(
+        *LINK, "coalesce(circle_id, friend_id) AS circle_id", "coalesce(size, 1) AS circle_size"
+    )
+
+
+def duplicate_accounts(profiles: DataFrame) -> DataFrame:
+    """``user_id, master_id`` for accounts with the birth date, name and street of a smaller id, up to case and spaces."""
     texts = ["first_name", "last_name", "street"]
     identity = [*texts, "birth_date"]
     cleaned = [F.nullif(ascii_lower(F.replace(name, F.lit(" "))), F.lit("")).alias(name) for name in texts]
@@ -111,6 +125,11 @@ def duplicate_profiles(network: Network, profiles: DataFrame) -> DataFrame:
     groups = accounts.frame.groupBy(identity).agg(F.expr("min(user_id) AS user_a"), F.expr("count(*) AS accounts"))
     common = HotKeys.of(accounts.frame, *identity, row_count=accounts.rows)
     grouped = common.join(accounts.frame, groups.where("accounts > 1"), identity)
-    pairs = snapshot(grouped.where("user_id <> user_a").selectExpr("user_a", "user_id AS user_b"))
+    return grouped.where("user_id <> user_a").selectExpr("user_id", "user_a AS master_id")
+
+
+def duplicate_profiles(network: Network, profiles: DataFrame) -> DataFrame:
+    """The :func:`duplicate_accounts` with the number of friends that each shares with its master account."""
+    pairs = snapshot(duplicate_accounts(profiles).toDF("user_b", "user_a"))
     counts = network.mutual_counts(pairs.frame, HotKeys.of(pairs.frame, "user_a", row_count=pairs.rows))
     return counts.selectExpr("user_b AS user_id", "user_a AS master_id", "mutual_count")

@@ -2,7 +2,8 @@
 
 An *act* is a business, a number of stars and a UTC day. Two reviewers are linked if they share acts at enough
 different businesses, and a ring is a connected component of such links. Only the components are wanted, so the
-members of a large ring are never all compared with each other.
+members of a large ring are never all compared with each other: a large crowd is narrowed down to those who also share
+a second act, then a third, and whoever is left together is linked.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from kithstar.graph.components import connected_components
 from kithstar.operators.ranking import position_within
 from kithstar.operators.reviews import valid_reviews
 from kithstar.operators.rows import with_suffix
-from kithstar.operators.similarity import tiled_join
 from kithstar.operators.skew import HotKeys
 from kithstar.operators.sliced_sets import SlicedSets
 from kithstar.settings import SLICE_SIZE
@@ -22,21 +22,32 @@ from kithstar.sources.scratch import Snapshot, materialize, snapshot
 ACT = ["business_id", "stars", "day"]
 SUSPECTS = ["user_id_a", "user_id_b"]
 
+# All pairs of a crowd up to this size are compared.
+SMALL_CROWD = 16
+
 
 def review_rings(reviews: DataFrame, min_businesses: int = 3) -> DataFrame:
     """``user_id, ring_id, ring_size`` for every reviewer with a link; a ring is named after its smallest id."""
-    block_size = SLICE_SIZE.get(reviews.sparkSession)
+    block_size = min(SMALL_CROWD, SLICE_SIZE.get(reviews.sparkSession))
     acts, crowded = _shared_acts(reviews)
     busy = HotKeys.of(acts.frame, "user_id", row_count=acts.rows)
     act_sets = SlicedSets.of(acts.frame, "user_id", f"struct({', '.join(ACT)})")
-    leads = snapshot(_leading_acts(acts.frame, min_businesses, busy), largest="coalesce(max(crowd), 0)")
+    is_lead = f"position >= {min_businesses - 1}"
+    ranked = snapshot(_rank_acts(acts.frame, busy), large=f"count_if({is_lead} AND crowd > {block_size})")
+    leads = ranked.frame.where(is_lead)
 
-    links = materialize(_confirm(_pairs_within_blocks(leads.frame, block_size), act_sets, min_businesses))
+    links = materialize(_confirm(_pairs_within_blocks(leads, block_size), act_sets, min_businesses))
     rings = connected_components(links).toDF("user_id", "ring_id", "ring_size")
-    if leads.metrics["largest"] <= block_size:
+    if not ranked.metrics["large"]:
         return rings
-    further_links = _confirm(_pairs_across_rings(leads.frame, rings, busy, crowded), act_sets, min_businesses)
-    return connected_components(links.union(further_links)).toDF(*rings.columns)
+    in_large_crowds = busy.join(leads.where(f"crowd > {block_size}"), rings, "user_id", "left")
+    placed = materialize(in_large_crowds.selectExpr(*leads.columns, "coalesce(ring_id, user_id) AS ring_id"))
+    # For someone with more acts than the crowd has members, meeting the crowd is cheaper than combining the acts.
+    prolific = with_suffix(placed.where("position > crowd"), "_b", ACT)
+    suspects = crowded.join(with_suffix(placed, "_a", ACT), prolific, ACT).where("ring_id_a <> ring_id_b")
+    met = _confirm(suspects, act_sets, min_businesses)
+    further = snapshot(met.union(_narrow_down(placed.where("position <= crowd"), ranked.frame, min_businesses, busy)))
+    return connected_components(links.union(further.frame)).toDF(*rings.columns) if further.rows else rings
 
 
 def _shared_acts(reviews: DataFrame) -> tuple[Snapshot, HotKeys]:
@@ -48,17 +59,17 @@ def _shared_acts(reviews: DataFrame) -> tuple[Snapshot, HotKeys]:
     return snapshot(crowded.join(acts, crowds, ACT)), crowded
 
 
-def _leading_acts(acts: DataFrame, min_businesses: int, busy: HotKeys) -> DataFrame:
-    """Drop each reviewer's ``min_businesses - 1`` most crowded businesses.
+def _rank_acts(acts: DataFrame, busy: HotKeys) -> DataFrame:
+    """Add the ``position`` of each act's business among the reviewer's, from the most crowded one.
 
-    Linked reviewers still meet at the least crowded business that they share, and a rush on one or two businesses
-    produces no pairs at all.
+    Linked reviewers meet at the least crowded business that they share, which is not among the first few of either.
+    So a rush on one or two businesses produces no pairs at all.
     """
     peaks = acts.groupBy("business_id").agg(F.expr("max(crowd) AS peak"))
     visits = acts.select("user_id", "business_id").distinct()
     visited = HotKeys.of(acts, "business_id").join(visits, peaks, "business_id")
     ranked = position_within(visited, ["user_id"], [F.desc("peak"), "business_id"], "position", busy)
-    return acts.join(ranked.where(f"position >= {min_businesses - 1}"), ["user_id", "business_id"], "semi")
+    return acts.join(ranked.drop("peak"), ["user_id", "business_id"])
 
 
 def _pairs_within_blocks(leads: DataFrame, block_size: int) -> DataFrame:
@@ -70,17 +81,22 @@ def _pairs_within_blocks(leads: DataFrame, block_size: int) -> DataFrame:
     return with_suffix(dealt, "_a", block).join(with_suffix(dealt, "_b", block), block).where("user_id_a < user_id_b")
 
 
-def _pairs_across_rings(leads: DataFrame, rings: DataFrame, busy: HotKeys, crowded: HotKeys) -> DataFrame:
-    """The pairs in large crowds that the links found so far do not connect."""
-    in_large_crowd = leads.where(f"crowd > {SLICE_SIZE.get(leads.sparkSession)}")
-    placed = materialize(
-        busy.join(in_large_crowd, rings, "user_id", "left").selectExpr(
-            *ACT, "crowd", "user_id", "coalesce(ring_id, user_id) AS ring_id"
+def _narrow_down(leads: DataFrame, acts: DataFrame, min_businesses: int, busy: HotKeys) -> DataFrame:
+    """Links between the rings of reviewers who share a lead and enough acts at ever more crowded businesses."""
+    act = f"struct({', '.join(ACT)})"
+    further_acts = acts.selectExpr("user_id", f"{act} AS act", "position AS next_position")
+    groups = leads.selectExpr(f"array({act}) AS shared", "user_id", "ring_id", "position")
+    for missing in reversed(range(min_businesses)):
+        saved = snapshot(groups)
+        rings = saved.frame.groupBy("shared").agg(F.expr("min(ring_id) AS first"), F.expr("max(ring_id) AS last"))
+        large = HotKeys.of(saved.frame, "shared", row_count=saved.rows)
+        mixed = large.join(saved.frame, rings.where("first <> last"), "shared")
+        groups = (
+            busy.join(further_acts, mixed, "user_id")
+            .where(f"next_position BETWEEN {missing - 1} AND position - 1")
+            .selectExpr("array_append(shared, act) AS shared", "user_id", "ring_id", "next_position AS position")
         )
-    )
-    main_rings = placed.groupBy(*ACT, "ring_id").count().groupBy(ACT).agg(F.expr("max(struct(count, ring_id)) AS main"))
-    outsiders = crowded.join(placed, main_rings, ACT).where("ring_id <> main.ring_id").drop("main")
-    return tiled_join(outsiders, placed, ACT, "crowd", "user_id").where("ring_id_a <> ring_id_b")
+    return mixed.where("first <> ring_id").select("first", "ring_id").distinct()
 
 
 def _confirm(candidates: DataFrame, act_sets: SlicedSets, min_businesses: int) -> DataFrame:

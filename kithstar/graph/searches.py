@@ -1,124 +1,145 @@
-"""Shortest chains of friendships: outward from a few users, or from both ends of many pairs at once.
+"""Shortest ways over a skeleton: outward from a few junctions, or from both ends of many pairs at once."""
 
-Friendships go both ways, so a step from one level can only reach the level before, the same one or the next. A search
-therefore keeps two levels instead of everything that it has seen.
-"""
+import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.graph.network import Network
-from kithstar.operators.skew import HotKeys, counted_join
-from kithstar.sources.scratch import Snapshot, combine, materialize, snapshot
+from kithstar.graph.skeleton import Skeleton
+from kithstar.operators.skew import HotKeys
+from kithstar.sources.scratch import Snapshot, combine, snapshot
 
 SIDES = ("a", "b")
 
-# A step that follows at most this many links is taken from both ends at once, to save passes.
+# A step that follows at most this many roads is taken from both ends at once, to save passes.
 CHEAP_STEP = 64
 
 
-def distances_from(network: Network, sources: DataFrame, avoid: DataFrame) -> DataFrame:
-    """``source_id, user_id, hops, via_id`` for everyone whom each ``user_id`` of ``sources`` can reach.
+def spread(skeleton: Skeleton, sources: DataFrame, landmarks: Snapshot | None = None) -> Snapshot:
+    """``source, user_id, hops, paths, via_id`` for every junction that each ``source, user_id`` can reach.
 
-    ``via_id`` is the user's smallest friend that is one hop closer. No ``user_id`` of ``avoid`` is entered.
+    ``paths`` counts the shortest ways, and ``via_id`` is the smallest friend that is one hop closer. A source does not
+    enter the ``landmarks`` whose own ``source`` number is lower. A pass follows one road of any length.
     """
-    start = sources.selectExpr("user_id AS source_id", "user_id", "0L AS hops", "bigint(NULL) AS via_id")
-    levels = [snapshot(start)]
-    while levels[-1].rows:
-        steps = network.to_friends(levels[-1].frame).selectExpr("source_id", "friend_id", "hops + 1", "user_id")
-        reached = (
-            combine(levels[-2:])
-            .unionByName(steps.toDF(*start.columns))
-            .groupBy("source_id", "user_id")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(via_id) AS via_id"))
+    labels = sources.selectExpr("source", "user_id", "0L AS hops", "1D AS paths", "1D AS news", "bigint(NULL) AS via_id")
+    state = snapshot(labels, moving="count(*)")
+    while state.metrics["moving"]:
+        arrivals = skeleton.follow(state.frame.where("news > 0"), state.metrics["moving"])
+        if landmarks is not None:
+            ranks = landmarks.frame.selectExpr("user_id AS friend_id", "source AS rank")
+            ranked = skeleton.network.hubs.join(arrivals, ranks, "friend_id", "left", other_rows=landmarks.rows)
+            arrivals = ranked.where("coalesce(rank > source, true)")
+        nearest = (
+            state.frame.union(arrivals.selectExpr("source", "friend_id", "hops + length", "news", "news", "last"))
+            .groupBy("source", "user_id", "hops")
+            .agg(F.expr("sum(paths) AS paths"), F.expr("sum(news) AS news"), F.expr("min(via_id) AS via_id"))
+            .groupBy("source", "user_id")
+            .agg(*[F.expr(f"min_by({name}, hops) AS {name}") for name in labels.columns[2:]])
         )
-        levels.append(snapshot(reached.where(f"hops = {len(levels)}").join(avoid, "user_id", "anti")))
-    return combine(levels)
+        previous, state = state, snapshot(nearest, moving="count_if(news > 0)")
+        previous.release()
+    return state
 
 
-def meet_in_the_middle(network: Network, searches: DataFrame, avoid: DataFrame, trace: bool = False) -> DataFrame:
-    """Search from both ends of each ``search, user_a, user_b, bound``, and return the users where the ends meet.
+def meet_in_the_middle(skeleton: Skeleton, searches: DataFrame, avoid: DataFrame, trace: bool) -> DataFrame:
+    """``search, hops, ticket, trail`` for the rows ``search, user_a, user_b, bound`` whose two junctions meet.
 
-    The least ``hops_a + hops_b`` of a search is its distance. A search gets no row if no chain exists, and may give up
-    once it cannot beat a non-null ``bound``. It never enters a ``user_id`` of ``avoid``. The end with fewer links to
-    follow moves, so a hub is reached from both sides rather than crossed.
-
-    With ``trace``, each end also carries ``paths``, its number of shortest chains so far, and ``trail``, the earlier
-    users on one of them, drawn uniformly.
+    Each pass settles the nearest open junctions of the end with fewer roads to follow. A search never enters a
+    ``user_id`` of ``avoid``, and may give up once it cannot beat a non-null ``bound`` or, with ``trace``, equal it.
+    With ``trace``, ``trail`` holds the junctions and chains of one shortest way, drawn uniformly, and ``ticket`` is a
+    :func:`lottery_ticket` for the number of such ways. Only the open searches of the latest pass are kept.
     """
-    passable = materialize(network.degrees.join(avoid, "user_id", "anti"))
-    ends = searches.selectExpr("*", "explode(array_distinct(array(user_a, user_b))) AS user_id")
-    rows = ends.selectExpr("search", "user_id", "bound", *[sql for side in SIDES for sql in _starting(side, trace)])
-    crowded = HotKeys.of(ends, "user_id")
-    states = []
-    while not states or states[-1].rows:
-        states.append(snapshot(crowded.join(rows, passable, "user_id")))
-        rows, crowded = _step(network, states[-1], trace), network.hubs
-    return combine(states).where("hops_a IS NOT NULL AND hops_b IS NOT NULL")
+    passable = snapshot(skeleton.junctions.join(avoid, "user_id", "anti"))
+    labels = searches.selectExpr(
+        "search",
+        "bound",
+        "stack(2, user_a, 'a', user_b, 'b') AS (user_id, side)",
+        "0L AS hops",
+        "true AS open",
+        "1D AS paths",
+        "CAST(array() AS ARRAY<BIGINT>) AS trail",
+    )
+    crowded, previous, summaries = HotKeys.of(labels, "user_id"), None, []
+    for step in itertools.count():
+        state = snapshot(crowded.join(_best_labels(labels, step), passable.frame, "user_id", other_rows=passable.rows))
+        if previous is not None:
+            previous.release()
+        summary = snapshot(_summarise(state.frame, trace), open="count_if(goes_on)", largest="coalesce(max(size), 0)")
+        summaries.append(summary)
+        if not summary.metrics["open"]:
+            state.release()
+            return combine(summaries).where("NOT goes_on AND best IS NOT NULL").select("search", "best.*")
+        large = HotKeys.from_counts(summary.frame.select("search", "size"), summary.metrics["largest"])
+        moves = summary.frame.where("goes_on").select("search", "level_a", "level_b")
+        rows = large.join(state.frame, moves, "search", other_rows=summary.metrics["open"])
+        labels, crowded, previous = _advance(skeleton, rows, state.rows, trace), skeleton.network.hubs, state
 
 
 def lottery_ticket(weight: str, *seeds: str) -> str:
-    """SQL for a repeatable random number that is the least of its group with a chance in proportion to ``weight``."""
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) + 1) / {2**53}D"
-    return f"-ln({uniform}) / ({weight})"
-
+    """SQL for a repeatable random number that is the least of its group with a chance in proportion to ``weight``.
 
-def _side_columns(side: str, present: str, trace: bool, **values: str) -> list[str]:
-    """SQL for one end's columns of a row, which are null unless that end is ``present`` at the row's user.
-
-    ``behind`` is the number of levels between the user and the end's front.
+    The least of several tickets is itself a ticket for the sum of their weights.
     """
-    names = ["hops", "behind", "paths", "trail"] if trace else ["hops", "behind"]
-    return [f"if({present}, {values.get(name, f'{name}_{side}')}, NULL) AS {name}_{side}" for name in names]
-
-
-def _starting(side: str, trace: bool) -> list[str]:
-    no_users = "CAST(array() AS ARRAY<BIGINT>)"
-    return _side_columns(side, f"user_id = user_{side}", trace, hops="0", behind="0", paths="1D", trail=no_users)
-
-
-def _staying(side: str, trace: bool) -> list[str]:
-    return _side_columns(side, f"behind_{side} < 2", trace, behind=f"behind_{side} + int(move_{side})")
-
+    uniform = f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) + 1) / {2**53}D"
+    return f"-ln({uniform}) / ({weight})"
 
-def _moving(side: str, trace: bool) -> list[str]:
-    longer = f"array_append(trail_{side}, user_id)"
-    return _side_columns(side, f"behind_{side} = 0 AND move_{side}", trace, hops=f"hops_{side} + 1", trail=longer)
 
+def _best_labels(labels: DataFrame, step: int) -> DataFrame:
+    """One row per search and junction, with the shortest label of each end as the structs ``a`` and ``b``."""
+    ticket = lottery_ticket("paths", "search", "user_id", "trail", str(step))
+    return (
+        labels.repartition("search", "user_id")
+        .groupBy("search", "bound", "user_id", "side", "hops")
+        .agg(*map(F.expr, ["bool_and(open) AS open", "sum(paths) AS paths", f"min_by(trail, {ticket}) AS trail"]))
+        .groupBy("search", "bound", "user_id")
+        .agg(*[F.expr(f"min(if(side = '{side}', struct(hops, open, paths, trail), NULL)) AS {side}") for side in SIDES])
+    )
 
-def _merging(side: str, trace: bool) -> list[Column]:
-    """A user is on the new front unless the end had been there before, in which case the old values hold."""
-    merged = [f"min(hops_{side}) AS hops_{side}", f"max(behind_{side}) AS behind_{side}"]
-    if trace:
-        ticket = lottery_ticket(f"paths_{side}", "search", "user_id", f"trail_{side}")
-        merged += [
-            f"coalesce(max(if(behind_{side} = 0, NULL, paths_{side})), sum(paths_{side})) AS paths_{side}",
-            f"min_by(trail_{side}, int(behind_{side} = 0) * {ticket}) AS trail_{side}",
-        ]
-    return [F.expr(sql) for sql in merged]
 
+def _summarise(state: DataFrame, trace: bool) -> DataFrame:
+    """Per search its ``best`` meeting, whether it ``goes_on``, and the level that each end settles next, if any.
 
-def _next_moves(state: DataFrame) -> DataFrame:
-    """``search, move_a, move_b`` for the searches that are still open."""
-    both = f"(greatest(cost_a, cost_b) <= {CHEAP_STEP} AND coalesce(depth + 2 < bound, true))"
+    Every way that is no longer than the two fronts together has been seen. Each has exactly one first junction that
+    is still open for end a, so those junctions share the ways out.
+    """
+    ticket = lottery_ticket("a.paths * b.paths", "search", "user_id")
+    meeting = f"struct(a.hops + b.hops AS hops, {ticket} AS ticket, a.trail || array(user_id) || b.trail AS trail)"
+    both = f"greatest(cost_a, cost_b) <= {CHEAP_STEP}"
     return (
         state.groupBy("search", "bound")
         .agg(
-            F.expr("count(hops_a + hops_b) AS meetings"),
-            F.expr("max(hops_a) + max(hops_b) AS depth"),
-            *[F.expr(f"sum(if(behind_{side} = 0, friend_count, 0)) AS cost_{side}") for side in SIDES],
+            F.expr("count(*) AS size"),
+            F.expr(f"min(if({'a.open' if trace else 'a IS NOT NULL'} AND b IS NOT NULL, {meeting}, NULL)) AS best"),
+            *[F.expr(f"min(if({side}.open, {side}.hops, NULL)) AS front_{side}") for side in SIDES],
+            *[F.expr(f"sum(if({side}.open, friend_count, 0)) AS cost_{side}") for side in SIDES],
+        )
+        .selectExpr(
+            "search",
+            "size",
+            "best",
+            f"coalesce(front_a + front_b + {int(not trace)} < least(best.hops, bound), least(cost_a, cost_b) > 0) AS goes_on",
+            f"if(cost_a <= cost_b OR {both}, front_a, NULL) AS level_a",
+            f"if(cost_b < cost_a OR {both}, front_b, NULL) AS level_b",
         )
-        .where("meetings = 0 AND cost_a > 0 AND cost_b > 0 AND coalesce(depth + 1 < bound, true)")
-        .selectExpr("search", f"cost_a <= cost_b OR {both} AS move_a", f"cost_b < cost_a OR {both} AS move_b")
     )
 
 
-def _step(network: Network, state: Snapshot, trace: bool) -> DataFrame:
-    rows = counted_join(state.frame, _next_moves(state.frame), "search", "inner", state.rows)
-    present = "hops_a IS NOT NULL OR hops_b IS NOT NULL"
-    key = ["search", "user_id", "bound"]
-    stayed = rows.selectExpr(*key, *[sql for side in SIDES for sql in _staying(side, trace)]).where(present)
-    movers = rows.selectExpr(*key, *[sql for side in SIDES for sql in _moving(side, trace)]).where(present)
-    arrived = network.to_friends(movers, state.rows).drop("user_id").withColumnRenamed("friend_id", "user_id")
-    merging = [column for side in SIDES for column in _merging(side, trace)]
-    return stayed.unionByName(arrived).groupBy(key).agg(*merging).where("least(behind_a, behind_b) < 2")
+def _advance(skeleton: Skeleton, rows: DataFrame, row_count: int, trace: bool) -> DataFrame:
+    """The labels so far, and new ones at the far end of the roads of the junctions that are settled now."""
+    labels = (
+        rows.selectExpr("search", "bound", "user_id", "stack(2, 'a', a, level_a, 'b', b, level_b) AS (side, label, level)")
+        .where("label IS NOT NULL")
+        .selectExpr("search", "bound", "user_id", "side", "label.*", "label.hops <=> level AS settles")
+    )
+    # Trails make rows too wide to judge a broadcast by their number.
+    arrivals = skeleton.follow(labels.where("settles"), None if trace else 2 * row_count).selectExpr(
+        "search",
+        "bound",
+        "friend_id",
+        "side",
+        "hops + length",
+        "true",
+        "paths",
+        "trail || if(chain IS NULL, array(user_id), array(user_id, chain))" if trace else "trail",
+    )
+    return labels.withColumn("open", F.expr("open AND NOT settles")).drop("settles").union(arrivals)

@@ -47,6 +47,7 @@ class RunArguments:
     category: str
     address_contains: str
     as_of: date | None
+    strict: bool = False
 
 
 def run_all_reports(
@@ -74,7 +75,8 @@ def run_all_reports(
         raise ValueError(f"user ids must be 64-bit integers, not {user1!r} and {user2!r}")
     inputs = (adjacency, profiles, businesses, reviews, reviewers)
     require_inputs(spark, *inputs)
-    arguments = _pin_arguments(spark, output, RunArguments(*inputs, user1, user2, category, address_contains, as_of))
+    given = RunArguments(*inputs, user1, user2, category, address_contains, as_of, strict)
+    arguments = _pin_arguments(spark, output, given)
 
     run, failures = _Run(TextLoader(spark, f"{output}/_rejected", strict), arguments, output), {}
     with scratch_scope():
@@ -109,11 +111,18 @@ class _Run:
     loader: TextLoader
     arguments: RunArguments
     output: str
+    failures: dict[str, Exception] = dataclasses.field(default_factory=dict)
 
     def finished(self, name: str) -> str:
-        """The folder of a report or stage, which is written first if need be."""
+        """The folder of a report or stage, which is written first if need be. What failed is not tried again."""
+        if name in self.failures:
+            raise self.failures[name]
         folder = f"{self.output}/{name}" if name in REPORTS else f"{self.output}/stages/{name}"
-        return write_once(self.loader.spark, folder, getattr(self, name))
+        try:
+            return write_once(self.loader.spark, folder, getattr(self, name))
+        except Exception as failure:
+            self.failures[name] = failure
+            raise
 
     @cached_property
     def links(self) -> DataFrame:
@@ -139,8 +148,7 @@ class _Run:
         reports.write_pair_lists(mutual.mutual_friend_lists(self.links), folder)
 
     def mutual_friend_counts(self, folder: str) -> None:
-        lists = reports.read_pair_lists(self.loader.spark, self.finished("mutual_friend_lists"))
-        reports.write_pair_counts(lists.withColumn("mutual_count", F.size("mutual_friends")), folder)
+        reports.write_pair_counts(mutual.mutual_friend_counts(self.links), folder)
 
     def top_mutual_pairs(self, folder: str) -> None:
         reports.write_pair_counts(mutual.top_pairs(self.pair_counts).orderBy("position"), folder)

@@ -7,12 +7,13 @@ Inputs are files or folders. Each job refuses an output folder that exists, sets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithstar.operators import friend_ages, mutual
 from kithstar.operators.mutual import OneSided
-from kithstar.operators.profiles import MissingProfile
+from kithstar.operators.profiles import ADDRESS, MissingProfile
 from kithstar.sources import reports
-from kithstar.sources.delivery import TextLoader
+from kithstar.sources.delivery import Needed, TextLoader
 from kithstar.sources.folders import require_inputs, require_new, write_once
 from kithstar.sources.scratch import materialize
 
@@ -64,7 +65,9 @@ def pair_mutual_friend_states(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    links, users = loader.links(adjacency), loader.profiles(profiles)
+    links = loader.links(adjacency, Needed(where=F.col("user_id").isin(int(user1), int(user2))))
+    friends = links.selectExpr("friend_id AS user_id")
+    users = loader.profiles(profiles, Needed(["user_id", "first_name", "state"], among=friends))
     pair = materialize(mutual.pair_mutual_friend_states(links, users, user1, user2))
     reports.write_pair_labels(pair, output)
     return pair
@@ -85,7 +88,7 @@ def top_pairs_with_profiles(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    users = loader.profiles(profiles)
+    users = loader.profiles(profiles, Needed(["user_id", "first_name", "city", "birth_date"]))
     counts = mutual.mutual_friend_counts(loader.links(adjacency), one_sided)
     top = materialize(mutual.top_pairs_with_profiles(counts, users, k, as_of)).orderBy("position")
     reports.write_pair_profiles(top, output)
@@ -99,7 +102,8 @@ def avg_friend_age(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    return _save_means(loader.links(adjacency), loader.profiles(profiles), output, as_of, strict)
+    users = loader.profiles(profiles, Needed(["user_id", "birth_date"]))
+    return _save_means(loader.links(adjacency), users, output, as_of, strict)
 
 
 def top_avg_friend_age(
@@ -118,7 +122,7 @@ def top_avg_friend_age(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, means_output, ranking_output, output)
     loader = TextLoader.beside(spark, output, strict)
-    users = loader.profiles(profiles)
+    users = loader.profiles(profiles, Needed(["user_id", *ADDRESS, "birth_date"]))
     means = _save_means(loader.links(adjacency), users, means_output, as_of, strict)
     _save_ranking(means, ranking_output)
     addressed = friend_ages.top_avg_friend_age(means, users, k, missing_profile_policy(strict))
@@ -139,17 +143,24 @@ def resume_friend_age_ranking(
 ) -> DataFrame:
     """Finish the ranking of all users by mean friend age, from wherever an earlier run stopped.
 
-    A finished stage is reused, and then its inputs are not read. A half-written one is done again.
+    A finished stage is reused, and then its inputs are not read. A half-written one is done again. Saved means
+    with a damaged line or a repeated user fail the job.
     """
 
     def first_stage(folder: str) -> None:
         avg_friend_age(spark, adjacency, profiles, folder, as_of=as_of, strict=strict)
 
     means = reports.read_friend_ages(spark, write_once(spark, means_output, first_stage))
-    write_once(spark, ranking_output, lambda folder: _save_ranking(means, folder))
+    write_once(spark, ranking_output, lambda folder: _save_ranking(_each_user_once(means, means_output), folder))
     return reports.read_friend_ages(spark, ranking_output)
 
 
+def _each_user_once(means: DataFrame, folder: str) -> DataFrame:
+    if repeated := means.groupBy("user_id").count().where("count > 1").first():
+        raise ValueError(f"{folder} holds user {repeated.user_id} more than once")
+    return means
+
+
 def _save_means(links: DataFrame, profiles: DataFrame, folder: str, as_of: date | None, strict: bool) -> DataFrame:
     means = friend_ages.avg_friend_age(links, profiles, as_of, missing_profile_policy(strict))
     reports.write_friend_ages(means, folder)

@@ -10,6 +10,7 @@ from kithstar.operators.changes import EVENT_ORDER, deciding_events, friend_age_
 from kithstar.operators.links import LINK, PAIR, distinct_links
 from kithstar.operators.mutual import mutual_friend_counts
 from kithstar.operators.rows import comes_after, with_suffix
+from kithstar.operators.skew import lookup
 from kithstar.sources.keyed_table import KeyedTable
 from kithstar.sources.scratch import materialize
 
@@ -83,7 +84,8 @@ class FriendAgeTable:
     def follow(self, ledger: LinkLedger) -> None:
         """Add each version's gained friends to the totals and subtract the lost ones."""
         for version in range(self.table.next_version, ledger.table.next_version):
-            differences = friend_age_totals(ledger.flips(version), self.ages)
+            flips = ledger.flips(version)
+            differences = friend_age_totals(flips, lookup(self.ages, flips.selectExpr("friend_id AS user_id")))
             totals = self.table.plus(materialize(differences), version - 1)
             self.table.commit(version, totals, delete_where="friend_count = 0")
 

@@ -11,7 +11,7 @@ from kithstar.operators.reviews import review_details
 from kithstar.sources import layouts, reports
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.folders import require_inputs, require_new
-from kithstar.sources.lines import number_lines, read_lines
+from kithstar.sources.lines import number_lines, read_lines, save_lines
 from kithstar.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -57,11 +57,11 @@ def validate_delivery(
     good_and_rejected = [F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS rejected")]
     tallies, checked = {}, []
     for layout, path in zip(layouts.DELIVERY, paths, strict=True):
-        parsed = number_lines(layout.parse(read_lines(spark, path)).drop(*layout.columns))
-        lines = parsed.select(F.lit(layout.source).alias("source"), "line_no", "reason", "line")
         tallies[layout.source] = Observation()
-        checked.append(lines.observe(tallies[layout.source], *good_and_rejected))
-    reduce(DataFrame.union, checked).where("reason IS NOT NULL").write.partitionBy("source").parquet(quarantine)
+        judged = layout.parse(read_lines(spark, path)).drop(*layout.columns)
+        rejects = save_lines(judged.observe(tallies[layout.source], *good_and_rejected), F.isnotnull("reason"))
+        checked.append(number_lines(rejects).select(F.lit(layout.source).alias("source"), "line_no", "reason", "line"))
+    reduce(DataFrame.union, checked).write.partitionBy("source").parquet(quarantine)
     totals = [(source, tally.get["good"], tally.get["rejected"]) for source, tally in tallies.items()]
     for source, good, rejected in totals:
         logger.info("%s: %d good and %d rejected lines", source, good, rejected)

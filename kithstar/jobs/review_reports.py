@@ -5,12 +5,13 @@ Inputs are files or folders. Each job refuses an output folder that exists, sets
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithstar.operators import ratings
 from kithstar.operators import reviews as review_joins
 from kithstar.operators.businesses import AREA, COLLEGES
 from kithstar.sources import reports
-from kithstar.sources.delivery import TextLoader
+from kithstar.sources.delivery import Needed, TextLoader
 from kithstar.sources.folders import require_inputs, require_new
 from kithstar.sources.scratch import materialize
 
@@ -29,9 +30,10 @@ def category_reviewer_ratings(
     require_inputs(spark, businesses, reviews, reviewers)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    rows = review_joins.category_reviewer_ratings(
-        loader.businesses(businesses), loader.reviews(reviews), loader.reviewers(reviewers), category
-    )
+    in_category = loader.businesses(businesses, Needed(["business_id", "categories"], F.col("categories").contains(category)))
+    stars = loader.reviews(reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id")))
+    names = loader.reviewers(reviewers)
+    rows = materialize(review_joins.category_reviewer_ratings(in_category, stars, names, category))
     reports.write_reviewer_ratings(rows, output)
     return rows
 
@@ -50,7 +52,8 @@ def lowest_rated_businesses(
     require_inputs(spark, businesses, reviews)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    listings, stars = loader.businesses(businesses), loader.reviews(reviews)
+    listings = loader.businesses(businesses, Needed(where=F.col("full_address").contains(address_contains)))
+    stars = loader.reviews(reviews, Needed(["business_id", "stars"], among=listings.select("business_id")))
     lowest = ratings.lowest_rated_businesses(listings, stars, address_contains, k)
     in_rank_order = materialize(lowest).orderBy("position")
     reports.write_rated_businesses(in_rank_order, output)

@@ -1 +1,4 @@
 """Models learned from friendships and reviews."""
+
+# As the iteration limit of one of Spark's estimators, this leaves it to their tolerance to end the fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -1,7 +1,7 @@
 """Scoring reviews for signs of being fake.
 
-There are no labelled fakes to train on, so the score is a transparent rule: each sign is taken as independent evidence
-of a given strength, and the score is the chance that at least one of them is right.
+The score is a transparent rule that needs no labelled fakes: each sign is taken as independent evidence of a given
+strength, and the score is the chance that at least one of them is right.
 """
 
 from collections.abc import Mapping
@@ -19,17 +19,18 @@ from kithstar.operators.trends import review_bursts
 from kithstar.sources.scratch import materialize, snapshot
 
 _EXTREME = f"stars IN ({LOWEST_STARS}, {HIGHEST_STARS})"
-_OTHERS_MEAN = "try_divide(star_sum - stars, review_count - 1)"
+_OWN = f"int({STARS_IN_RANGE})"
+_OTHERS_MEAN = f"try_divide(star_sum - if({STARS_IN_RANGE}, stars, 0), review_count - {_OWN})"
 
-# Each sign with the SQL condition that shows it and the strength of its evidence.
+# Each sign with the SQL condition that shows it and the strength of its evidence, a number or SQL.
 SIGNS = {
-    "ring_member": ("ring_size > 1", 0.6),
+    "ring_member": ("share_in_step > 0", "0.6D * share_in_step"),
     "in_step_with_ring": ("ring_votes > 1", 0.8),
     "burst_day": ("burst_stars IS NOT NULL", 0.3),
     "pushes_burst": (f"{_EXTREME} AND abs(stars - burst_stars) <= 0.5", 0.5),
-    "far_from_others": (f"review_count > 5 AND abs(stars - {_OTHERS_MEAN}) >= 2.5", 0.25),
+    "far_from_others": (f"review_count - {_OWN} >= 5 AND nanvl(abs(stars - {_OTHERS_MEAN}), 0) >= 2.5", 0.25),
     "one_off_extreme": (f"{_EXTREME} AND author_reviews = 1", 0.15),
-    "many_in_a_day": ("author_reviews >= 5 * author_days AND author_days > 0", 0.3),
+    "many_in_a_day": ("reviews_that_day >= 5", 0.3),
     "unknown_reviewer": ("reviewer_known IS NULL", 0.2),
     "unknown_business": ("business_known IS NULL", 0.1),
     "impossible_stars": (f"NOT ({STARS_IN_RANGE})", 0.4),
@@ -37,10 +38,13 @@ SIGNS = {
 
 
 def fake_review_scores(
-    reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame, signs: Mapping[str, tuple[str, float]] = SIGNS
+    reviews: DataFrame,
+    businesses: DataFrame,
+    reviewers: DataFrame,
+    signs: Mapping[str, tuple[str, float | str]] = SIGNS,
 ) -> DataFrame:
     """The current version of every review with a ``fake_score`` from 0 to 1 and the ``signs`` behind it."""
-    all_wrong = " * ".join(f"if({condition}, {1 - strength!r}D, 1D)" for condition, strength in signs.values())
+    all_wrong = " * ".join(f"if({condition}, 1D - ({strength}), 1D)" for condition, strength in signs.values())
     names = ", ".join(f"if({condition}, '{name}', NULL)" for name, (condition, _) in signs.items())
     return _with_context(reviews, businesses, reviewers).selectExpr(
         "review_id", "user_id", "business_id", f"1 - {all_wrong} AS fake_score", f"concat_ws(',', {names}) AS signs"
@@ -53,22 +57,30 @@ def _with_context(reviews: DataFrame, businesses: DataFrame, reviewers: DataFram
     current = saved.frame
     authors = (
         current.groupBy("user_id")
-        .agg(F.expr("count(*) AS author_reviews"), F.expr("count(DISTINCT review_day) AS author_days"))
+        .agg(F.expr("count(*) AS author_reviews"))
         .join(reviewers.selectExpr("user_id", "true AS reviewer_known").distinct(), "user_id", "left")
     )
+    author_days = current.groupBy("user_id", "review_day").agg(F.expr("count(*) AS reviews_that_day"))
     listed = business_ids(businesses).selectExpr("business_id", "true AS business_known")
     standing = star_totals(valid_reviews(current), "business_id").join(listed, "business_id", "full")
     bursts = review_bursts(current).selectExpr("business_id", "review_day", "avg_stars AS burst_stars")
 
     described = current.join(materialize(_ring_reviews(current)), "review_id", "left")
-    for facts, keys in ((authors, ["user_id"]), (standing, ["business_id"]), (bursts, ["business_id", "review_day"])):
+    for facts in (authors, author_days, standing, bursts):
+        keys = [name for name in facts.columns if name in current.columns]
         described = HotKeys.of(current, *keys, row_count=saved.rows).join(described, materialize(facts), keys, "left")
     return described
 
 
 def _ring_reviews(current: DataFrame) -> DataFrame:
-    """The reviews by ring members, with ``ring_votes``: how many of the ring gave those stars there on that day."""
+    """The reviews by ring members, with ``ring_votes``: how many of the ring gave those stars there on that day.
+
+    ``share_in_step`` is the share of the author's reviews with several such votes. It is small for a prolific reviewer
+    who is linked to a ring by chance.
+    """
     ring_act = ["ring_id", "business_id", "review_day", "stars"]
     by_rings = materialize(salted_join(current, review_rings(current), "user_id"))
     ring_votes = by_rings.groupBy(ring_act).agg(F.expr("count(DISTINCT user_id) AS ring_votes"))
-    return salted_join(by_rings, ring_votes, ring_act, "left").select("review_id", "ring_size", "ring_votes")
+    voted = materialize(salted_join(by_rings, ring_votes, ring_act, "left").select("review_id", "user_id", "ring_votes"))
+    shares = voted.groupBy("user_id").agg(F.expr("count_if(ring_votes > 1) / count(*) AS share_in_step"))
+    return salted_join(voted, shares, "user_id").drop("user_id")

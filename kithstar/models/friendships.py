@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from kithstar.graph.neighbourhoods import shared_friend_scores
 from kithstar.graph.network import Network
+from kithstar.models import UNTIL_CONVERGED
 from kithstar.operators.activity import friend_adds
 from kithstar.operators.links import PAIR, pair_members, requested_pairs
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.skew import HotKeys, salted_join
-from kithstar.sources.scratch import Snapshot, snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 # Every feature is the same for a pair in either order.
 FEATURES = {
@@ -50,16 +51,19 @@ def predict_friendships(
         in_demand,
     )
     features = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items()]
-    examples = snapshot(described.selectExpr(*PAIR, "label", *features), connected="count_if(label = 1)")
+    examples = materialize(described.selectExpr(*PAIR, "label", *features))
     scores = _score(examples).where("label = 0").select(*PAIR, "score")
     return salted_join(asked, scores, PAIR).select("request_id", "score")
 
 
-def _score(examples: Snapshot) -> DataFrame:
-    """Add the fitted probability. Without examples of both kinds, rare shared friends alone decide."""
-    if not 0 < examples.metrics["connected"] < examples.rows:
-        return examples.frame.selectExpr("*", "1 - exp(-rare_shared_friends) AS score")
-    vectors = examples.frame.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(vectors)
+def _score(examples: DataFrame) -> DataFrame:
+    """Add the fitted probability.
+
+    Two imaginary pairs are the prior: one with every feature that connects, and one with none that does not. With them
+    the same fit is defined however few real examples of either kind there are.
+    """
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["double(id)"] * (1 + len(FEATURES)))
+    vectors = examples.select("label", *FEATURES).union(prior).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    model = LogisticRegression(regParam=REGULARISATION, maxIter=UNTIL_CONVERGED).fit(vectors)
     terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(FEATURES, model.coefficients, strict=True)]
-    return examples.frame.selectExpr("*", f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))) AS score")
+    return examples.selectExpr("*", f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))) AS score")

@@ -11,6 +11,8 @@ from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, star_totals,
 from kithstar.operators.skew import HotKeys
 from kithstar.sources.scratch import materialize, snapshot
 
+TOLERANCE = 1e-4
+
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -21,7 +23,7 @@ class RatingModel:
     reviewers: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4) -> "RatingModel":
+    def fit(cls, reviews: DataFrame, penalty: float = 5.0, tolerance: float = TOLERANCE) -> "RatingModel":
         """Minimise the squared error plus ``penalty`` times the squared offsets, to within ``tolerance`` stars.
 
         Given the business offsets, the best reviewer offsets are damped averages and vice versa, so one pass
@@ -122,10 +124,9 @@ def bias_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFrame
     return model.businesses.select("business_id", "review_count", adjusted)
 
 
-def predict_new_ratings(reviews: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_new_ratings(reviews: DataFrame, cutoff: datetime, tolerance: float = TOLERANCE) -> DataFrame:
     """Train on the reviews before ``cutoff``, and predict the pairs of reviewer and business that first occur later."""
     dated = valid_reviews(reviews, "user_id", "reviewed_at")
-    # Ratings scatter by most of a star, so offsets that are off by a few hundredths predict just as well.
-    model = RatingModel.fit(dated.where(F.col("reviewed_at") < cutoff), tolerance=0.05)
+    model = RatingModel.fit(dated.where(F.col("reviewed_at") < cutoff), tolerance=tolerance)
     first_seen = dated.groupBy("user_id", "business_id").agg(F.expr("min(reviewed_at) AS first_seen"))
     return model.predict(first_seen.where(F.col("first_seen") >= cutoff).drop("first_seen"))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.models import UNTIL_CONVERGED
 from kithstar.operators.reviews import valid_reviews
 from kithstar.operators.rows import count_copies
 from kithstar.sources.scratch import materialize, snapshot
@@ -45,6 +46,6 @@ def reviewer_segments(reviews: DataFrame, segments: int = 8, seed: int = 0) -> D
     features = array_to_vector(F.expr(f"array({', '.join(map(standardised, FEATURES))})"))
     points = materialize(count_copies(habits.frame.select(*FEATURES), "weight")).withColumn("features", features)
     # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, solver="row", weightCol="weight")
+    k_means = KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, solver="row", weightCol="weight")
     model = k_means.setPredictionCol("segment").fit(points)
     return model.transform(habits.frame.withColumn("features", features)).select(columns)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, friend_lists, pair_members
-from kithstar.operators.mutual import classify_pairs, count_for_pairs
+from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, pair_members
+from kithstar.operators.mutual import classify_pairs
+from kithstar.operators.profiles import join_both_members
 from kithstar.operators.rows import latest_rows, with_suffix
-from kithstar.operators.skew import HotKeys, salted_join
+from kithstar.operators.skew import HotKeys, KeyCounts, lookup, salted_join
+from kithstar.settings import HUB_SIZE
 from kithstar.sources.scratch import materialize, snapshot
 
 EFFECTIVE_EVENT = "friend_id IS NOT NULL AND change_type IN ('add', 'remove')"
@@ -53,23 +55,47 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` for the pairs that ``flips`` can affect; null for a pair that is gone.
 
     ``flips`` are the links that appeared or disappeared, and ``links`` is the graph afterwards. A flip from u to w
-    affects the pair of u and w, and the pair of u with anybody who is or was linked to both. So a hub who adds one
-    friend causes a few recounts, not one for each of their pairs, and only the lists of affected users are gathered.
+    affects the pair of u and w, and the pair of u with each of u's friends who lists or listed w. So a hub who adds one
+    friend causes a few recounts, not one for each of their pairs. A recount probes the longer list for the ids on the
+    shorter one, so a hub's list is never gathered.
     """
-    neighbours = both_directions(links.select(LINK).union(flips.select(LINK)), *LINK)
-    hubs = HotKeys.of(neighbours, "user_id")
-    ends = flips.selectExpr("explode(array(user_id, friend_id)) AS user_id").distinct()
-    around_flips = friend_lists(materialize(hubs.join(neighbours, ends, "user_id", "semi")))
-    affected = snapshot(
-        around_flips.shared(flips.select(LINK), *LINK)
-        .selectExpr("user_id", "explode(array_append(shared, friend_id)) AS partner")
-        .selectExpr(*as_pair("user_id", "partner"))
-        .distinct()
+    flips = flips.select(LINK)
+    affected = materialize(flips.union(_witnesses(links, flips)).selectExpr(*as_pair(*LINK)).distinct())
+    lists = lookup(links.select(LINK), pair_members(affected).select("user_id"))
+    pairs = materialize(classify_pairs(lookup(lists, both_directions(affected, *PAIR).toDF(*LINK))))
+    sizes = KeyCounts.of(lists, "user_id", "size")
+    oriented = join_both_members(pairs.where("two_sided"), sizes.table, "inner", sizes.hot).selectExpr(
+        "if(size_a <= size_b, user_a, user_b) AS shorter", "if(size_a <= size_b, user_b, user_a) AS user_id"
     )
-    members = pair_members(affected.frame).select("user_id")
-    lists = friend_lists(materialize(hubs.join(links.select(LINK), members.distinct(), "user_id", "semi")))
-    surviving = materialize(classify_pairs(lists.entries(*LINK)).join(affected.frame, PAIR, "semi"))
-    return affected.frame.join(count_for_pairs(surviving, lists), PAIR, "left").select(*PAIR, "mutual_count")
+    short_lists = lookup(lists, oriented.selectExpr("shorter AS user_id")).toDF("shorter", "friend_id")
+    probes = snapshot(sizes.hot.join(short_lists, oriented, "shorter"))
+    much_probed = HotKeys.of(probes.frame, *LINK, row_count=probes.rows)
+    shared = much_probed.join(probes.frame, lookup(lists, probes.frame.select(LINK)), LINK)
+    return (
+        shared.selectExpr(*as_pair("shorter", "user_id"), "1L AS shared")
+        .union(pairs.selectExpr(*PAIR, "0L"))
+        .union(affected.selectExpr(*PAIR, "NULL"))
+        .groupBy(PAIR)
+        .agg(F.expr("sum(shared) AS mutual_count"))
+    )
+
+
+def _witnesses(links: DataFrame, flips: DataFrame) -> DataFrame:
+    """Each flip's user with those of their friends who list, or just stopped listing, the flip's friend.
+
+    An ordinary user's friends are asked one by one. Only a flip on a hub's own list scans for who lists that friend.
+    """
+    hub_size, ever = HUB_SIZE.get(links.sparkSession), links.select(LINK).union(flips).toDF("witness", "friend_id")
+    lists = lookup(links.select(LINK), flips.select("user_id")).toDF("user_id", "witness")
+    sizes = KeyCounts.of(lists, "user_id", "size")
+    sized = snapshot(sizes.attach(flips))
+    asked = materialize(sizes.hot.join(lists, sized.frame.where(f"size <= {hub_size}"), "user_id", other_rows=sized.rows))
+    found = salted_join(asked, lookup(ever, asked.select(ever.columns)), ever.columns, "semi").select(lists.columns)
+    if sizes.largest <= hub_size:
+        return found
+    of_hubs = sized.frame.where(f"size > {hub_size}")
+    listers = materialize(lookup(ever, of_hubs.select("friend_id")))
+    return found.union(lookup(lists, salted_join(listers, of_hubs, "friend_id").select(lists.columns)))
 
 
 def friend_age_totals(signed_links: DataFrame, ages: DataFrame) -> DataFrame:

@@ -6,20 +6,22 @@ who lists themselves, ``one_sided`` chooses the rule: ``"empty"`` shares nothing
 """
 
 from datetime import date
-from typing import Literal, get_args
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.links import LINK, PAIR, as_pair, filter_pair, friend_lists, pair_members, requested_pairs
 from kithstar.operators.profiles import home_states, join_both_members, join_friend_states, join_pair_profiles
-from kithstar.operators.ranking import ranked_rows
+from kithstar.operators.ranking import position_within, ranked_rows
 from kithstar.operators.skew import HotKeys
 from kithstar.operators.sliced_sets import SlicedSets
 from kithstar.sources.scratch import materialize, snapshot
 
 OneSided = Literal["empty", "own_list"]
 
+IDS_PER_PAGE = 1_000
+
 
 def check_one_sided(one_sided: str) -> None:
     """Fail on an unknown rule for one-sided pairs."""
@@ -54,14 +56,28 @@ def _lists_and_pairs(links: DataFrame) -> tuple[SlicedSets, DataFrame]:
     return lists, classify_pairs(lists.entries(*LINK))
 
 
-def pair_friend_lists(links: DataFrame) -> DataFrame:
-    """``user_a, user_b, friends_a, friends_b`` for every two-sided pair.
+class PairLists(NamedTuple):
+    """Pairs that refer to their members' whole lists, and those lists, so a hub's list is not copied to each friend.
 
-    Two ordinary users have one row with their whole lists. With a long list there is one row per slice that can
-    overlap the other list, so a hub's list is never copied to each of their friends.
+    ``pairs`` has ``user_a, user_b, list_a, size_a, list_b, size_b``; a member who lists nobody has a null list of size
+    0. ``pages`` has ``list_id, page, friends``: each list once, ascending, with ``IDS_PER_PAGE`` ids to a page.
     """
+
+    pairs: DataFrame
+    pages: DataFrame
+
+
+def pair_friend_lists(links: DataFrame) -> PairLists:
+    """Both members' friend lists for every pair, including one-sided pairs and users who list themselves."""
     lists, pairs = _lists_and_pairs(links)
-    return lists.aligned(pairs.where("two_sided").select(PAIR), *PAIR).toDF(*PAIR, "friends_a", "friends_b")
+    references = lists.sizes("user_id", "size").selectExpr("user_id", "user_id AS list", "size")
+    referring = join_both_members(pairs.select(PAIR), references, "left", lists.hot_owners)
+    pages = (
+        position_within(lists.entries("list_id", "friend_id"), ["list_id"], ["friend_id"], "position", lists.hot_owners)
+        .groupBy("list_id", F.expr(f"position div {IDS_PER_PAGE} AS page"))
+        .agg(F.expr("sort_array(collect_list(friend_id)) AS friends"))
+    )
+    return PairLists(referring.fillna(0, ["size_a", "size_b"]), pages)
 
 
 def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:

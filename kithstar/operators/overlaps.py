@@ -1,24 +1,21 @@
 """For every owner of a set, the other owners whose sets overlap it most: exact, without pairing up a hub's owners.
 
 Overlaps through an ordinary member are counted out, since few owners have it. A *hub* member has too many owners for
-that, and two facts replace the counting:
-
-* Each owner carries the short list of its hubs, so the hubs that two owners share are known wherever they meet.
-* Owners of a hub that also have the same larger hubs form a class, and are equally good partners as far as those
-  hubs go. Lower numbers win ties, so only the first few of a class can be among anybody's best.
+that. But the owners who have the same few hubs are equally good partners as far as those hubs go, and lower numbers win
+ties, so only the first few of such a *class* can be among anybody's best. The classes of one hub are refined to those
+of two, three and more for as long as that is cheaper than meeting their owners, so the work per owner depends on its
+own hubs and not on the number of owners.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.ranking import position_within, ranked_rows
+from kithstar.operators.ranking import position_within, with_position
 from kithstar.operators.rows import explode_range
-from kithstar.operators.skew import KeyCounts
+from kithstar.operators.skew import HotKeys, KeyCounts
+from kithstar.operators.sliced_sets import SlicedSets
 from kithstar.settings import HUB_SIZE, SLICE_SIZE
-from kithstar.sources.scratch import materialize
-
-# Bounds the broadcast and the lists that owners carry. Further large members are counted out like ordinary ones.
-MAX_HUBS = 1_024
+from kithstar.sources.scratch import combine, materialize, snapshot
 
 # Packed meetings are far smaller than the table that counts them, so tasks are sized by meetings rather than bytes.
 MEETINGS_PER_TASK = 500_000
@@ -30,94 +27,121 @@ def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False)
 
     ``entries`` holds distinct ``owner, member`` rows with integer owners, and is read several times. The caller ranks
     the candidates by any score that does not fall with a higher ``shared`` or a lower ``other``, and keeps the first
-    ``k``; further down, candidates may be missing or undercounted. With ``skip_own_members``, an owner's members are
-    not its partners.
+    ``k``; further down, candidates may be missing. With ``skip_own_members``, an owner's members are not its partners.
     """
-    index = _OwnerIndex(entries)
+    index = OwnerIndex(entries)
     # The head of a class must leave k partners after the owner itself and any barred partners are taken out.
     if skip_own_members:
-        meetings = index.meetings(class_head=f"{k} + 1 + set_size").unionByName(index.own_members())
+        meetings = index.meetings(class_head=f"{k} + 1 + set_size").union(index.own_members())
     else:
         meetings = index.meetings(class_head=f"{k} + 1")
 
     # Meetings are shuffled as arrays and unpacked in their owner's task. Those of a hub owner would overload one task,
     # so they are unpacked and partly added up before the shuffle instead.
-    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition(index.task_count(), "owner"))
+    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition(index.task_count(k), "owner"))
     if index.owners.largest > index.hub_size:
         overlaps = overlaps.union(_add_up(meetings.where(f"set_size > {index.hub_size}")))
-    return overlaps
+    return index.with_shared_hubs(overlaps)
 
 
-class _OwnerIndex:
-    """The owners of each member, by class and in pages of bounded size."""
+class OwnerIndex:
+    """The owners of each member, in pages of bounded size."""
 
     def __init__(self, entries: DataFrame) -> None:
         self.page_size, self.hub_size = SLICE_SIZE.get(entries.sparkSession), HUB_SIZE.get(entries.sparkSession)
         self.owners = KeyCounts.of(entries, "owner", "set_size")
         self.members = KeyCounts.of(entries, "member", "owner_count")
-        self.has_hubs = self.members.largest > self.hub_size
+        self.hub_entries = None
         sized = self.members.attach(self.owners.attach(entries))
-        if self.has_hubs:
-            self.entries = materialize(self._with_hubs(sized, entries))
-        else:
-            self.entries = sized.selectExpr("*", "false AS is_hub", "CAST(array() AS ARRAY<INT>) AS larger_hubs")
+        if self.members.largest <= self.hub_size:
+            self.entries = sized.withColumn("has_hubs", F.lit(False))
+            return
+        hubs = with_position(self.members.table.where(f"owner_count > {self.hub_size}"), ["owner_count", "member"])
+        numbered = self.members.hot.join(entries, hubs.selectExpr("member", "position AS hub"), "member")
+        self.hub_entries = materialize(numbered.select("owner", "hub"))
+        with_hubs = self.hub_entries.selectExpr("owner", "true AS has_hubs").distinct()
+        self.entries = materialize(self.owners.hot.join(sized, with_hubs, "owner", "left").fillna(False, "has_hubs"))
 
     def meetings(self, class_head: str) -> DataFrame:
-        """Each owner with pages of ``others`` that have one of its members; of a hub's classes only the heads."""
-        wanted = f"if(is_hub, least({class_head}, owner_count), owner_count)"
-        probes = explode_range(self.entries, f"ceil({wanted} / {self.page_size})", "page")
-        wanted_on_page = f"int(least({wanted} - page * {self.page_size}, {self.page_size}))"
-        return self.members.hot.join(probes, self._pages(), ["member", "page"]).selectExpr(
-            "owner",
-            "set_size",
-            f"if(is_hub, slice(others, 1, {wanted_on_page}), others) AS others",
-            "int(NOT is_hub) AS ordinary",
-            "int(is_hub) + size(array_intersect(larger_hubs, their_hubs)) AS hubs",
-            "false AS barred",
+        """Each owner with pages of ``others``: all who have one of its ordinary members, and the heads of classes."""
+        pages = f"ceil(owner_count / {self.page_size})"
+        ordinary = self.entries.where(f"owner_count <= {self.hub_size}")
+        paged = ordinary.groupBy("member", F.expr(f"pmod(xxhash64(owner), {pages}) AS page"), F.expr("has_hubs AS theirs"))
+        meetings = (
+            explode_range(ordinary, pages, "page")
+            .join(paged.agg(F.expr("collect_list(owner) AS others")), ["member", "page"])
+            .selectExpr("owner", "set_size", "others", "1 AS ordinary", "has_hubs AND theirs AS by_hubs", "false AS barred")
         )
+        return meetings if self.hub_entries is None else meetings.union(self._class_meetings(class_head))
 
-    def task_count(self) -> int:
-        """The number of tasks to add up the meetings through ordinary members."""
-        ordinary = self.members.table.where(f"owner_count <= {self.hub_size}")
-        (meetings,) = ordinary.selectExpr("coalesce(sum(owner_count * owner_count), 0)").first()
+    def task_count(self, k: int) -> int:
+        """The number of tasks to add up the meetings."""
+        per_owner = f"if(owner_count <= {self.hub_size}, owner_count, {4 * (k + 1)})"
+        (meetings,) = self.members.table.selectExpr(f"coalesce(sum(owner_count * {per_owner}), 0)").first()
         return min(MAX_TASKS, 1 + meetings // MEETINGS_PER_TASK)
 
     def own_members(self) -> DataFrame:
         """Meetings that bar each owner from its own members."""
-        barring = ["array(member) AS others", "0 AS ordinary", "0 AS hubs", "true AS barred"]
-        return self.entries.selectExpr("owner", "set_size", *barring)
-
-    def _with_hubs(self, sized: DataFrame, entries: DataFrame) -> DataFrame:
-        """Add ``is_hub`` and ``larger_hubs``, the ranks of the owner's hubs that are larger than this member."""
-        large = self.members.table.where(f"owner_count > {self.hub_size}")
-        ranked = ranked_rows(large, [F.desc("owner_count"), "member"], MAX_HUBS)
-        hubs = F.broadcast(ranked.selectExpr("member", "int(position) AS rank"))
-        own_hubs = entries.join(hubs, "member").groupBy("owner").agg(F.expr("sort_array(collect_list(rank)) AS hubs"))
-        return self.owners.hot.join(sized.join(hubs, "member", "left"), own_hubs, "owner", "left").selectExpr(
-            *sized.columns,
-            "rank IS NOT NULL AS is_hub",
-            f"filter(coalesce(hubs, array()), hub -> hub < coalesce(rank, {MAX_HUBS})) AS larger_hubs",
+        return self.entries.selectExpr("owner", "set_size", "array(member)", "0", "false", "true")
+
+    def with_shared_hubs(self, overlaps: DataFrame) -> DataFrame:
+        """Add to ``shared`` the hubs of the pairs in which both owners have some."""
+        if self.hub_entries is None:
+            return overlaps.drop("by_hubs")
+        saved = materialize(overlaps)
+        pairs = saved.where("by_hubs")
+        much_met = HotKeys.of(pairs.selectExpr("explode(array(owner, other)) AS owner"), "owner")
+        counted = SlicedSets.of(self.hub_entries, "owner", "hub").count_shared(pairs, "owner", "other", "hubs", much_met)
+        return saved.where("NOT by_hubs").drop("by_hubs").union(counted.selectExpr("owner", "other", "shared + hubs"))
+
+    def _classes(self) -> DataFrame:
+        """Each owner in each of its classes, with the ``rest`` of its hubs: those larger than the class's.
+
+        An owner ``stays`` in a class, and is not refined further, if its rest has more subsets than the class has
+        different rests.
+        """
+        lists = self.hub_entries.groupBy("owner").agg(F.expr("sort_array(collect_list(hub)) AS rest"))
+        refining = lists.join(self.owners.table, "owner").withColumn("class", F.expr("CAST(array() AS ARRAY<BIGINT>)"))
+        levels = []
+        while not levels or levels[-1].metrics["refining"]:
+            members = snapshot(
+                refining.selectExpr("*", "posexplode(rest) AS (place, hub)").selectExpr(
+                    "array_append(class, hub) AS class", "owner", "set_size", "slice(rest, place + 2, size(rest)) AS rest"
+                )
+            )
+            sizes = members.frame.groupBy("class").agg(F.expr("count(*) AS size"), F.expr("count(DISTINCT rest) AS rests"))
+            sized = HotKeys.of(members.frame, "class", row_count=members.rows).join(members.frame, sizes.where("size > 1"), "class")
+            decided = sized.withColumn("stays", F.expr("size(rest) >= log2(rests)"))
+            levels.append(snapshot(decided, refining="count_if(NOT stays AND size(rest) > 0)"))
+            members.release()
+            refining = levels[-1].frame.where("NOT stays")
+        return combine(levels)
+
+    def _class_meetings(self, class_head: str) -> DataFrame:
+        """An owner who stays meets the head of each rest. The others meet those who stay likewise, and all other
+        owners as one group, since they will meet again in finer classes if they share more."""
+        classes = self._classes()
+        large = HotKeys.of(classes, "class")
+        listed = classes.selectExpr(
+            "class", "owner", "stack(2, true, rest, false, if(stays, rest, NULL)) AS (stays, group)"
         )
-
-    def _pages(self) -> DataFrame:
-        """An ordinary member's owners are paged by hash, and a hub's in ascending order within each class."""
-        any_page = f"pmod(xxhash64(owner), ceil(owner_count / {self.page_size})) AS page"
-        paged = self.entries.where("NOT is_hub").selectExpr("*", any_page)
-        if self.has_hubs:
-            of_hubs = self.entries.where("is_hub")
-            in_class = position_within(of_hubs, ["member", "larger_hubs"], ["owner"], "position", self.members.hot)
-            paged = paged.union(in_class.selectExpr(*of_hubs.columns, f"position div {self.page_size}"))
-        classes = paged.groupBy("member", "page", F.expr("larger_hubs AS their_hubs"))
-        return classes.agg(F.expr("sort_array(collect_list(owner)) AS others"))
+        pages = (
+            position_within(listed, ["class", "stays", "group"], ["owner"], "position", large)
+            .groupBy("class", "stays", "group", F.expr(f"position div {self.page_size} AS page"))
+            .agg(F.expr("sort_array(collect_list(owner)) AS others"))
+        )
+        wanted = f"least({class_head}, size)"
+        probes = explode_range(classes.drop("rest"), f"ceil({wanted} / {self.page_size})", "page")
+        head = f"slice(others, 1, int(least({wanted} - page * {self.page_size}, {self.page_size})))"
+        return large.join(probes, pages, ["class", "stays", "page"]).selectExpr("owner", "set_size", head, "0", "true", "false")
 
 
 def _add_up(meetings: DataFrame) -> DataFrame:
-    """Each meeting through an ordinary member counts once; the one at the smallest member knows all shared hubs."""
     return (
         meetings.withColumn("other", F.explode("others"))
         .where("other <> owner")
         .groupBy("owner", "other")
-        .agg(F.expr("sum(ordinary) + max(hubs) AS shared"), F.expr("bool_or(barred) AS barred"))
+        .agg(*map(F.expr, ["sum(ordinary) AS shared", "bool_or(by_hubs) AS by_hubs", "bool_or(barred) AS barred"]))
         .where("NOT barred")
         .drop("barred")
     )

@@ -1,4 +1,4 @@
-"""Top-k lists and row numbers. Positions count from 0, and every ``order`` must be free of ties."""
+"""Top-k lists, row numbers and running totals. Positions count from 0, and every ``order`` must be free of ties."""
 
 from collections.abc import Sequence
 
@@ -43,6 +43,22 @@ def position_within(rows: DataFrame, group: Sequence[str], order: Order, name: s
     return ordinary.withColumn(name, _position(group, order)).union(_number_by_ranges(large, group, order, name))
 
 
+def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str, hot: HotKeys) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row of its group. ``hot`` groups are summed by many tasks."""
+
+    def so_far(*keys: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*keys).orderBy(*order))
+
+    if not hot:
+        return rows.withColumn(name, so_far(*group))
+    ordinary, large = hot.split(rows, group)
+    ranges = materialize(large.orderBy(*group, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_sum")
+    carries = ranges.groupBy(*group, "_range").agg(F.sum(value).alias("_sum")).withColumn("_earlier", earlier)
+    summed = ranges.join(carries, [*group, "_range"]).select(*rows.columns, F.col("_earlier") + so_far(*group, "_range"))
+    return ordinary.withColumn(name, so_far(*group)).select(*rows.columns, name).union(summed)
+
+
 def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Sort into ranges, count within each range, and add the sizes of the ranges before it.
 

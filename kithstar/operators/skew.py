@@ -7,7 +7,7 @@ join's partitioning. A join against an aggregate, the usual case here, does not
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.settings import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -18,6 +18,12 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 65_536
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Spark's row ids count up to this within each partition.
+ROWS_PER_PARTITION = 2**33
+
+# Bounds the filter that a lookup hands to the Parquet reader.
+MAX_PUSHED_VALUES = 128
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,9 +80,9 @@ class HotKeys:
     ) -> DataFrame:
         """``facts.join(other, on, how)``, where the leading columns of ``on`` are skewed in ``facts``.
 
-        A hot row is salted with the number of the partition that it comes from, which also spreads identical rows and
-        is the same when a task is retried. The matching rows of ``other`` are repeated once per salt. If an upper bound
-        ``other_rows`` proves ``other`` small, it is broadcast instead and ``facts`` stays where it is.
+        Each partition deals its hot rows out to the salts in turn, which also spreads identical rows. It sorts them by
+        their content first, so a retried task deals alike. The matching rows of ``other`` are repeated once per salt.
+        If an upper bound ``other_rows`` proves ``other`` small, it is broadcast and ``facts`` stays where it is.
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join cannot be salted")
@@ -86,9 +92,12 @@ class HotKeys:
         if not self:
             return facts.join(other, keys, how)
         unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
-        salt = f"spark_partition_id() % if({unmatchable}, {MAX_SALTS}, coalesce(_salts, 1))"
+        spread = F.expr(f"if({unmatchable}, {MAX_SALTS}, coalesce(_salts, 1))")
+        content = F.when(spread > 1, F.xxhash64(*[f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]))
+        turn = F.monotonically_increasing_id() % ROWS_PER_PARTITION + F.spark_partition_id()
         every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-        salted = self._with_salts(facts, keys).withColumn("_salt", F.expr(salt)).drop("_salts")
+        in_turn = self._with_salts(facts, keys).sortWithinPartitions(content)
+        salted = in_turn.withColumn("_salt", (turn % spread).cast("int")).drop("_salts")
         repeated = self._with_salts(other, keys).withColumn("_salt", F.expr(every_salt)).drop("_salts")
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -132,9 +141,9 @@ def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side."""
-    hot_on_left, hot_on_right = HotKeys.of(left, key), HotKeys.of(right, key)
+    hot_on_left, hot_on_right = HotKeys.of(left, *_names(key)), HotKeys.of(right, *_names(key))
     if not hot_on_right:
         return hot_on_left.join(left, right, key)
     (_, partners), (ordinary, hot) = hot_on_right.split(left, key), hot_on_right.split(right, key)
@@ -146,5 +155,30 @@ def counted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how
     return HotKeys().join(rows, other, on, how, other_rows)
 
 
+def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``wanted``, which should be cheap to read twice, in all of its columns.
+
+    The values of its first column are also pushed down as a filter: the lowest ones each by itself, any further ones
+    as a range. So of Parquet that is sorted by that column, a few keys read a few pages.
+    """
+    column, keys = F.col(wanted.columns[0]), wanted.dropna()
+    lowest = keys.groupBy(column).count().orderBy(column).limit(MAX_PUSHED_VALUES).collect()
+    tests = [column == value for value, _ in lowest] or [F.lit(False)]
+    if len(lowest) == MAX_PUSHED_VALUES:
+        tests[-1], key_count = column >= lowest[-1][0], keys.count()
+    else:
+        key_count = sum(count for _, count in lowest)
+    near = rows.where(_any(tests))
+    is_small = key_count <= BROADCAST_ROWS.get(rows.sparkSession)
+    hot = HotKeys() if is_small else HotKeys.of(near, *wanted.columns)
+    return hot.join(near, keys.distinct(), wanted.columns, "semi", key_count).select(rows.columns)
+
+
+def _any(tests: list[Column]) -> Column:
+    """A balanced OR, which unlike IN is tested value by value against a page's least and greatest value."""
+    half = len(tests) // 2
+    return _any(tests[:half]) | _any(tests[half:]) if half else tests[0]
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

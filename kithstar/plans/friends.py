@@ -61,9 +61,21 @@ SELECT *, 0 AS side, user_a AS user_id FROM counts UNION ALL SELECT *, 1, user_b
 
 
 def pair_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both members' friend lists beside each two-sided pair; long lists come in the slices that can overlap."""
-    lists = mutual.pair_friend_lists(stored_links(spark, data_dir))
-    return lists.withColumns({name: comma_list(name) for name in ("friends_a", "friends_b")})
+    """A row per pair that refers to both members' whole friend lists, and a row per page of each list."""
+    pairs, pages = mutual.pair_friend_lists(stored_links(spark, data_dir))
+    return pairs.unionByName(pages.withColumn("friends", comma_list("friends")), allowMissingColumns=True)
+
+
+PAIR_FRIEND_LISTS_SQL = f"""{WITH_FRIENDS},
+sizes AS (SELECT user_id, count(*) AS size FROM links GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY friend_id) - 1 AS place FROM links)
+SELECT user_a, user_b, a.user_id AS list_a, coalesce(a.size, 0) AS size_a,
+       b.user_id AS list_b, coalesce(b.size, 0) AS size_b
+FROM pairs LEFT JOIN sizes a ON a.user_id = user_a LEFT JOIN sizes b ON b.user_id = user_b
+UNION ALL BY NAME
+SELECT user_id AS list_id, place // {mutual.IDS_PER_PAGE} AS page,
+       string_agg(friend_id, ',' ORDER BY friend_id) AS friends
+FROM placed GROUP BY ALL"""
 
 
 def mutual_counts_own_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithstar.jobs import merges
+from kithstar.jobs import merges, upkeep
+from kithstar.operators import history
 from kithstar.operators.links import link_differences
 from kithstar.plans.inputs import stored_links
-from kithstar.plans.shared_sql import WITH_CHANGES
+from kithstar.plans.network import DUPLICATE_PROFILES_SQL
+from kithstar.plans.shared_sql import WITH_CHANGES, WITH_FRIENDS
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import new_folder
-from kithstar.sources.tables import DeliveryPaths, table_path
+from kithstar.sources.tables import DeliveryPaths, read_tables, table_path
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,85 @@ def refresh_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_MUTUAL_COUNTS_SQL = f"""{WITH_CHANGES}
 SELECT user_a, user_b, counts.mutual_count AS old_count, new_counts.mutual_count AS new_count
 FROM counts FULL JOIN new_counts USING (user_a, user_b) WHERE old_count IS DISTINCT FROM new_count"""
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the whole delivery changes in each stored table, and the broken references that remain."""
+    return upkeep.apply_delivery(spark, *DeliveryPaths.of(data_dir), data_dir, new_folder(spark, "releases"))
+
+
+def _replacement_sql(name: str, stored: str, delivered: str, is_orphan: str = "false") -> str:
+    changes = (f"(SELECT count(*) FROM (FROM {a} EXCEPT FROM {b}))" for a, b in ((delivered, stored), (stored, delivered)))
+    return f"""
+SELECT '{name}', {', 0, '.join(changes)}, count(*), count(*) FILTER ({is_orphan})
+FROM (SELECT DISTINCT * FROM {delivered})"""
+
+
+_MERGE_COUNTS = """count(*) FILTER (outcome = 'inserted') AS inserted, count(*) FILTER (outcome = 'updated') AS updated,
+       0 AS deleted, count(*) AS row_count"""
+_UNPROFILED = "user_id NOT IN (SELECT user_id FROM new_users) OR friend_id NOT IN (SELECT user_id FROM new_users)"
+
+APPLY_DELIVERY_SQL = f"""{WITH_CHANGES},
+new_users AS ({UPSERT_PROFILES_SQL}),
+new_reviews AS ({UPSERT_REVIEWS_SQL})
+SELECT 'profiles' AS table_name, {_MERGE_COUNTS}, 0 AS orphans FROM new_users
+UNION ALL SELECT 'reviews', {_MERGE_COUNTS}, count(*) FILTER ((
+    business_id IN (SELECT business_id FROM delivered_businesses)
+    AND user_id IN (SELECT user_id FROM delivered_reviewers)) IS NOT TRUE) FROM new_reviews
+UNION ALL {_replacement_sql("friend_links", "links", "delivered_links", _UNPROFILED)}
+UNION ALL {_replacement_sql("businesses", "businesses", "delivered_businesses")}
+UNION ALL {_replacement_sql("reviewers", "reviewers", "delivered_reviewers")}"""
+
+
+def repair_friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored links made symmetric, with duplicate accounts merged and unprofiled ones left out."""
+    stored, profiles = table_path(data_dir, "friend_links"), table_path(data_dir, "profiles")
+    return upkeep.repair_friend_graph(spark, stored, profiles, new_folder(spark, "repaired"))
+
+
+REPAIR_FRIEND_GRAPH_SQL = f"""{WITH_FRIENDS},
+persons AS (
+    SELECT user_id AS id, coalesce(master_id, user_id) AS person
+    FROM users LEFT JOIN ({DUPLICATE_PROFILES_SQL}) USING (user_id)),
+renamed AS (
+    SELECT DISTINCT a.person AS user_id, b.person AS friend_id
+    FROM links JOIN persons a ON a.id = user_id JOIN persons b ON b.id = friend_id WHERE a.person <> b.person),
+repaired AS (FROM renamed UNION SELECT friend_id, user_id FROM renamed)
+SELECT *, 'stored' AS origin FROM (FROM repaired INTERSECT FROM links)
+UNION ALL SELECT *, 'merged' FROM (FROM renamed EXCEPT FROM links)
+UNION ALL SELECT *, 'mirrored' FROM (FROM repaired EXCEPT FROM renamed)"""
+
+
+def friend_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each link existed."""
+    stored, events = table_path(data_dir, "friend_links"), table_path(data_dir, "friend_events")
+    return upkeep.build_link_history(spark, stored, events, new_folder(spark, "history"))
+
+
+_WITH_STATES = f"""{WITH_CHANGES},
+states AS (
+    SELECT user_id, friend_id, event_time, event_id, change_type = 'add' AS present,
+           row_number() OVER (ORDER BY event_time, event_id) AS tick FROM changes
+    UNION ALL SELECT *, NULL, NULL, true, 0 FROM links)"""
+
+FRIEND_LINK_HISTORY_SQL = f"""{_WITH_STATES},
+flips AS (FROM states QUALIFY present <> lag(present, 1, false) OVER (PARTITION BY user_id, friend_id ORDER BY tick))
+SELECT user_id, friend_id, row_number() OVER link // 2 AS period_no, event_time AS valid_from,
+       lead(event_time) OVER link AS valid_to
+FROM flips WINDOW link AS (PARTITION BY user_id, friend_id ORDER BY tick) QUALIFY present"""
+
+
+def shared_friends_at_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many friends the two users of each add had and shared at that very moment."""
+    return history.shared_friends_at_add(*read_tables(spark, data_dir, "friend_links", "friend_events"))
+
+
+SHARED_FRIENDS_AT_ADD_SQL = f"""{_WITH_STATES},
+asked AS (FROM states WHERE present AND tick > 0 AND user_id <> friend_id),
+listed AS (
+    SELECT a.event_id, s.user_id AS lister, s.friend_id AS listed_id
+    FROM (SELECT event_id, tick, unnest([user_id, friend_id]) AS member FROM asked) a
+    JOIN states s ON s.user_id = member AND s.tick < a.tick GROUP BY ALL HAVING arg_max(present, s.tick))
+SELECT event_id, user_id, friend_id, count(listed_id) - count(DISTINCT listed_id) AS mutual_count,
+       count(*) FILTER (lister = user_id) AS user_list_size, count(*) FILTER (lister = friend_id) AS friend_list_size
+FROM asked LEFT JOIN listed USING (event_id) GROUP BY ALL"""

@@ -105,6 +105,11 @@ SELECT user_id, master_id, coalesce(mutual_count, 0) AS mutual_count
 FROM grouped LEFT JOIN common ON user_a = user_id AND user_b = master_id WHERE user_id <> master_id"""
 
 
+def personal_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's friends, sorted into the separate circles that they form among themselves."""
+    return neighbourhoods.personal_circles(stored_network(spark, data_dir))
+
+
 def approx_similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with nearly the same friends, such as second accounts. The search is exact and misses no pair."""
     return neighbourhoods.similar_friend_lists(stored_network(spark, data_dir))

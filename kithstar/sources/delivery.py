@@ -1,25 +1,43 @@
 """Loading delivered text as typed rows, with the unusable lines set aside."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.operators.links import friend_edges
 from kithstar.operators.profiles import current_profiles
+from kithstar.settings import BROADCAST_ROWS
 from kithstar.sources import layouts
-from kithstar.sources.lines import number_lines, read_lines
+from kithstar.sources.lines import number_lines, read_lines, save_lines
 from kithstar.sources.quarantine import quarantine_beside, set_aside
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import snapshot
 
 
 class BadLinesError(ValueError):
     """Text holds lines that cannot be parsed, and skipping them is not allowed."""
 
 
+@dataclass(frozen=True)
+class Needed:
+    """What a job needs of a file: some ``columns`` of the rows that meet ``where`` and whose key is ``among`` others.
+
+    ``among`` has the key as its one column. It only spares work, so the job must still do its own join: with too many
+    keys to broadcast, the rows of all keys are loaded.
+    """
+
+    columns: Sequence[str] | None = None
+    where: Column | None = None
+    among: DataFrame | None = None
+
+
+EVERYTHING = Needed()
+
+
 @dataclass(frozen=True)
 class TextLoader:
-    """Reads the files of a delivery.
+    """Reads the files of a delivery. Each is scanned once, and only what is needed and the rejects are saved.
 
     Lines that are not good go to ``quarantine``, a Parquet folder partitioned by source and load. A ``strict`` loader
     then fails if any of them was a fault rather than a routine skip.
@@ -34,45 +52,48 @@ class TextLoader:
         """The loader of a job: it sets lines aside in ``<output>.rejected``."""
         return cls(spark, quarantine_beside(output), strict)
 
-    def good_lines(self, path: str, layout: layouts.Layout) -> DataFrame:
-        """``line_no`` and the typed fields of every good line."""
-        parsed = number_lines(self._parse(path, layout))
-        self._handle_rejects(parsed, layout)
-        return parsed.where("reason IS NULL").select("line_no", *layout.columns)
+    def good_lines(self, path: str, layout: layouts.Layout, needed: Needed = EVERYTHING) -> DataFrame:
+        """``line_no`` and the typed fields of the good lines."""
+        numbered = number_lines(self._scan(path, layout, needed))
+        self._handle_rejects(numbered, layout)
+        return numbered.where("reason IS NULL").select("line_no", *(needed.columns or layout.columns))
 
-    def links(self, path: str) -> DataFrame:
+    def links(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``user_id, friend_id`` for every entry of every friend list, repeats included."""
-        # Other lines are cheaper to parse again than to save. Friend lists are not, and jobs read them several times.
-        return friend_edges(self._good_rows(path, layouts.ADJACENCY, save=True))
+        return friend_edges(self._good_rows(path, layouts.ADJACENCY, needed))
 
-    def profiles(self, path: str) -> DataFrame:
+    def profiles(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """One profile per user, from their last good line."""
-        return current_profiles(self.good_lines(path, layouts.PROFILES))
+        return current_profiles(self.good_lines(path, layouts.PROFILES, needed))
 
-    def businesses(self, path: str) -> DataFrame:
+    def businesses(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``business_id, full_address, categories``, repeats included."""
-        return self._good_rows(path, layouts.BUSINESSES)
+        return self._good_rows(path, layouts.BUSINESSES, needed)
 
-    def reviews(self, path: str) -> DataFrame:
+    def reviews(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``review_id, user_id, business_id, stars``, repeats included."""
-        return self._good_rows(path, layouts.REVIEWS)
+        return self._good_rows(path, layouts.REVIEWS, needed)
 
-    def reviewers(self, path: str) -> DataFrame:
+    def reviewers(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``user_id, name``, repeats included."""
-        return self._good_rows(path, layouts.REVIEWERS)
-
-    def _parse(self, path: str, layout: layouts.Layout) -> DataFrame:
-        return layout.parse(read_lines(self.spark, path))
-
-    def _good_rows(self, path: str, layout: layouts.Layout, save: bool = False) -> DataFrame:
-        parsed = materialize(self._parse(path, layout)) if save else self._parse(path, layout)
-        self._handle_rejects(parsed, layout)
-        return parsed.where("reason IS NULL").select(layout.columns)
-
-    def _handle_rejects(self, parsed: DataFrame, layout: layouts.Layout) -> None:
-        if not (self.quarantine or self.strict):
-            return
-        rejects = number_lines(parsed.drop(*layout.columns)).where("reason IS NOT NULL")
+        return self._good_rows(path, layouts.REVIEWERS, needed)
+
+    def _scan(self, path: str, layout: layouts.Layout, needed: Needed) -> DataFrame:
+        parsed, wanted = layout.parse(read_lines(self.spark, path)), needed.where
+        if needed.among is not None and (keys := snapshot(needed.among.distinct())).rows <= BROADCAST_ROWS.get(self.spark):
+            parsed = parsed.join(F.broadcast(keys.frame.withColumn("_among", F.lit(True))), keys.frame.columns, "left")
+            wanted = F.col("_among") if wanted is None else wanted & F.col("_among")
+        unneeded = set(layout.columns) - set(needed.columns or layout.columns)
+        return save_lines(parsed.drop(*unneeded), None if wanted is None else F.isnotnull("reason") | wanted)
+
+    def _good_rows(self, path: str, layout: layouts.Layout, needed: Needed) -> DataFrame:
+        saved = self._scan(path, layout, needed)
+        if self.quarantine or self.strict:
+            self._handle_rejects(number_lines(saved), layout)
+        return saved.where("_wanted AND reason IS NULL").select(*(needed.columns or layout.columns))
+
+    def _handle_rejects(self, numbered: DataFrame, layout: layouts.Layout) -> None:
+        rejects = numbered.where("reason IS NOT NULL").select("line_no", "line", "reason")
         if self.quarantine:
             rejects = set_aside(rejects, self.quarantine, layout.source)
         if self.strict:

@@ -27,11 +27,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of several tables as finished, in one step."""
+    files, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    files.create(marker, False).close()
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the finished folders directly inside ``folder``."""
     files, pattern = locate(spark, f"{folder}/[^_.]*/{SUCCESS_MARKER}")

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.operators.rows import latest_rows
-from kithstar.operators.skew import HotKeys
-from kithstar.sources.folders import finished_children, write_once
+from kithstar.operators.skew import lookup
+from kithstar.sources.folders import finished_children, size_in_bytes, write_once
 
-FULL, CHANGES = "full", "changes"
+CHANGES, FULL, RECENT = KINDS = "changes", "full", "recent"
+
+# The least that a lookup reads of a file.
+PAGE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,9 @@ class KeyedTable:
 
     A version holds only the rows that it upserts or deletes, and counts once Spark has marked its folder finished.
     So a stopped run leaves the earlier table readable, and writing a version again does nothing. Every
-    ``compact_every`` versions the table is also saved in full, which bounds the work of a read.
+    ``compact_every`` versions the changes since the last full copy are merged, which bounds the work of a read; the
+    table is saved in full only once they have grown to half its size. Files are sorted by the keys, so looking up
+    values of the first key reads little else.
     """
 
     spark: SparkSession
@@ -36,13 +41,13 @@ class KeyedTable:
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version`` (default the newest; -1 is empty), or only those with keys in ``matching``."""
         live = self._live_parts(version)
-        rows = self._scan(live[:1], matching)
+        rows = self._scan(live[:1])
         if live[1:]:
-            changes = self._scan(live[1:], matching)
+            changes = self._scan(live[1:])
             newest = latest_rows(changes, self.keys, ["_version"]) if live[2:] else changes
             untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti")
             rows = untouched.unionByName(newest.where("NOT _deleted")).select(rows.columns)
-        return rows.drop("_version", "_deleted")
+        return (rows if matching is None or not live else lookup(rows, matching)).drop("_version", "_deleted")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version upserted, and those that it deleted as they were committed."""
@@ -73,41 +78,48 @@ class KeyedTable:
         elif version > live[-1][0]:
             self._write(version, CHANGES, rows, delete_where)
             if len(live) >= self.compact_every:
-                self._write(version, FULL, self.read())
+                self._compact(version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the newest version nor the one before it needs, for a retention job to remove."""
-        needed = self._live_parts(self.next_version - 2)
-        return [self._path(*part) for part in self._parts() if needed and part[0] < needed[0][0]]
+        newest = self.next_version - 1
+        needed = {newest, *(version for version, _ in self._live_parts(newest - 1))}
+        return [self._path(version, kind) for version, kind in self._parts() if version not in needed]
+
+    def _compact(self, version: int) -> None:
+        live = self._live_parts()
+        full_size, *change_sizes = (size_in_bytes(self.spark, self._path(*part)) for part in live)
+        if 2 * sum(change_sizes) >= full_size:
+            self._write(version, FULL, self.read())
+        else:
+            newest = latest_rows(self._scan(live[1:]), self.keys, ["_version"])
+            self._write(version, RECENT, newest.drop("_version").withColumnRenamed("_deleted", "_gone"), "_gone")
 
     def _path(self, version: int, kind: str) -> str:
         return f"{self.folder}/{version:012d}-{kind}"
 
     def _parts(self) -> list[tuple[int, str]]:
         names = (name.partition("-") for name in finished_children(self.spark, self.folder))
-        return [(int(version), kind) for version, _, kind in names if kind in (FULL, CHANGES)]
+        return [(int(version), kind) for version, _, kind in names if kind in KINDS]
 
     def _live_parts(self, version: int | None = None) -> list[tuple[int, str]]:
-        """The last full copy up to ``version``, followed by the changes since."""
+        """The last full copy up to ``version``, followed by the changes since, merged as far as they have been."""
         parts = [part for part in self._parts() if version is None or part[0] <= version]
         copies = [index for index, (_, kind) in enumerate(parts) if kind == FULL]
         if copies:
-            return parts[copies[-1] :]
+            full, *later = parts[copies[-1] :]
+            merged = [index for index, (_, kind) in enumerate(later) if kind == RECENT]
+            return [full, *later[max(merged, default=0) :]]
         if parts or (version is not None and version >= 0):
             raise FileNotFoundError(f"{self.folder} holds no full copy to read version {version} from")
         return []
 
-    def _scan(self, parts: Sequence[tuple[int, str]], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
         rows = reader.parquet(*[self._path(*part) for part in parts])
-        if not parts:
-            return rows.limit(0)
-        if matching is None:
-            return rows
-        # A whole key is unique, but a part of one can be hot.
-        hot = HotKeys() if set(matching.columns) >= set(self.keys) else HotKeys.of(rows, *matching.columns)
-        return hot.join(rows, matching, matching.columns, "semi").select(rows.columns)
+        return rows if parts else rows.limit(0)
 
     def _write(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
         marked = rows.selectExpr("*", f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        write_once(self.spark, self._path(version, kind), marked.to(self._scan([]).schema).write.parquet)
+        writer = marked.to(self._scan([]).schema).sortWithinPartitions(*self.keys).write
+        write_once(self.spark, self._path(version, kind), writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet)

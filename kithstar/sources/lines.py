@@ -10,6 +10,8 @@ from kithstar.functions.text import join_fields
 from kithstar.operators.skew import counted_join
 from kithstar.sources.scratch import materialize, snapshot
 
+SPLIT = ["_file", "_split"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of a text file or folder, with the columns that :func:`number_lines` needs to place it.
@@ -26,27 +28,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give all rows of :func:`read_lines` their ``line_no``, counting from 1 through the files in name order.
+def save_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Scan rows of :func:`read_lines` once and save the ``wanted`` ones, by default all, for :func:`number_lines`.
 
-    Lines are numbered where they lie, from the sizes of the file splits before theirs. The rows are saved first,
-    because a second scan would cut the files differently if the cluster had grown or shrunk in between.
+    Of the others only their number per file split is saved, as a row whose ``_wanted`` is false. It has to come from
+    the same scan, because a second one would cut the files differently if the cluster had changed size in between.
     """
     if "line_no" in lines.columns:
-        return lines
-    saved, split = materialize(lines), ["_file", "_split"]
+        return materialize(lines if wanted is None else lines.where(wanted)).withColumn("_wanted", F.lit(True))
+    if wanted is None:
+        return materialize(lines).selectExpr("*", "true AS _wanted", "1L AS _lines")
+    values = lines.drop(*SPLIT, "_serial").columns
+    grouped = lines.groupBy(*SPLIT, F.when(wanted, F.struct("_serial", *values)).alias("kept"))
+    counted = grouped.agg(F.expr("max(_serial) AS _serial"), F.expr("count(*) AS _lines"))
+    kept = [f"kept.{name}" for name in values]
+    return materialize(counted.selectExpr(*SPLIT, "_serial", *kept, "kept IS NOT NULL AS _wanted", "_lines"))
+
+
+def number_lines(saved: DataFrame) -> DataFrame:
+    """The wanted rows of :func:`save_lines` with their ``line_no``, counting from 1 through the files in name order.
+
+    Lines are numbered where they lie, from the sizes of the file splits before theirs.
+    """
+    if "line_no" in saved.columns:
+        return saved.drop("_wanted")
     shifts = snapshot(
-        saved.groupBy(split)
-        .agg(F.expr("count(*) AS line_count"), F.expr("max(_serial) AS last_serial"))
-        .selectExpr(*split, "sum(line_count) OVER (ORDER BY _file, _split) - last_serial AS _shift")
+        saved.groupBy(SPLIT)
+        .agg(F.expr("sum(_lines) AS line_count"), F.expr("max(_serial) AS last_serial"))
+        .selectExpr(*SPLIT, "sum(line_count) OVER (ORDER BY _file, _split) - last_serial AS _shift")
     )
-    shifted = counted_join(saved, shifts.frame, split, "inner", shifts.rows)
-    return shifted.selectExpr("_serial + _shift AS line_no", *saved.drop(*split, "_serial").columns)
+    shifted = counted_join(saved.where("_wanted"), shifts.frame, SPLIT, "inner", shifts.rows)
+    values = saved.drop(*SPLIT, "_serial", "_wanted", "_lines").columns
+    return shifted.selectExpr("_serial + _shift AS line_no", *values)
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` for a text file or folder."""
-    return number_lines(read_lines(spark, path))
+    return number_lines(save_lines(read_lines(spark, path)))
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:

@@ -24,8 +24,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="kithstar-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="kithstar-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -66,12 +67,12 @@ _scope: ContextVar[list[Snapshot] | None] = ContextVar("scratch_scope", default=
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release every snapshot made inside the block when it ends. Write results out before leaving it."""
+def scratch_scope() -> Iterator[list[Snapshot]]:
+    """List the snapshots made inside the block, and release them when it ends. Write results out before leaving it."""
     made: list[Snapshot] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for saved in made:

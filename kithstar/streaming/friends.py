@@ -13,7 +13,6 @@ from kithstar.operators.changes import effective_events
 from kithstar.operators.links import PAIR
 from kithstar.operators.profiles import profile_ages
 from kithstar.operators.skew import HotKeys
-from kithstar.sources.folders import write_once
 from kithstar.sources.scratch import materialize, scratch_scope, snapshot
 from kithstar.streaming.job import StreamJob
 
@@ -21,11 +20,8 @@ from kithstar.streaming.job import StreamJob
 class _LedgerJob(StreamJob):
     """Applies each batch to a ledger that starts from the stored links, and lets one table follow it."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, stored_links: DataFrame, follower: FriendAgeTable | MutualCountTable
-    ) -> None:
-        super().__init__(spark, folder)
-        self.ledger, self.follower = LinkLedger(spark, f"{folder}/links"), follower
+    def _open(self, stored_links: DataFrame, follower: FriendAgeTable | MutualCountTable) -> None:
+        self.ledger, self.follower = LinkLedger(self.spark, f"{self.folder}/links"), follower
         with scratch_scope():
             self.ledger.seed(stored_links)
             follower.follow(self.ledger)
@@ -47,9 +43,9 @@ class FriendAges(_LedgerJob):
     def __init__(
         self, spark: SparkSession, folder: str, stored_links: DataFrame, profiles: DataFrame, as_of: date
     ) -> None:
-        ages = profile_ages(profiles, as_of).select("user_id", "age")
-        saved_ages = spark.read.schema(ages.schema).parquet(write_once(spark, f"{folder}/ages", ages.write.parquet))
-        super().__init__(spark, folder, stored_links, FriendAgeTable(spark, f"{folder}/users", saved_ages))
+        super().__init__(spark, folder)
+        ages = self.fixed_table("ages", profile_ages(profiles, as_of).select("user_id", "age"))
+        self._open(stored_links, FriendAgeTable(spark, f"{folder}/users", ages))
 
     def result(self) -> DataFrame:
         return self.follower.read()
@@ -59,7 +55,8 @@ class MutualCounts(_LedgerJob):
     """Keeps every pair's number of shared friends."""
 
     def __init__(self, spark: SparkSession, folder: str, stored_links: DataFrame) -> None:
-        super().__init__(spark, folder, stored_links, MutualCountTable(spark, f"{folder}/counts"))
+        super().__init__(spark, folder)
+        self._open(stored_links, MutualCountTable(spark, f"{folder}/counts"))
 
     def result(self) -> DataFrame:
         return self.follower.table.read()
@@ -69,7 +66,7 @@ class FriendConfirmations(StreamJob):
     """Matches each add with the first add in the other direction that follows it ``within`` a time.
 
     A late add can replace an answer that was already reported, which a stream-stream join cannot express. So the adds
-    are kept by pair and period, and a batch matches again those in the periods around its own.
+    are kept by period and pair, and a batch matches again those in the periods around its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = activity.ANSWER_WITHIN) -> None:
@@ -77,14 +74,14 @@ class FriendConfirmations(StreamJob):
         self.within = within
         add = "event_id BIGINT, user_id BIGINT, friend_id BIGINT"
         history = f"user_a BIGINT, user_b BIGINT, period BIGINT, {add}, event_time TIMESTAMP"
-        self.adds = self.table("adds", history, *PAIR, "period", "event_id")
+        self.adds = self.table("adds", history, "period", *PAIR, "event_id")
         self.answers = self.table("answers", f"{add}, answer_event_id BIGINT, wait_seconds BIGINT", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = activity.friend_adds(batch).withColumn("period", period_number("event_time", self.within))
         self.adds.commit(batch_id, fresh)
-        nearby = self.adds.changes(batch_id).selectExpr(*PAIR, "explode(sequence(period - 1, period + 1)) AS period")
-        affected = materialize(self.adds.read(batch_id, matching=nearby.distinct()))
+        nearby = self.adds.changes(batch_id).selectExpr("explode(sequence(period - 1, period + 1)) AS period", *PAIR)
+        affected = materialize(self.adds.read(batch_id, matching=nearby))
         self.answers.commit(batch_id, activity.first_answers(affected, self.within))
 
     def result(self) -> DataFrame:
@@ -106,14 +103,14 @@ class FriendingSessions(StreamJob):
             "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
             "add_count BIGINT, remove_count BIGINT, distinct_friends BIGINT"
         )
-        self.events = self.table("events", events, "user_id", "slot", "event_id")
+        self.events = self.table("events", events, "slot", "user_id", "event_id")
         self.sessions = self.table("sessions", sessions, "user_id", "started_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.commit(batch_id, activity.slotted_events(batch, self.gap))
         fresh = self.events.changes(batch_id)
         new_spans = activity.slot_spans(fresh).selectExpr("*", "true AS is_new")
-        earlier = self.sessions.read(batch_id - 1, matching=fresh.select("user_id").distinct())
+        earlier = self.sessions.read(batch_id - 1, matching=fresh.select("user_id"))
         old_spans = earlier.selectExpr("user_id", "started_at", "ended_at", "false AS is_new")
         spans = materialize(activity.merge_spans(new_spans.unionByName(old_spans), self.gap))
 
@@ -123,7 +120,7 @@ class FriendingSessions(StreamJob):
             .where("has_news")
         )
         slots = activity.session_slots(touched, self.gap)
-        events = snapshot(self.events.read(batch_id, matching=slots.select("user_id", "slot")))
+        events = snapshot(self.events.read(batch_id, matching=slots.select("slot", "user_id")))
         busy_slots = HotKeys.of(events.frame, "user_id", "slot", row_count=events.rows)
         absorbed = spans.where("NOT is_new AND started_at <> session_start").select("user_id", "started_at")
         recounted = activity.count_sessions(events.frame, slots, busy_slots)

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kithstar.sources.folders import write_once
 from kithstar.sources.keyed_table import KeyedTable
 from kithstar.sources.scratch import scratch_scope, snapshot
 
@@ -48,6 +49,11 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def fixed_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were when the job first started, saved in its folder and sorted by their first column."""
+        folder = write_once(self.spark, f"{self.folder}/{name}", rows.sortWithinPartitions(rows.columns[0]).write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Saving the batch runs its stateful operators exactly once. It is read back in the job's own session, because
         # the stream's copy of it turns adaptive execution off.

@@ -1,4 +1,4 @@
-"""Jobs over a stream of reviews. Businesses and reviewers stand still while a job runs."""
+"""Jobs over a stream of reviews. Businesses and reviewers are those of the job's first start."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ from kithstar.operators.ranking import ranked_rows
 from kithstar.operators.ratings import LOWEST_RATED_FIRST, avg_business_rating
 from kithstar.operators.reviews import reviewer_names, valid_reviews
 from kithstar.operators.rows import comes_after, latest_rows, with_suffix
-from kithstar.operators.skew import counted_join, salted_join
-from kithstar.settings import BROADCAST_ROWS
+from kithstar.operators.skew import counted_join, lookup, salted_join
 from kithstar.sources import layouts
 from kithstar.sources.folders import finished_children, write_once
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import materialize
 from kithstar.streaming.job import StreamJob
 
 LOW_STARS = 2
+SALTS = 64
 
 
 def _read_batches(spark: SparkSession, folder: str, names: list[str], schema: str) -> DataFrame:
@@ -59,7 +59,7 @@ class ReviewIngest(StreamJob):
 class BusinessRatings(StreamJob):
     """Keeps each business's mean rating, in which only the latest vote of each reviewer counts."""
 
-    VOTER = ("business_id", "user_id")
+    VOTER = ("user_id", "business_id")
     VOTE_ORDER = ("reviewed_at", "stars")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -72,7 +72,7 @@ class BusinessRatings(StreamJob):
         return valid_reviews(stream, "user_id", "reviewed_at").select(*self.VOTER, *self.VOTE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.votes.read(batch_id - 1, matching=batch.select(*self.VOTER).distinct())
+        earlier = self.votes.read(batch_id - 1, matching=batch.select(*self.VOTER))
         winners = materialize(
             latest_rows(batch, self.VOTER, self.VOTE_ORDER)
             .join(with_suffix(earlier, "_old", self.VOTER), list(self.VOTER), "left")
@@ -97,20 +97,19 @@ class CategoryReviewFeed(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.feed = f"{folder}/feed"
-        self.in_category = snapshot(business_ids(filter_category(businesses, category)))
-        self.names = materialize(reviewer_names(reviewers))
-        # Filtering first keeps the state small, but inside the stream only a broadcast join is safe from hot keys.
-        self.filter_first = self.in_category.rows <= BROADCAST_ROWS.get(spark)
+        self.in_category = self.fixed_table("businesses", business_ids(filter_category(businesses, category)))
+        self.names = self.fixed_table("names", reviewer_names(reviewers))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reviews = stream.dropna(subset=["user_id", "business_id"])
-        if self.filter_first:
-            reviews = reviews.join(F.broadcast(self.in_category.frame), "business_id", "semi")
+        # Only the category's reviews enter the state. A stream cannot be sampled for hot keys, so all are salted.
+        salted = stream.dropna(subset=["user_id", "business_id"]).selectExpr("*", f"pmod(hash(*), {SALTS}) AS salt")
+        wanted = self.in_category.selectExpr("business_id", f"explode(sequence(0, {SALTS - 1})) AS salt")
+        reviews = counted_join(salted, wanted, wanted.columns, "semi", SALTS * self.in_category.count())
         return reviews.select(stream.columns).dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        wanted = batch if self.filter_first else salted_join(batch, self.in_category.frame, "business_id", "semi")
-        named = salted_join(wanted, self.names, "user_id").select(*batch.columns, "name")
+        names = lookup(self.names, batch.select("user_id"))
+        named = salted_join(batch, names, "user_id").select(*batch.columns, "name")
         write_once(self.spark, f"{self.feed}/batch={batch_id:012d}", named.write.parquet)
 
     def result(self) -> DataFrame:
@@ -128,14 +127,16 @@ class LowestRatedList(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.lists, self.k = f"{folder}/lists", k
-        self.listings = materialize(filter_address(businesses, address_contains).select(LISTING).distinct())
+        in_area = filter_address(businesses, address_contains).select(LISTING).distinct()
+        self.listings = self.fixed_table("listings", in_area)
         self.ratings = self.table("ratings", "business_id STRING, review_count BIGINT, avg_stars DOUBLE", "business_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return avg_business_rating(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.commit(batch_id, batch.join(business_ids(self.listings), "business_id", "semi"))
+        in_area = business_ids(lookup(self.listings, batch.select("business_id")))
+        self.ratings.commit(batch_id, batch.join(in_area, "business_id", "semi"))
         # Every rated id has a listing, so the first k listings belong to the first k ids.
         lowest_ids = self.ratings.read(batch_id).orderBy("avg_stars", "business_id").limit(self.k)
         candidates = counted_join(self.listings, lowest_ids.drop("review_count"), "business_id", "inner", self.k)
@@ -153,7 +154,7 @@ class WeeklyRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, businesses: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.states = materialize(business_states(businesses).where("state IS NOT NULL"))
+        self.states = self.fixed_table("states", business_states(businesses).where("state IS NOT NULL"))
         schema = "state STRING, week_start DATE, review_count BIGINT, star_sum DOUBLE, low_count BIGINT"
         self.weeks = self.table("weeks", schema, "state", "week_start")
 
@@ -163,7 +164,7 @@ class WeeklyRatings(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         differences = (
-            salted_join(batch, self.states, "business_id", "left")
+            salted_join(batch, lookup(self.states, batch.select("business_id")), "business_id", "left")
             .groupBy(F.expr("coalesce(state, 'unknown') AS state"), "week_start")
             .agg(
                 F.expr("count(*) AS review_count"),

@@ -21,10 +21,20 @@ BACKGROUND_TIMEOUT_SECONDS = 1_200
 # Limits so low that small tables take every path meant for hot keys, hubs and long lists.
 TIGHT_LIMITS = {settings.HOT_KEY_ROWS: 20, settings.SLICE_SIZE: 4, settings.HUB_SIZE: 12, settings.BROADCAST_ROWS: 1}
 
+SAMPLES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+
+
+class Folders(dict):
+    """Data folders by name. A test that asks for a sample is skipped if there are none."""
+
+    def __missing__(self, name: str):
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {SAMPLES[name]}")
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", **shared})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -41,14 +51,12 @@ def tight(spark):
 
 @pytest.fixture(scope="session")
 def workbench(spark, tight, tmp_path_factory):
-    scratch, data_root = tmp_path_factory.mktemp("workbench"), Path(os.environ["TEST_DATA_DIR"])
-    folders = {
-        "small": data_root / "sf0.001",
-        "medium": data_root / "sf0.01",
-        "large": data_root / "sf0.1",
-        "odd": odd_tables.write(scratch / "odd", odd_tables.build()),
-        "empty": odd_tables.write(scratch / "empty", {}),
-    }
+    scratch, data_root = tmp_path_factory.mktemp("workbench"), os.environ.get("TEST_DATA_DIR")
+    folders = Folders(
+        {name: Path(data_root, folder) for name, folder in SAMPLES.items() if data_root},
+        odd=odd_tables.write(scratch / "odd", odd_tables.build()),
+        empty=odd_tables.write(scratch / "empty", {}),
+    )
     return Workbench(spark, tight, folders, scratch)
 
 

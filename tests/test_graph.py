@@ -1,17 +1,19 @@
 """The graph algorithms against brute force."""
 
 import itertools
-from collections import Counter, defaultdict
+import random
+from collections import Counter
 
 import pytest
 
 from kithstar.graph.components import connected_components
 from kithstar.graph.cores import core_numbers
-from kithstar.graph.distances import hops_from_user, requested_pair_distance
+from kithstar.graph.distances import betweenness_samples, estimate_betweenness, hops_from_user, requested_pair_distance
 from kithstar.graph.network import Network
 from kithstar.graph.pagerank import user_pagerank
-from kithstar.plans import friends, network
+from kithstar.plans import network
 from kithstar.schemas import FRIEND_LINKS, PAIR_REQUESTS
+from kithstar.sources.scratch import scratch_scope
 from tests import brute_force
 from tests.support import by_key, computed, on_datasets, rows
 
@@ -104,19 +106,15 @@ def test_reach_estimates_are_close_and_ordered(outcome, graph):
     assert min(close.values()) >= 0.9 * len(graph)
 
 
-@on_datasets(friends.pair_friend_lists, "odd", "small")
-def test_aligned_lists_hold_each_shared_friend_once(outcome, links, dataset):
-    lists, shared = defaultdict(set), defaultdict(list)
-    for user, friend in links:
-        lists[user] |= {friend} - {None}
-    for a, b, *texts in rows(outcome):
-        part_a, part_b = ({int(friend) for friend in text.split(",")} if text else set() for text in texts)
-        assert part_a <= lists[a] and part_b <= lists[b]
-        assert dataset == "odd" or (part_a, part_b) == (lists[a], lists[b])
-        shared[a, b] += part_a & part_b
-    two_sided = {(a, b) for a, b in links if b is not None and a < b and a in lists[b]}
-    assert shared.keys() == two_sided
-    assert all(sorted(shared[a, b]) == sorted(lists[a] & lists[b]) for a, b in two_sided)
+@on_datasets(network.personal_circles, "odd", "small")
+def test_personal_circles_are_the_components_among_each_users_friends(outcome, graph):
+    expected = {}
+    for user, own in graph.items():
+        among_friends = {friend: graph[friend] & own for friend in own}
+        for friend in own:
+            circle = brute_force.hops_from(among_friends, friend)
+            expected[user, friend] = (min(circle), len(circle))
+    assert by_key(outcome, 2) == expected
 
 
 ONE_WAY_LOOP = [*itertools.pairwise([*range(12), 3]), (20, 0), (21, 0), (5, 22)]
@@ -140,21 +138,72 @@ def test_a_long_chain_is_one_component(outcome):
     assert sorted(outcome) == [(node, 0, 2_001) for node in range(2_001)]
 
 
-def search_long_tail(workbench):
-    """Users 0 to 2,000 form a chain that hangs off the triangle of -2, -1 and 0."""
-    spark = workbench.spark
-    lollipop = Network.of(spark.createDataFrame([*itertools.pairwise(range(-2, 2_001)), (0, -2)], FRIEND_LINKS))
-    requests = spark.createDataFrame([(1, 2_000, -2), (2, 10, 1_500)], PAIR_REQUESTS)
-    cores = core_numbers(lollipop, lollipop.degrees).drop("friend_count")
-    return by_key(hops_from_user(lollipop)), by_key(requested_pair_distance(lollipop, requests)), by_key(cores)
-
-
-@computed(search_long_tail)
-def test_a_long_tail_is_measured_without_walking_it(outcome):
-    hops, distances, cores = outcome
-    assert hops == {-2: (1, 0), -1: (1, 0), 0: (0, None)} | {user: (user, user - 1) for user in range(1, 2_001)}
-    assert distances == {1: 2_001, 2: 1_490}
-    assert cores == {user: 1 if user > 0 else 2 for user in hops}
+# Users 0 to 2,000 form a chain that starts at the triangle of -2, -1 and 0. This is what its other end leads to.
+CHAIN_ENDS = {
+    "dangling": [],
+    "forked": [(2_000, 2_001), (2_000, 2_002)],
+    "attached": [(2_000, -1)],
+    "beside a ring": [*itertools.pairwise([*range(3_000, 3_500), 3_000])],
+}
+CHAIN_REQUESTS = [(1, 2_000, -2), (2, 10, 1_500), (3, 3_100, 3_499), (4, 3_000, 3_250)]
+
+
+def long_chain(end: str) -> list[tuple]:
+    return [*itertools.pairwise(range(-2, 2_001)), (0, -2), *CHAIN_ENDS[end]]
+
+
+def search_long_chain(workbench, end):
+    """Each search's result, with the number of tables that it saved: one or two per pass."""
+    spark, results = workbench.spark, []
+    chained = Network.of(spark.createDataFrame(long_chain(end), FRIEND_LINKS))
+    users, requests = chained.degrees, spark.createDataFrame(CHAIN_REQUESTS, PAIR_REQUESTS)
+    for search, argument in ((hops_from_user, 0), (requested_pair_distance, requests), (core_numbers, users)):
+        with scratch_scope() as tables:
+            results.append((by_key(search(chained, argument)), len(tables)))
+    return results
+
+
+@pytest.mark.parametrize("end", [pytest.param(end, marks=computed(search_long_chain, end)) for end in CHAIN_ENDS])
+def test_a_long_chain_is_measured_without_walking_it(outcome, end):
+    (hops, distances, cores), table_counts = zip(*outcome, strict=True)
+    graph = brute_force.graph_of(long_chain(end))
+    exact = brute_force.hops_from(graph, 0)
+    closer = {user: [friend for friend in graph[user] if exact[friend] < exact[user]] for user in exact}
+    assert hops == {user: (exact[user], min(closer[user], default=None)) for user in exact}
+    assert distances == {request: brute_force.hops_from(graph, a).get(b) for request, a, b in CHAIN_REQUESTS}
+    assert cores == {user: (len(graph[user]), core) for user, core in brute_force.core_numbers(graph).items()}
+    assert max(table_counts) < 50
+
+
+def many_hubs() -> list[tuple]:
+    """Ten hubs with forty friends each, among users who know a few others."""
+    chance = random.Random(0)
+    to_hubs = [(-hub, user) for hub in range(1, 11) for user in chance.sample(range(300), 40)]
+    return to_hubs + [tuple(chance.sample(range(300), 2)) for _ in range(250)]
+
+
+def search_among_many_hubs(workbench):
+    """The scores, and the users that the searches between pairs went through."""
+    hubbed, visited = Network.of(workbench.tight.createDataFrame(many_hubs(), FRIEND_LINKS)), set()
+    with scratch_scope() as tables:
+        scores = by_key(estimate_betweenness(hubbed))
+        for table in (table.frame for table in tables if "best" in table.frame.columns):
+            visited |= {user for (user,) in rows(table.selectExpr("explode(best.trail)").distinct())}
+    return scores, visited
+
+
+@computed(search_among_many_hubs)
+def test_no_search_between_a_pair_goes_through_a_hub(outcome):
+    scores, visited = outcome
+    assert min(visited) >= 0
+    for user, exact in brute_force.betweenness(brute_force.graph_of(many_hubs())).items():
+        assert abs(scores[user] - exact) <= (0.005 + 0.1 * exact if exact else 0)
+
+
+def test_the_betweenness_sample_follows_from_the_allowed_error():
+    usual = betweenness_samples(1_000, 0.005, 0.1, 0.05)
+    assert betweenness_samples(1_000, 0.0025, 0.1, 0.05) == pytest.approx(2 * usual, abs=1)
+    assert usual < betweenness_samples(10**9, 0.005, 0.1, 0.05) < 3 * usual
 
 
 def test_hops_can_start_from_any_user(spark):

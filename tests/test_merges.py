@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from kithstar.jobs import merges
+from kithstar.jobs import merges, upkeep
 from kithstar.jobs.ledger import MutualCountTable
 from kithstar.operators.changes import recount_changed_pairs
-from kithstar.plans.merges import UPSERT_PROFILES_SQL, UPSERT_REVIEWS_SQL
+from kithstar.operators.history import link_history, links_as_of
+from kithstar.plans.merges import MERGE_FRIEND_EVENTS_SQL, UPSERT_PROFILES_SQL, UPSERT_REVIEWS_SQL
 from kithstar.plans.streams import STREAM_MUTUAL_COUNTS_SQL
 from kithstar.schemas import FRIEND_LINKS
 from kithstar.sources.keyed_table import KeyedTable
-from kithstar.sources.tables import table_path
+from kithstar.sources.tables import DeliveryPaths, read_table, read_tables, table_path
 from tests import odd_tables
 from tests.support import assert_same_rows, by_key, computed, rows
 
@@ -45,6 +46,16 @@ def test_versions_upsert_delete_and_compact(table):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(table):
+    table.commit(0, table.spark.range(50_000).selectExpr("id", "sha1(string(id)) AS value"))
+    for version in range(1, 8):
+        commit(table, version, {0: str(version)}, deletes=[version])
+    assert len(list(Path(table.folder).glob("*-full"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= table.compact_every
+    assert by_key(table.read().where("id < 8")) == {0: "7"}
+    assert by_key(table.read(4).where("id < 6")).keys() == {0, 5}
+
+
 def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(table):
     commit(table, 0, {1: "a"})
     commit(table, 1, {1: "half-written"})
@@ -103,3 +114,31 @@ def test_a_hub_who_gains_a_friend_causes_few_recounts(spark):
     links = spark.createDataFrame(friendships + [pair[::-1] for pair in friendships], FRIEND_LINKS)
     flips = spark.createDataFrame([(0, 1)], FRIEND_LINKS)
     assert by_key(recount_changed_pairs(links, flips), 2) == {(0, 1): 1, (0, 2): 1}
+
+
+def apply_twice_with_a_stop(workbench):
+    """The folder that readers use after a run that stopped just before its end, and the outcome of two further runs."""
+    spark, stored, output = workbench.spark, str(workbench.folders["odd"]), workbench.new_folder() / "releases"
+
+    def apply() -> tuple[dict, list]:
+        account = by_key(upkeep.apply_delivery(spark, *DeliveryPaths.of(stored), stored, str(output)))
+        release = upkeep.current_release(spark, stored, str(output))
+        return account, [rows(read_table(spark, release, name).drop("line_no")) for name in sorted(account)]
+
+    write_text(output / f"{0:012d}" / "profiles.parquet" / "_SUCCESS")
+    return upkeep.current_release(spark, stored, str(output)), apply(), apply()
+
+
+@computed(apply_twice_with_a_stop)
+def test_a_delivery_is_applied_as_a_whole_and_only_once(workbench, outcome):
+    after_stop, (first_account, first_tables), (second_account, second_tables) = outcome
+    assert after_stop == str(workbench.folders["odd"])
+    assert second_account == {name: (0, 0, 0, *figures[3:]) for name, figures in first_account.items()}
+    for first, second in zip(first_tables, second_tables, strict=True):
+        assert_same_rows(second, first)
+
+
+def test_the_history_gives_the_graph_as_of_any_time(workbench):
+    history = link_history(*read_tables(workbench.spark, str(workbench.folders["odd"]), "friend_links", "friend_events"))
+    until_then = MERGE_FRIEND_EVENTS_SQL.replace("FROM friend_events WHERE", f"FROM friend_events WHERE event_time <= '{odd_tables.START}' AND")
+    assert_same_rows(rows(links_as_of(history, odd_tables.START)), [row[:2] for row in workbench.rows(until_then, "odd")])

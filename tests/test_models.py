@@ -11,6 +11,7 @@ import pytest
 
 from kithstar.graph.network import Network
 from kithstar.models.embeddings import user_embeddings
+from kithstar.models.fakes import SIGNS
 from kithstar.models.segments import reviewer_segments
 from kithstar.plans import models
 from kithstar.plans.inputs import stored_links
@@ -209,3 +210,52 @@ def test_planted_fakes_score_highest(workbench, outcome):
     planted = [scores[review] for review in scores.keys() - genuine]
     assert brute_force.area_under_curve(planted, [scores[review] for review in genuine]) >= 0.95
     assert "in_step_with_ring" in outcome["planted0"][3] and "pushes_burst" in outcome["planted34"][3]
+
+
+def score_one_case_per_sign(workbench):
+    # Made-up reviews. Each is named after what it shows, and "steady" has six ordinary ones of four stars.
+    def day(number):
+        return None if number is None else odd_tables.START + timedelta(days=number)
+
+    reviews = [(f"steady{n}", "regular", "steady", 4.0, 10 * n) for n in range(6)]
+    reviews += [("far", "critic", "steady", 1.0, 70), ("near", "once", "steady", 3.0, 80), ("six", "regular", "steady", 6.0, 90)]
+    reviews += [(f"ring{user}{n}", f"ring{user}", f"shop{n}", 5.0, n) for user in "ab" for n in range(3)]
+    reviews += [(f"aside{n}", "ringb", f"shop{n}", 3.0, 50 + n) for n in range(9)]
+    reviews += [(f"rush{n}", f"rusher{n}", "rushed", 1.0 if n else 3.0, 0) for n in range(20)]
+    reviews += [(f"spree{n}", "spree", f"shop{n}", 3.0, max(104, 100 + n)) for n in range(13)]
+    reviews += [(f"undated{n}", "undated", f"shop{n}", 3.0, None if n else 7) for n in range(6)]
+    tables = {
+        "reviewers": sorted({(review[1], "Made Up") for review in reviews}),
+        "businesses": sorted({(review[2], "", "") for review in reviews}),
+    }
+    reviews += [("stranger", "nobody", "shop0", 3.0, 200), ("nowhere", "regular", "gone", 3.0, 200)]
+    tables["reviews"] = [(*review[:4], day(review[4])) for review in reviews]
+    return by_key(models.fake_review_scores(workbench.spark, str(odd_tables.write(workbench.new_folder(), tables))))
+
+
+@computed(score_one_case_per_sign)
+def test_every_sign_fires_where_it_should_and_not_on_its_near_miss(outcome):
+    cases = {
+        "ring_member": ("aside0", "spree0"),
+        "in_step_with_ring": ("ringb0", "aside0"),
+        "burst_day": ("rush0", "steady0"),
+        "pushes_burst": ("rush1", "rush0"),
+        "far_from_others": ("far", "near", "six"),
+        "one_off_extreme": ("far", "near", "ringa0"),
+        "many_in_a_day": ("spree0", "spree5", "undated0", "undated1"),
+        "unknown_reviewer": ("stranger", "nowhere"),
+        "unknown_business": ("nowhere", "stranger"),
+        "impossible_stars": ("six", "ringa0"),
+    }
+    assert cases.keys() == SIGNS.keys()
+    for sign, reviews in cases.items():
+        assert [review for review in reviews if sign in outcome[review][3].split(",")] == [reviews[0]], sign
+    assert outcome["aside0"][2] == pytest.approx(0.6 * 3 / 12)
+
+
+@on_datasets(models.fake_review_scores, "medium")
+def test_scores_agree_with_the_moderators(workbench, outcome, dataset):
+    verdicts = f"'{workbench.folders[dataset]}/review_verdicts.parquet'"
+    final = workbench.rows(f"SELECT review_id, arg_max(is_fake, verdict_id) FROM {verdicts} GROUP BY ALL", dataset)
+    scores = ([outcome[review][2] for review, fake in final if fake is label and review in outcome] for label in (True, False))
+    assert brute_force.area_under_curve(*scores) >= 0.75

@@ -1,17 +1,22 @@
 """The batch jobs from text files to text files, on a delivery small enough to check by hand."""
 
+import re
+import threading
 from datetime import date
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kithstar import cli
 from kithstar.jobs import friend_reports, loads, review_reports
 from kithstar.jobs.all_reports import run_all_reports
 from kithstar.sources.delivery import BadLinesError
 from kithstar.sources.quarantine import read_rejected_lines
+from kithstar.sources.scratch import scratch_scope
 from kithstar.sources.tables import DeliveryPaths
 from tests import odd_tables
 from tests.support import by_key, rows, write_text, written_lines
@@ -109,6 +114,7 @@ JOBS = {
         spark, text.businesses, text.reviews, out
     ),
 }
+TEXT_INPUTS = {"mutual_friend_lists": 1, "mutual_friend_counts": 1, "top_mutual_pairs": 1, "category_reviewer_ratings": 3}
 
 
 @pytest.fixture
@@ -133,9 +139,34 @@ def remove_profile_3(text):
     write_text(Path(text.profiles), *[line for line in PROFILES if not line.startswith("3,")])
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plan of everything that this thread writes or fetches."""
+    seen, thread = [], threading.get_ident()
+
+    def watch(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def watched(self, *arguments, **options):
+            if threading.get_ident() == thread:
+                seen.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    for action in ("parquet", "text"):
+        watch(DataFrameWriter, action, lambda writer: writer._df)
+    for action in ("collect", "count", "toArrow"):
+        watch(DataFrame, action, lambda frame: frame)
+    return seen
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_writes_its_layout_and_never_overwrites(spark, text, out, name):
+def test_job_scans_each_input_once_writes_its_layout_and_never_overwrites(spark, text, out, plans, name):
     result = JOBS[name](spark, text, out)
+    everything = "".join(plans)
+    assert len(re.findall(r"FileScan text \[value#\d+,file_path", everything)) == TEXT_INPUTS.get(name, 2)
+    assert not any(node in everything for node in ("CartesianProduct", "NestedLoopJoin", "Python"))
     assert result.count() == len(written_lines(out))
     with pytest.raises(FileExistsError):
         JOBS[name](spark, text, out)
@@ -147,6 +178,24 @@ def test_job_writes_its_layout_and_never_overwrites(spark, text, out, name):
         assert written_lines(f"{out}-2") == AGE_RANKING
 
 
+def test_a_pair_report_saves_only_what_concerns_the_pair(spark, text, out):
+    write_text(Path(text.adjacency), *ADJACENCY, *[f"{user}\t1,2" for user in range(100, 1_100)])
+    write_text(Path(text.profiles), *[f"{user},A,B,C,D,E,x,x,x,1/1/1990" for user in range(100, 1_100)], *PROFILES)
+    with scratch_scope() as tables:
+        JOBS["pair_mutual_friend_states"](spark, text, out)
+    assert_report("pair_mutual_friend_states", out)
+    assert max(table.rows for table in tables) < 10
+    assert sorted(rows(read_rejected_lines(spark, f"{out}.rejected").select("line_no"))) == [(6,), (1_008,)]
+
+
+def test_a_repeated_user_in_the_saved_means_fails_the_restart(spark, tmp_path, out):
+    write_text(tmp_path / "means" / "part-00000", "1\t30", "2\t35", "1\t40")
+    (tmp_path / "means" / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="user 1 more than once"):
+        friend_reports.resume_friend_age_ranking(spark, "gone", "gone", str(tmp_path / "means"), out)
+    assert not Path(out).exists()
+
+
 def test_a_missing_profile_is_skipped_or_stops_the_later_stages(spark, text, out):
     remove_profile_3(text)
     with pytest.raises(QUERY_FAILURE, match="no profile for user 3"):
@@ -205,11 +254,13 @@ def test_a_full_run_reports_failures_and_finishes_on_restart(spark, text, out):
         run_all_reports(spark, *text, out, 2, 1, as_of=AS_OF, strict=True)
     finished_files = sorted(Path(out, "mutual_friend_lists").iterdir())
     with pytest.raises(ValueError, match="other arguments"):
-        run_all_reports(spark, *text, out, 2, 3)
+        run_all_reports(spark, *text, out, 2, 3, strict=True)
+    with pytest.raises(ValueError, match="other arguments"):
+        run_all_reports(spark, *text, out, 2, 1)
 
     write_text(Path(text.reviewers), *REVIEWERS)
     Path(out, "top_pairs_with_profiles", "_SUCCESS").unlink()
-    counts = by_key(run_all_reports(spark, *text, out, 2, 1))
+    counts = by_key(run_all_reports(spark, *text, out, 2, 1, strict=True))
     assert counts == {name: len(lines) for name, lines in (UNORDERED_REPORTS | RANKED_REPORTS).items()}
     assert sorted(Path(out, "mutual_friend_lists").iterdir()) == finished_files
     for name in counts:

@@ -1,21 +1,29 @@
 """The properties that keep jobs balanced and recoverable on a cluster."""
 
+import itertools
+import random
+from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kithstar import settings
 from kithstar.graph.network import Network
-from kithstar.operators.overlaps import leading_overlaps
-from kithstar.operators.ranking import position_within, with_position
+from kithstar.graph.rings import review_rings
+from kithstar.operators.overlaps import OwnerIndex, leading_overlaps
+from kithstar.operators.ranking import position_within, running_total, with_position
 from kithstar.operators.rows import explode_range
 from kithstar.operators.skew import HotKeys, salted_join
 from kithstar.plans import friends, reviews
 from kithstar.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import rows
+from tests import brute_force
+from tests.odd_tables import START
+from tests.support import by_key, computed, rows
 
 USERS = 20_000
 
@@ -46,9 +54,10 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize("partitions", [1, 32])
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_hot_key_of_identical_rows_is_spread_over_tasks(cluster, hot_key):
-    facts = cluster.range(60_000, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+def test_a_hot_key_of_identical_rows_is_spread_over_tasks(cluster, hot_key, partitions):
+    facts = cluster.range(60_000, numPartitions=partitions).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
     totals = facts.groupBy("key").count()
     plain = facts.join(totals, "key", "left").where("coalesce(count, 0) >= 0")
     salted = salted_join(facts, totals, "key", "left").where("coalesce(count, 0) >= 0")
@@ -57,6 +66,21 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(cluster, hot_key):
     assert sorted(rows(salted), key=str) == sorted(rows(plain), key=str)
 
 
+def test_a_retried_task_salts_alike_even_if_its_rows_come_in_another_order(cluster):
+    facts = cluster.range(5_000, numPartitions=1).selectExpr("id", "id div 5000 AS key")
+    hot, other = HotKeys.of(facts, "key"), cluster.range(2).toDF("key")
+    orders = (facts, facts.withColumn("id", 4_999 - F.col("id")))
+    first, again = (by_key(hot.join(order, other, "key").select("id", F.spark_partition_id())) for order in orders)
+    assert first == again and len(set(first.values())) > 3
+
+
+def test_running_totals_of_a_hot_group_are_summed_by_many_tasks(cluster):
+    grouped = cluster.range(5_000).selectExpr("if(id < 4000, 0, id) AS group", "id")
+    totals = running_total(grouped, ["group"], ["id"], "id", "total", HotKeys.of(grouped, "group"))
+    assert by_key(totals.drop("group")) == {n: n * (n + 1) // 2 if n < 4_000 else n for n in range(5_000)}
+    assert largest_task_share(totals) < 0.5
+
+
 def test_positions_are_counted_by_many_tasks(cluster):
     numbered = with_position(cluster.range(5_000), [F.desc("id")])
     assert sorted(rows(numbered)) == [(position, 4_999 - position) for position in range(5_000)]
@@ -85,6 +109,64 @@ def test_friends_of_a_hub_are_not_all_paired(two_hubs):
     assert rows(candidates.where("owner = 5").orderBy("other").limit(4)) == [(5, 2, 2), (5, 3, 2), (5, 4, 2), (5, 6, 2)]
 
 
+def meet_among_hubs(workbench, owners, hubs, most_per_owner):
+    """Random sets of hubs, the number of meetings that they cause, and the first owners' candidates."""
+    session, chance = workbench.spark.newSession(), random.Random(0)
+    session.conf.set(settings.HUB_SIZE.key, 50)
+    sets = [set(chance.sample(range(hubs), chance.randint(5, most_per_owner))) for _ in range(owners)]
+    listed = [{"owner": owner, "member": member} for owner, members in enumerate(sets) for member in members]
+    entries = materialize(session.createDataFrame(pa.Table.from_pylist(listed)))
+    [(meetings,)] = rows(OwnerIndex(entries).meetings("3").selectExpr("sum(size(others))"))
+    return sets, meetings, rows(leading_overlaps(entries, k=2).where("owner % 20 = 0"))
+
+
+def meet_among_many_hubs(workbench):
+    return [meet_among_hubs(workbench, *shape) for shape in ((2_000, 100, 5), (8_000, 100, 5), (300, 30, 16))]
+
+
+@computed(meet_among_many_hubs)
+def test_meetings_grow_with_the_owners_however_many_hubs_there_are(outcome):
+    (_, few, _), (_, many, _), _ = outcome
+    assert many < 5.5 * few
+    for sets, _, candidates in outcome:
+        found = defaultdict(list)
+        for owner, other, shared in candidates:
+            found[owner].append((-shared, other))
+        for owner in range(0, len(sets), 20):
+            exact = sorted((-len(sets[owner] & members), other) for other, members in enumerate(sets) if other != owner)
+            assert sorted(found[owner])[:2] == exact[:2]
+
+
+def rings_in_two_crowd_sizes(workbench):
+    """Per size, the rings and the rows saved, where everybody joins four of the same few crowds and few share three."""
+    results = []
+    for users in (1_500, 6_000):
+        chance = random.Random(0)
+        acts = [{(business, chance.randrange(40)) for business in range(4)} for _ in range(users)]
+        listed = [
+            {"user_id": user, "business_id": f"b{business}", "stars": 5.0, "reviewed_at": START + timedelta(days=day)}
+            for user, own in enumerate(acts)
+            for business, day in own
+        ]
+        with scratch_scope() as tables:
+            rings = by_key(review_rings(materialize(workbench.spark.createDataFrame(pa.Table.from_pylist(listed)))))
+            results.append((acts, rings, sum(table.rows for table in tables)))
+    return results
+
+
+@computed(rings_in_two_crowd_sizes)
+def test_large_crowds_are_narrowed_down_instead_of_paired(outcome):
+    (*_, few), (*_, many) = outcome
+    assert many < 6 * few
+    for acts, rings, _ in outcome:
+        sharing = defaultdict(list)
+        for user, own in enumerate(acts):
+            for triple in itertools.combinations(sorted(own), 3):
+                sharing[triple].append(user)
+        graph = brute_force.graph_of(pair for users in sharing.values() for pair in itertools.pairwise(users))
+        assert rings == {user: (min(ring := brute_force.hops_from(graph, user)), len(ring)) for user in graph}
+
+
 def test_ranges_of_any_length_are_counted_out(spark):
     lengths = (1, 10_000, 25_001)
     numbers = explode_range(spark.sql(f"SELECT explode(array{lengths}) AS length"), "length", "number")

@@ -1,21 +1,29 @@
 """The streaming jobs give the same result for any arrival order, batching and restart."""
 
 import random
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kithstar import schemas
+from kithstar.operators import changes
+from kithstar.operators.skew import lookup
 from kithstar.plans import streams
 from kithstar.plans.inputs import stored_links, stored_profiles
 from kithstar.plans.loads import REJECTED_LINES_SQL
 from kithstar.plans.parameters import AS_OF
+from kithstar.sources import keyed_table
+from kithstar.sources.scratch import materialize, scratch_scope
 from kithstar.sources.tables import read_table, stream_parquet
 from kithstar.streaming.friends import FriendAges, FriendConfirmations, FriendingSessions, MutualCounts
 from kithstar.streaming.reviews import BusinessRatings, CategoryReviewFeed, LowestRatedList, ReviewIngest, WeeklyRatings
 from tests import odd_tables
 from tests.support import assert_same_rows, computed, rows
 
+STATE_ROWS = 400_000
+
 # Each job with the table that it streams, its other arguments, and the statement of its final result.
 JOBS = {
     MutualCounts: ("friend_events", ["links"], streams.STREAM_MUTUAL_COUNTS_SQL),
@@ -90,3 +98,48 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert rows(job.result()) == [("r", "u", "b", 5.0, 2)]
+
+
+@pytest.mark.parametrize("job_class", [BusinessRatings, MutualCounts])
+def test_a_small_batch_reads_a_small_share_of_a_large_state(spark, tmp_path, monkeypatch, job_class):
+    numbers, folder = spark.range(STATE_ROWS, numPartitions=1), str(tmp_path / "job")
+    if job_class is BusinessRatings:
+        job, voters = BusinessRatings(spark, folder), ("string(id) AS user_id", "string(id % 50000) AS business_id")
+        votes = numbers.selectExpr(*voters, "timestamp_seconds(id) AS reviewed_at", "3D AS stars")
+        job.apply(votes, 0)
+        batch, batch_id = votes.where("id = 777").withColumn("stars", F.lit(5.0)), 1
+    else:
+        job = MutualCounts(spark, folder, numbers.selectExpr("id div 4 AS user_id", "id div 16 * 4 + id % 4 AS friend_id"))
+        batch, batch_id = spark.createDataFrame([(1, 777, 778, "remove", odd_tables.START)], schemas.FRIEND_EVENTS), 0
+
+    lookups, thread = [], threading.get_ident()
+
+    def measured(table, wanted):
+        found = lookup(table, wanted)
+        if threading.get_ident() == thread:
+            lookups.append(rows_scanned(found))
+        return found
+
+    for module in (keyed_table, changes):
+        monkeypatch.setattr(module, "lookup", measured)
+    with scratch_scope() as tables:
+        job.apply(materialize(batch), batch_id)
+    assert 0 < max(lookups) < STATE_ROWS / 10 and max(table.rows for table in tables) < 100
+    changed = "avg_stars > 3" if job_class is BusinessRatings else "user_a <> user_b AND mutual_count < 4"
+    assert job.result().where(changed).count() == (1 if job_class is BusinessRatings else 3)
+
+
+def rows_scanned(frame) -> int:
+    """Run a plan, and add up the rows that its file scans produced."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return total
