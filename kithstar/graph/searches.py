@@ -29,8 +29,9 @@ def spread(skeleton: Skeleton, sources: DataFrame, landmarks: Snapshot | None =
             ranks = landmarks.frame.selectExpr("user_id AS friend_id", "source AS rank")
             ranked = skeleton.network.hubs.join(arrivals, ranks, "friend_id", "left", other_rows=landmarks.rows)
             arrivals = ranked.where("coalesce(rank > source, true)")
+        announced = state.frame.withColumn("news", F.lit(0.0))
         nearest = (
-            state.frame.union(arrivals.selectExpr("source", "friend_id", "hops + length", "news", "news", "last"))
+            announced.union(arrivals.selectExpr("source", "friend_id", "hops + length", "news", "news", "last"))
             .groupBy("source", "user_id", "hops")
             .agg(F.expr("sum(paths) AS paths"), F.expr("sum(news) AS news"), F.expr("min(via_id) AS via_id"))
             .groupBy("source", "user_id")
