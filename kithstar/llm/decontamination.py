@@ -6,14 +6,14 @@ item: by their longest common subsequence, by the item's rare words, and by whet
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.llm.arrays import owners, run_starts
+from kithstar.llm.arrays import offsets_of, owners, positions_in, ranges, run_offsets, run_starts
 from kithstar.llm.latent import TERMS, LatentSpace, Passages
 from kithstar.llm.tasks import ROW_BYTES, map_texts, named, strings
 from kithstar.llm.words import Words
@@ -29,7 +29,10 @@ CLOSING_WORDS = 4
 # Fewer shared words than this prove nothing, unless they are the whole item.
 MIN_WORDS = 7
 
-COSINES_AT_ONCE = 1 << 18
+COSINES_AT_ONCE = 1 << 20
+
+# An item's commonest words, up to this share of the weight that a leak needs, are taken as present without looking.
+GRANTED_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,42 @@ class _Item:
         return (shared / self.length, has_answer) if shared >= max(needed, min(self.length, MIN_WORDS)) else None
 
 
+class _CoverageBound:
+    """An upper bound on the weight of an item's words in a stretch, for all candidates of a chunk at once.
+
+    Nearly all candidates lack the item's rare words. The bound spares judging those one by one, and loses no leak.
+    """
+
+    def __init__(self, items: list[_Item], coverage: float):
+        self.needed, entries = np.empty(len(items)), []
+        for number, item in enumerate(items):
+            granted, needed = 0.0, coverage * item.total_weight
+            for word in sorted(item.weights, key=item.weights.get):
+                if granted + item.weights[word] <= GRANTED_SHARE * needed:
+                    granted += item.weights[word]
+                else:
+                    entries.append((word, number, math.ceil(item.weights[word])))
+            self.needed[number] = math.floor(needed - granted)
+        words, numbers, weights = np.array(sorted(entries), np.uint64).reshape(-1, 3).T
+        self.offsets, self.numbers, self.weights = run_offsets(words), numbers.astype(np.int64), weights.astype(np.int64)
+        self.rare_words = words[self.offsets[:-1]]
+
+    def over(self, hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """A test of whether the stretches ``starts`` to ``ends`` of these words can cover the items ``numbers``."""
+        known = positions_in(self.rare_words, hashes)
+        places = np.flatnonzero(known >= 0)
+        counts = np.diff(self.offsets)[known[places]]
+        entries = ranges(self.offsets[known[places]], counts)
+        hits = np.sort(self.numbers[entries] << 40 | np.repeat(places, counts) << 8 | self.weights[entries])
+        keys, sums = hits >> 8, offsets_of(hits & 0xFF)
+
+        def can_cover(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            before, until = (sums[keys.searchsorted(numbers << 32 | bound)] for bound in (starts, ends))
+            return until - before >= self.needed[numbers]
+
+        return can_cover
+
+
 def _embed(words: Words, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of half-overlapping passages, with the text and the word at which each starts."""
     stride = max(1, space.passage_words // 2)
@@ -102,29 +141,39 @@ class _BenchmarkIndex:
             _Item(_hashes(words, number).tolist(), _hashes(answer_words, number).tolist(), space.idf)
             for number in range(len(texts))
         ]
-        vectors, self.item_of, self.place_in_item = _embed(words, space)
+        self.vectors, self.item_of, place_in_item = _embed(words, space)
         fill = np.minimum(1, 2 * np.diff(words.offsets)[self.item_of] / space.passage_words)
-        self.least_cosines = (rules.cosine * np.sqrt(fill)).astype(np.float32)
-        self.vectors = vectors.T.copy()
+        self.least_cosines = (rules.cosine * np.sqrt(fill)).astype(np.float32)[:, None]
+        lengths, answer_lengths = np.diff(words.offsets)[self.item_of], np.diff(answer_words.offsets)[self.item_of]
+        slack = space.passage_words + lengths // 4
+        self.words_before, self.words_after = place_in_item + slack, lengths + answer_lengths + slack - place_in_item
+        self.bound = _CoverageBound(self.items, rules.coverage)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best leak of each item."""
         words = Words(texts)
-        vectors, text_of, place_in_text = _embed(words, self.space)
         leaks: list[dict[int, tuple]] = [{} for _ in texts]
+        for text, number, start, end, cosine in self._candidates(words):
+            if verdict := self.items[number].judge(words.hashes[start:end].tolist(), self.rules):
+                leaks[text][number] = max((*verdict, cosine), leaks[text].get(number, ()))
+        return [[(self.ids[number], *evidence) for number, evidence in found.items()] for found in leaks]
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """The text, item, stretch of words and cosine of each close pair of passages that the bound lets through."""
+        vectors, text_of, place_in_text = _embed(words, self.space)
+        places, can_cover = words.offsets[text_of] + place_in_text, self.bound.over(words.hashes)
         step = max(64, COSINES_AT_ONCE // max(1, len(self.item_of)))
         for first in range(0, len(vectors), step):
-            cosines = vectors[first : first + step] @ self.vectors
-            rows, queries = np.divmod(np.flatnonzero(cosines >= self.least_cosines), len(self.item_of))
-            item_starts = place_in_text[first + rows] - self.place_in_item[queries]
-            candidates = text_of[first + rows], self.item_of[queries], item_starts, cosines[rows, queries]
-            for text, number, start, cosine in zip(*(column.tolist() for column in candidates), strict=True):
-                item = self.items[number]
-                slack = self.space.passage_words + item.length // 4
-                stretch = _hashes(words, text)[max(0, start - slack) : start + item.length + len(item.answer) + slack]
-                if verdict := item.judge(stretch.tolist(), self.rules):
-                    leaks[text][number] = max((*verdict, cosine), leaks[text].get(number, ()))
-        return [[(self.ids[number], *evidence) for number, evidence in found.items()] for found in leaks]
+            cosines = self.vectors @ vectors[first : first + step].T
+            close = np.flatnonzero(cosines >= self.least_cosines)
+            queries = close // cosines.shape[1]
+            rows = first + close - queries * cosines.shape[1]
+            texts, numbers = text_of[rows], self.item_of[queries]
+            starts = np.maximum(places[rows] - self.words_before[queries], words.offsets[texts])
+            ends = np.minimum(places[rows] + self.words_after[queries], words.offsets[1:][texts])
+            possible = np.flatnonzero(can_cover(numbers, starts, ends))
+            columns = [column[possible].tolist() for column in (texts, numbers, starts, ends)]
+            yield from zip(*columns, cosines.take(close[possible]).tolist(), strict=True)
 
 
 def _hashes(words: Words, text: int) -> np.ndarray:

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kithstar.llm.decontamination import LeakRules, common_subsequence, find_leaks
+from kithstar.llm.decontamination import LeakRules, _CoverageBound, _Item, common_subsequence, find_leaks
 from kithstar.llm.latent import COLUMNS, Passages, fit_latent_space
+from kithstar.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
 from tests.support import by_key, rows
 
@@ -85,3 +86,15 @@ def test_empty_tables_give_no_leaks(spark, space):
     empty = table(spark, [])
     assert leak_pairs(spark, space, items=[]) == set()
     assert rows(find_leaks(empty, table(spark, ITEMS, "item_id text"), fit_latent_space(empty))) == []
+
+
+@pytest.mark.parametrize("coverage", [0.0, 0.3, 0.5, 1.0])
+def test_the_coverage_bound_rejects_no_stretch_that_covers_its_item(space, coverage):
+    items = [_Item(Words([text]).hashes.tolist(), [], space.idf) for _, text in ITEMS]
+    hashes = Words([text for _, text in VERBATIM + REWORDED]).hashes
+    can_cover, starts = _CoverageBound(items, coverage).over(hashes), np.arange(0, len(hashes) - 80, 7)
+    for number, item in enumerate(items):
+        held = np.array([sum(item.weights.get(word, 0) for word in set(hashes[at : at + 80].tolist())) for at in starts])
+        possible = can_cover(np.full(len(starts), number), starts, starts + 80)
+        assert possible[held >= coverage * item.total_weight].all()
+        assert coverage < 0.5 or possible.mean() < 0.2
