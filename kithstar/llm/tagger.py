@@ -22,6 +22,9 @@ WINDOWS_AT_ONCE = 768
 EMBEDDING, HIDDEN = 8, 8
 TRAINING_BATCH, LEARNING_RATE = 24, 0.05
 
+# Gates are hard sigmoids: lines of this slope through (0, 1/2), clipped to 0 and 1. They cost far less than a logistic.
+GATE_SLOPE = 0.4
+
 # Symbols are ASCII codes. Control codes stand for the place beyond a text's ends, and for other characters by class.
 SYMBOLS, PADDING, OTHER_LETTER, OTHER_SIGN = 128, 0, 1, 2
 
@@ -139,18 +142,18 @@ def _split(gates: np.ndarray) -> np.ndarray:
 
 
 def _lstm(weights: Weights, windows: np.ndarray) -> Iterator[_Step]:
-    """Step through the windows in both directions at once. A gate is ``(1 + tanh) / 2``, a rescaled logistic."""
+    """Step through the windows in both directions at once."""
     width, dtype = windows.shape[1], weights.gates.dtype
     hidden = cell = np.zeros((2, HIDDEN, width), dtype)
-    bias = np.ones((2, 1, width), dtype)
+    bias, scaled = np.ones((2, 1, width), dtype), weights.gates.copy()
+    scaled[:, : 3 * HIDDEN] *= GATE_SLOPE
+    scaled[:, : 3 * HIDDEN, -1] += 0.5
     for symbols in np.stack([windows, windows[::-1]], axis=1, dtype=np.intp):
         inputs = np.concatenate([hidden, weights.embedding.take(symbols, axis=0).swapaxes(1, 2), bias], axis=1)
-        gates = weights.gates @ inputs
-        np.tanh(gates, out=gates)
-        logistic = gates[:, : 3 * HIDDEN]
-        logistic += 1
-        logistic *= 0.5
+        gates = scaled @ inputs
+        gates[:, : 3 * HIDDEN].clip(0, 1, out=gates[:, : 3 * HIDDEN])
         admit, retain, expose, content = _split(gates)
+        np.tanh(content, out=content)
         cell_before, cell = cell, retain * cell
         cell += admit * content
         squashed = np.tanh(cell)
@@ -185,7 +188,7 @@ def loss_and_gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray)
         step, by_hidden = steps[time], from_output[time] + by_inputs[time + 1, :, :HIDDEN]
         admit, retain, expose, content = _split(step.gates)
         by_cell = by_cell + by_hidden * expose * (1 - step.squashed * step.squashed)
-        slopes = 2 * step.gates * (1 - step.gates)
+        slopes = ((step.gates > 0) & (step.gates < 1)).astype(hidden.dtype) * GATE_SLOPE
         slopes[:, 3 * HIDDEN :] = 1 - content * content
         by_activation = [by_cell * content, by_cell * step.cell_before, by_hidden * step.squashed, by_cell * admit]
         by_gates[time] = np.concatenate(by_activation, axis=1) * slopes
