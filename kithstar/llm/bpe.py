@@ -202,6 +202,19 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id
     return map_texts(docs, lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", keep, CHUNK_SCALE)
 
 
+def encode_verified(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """As :func:`encode`, with ``round_trips``: whether the ids decode to the text, null being empty.
+
+    Both directions run in one Python worker per task, where :func:`encode` followed by :func:`decode` takes two.
+    """
+
+    def both_ways(texts: list[str]) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [ids, pc.equal(tokenizer.decode(ids), pa.array(texts, pa.binary()))]
+
+    return map_texts(docs, both_ways, "token_ids array<int>, round_trips boolean", keep, CHUNK_SCALE)
+
+
 def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes that an array of ids stands for. A null array is empty; a null or unknown id becomes U+FFFD."""
 

@@ -62,7 +62,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     """``mapInArrow`` for a function that yields plain columns."""
     limit_arrow_batches(rows.sparkSession)
     build = batch_builder(schema)
-    return rows.mapInArrow(lambda batches: map(build, work(batches)), schema)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from map(build, work(batches))
+        # The worker outlives its task, and Arrow would keep the freed buffers for as long as it sits idle.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def in_batches(rows: Iterable[tuple]) -> Iterator[list]:

@@ -68,3 +68,8 @@ def test_null_and_unknown_ids_decode_and_pack_without_failing(spark, tokenizer):
 
 def test_an_empty_table_has_no_tokens(spark, tokenizer):
     assert rows(bpe.encode(table(spark, []), tokenizer)) == []
+
+
+def test_verified_encoding_gives_the_same_ids_and_confirms_every_odd_row(cramped, tokenizer):
+    encode, result = library_encoder(tokenizer), bpe.encode_verified(table(cramped, ODD_ROWS), tokenizer)
+    assert_same_rows(rows(result), [(key, encode(text or ""), True) for key, text in ODD_ROWS])
