@@ -63,14 +63,8 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens``, and ``round_trips``: whether the ids decode to the text, null being empty."""
-    tokenizer = multilingual_tokenizer()
-    rows = docs.selectExpr("doc_id", "text", "xxhash64(binary(coalesce(string(text), ''))) AS text_hash")
-    return bpe.encode(rows, tokenizer, keep=("doc_id", "text_hash")).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(bpe.decode("token_ids", tokenizer)) == F.col("text_hash")).alias("round_trips"),
-    )
+    encoded = bpe.encode_verified(docs, multilingual_tokenizer())
+    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips")
 
 
 STAGES = [
