@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kithstar.llm.arrays import offsets_of, owners, positions_in, ranges, run_offsets, run_starts
 from kithstar.llm.latent import TERMS, LatentSpace, Passages
 from kithstar.llm.tasks import ROW_BYTES, map_texts, named, strings
-from kithstar.llm.words import Words
+from kithstar.llm.word_hashes import WordHashes
 from kithstar.settings import Setting
 from kithstar.sources.scratch import snapshot
 
@@ -118,7 +118,7 @@ class _CoverageBound:
         return can_cover
 
 
-def _embed(words: Words, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _embed(words: WordHashes, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of half-overlapping passages, with the text and the word at which each starts."""
     stride = max(1, space.passage_words // 2)
     halves = Passages(words, stride)
@@ -136,9 +136,9 @@ class _BenchmarkIndex:
 
     def __init__(self, ids: list, texts: list[str], answers: list[str], space: LatentSpace, rules: LeakRules):
         self.ids, self.space, self.rules = ids, space, rules
-        words, answer_words = Words(texts), Words(answers)
+        words, answer_words = WordHashes.of(texts), WordHashes.of(answers)
         self.items = [
-            _Item(_hashes(words, number).tolist(), _hashes(answer_words, number).tolist(), space.idf)
+            _Item(words.in_text(number).tolist(), answer_words.in_text(number).tolist(), space.idf)
             for number in range(len(texts))
         ]
         self.vectors, self.item_of, place_in_item = _embed(words, space)
@@ -151,14 +151,14 @@ class _BenchmarkIndex:
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best leak of each item."""
-        words = Words(texts)
+        words = WordHashes.of(texts)
         leaks: list[dict[int, tuple]] = [{} for _ in texts]
         for text, number, start, end, cosine in self._candidates(words):
             if verdict := self.items[number].judge(words.hashes[start:end].tolist(), self.rules):
                 leaks[text][number] = max((*verdict, cosine), leaks[text].get(number, ()))
         return [[(self.ids[number], *evidence) for number, evidence in found.items()] for found in leaks]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+    def _candidates(self, words: WordHashes) -> Iterator[tuple[int, int, int, int, float]]:
         """The text, item, stretch of words and cosine of each close pair of passages that the bound lets through."""
         vectors, text_of, place_in_text = _embed(words, self.space)
         places, can_cover = words.offsets[text_of] + place_in_text, self.bound.over(words.hashes)
@@ -176,10 +176,6 @@ class _BenchmarkIndex:
             yield from zip(*columns, cosines.take(close[possible]).tolist(), strict=True)
 
 
-def _hashes(words: Words, text: int) -> np.ndarray:
-    return words.hashes[words.offsets[text] : words.offsets[text + 1]]
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

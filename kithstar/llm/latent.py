@@ -2,7 +2,8 @@
 
 The matrix ``A`` has a unit-length TF-IDF row per passage. Words are hashed to ``TERMS`` slots for their document
 frequency, and the slots, with a sign, to the ``COLUMNS`` of the matrix. ``A`` is never stored: each pass over the
-corpus sums one small product of it, so what is shuffled and collected has a fixed size per task.
+corpus sums one small product of it, so what is shuffled and collected has a fixed size per task. The range
+finder multiplies by a sparse random matrix (Clarkson and Woodruff, 2013), which costs one addition per word at any rank.
 """
 
 from collections.abc import Sequence
@@ -12,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kithstar.llm.arrays import offsets_of, ranges, run_offsets
+from kithstar.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
 from kithstar.llm.tasks import strings, sum_over_chunks
-from kithstar.llm.words import Words
+from kithstar.llm.word_hashes import WordHashes
 
 TERMS, COLUMNS, OVERSAMPLING = 1 << 19, 1 << 12, 16
 
@@ -23,6 +24,9 @@ NO_TERM = TERMS
 
 ROWS_AT_ONCE = 32
 
+# A sparse sketch needs more rows than a Gaussian one: this many for each direction that is taken from it.
+SKETCH_ROWS = 2
+
 # This share of the trace of A.T @ A is added to its diagonal, so that a corpus of low rank can be factorised too.
 RELATIVE_SHIFT = 1e-6
 
@@ -30,7 +34,7 @@ RELATIVE_SHIFT = 1e-6
 class Passages:
     """Texts cut into consecutive rows of ``width`` terms. Text ``i`` has the rows ``offsets[i]`` to ``offsets[i + 1]``."""
 
-    def __init__(self, words: Words, width: int):
+    def __init__(self, words: WordHashes, width: int):
         lengths = np.diff(words.offsets)
         self.offsets = offsets_of(-(-lengths // width))
         self.terms = np.full((self.offsets[-1], width), NO_TERM, np.int32)
@@ -38,11 +42,11 @@ class Passages:
 
     @classmethod
     def of(cls, texts: Sequence[str], width: int) -> "Passages":
-        return cls(Words(texts), width)
+        return cls(WordHashes.of(texts), width)
 
     def weights(self, idf: np.ndarray) -> np.ndarray:
         """The signed entry that each term adds to its column."""
-        return idf[self.terms] * np.where(self.terms & COLUMNS, np.float32(-1), np.float32(1))
+        return idf.take(self.terms) * (1 - (self.terms & COLUMNS).astype(np.float32) * (2 / COLUMNS))
 
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         weights = self.weights(idf)
@@ -65,6 +69,17 @@ class Passages:
         for start, stop in zip(cuts, cuts[1:], strict=False):
             total[columns[start]] += weights[start:stop].dot(matrix.take(rows[start:stop], axis=0))
 
+    def add_sketch(self, total: np.ndarray, weights: np.ndarray, seeds: np.ndarray) -> None:
+        """``total += S @ A``, where ``S`` adds each passage, with a random sign, to one random row.
+
+        The draws follow from the texts' ``seeds`` and the passages themselves, not from how the rows are partitioned.
+        """
+        text = owners(self.offsets)
+        draws = mix(seeds[text] ^ (np.arange(len(text)) - self.offsets[text]) << 32 ^ self.terms[:, 0])
+        rows, signs = (draws >> 1).astype(np.intp) % len(total), 1 - 2 * (draws & 1).astype(np.float32)
+        cells = rows[:, None] * COLUMNS + (self.terms & COLUMNS - 1)
+        np.add.at(total.ravel(), cells.ravel(), (weights * signs[:, None]).ravel())
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -77,8 +92,12 @@ class LatentSpace:
 
 
 def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 0) -> LatentSpace:
-    """Factorise the passages of every ``text``, in ``power_iterations + 2`` passes. Null texts have no passages."""
-    texts = docs.selectExpr("string(text) AS text")
+    """Factorise the passages of every ``text``, in ``power_iterations + 2`` passes. Null texts have no passages.
+
+    Without power iterations the factors are those of the sketch, whose basis serves a search well but whose singular
+    values are too high. ``doc_id`` only seeds the random signs, and may be null or repeated.
+    """
+    texts = docs.selectExpr("string(text) AS text", "xxhash64(doc_id) AS seed")
 
     def count_terms(total: np.ndarray, chunk: pa.RecordBatch) -> None:
         terms = np.sort(Passages.of(strings(chunk["text"]), passage_words).terms, axis=1)
@@ -88,24 +107,27 @@ def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24,
     counts = sum_over_chunks(texts, count_terms, (TERMS + 1,))
     idf = np.append(np.log((counts[NO_TERM] + 2) / (counts[:NO_TERM] + 1)), 0).astype(np.float32)
 
-    def gram_times(probe: np.ndarray) -> np.ndarray:
-        """``(A.T @ A + shift) @ probe``, in one pass."""
-        narrow = probe.astype(np.float32, order="C")
+    def add_sketch(total: np.ndarray, chunk: pa.RecordBatch) -> None:
+        passages = Passages.of(strings(chunk["text"]), passage_words)
+        passages.add_sketch(total, passages.unit_weights(idf), chunk["seed"].to_numpy())
+
+    def iterate(probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Better factors from ``A.T @ A @ probe``. The Nyström form gets them without a second pass."""
+        narrow, shift = probe.astype(np.float32, order="C"), RELATIVE_SHIFT * max(1, counts[NO_TERM])
 
         def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
             passages = Passages.of(strings(chunk["text"]), passage_words)
             weights = passages.unit_weights(idf)
             passages.add_transposed_times(total, weights, passages.times(weights, narrow))
 
-        return sum_over_chunks(texts, add, probe.shape, np.float32) + shift * probe
-
-    shift = RELATIVE_SHIFT * max(1, counts[NO_TERM])
-    sketch = np.random.default_rng(0).standard_normal((COLUMNS, min(COLUMNS, rank + OVERSAMPLING)))
-    for _ in range(power_iterations + 1):
-        probe = np.linalg.qr(sketch).Q
-        sketch = gram_times(probe)
-    # The Nyström form gets the factors from the last sketch, without another pass.
-    root = np.linalg.solve(np.linalg.cholesky(probe.T @ sketch), sketch.T).T
-    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
-    singular_values = np.sqrt(np.maximum(values[:rank] ** 2 - shift, 0))
-    return LatentSpace(passage_words, idf, vectors[:, :rank].astype(np.float32, order="C"), singular_values)
+        product = sum_over_chunks(texts, add, probe.shape, np.float32) + shift * probe
+        root = np.linalg.solve(np.linalg.cholesky(probe.T @ product), product.T).T
+        vectors, shifted, _ = np.linalg.svd(root, full_matrices=False)
+        return vectors, np.sqrt(np.maximum(shifted**2 - shift, 0))
+
+    width = min(COLUMNS, rank + OVERSAMPLING)
+    sketch = sum_over_chunks(texts, add_sketch, (SKETCH_ROWS * width, COLUMNS), np.float32)
+    vectors, values, _ = np.linalg.svd(sketch.T.astype(np.float64), full_matrices=False)
+    for _ in range(power_iterations):
+        vectors, values = iterate(vectors[:, :width])
+    return LatentSpace(passage_words, idf, vectors[:, :rank].astype(np.float32, order="C"), values[:rank])

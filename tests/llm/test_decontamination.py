@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from kithstar.llm.decontamination import LeakRules, _CoverageBound, _Item, common_subsequence, find_leaks
 from kithstar.llm.latent import COLUMNS, Passages, fit_latent_space
-from kithstar.llm.words import Words
+from kithstar.llm.word_hashes import WordHashes
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
 from tests.support import by_key, rows
 
@@ -60,6 +60,17 @@ def test_singular_values_approach_those_of_the_dense_matrix(spark):
     assert np.linalg.norm(matrix @ fitted.basis[:, :3], axis=0) == pytest.approx(fitted.singular_values[:3], rel=0.01)
 
 
+def test_the_sketch_alone_captures_most_of_what_the_best_basis_does(spark):
+    random = Random(2)
+    texts = [prose(random, 240, syllables) for syllables in ("a b", "c d", "e f") * 20]
+    docs = table(spark, list(enumerate(texts)))
+    fitted, passages = fit_latent_space(docs, rank=12), Passages.of(texts, 24)
+    matrix = np.zeros((len(passages.terms), COLUMNS))
+    np.add.at(matrix, (np.arange(len(matrix))[:, None], passages.terms % COLUMNS), passages.unit_weights(fitted.idf))
+    assert np.linalg.norm(matrix @ fitted.basis) >= 0.9 * np.linalg.norm(np.linalg.svd(matrix, compute_uv=False)[:12])
+    assert fit_latent_space(docs.repartition(3), rank=12).singular_values == pytest.approx(fitted.singular_values, rel=1e-4)
+
+
 def test_the_cosine_search_recalls_what_checking_everything_finds(spark, space):
     found, everything = leak_pairs(spark, space), leak_pairs(spark, space, rules=LeakRules(cosine=-9))
     assert found <= everything and len(found) >= 0.9 * len(everything)
@@ -90,8 +101,8 @@ def test_empty_tables_give_no_leaks(spark, space):
 
 @pytest.mark.parametrize("coverage", [0.0, 0.3, 0.5, 1.0])
 def test_the_coverage_bound_rejects_no_stretch_that_covers_its_item(space, coverage):
-    items = [_Item(Words([text]).hashes.tolist(), [], space.idf) for _, text in ITEMS]
-    hashes = Words([text for _, text in VERBATIM + REWORDED]).hashes
+    items = [_Item(WordHashes.of([text]).hashes.tolist(), [], space.idf) for _, text in ITEMS]
+    hashes = WordHashes.of([text for _, text in VERBATIM + REWORDED]).hashes
     can_cover, starts = _CoverageBound(items, coverage).over(hashes), np.arange(0, len(hashes) - 80, 7)
     for number, item in enumerate(items):
         held = np.array([sum(item.weights.get(word, 0) for word in set(hashes[at : at + 80].tolist())) for at in starts])
