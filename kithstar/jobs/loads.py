@@ -55,14 +55,16 @@ def validate_delivery(
     require_inputs(spark, *paths)
     require_new(spark, quarantine)
     good_and_rejected = [F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS rejected")]
-    tallies, checked = {}, []
+    totals, checked = [], []
     for layout, path in zip(layouts.DELIVERY, paths, strict=True):
-        tallies[layout.source] = Observation()
+        tally = Observation()
         judged = layout.parse(read_lines(spark, path)).drop(*layout.columns)
-        rejects = save_lines(judged.observe(tallies[layout.source], *good_and_rejected), F.isnotnull("reason"))
+        rejects = save_lines(judged.observe(tally, *good_and_rejected), F.isnotnull("reason"))
+        # Spark plans an empty input away, and its observation with it.
+        counts = (0, 0) if judged.isEmpty() else (tally.get["good"], tally.get["rejected"])
+        totals.append((layout.source, *counts))
         checked.append(number_lines(rejects).select(F.lit(layout.source).alias("source"), "line_no", "reason", "line"))
     reduce(DataFrame.union, checked).write.partitionBy("source").parquet(quarantine)
-    totals = [(source, tally.get["good"], tally.get["rejected"]) for source, tally in tallies.items()]
     for source, good, rejected in totals:
         logger.info("%s: %d good and %d rejected lines", source, good, rejected)
     return spark.createDataFrame(totals, "source STRING, good_lines BIGINT, rejected_lines BIGINT")
