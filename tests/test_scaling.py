@@ -30,10 +30,11 @@ USERS = 20_000
 
 @pytest.fixture(scope="module")
 def cluster(spark):
-    """A session in which, as on large data, nothing is broadcast or coalesced unasked."""
+    """A session in which, as on large data, nothing is broadcast, coalesced or kept in one partition unasked."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.maxSinglePartitionBytes", 0)
     session.conf.set(settings.HOT_KEY_ROWS.key, 500)
     return session
 
