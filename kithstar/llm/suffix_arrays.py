@@ -5,8 +5,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from kithstar.llm.arrays import run_offsets, run_starts
 
-# Seven symbols of nine bits, a byte or the end of the text, fit one sort key.
-FIRST_DEPTH = 7
+KEY_BITS = 63
 
 KASAI_STEPS = 64
 
@@ -17,27 +16,45 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     Suffixes that agree on their first ``depth`` bytes form a group. Each pass sorts the unfinished groups by the group
     of the suffix ``depth`` bytes later, which doubles the depth. Groups of one are never touched again.
     """
-    size = len(text)
-    symbols = np.append(text.astype(np.int16) + 1, np.zeros(FIRST_DEPTH, np.int16))
-    keys = np.zeros(size, np.int64)
-    for shift in range(FIRST_DEPTH):
-        keys <<= 9
-        keys |= symbols[shift : shift + size]
-
-    order, unfinished = np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)
-    group, depth = np.zeros(size + 1, np.int32), FIRST_DEPTH
+    size, bits = len(text), len(text).bit_length()
+    keys, depth = _leading_symbols(text, KEY_BITS - bits)
+    order, group = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
+    unfinished = suffixes = np.arange(size)
     while unfinished.size:
-        by_key = np.argsort(keys)
-        suffixes, first = order[unfinished[by_key]], run_starts(keys[by_key])
+        keys, suffixes = _sort_together(keys, suffixes, bits)
+        first = run_starts(keys)
         order[unfinished] = suffixes
-        group[suffixes] = np.maximum.accumulate(unfinished * first) + 1
-        tied = ~(first & np.roll(first, -1))
-        unfinished, suffixes = unfinished[tied], suffixes[tied]
-        keys = group[suffixes].astype(np.int64) << 32 | group[np.minimum(suffixes + depth, size)]
+        group[suffixes] = np.maximum.accumulate(unfinished.astype(np.int32) * first) + 1
+        tied = np.flatnonzero(~(first & np.roll(first, -1)))
+        unfinished, suffixes = unfinished.take(tied), suffixes.take(tied)
+        keys = np.cumsum(first.take(tied)) << bits | group.take(suffixes + depth, mode="clip")
         depth *= 2
     return order
 
 
+def _leading_symbols(text: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
+    """A sort key of as many of each suffix's first bytes as fit ``bits``, and how many those are."""
+    ranks = np.cumsum(np.bincount(text, minlength=256) > 0)
+    width = max(1, int(ranks[-1]).bit_length())
+    depth = bits // width
+    keys, packed = np.append(ranks.take(text), np.zeros(depth - 1, np.int64)), 1
+    while packed < depth:
+        step = min(packed, depth - packed)
+        keys, packed = keys[:-step] << step * width | keys[step:], packed + step
+    return keys, depth
+
+
+def _sort_together(keys: np.ndarray, suffixes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of ``keys``. Sorting them as one integer, where they fit, is several times faster."""
+    if int(keys.max()).bit_length() + bits > KEY_BITS:
+        by_key = np.argsort(keys)
+        return keys[by_key], suffixes[by_key]
+    packed = keys << bits
+    packed |= suffixes
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def eight_byte_words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, and from the end, as little-endian integers padded with zeros."""
     padded = np.append(text, np.zeros(8, np.uint8))
@@ -51,22 +68,29 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     The text is cut into short lanes that take these steps side by side, eight bytes to a comparison.
     """
     size, words = len(text), eight_byte_words(text)
-    before = np.empty(size, np.int32)
-    before[order] = np.append(size, order)[:-1]
-    shared = np.empty(size, np.int32)
-    matched = np.zeros(-(-size // KASAI_STEPS), np.int64)
-    for step in range(min(KASAI_STEPS, size)):
-        own = np.arange(step, size, KASAI_STEPS)
-        other = before[own]
+    lanes = -(-size // KASAI_STEPS)
+    before = np.full(lanes * KASAI_STEPS, size, np.int32)
+    before[order[1:]] = order[:-1]
+    shared, matched = np.empty((KASAI_STEPS, lanes), np.int32), np.zeros(lanes, np.int64)
+    for step, other in enumerate(before.reshape(lanes, KASAI_STEPS).T.astype(np.int64, order="C")):
+        own = np.minimum(np.arange(step, len(before), KASAI_STEPS), size)
         room = np.minimum(limit, size - np.maximum(own, other))
-        matched = np.maximum(matched[: len(own)] - 1, 0)
-        lanes = np.flatnonzero(matched < room)
-        while lanes.size:
-            difference = words[own[lanes] + matched[lanes]] ^ words[other[lanes] + matched[lanes]]
-            matched[lanes] += np.bitwise_count(~difference & (difference - 1)) >> 3
-            lanes = lanes[(difference == 0) & (matched[lanes] < room[lanes])]
-        shared[own] = matched = np.minimum(matched, room)
-    return shared[order]
+        matched -= matched > 0
+        equal = _equal_bytes(words, own + matched, other + matched)
+        matched += equal
+        going = np.flatnonzero((equal == 8) & (matched < room))
+        while going.size:
+            equal = _equal_bytes(words, own[going] + matched[going], other[going] + matched[going])
+            matched[going] += equal
+            going = going[(equal == 8) & (matched[going] < room[going])]
+        shared[step] = matched = np.minimum(matched, room)
+    return shared.T.ravel().take(order)
+
+
+def _equal_bytes(words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many of the eight bytes from two positions on are equal before the first that differs."""
+    difference = words.take(first, mode="clip") ^ words.take(second, mode="clip")
+    return np.bitwise_count(~difference & (difference - 1)) >> 3
 
 
 def merge_runs(text: np.ndarray, starts: np.ndarray, group: np.ndarray, run: np.ndarray, length: int) -> np.ndarray:

@@ -41,6 +41,12 @@ def test_suffix_order_and_common_prefixes_equal_plain_sorting(data, limit):
     assert common_prefixes(text, order, limit).tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
+def test_keys_too_wide_to_share_an_integer_with_their_suffix_sort_alike(monkeypatch):
+    monkeypatch.setattr("kithstar.llm.suffix_arrays.KEY_BITS", 20)
+    data = prose(Random(0), 100).encode() * 2
+    assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == sorted(range(len(data)), key=lambda start: data[start:])
+
+
 def corpus() -> list[tuple]:
     """Copies, a line in very many documents, periodic text, matches of 99 and 100 bytes, and one across two texts."""
     random = Random(0)
