@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.llm.arrays import GOLDEN, mix, run_starts
+from kithstar.llm.arrays import GOLDEN, list_column, mix, run_starts
 from kithstar.llm.tasks import limit_arrow_batches, strings
 from kithstar.llm.words import code_points
 
@@ -40,12 +40,20 @@ class OrderMinHash:
         It depends on the text alone, so equal texts have equal fingerprints. Null counts as empty, and a text shorter
         than ``k`` is a single k-mer.
         """
+        return self.fingerprints(text)[0]
 
-        def fingerprint_texts(texts: pa.Array) -> pa.Array:
-            return pa.array([row.tobytes().hex() for row in self.signatures(strings(texts))], pa.string())
+    def fingerprints(self, *texts: Column | str) -> Column:
+        """An array with the fingerprint of each column. A text that recurs in nearby rows is sketched only once."""
+        width = len(texts)
+
+        def fingerprint_texts(*columns: pa.Array) -> pa.Array:
+            by_row = [text for row in zip(*map(strings, columns), strict=True) for text in row]
+            distinct = list(dict.fromkeys(by_row))
+            found = {text: row.tobytes().hex() for text, row in zip(distinct, self.signatures(distinct), strict=True)}
+            return list_column(np.arange(0, len(by_row) + 1, width), pa.array(map(found.get, by_row), pa.string()))
 
         limit_arrow_batches(SparkSession.active())
-        return F.arrow_udf(fingerprint_texts, "string")(text)
+        return F.arrow_udf(fingerprint_texts, "array<string>")(*texts)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
         """How alike two fingerprints are, from 0 to 1; null if either is.

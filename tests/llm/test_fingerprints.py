@@ -52,6 +52,13 @@ def test_fingerprints_depend_on_the_whole_text_and_nothing_else(spark):
     assert len(distinct) == len({text for text, _ in distinct}) == len({fingerprint for _, fingerprint in distinct})
 
 
+def test_several_columns_get_the_fingerprints_that_each_gets_alone(spark):
+    sketch, names = OrderMinHash(), ("text", "other")
+    pairs = table(spark, ODD_ROWS).selectExpr("text", "reverse(text) AS other")
+    result = rows(pairs.select(sketch.fingerprints(*names), *map(sketch.fingerprint, names)))
+    assert len(result) == len(ODD_ROWS) and all(together == alone for together, *alone in result)
+
+
 def test_likeness_is_the_root_of_the_share_of_equal_tuples(spark):
     pairs = spark.sql("VALUES (repeat('a', 32), rpad(repeat('a', 15), 32, 'b')), ('', NULL) AS pairs(one, other)")
     assert rows(pairs.select(OrderMinHash(tuples=4).likeness("one", "other"))) == [(0.5,), (None,)]
