@@ -7,6 +7,7 @@ all of its positions at once, and only the neighbours of a merged pair are index
 
 import base64
 import heapq
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -31,6 +32,9 @@ SPACE, CHARACTER_CLASSES = 1, r"(\s)|(\p{L})|(\p{N})|(.)"
 # A replay takes one step per rank however many words there are, so it pays to give it larger chunks.
 CHUNK_SCALE = 3
 
+# The steps around the replay need some 25 bytes for each that they read, so they take a chunk in parts of this size.
+PART_SIZE = 1 << 18
+
 NONE = -1
 
 
@@ -104,8 +108,10 @@ class Tokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The list of token ids of each text."""
-        words, first_words = split_words(texts)
-        distinct = words.dictionary_encode()
+        parts = [split_words(texts[part]) for part in _parts([len(text) for text in texts])]
+        first_words = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in parts]))
+        distinct = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
+        del parts
         encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
         return list_column(encoded.offsets.to_numpy()[first_words], encoded.values)
 
@@ -116,6 +122,9 @@ class Tokenizer:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
+        return pa.concat_arrays([self._decode(ids[part]) for part in _parts(ids.value_lengths().fill_null(0).to_numpy())])
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         flat, offsets = _flatten(ids)
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.tokens)))
         data, token_offsets = from_binary(self.tokens.take(known).fill_null("\ufffd".encode()))
@@ -127,7 +136,8 @@ class _Replay:
 
     def __init__(self, tokenizer: Tokenizer, words: pa.Array):
         data, self.offsets = from_binary(words)
-        self.tokenizer, positions, first = tokenizer, np.arange(len(data)), run_starts(owners(self.offsets))
+        self.tokenizer = tokenizer
+        positions, first = np.arange(len(data), dtype=np.int32), run_starts(owners(self.offsets))
         # The columns of one matrix, so that all that belongs to a position lies together in memory.
         self.ids, self.pair_rank, self.previous, self.next = np.full((len(data), 4), NONE, np.int32).T
         self.ids[:] = tokenizer.byte_ids.take(data)
@@ -135,7 +145,8 @@ class _Replay:
         self.next[:] = np.where(np.roll(first, -1), NONE, positions + 1)
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
-        self._index_pairs(positions)
+        for start in range(0, len(data), PART_SIZE):
+            self._index_pairs(positions[start : start + PART_SIZE].astype(np.intp))
 
     def run(self) -> pa.Array:
         while self.queue:
@@ -189,6 +200,12 @@ class _Replay:
         self.index[rank].append(positions)
 
 
+def _parts(lengths: Sequence[int]) -> list[slice]:
+    """At least one slice of consecutive sequences, each with about ``PART_SIZE`` elements or one longer sequence."""
+    cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // PART_SIZE)) + 1
+    return [slice(*bounds) for bounds in itertools.pairwise([0, *cuts.tolist(), len(lengths)])]
+
+
 def _flatten(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().fill_null(NONE).to_numpy(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
 

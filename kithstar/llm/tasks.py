@@ -65,8 +65,9 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from map(build, work(batches))
-        # The worker outlives its task, and Arrow would keep the freed buffers for as long as it sits idle.
+        # The worker outlives its task, and both allocators would keep the freed buffers for as long as it sits idle.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
