@@ -89,10 +89,10 @@ class OwnerIndex:
         if self.hub_entries is None:
             return overlaps.drop("by_hubs")
         saved = materialize(overlaps)
-        pairs = saved.where("by_hubs")
+        pairs = saved.where("by_hubs").selectExpr("owner", "other", "shared AS ordinary")
         much_met = HotKeys.of(pairs.selectExpr("explode(array(owner, other)) AS owner"), "owner")
         counted = SlicedSets.of(self.hub_entries, "owner", "hub").count_shared(pairs, "owner", "other", "hubs", much_met)
-        return saved.where("NOT by_hubs").drop("by_hubs").union(counted.selectExpr("owner", "other", "shared + hubs"))
+        return saved.where("NOT by_hubs").drop("by_hubs").union(counted.selectExpr("owner", "other", "ordinary + hubs"))
 
     def _classes(self) -> DataFrame:
         """Each owner in each of its classes, with the ``rest`` of its hubs: those larger than the class's.
