@@ -19,6 +19,9 @@ WINDOW, MARGIN = 160, 16
 CORE = WINDOW - 2 * MARGIN
 WINDOWS_AT_ONCE = 768
 
+# More than two orders of adding up a window's scores can differ by.
+ROUNDING = 0.01
+
 EMBEDDING, HIDDEN = 8, 8
 TRAINING_BATCH, LEARNING_RATE = 24, 0.05
 
@@ -67,21 +70,35 @@ class Tagger:
         """Score and decode all windows. Returns the central positions of those with a span, and their tag scores."""
         transitions = self.weights.transitions
         symbols = translate(characters.points, _symbol, np.uint8)
+        symbols[0] = PADDING
         counts = (np.diff(characters.offsets) - 2) // CORE + 1
         text = owners(offsets_of(counts))
         cores = characters.offsets[text] + CORE * ranges(np.zeros_like(counts), counts)
-        positions, scores = [np.empty(0, np.int64)], [np.empty((0, len(transitions)), np.float32)]
+        likely = [(np.empty((WINDOW, 0), np.int64), np.empty((WINDOW, len(transitions), 0), np.float32))]
         for first in range(0, len(cores), WINDOWS_AT_ONCE):
             batch = slice(first, first + WINDOWS_AT_ONCE)
             places = _window_places(characters, text[batch], cores[batch] - MARGIN)
-            windows = np.where(places > 0, symbols[places], PADDING)
-            emitted = _emissions(self.weights, (step.hidden for step in _lstm(self.weights, windows)))
-            chosen = np.flatnonzero(_holds_span(emitted, transitions))
-            places, emitted = places[MARGIN:-MARGIN, chosen], emitted[MARGIN:-MARGIN, :, chosen]
-            window, step = np.nonzero(places.T)
-            positions.append(places[step, window])
-            scores.append(emitted[step, :, window])
-        return np.concatenate(positions), np.concatenate(scores)
+            emitted = _emissions(self.weights, (step.hidden for step in _lstm(self.weights, symbols.take(places))))
+            chosen = np.flatnonzero(_may_hold_span(emitted, transitions))
+            likely.append((places[:, chosen], emitted[:, :, chosen]))
+        places, emitted = (np.concatenate(parts, axis=-1) for parts in zip(*likely, strict=True))
+        places, emitted = places[MARGIN:-MARGIN] * _holds_span(emitted, transitions), emitted[MARGIN:-MARGIN]
+        window, step = np.nonzero(places.T)
+        return places[step, window], emitted[step, :, window]
+
+
+def _may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """A bound on :func:`_holds_span` that misses none: all span tags are one state, with the best of their moves."""
+    moves = transitions - transitions[0, 0]
+    opening, going_on = (
+        (scores[:, 1:] + best[:, None]).max(axis=1, initial=-np.inf) - scores[:, 0]
+        for best in (moves[0, 1:], moves[1:, 1:].max(axis=0, initial=-np.inf))
+    )
+    gains = np.empty_like(opening)
+    gains[0] = scores[0, 1:].max(axis=0, initial=-np.inf) - scores[0, 0]
+    for time in range(1, len(scores)):
+        np.maximum(gains[time - 1] + going_on[time], opening[time], out=gains[time])
+    return np.maximum(gains.max(axis=0) + moves[1:, 0].max(initial=-np.inf), gains[-1]) > -ROUNDING
 
 
 def _holds_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -145,11 +162,14 @@ def _lstm(weights: Weights, windows: np.ndarray) -> Iterator[_Step]:
     """Step through the windows in both directions at once."""
     width, dtype = windows.shape[1], weights.gates.dtype
     hidden = cell = np.zeros((2, HIDDEN, width), dtype)
-    bias, scaled = np.ones((2, 1, width), dtype), weights.gates.copy()
+    scaled = weights.gates.copy()
     scaled[:, : 3 * HIDDEN] *= GATE_SLOPE
     scaled[:, : 3 * HIDDEN, -1] += 0.5
-    for symbols in np.stack([windows, windows[::-1]], axis=1, dtype=np.intp):
-        inputs = np.concatenate([hidden, weights.embedding.take(symbols, axis=0).swapaxes(1, 2), bias], axis=1)
+    embedded = weights.embedding.T.take(windows.astype(np.intp), axis=1)
+    for time in range(len(windows)):
+        inputs = np.empty((2, HIDDEN + EMBEDDING + 1, width), dtype)
+        inputs[:, :HIDDEN], inputs[:, -1] = hidden, 1
+        inputs[0, HIDDEN:-1], inputs[1, HIDDEN:-1] = embedded[:, time], embedded[:, -1 - time]
         gates = scaled @ inputs
         gates[:, : 3 * HIDDEN].clip(0, 1, out=gates[:, : 3 * HIDDEN])
         admit, retain, expose, content = _split(gates)

@@ -15,7 +15,16 @@ from hypothesis import strategies as st
 
 from kithstar.llm import pii
 from kithstar.llm.pii_examples import plant_examples
-from kithstar.llm.tagger import CORE, WINDOW, Weights, initial_weights, loss_and_gradients, viterbi
+from kithstar.llm.tagger import (
+    CORE,
+    WINDOW,
+    Weights,
+    _holds_span,
+    _may_hold_span,
+    initial_weights,
+    loss_and_gradients,
+    viterbi,
+)
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support import rows
 
@@ -83,6 +92,13 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tuple(tags[start:stop]) == max(totals, key=totals.get)
 
 
+def test_the_bound_lets_every_window_with_a_span_through():
+    random = np.random.default_rng(0)
+    scores, transitions = random.normal(size=(12, 5, 2_000)) + 3 * np.eye(5, 1), random.normal(size=(5, 5))
+    exact, possible = _holds_span(scores, transitions), _may_hold_span(scores, transitions)
+    assert exact.any() and possible[exact].all() and not possible.all()
+
+
 def test_held_out_spans_are_found_exactly(tagger):
     random = Random(1)
     text, expected = plant_examples(prose(random, 8_000), [], random)
