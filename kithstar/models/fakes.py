@@ -19,8 +19,7 @@ from kithstar.operators.trends import review_bursts
 from kithstar.sources.scratch import materialize, snapshot
 
 _EXTREME = f"stars IN ({LOWEST_STARS}, {HIGHEST_STARS})"
-_OWN = f"int({STARS_IN_RANGE})"
-_OTHERS_MEAN = f"try_divide(star_sum - if({STARS_IN_RANGE}, stars, 0), review_count - {_OWN})"
+_OTHERS_MEAN = "try_divide(star_sum - stars, review_count - 1)"
 
 # Each sign with the SQL condition that shows it and the strength of its evidence, a number or SQL.
 SIGNS = {
@@ -28,7 +27,7 @@ SIGNS = {
     "in_step_with_ring": ("ring_votes > 1", 0.8),
     "burst_day": ("burst_stars IS NOT NULL", 0.3),
     "pushes_burst": (f"{_EXTREME} AND abs(stars - burst_stars) <= 0.5", 0.5),
-    "far_from_others": (f"review_count - {_OWN} >= 5 AND nanvl(abs(stars - {_OTHERS_MEAN}), 0) >= 2.5", 0.25),
+    "far_from_others": (f"({STARS_IN_RANGE}) AND review_count > 5 AND abs(stars - {_OTHERS_MEAN}) >= 2.5", 0.25),
     "one_off_extreme": (f"{_EXTREME} AND author_reviews = 1", 0.15),
     "many_in_a_day": ("reviews_that_day >= 5", 0.3),
     "unknown_reviewer": ("reviewer_known IS NULL", 0.2),

@@ -257,5 +257,6 @@ def test_every_sign_fires_where_it_should_and_not_on_its_near_miss(outcome):
 def test_scores_agree_with_the_moderators(workbench, outcome, dataset):
     verdicts = f"'{workbench.folders[dataset]}/review_verdicts.parquet'"
     final = workbench.rows(f"SELECT review_id, arg_max(is_fake, verdict_id) FROM {verdicts} GROUP BY ALL", dataset)
-    scores = ([outcome[review][2] for review, fake in final if fake is label and review in outcome] for label in (True, False))
+    scored = by_key(outcome)
+    scores = ([scored[review][2] for review, fake in final if fake is label and review in scored] for label in (True, False))
     assert brute_force.area_under_curve(*scores) >= 0.75
