@@ -15,7 +15,7 @@ from kithstar.schemas import FRIEND_LINKS
 from kithstar.sources.keyed_table import KeyedTable
 from kithstar.sources.tables import DeliveryPaths, read_table, read_tables, table_path
 from tests import odd_tables
-from tests.support import assert_same_rows, by_key, computed, rows
+from tests.support import assert_same_rows, by_key, computed, rows, write_text
 
 SCHEMA = "id BIGINT, value STRING"
 
