@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 
 from kithstar.llm import bpe
 from kithstar.llm.decontamination import find_leaks
+from kithstar.llm.divergence import SourceAudit
 from kithstar.llm.extraction import extract_main_text, infer_wrappers
 from kithstar.llm.jaccard import JaccardJoin
 from kithstar.llm.language import fit_languages, identify_languages
 from kithstar.llm.latent import fit_latent_space
+from kithstar.llm.packing import place_pieces
+from kithstar.llm.pieces import cut_pieces
 from kithstar.llm.pii import PATTERNS, bootstrap_tagger, find_personal_data
 from kithstar.llm.repeats import remove_repeats
+from kithstar.llm.search import search
 from kithstar.llm.toxicity import fit_toxicity, score_toxicity
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +117,77 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(array_max(leaks.in_order), 0) AS score",
         "array_join(cast(leaks.item_id AS array<string>), ',') AS items",
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    return search(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+
+
+_LOWERED_TEXT_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SEARCH_TERMS_SQL = rf"unnest(regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, text FROM documents),
+counts AS (SELECT *, count(*) AS tf FROM (SELECT doc, doc_id, {_SEARCH_TERMS_SQL} AS term FROM docs) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc) AS n_docs, sum(tf) AS n_terms FROM counts),
+norms AS (SELECT doc, 75 + 25 * sum(tf) * n_docs // n_terms AS m FROM counts, corpus GROUP BY doc, n_docs, n_terms),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_docs
+),
+asked AS (SELECT item_id, text, {_SEARCH_TERMS_SQL} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+scores AS (
+    SELECT item_id, text, doc, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it overuses most."""
+    audit = SourceAudit.of(corpus_table(spark, data_dir, "documents"))
+    pairs = audit.pairs().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(audit.telling_terms().selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+_AUDIT_TERMS_SQL = rf"unnest(regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+SOURCE_DIVERGENCE_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+occurrences AS (SELECT doc, lang, source, {_AUDIT_TERMS_SQL} AS term FROM docs),
+kept AS (SELECT lang, term, count(*)::HUGEINT + 1 AS n FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+counts AS (SELECT lang, source, term, count(*)::HUGEINT AS found FROM occurrences GROUP BY ALL),
+lang_shares AS (SELECT lang, term, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang) AS q FROM kept),
+shares AS (
+    SELECT lang, source, term, found,
+        1 + 1000000000 * coalesce(found + 1, 1) // sum(coalesce(found + 1, 1)) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value FROM pairs LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM shares JOIN lang_shares USING (lang, term) WHERE found > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    vocabulary = Path(os.environ["TOKENIZER_DIR"]) / WORD_VOCABULARY_FILE
+    pieces = cut_pieces(corpus_table(spark, data_dir, "documents"), vocabulary)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))

@@ -1,5 +1,6 @@
 """Running NumPy code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from kithstar.llm.arrays import to_binary
 from kithstar.settings import Setting
+from kithstar.sources.scratch import snapshot
 
 # A task works on about this much text at once. A longer document is a chunk of its own.
 CHUNK_BYTES = Setting("spark.kithstar.llm.chunkBytes", 2 << 20)
@@ -107,6 +109,18 @@ def chunks(batches: Batches, column: str | int, limit: int) -> Iterator[pa.Recor
         yield pa.concat_batches(waiting)
 
 
+def text_blocks(rows: DataFrame, limit: int) -> Iterator[pa.RecordBatch]:
+    """All rows of a query set, fetched one block with about ``limit`` bytes of ``text`` at a time."""
+    saved = snapshot(rows, size=f"coalesce(sum(coalesce(octet_length(text), 0) + {ROW_BYTES}), 0)")
+    size = saved.metrics["size"]
+    # Parts are dealt by hash, so some slack keeps nearly every one of several within a single block.
+    parts = min(size, 1) if size <= limit else math.ceil(1.1 * size / limit)
+    for part in range(parts):
+        dealt = saved.frame.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part)
+        yield from chunks(dealt.toArrow().to_batches(), "text", limit)
+    saved.release()
+
+
 def strings(column: pa.Array | pa.ChunkedArray) -> list[str]:
     """The texts of a column. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return [(text or b"").decode(errors="replace") for text in column.cast(pa.binary()).to_pylist()]

@@ -3,7 +3,7 @@
 import pytest
 
 from kithstar import settings
-from kithstar.llm import decontamination, extraction, repeats, shards, tasks, warc_reader
+from kithstar.llm import decontamination, divergence, extraction, repeats, search, shards, tasks, warc_reader
 
 CRAMPED_LIMITS = {
     settings.HOT_KEY_ROWS: 20,
@@ -14,6 +14,8 @@ CRAMPED_LIMITS = {
     extraction.BROADCAST_BYTES: 1,
     warc_reader.SPLIT_BYTES: 700,
     decontamination.BENCHMARK_BYTES: 4_000,
+    search.INDEX_BYTES: 4_000,
+    divergence.SLICE_COUNTS: 500,
 }
 
 

@@ -1,8 +1,11 @@
 """Made-up text for the tests."""
 
+from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 ODD_ROWS = [(9001, None), (9002, ""), (9003, " \t\n"), (None, "no id"), (9004, "twice"), (9004, "twice"), (9005, "é"), (9005, "𝒳 42")]
 
 # Names that the operators use for their results or on the way.
-CLASHING_NAMES = "score spans leaks size shard group digest host wrapper toxic masked token_ids row others _draw a.b".split()
+CLASHING_NAMES = """
+score spans leaks size shard group digest host wrapper toxic masked token_ids row others _draw a.b
+rank item term count value part piece length offset sequence_id position
+""".split()
 
 
 def prose(random: Random, words: int, syllables: str = "ba ke li mo nu ra se ti vo zu") -> str:
@@ -31,6 +37,28 @@ def edited(random: Random, text: str, edits: int) -> str:
 def table(spark: SparkSession, rows: list[tuple], columns: str = "doc_id text") -> DataFrame:
     """The rows in two partitions, with further columns whose names clash. Ids are integers, the rest strings."""
     names = columns.split()
-    schema = pa.schema((name, pa.int64() if name.endswith("_id") else pa.string()) for name in names)
-    frame = spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema))
+    frame = spark.createDataFrame(_arrow_table(rows, names))
     return frame.coalesce(2).select("*", *[F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in names])
+
+
+def data_folder(folder: Path, **tables: tuple[str, list[tuple]]) -> str:
+    """A folder with a Parquet table, as :func:`table` would build it, for each ``name=(columns, rows)``."""
+    for name, (columns, rows) in tables.items():
+        given = _arrow_table(rows, columns.split())
+        for extra in set(CLASHING_NAMES) - set(given.column_names):
+            given = given.append_column(extra, pa.array(["extra"] * len(rows), pa.string()))
+        pq.write_table(given, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def by_sql(statement: str, folder: str | Path) -> pa.Table:
+    """What DuckDB returns over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for path in Path(folder).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        return database.sql(statement).to_arrow_table()
+
+
+def _arrow_table(rows: list[tuple], names: list[str]) -> pa.Table:
+    schema = pa.schema((name, pa.int64() if name.endswith("_id") else pa.string()) for name in names)
+    return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema)
