@@ -30,3 +30,12 @@ HUB_SIZE = Setting("spark.kithstar.hubSize", 2_048)
 
 # The most rows of a narrow table that are broadcast after counting them.
 BROADCAST_ROWS = Setting("spark.kithstar.broadcastRows", 1_000_000)
+
+# The most bytes of bits in a broadcast Bloom filter. It is accurate up to one key per two bytes.
+FILTER_BYTES = Setting("spark.kithstar.filterBytes", 128 << 20)
+
+# A longer list is sorted and written in pages of at most this many items.
+PAGE_ITEMS = Setting("spark.kithstar.pageItems", 50_000)
+
+# A larger file of friend lists is read in byte ranges of this size, which may start in the middle of a line.
+RANGE_BYTES = Setting("spark.kithstar.rangeBytes", 128 << 20)
