@@ -32,7 +32,7 @@ def category_reviewer_ratings(
     loader = TextLoader.beside(spark, output, strict)
     in_category = loader.businesses(businesses, Needed(["business_id", "categories"], F.col("categories").contains(category)))
     stars = loader.reviews(reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id")))
-    names = loader.reviewers(reviewers)
+    names = loader.reviewers(reviewers, Needed(among=stars.select("user_id")))
     rows = materialize(review_joins.category_reviewer_ratings(in_category, stars, names, category))
     reports.write_reviewer_ratings(rows, output)
     return rows

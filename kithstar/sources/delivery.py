@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithstar.operators.bloom import KeyFilter
 from kithstar.operators.links import friend_edges
 from kithstar.operators.profiles import current_profiles
-from kithstar.settings import BROADCAST_ROWS
+from kithstar.settings import RANGE_BYTES
 from kithstar.sources import layouts
+from kithstar.sources.byte_ranges import read_line_pieces
+from kithstar.sources.cut_lists import parse_pieces, settle_pieces
 from kithstar.sources.lines import number_lines, read_lines, save_lines
 from kithstar.sources.quarantine import quarantine_beside, set_aside
-from kithstar.sources.scratch import snapshot
 
 
 class BadLinesError(ValueError):
@@ -23,8 +26,8 @@ class BadLinesError(ValueError):
 class Needed:
     """What a job needs of a file: some ``columns`` of the rows that meet ``where`` and whose key is ``among`` others.
 
-    ``among`` has the key as its one column. It only spares work, so the job must still do its own join: with too many
-    keys to broadcast, the rows of all keys are loaded.
+    ``among`` has just the key's columns, and should be cheap to read. It becomes a Bloom filter in the scan, which
+    lets a few rows of other keys through, so the job must still do its own join.
     """
 
     columns: Sequence[str] | None = None
@@ -35,6 +38,61 @@ class Needed:
 EVERYTHING = Needed()
 
 
+class ScannedText:
+    """One scan of a file or folder, of which the needed and the rejected lines are saved.
+
+    Friend lists in a file of more than ``range_bytes`` are read by byte ranges, and a very long one stays in pieces.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: layouts.Layout, needed: Needed, range_bytes: int | None = None
+    ):
+        if layout is layouts.ADJACENCY:
+            self._lines = read_line_pieces(spark, path, range_bytes or RANGE_BYTES.get(spark))
+        else:
+            self._lines = read_lines(spark, path)
+        self._is_cut, self._where = "piece" in self._lines.columns, needed.where
+        self._columns = list(needed.columns or layout.columns)
+        parsed, wanted = parse_pieces(self._lines) if self._is_cut else layout.parse(self._lines), needed.where
+        if needed.among is not None:
+            parsed = KeyFilter.of(needed.among).flag(parsed, needed.among.columns, "_among")
+            wanted = F.col("_among") if wanted is None else wanted & F.col("_among")
+        if self._is_cut:
+            # Whose list a piece belongs to is known only after the scan.
+            always = F.isnotnull("reason") | F.isnotnull("piece")
+        else:
+            parsed, always = parsed.drop(*set(layout.columns) - set(self._columns)), F.isnotnull("reason")
+        self._saved = save_lines(parsed, None if wanted is None else always | wanted)
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        numbered = number_lines(self._saved)
+        return settle_pieces(numbered).fillna(0, ["piece"]) if self._is_cut else numbered.selectExpr("*", "0L AS piece")
+
+    def good_lines(self) -> DataFrame:
+        """``line_no`` and the needed fields of the good lines. A friend list that is in pieces has a row for each."""
+        good = self._numbered.where("reason IS NULL")
+        if self._is_cut and self._where is not None:
+            good = good.where(self._where)
+        return good.select("line_no", *self._columns)
+
+    def good_rows(self) -> DataFrame:
+        """:meth:`good_lines` without their numbers, which mostly need not be worked out then."""
+        if self._is_cut:
+            return self.good_lines().drop("line_no")
+        return self._saved.where("_wanted AND reason IS NULL").select(self._columns)
+
+    def rejects(self) -> DataFrame:
+        """``line_no, piece, line, reason`` of the other lines. Each has a piece 0, and a very long one has more."""
+        return self._numbered.where("reason IS NOT NULL").select("line_no", "piece", "line", "reason")
+
+    def line_count(self) -> int:
+        """How many lines there are, needed or not."""
+        if "line_no" in self._lines.columns:
+            return self._lines.count()
+        return self._saved.selectExpr("coalesce(sum(_lines), 0)").first()[0]
+
+
 @dataclass(frozen=True)
 class TextLoader:
     """Reads the files of a delivery. Each is scanned once, and only what is needed and the rejects are saved.
@@ -54,13 +112,11 @@ class TextLoader:
 
     def good_lines(self, path: str, layout: layouts.Layout, needed: Needed = EVERYTHING) -> DataFrame:
         """``line_no`` and the typed fields of the good lines."""
-        numbered = number_lines(self._scan(path, layout, needed))
-        self._handle_rejects(numbered, layout)
-        return numbered.where("reason IS NULL").select("line_no", *(needed.columns or layout.columns))
+        return self._scan(path, layout, needed).good_lines()
 
     def links(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``user_id, friend_id`` for every entry of every friend list, repeats included."""
-        return friend_edges(self._good_rows(path, layouts.ADJACENCY, needed))
+        return friend_edges(self._scan(path, layouts.ADJACENCY, needed).good_rows())
 
     def profiles(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """One profile per user, from their last good line."""
@@ -68,35 +124,23 @@ class TextLoader:
 
     def businesses(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``business_id, full_address, categories``, repeats included."""
-        return self._good_rows(path, layouts.BUSINESSES, needed)
+        return self._scan(path, layouts.BUSINESSES, needed).good_rows()
 
     def reviews(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``review_id, user_id, business_id, stars``, repeats included."""
-        return self._good_rows(path, layouts.REVIEWS, needed)
+        return self._scan(path, layouts.REVIEWS, needed).good_rows()
 
     def reviewers(self, path: str, needed: Needed = EVERYTHING) -> DataFrame:
         """``user_id, name``, repeats included."""
-        return self._good_rows(path, layouts.REVIEWERS, needed)
-
-    def _scan(self, path: str, layout: layouts.Layout, needed: Needed) -> DataFrame:
-        parsed, wanted = layout.parse(read_lines(self.spark, path)), needed.where
-        if needed.among is not None and (keys := snapshot(needed.among.distinct())).rows <= BROADCAST_ROWS.get(self.spark):
-            parsed = parsed.join(F.broadcast(keys.frame.withColumn("_among", F.lit(True))), keys.frame.columns, "left")
-            wanted = F.col("_among") if wanted is None else wanted & F.col("_among")
-        unneeded = set(layout.columns) - set(needed.columns or layout.columns)
-        return save_lines(parsed.drop(*unneeded), None if wanted is None else F.isnotnull("reason") | wanted)
-
-    def _good_rows(self, path: str, layout: layouts.Layout, needed: Needed) -> DataFrame:
-        saved = self._scan(path, layout, needed)
-        if self.quarantine or self.strict:
-            self._handle_rejects(number_lines(saved), layout)
-        return saved.where("_wanted AND reason IS NULL").select(*(needed.columns or layout.columns))
+        return self._scan(path, layouts.REVIEWERS, needed).good_rows()
 
-    def _handle_rejects(self, numbered: DataFrame, layout: layouts.Layout) -> None:
-        rejects = numbered.where("reason IS NOT NULL").select("line_no", "line", "reason")
+    def _scan(self, path: str, layout: layouts.Layout, needed: Needed) -> ScannedText:
+        scanned = ScannedText(self.spark, path, layout, needed)
         if self.quarantine:
-            rejects = set_aside(rejects, self.quarantine, layout.source)
+            set_aside(scanned.rejects(), self.quarantine, layout.source)
         if self.strict:
+            rejects = scanned.rejects().where("piece = 0")
             faults = rejects.where(F.col("reason") != layouts.FIELD_COUNT) if layout.fixed_count else rejects
             if count := faults.count():
                 raise BadLinesError(f"{count} lines of {layout.source} cannot be parsed")
+        return scanned

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.text import parse_date, parse_decimal, parse_integer, parse_integer_list
 
-FIELD_COUNT = "field_count"
+FIELD_COUNT, BAD_ID = "field_count", "bad_id"
 
 
 def _split_fields(lines: DataFrame, separator: str, count: int, allow_more: bool) -> DataFrame:
@@ -72,11 +72,11 @@ class Layout:
         return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
-_USER_ID = Field("user_id", parse_integer, "bad_id")
+_USER_ID = Field("user_id", parse_integer, BAD_ID)
 _PROFILE_TEXTS = ("first_name", "last_name", "street", "city", "state", "field_6", "field_7", "field_8")
 
 ADJACENCY = Layout(
-    "adjacency_lines", "\t", (_USER_ID, Field("friends", parse_integer_list, "bad_id")), fixed_count=True
+    "adjacency_lines", "\t", (_USER_ID, Field("friends", parse_integer_list, BAD_ID)), fixed_count=True
 )
 PROFILES = Layout(
     "profile_lines",

@@ -13,17 +13,24 @@ from kithstar.sources.scratch import materialize, snapshot
 SPLIT = ["_file", "_split"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def is_archive(path: str) -> bool:
+    """Whether the path names an archived copy of text: a Parquet table of ``line_no, line``."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_lines(spark: SparkSession, path: str, files: Column | None = None) -> DataFrame:
     """Each ``line`` of a text file or folder, with the columns that :func:`number_lines` needs to place it.
 
-    A path that ends in ``.parquet`` is an archived copy of the text, which has its ``line_no`` already.
+    ``files`` is a condition on ``_metadata`` that chooses among text files. An archive has its ``line_no`` already.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_archive(path):
         return spark.read.schema(schemas.LINES).parquet(path)
-    return spark.read.text(path).selectExpr(
+    text = spark.read.text(path)
+    return (text if files is None else text.where(files)).selectExpr(
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _serial",
+        "1L AS _lines",
         "value AS line",
     )
 
@@ -37,10 +44,10 @@ def save_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     if "line_no" in lines.columns:
         return materialize(lines if wanted is None else lines.where(wanted)).withColumn("_wanted", F.lit(True))
     if wanted is None:
-        return materialize(lines).selectExpr("*", "true AS _wanted", "1L AS _lines")
-    values = lines.drop(*SPLIT, "_serial").columns
+        return materialize(lines).withColumn("_wanted", F.lit(True))
+    values = lines.drop(*SPLIT, "_serial", "_lines").columns
     grouped = lines.groupBy(*SPLIT, F.when(wanted, F.struct("_serial", *values)).alias("kept"))
-    counted = grouped.agg(F.expr("max(_serial) AS _serial"), F.expr("count(*) AS _lines"))
+    counted = grouped.agg(F.expr("max(_serial) AS _serial"), F.expr("sum(_lines) AS _lines"))
     kept = [f"kept.{name}" for name in values]
     return materialize(counted.selectExpr(*SPLIT, "_serial", *kept, "kept IS NOT NULL AS _wanted", "_lines"))
 

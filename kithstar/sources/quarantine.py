@@ -4,6 +4,7 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithstar.sources.tables import write_table
 
@@ -19,7 +20,19 @@ def set_aside(rows: DataFrame, quarantine: str, source: str) -> DataFrame:
     return write_table(rows, f"{quarantine}/source={source}/load={load}")
 
 
+def read_rejected_pieces(spark: SparkSession, quarantine: str) -> DataFrame:
+    """``source, load, line_no, reason, piece, line`` as set aside. Only a very long friend list has pieces above 0."""
+    saved = spark.read.schema("line_no BIGINT, reason STRING, piece BIGINT, line STRING, source STRING").parquet(quarantine)
+    load = "regexp_extract(_metadata.file_path, '/load=([^/]*)/[^/]*$') AS load"
+    return saved.selectExpr("source", load, "line_no", "reason", "coalesce(piece, 0) AS piece", "line")
+
+
 def read_rejected_lines(spark: SparkSession, quarantine: str) -> DataFrame:
-    """``source, line_no, reason, line`` for the text that a validation or a job set aside."""
-    lines = spark.read.schema("line_no BIGINT, reason STRING, line STRING, source STRING").parquet(quarantine)
-    return lines.select("source", "line_no", "reason", "line")
+    """``source, line_no, reason, line`` for the text that a validation or a job set aside, with every line whole."""
+    return join_pieces(read_rejected_pieces(spark, quarantine)).drop("load")
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Put ``line`` together again from its ``piece`` rows, for each value of the other columns."""
+    in_order = F.expr("concat_ws(',', sort_array(collect_list(struct(piece, line))).line) AS line")
+    return pieces.where("line IS NOT NULL").groupBy(pieces.drop("piece", "line").columns).agg(in_order)
