@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kithstar.operators.rows import explode_range
 from kithstar.operators.skew import HotKeys
 from kithstar.settings import SLICE_SIZE
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 # Work on sets is many times their size, so even a small table of them is worth a task per this many members.
 MIN_MEMBERS_PER_TASK = 20_000
@@ -24,6 +24,20 @@ def _slice_of(member: str, width: str) -> str:
     return f"pmod(xxhash64({member}), {width})"
 
 
+def _entries(rows: DataFrame, owner: str, member: str) -> DataFrame:
+    return rows.selectExpr(f"{owner} AS owner", f"{member} AS member").dropna()
+
+
+def set_sizes(rows: DataFrame, owner: str, member: str) -> Snapshot:
+    """``owner, entries``: each non-null owner's number of rows with a member, repeats included."""
+    return snapshot(
+        _entries(rows, owner, member).groupBy("owner").agg(F.expr("count(*) AS entries")),
+        total="coalesce(sum(entries), 0)",
+        largest="coalesce(max(entries), 0)",
+        long_sets=f"count_if(entries > {SLICE_SIZE.get(rows.sparkSession)})",
+    )
+
+
 @dataclass(frozen=True)
 class _Widths:
     """``owner, width`` for the ``count`` owners whose set has several slices."""
@@ -40,25 +54,25 @@ class _Widths:
 
 @dataclass(frozen=True)
 class SlicedSets:
-    """One set of members per owner, as ``slices`` of ``owner, slice, members`` that hold ``member_count`` in all."""
+    """One set of members per owner, as ``slices`` of ``owner, slice, members``.
+
+    They hold ``member_count`` members in all, and no set has more than ``size_bound``.
+    """
 
     slices: DataFrame
     hot_owners: HotKeys
     member_count: int
+    size_bound: int
     _widths: _Widths
 
     @classmethod
-    def of(cls, rows: DataFrame, owner: str, member: str) -> "SlicedSets":
-        """Gather and save the distinct non-null members of each non-null owner."""
-        spark = rows.sparkSession
-        slice_size = SLICE_SIZE.get(spark)
-        entries = rows.selectExpr(f"{owner} AS owner", f"{member} AS member").dropna()
-        sizes = snapshot(
-            entries.groupBy("owner").agg(F.expr("count(*) AS entries")),
-            total="coalesce(sum(entries), 0)",
-            largest="coalesce(max(entries), 0)",
-            long_sets=f"count_if(entries > {slice_size})",
-        )
+    def of(cls, rows: DataFrame, owner: str, member: str, sizes: Snapshot | None = None) -> "SlicedSets":
+        """Gather and save the distinct non-null members of each non-null owner.
+
+        ``sizes`` spares a pass if :func:`set_sizes` is known already, for these owners or for more.
+        """
+        slice_size, entries = SLICE_SIZE.get(rows.sparkSession), _entries(rows, owner, member)
+        sizes = sizes or set_sizes(rows, owner, member)
         long_sets = sizes.frame.where(f"entries > {slice_size}")
         width = f"shiftleft(1L, int(ceil(log2(entries / {slice_size})))) AS width"
         widths = _Widths(long_sets.selectExpr("owner", width), sizes.metrics["long_sets"])
@@ -69,7 +83,7 @@ class SlicedSets:
             .agg(F.expr("sort_array(collect_set(member)) AS members"))
         )
         saved = snapshot(_over_all_cores(slices, sizes.metrics["total"]), members="coalesce(sum(size(members)), 0)")
-        return cls(saved.frame, hot_owners, saved.metrics["members"], widths)
+        return cls(saved.frame, hot_owners, saved.metrics["members"], sizes.metrics["largest"], widths)
 
     def entries(self, owner: str, member: str) -> DataFrame:
         """One row per owner and member, under the given column names."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kithstar.functions.text import comma_list, friend_labels
 from kithstar.operators import activity, audits, friend_ages, links, mutual, profiles, ranking
+from kithstar.operators.closest_pairs import closest_pairs_with_ties
 from kithstar.operators.skew import HotKeys
 from kithstar.plans.inputs import stored_links, stored_profiles
 from kithstar.plans.parameters import AS_OF, PAIR_OF_INTEREST
@@ -102,6 +103,15 @@ FROM pair_requests JOIN labelled_pairs ON user_a = least(user1, user2) AND user_
 WHERE user1 IS NOT NULL AND user2 IS NOT NULL"""
 
 
+def closest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that fewer than ten others beat in shared friends, so that no tie is cut off."""
+    return closest_pairs_with_ties(stored_links(spark, data_dir))
+
+
+CLOSEST_PAIRS_SQL = f"""{WITH_FRIENDS}
+SELECT *, rank() OVER (ORDER BY mutual_count DESC) AS pair_rank FROM counts QUALIFY pair_rank <= 10"""
+
+
 def top_pairs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """In every state, the ten pairs of resident friends who share the most friends, with ties."""
     return mutual.top_pairs_by_state(stored_links(spark, data_dir), stored_profiles(spark, data_dir))
