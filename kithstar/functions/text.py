@@ -51,10 +51,15 @@ def join_fields(separator: str, *fields: Column | str) -> Column:
     return F.concat_ws(separator, *[F.coalesce(column.cast("string"), F.lit("")) for column in columns])
 
 
-def friend_labels(friends: str) -> Column:
-    """``[first:state,...]`` for an array of described friends, with the word ``null`` for one without a profile."""
+def label_list(friends: str) -> Column:
+    """``first:state,...`` for an array of described friends, with the word ``null`` for one without a profile."""
 
     def label(friend: Column) -> Column:
         return F.when(friend["has_profile"], join_fields(":", friend["first_name"], friend["state"])).otherwise("null")
 
-    return F.concat(F.lit("["), F.array_join(F.transform(friends, label), ","), F.lit("]"))
+    return F.array_join(F.transform(friends, label), ",")
+
+
+def friend_labels(friends: str) -> Column:
+    """:func:`label_list` in square brackets."""
+    return F.concat(F.lit("["), label_list(friends), F.lit("]"))

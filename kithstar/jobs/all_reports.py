@@ -15,7 +15,7 @@ from kithstar.operators import friend_ages, mutual, ratings
 from kithstar.operators.businesses import AREA, COLLEGES
 from kithstar.operators.reviews import category_reviewer_ratings
 from kithstar.sources import reports
-from kithstar.sources.delivery import TextLoader
+from kithstar.sources.delivery import Needed, TextLoader
 from kithstar.sources.folders import require_inputs, write_once
 from kithstar.sources.scratch import materialize, scratch_scope
 
@@ -134,18 +134,21 @@ class _Run:
 
     @cached_property
     def businesses(self) -> DataFrame:
-        return self.loader.businesses(self.arguments.businesses)
+        in_category = F.col("categories").contains(self.arguments.category)
+        in_area = F.col("full_address").contains(self.arguments.address_contains)
+        return self.loader.businesses(self.arguments.businesses, Needed(where=in_category | in_area))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return self.loader.reviews(self.arguments.reviews)
+        needed = Needed(["user_id", "business_id", "stars"], among=self.businesses.select("business_id"))
+        return self.loader.reviews(self.arguments.reviews, needed)
 
     @cached_property
     def pair_counts(self) -> DataFrame:
         return reports.read_pair_counts(self.loader.spark, self.finished("mutual_friend_counts"))
 
     def mutual_friend_lists(self, folder: str) -> None:
-        reports.write_pair_lists(mutual.mutual_friend_lists(self.links), folder)
+        reports.write_pair_lists(mutual.paged_mutual_friends(self.links), folder)
 
     def mutual_friend_counts(self, folder: str) -> None:
         reports.write_pair_counts(mutual.mutual_friend_counts(self.links), folder)
@@ -173,7 +176,7 @@ class _Run:
         reports.write_user_addresses(top, folder)
 
     def category_reviewer_ratings(self, folder: str) -> None:
-        reviewers = self.loader.reviewers(self.arguments.reviewers)
+        reviewers = self.loader.reviewers(self.arguments.reviewers, Needed(among=self.reviews.select("user_id")))
         rows = category_reviewer_ratings(self.businesses, self.reviews, reviewers, self.arguments.category)
         reports.write_reviewer_ratings(rows, folder)
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.operators import friend_ages, mutual
+from kithstar.operators.closest_pairs import closest_pairs
+from kithstar.operators.links import pair_members
 from kithstar.operators.mutual import OneSided
 from kithstar.operators.profiles import ADDRESS, MissingProfile
 from kithstar.sources import reports
@@ -27,7 +29,7 @@ def mutual_friend_lists(spark: SparkSession, adjacency: str, output: str, *, str
     """List the friends that each pair of direct friends shares."""
     require_new(spark, output)
     links = TextLoader.beside(spark, output, strict).links(adjacency)
-    reports.write_pair_lists(mutual.mutual_friend_lists(links), output)
+    reports.write_pair_lists(mutual.paged_mutual_friends(links), output)
     return reports.read_pair_lists(spark, output)
 
 
@@ -68,9 +70,9 @@ def pair_mutual_friend_states(
     links = loader.links(adjacency, Needed(where=F.col("user_id").isin(int(user1), int(user2))))
     friends = links.selectExpr("friend_id AS user_id")
     users = loader.profiles(profiles, Needed(["user_id", "first_name", "state"], among=friends))
-    pair = materialize(mutual.pair_mutual_friend_states(links, users, user1, user2))
-    reports.write_pair_labels(pair, output)
-    return pair
+    shared = mutual.pair_mutual_friend_states(links, users, user1, user2)
+    reports.write_pair_labels(shared, output)
+    return shared.whole("mutual_friends")
 
 
 def top_pairs_with_profiles(
@@ -88,9 +90,10 @@ def top_pairs_with_profiles(
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
     loader = TextLoader.beside(spark, output, strict)
-    users = loader.profiles(profiles, Needed(["user_id", "first_name", "city", "birth_date"]))
-    counts = mutual.mutual_friend_counts(loader.links(adjacency), one_sided)
-    top = materialize(mutual.top_pairs_with_profiles(counts, users, k, as_of)).orderBy("position")
+    closest = closest_pairs(loader.links(adjacency), k, one_sided)
+    members = pair_members(closest).select("user_id")
+    users = loader.profiles(profiles, Needed(["user_id", "first_name", "city", "birth_date"], among=members))
+    top = materialize(mutual.describe_top_pairs(closest, users, as_of)).orderBy("position")
     reports.write_pair_profiles(top, output)
     return top
 

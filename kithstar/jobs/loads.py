@@ -1,18 +1,24 @@
 """Moving data between delivered text and typed Parquet tables. No job here touches an output folder that exists."""
 
 import logging
+from collections import Counter
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.operators.links import to_adjacency
+from kithstar.operators.bloom import screened_semi_join
+from kithstar.operators.businesses import COLLEGES, filter_category
+from kithstar.operators.links import paged_adjacency, to_adjacency
+from kithstar.operators.mutual import mutual_friend_states
+from kithstar.operators.profiles import current_profiles
 from kithstar.operators.reviews import review_details
 from kithstar.sources import layouts, reports
-from kithstar.sources.delivery import TextLoader
-from kithstar.sources.folders import require_inputs, require_new
-from kithstar.sources.lines import number_lines, read_lines, save_lines
-from kithstar.sources.tables import write_table
+from kithstar.sources.delivery import Needed, ScannedText, TextLoader
+from kithstar.sources.folders import mark_finished, require_inputs, require_new
+from kithstar.sources.list_lines import write_list_lines
+from kithstar.sources.quarantine import read_rejected_pieces
+from kithstar.sources.tables import read_tables, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,9 +28,14 @@ def _new_loader(spark: SparkSession, output: str, strict: bool) -> TextLoader:
     return TextLoader.beside(spark, output, strict)
 
 
-def load_adjacency(spark: SparkSession, adjacency: str, output: str, *, strict: bool = False) -> DataFrame:
-    """Load friend-list text into a table with one ascending list of distinct ids per user."""
-    return write_table(to_adjacency(_new_loader(spark, output, strict).links(adjacency)), output)
+def load_adjacency(
+    spark: SparkSession, adjacency: str, output: str, *, strict: bool = False, split_long_lists: bool = False
+) -> DataFrame:
+    """Load friend-list text into a table with one ascending list of distinct ids per user.
+
+    ``split_long_lists`` gives a hub several short rows, so that their list is at no point a single value.
+    """
+    return write_table(to_adjacency(_new_loader(spark, output, strict).links(adjacency), split_long_lists), output)
 
 
 def load_profiles(spark: SparkSession, profiles: str, output: str, *, strict: bool = False) -> DataFrame:
@@ -54,17 +65,14 @@ def validate_delivery(
     paths = (adjacency, profiles, businesses, reviews, reviewers)
     require_inputs(spark, *paths)
     require_new(spark, quarantine)
-    good_and_rejected = [F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS rejected")]
-    totals, checked = [], []
-    for layout, path in zip(layouts.DELIVERY, paths, strict=True):
-        tally = Observation()
-        judged = layout.parse(read_lines(spark, path)).drop(*layout.columns)
-        rejects = save_lines(judged.observe(tally, *good_and_rejected), F.isnotnull("reason"))
-        # Spark plans an empty input away, and its observation with it.
-        counts = (0, 0) if judged.isEmpty() else (tally.get["good"], tally.get["rejected"])
-        totals.append((layout.source, *counts))
-        checked.append(number_lines(rejects).select(F.lit(layout.source).alias("source"), "line_no", "reason", "line"))
-    reduce(DataFrame.union, checked).write.partitionBy("source").parquet(quarantine)
+    scans = {
+        layout.source: ScannedText(spark, path, layout, Needed(layout.columns[:1], where=F.lit(False)))
+        for layout, path in zip(layouts.DELIVERY, paths, strict=True)
+    }
+    rejects = [scan.rejects().withColumn("source", F.lit(source)) for source, scan in scans.items()]
+    reduce(DataFrame.union, rejects).write.partitionBy("source").parquet(quarantine)
+    bad = Counter(dict(read_rejected_pieces(spark, quarantine).where("piece = 0").groupBy("source").count().collect()))
+    totals = [(source, scan.line_count() - bad[source], bad[source]) for source, scan in scans.items()]
     for source, good, rejected in totals:
         logger.info("%s: %d good and %d rejected lines", source, good, rejected)
     return spark.createDataFrame(totals, "source STRING, good_lines BIGINT, rejected_lines BIGINT")
@@ -73,7 +81,32 @@ def validate_delivery(
 def export_adjacency(spark: SparkSession, friend_links: str, output: str, *, split_long_lists: bool = False) -> None:
     """Write stored links as friend-list text; ``split_long_lists`` gives a hub several short lines instead of one."""
     require_new(spark, output)
-    reports.write_adjacency(to_adjacency(spark.read.parquet(friend_links), split_long_lists), output)
+    links = spark.read.parquet(friend_links)
+    if split_long_lists:
+        reports.write_adjacency(to_adjacency(links, split_long_lists), output)
+    else:
+        write_list_lines(paged_adjacency(links), output)
+
+
+def export_shared_friends(spark: SparkSession, friend_links: str, profiles: str, output: str) -> None:
+    """Write, for every pair of the stored links, the first name and state of each friend that it shares."""
+    require_new(spark, output)
+    users = current_profiles(spark.read.parquet(profiles))
+    reports.write_pair_labels(mutual_friend_states(spark.read.parquet(friend_links), users), output)
+
+
+def extract_category(spark: SparkSession, stored: str, output: str, *, category: str = COLLEGES) -> None:
+    """Copy a category's business rows, their reviews and the authors of those into a data folder of their own.
+
+    The review queries run on the extract as on the stored tables. Each table is scanned once, and the reviews and
+    reviewers outside the category are dropped in that scan.
+    """
+    require_new(spark, output)
+    businesses, reviews, reviewers = read_tables(spark, stored, "businesses", "reviews", "reviewers")
+    listed = write_table(filter_category(businesses, category), table_path(output, "businesses"))
+    written = write_table(screened_semi_join(reviews, listed.select("business_id")), table_path(output, "reviews"))
+    write_table(screened_semi_join(reviewers, written.select("user_id")), table_path(output, "reviewers"))
+    mark_finished(spark, output)
 
 
 def publish_review_details(

@@ -7,6 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.operators.paged_lists import PagedLists, merge_pieces
 from kithstar.operators.sliced_sets import SlicedSets
 
 PAIR = ["user_a", "user_b"]
@@ -45,18 +46,29 @@ def friend_lists(links: DataFrame) -> SlicedSets:
     return SlicedSets.of(links, *LINK)
 
 
+def _friendless(links: DataFrame) -> DataFrame:
+    return links.where("friend_id IS NULL").selectExpr("user_id", "CAST(array() AS ARRAY<BIGINT>) AS items").distinct()
+
+
 def to_adjacency(links: DataFrame, split_long_lists: bool = False) -> DataFrame:
     """``user_id, friends`` with distinct, ascending ids, empty for a user without friends.
 
     A list is de-duplicated in parallel slices, and only the finished slices meet in its one output row. Where that
     row would be too large, ``split_long_lists`` keeps the slices as rows of their own; all readers merge them again.
     """
-    friendless = links.where("friend_id IS NULL").selectExpr("user_id", "CAST(array() AS ARRAY<BIGINT>) AS friends")
-    slices = friend_lists(links).slices.selectExpr("owner AS user_id", "members AS friends")
+    slices = friend_lists(links).slices.selectExpr("owner AS user_id", "members AS items")
     if split_long_lists:
-        return slices.unionByName(friendless.distinct().join(slices.select("user_id").distinct(), "user_id", "anti"))
-    pieces = slices.unionByName(friendless.distinct())
-    return pieces.groupBy("user_id").agg(F.expr("sort_array(flatten(collect_list(friends))) AS friends"))
+        lists = slices.unionByName(_friendless(links).join(slices.select("user_id").distinct(), "user_id", "anti"))
+    else:
+        lists = merge_pieces(slices.unionByName(_friendless(links)))
+    return lists.withColumnRenamed("items", "friends")
+
+
+def paged_adjacency(links: DataFrame) -> PagedLists:
+    """The lists of :func:`to_adjacency` by ``user_id``, with those of hubs in sorted pages."""
+    lists = friend_lists(links)
+    slices = lists.slices.selectExpr("owner AS user_id", "members AS items")
+    return PagedLists.of(slices.unionByName(_friendless(links)), lists.size_bound)
 
 
 def friend_pairs(links: DataFrame) -> DataFrame:

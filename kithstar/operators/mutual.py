@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.links import LINK, PAIR, as_pair, filter_pair, friend_lists, pair_members, requested_pairs
+from kithstar.operators.paged_lists import PagedLists, merge_pieces
 from kithstar.operators.profiles import home_states, join_both_members, join_friend_states, join_pair_profiles
 from kithstar.operators.ranking import position_within, ranked_rows
 from kithstar.operators.skew import HotKeys
@@ -80,10 +81,9 @@ def pair_friend_lists(links: DataFrame) -> PairLists:
     return PairLists(referring.fillna(0, ["size_a", "size_b"]), pages)
 
 
-def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:
-    """``user_a, user_b, mutual_friends`` for every pair, with the ids ascending."""
+def _shared_pieces(lists: SlicedSets, pairs: DataFrame, one_sided: OneSided) -> DataFrame:
+    """``user_a, user_b, items``: what each pair shares, in one or more disjoint pieces."""
     check_one_sided(one_sided)
-    lists, pairs = _lists_and_pairs(links)
     others = pairs.where("NOT two_sided")
     if one_sided == "own_list":
         own_lists = lists.slices.selectExpr("owner AS lister", "members AS shared")
@@ -91,7 +91,18 @@ def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> Data
     else:
         others = others.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS shared")
     pieces = lists.shared(pairs.where("two_sided").select(PAIR), *PAIR).unionByName(others.select(*PAIR, "shared"))
-    return pieces.groupBy(PAIR).agg(F.expr("sort_array(flatten(collect_list(shared))) AS mutual_friends"))
+    return pieces.withColumnRenamed("shared", "items")
+
+
+def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:
+    """``user_a, user_b, mutual_friends`` for every pair, with the ids ascending in one array."""
+    return merge_pieces(_shared_pieces(*_lists_and_pairs(links), one_sided)).withColumnRenamed("items", "mutual_friends")
+
+
+def paged_mutual_friends(links: DataFrame, one_sided: OneSided = "empty") -> PagedLists:
+    """The lists of :func:`mutual_friend_lists`, with what two hubs share in sorted pages."""
+    lists, pairs = _lists_and_pairs(links)
+    return PagedLists.of(_shared_pieces(lists, pairs, one_sided), lists.size_bound)
 
 
 def mutual_friend_counts(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:
@@ -109,7 +120,11 @@ def top_pairs_with_profiles(
     counts: DataFrame, profiles: DataFrame, k: int = 10, as_of: date | None = None
 ) -> DataFrame:
     """The top ``k`` pairs with both members' first name, city and age, in rank order."""
-    top = materialize(top_pairs(counts, k))
+    return describe_top_pairs(materialize(top_pairs(counts, k)), profiles, as_of)
+
+
+def describe_top_pairs(top: DataFrame, profiles: DataFrame, as_of: date | None = None) -> DataFrame:
+    """A few saved pairs in the order of their ``position``, with both members' first name, city and age."""
     members = profiles.join(pair_members(top), "user_id", "semi")
     return join_pair_profiles(top, members, as_of, HotKeys()).orderBy("position")
 
@@ -134,22 +149,28 @@ def top_pairs_by_state(links: DataFrame, profiles: DataFrame, k: int = 10) -> Da
     return ranked.select("state", *PAIR, "mutual_count", "pair_rank")
 
 
-def _describe_friends(pairs: DataFrame, shared: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
-    """Give each pair ``mutual_friends``, the described ``friend_id`` rows that ``shared`` holds for it."""
+def _described_pieces(pairs: DataFrame, shared: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
+    """``user_a, user_b, items``: an empty piece for each pair, and one for each ``friend_id`` that ``shared`` gives it."""
     friend = "struct(friend_id AS user_id, first_name, state, has_profile)"
-    described = (
-        join_friend_states(shared, profiles, hot)
-        .groupBy(PAIR)
-        .agg(F.expr(f"sort_array(collect_list({friend})) AS mutual_friends"))
-    )
-    return pairs.join(described, PAIR, "left").selectExpr(*PAIR, "coalesce(mutual_friends, array()) AS mutual_friends")
+    described = join_friend_states(shared, profiles, hot).selectExpr(*PAIR, f"array({friend}) AS items")
+    return described.union(pairs.selectExpr(*PAIR, "array()"))
 
 
-def pair_mutual_friend_states(links: DataFrame, profiles: DataFrame, user1: int, user2: int) -> DataFrame:
-    """The friends that two users share, as an array of ``user_id, first_name, state, has_profile`` ascending by id.
+def _describe_shared(pairs: DataFrame, lists: SlicedSets, profiles: DataFrame) -> DataFrame:
+    """:func:`_described_pieces` for saved pairs from :func:`classify_pairs`."""
+    pieces = lists.shared(pairs.where("two_sided").select(PAIR), *PAIR)
+    shared = snapshot(pieces.selectExpr(*PAIR, "explode(shared) AS friend_id"))
+    return _described_pieces(pairs, shared.frame, profiles, HotKeys.of(shared.frame, "friend_id", row_count=shared.rows))
 
-    There is one row if either user lists the other, else none. The order of the two users does not matter.
-    """
+
+def mutual_friend_states(links: DataFrame, profiles: DataFrame) -> PagedLists:
+    """For every pair, the friends that it shares as ``user_id, first_name, state, has_profile``, ascending by id."""
+    lists, pairs = _lists_and_pairs(links)
+    return PagedLists.of(_describe_shared(materialize(pairs), lists, profiles), lists.size_bound)
+
+
+def pair_mutual_friend_states(links: DataFrame, profiles: DataFrame, user1: int, user2: int) -> PagedLists:
+    """:func:`mutual_friend_states` for two users, in either order. There is a list only if one lists the other."""
     user_a, user_b = sorted((int(user1), int(user2)))
     pair = classify_pairs(filter_pair(links, user_a, user_b))
     on_both_lists = (
@@ -159,17 +180,17 @@ def pair_mutual_friend_states(links: DataFrame, profiles: DataFrame, user1: int,
     )
     # Two users make at most one pair.
     shared = on_both_lists.join(F.broadcast(pair.where("two_sided")), PAIR, "semi")
-    return _describe_friends(pair, shared, profiles, HotKeys())
+    return PagedLists.of(_described_pieces(pair, shared, profiles, HotKeys()))
 
 
 def requested_pair_friends(requests: DataFrame, links: DataFrame, profiles: DataFrame) -> DataFrame:
-    """:func:`pair_mutual_friend_states` for a table of ``request_id, user1, user2``; each pair is worked out once."""
+    """For each ``request_id, user1, user2``, the list of :func:`mutual_friend_states` as the array ``mutual_friends``.
+
+    Each pair is worked out once.
+    """
     asked = requested_pairs(requests)
-    pairs = snapshot(classify_pairs(links).join(asked.select(PAIR).distinct(), PAIR, "semi"))
-    confirmed = pairs.frame.where("two_sided").select(PAIR)
-    members = pair_members(confirmed).select("user_id").distinct()
+    pairs = materialize(classify_pairs(links).join(asked.select(PAIR).distinct(), PAIR, "semi"))
+    members = pair_members(pairs.where("two_sided")).select("user_id").distinct()
     lists = friend_lists(HotKeys.of(links, "user_id").join(links, members, "user_id", "semi"))
-    shared = snapshot(lists.shared(confirmed, *PAIR).selectExpr(*PAIR, "explode(shared) AS friend_id"))
-    popular = HotKeys.of(shared.frame, "friend_id", row_count=shared.rows)
-    answers = _describe_friends(pairs.frame, shared.frame, profiles, popular)
-    return HotKeys.of(asked, *PAIR).join(asked, answers, PAIR).select("request_id", *PAIR, "mutual_friends")
+    answers = merge_pieces(_describe_shared(pairs, lists, profiles))
+    return HotKeys.of(asked, *PAIR).join(asked, answers, PAIR).selectExpr("request_id", *PAIR, "items AS mutual_friends")

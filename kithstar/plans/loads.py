@@ -1,5 +1,7 @@
 """Loading, validating and exporting text."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,33 @@ SELECT user_id, concat(user_id, chr(9), string_agg(friend_id, ',' ORDER BY frien
 FROM (SELECT DISTINCT * FROM friend_links) GROUP BY user_id"""
 
 
+def export_shared_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of the stored graph with the names and states of its shared friends, written as one line each."""
+    output = new_folder(spark, "labels")
+    loads.export_shared_friends(spark, table_path(data_dir, "friend_links"), table_path(data_dir, "profiles"), output)
+    return spark.read.text(output).toDF("line")
+
+
+EXPORT_SHARED_FRIENDS_SQL = f"""{WITH_FRIENDS}
+SELECT concat(user_a, ',', user_b, chr(9), mutual_friends) AS line FROM labelled_pairs"""
+
+
+def extract_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the colleges' extract of the three review tables, with the table that it is in."""
+    output, names = new_folder(spark, "extract"), ("businesses", "reviews", "reviewers")
+    loads.extract_category(spark, data_dir, output)
+    tables = [read_table(spark, output, name).select(F.lit(name).alias("source"), "*") for name in names]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+EXTRACT_CATEGORY_SQL = """
+WITH listed AS (FROM businesses WHERE contains(categories, 'Colleges & Universities')),
+written AS (FROM reviews SEMI JOIN listed USING (business_id))
+SELECT 'businesses' AS source, * FROM listed
+UNION ALL BY NAME SELECT 'reviews' AS source, * FROM written
+UNION ALL BY NAME SELECT 'reviewers' AS source, * FROM reviewers SEMI JOIN written USING (user_id)"""
+
+
 def write_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of the stored graph and whether both members list it, written as ``a,b<TAB>true`` lines."""
     output, pairs = new_folder(spark, "pairs"), friend_pairs(read_table(spark, data_dir, "friend_links"))

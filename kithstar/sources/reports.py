@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.functions.text import comma_list, friend_labels, join_fields, parse_integer, parse_integer_list
+from kithstar.functions.text import comma_list, join_fields, label_list, parse_integer, parse_integer_list
+from kithstar.operators.paged_lists import PagedLists
 from kithstar.sources.folders import is_finished
 from kithstar.sources.lines import read_key_values, write_delimited, write_key_values
+from kithstar.sources.list_lines import write_list_lines
 
 
 def _pair_key() -> Column:
@@ -31,9 +33,9 @@ def write_adjacency(adjacency: DataFrame, folder: str) -> None:
     write_key_values(adjacency, "user_id", comma_list("friends"), folder)
 
 
-def write_pair_lists(lists: DataFrame, folder: str) -> None:
+def write_pair_lists(lists: PagedLists, folder: str) -> None:
     """``a,b<TAB>id,id,...``"""
-    write_key_values(lists, _pair_key(), comma_list("mutual_friends"), folder)
+    write_list_lines(lists, folder)
 
 
 def read_pair_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +54,9 @@ def read_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _read_stage(spark, folder, **_pair_from_key(), mutual_count=parse_integer(F.col("value")))
 
 
-def write_pair_labels(pairs: DataFrame, folder: str) -> None:
+def write_pair_labels(lists: PagedLists, folder: str) -> None:
     """``a,b<TAB>[first:state,...]``"""
-    write_key_values(pairs, _pair_key(), friend_labels("mutual_friends"), folder)
+    write_list_lines(lists, folder, label_list, ("[", "]"))
 
 
 def write_pair_profiles(pairs: DataFrame, folder: str) -> None:

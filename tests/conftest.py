@@ -19,7 +19,13 @@ BACKGROUND_THREADS = 6
 BACKGROUND_TIMEOUT_SECONDS = 1_200
 
 # Limits so low that small tables take every path meant for hot keys, hubs and long lists.
-TIGHT_LIMITS = {settings.HOT_KEY_ROWS: 20, settings.SLICE_SIZE: 4, settings.HUB_SIZE: 12, settings.BROADCAST_ROWS: 1}
+TIGHT_LIMITS = {
+    settings.HOT_KEY_ROWS: 20,
+    settings.SLICE_SIZE: 4,
+    settings.HUB_SIZE: 12,
+    settings.BROADCAST_ROWS: 1,
+    settings.PAGE_ITEMS: 5,
+}
 
 SAMPLES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
 

@@ -43,5 +43,5 @@ def test_one_pair_is_described_only_if_linked(spark, users, expected):
     links = links_of(spark, {2: [10, 3, 4, 5, 11], 10: [11, 5, 4, 3, 2], 7: [2, 3, 7]})
     people = [(3, "Al", "Ohio"), (5, "Al", "Ohio"), (11, None, None)]
     profiles = spark.createDataFrame(people, "user_id BIGINT, first_name STRING, state STRING")
-    pair = mutual.pair_mutual_friend_states(links, profiles, *users)
+    pair = mutual.pair_mutual_friend_states(links, profiles, *users).whole("mutual_friends")
     assert rows(pair.withColumn("mutual_friends", friend_labels("mutual_friends"))) == expected
