@@ -12,11 +12,12 @@ from kithstar.sources.scratch import materialize
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
 STARS_IN_RANGE = f"stars BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS}"
+FINITE_STARS = "stars > double('-inf') AND stars < double('inf')"
 
 
 def rated_reviews(reviews: DataFrame) -> DataFrame:
     """The rows with a business and finite stars, whatever their range."""
-    return reviews.where("business_id IS NOT NULL AND stars > double('-inf') AND stars < double('inf')")
+    return reviews.where(f"business_id IS NOT NULL AND {FINITE_STARS}")
 
 
 def valid_reviews(reviews: DataFrame, *required: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithstar.jobs import merges, upkeep
+from kithstar.jobs import merges, moderation, upkeep
 from kithstar.operators import history
 from kithstar.operators.links import link_differences
 from kithstar.plans.inputs import stored_links
@@ -105,6 +105,26 @@ UNION ALL {_replacement_sql("businesses", "businesses", "delivered_businesses")}
 UNION ALL {_replacement_sql("reviewers", "reviewers", "delivered_reviewers")}"""
 
 
+def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each business's reviews and rating change when those that moderators found fake are taken out."""
+    inputs = [table_path(data_dir, name) for name in ("reviews", "review_verdicts")]
+    return moderation.apply_review_verdicts(spark, *inputs, new_folder(spark, "moderation"))
+
+
+APPLY_REVIEW_VERDICTS_SQL = """
+WITH latest AS (
+    FROM reviews QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY reviewed_at DESC, stars DESC, user_id DESC, business_id DESC) = 1),
+rulings AS (
+    SELECT review_id, arg_max(is_fake, verdict_id) AS removed, bool_or(is_fake) AS accused
+    FROM review_verdicts WHERE is_fake IS NOT NULL GROUP BY ALL)
+SELECT business_id, count(*) FILTER (removed IS NOT TRUE) AS published_count, count(*) FILTER (removed) AS removed_count,
+       count(*) FILTER (accused AND NOT removed) AS restored_count,
+       avg(stars) FILTER (isfinite(stars)) AS avg_stars_before,
+       avg(stars) FILTER (isfinite(stars) AND removed IS NOT TRUE) AS avg_stars_after
+FROM latest LEFT JOIN rulings USING (review_id) WHERE business_id IS NOT NULL GROUP BY ALL"""
+
+
 def repair_friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored links made symmetric, with duplicate accounts merged and unprofiled ones left out."""
     stored, profiles = table_path(data_dir, "friend_links"), table_path(data_dir, "profiles")

@@ -14,6 +14,7 @@ PAIR_REQUESTS = "request_id BIGINT, user1 BIGINT, user2 BIGINT"
 BUSINESSES = "business_id STRING, full_address STRING, categories STRING"
 REVIEWS = "review_id STRING, user_id STRING, business_id STRING, stars DOUBLE, reviewed_at TIMESTAMP"
 REVIEWERS = "user_id STRING, name STRING"
+REVIEW_VERDICTS = "verdict_id BIGINT, review_id STRING, is_fake BOOLEAN, decided_at TIMESTAMP"
 
 TABLES = {
     "adjacency_lines": LINES,
@@ -28,4 +29,5 @@ TABLES = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
     "reviewers": REVIEWERS,
+    "review_verdicts": REVIEW_VERDICTS,
 }

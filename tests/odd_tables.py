@@ -15,6 +15,7 @@ ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "STRING": pa.string(),
     "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
     "DATE": pa.date32(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
@@ -56,6 +57,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "business_lines": _numbered(chance, _colon_lines(_businesses(chance))),
         "review_lines": _numbered(chance, _review_lines(chance, reviews)),
         "reviewer_lines": _numbered(chance, _colon_lines(_reviewers(chance))),
+        "review_verdicts": _verdicts(chance),
     }
 
 
@@ -165,6 +167,12 @@ def _reviews(chance: random.Random) -> list[tuple]:
     return [*reviews, *chance.sample(reviews, 20), *[("r7", "u7", "b0", 4.0, START)] * 200]
 
 
+def _verdicts(chance: random.Random) -> list[tuple]:
+    judged = [*(f"r{chance.randrange(480)}" for _ in range(400)), *["r7"] * 40, *["R7"] * 30]
+    ids = chance.sample(range(-500, 500), len(judged))
+    return [(key, review, chance.choice([True, True, False, None]), START) for key, review in zip(ids, judged, strict=True)]
+
+
 def _numbered(chance: random.Random, lines: list[str]) -> list[tuple]:
     return list(zip(chance.sample(range(10 * len(lines)), len(lines)), lines, strict=True))
 
