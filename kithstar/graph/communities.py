@@ -53,7 +53,17 @@ def modularity_communities(network: Network, seed: int = 0, tolerance: float = 0
     may move again, which repairs what simultaneous moves got wrong early on. Sweeps and levels go on until they
     converge, which is when they cannot raise modularity by more than ``tolerance``.
     """
-    users = level = _Level.of_users(network)
+    users = _Level.of_users(network)
+    start = users.nodes.join(flatten_levels(_climb(users, seed, tolerance)), "node")
+    return _connected_parts(network, users.improve(start, tolerance, seed).frame.selectExpr("node AS user_id", "group"))
+
+
+def community_levels(network: Network, seed: int = 0, tolerance: float = 0.002) -> list[Snapshot]:
+    """Nested communities as tables of ``node, group``. The first one's nodes are users, the next one's its groups."""
+    return _climb(_Level.of_users(network), seed, tolerance)
+
+
+def _climb(level: "_Level", seed: int, tolerance: float) -> list[Snapshot]:
     groupings: list[Snapshot] = []
     while True:
         groups = level.improve(level.nodes.selectExpr("*", "node AS group"), tolerance, seed + len(groupings))
@@ -62,10 +72,8 @@ def modularity_communities(network: Network, seed: int = 0, tolerance: float = 0
         if gain > 0 or not groupings:
             groupings.append(groups)
         if gain <= tolerance:
-            break
+            return groupings
         level = merged
-    refined = users.improve(users.nodes.join(flatten_levels(groupings), "node"), tolerance, seed)
-    return _connected_parts(network, refined.frame.selectExpr("node AS user_id", "group"))
 
 
 class _Level:

@@ -1,4 +1,4 @@
-"""Jobs that keep the stored data as a whole in order: loading a full delivery, repairing the graph, and its history."""
+"""Jobs that keep the stored data as a whole in order: loading a full delivery, repairing and sharding the graph."""
 
 from functools import reduce
 
@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from kithstar import schemas
 from kithstar.graph.neighbourhoods import duplicate_accounts
+from kithstar.graph.network import Network
+from kithstar.graph.sharding import assign_shards, sharded_links
 from kithstar.operators.changes import current_reviews, upsert_outcomes
 from kithstar.operators.history import link_history
-from kithstar.operators.links import LINK, distinct_links
+from kithstar.operators.links import LINK, all_users, distinct_links
 from kithstar.operators.profiles import current_profiles
 from kithstar.operators.rows import latest_rows
 from kithstar.operators.skew import HotKeys
 from kithstar.sources import layouts
 from kithstar.sources.delivery import TextLoader
-from kithstar.sources.folders import finished_children, mark_finished, require_inputs, require_new, write_once
+from kithstar.sources.folders import exists, finished_children, mark_finished, require_inputs, require_new, write_once
 from kithstar.sources.scratch import materialize
 from kithstar.sources.tables import read_table, table_path, write_table
 
@@ -137,3 +139,26 @@ def build_link_history(spark: SparkSession, friend_links: str, events: str, outp
     require_new(spark, output)
     stored = spark.read.schema(schemas.FRIEND_LINKS).parquet(friend_links)
     return write_table(link_history(stored, spark.read.schema(schemas.FRIEND_EVENTS).parquet(events)), output)
+
+
+def shard_friend_graph(spark: SparkSession, friend_links: str, output: str, *, shards: int = 16) -> DataFrame:
+    """Split the friend lists into evenly loaded shards that keep friends together.
+
+    ``output`` gets ``lists``, with a folder ``shard=N`` of links for each shard, and ``users``, which is returned:
+    everybody's shard, their number of friends, and how many of those are in the same shard.
+    """
+    require_new(spark, output)
+    stored = spark.read.schema(schemas.FRIEND_LINKS).parquet(friend_links)
+    network = Network.of(stored)
+    links = sharded_links(network, assign_shards(network, all_users(stored), shards))
+    links.write.partitionBy("shard").parquet(f"{output}/lists")
+    counts = [F.expr("count(friend_id) AS friend_count"), F.expr("count_if(friend_shard = shard) AS local_friend_count")]
+    written = spark.read.schema(links.schema).parquet(f"{output}/lists")
+    return write_table(written.groupBy("user_id", "shard").agg(*counts), f"{output}/users")
+
+
+def read_shard(spark: SparkSession, output: str, shard: int) -> DataFrame:
+    """``user_id, friend_id, friend_shard``: the whole lists of one shard's users, without touching another shard."""
+    folder, schema = f"{output}/lists/shard={shard}", f"{schemas.FRIEND_LINKS}, friend_shard INT"
+    require_inputs(spark, f"{output}/lists")
+    return spark.read.schema(schema).parquet(*[folder] * exists(spark, folder))

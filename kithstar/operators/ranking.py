@@ -45,18 +45,24 @@ def position_within(rows: DataFrame, group: Sequence[str], order: Order, name: s
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str, hot: HotKeys) -> DataFrame:
     """Add the sum of ``value`` up to and including each row of its group. ``hot`` groups are summed by many tasks."""
-
-    def so_far(*keys: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*keys).orderBy(*order))
-
     if not hot:
-        return rows.withColumn(name, so_far(*group))
+        return rows.withColumn(name, _so_far(group, order, value))
     ordinary, large = hot.split(rows, group)
-    ranges = materialize(large.orderBy(*group, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_sum")
+    summed = ordinary.withColumn(name, _so_far(group, order, value))
+    return summed.select(*rows.columns, name).union(total_by_ranges(large, group, order, value, name))
+
+
+def total_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """:func:`running_total` for a few large groups, or without any: sort into ranges, and carry each one's sum on."""
+    ranges = materialize(rows.orderBy(*group, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = _so_far(group, ["_range"], "_sum") - F.col("_sum")
     carries = ranges.groupBy(*group, "_range").agg(F.sum(value).alias("_sum")).withColumn("_earlier", earlier)
-    summed = ranges.join(carries, [*group, "_range"]).select(*rows.columns, F.col("_earlier") + so_far(*group, "_range"))
-    return ordinary.withColumn(name, so_far(*group)).select(*rows.columns, name).union(summed)
+    total = F.col("_earlier") + _so_far([*group, "_range"], order, value)
+    return ranges.join(carries, [*group, "_range"]).select(*rows.columns, total.alias(name))
+
+
+def _so_far(group: Sequence[str], order: Order, value: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*group).orderBy(*order))
 
 
 def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

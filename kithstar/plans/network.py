@@ -14,11 +14,13 @@ from kithstar.graph import (
     neighbourhoods,
     pagerank,
 )
+from kithstar.jobs import upkeep
 from kithstar.operators.links import all_users
 from kithstar.plans.inputs import stored_links, stored_network, stored_profiles
 from kithstar.plans.parameters import AS_OF
 from kithstar.plans.shared_sql import WITH_NETWORK
-from kithstar.sources.tables import read_table
+from kithstar.sources.scratch import new_folder
+from kithstar.sources.tables import read_table, table_path
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +202,11 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.modularity_communities(stored_network(spark, data_dir))
 
 
+def shard_friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's place among sixteen evenly loaded shards that keep friends together."""
+    return upkeep.shard_friend_graph(spark, table_path(data_dir, "friend_links"), new_folder(spark, "shards"))
+
+
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of triangles, and how often two friends of one user are friends themselves."""
     return estimates.estimate_triangles(stored_network(spark, data_dir))
