@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from kithstar.jobs import all_reports, friend_reports, loads, merges, review_reports, upkeep
+from kithstar.jobs import all_reports, friend_reports, loads, merges, moderation, review_reports, upkeep
 from kithstar.session import build_session
 from kithstar.sources.scratch import scratch_scope
 
@@ -33,6 +33,8 @@ JOBS: tuple[Callable[..., object], ...] = (
     loads.load_reviews,
     loads.load_reviewers,
     loads.export_adjacency,
+    loads.export_shared_friends,
+    loads.extract_category,
     loads.publish_review_details,
     merges.upsert_profiles,
     merges.upsert_reviews,
@@ -41,6 +43,8 @@ JOBS: tuple[Callable[..., object], ...] = (
     upkeep.apply_delivery,
     upkeep.repair_friend_graph,
     upkeep.build_link_history,
+    upkeep.shard_friend_graph,
+    moderation.apply_review_verdicts,
 )
 
 
