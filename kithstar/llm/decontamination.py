@@ -1,24 +1,30 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
-Documents and items are cut into half-overlapping passages and projected into the corpus's latent space. A document
-passage whose cosine with an item passage is high is a candidate. The words around it are then compared with the whole
-item: by their longest common subsequence, by the item's rare words, and by whether they hold the item's answer.
+Items, and windows of a document that are as long as an item, are projected into the corpus's latent space. A window
+whose cosine with the item is high is a candidate. The words around it are then compared with the whole item: by their
+longest common subsequence, by the item's rare words, and by whether they hold the item's answer.
+
+Most pairs of a window and an item could not pass that comparison whatever their cosine. An inverted index of the items'
+rare words rules those out unseen, so the search costs what the two have in common and not corpus times benchmark.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.llm.arrays import offsets_of, owners, positions_in, ranges, run_offsets, run_starts
-from kithstar.llm.latent import TERMS, LatentSpace, Passages
-from kithstar.llm.tasks import ROW_BYTES, map_texts, named, strings
+from kithstar.llm.latent import TERMS, LatentSpace
+from kithstar.llm.tasks import map_texts, named, strings, text_blocks
 from kithstar.llm.word_hashes import WordHashes
-from kithstar.settings import Setting
-from kithstar.sources.scratch import snapshot
+from kithstar.operators.skew import HotKeys
+from kithstar.settings import BROADCAST_ROWS, Setting
+from kithstar.sources.scratch import combine, snapshot
 
 # So much benchmark text is sent to the tasks at once. A larger benchmark is searched block by block.
 BENCHMARK_BYTES = Setting("spark.kithstar.llm.benchmarkBytes", 4 << 20)
@@ -29,10 +35,11 @@ CLOSING_WORDS = 4
 # Fewer shared words than this prove nothing, unless they are the whole item.
 MIN_WORDS = 7
 
-COSINES_AT_ONCE = 1 << 20
+# Bounds the occurrences of rare words, and the words of the windows, that a task holds at once.
+WORDS_AT_ONCE = 1 << 18
 
 # An item's commonest words, up to this share of the weight that a leak needs, are taken as present without looking.
-GRANTED_SHARE = 0.6
+GRANTED_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -41,7 +48,7 @@ class LeakRules:
 
     It must hold ``coverage`` of the item's words, weighted by IDF. Its longest common subsequence with the item must
     reach the share ``in_order`` of the item's words, or only ``in_order_with_answer`` if it also holds the answer.
-    Candidates need ``cosine``; proportionally less for items shorter than half a passage, which cannot fill one.
+    It reaches a passage and a quarter of the item beyond both ends of a window that has at least ``cosine``.
     """
 
     cosine: float = 0.42
@@ -82,72 +89,48 @@ class _Item:
         return (shared / self.length, has_answer) if shared >= max(needed, min(self.length, MIN_WORDS)) else None
 
 
-class _CoverageBound:
-    """An upper bound on the weight of an item's words in a stretch, for all candidates of a chunk at once.
-
-    Nearly all candidates lack the item's rare words. The bound spares judging those one by one, and loses no leak.
-    """
+class _RareWords:
+    """Each item's rare words with their weights and places in it, and the weight of them that a leak ``needs``."""
 
     def __init__(self, items: list[_Item], coverage: float):
-        self.needed, entries = np.empty(len(items)), []
+        self.needs, entries = np.empty(len(items), np.int64), []
         for number, item in enumerate(items):
             granted, needed = 0.0, coverage * item.total_weight
             for word in sorted(item.weights, key=item.weights.get):
                 if granted + item.weights[word] <= GRANTED_SHARE * needed:
                     granted += item.weights[word]
                 else:
-                    entries.append((word, number, math.ceil(item.weights[word])))
-            self.needed[number] = math.floor(needed - granted)
-        words, numbers, weights = np.array(sorted(entries), np.uint64).reshape(-1, 3).T
-        self.offsets, self.numbers, self.weights = run_offsets(words), numbers.astype(np.int64), weights.astype(np.int64)
-        self.rare_words = words[self.offsets[:-1]]
-
-    def over(self, hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
-        """A test of whether the stretches ``starts`` to ``ends`` of these words can cover the items ``numbers``."""
-        known = positions_in(self.rare_words, hashes)
+                    entries.append((word, number, math.ceil(item.weights[word]), item.masks[word].bit_length() - 1))
+            self.needs[number] = math.floor(needed - granted)
+        words, *figures = np.array(entries, np.uint64).reshape(-1, 4).T
+        self.vocabulary, self.words = np.unique(words, return_inverse=True)
+        self.items, self.weights, self.places = (column.astype(np.int64) for column in figures)
+
+    def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some items at a time, the entry and the place of each occurrence, in that order."""
+        known = positions_in(self.vocabulary, hashes)
         places = np.flatnonzero(known >= 0)
-        counts = np.diff(self.offsets)[known[places]]
-        entries = ranges(self.offsets[known[places]], counts)
-        hits = np.sort(self.numbers[entries] << 40 | np.repeat(places, counts) << 8 | self.weights[entries])
-        keys, sums = hits >> 8, offsets_of(hits & 0xFF)
-
-        def can_cover(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            before, until = (sums[keys.searchsorted(numbers << 32 | bound)] for bound in (starts, ends))
-            return until - before >= self.needed[numbers]
-
-        return can_cover
-
-
-def _embed(words: WordHashes, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors of half-overlapping passages, with the text and the word at which each starts."""
-    stride = max(1, space.passage_words // 2)
-    halves = Passages(words, stride)
-    vectors, text = halves.times(halves.weights(space.idf), space.basis), owners(halves.offsets)
-    is_first = run_starts(text)
-    vectors[:-1] += vectors[1:] * ~is_first[1:, None]
-    chosen = np.flatnonzero(is_first | ~np.roll(is_first, -1))
-    vectors = vectors[chosen]
-    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12
-    return vectors, text[chosen], (chosen - halves.offsets[text[chosen]]) * stride
+        places = places[np.argsort(known[places], kind="stable")]
+        offsets = offsets_of(np.bincount(known[places], minlength=len(self.vocabulary)))
+        counts, of_item = np.diff(offsets)[self.words], run_offsets(self.items)
+        for first, end in pairwise(of_item[run_offsets(offsets_of(counts)[of_item[:-1]] // WORDS_AT_ONCE)]):
+            occurrences = ranges(offsets[self.words[first:end]], counts[first:end])
+            yield np.repeat(np.arange(first, end), counts[first:end]), places[occurrences]
 
 
 class _BenchmarkIndex:
-    """A block of benchmark items with the vectors of their passages."""
+    """A block of benchmark items with their latent vectors and their rare words."""
 
     def __init__(self, ids: list, texts: list[str], answers: list[str], space: LatentSpace, rules: LeakRules):
-        self.ids, self.space, self.rules = ids, space, rules
+        self.space, self.rules = space, rules
         words, answer_words = WordHashes.of(texts), WordHashes.of(answers)
-        self.items = [
-            _Item(words.in_text(number).tolist(), answer_words.in_text(number).tolist(), space.idf)
-            for number in range(len(texts))
-        ]
-        self.vectors, self.item_of, place_in_item = _embed(words, space)
-        fill = np.minimum(1, 2 * np.diff(words.offsets)[self.item_of] / space.passage_words)
-        self.least_cosines = (rules.cosine * np.sqrt(fill)).astype(np.float32)[:, None]
-        lengths, answer_lengths = np.diff(words.offsets)[self.item_of], np.diff(answer_words.offsets)[self.item_of]
-        slack = space.passage_words + lengths // 4
-        self.words_before, self.words_after = place_in_item + slack, lengths + answer_lengths + slack - place_in_item
-        self.bound = _CoverageBound(self.items, rules.coverage)
+        worded = np.flatnonzero(np.diff(words.offsets))
+        self.ids, self.lengths = [ids[number] for number in worded], np.diff(words.offsets)[worded]
+        self.items = [_Item(words.in_text(n).tolist(), answer_words.in_text(n).tolist(), space.idf) for n in worded]
+        self.vectors = space.embed(words.hashes, words.offsets[worded], self.lengths)
+        self.words_before = space.passage_words + self.lengths // 4
+        self.words_after = self.lengths + np.diff(answer_words.offsets)[worded] + self.words_before
+        self.rare = _RareWords(self.items, rules.coverage)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best leak of each item."""
@@ -159,21 +142,49 @@ class _BenchmarkIndex:
         return [[(self.ids[number], *evidence) for number, evidence in found.items()] for found in leaks]
 
     def _candidates(self, words: WordHashes) -> Iterator[tuple[int, int, int, int, float]]:
-        """The text, item, stretch of words and cosine of each close pair of passages that the bound lets through."""
-        vectors, text_of, place_in_text = _embed(words, self.space)
-        places, can_cover = words.offsets[text_of] + place_in_text, self.bound.over(words.hashes)
-        step = max(64, COSINES_AT_ONCE // max(1, len(self.item_of)))
-        for first in range(0, len(vectors), step):
-            cosines = self.vectors @ vectors[first : first + step].T
-            close = np.flatnonzero(cosines >= self.least_cosines)
-            queries = close // cosines.shape[1]
-            rows = first + close - queries * cosines.shape[1]
-            texts, numbers = text_of[rows], self.item_of[queries]
-            starts = np.maximum(places[rows] - self.words_before[queries], words.offsets[texts])
-            ends = np.minimum(places[rows] + self.words_after[queries], words.offsets[1:][texts])
-            possible = np.flatnonzero(can_cover(numbers, starts, ends))
-            columns = [column[possible].tolist() for column in (texts, numbers, starts, ends)]
-            yield from zip(*columns, cosines.take(close[possible]).tolist(), strict=True)
+        """The text, item, stretch of words and cosine of each window that is close to its item."""
+        for texts, numbers, origins in self._windows(words):
+            starts, ends = _within_texts(words, texts, origins, origins + self.lengths[numbers])
+            cosines = np.einsum("ij,ij->i", self.space.embed(words.hashes, starts, ends - starts), self.vectors[numbers])
+            columns = (texts, numbers, *self._stretches(words, texts, numbers, origins), cosines)
+            yield from zip(*[column[cosines >= self.rules.cosine].tolist() for column in columns], strict=True)
+
+    def _windows(self, words: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, item and start of the windows that line a rare word up with its item, and have enough around them."""
+        text_of = owners(words.offsets)
+        for entries, places in self.rare.hits(words.hashes):
+            texts, numbers, origins = text_of[places], self.rare.items[entries], places - self.rare.places[entries]
+            chosen = np.flatnonzero(self._rare_weights(words, texts, entries, places) >= self.rare.needs[numbers])
+            # Windows that differ by less than a sixteenth have nearly the same cosine and stretch.
+            shifts = origins[chosen] // (1 + self.lengths[numbers[chosen]] // 16)
+            order = np.lexsort((shifts, texts[chosen], numbers[chosen]))
+            chosen = chosen[order][run_offsets(shifts[order], texts[chosen][order], numbers[chosen][order])[:-1]]
+            sizes = offsets_of(self.lengths[numbers[chosen]] + self.space.passage_words)
+            for first, end in pairwise(run_offsets(sizes[:-1] // WORDS_AT_ONCE)):
+                yield texts[chosen[first:end]], numbers[chosen[first:end]], origins[chosen[first:end]]
+
+    def _rare_weights(self, words: WordHashes, texts: np.ndarray, entries: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each hit, the weight of the item's distinct rare words in its stretch.
+
+        Occurrences of a word that are closer than a stretch is long form a run, which counts once: from its first
+        occurrence to its last. A stretch holds the runs that begin before its end, less those that end before its start.
+        """
+        numbers, weights = self.rare.items[entries], self.rare.weights[entries]
+        is_far = np.diff(places, prepend=0) >= (self.words_before + self.words_after)[numbers]
+        begins, keys = run_starts(entries, texts) | is_far, numbers << 32 | places
+        order = np.argsort(keys, kind="stable")
+        keys, numbers, origins = keys[order], numbers[order], (places - self.rare.places[entries])[order]
+        starts, ends = (keys.searchsorted(numbers << 32 | bound) for bound in self._stretches(words, texts[order], numbers, origins))
+        begun, ended = (offsets_of((weights * marks)[order]) for marks in (begins, np.roll(begins, -1)))
+        weights[order] = begun[ends] - ended[starts]
+        return weights
+
+    def _stretches(self, words: WordHashes, texts: np.ndarray, numbers: np.ndarray, origins: np.ndarray) -> tuple:
+        return _within_texts(words, texts, origins - self.words_before[numbers], origins + self.words_after[numbers])
+
+
+def _within_texts(words: WordHashes, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    return np.maximum(starts, words.offsets[texts]), np.minimum(ends, words.offsets[1:][texts])
 
 
 def find_leaks(
@@ -188,29 +199,38 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. A leak is ``item_id, in_order, has_answer,
     cosine`` for the stretch that fits the item best. Case and punctuation do not matter. Null or wordless texts and
     items match nothing; identical benchmark rows count once, and items with equal texts are all reported. Rows of
-    ``docs`` are searched independently, so repeated rows and null ids pass through.
+    ``docs`` are searched independently, so repeated rows and null ids pass through. A very long text takes about
+    twenty times its size in memory. Each further ``BENCHMARK_BYTES`` cost a scan, of which only the leaks are saved.
     """
     answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
-    items = benchmark.selectExpr("item_id", "string(text) AS text", f"{answer} AS answer").distinct()
-    size = items.select(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + ROW_BYTES)).first()[0] or 1
-    blocks = math.ceil(size / BENCHMARK_BYTES.get(docs.sparkSession))
+    items = benchmark.selectExpr("item_id", "string(text) AS question", f"{answer} AS answer").distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"found array<struct<item_id: {id_type}, in_order: double, has_answer: boolean, cosine: double>>"
+    schema = f"leaks array<struct<item_id: {id_type}, in_order: double, has_answer: boolean, cosine: double>>"
 
-    def search_block(rows: DataFrame, block: int, carried: list[str]) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        index = _BenchmarkIndex(chosen[0].to_pylist(), strings(chosen[1]), strings(chosen[2]), space, rules)
-        searched = map_texts(rows, lambda texts: [index.search(texts)], schema, [*carried, "leaks"], chunk_scale=0.5)
-        return searched.select(*carried, F.concat("leaks", "found").alias("leaks"))
+    def search_block(rows: DataFrame, block: pa.RecordBatch | None, carried: Sequence[str]) -> DataFrame:
+        columns = (block[0].to_pylist(), strings(block[1]), strings(block[2])) if block else ([], [], [])
+        index = _BenchmarkIndex(*columns, space, rules)
+        return map_texts(rows, lambda texts: [index.search(texts)], schema, carried, chunk_scale=0.5)
 
     kept = [name for name in keep if name.lower() != "leaks"]
     aliases = [name if name == "text" else f"kept_{number}" for number, name in enumerate(kept)]
     inputs = {"text": "text", **dict(zip(aliases, kept, strict=True))}
-    rows, previous = docs.select(*[named(name).alias(alias) for alias, name in inputs.items()]), None
-    rows = rows.withColumn("leaks", F.array().cast(schema.removeprefix("found ")))
-    for block in range(1, blocks):
-        saved = snapshot(search_block(rows, block, list(inputs)))
-        if previous:
-            previous.release()
-        rows, previous = saved.frame, saved
-    return search_block(rows, 0, aliases).withColumn("leaks", F.sort_array("leaks")).toDF(*kept, "leaks")
+    digest = F.expr("unhex(sha2(coalesce(string(text), ''), 256)) AS digest")
+    rows = docs.select(*[named(name).alias(alias) for alias, name in inputs.items()], digest)
+    sized = items.withColumn("text", F.concat_ws("", "question", "answer"))
+    blocks = text_blocks(sized, BENCHMARK_BYTES.get(docs.sparkSession))
+    first = next(blocks, None)
+    others = [snapshot(search_block(rows, block, ["digest"]).where("size(leaks) > 0")) for block in blocks]
+    if not others:
+        return search_block(rows, first, aliases).withColumn("leaks", F.sort_array("leaks")).toDF(*kept, "leaks")
+    searched = search_block(_with_saved_leaks(rows, combine(others)), first, [*aliases, "earlier"])
+    return searched.select(*aliases, F.expr("sort_array(concat(leaks, coalesce(earlier, array())))")).toDF(*kept, "leaks")
+
+
+def _with_saved_leaks(rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """Give each row the ``earlier`` leaks that other blocks found in a text with its digest, or null."""
+    gathered = saved.distinct().groupBy("digest").agg(F.expr("flatten(collect_list(leaks)) AS earlier"))
+    per_text = snapshot(gathered, leaks="coalesce(sum(size(earlier)), 0)")
+    is_small = per_text.metrics["leaks"] <= BROADCAST_ROWS.get(rows.sparkSession)
+    hot = HotKeys() if is_small else HotKeys.of(rows, "digest")
+    return hot.join(rows, per_text.frame, "digest", "left", per_text.metrics["leaks"])

@@ -1,21 +1,24 @@
 """Latent semantic analysis of a corpus's passages, by randomised SVD (Halko, Martinsson and Tropp, 2011).
 
 The matrix ``A`` has a unit-length TF-IDF row per passage. Words are hashed to ``TERMS`` slots for their document
-frequency, and the slots, with a sign, to the ``COLUMNS`` of the matrix. ``A`` is never stored: each pass over the
-corpus sums one small product of it, so what is shuffled and collected has a fixed size per task. The range
-finder multiplies by a sparse random matrix (Clarkson and Woodruff, 2013), which costs one addition per word at any rank.
+frequency, and the slots, with a sign, to the ``COLUMNS`` of the matrix. The texts are read once, and only their slots
+are saved. Each pass over those sums one small product of ``A``, so what is shuffled and collected has a fixed size per
+task. The range finder multiplies by a sparse random matrix (Clarkson and Woodruff, 2013), and power iterations with
+``A.T @ A`` then sharpen that range and project ``A`` onto it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kithstar.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
-from kithstar.llm.tasks import strings, sum_over_chunks
+from kithstar.llm.arrays import from_binary, mix, offsets_of, owners, ranges, run_offsets, to_binary
+from kithstar.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, strings, sum_over_chunks
 from kithstar.llm.word_hashes import WordHashes
+from kithstar.sources.scratch import snapshot
 
 TERMS, COLUMNS, OVERSAMPLING = 1 << 19, 1 << 12, 16
 
@@ -31,18 +34,33 @@ SKETCH_ROWS = 2
 RELATIVE_SHIFT = 1e-6
 
 
+@dataclass(frozen=True)
 class Passages:
-    """Texts cut into consecutive rows of ``width`` terms. Text ``i`` has the rows ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Texts cut into consecutive rows of terms. Text ``i`` has the rows ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
 
-    def __init__(self, words: WordHashes, width: int):
+    @classmethod
+    def cut(cls, words: WordHashes, width: int) -> "Passages":
         lengths = np.diff(words.offsets)
-        self.offsets = offsets_of(-(-lengths // width))
-        self.terms = np.full((self.offsets[-1], width), NO_TERM, np.int32)
-        self.terms.ravel()[ranges(self.offsets[:-1] * width, lengths)] = words.hashes & np.uint64(TERMS - 1)
+        offsets = offsets_of(-(-lengths // width))
+        terms = np.full((offsets[-1], width), NO_TERM, np.int32)
+        terms.ravel()[ranges(offsets[:-1] * width, lengths)] = words.hashes & np.uint64(TERMS - 1)
+        return cls(terms, offsets)
 
     @classmethod
     def of(cls, texts: Sequence[str], width: int) -> "Passages":
-        return cls(WordHashes.of(texts), width)
+        return cls.cut(WordHashes.of(texts), width)
+
+    @classmethod
+    def unpack(cls, column: pa.Array, width: int) -> "Passages":
+        terms, offsets = from_binary(column, np.int32)
+        return cls(terms.reshape(-1, width), offsets // width)
+
+    def pack(self) -> pa.Array:
+        """One binary value per text."""
+        return to_binary(self.terms.ravel(), self.offsets * self.terms.shape[1])
 
     def weights(self, idf: np.ndarray) -> np.ndarray:
         """The signed entry that each term adds to its column."""
@@ -90,25 +108,49 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray
 
+    @cached_property
+    def directions(self) -> np.ndarray:
+        """The terms' latent vectors at unit length. At their own length, a few common words would decide a cosine."""
+        return self.basis / (np.linalg.norm(self.basis, axis=1, keepdims=True) + 1e-30)
+
+    def embed(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Unit vectors for stretches of words, none of them empty."""
+        passages = Passages.cut(WordHashes(hashes[ranges(starts, lengths)], offsets_of(lengths)), self.passage_words)
+        parts = passages.times(passages.weights(self.idf), self.directions)
+        vectors, counts = parts[passages.offsets[:-1]], np.diff(passages.offsets)
+        for further in range(1, counts.max(initial=0)):
+            longer = np.flatnonzero(counts > further)
+            vectors[longer] += parts[passages.offsets[longer] + further]
+        return vectors / (np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12)
+
 
-def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 0) -> LatentSpace:
-    """Factorise the passages of every ``text``, in ``power_iterations + 2`` passes. Null texts have no passages.
+def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 2) -> LatentSpace:
+    """Factorise the passages of every ``text``. Null and empty texts have none, and repeated rows count again.
 
-    Without power iterations the factors are those of the sketch, whose basis serves a search well but whose singular
-    values are too high. ``doc_id`` only seeds the random signs, and may be null or repeated.
+    The texts are scanned once, and their saved terms ``power_iterations + 2`` times. ``doc_id`` only seeds the random
+    signs, and may be null or repeated.
     """
+    if power_iterations < 1:
+        raise ValueError("the passages are projected in the last power iteration, so there must be one")
+    limit = CHUNK_BYTES.get(docs.sparkSession)
+
+    def to_terms(batches: Batches) -> Iterator[list]:
+        for chunk in chunks(batches, "text", limit):
+            yield [Passages.of(strings(chunk["text"]), passage_words).pack(), chunk["seed"]]
+
     texts = docs.selectExpr("string(text) AS text", "xxhash64(doc_id) AS seed")
+    saved = snapshot(map_batches(texts, to_terms, "text binary, seed long"))
 
     def count_terms(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-        terms = np.sort(Passages.of(strings(chunk["text"]), passage_words).terms, axis=1)
+        terms = np.sort(Passages.unpack(chunk["text"], passage_words).terms, axis=1)
         np.add.at(total, terms[np.diff(terms, axis=1, append=NO_TERM) != 0], 1)
         total[NO_TERM] += len(terms)
 
-    counts = sum_over_chunks(texts, count_terms, (TERMS + 1,))
+    counts = sum_over_chunks(saved.frame, count_terms, (TERMS + 1,))
     idf = np.append(np.log((counts[NO_TERM] + 2) / (counts[:NO_TERM] + 1)), 0).astype(np.float32)
 
     def add_sketch(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-        passages = Passages.of(strings(chunk["text"]), passage_words)
+        passages = Passages.unpack(chunk["text"], passage_words)
         passages.add_sketch(total, passages.unit_weights(idf), chunk["seed"].to_numpy())
 
     def iterate(probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,18 +158,19 @@ def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24,
         narrow, shift = probe.astype(np.float32, order="C"), RELATIVE_SHIFT * max(1, counts[NO_TERM])
 
         def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-            passages = Passages.of(strings(chunk["text"]), passage_words)
+            passages = Passages.unpack(chunk["text"], passage_words)
             weights = passages.unit_weights(idf)
             passages.add_transposed_times(total, weights, passages.times(weights, narrow))
 
-        product = sum_over_chunks(texts, add, probe.shape, np.float32) + shift * probe
+        product = sum_over_chunks(saved.frame, add, probe.shape, np.float32) + shift * probe
         root = np.linalg.solve(np.linalg.cholesky(probe.T @ product), product.T).T
         vectors, shifted, _ = np.linalg.svd(root, full_matrices=False)
         return vectors, np.sqrt(np.maximum(shifted**2 - shift, 0))
 
     width = min(COLUMNS, rank + OVERSAMPLING)
-    sketch = sum_over_chunks(texts, add_sketch, (SKETCH_ROWS * width, COLUMNS), np.float32)
+    sketch = sum_over_chunks(saved.frame, add_sketch, (SKETCH_ROWS * width, COLUMNS), np.float32)
     vectors, values, _ = np.linalg.svd(sketch.T.astype(np.float64), full_matrices=False)
     for _ in range(power_iterations):
         vectors, values = iterate(vectors[:, :width])
+    saved.release()
     return LatentSpace(passage_words, idf, vectors[:, :rank].astype(np.float32, order="C"), values[:rank])

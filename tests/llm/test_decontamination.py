@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kithstar.llm.decontamination import LeakRules, _CoverageBound, _Item, common_subsequence, find_leaks
-from kithstar.llm.latent import COLUMNS, Passages, fit_latent_space
+from kithstar.llm.decontamination import LeakRules, _BenchmarkIndex, common_subsequence, find_leaks
+from kithstar.llm.latent import COLUMNS, TERMS, Passages, fit_latent_space
 from kithstar.llm.word_hashes import WordHashes
+from kithstar.sources.scratch import scratch_scope
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
 from tests.support import by_key, rows
 
@@ -38,21 +39,38 @@ def leak_pairs(session, space, items=ITEMS, rules=LeakRules()) -> set:
     return {(key, leak["item_id"]) for key, leaks in result for leak in leaks}
 
 
-@given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 4), max_size=12))
-def test_the_bit_parallel_subsequence_equals_the_table(first, second):
+def table_subsequence(first: list, second: list) -> int:
     row = [0] * (len(second) + 1)
     for word in first:
         before = row.copy()
         for place, other in enumerate(second):
             row[place + 1] = before[place] + 1 if word == other else max(row[place], before[place + 1])
+    return row[-1]
+
+
+def leaks_somewhere(text: str, item: str, space) -> bool:
+    """The rules of a leak, tried on every stretch of the text without any search."""
+    words, wanted = text.split(), item.split()
+    weights = {word: space.idf[key % TERMS] for word, key in zip(wanted, WordHashes.of([item]).hashes.tolist(), strict=True)}
+    width = len(wanted) + 2 * (space.passage_words + len(wanted) // 4)
+    for stretch in (words[start : start + width] for start in range(max(1, len(words) - width + 1))):
+        if sum(weights[word] for word in weights.keys() & stretch) >= sum(weights.values()) / 2:
+            share = 0.3 if f" {' '.join(wanted[-4:])} " in f" {' '.join(stretch)} " else 0.55
+            if table_subsequence(wanted, stretch) >= max(share * len(wanted), min(7, len(wanted))):
+                return True
+    return False
+
+
+@given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 4), max_size=12))
+def test_the_bit_parallel_subsequence_equals_the_table(first, second):
     masks = {word: sum(1 << place for place, other in enumerate(first) if other == word) for word in first}
-    assert common_subsequence(masks, len(first), second) == row[-1]
+    assert common_subsequence(masks, len(first), second) == table_subsequence(first, second)
 
 
 def test_singular_values_approach_those_of_the_dense_matrix(spark):
     random = Random(1)
     texts = [prose(random, 240, syllables) for syllables in ("a b", "c d", "e f") * 10]
-    fitted = fit_latent_space(table(spark, list(enumerate(texts))), rank=12, power_iterations=2)
+    fitted = fit_latent_space(table(spark, list(enumerate(texts))), rank=12)
     passages = Passages.of(texts, fitted.passage_words)
     matrix = np.zeros((len(passages.terms), COLUMNS))
     np.add.at(matrix, (np.arange(len(matrix))[:, None], passages.terms % COLUMNS), passages.unit_weights(fitted.idf))
@@ -60,7 +78,7 @@ def test_singular_values_approach_those_of_the_dense_matrix(spark):
     assert np.linalg.norm(matrix @ fitted.basis[:, :3], axis=0) == pytest.approx(fitted.singular_values[:3], rel=0.01)
 
 
-def test_the_sketch_alone_captures_most_of_what_the_best_basis_does(spark):
+def test_the_basis_captures_most_of_what_the_best_basis_does(spark):
     random = Random(2)
     texts = [prose(random, 240, syllables) for syllables in ("a b", "c d", "e f") * 20]
     docs = table(spark, list(enumerate(texts)))
@@ -71,6 +89,32 @@ def test_the_sketch_alone_captures_most_of_what_the_best_basis_does(spark):
     assert fit_latent_space(docs.repartition(3), rank=12).singular_values == pytest.approx(fitted.singular_values, rel=1e-4)
 
 
+def test_the_default_settings_get_the_last_singular_value_right_too(space):
+    passages = Passages.of([text or "" for _, text in DOCS], space.passage_words)
+    matrix = np.zeros((len(passages.terms), COLUMNS))
+    np.add.at(matrix, (np.arange(len(matrix))[:, None], passages.terms % COLUMNS), passages.unit_weights(space.idf))
+    assert space.singular_values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:128], rel=0.12)
+
+
+@pytest.mark.parametrize("words", [8, 12, 40])
+def test_recall_against_trying_every_stretch_is_high_for_items_of_any_length(space, words):
+    random = Random(words)
+    items = [prose(random, words) for _ in range(150)]
+    index = _BenchmarkIndex(list(range(len(items))), items, [""] * len(items), space, LeakRules())
+
+    def planted(share: float) -> list[str]:
+        reworded = (" ".join(prose(random, 1) if random.random() < share else word for word in item.split()) for item in items)
+        return [f"{prose(random, random.randint(0, 60))} {passage} {prose(random, 40)}" for passage in reworded]
+
+    def found_in(texts: list[str]) -> set[int]:
+        return {key for key, leaks in enumerate(index.search(texts)) if key in [leak[0] for leak in leaks]}
+
+    texts = planted(0.35 if words > 8 else 0.1)
+    expected = {key for key, text in enumerate(texts) if leaks_somewhere(text, items[key], space)}
+    assert len(found_in(planted(0))) == len(items)
+    assert found_in(texts) <= expected and len(found_in(texts)) >= 0.95 * len(expected) > 90
+
+
 def test_the_cosine_search_recalls_what_checking_everything_finds(spark, space):
     found, everything = leak_pairs(spark, space), leak_pairs(spark, space, rules=LeakRules(cosine=-9))
     assert found <= everything and len(found) >= 0.9 * len(everything)
@@ -101,11 +145,20 @@ def test_empty_tables_give_no_leaks(spark, space):
 
 @pytest.mark.parametrize("coverage", [0.0, 0.3, 0.5, 1.0])
 def test_the_coverage_bound_rejects_no_stretch_that_covers_its_item(space, coverage):
-    items = [_Item(WordHashes.of([text]).hashes.tolist(), [], space.idf) for _, text in ITEMS]
-    hashes = WordHashes.of([text for _, text in VERBATIM + REWORDED]).hashes
-    can_cover, starts = _CoverageBound(items, coverage).over(hashes), np.arange(0, len(hashes) - 80, 7)
-    for number, item in enumerate(items):
-        held = np.array([sum(item.weights.get(word, 0) for word in set(hashes[at : at + 80].tolist())) for at in starts])
-        possible = can_cover(np.full(len(starts), number), starts, starts + 80)
-        assert possible[held >= coverage * item.total_weight].all()
-        assert coverage < 0.5 or possible.mean() < 0.2
+    index = _BenchmarkIndex(*zip(*ITEMS, strict=True), [""] * len(ITEMS), space, LeakRules(coverage=coverage))
+    words = WordHashes.of([text for _, text in VERBATIM + REWORDED + CLEAN])
+    ((entries, places),) = index.rare.hits(words.hashes)
+    texts, numbers = np.searchsorted(words.offsets, places, "right") - 1, index.rare.items[entries]
+    possible = index._rare_weights(words, texts, entries, places) >= index.rare.needs[numbers]
+    stretches = index._stretches(words, texts, numbers, places - index.rare.places[entries])
+    for number, start, end in np.column_stack([numbers, *stretches])[~possible].tolist():
+        item = index.items[number]
+        assert sum(item.weights.get(word, 0) for word in set(words.hashes[start:end].tolist())) < coverage * item.total_weight
+    assert coverage < 0.5 or possible.sum() < 0.2 * len(ITEMS) * len(words.hashes)
+
+
+def test_further_blocks_save_only_their_leaks(cramped, space):
+    with scratch_scope() as tables:
+        leak_pairs(cramped, space)
+    per_block = [saved for saved in tables if "leaks" in saved.frame.columns]
+    assert per_block and all(saved.frame.columns == ["digest", "leaks"] and saved.rows < 40 for saved in per_block)
