@@ -2,6 +2,9 @@
 
 They read only the columns that their docstrings name, so other columns of the input never interfere. Those that give
 one row per input row can carry columns along with ``keep``; a kept column named like a result column is replaced.
+
+Unless the session has set ``spark.sql.execution.arrow.maxBytesPerBatch`` itself, the first operator sets it to 4 MiB.
+It stays so, because Spark reads it only when a result is computed.
 """
 
 from kithstar.session import ship_by_value

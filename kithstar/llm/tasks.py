@@ -1,5 +1,6 @@
 """Running NumPy code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -26,7 +27,8 @@ ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 # A summed array is shuffled in stripes of this many numbers, so that many tasks share the adding.
 STRIPE = 4_096
 
-MAX_SAMPLE_ROWS = 100_000
+# A sample is first looked for among this many rows, and among more if those are too short to fill it.
+FIRST_SAMPLE_ROWS = 100_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -178,8 +180,12 @@ def sum_over_chunks(
 def sample_texts(docs: DataFrame, max_bytes: int) -> pa.Table:
     """A repeatable random sample of whole rows with different, non-empty texts, of at most ``max_bytes`` together."""
     drawn = docs.where(F.octet_length("text").between(1, max_bytes)).withColumn("_draw", F.xxhash64("text"))
-    sizes = drawn.select("_draw", F.octet_length("text")).distinct().orderBy("_draw").limit(MAX_SAMPLE_ROWS).toArrow()
-    fitting = np.searchsorted(np.cumsum(sizes[1].to_numpy(), dtype=np.int64), max_bytes, side="right")
+    in_order = drawn.select("_draw", F.octet_length("text")).distinct().orderBy("_draw")
+    for growth in itertools.count():
+        sizes = in_order.limit(FIRST_SAMPLE_ROWS * 4**growth).toArrow()
+        fitting = np.searchsorted(np.cumsum(sizes[1].to_numpy(), dtype=np.int64), max_bytes, side="right")
+        if fitting < FIRST_SAMPLE_ROWS * 4**growth:
+            break
     chosen = drawn.where(F.col("_draw") <= sizes[0][int(fitting) - 1].as_py() if fitting else F.lit(False))
     one_per_text = chosen.groupBy("_draw").agg(F.min(F.struct(*docs.columns)).alias("row"))
     return one_per_text.select("_draw", "row.*").toArrow().sort_by("_draw").drop_columns("_draw")

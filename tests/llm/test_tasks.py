@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from kithstar.llm import tasks
 from kithstar.llm.tasks import ROW_BYTES, chunks, map_texts, sample_texts
 from tests.llm.corpus import ODD_ROWS, table
 from tests.support import rows
@@ -27,3 +28,8 @@ def test_a_sample_is_bounded_distinct_and_independent_of_partitioning(spark):
     sample = sample_texts(docs, 205)["text"].to_pylist()
     assert len(set(sample)) == len(sample) == 20
     assert sample_texts(docs.repartition(5), 205)["text"].to_pylist() == sample
+
+
+def test_only_its_bytes_bound_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "FIRST_SAMPLE_ROWS", 8)
+    assert len(sample_texts(spark.range(100, 200).selectExpr("string(id) AS text"), 150)) == 50
