@@ -6,6 +6,7 @@ A word's script rules out the languages that are not written in it. The others s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.arrays import offsets_of, owners, ranges, run_offsets, struct_lists
 from kithstar.llm.tasks import map_texts, strings, sum_over_chunks
-from kithstar.llm.words import Words, fold_letter
+from kithstar.llm.words import Window, Words, fold_letter, windows
 
 UNDETERMINED = "und"
 
@@ -52,12 +53,11 @@ SCRIPT_RANGES = {
 # A language is written in a script if at least this share of its words are.
 MIN_SCRIPT_SHARE = 0.05
 
-LONGEST_GRAM, GRAM_BITS = 4, 17
-GRAM_SLOTS = 1 << GRAM_BITS
+LONGEST_GRAM, MOST_GRAM_BITS = 4, 17
 GRAM_FACTOR = np.uint32(0x9E3779B1)
 
-# Bounds the model, which takes half a megabyte per language.
-MAX_LANGUAGES = 512
+# A very long text is labelled in windows of about this many characters times languages, counting at least eight of those.
+WINDOW_CELLS = 1 << 22
 
 # Scores are whole numbers of 1/16 nat. No single word counts against a language by more than MAX_EVIDENCE nats.
 SCALE, MAX_EVIDENCE = 16, 8
@@ -65,6 +65,19 @@ SCALE, MAX_EVIDENCE = 16, 8
 LANE_WORDS = 128
 
 
+class _Labelled(NamedTuple):
+    """A window's spans; and per text and label that occur in it, the ``evidence`` of those words for each language."""
+
+    text: np.ndarray
+    label: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    known_letters: np.ndarray
+    letters: np.ndarray
+    text_and_label: np.ndarray
+    evidence: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``languages``, commonest first, with n-gram log-probabilities and the scripts that each is written in."""
@@ -75,44 +88,73 @@ class LanguageModel:
 
     def label(self, texts: Sequence[str], switch_penalty: float) -> list:
         """The columns that :func:`identify_languages` describes."""
-        words, penalty = Words(texts, fold_letter), round(switch_penalty * SCALE)
-        numbers, examples = words.distinct()
-        candidates = self.written_in[_scripts(words, examples)]
-        scores = np.where(candidates, self._score(words, examples, candidates), -2 * penalty - SCALE * MAX_EVIDENCE - 1)
-        scores = scores.take(numbers, axis=0)
-        labels, text_of_word = best_labels(scores, words.offsets, penalty), owners(words.offsets)
-
-        cuts = run_offsets(text_of_word, labels)
-        text, label, lengths = text_of_word[cuts[:-1]], labels[cuts[:-1]], words.ends - words.starts
-        letters = np.zeros((len(texts), len(self.languages)))
-        np.add.at(letters, (text, label), np.diff(offsets_of(lengths * candidates.any(axis=1)[numbers])[cuts]))
+        count, found = len(self.languages), self._label_windows(texts, round(switch_penalty * SCALE))
+        letters = np.zeros((len(texts), count))
+        np.add.at(letters, (found.text, found.label), found.known_letters)
         winner = letters.argmax(axis=1)
-        share = letters.max(axis=1) / np.maximum(1, np.diff(offsets_of(lengths)[words.offsets]))
-        evidence, won = np.zeros_like(letters), label == winner[text]
-        np.add.at(evidence, text[won], np.add.reduceat(scores, cuts[:-1], dtype=np.int64)[won] / SCALE)
+        share = letters.max(axis=1) / np.maximum(1, np.bincount(found.text, found.letters, len(texts)))
+        evidence, (text, label) = np.zeros_like(letters), np.divmod(found.text_and_label, count)
+        np.add.at(evidence, text[label == winner[text]], found.evidence[label == winner[text]] / SCALE)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         certainty = odds[np.arange(len(texts)), winner] / odds.sum(axis=1)
 
         find_letter, names = regex.compile(r"\p{L}").search, pa.array(self.languages)
-        has_letter = np.array([find_letter(text) is not None for text in texts], bool)
-        origin = words.characters.offsets[text]
+        has_letter, cuts = np.array([find_letter(text) is not None for text in texts], bool), run_offsets(found.text, found.label)
         spans = struct_lists(
-            np.searchsorted(cuts, words.offsets),
-            start=words.starts[cuts[:-1]] - origin,
-            end=words.ends[cuts[1:] - 1] - origin,
-            lang=names.take(label),
+            np.searchsorted(found.text[cuts[:-1]], np.arange(len(texts) + 1)),
+            start=found.start[cuts[:-1]],
+            end=found.end[cuts[1:] - 1],
+            lang=names.take(found.label[cuts[:-1]]),
         )
         return [pc.if_else(has_letter, names.take(winner), UNDETERMINED), share * certainty * has_letter, spans]
 
+    def _label_windows(self, texts: Sequence[str], penalty: int) -> _Labelled:
+        """Viterbi across windows: forwards keeping only the state at each border, then backwards a window at a time."""
+        parts, states = windows(texts, max(64, WINDOW_CELLS // max(8, len(self.languages)))), [0]
+        for window in parts[:-1]:
+            words, scores, _ = self._read(window, penalty)
+            if words.offsets[-2] < words.offsets[-1]:
+                states.append(_scores_behind(scores, words.offsets, penalty, states[-1])[:, -1].copy())
+            else:
+                states.append(states[-1] if len(window.texts) == 1 else 0)
+        found, following = [], None
+        for window, state in zip(reversed(parts), reversed(states), strict=True):
+            words, scores, is_known = self._read(window, penalty)
+            labels = best_labels(scores, words.offsets, penalty, state, following)
+            found.append(_describe(window, words, scores, is_known, labels))
+            following = labels[0] if words.offsets[1] else following if len(window.texts) == 1 else None
+        return _Labelled(*map(np.concatenate, zip(*reversed(found), strict=True)))
+
+    def _read(self, window: Window, penalty: int) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, their scores, and whether some language is written in their script."""
+        words = Words(window.texts, fold_letter)
+        numbers, examples = words.distinct()
+        candidates = self.written_in[_scripts(words, examples)]
+        scores = np.where(candidates, self._score(words, examples, candidates), -2 * penalty - SCALE * MAX_EVIDENCE - 1)
+        return words, scores.take(numbers, axis=0), candidates.any(axis=1)[numbers]
+
     def _score(self, words: Words, examples: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Each word's log-likelihood per language, relative to the best candidate's."""
-        slots, offsets = _grams(words, examples)
+        slots, offsets = _grams(words, examples, len(self.gram_scores) - 1)
         per_position = sum(self.gram_scores.take(order, axis=0) for order in slots)
         likelihood = np.add.reduceat(per_position, offsets[:-1]) / LONGEST_GRAM
         likelihood -= likelihood.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
         return np.rint(SCALE * likelihood.clip(-MAX_EVIDENCE, 0)).astype(np.int32)
 
 
+def _describe(window: Window, words: Words, scores: np.ndarray, is_known: np.ndarray, labels: np.ndarray) -> _Labelled:
+    text_of_word, lengths = owners(words.offsets), words.ends - words.starts
+    cuts = run_offsets(text_of_word, labels)
+    text, label = text_of_word[cuts[:-1]], labels[cuts[:-1]]
+    origin = words.characters.offsets[text] - window.origin * (text == 0)
+    text_and_label, places = np.unique((window.first + text) * scores.shape[1] + label, return_inverse=True)
+    evidence = np.zeros((len(text_and_label), scores.shape[1]), np.int64)
+    np.add.at(evidence, places, np.add.reduceat(scores, cuts[:-1], dtype=np.int64))
+    bounds = words.starts[cuts[:-1]] - origin, words.ends[cuts[1:] - 1] - origin
+    letters = (np.diff(offsets_of(counted)[cuts]) for counted in (lengths * is_known, lengths))
+    return _Labelled(window.first + text, label, *bounds, *letters, text_and_label, evidence)
+
+
 def _scripts(words: Words, chosen: np.ndarray) -> np.ndarray:
     """The script of each chosen word's first letter."""
     points = words.folded[words.starts[chosen]]
@@ -123,10 +165,10 @@ def _scripts(words: Words, chosen: np.ndarray) -> np.ndarray:
     return by_point[points]
 
 
-def _grams(words: Words, chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _grams(words: Words, chosen: np.ndarray, slot_count: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Per n, the slot of the n-gram at each position of the chosen words, which include the gap on either side.
 
-    An n-gram that runs on into the next word has the extra slot ``GRAM_SLOTS``.
+    An n-gram that runs on into the next word has an extra slot after the ``slot_count``, a power of two.
     """
     lengths = words.ends[chosen] - words.starts[chosen] + 1
     size = int(lengths.sum())
@@ -134,28 +176,42 @@ def _grams(words: Words, chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarr
     hashes, overruns, slots = np.ones(size, np.uint32), np.zeros(size, bool), []
     for last in range(LONGEST_GRAM):
         hashes = ((hashes ^ hashes >> 15) + spelled[last : last + size]) * GRAM_FACTOR
-        slots.append(np.maximum(hashes >> 32 - GRAM_BITS, overruns * np.uint32(GRAM_SLOTS)))
+        slots.append(np.maximum(hashes >> 33 - slot_count.bit_length(), overruns * np.uint32(slot_count)))
         if last:
             overruns |= spelled[last : last + size] == 0
     return slots, offsets_of(lengths)
 
 
-def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.ndarray:
+def best_labels(
+    scores: np.ndarray, offsets: np.ndarray, penalty: int, state: np.ndarray | int = 0, following: int | None = None
+) -> np.ndarray:
     """Viterbi: per sequence, the labels with the highest sum of whole-number ``scores`` less ``penalty`` per switch.
 
+    The first sequence may go on from an earlier ``state``, and the last may lead to a word with a ``following`` label.
+    """
+    behind = _scores_behind(scores, offsets, penalty, state)
+    if following is not None and offsets[-2] < offsets[-1] and behind[following, -1] >= -penalty:
+        behind[following, -1] = 1
+    starts, ends = (bounds[np.diff(offsets) > 0] for bounds in (offsets[:-1], offsets[1:]))
+    return _trace_back(behind, starts, ends, penalty)
+
+
+def _scores_behind(scores: np.ndarray, offsets: np.ndarray, penalty: int, first_state: np.ndarray | int) -> np.ndarray:
+    """By label and word, how far the best path that ends so is behind the best of all.
+
     The words are cut into lanes that advance side by side. A lane is run again while the state that it inherits from
     the lane before changes, which ends after about two runs, because old scores fade within a few words.
     """
     size, labels = scores.shape
-    starts, ends = (bounds[np.diff(offsets) > 0] for bounds in (offsets[:-1], offsets[1:]))
     lanes = size // LANE_WORDS + 1
     floor = np.full(lanes * LANE_WORDS, -penalty, np.int32)
-    floor[starts] = 0
+    floor[offsets[1:]] = 0
     floor = floor.reshape(lanes, LANE_WORDS).T
     steps = np.pad(scores, ((0, floor.size - size), (0, 0))).reshape(lanes, LANE_WORDS, labels).transpose(1, 2, 0)
 
     behind = np.empty(steps.shape, np.int32)
     inherited, running = np.zeros((labels, lanes), np.int32), np.arange(lanes)
+    inherited[:, 0] = first_state
     while running.size:
         state, totals = inherited[:, running], steps.take(running, axis=2)
         for total, lowest in zip(totals, floor.take(running, axis=1), strict=True):
@@ -165,7 +221,7 @@ def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.nda
         behind[:, :, running] = totals
         running = np.flatnonzero((inherited[:, 1:] != behind[-1, :, :-1]).any(axis=0)) + 1
         inherited[:, 1:] = behind[-1, :, :-1]
-    return _trace_back(behind.transpose(1, 2, 0).reshape(labels, -1)[:, :size], starts, ends, penalty)
+    return behind.transpose(1, 2, 0).reshape(labels, -1)[:, :size]
 
 
 def _trace_back(behind: np.ndarray, starts: np.ndarray, ends: np.ndarray, penalty: int) -> np.ndarray:
@@ -181,31 +237,33 @@ def _trace_back(behind: np.ndarray, starts: np.ndarray, ends: np.ndarray, penalt
     return path
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
+def fit_languages(docs: DataFrame, model_cells: int = 1 << 26) -> LanguageModel:
     """Count the n-grams and scripts of every ``text`` that has a ``lang``. Repeated rows count again.
 
-    Without any such row, the model's only language is ``und``.
+    Every value of ``lang`` is learned; without any, the model's only language is ``und``. A language's n-grams are
+    hashed to 2^17 counters, or to fewer if all languages together would have more than ``model_cells``.
     """
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1)
-    languages = tuple(row.lang for row in commonest.collect()) or (UNDETERMINED,)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    commonest = sorted(labelled.groupBy("lang").count().collect(), key=lambda row: (-row["count"], row.lang))
+    languages = tuple(row.lang for row in commonest) or (UNDETERMINED,)
+    slot_count = 1 << min(MOST_GRAM_BITS, max(2, model_cells // len(languages)).bit_length() - 1)
 
     def count(totals: np.ndarray, chunk: pa.RecordBatch) -> None:
         for language in chunk["lang"].unique():
-            words = Words(strings(chunk["text"].filter(pc.equal(chunk["lang"], language))), fold_letter)
-            numbers, examples = words.distinct()
-            (slots, offsets), occurrences = _grams(words, examples), np.bincount(numbers)
-            row, per_position = totals[languages.index(language.as_py())], np.repeat(occurrences, np.diff(offsets))
-            for order in slots:
-                np.add.at(row, order, per_position)
-            np.add.at(row, GRAM_SLOTS + 1 + _scripts(words, examples), occurrences)
-
-    totals = sum_over_chunks(labelled, count, (len(languages), GRAM_SLOTS + 2 + len(SCRIPT_RANGES)))
-    grams, scripts = totals[:, :GRAM_SLOTS], totals[:, GRAM_SLOTS + 1 :]
+            texts, row = strings(chunk["text"].filter(pc.equal(chunk["lang"], language))), totals[languages.index(language.as_py())]
+            for window in windows(texts, WINDOW_CELLS // 8):
+                words = Words(window.texts, fold_letter)
+                numbers, examples = words.distinct()
+                (slots, offsets), occurrences = _grams(words, examples, slot_count), np.bincount(numbers)
+                per_position = np.repeat(occurrences, np.diff(offsets))
+                for order in slots:
+                    np.add.at(row, order, per_position)
+                np.add.at(row, slot_count + 1 + _scripts(words, examples), occurrences)
+
+    totals = sum_over_chunks(labelled, count, (len(languages), slot_count + 2 + len(SCRIPT_RANGES)))
+    grams, scripts = totals[:, :slot_count], totals[:, slot_count + 1 :]
     # Smoothing towards the pooled corpus keeps an unseen n-gram from favouring the languages with the least text.
-    pooled = (grams.sum(axis=0) + 1) / (grams.sum() + GRAM_SLOTS)
+    pooled = (grams.sum(axis=0) + 1) / (grams.sum() + slot_count)
     gram_scores = np.log(0.99 * grams / np.maximum(1, grams.sum(axis=1, keepdims=True)) + 0.01 * pooled)
     written_in = scripts >= MIN_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)
     return LanguageModel(languages, np.pad(gram_scores.T, ((0, 1), (0, 0))).astype(np.float32, order="C"), written_in.T)
@@ -220,6 +278,7 @@ def identify_languages(
     the language with the most letters, on a tie the one with more training rows. ``score`` is its share of the letters
     times its probability on those letters. A text that is null or has no letter is ``und`` with score 0. One in a
     script that no learned language uses gets the commonest language with score 0. Rows are labelled independently.
+    A very long text is read in windows, with the same result and about 100 MB besides the text itself.
     """
     schema = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
     chunk_scale = min(0.5, 4 / len(model.languages))

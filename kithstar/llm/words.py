@@ -1,8 +1,10 @@
 """The characters and words of many texts as flat arrays."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,30 @@ from kithstar.llm.arrays import GOLDEN, mix, offsets_of
 UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF))
 
 
+class Window(NamedTuple):
+    """Consecutive ``texts`` from number ``first`` on, the first of them from its code point ``origin`` on."""
+
+    first: int
+    origin: int
+    texts: list[str]
+
+
+def windows(texts: Sequence[str], size: int) -> list[Window]:
+    """The texts as one window, or as several if one has more than twice ``size`` characters.
+
+    Such a text is cut at white space. Only a stretch of ``size`` characters without any is cut in the middle.
+    """
+    found, find_gap = [Window(0, 0, [])], re.compile(r"\s").search
+    for number, text in enumerate(texts):
+        start = 0
+        while len(text) - start > 2 * size:
+            gap = find_gap(text, start + size, start + 2 * size)
+            found[-1].texts.append(text[start : (start := gap.start() if gap else start + 2 * size)])
+            found.append(Window(number, start, []))
+        found[-1].texts.append(text[start:])
+    return found
+
+
 def code_points(text: str) -> np.ndarray:
     """The text as ``uint32`` code points."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

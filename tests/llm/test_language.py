@@ -1,11 +1,15 @@
 """Language identification on held-out made-up languages, and its Viterbi against a plain one."""
 
 import itertools
+import math
+import tracemalloc
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
+from kithstar.llm import language
 from kithstar.llm.language import best_labels, fit_languages, identify_languages
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support import by_key, rows
@@ -69,3 +73,49 @@ def test_an_empty_table_teaches_no_language_and_gets_no_label(spark):
     untrained = fit_languages(empty)
     assert untrained.label(["some words"], switch_penalty=10)[0].to_pylist() == ["und"]
     assert rows(identify_languages(empty, untrained)) == []
+
+
+def test_windows_change_no_label_score_or_span(model, monkeypatch):
+    random = Random(3)
+
+    def mixed() -> str:
+        parts = (prose(random, random.randint(1, 9), random.choice([*SYLLABLES.values(), "ba ke ra"])) for _ in range(150))
+        return " ".join(part + " 1" * random.choice([0, 0, 0, 200]) for part in parts)
+
+    texts = ["limo", mixed(), "", "1 " * 300, mixed(), "schung"]
+    whole = [column.tolist() for column in model.label(texts, switch_penalty=10)]
+    monkeypatch.setattr(language, "WINDOW_CELLS", 1)
+    assert [column.tolist() for column in model.label(texts, switch_penalty=10)] == whole
+
+
+def test_the_memory_for_one_text_does_not_grow_with_it(model):
+    text = prose(Random(4), 10_000) * 100
+    tracemalloc.start()
+    model.label([text], switch_penalty=10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15 * len(text)
+
+
+def test_single_words_get_the_language_that_plain_naive_bayes_gives_them(spark):
+    def grams(word: str) -> list[str]:
+        return [f" {word} "[at : at + n] for n in range(1, 5) for at in range(len(word) + 1) if at + n <= len(word) + 2]
+
+    texts = {lang: prose(Random(5), 800, SYLLABLES[lang]) for lang in ("aa", "bb")}
+    counts = {lang: Counter(gram for word in text.split() for gram in grams(word)) for lang, text in texts.items()}
+    pooled = counts["aa"] + counts["bb"]
+
+    def likelihood(word: str, own: Counter) -> float:
+        return sum(math.log(0.99 * own[g] / own.total() + 0.01 * (pooled[g] + 1) / (pooled.total() + 2**17)) for g in grams(word))
+
+    leads = {word: likelihood(word, counts["aa"]) - likelihood(word, counts["bb"]) for word in prose(Random(6), 300, "ba ke li ei ra ti ü").split()}
+    clear = {word: "aa" if lead > 0 else "bb" for word, lead in leads.items() if abs(lead) > 0.5}
+    fitted = fit_languages(table(spark, list(texts.items()), "lang text"))
+    assert fitted.label(list(clear), switch_penalty=10)[0].to_pylist() == list(clear.values())
+
+
+def test_any_number_of_languages_is_learned_in_a_bounded_model(spark):
+    docs = [(f"l{number}", prose(Random(number), 30, " ".join(prose(Random(-number), 4, "b d f g h k a e i o u").split()))) for number in range(600)]
+    fitted = fit_languages(table(spark, docs, "lang text"), model_cells=1 << 21)
+    assert len(fitted.languages) == 600 and fitted.gram_scores.size <= 1 << 21
+    assert fitted.label([text for _, text in docs[590:]], switch_penalty=10)[0].to_pylist() == [lang for lang, _ in docs[590:]]
