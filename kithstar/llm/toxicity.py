@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from kithstar.llm.arrays import offsets_of, owners, positions_in, ranges, run_offsets, run_starts, struct_lists
 from kithstar.llm.tasks import chunks, map_texts, sample_texts, strings
-from kithstar.llm.words import Words, translate
+from kithstar.llm.words import Words, translate, windows
 from kithstar.operators.skew import HotKeys
 from kithstar.sources.scratch import snapshot
 
 SENTENCE_ENDS = ".!?\n。！？"
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-MAX_FEATURES = 2_048
+# A feature is considered if it is this many times as frequent in toxic text as in other text, and if the log of the
+# likelihood ratio says that chance would bring that about less than once in twenty times.
+MIN_LIFT, MIN_SURPRISE = 2.5, 1.9
 
-# A feature is considered if it is at least this many times as frequent in toxic text as in other text.
-MIN_LIFT = 2.5
+# A very long text is scored in windows of about this many characters.
+WINDOW_CHARACTERS = 1 << 19
 
 SPARSITY, ITERATIONS, LEARNING_RATE = 0.5, 400, 0.2
 TRAINING_CHUNK_BYTES = 1 << 20
@@ -77,24 +79,34 @@ class ToxicityModel:
 
     def score(self, texts: Sequence[str], sentence_threshold: float) -> list:
         """The columns that :func:`score_toxicity` describes."""
-        sentences = _Sentences(texts)
-        (sentence, feature), text = sentences.hits(self.features), owners(sentences.offsets)
-        log_odds = self.bias + self.dilution * np.log(np.diff(sentences.offsets)[text])
-        hazards = np.logaddexp(0, log_odds + np.bincount(sentence, self.weights[feature], len(text)))
+        text, starts, ends, weights = self._weigh_sentences(texts)
+        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+        hazards = np.logaddexp(0, self.bias + self.dilution * np.log(np.diff(offsets)[text]) + weights)
         scores = -np.expm1(-np.bincount(text, hazards, len(texts)).astype(np.float64))
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, text, hazards)
         sentence_scores = -np.expm1(-hazards)
         offending = np.flatnonzero((sentence_scores >= sentence_threshold) | (hazards == worst[text]) & (scores[text] >= 0.5))
-        words, origin = sentences.words, sentences.words.characters.offsets[text[offending]]
-        located = struct_lists(
-            np.searchsorted(offending, sentences.offsets),
-            start=words.starts[sentences.cuts[offending]] - origin,
-            end=words.ends[sentences.cuts[offending + 1] - 1] - origin,
-            score=sentence_scores[offending],
-        )
-        return [scores, located]
+        located = {"start": starts[offending], "end": ends[offending], "score": sentence_scores[offending]}
+        return [scores, struct_lists(np.searchsorted(offending, offsets), **located)]
+
+    def _weigh_sentences(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """Each sentence's text, start, end and sum of weights. A sentence that a window's border parts is joined again."""
+        parts = []
+        for window in windows(texts, WINDOW_CHARACTERS):
+            sentences = _Sentences(window.texts)
+            (sentence, feature), text, words = sentences.hits(self.features), owners(sentences.offsets), sentences.words
+            origin = words.characters.offsets[text] - window.origin * (text == 0)
+            bounds = words.starts[sentences.cuts[:-1]] - origin, words.ends[sentences.cuts[1:] - 1] - origin
+            parts.append((window.first + text, *bounds, np.bincount(sentence, self.weights[feature], len(text))))
+        text, starts, ends, weights = map(np.concatenate, zip(*parts, strict=True))
+        is_new = np.ones(len(text) + 1, bool)
+        for border in set(offsets_of([len(part[0]) for part in parts]).tolist()) - {0, len(text)}:
+            between = texts[text[border]][ends[border - 1] : starts[border]]
+            is_new[border] = text[border - 1] != text[border] or any(sign in between for sign in SENTENCE_ENDS)
+        cuts = np.flatnonzero(is_new)
+        return text[cuts[:-1]], starts[cuts[:-1]], ends[cuts[1:] - 1], np.add.reduceat(weights, cuts[:-1])
 
 
 def score_toxicity(
@@ -104,6 +116,7 @@ def score_toxicity(
 
     These are ``start, end, score`` in code points: all that reach ``sentence_threshold``, and in a text that scores 0.5
     or more at least the worst, with ties. A text that is null or has no word scores 0. Rows are scored independently.
+    A very long text is read in windows, and only a few numbers per sentence are kept of it.
     """
     schema = "score double, offending array<struct<start: long, end: long, score: double>>"
     return map_texts(docs, lambda texts: model.score(texts, sentence_threshold), schema, keep, chunk_scale=0.5)
@@ -155,14 +168,13 @@ def _count_features(parts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_features(clean: tuple[np.ndarray, np.ndarray], toxic: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The features that are most surely more frequent in toxic text, by a likelihood-ratio test."""
+    """All features that are surely more frequent in toxic text, by a likelihood-ratio test."""
     features, in_toxic = toxic
     in_clean = np.append(clean[1], 0)[positions_in(clean[0], features)]
     toxic_share = (in_toxic.sum() + 1) / (in_toxic.sum() + clean[1].sum() + 2)
     share = in_toxic / (in_toxic + in_clean)
     surprise = in_toxic * np.log(share / toxic_share) + in_clean * np.log((1 - share + 1e-12) / (1 - toxic_share))
-    lifted = np.flatnonzero(in_toxic / toxic_share >= MIN_LIFT * in_clean / (1 - toxic_share))
-    return features[lifted[np.argsort(-surprise[lifted], kind="stable")[:MAX_FEATURES]]]
+    return features[(in_toxic / toxic_share >= MIN_LIFT * in_clean / (1 - toxic_share)) & (surprise >= MIN_SURPRISE)]
 
 
 @dataclass(frozen=True)

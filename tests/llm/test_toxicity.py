@@ -1,11 +1,15 @@
 """Noisy-or training on document labels, judged on held-out documents. The insults are made-up words."""
 
 import math
+import re
 from random import Random
 
+import numpy as np
 import pytest
 
-from kithstar.llm.toxicity import fit_toxicity, score_toxicity
+from kithstar.llm import toxicity
+from kithstar.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from kithstar.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support import by_key, rows
 
@@ -64,3 +68,27 @@ def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity(table(spark, []), table(spark, [], "doc_id toxic"))
     assert untrained.score(["grox", ""], sentence_threshold=0.25)[0] == pytest.approx([0, 0], abs=1e-6)
     assert rows(score_toxicity(table(spark, []), untrained)) == []
+
+
+@pytest.mark.parametrize("window", [12, toxicity.WINDOW_CHARACTERS])
+def test_scores_equal_a_plain_noisy_or_in_windows_of_any_size(monkeypatch, window):
+    monkeypatch.setattr(toxicity, "WINDOW_CHARACTERS", window)
+    random, weights = Random(4), {"ba": 2.0, "keli": 4.5, "mo": 0.5}
+    known = ToxicityModel(Words([" ".join(weights)]).hashes, np.array([*weights.values()]), bias=-4, dilution=-0.5)
+    gaps = [" ", " ", " ", ". ", " !", "\n", " -" * 30]
+    texts = ["".join(word + random.choice(gaps) + " " for word in prose(random, size, "ba ke li mo").split()) for size in range(60)]
+    for text, score, located in zip(texts, *known.score(texts, sentence_threshold=0), strict=True):
+        sentences = list(re.finditer(r"\w([^.!?\n]*\w)?", text))
+        odds = [math.exp(-4 + sum(weights.get(word, 0) for word in found[0].split())) / len(sentences) ** 0.5 for found in sentences]
+        assert score == pytest.approx(1 - math.prod(1 / (1 + each) for each in odds))
+        assert [(span["start"], span["end"]) for span in located.as_py()] == [found.span() for found in sentences]
+
+
+def test_equally_bad_sentences_are_all_located(model):
+    _, (located,) = model.score(["ba grox. ke li. ba grox"], sentence_threshold=2)
+    assert [span["start"] for span in located.as_py()] == [0, 16]
+
+
+def test_any_number_of_words_can_carry_weight():
+    words = np.arange(5_000, dtype=np.uint64)
+    assert len(toxicity._telling_features((words + 5_000, np.full(5_000, 30)), (words, np.full(5_000, 5)))) == 5_000
