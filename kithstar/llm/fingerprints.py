@@ -19,6 +19,9 @@ from kithstar.llm.words import code_points
 
 HEX_DIGITS = 8
 
+# A very long text is worked on this many k-mers at a time.
+STEP = 1 << 18
+
 UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -38,7 +41,7 @@ class OrderMinHash:
         """The fingerprint of the whole text, as eight hex digits per tuple.
 
         It depends on the text alone, so equal texts have equal fingerprints. Null counts as empty, and a text shorter
-        than ``k`` is a single k-mer.
+        than ``k`` is a single k-mer. A very long text takes twelve bytes per character.
         """
         return self.fingerprints(text)[0]
 
@@ -81,23 +84,38 @@ class OrderMinHash:
             selected[number] = kmers[np.sort(positions, axis=0)]
         hashes = np.zeros((len(texts), self.tuples), np.uint64)
         for place in range(self.tuple_size):
-            hashes = mix(hashes + selected[:, place])
+            hashes = mix(hashes + (selected[:, place] << 32))
         return hashes.astype(">u4")
 
     def _kmers(self, text: str) -> np.ndarray:
-        """A hash of each k-mer, in the upper half of 64 bits."""
-        hashes, width = code_points(text.ljust(self.k, "\uffff")) * GOLDEN, 1
-        while width < self.k:
-            step = min(width, self.k - width)
-            hashes, width = (hashes[:-step] >> 17) + hashes[step:], width + step
-            hashes *= GOLDEN
-        return hashes & UPPER_HALF
+        """A 32-bit hash of each k-mer."""
+        text = text.ljust(self.k, "\uffff")
+        kmers = np.empty(len(text) - self.k + 1, np.uint32)
+        for start in range(0, len(kmers), STEP):
+            hashes, width = code_points(text[start : start + STEP + self.k - 1]) * GOLDEN, 1
+            while width < self.k:
+                step = min(width, self.k - width)
+                hashes, width = (hashes[:-step] >> 17) + hashes[step:], width + step
+                hashes *= GOLDEN
+            kmers[start : start + STEP] = hashes >> 32
+        return kmers
 
 
 def _sorted_elements(kmers: np.ndarray) -> np.ndarray:
     """A hash of each k-mer and the number of its earlier occurrences in the upper half, its position in the lower."""
-    numbers = np.arange(len(kmers), dtype=np.uint64)
-    ordered = np.sort(kmers | numbers)
-    equal_kmers = ordered & UPPER_HALF
-    occurrence = numbers - np.maximum.accumulate(numbers * run_starts(equal_kmers))
-    return np.sort(mix(equal_kmers + occurrence) & UPPER_HALF | ordered - equal_kmers)
+    elements = kmers.astype(np.uint64)
+    parts = {start: elements[start : start + STEP] for start in range(0, len(elements), STEP)}
+    for start, part in parts.items():
+        part <<= 32
+        part |= np.arange(start, start + len(part), dtype=np.uint64)
+    elements.sort()
+    last_kmer, seen = 0, 0
+    for part in parts.values():
+        equal_kmers, numbers = part & UPPER_HALF, np.arange(len(part), dtype=np.uint64)
+        occurrence = numbers - np.maximum.accumulate(numbers * run_starts(equal_kmers))
+        if seen:
+            occurrence[equal_kmers == last_kmer] += seen
+        last_kmer, seen = equal_kmers[-1], occurrence[-1] + 1
+        part[:] = mix(equal_kmers + occurrence) & UPPER_HALF | part - equal_kmers
+    elements.sort()
+    return elements

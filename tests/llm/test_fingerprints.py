@@ -1,10 +1,14 @@
 """Order MinHash against exact k-mer similarities."""
 
+import tracemalloc
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
+from kithstar.llm import fingerprints
+from kithstar.llm.arrays import mix
 from kithstar.llm.fingerprints import OrderMinHash
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
 from tests.support import rows
@@ -66,3 +70,36 @@ def test_likeness_is_the_root_of_the_share_of_equal_tuples(spark):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     assert rows(table(spark, []).select(OrderMinHash().fingerprint("text"))) == []
+
+
+def plain_signature(sketch: OrderMinHash, text: str) -> list[int]:
+    """Order MinHash from its definition, one k-mer and one permutation at a time."""
+
+    def scrambled(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    kmers = [int(sketch._kmers(text[at : at + sketch.k])[0]) << 32 for at in range(len(text) - sketch.k + 1)]
+    ranks = [scrambled(kmer + kmers[:at].count(kmer)) >> 32 for at, kmer in enumerate(kmers)]
+    signature = []
+    for turn in range(sketch.tuples):
+        permuted, digest = sorted(((rank - 2**32 * turn // sketch.tuples) % 2**32, at) for at, rank in enumerate(ranks)), 0
+        for at in sorted(at for _, at in permuted[: sketch.tuple_size]):
+            digest = scrambled(digest + kmers[at])
+        signature.append(digest % 2**32)
+    return signature
+
+
+@pytest.mark.parametrize("step", [7, fingerprints.STEP])
+def test_signatures_follow_the_definition_in_steps_of_any_size(monkeypatch, step):
+    monkeypatch.setattr(fingerprints, "STEP", step)
+    sketch, texts = OrderMinHash(k=3, tuple_size=3, tuples=24), [prose(Random(1), 60), "a" * 90, "é𝒳" * 20]
+    assert sketch.signatures(texts).tolist() == [plain_signature(sketch, text) for text in texts]
+
+
+def test_a_very_long_text_takes_few_bytes_per_character():
+    text = prose(Random(2), 10_000) * 100
+    tracemalloc.start()
+    OrderMinHash().signatures([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 18 * len(text)
