@@ -2,22 +2,23 @@
 
 Pages of one shape are merged where they are read, so a large host sends on little more than its distinct shapes. Those
 are aligned in several groups and the groups with each other, always in the same order, so a wrapper does not depend on
-how the pages were partitioned. Its slots tell how much varying prose each place of the template holds; the article is
-the place that holds the most.
+how the pages were partitioned. A page is then matched against its wrapper, which tells the fixed text from the slots
+that vary, and the optional, repeated records of reader comments from the rest. The article lies in the place with the
+most varying prose, and is every block from the first such slot there to the last.
 """
 
 import functools
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithstar.llm.markup import ARTICLE, FURNITURE, parse_page
-from kithstar.llm.tasks import CHUNK_BYTES, Batches, chunks, in_batches, map_batches, named, rows_of, strings
-from kithstar.llm.wrappers import TEXT, Part, align, generalise, trim
+from kithstar.llm.markup import ARTICLE, FURNITURE, HINTED, LINKS, parse_page
+from kithstar.llm.tasks import Batches, in_batches, map_batches, named, rows_of, strings
+from kithstar.llm.wrappers import TEXT, Part, align, generalise, label_fit, widen
 from kithstar.operators.skew import HotKeys
 from kithstar.settings import Setting
 from kithstar.sources.scratch import snapshot
@@ -33,6 +34,10 @@ TEMPLATE_PAGES = 3
 
 CONTAINERS = frozenset({"div", "section", "main", "article", "form", "center", "table", "tr", "td"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+RUNNING_TEXT = frozenset({"p", "li", "td", "dd", "pre", "blockquote", "figcaption"})
+
+# A record with a block that averages no more than this, such as a name or a date, may be a comment.
+BYLINE_CHARS = 48
 
 
 def host_of(url: Column | str) -> Column:
@@ -56,7 +61,7 @@ def _merge_equal_shapes(batches: Batches) -> Iterator[list]:
     merged: dict[tuple[str, str], Part] = {}
     for batch in batches:
         for host, source in zip(*map(strings, batch.columns), strict=True):
-            page = trim(parse_page(source)[0])
+            page = widen(parse_page(source)[0])
             key = host, page.expression()
             merged[key] = generalise(merged[key], page) if key in merged else page
         if len(merged) > SHAPES_IN_MEMORY:
@@ -69,7 +74,7 @@ def _align(wrappers: DataFrame) -> DataFrame:
     """Align the rows ``host, group, shape, wrapper`` of each host and group into one wrapper, as a stream."""
 
     def merge(parts: Iterable[Part]) -> Part:
-        return functools.reduce(lambda wrapper, sample: trim(generalise(wrapper, sample)), parts)
+        return functools.reduce(lambda wrapper, sample: widen(generalise(wrapper, sample)), parts)
 
     def aligned(batches: Batches) -> Iterator[tuple]:
         for key, group in itertools.groupby(rows_of(batches), itemgetter(0, 1)):
@@ -88,7 +93,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keep: Sequence[str]
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. Null or empty
     html gives an empty text. A page whose ``url`` has no wrapper, and any part of a page that its wrapper does not
     know, is judged by its own text. Of places with equally much prose, the first is the article. Repeated rows come
-    back repeated.
+    back repeated. A very long page is parsed whole, in memory proportional to its size.
     """
     kept = [name for name in keep if name.lower() != "text"]
     carried = [named(name).alias(f"kept_{number}") for number, name in enumerate(kept)]
@@ -105,103 +110,183 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keep: Sequence[str]
         large_hosts = HotKeys.from_counts(saved.frame.select("host", "pages"), saved.metrics["largest"])
         joined = large_hosts.join(rows.where("host <> ''"), by_host, "host", "left")
         joined = joined.unionByName(rows.where("host = ''"), allowMissingColumns=True)
-    limit = CHUNK_BYTES.get(pages.sparkSession)
 
     def extract(batches: Batches) -> Iterator[list]:
         load = functools.lru_cache(256)(Part.from_json)
-        for chunk in chunks(batches, "html", limit):
-            sources = zip(strings(chunk["html"]), strings(chunk["wrapper"]), strict=True)
-            yield [*chunk.columns[2:], [main_text(source, load(wrapper) if wrapper else None) for source, wrapper in sources]]
+        for batch in batches:
+            sources = zip(strings(batch["html"]), strings(batch["wrapper"]), strict=True)
+            yield [*batch.columns[2:], [main_text(source, load(wrapper) if wrapper else None) for source, wrapper in sources]]
 
     schema = StructType(rows.schema.fields[2:]).add("text", "string")
     return map_batches(joined.select("html", "wrapper", *rows.columns[2:]), extract, schema).toDF(*kept, "text")
 
 
 def main_text(source: str, wrapper: Part | None) -> str:
-    """The text that a page has in its wrapper's article slots."""
+    """The text that a page has in its wrapper's article slots. Without a wrapper, the page is its own."""
     page, blocks = parse_page(source)
     if wrapper:
-        _adopt_figures(page, wrapper)
-    chosen = sorted(block for slot in _article_slots(page) for block in slot.blocks)
-    return "\n".join([blocks[block] for block in chosen])
+        _match(page, wrapper)
+    return "\n".join([blocks[block] for block in _Reading(page).article_blocks()])
 
 
-def _adopt_figures(part: Part, known: Part) -> None:
-    """Match a page against its wrapper, and give each part the figures of the whole host."""
-    part.pages, part.chars, part.linked, part.content = known.pages, known.chars, known.linked, known.content
-    part.repeated |= known.repeated
+def _match(part: Part, known: Part) -> None:
+    """Match a page against its wrapper, and give each part what the whole host shows about it."""
+    part.pages, part.fills, part.chars, part.linked = known.pages, known.fills, known.chars, known.linked
+    part.content, part.optional, part.repeated = known.content, known.optional, part.repeated or known.repeated
+    looped = [inner for start, stop in known.loops for inner in known.parts[start:stop]]
     for own, match in align(part.parts, known.parts):
-        if own and match:
-            _adopt_figures(own, match)
-
-
-def _article_slots(page: Part) -> list[Part]:
-    _drop_furniture(page, page)
-    slots = [
-        (element.tag, slot)
-        for place in _article_places(page)
-        for element in place.walk()
-        for slot in element.parts
-        if slot.label == TEXT and (element.tag == "p" or element.tag in HEADINGS or slot.linked <= 0.7 * slot.chars)
-    ]
-    body = [slot for tag, slot in slots if tag != "h1"]
-    # If hardly anything varies, the host's pages are copies of one article and not a template around several.
-    are_copies = 3 * sum(map(_mean_chars, filter(_is_template, body))) > 2 * sum(map(_mean_chars, body))
-    return [slot for tag, slot in slots if are_copies or tag == "h1" or not _is_template(slot)]
+        if own and not match:
+            # What is left over may be a further turn of a repeated part or group.
+            again = [*looped, *(inner for inner in known.parts if inner.repeated)]
+            match = max(again, key=functools.partial(label_fit, own), default=None)
+        if own and match and label_fit(own, match):
+            _match(own, match)
+
+
+class _Reading:
+    """A matched page, in which the article is looked for."""
+
+    def __init__(self, page: Part):
+        self.page = page
+        titles = [part for part in _outside_furniture(page) if part.tag == "h1" and _varies(part)]
+        self.headline_tag = "h1" if titles else "h2"
+
+    def article_blocks(self) -> list[int]:
+        self._drop(self.page, lambda part: part.role == FURNITURE and not self._is_frame(part))
+        places = self._article_places()
+        body = [slot for place in places for tag, slot, _ in _slots(place) if tag != "h1"]
+        # If hardly anything varies, the host's pages are copies of one article and not a template around several.
+        if 3 * sum(map(_mean_chars, filter(_is_template, body))) > 2 * sum(map(_mean_chars, body)):
+            for slot in body:
+                slot.content = None
+        for place in places:
+            self._drop(place, lambda part: part.role == HINTED and not (_has_running_text(part) or self._has_headline(part)))
+        blocks = sorted(
+            (block, tag, not (in_record or _is_trimmed(tag, slot, place is self.page)))
+            for place in places
+            for tag, slot, in_record in _slots(place)
+            for block in slot.blocks
+        )
+        marking = [number for number, (*_, marks) in enumerate(blocks) if marks]
+        first, last = (marking[0], marking[-1]) if marking else (0, -1)
+        while first and blocks[first - 1][1] in HEADINGS and blocks[first][1] != "h1":
+            first -= 1
+        while first < last < len(blocks) - 1 and blocks[last][1] in HEADINGS:
+            last -= 1
+        return [block for block, *_ in blocks[first : last + 1]]
+
+    def _drop(self, place: Part, is_unwanted: Callable[[Part], bool]) -> None:
+        for element in place.walk():
+            if any(part.role for part in element.parts):
+                element.parts = [part for part in element.parts if not is_unwanted(part)]
+
+    def _is_frame(self, part: Part) -> bool:
+        """Whether a part that is marked as furniture holds the article, or its title, all the same."""
+        tags = {inner.tag for inner in part.walk()}
+        if "main" in tags or part.tag == "header" and any(inner.pages > 1 and self._is_headline(inner) for inner in part.parts):
+            return True
+        if "p" not in tags or part.tag in ("nav", "aside", "footer") and "h1" not in tags:
+            return False
+        is_titled = self._has_headline(part) or part.tag == "article" and self.headline_tag != "h1" and not part.repeated
+        return is_titled and 2 * _prose(part) > _prose(self.page)
+
+    def _article_places(self) -> list[Part]:
+        """Descend to the container that holds most of the prose. Its headline is added if it lies before it."""
+        place, headline = self.page, []
+        while place.role != ARTICLE and (containers := [part for part in place.parts if part.tag in CONTAINERS]):
+            best = max(containers, key=self._promise)
+            beside = sum(_prose(part) for part in place.parts if part.tag not in CONTAINERS | HEADINGS)
+            if self._promise(best) <= max(_prose(place) / 2, 6 * beside) or self._is_one_section(best, place):
+                break
+            earlier = itertools.takewhile(lambda part: part is not best, place.parts)
+            headline += [inner for part in earlier for inner in part.walk() if self._is_headline(inner)]
+            place = best
+        return [place] if self._has_headline(place) else [*headline[-1:], place]
+
+    def _promise(self, container: Part) -> float:
+        """A container's prose, counted higher if it has a headline and much higher if it is or holds a marked article."""
+        is_marked = any(part.role == ARTICLE and not part.repeated for part in container.walk())
+        weight = 3 if self._has_headline(container) else 0.3 if container.role == HINTED else 1
+        return _prose(container) * (10 if is_marked else 1) * weight
+
+    def _is_one_section(self, container: Part, place: Part) -> bool:
+        """Whether the article goes on beside the container: in the paragraphs under a title, or in sections like it."""
+        if any(part.role == ARTICLE or part.tag == "h1" for part in container.walk()):
+            return False
+        others = [part for part in place.parts if part is not container and _has_running_text(part)]
+        if any(map(self._is_headline, place.parts)) and any(part.tag in ("p", "section") for part in others):
+            return True
+        opening = container.tag, container.parts[0].tag
+        return opening[1] in HEADINGS and any((part.tag, part.parts[0].tag) == opening for part in others)
+
+    def _is_headline(self, part: Part) -> bool:
+        return part.tag in ("h1", self.headline_tag) and _varies(part)
+
+    def _has_headline(self, part: Part) -> bool:
+        return any(map(self._is_headline, part.walk()))
+
+
+def _outside_furniture(part: Part) -> Iterator[Part]:
+    waiting = [part]
+    while waiting:
+        yield (part := waiting.pop())
+        waiting += [inner for inner in part.parts if inner.role != FURNITURE]
+
+
+def _slots(place: Part) -> Iterator[tuple[str, Part, bool]]:
+    """Each slot with its element's tag, and whether it is in a record of a list that some of the host's pages lack."""
+    waiting = [(place, False, False)]
+    while waiting:
+        element, is_optional, in_record = waiting.pop()
+        for part in element.parts:
+            if part.label == TEXT:
+                yield element.tag, part, in_record
+            else:
+                may_lack = is_optional or part.optional
+                waiting.append((part, may_lack, in_record or may_lack and _is_record(part) and _has_byline(part)))
+
+
+def _is_trimmed(tag: str, slot: Part, in_open_page: bool) -> bool:
+    """Whether a slot is left out unless it stands between others: fixed text, and links that may be a menu."""
+    if _is_template(slot):
+        return tag not in ("h1", "th", "dt")
+    is_links = slot.linked > 0.7 * slot.chars and tag != "p" and tag not in HEADINGS
+    return is_links and (in_open_page or slot.role == LINKS)
 
 
 def _is_template(slot: Part) -> bool:
     return slot.content is not None and slot.pages >= TEMPLATE_PAGES
 
 
-def _drop_furniture(element: Part, page: Part) -> None:
-    """Remove what is marked as furniture, unless the mark is on a frame around the article, as in ``has-sidebar``."""
+def _varies(element: Part) -> bool:
+    return any(slot.content is None or slot.pages == 1 for slot in element.parts)
 
-    def is_frame(part: Part) -> bool:
-        tags = {inner.tag for inner in part.walk()}
-        return "main" in tags or {"h1", "p"} <= tags and 3 * _mean_chars(part) > 2 * _mean_chars(page)
 
-    element.parts = [part for part in element.parts if part.role != FURNITURE or is_frame(part)]
-    for part in element.parts:
-        _drop_furniture(part, page)
+def _has_running_text(part: Part) -> bool:
+    """Whether a part has paragraphs or the like that are neither fixed, nor links, nor a list of signed records."""
+    if _is_record(part) and _has_byline(part):
+        return False
+    own = (slot for slot in part.parts if slot.label == TEXT and part.tag in RUNNING_TEXT)
+    return any(not _is_template(slot) and slot.linked <= 0.7 * slot.chars for slot in own) or any(map(_has_running_text, part.parts))
 
 
-def _article_places(page: Part) -> list[Part]:
-    """Descend to the container that holds most of the prose. Its headline is added if it lies just before it."""
-    place, headline = page, []
-    while place.role != ARTICLE and (containers := [part for part in place.parts if part.tag in CONTAINERS]):
-        best = max(containers, key=_promise)
-        beside = sum(_prose(part) for part in place.parts if part.tag not in CONTAINERS | HEADINGS)
-        if _promise(best) <= max(_prose(place) / 2, 6 * beside):
-            break
-        earlier = itertools.takewhile(lambda part: part is not best, place.parts)
-        headline += [inner for part in earlier for inner in part.walk() if _is_headline(inner)]
-        place = best
-    return [place] if any(map(_is_headline, place.walk())) else [*headline[-1:], place]
+def _is_record(part: Part) -> bool:
+    """Whether a part is a repeated container with several slots but no heading, as in a list of comments."""
+    is_repeated = part.repeated and part.tag in ("div", "li", "article") and len(part.parts) > 1
+    return is_repeated and not any(inner.tag in ("h1", "h2") for inner in part.parts)
 
 
-def _promise(container: Part) -> float:
-    """A container's prose, counted higher if it has a headline and much higher if it is or holds a marked article."""
-    inside = list(container.walk())
-    is_marked = any(part.role == ARTICLE and not part.repeated for part in inside)
-    return _prose(container) * (10 if is_marked else 1) * (3 if any(map(_is_headline, inside)) else 1)
-
-
-def _is_headline(part: Part) -> bool:
-    return part.tag == "h1" and any(slot.content is None or slot.pages == 1 for slot in part.parts)
+def _has_byline(record: Part) -> bool:
+    bare = (slot for element in record.walk() if element.tag in ("div", "h4", "h5", "h6") for slot in element.parts)
+    return any(slot.label == TEXT and slot.chars <= BYLINE_CHARS * slot.fills for slot in bare)
 
 
 def _prose(part: Part) -> float:
-    """The unlinked characters that a page has here. Text that all pages share counts once among them.
-
-    A repeated container with several slots but no heading is a list of records, such as comments, and counts little.
-    """
+    """The unlinked characters that a page has here. Text that all pages share counts once among them, records little."""
     if part.label == TEXT:
         return (part.chars - part.linked) / part.pages ** (1 if part.content is None else 2)
-    is_record = part.repeated and part.tag in ("div", "li", "article") and len(part.parts) > 1
-    is_record = is_record and not any(inner.tag in ("h1", "h2") for inner in part.parts)
-    return sum(map(_prose, part.parts)) * (0.1 if is_record else 1)
+    return sum(map(_prose, part.parts)) * (0.1 if _is_record(part) else 1)
 
 
-def _mean_chars(part: Part) -> float:
-    return sum(inner.chars / inner.pages for inner in part.walk())
+def _mean_chars(slot: Part) -> float:
+    return slot.chars / slot.pages

@@ -3,10 +3,12 @@
 import html
 import re
 import zlib
+from collections import Counter
 
 from kithstar.llm.wrappers import TEXT, Part, fold_repeats
 
-ARTICLE, FURNITURE, LINKS = "article", "furniture", "links"
+# The roles of parts. A name that only contains a furniture word, such as "related-work", is no more than a hint.
+ARTICLE, FURNITURE, HINTED, LINKS = "article", "furniture", "hinted", "links"
 
 # A comment, an element whose content is not page text, a tag, or a declaration.
 TOKEN = re.compile(
@@ -30,13 +32,22 @@ CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td",
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
+    "sharing sidebar social sponsor subscribe widget".split()
 )
 
-MAX_DEPTH = 100
+# Words that leave the meaning of a furniture word as it is, as in "top-nav"; and those for parts of an article.
+ARTICLE_WORDS = frozenset("article content entry post section story".split())
+NEUTRAL_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container form icons inline inner item left links list main page "
+    "panel posts primary right signup site slot stories text top unit user wrap wrapper".split()
+)
+
+# Below this depth, an element is merged with its parent if one of the same tag and role is open there already.
+PLAIN_DEPTH = 100
 
 
 def parse_page(source: str) -> tuple[Part, list[str]]:
@@ -58,7 +69,9 @@ class _PageBuilder:
     """The open elements, and the text since the last block boundary. ``muted`` are open inline furniture tags."""
 
     def __init__(self):
-        self.open, self.tags = [Part("page")], ["page"]
+        self.open, self.tags, self.open_tags = [Part("page")], ["page"], Counter()
+        self.deep_kinds: set[tuple[str, str]] = set()
+        self.open_articles = 0
         self.blocks: list[str] = []
         self.linked: list[int] = []
         self.pieces: list[str] = []
@@ -75,9 +88,7 @@ class _PageBuilder:
             self._end_block()
             while self.tags[-1] == "p" or self.tags[-1] in CLOSED_BY.get(tag, ()):
                 self._close()
-            is_too_deep = len(self.open) >= MAX_DEPTH
-            self.open.append(self.open[-1] if is_too_deep else Part(*self._describe(tag, attributes)))
-            self.tags.append(tag)
+            self._open(tag, Part(*self._describe(tag, attributes)))
         elif tag in BREAK_TAGS:
             self._end_block()
         elif tag not in VOID_TAGS:
@@ -89,7 +100,7 @@ class _PageBuilder:
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in BREAK_TAGS:
             self._end_block()
-            if tag in self.tags[-MAX_DEPTH:]:
+            if self.open_tags[tag]:
                 self.in_link = False
                 while self._close() != tag:
                     pass
@@ -107,7 +118,7 @@ class _PageBuilder:
             part.pages = 1
             if part.blocks:
                 text = "".join([self.blocks[block] for block in part.blocks])
-                part.chars, part.content = len(text), zlib.crc32(text.encode())
+                part.fills, part.chars, part.content = len(part.blocks), len(text), zlib.crc32(text.encode())
                 part.linked = sum([self.linked[block] for block in part.blocks])
         return root
 
@@ -119,13 +130,17 @@ class _PageBuilder:
         values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
         is_heading = tag[1:].isdigit()
         names = f"{values.get('class', '')} {'' if is_heading else values.get('id', '')} {values.get('role', '')}"
-        hints = set(FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))) | FURNITURE_TAGS & {tag}
-        if "header" in hints and any(part.role == ARTICLE or part.tag == "main" for part in self.open[:MAX_DEPTH]):
-            hints.remove("header")
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         is_article = "article" in (tag, values.get("role")) or values.get("itemprop") == "articlebody"
+        heads_article = bool(is_heading or self.open_articles or self.open_tags["main"])
+        # Within a sentence, a name can mark nothing but an advert.
+        telling = FURNITURE_WORDS if tag in BLOCK_TAGS else ADVERT_WORDS
+        marks = {_mark_of(name, telling, heads_article) for name in (tag, *names.split())}
+        if is_hidden or tag in FURNITURE_TAGS - {"header"} or (FURNITURE in marks and tag != "main"):
+            role = FURNITURE
+        else:
+            role = ARTICLE if is_article else HINTED if HINTED in marks and tag != "main" and not is_heading else ""
         first_name = re.sub("[^a-z-]+", "", names.split()[0]) if names.strip() else ""
-        role = FURNITURE if (hints and tag != "main") or is_hidden else ARTICLE if is_article else ""
         return f"{tag}.{first_name}" if first_name else tag, role
 
     def _end_block(self) -> None:
@@ -136,11 +151,35 @@ class _PageBuilder:
             self.linked.append(min(self.link_chars, len(text)))
         self.pieces, self.muted, self.link_chars = [], [], 0
 
+    def _open(self, tag: str, element: Part) -> None:
+        is_deep = len(self.open) >= PLAIN_DEPTH
+        if is_deep and (tag, element.role) in self.deep_kinds:
+            element = self.open[-1]
+        else:
+            self.open_articles += element.role == ARTICLE
+            if is_deep:
+                self.deep_kinds.add((tag, element.role))
+        self.open.append(element)
+        self.tags.append(tag)
+        self.open_tags[tag] += 1
+
     def _close(self) -> str:
         """Close the innermost element, which is dropped if it holds no text, and return its tag."""
-        element = self.open.pop()
-        if element is not self.open[-1] and element.parts:
+        element, tag = self.open.pop(), self.tags.pop()
+        self.open_tags[tag] -= 1
+        if element is not self.open[-1]:
+            self.open_articles -= element.role == ARTICLE
+            self.deep_kinds.discard((tag, element.role))
             if len(element.parts) > 1:
                 fold_repeats(element)
-            self.open[-1].parts.append(element)
-        return self.tags.pop()
+            if element.parts:
+                self.open[-1].parts.append(element)
+        return tag
+
+
+def _mark_of(name: str, telling: frozenset[str], heads_article: bool) -> str:
+    """Whether a class or id names furniture outright, only hints at it, or neither. An article's header is neither."""
+    words = set(re.findall("[a-z]{2,}", name))
+    if heads_article or words & ARTICLE_WORDS:
+        words.discard("header")
+    return "" if words.isdisjoint(telling) else HINTED if words - FURNITURE_WORDS - NEUTRAL_WORDS else FURNITURE

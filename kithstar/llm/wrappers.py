@@ -6,15 +6,14 @@ sequence that follows itself becomes a repeated group. Slots also keep figures o
 """
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 
-TEXT = "#text"
+TEXT, ANY_CLASS = "#text", ".*"
 
-# The longest sequence of siblings that is tried as a repeated group.
-MAX_GROUP = 4
-
-# A wrapper keeps this many siblings in one place, the commonest. What it lacks is judged from the page alone.
+# An element with more parts than this has no fixed layout, and is widened to take its parts in any order.
 MAX_SIBLINGS = 96
 
 # Without a class, two of these are alike only if their contents are.
@@ -26,8 +25,8 @@ class Part:
     """An element with its ``parts``, or a text slot.
 
     ``loops`` are the ``[start, stop)`` of the parts that repeat as a group. ``pages`` counts the pages that have this
-    part, and ``chars`` and ``linked`` all text and link text in a slot. ``content`` is a checksum of a slot's text while
-    all pages agree on it. ``blocks`` are the numbers of the page's texts in the slot; they are not saved.
+    part, and ``fills``, ``chars`` and ``linked`` the blocks, all text and link text in a slot. ``content`` is a checksum
+    of a slot's text while all pages agree on it. ``blocks`` are the numbers of a page's texts in it; they are not saved.
     """
 
     label: str
@@ -37,6 +36,7 @@ class Part:
     optional: bool = False
     repeated: bool = False
     pages: int = 0
+    fills: int = 0
     chars: int = 0
     linked: int = 0
     content: int | None = None
@@ -67,7 +67,7 @@ class Part:
 
     def to_json(self) -> str:
         def fields(part: Part) -> list:
-            figures = [part.optional, part.repeated, part.pages, part.chars, part.linked, part.content]
+            figures = [part.optional, part.repeated, part.pages, part.fills, part.chars, part.linked, part.content]
             return [part.label, part.role, [fields(inner) for inner in part.parts], part.loops, *figures]
 
         return json.dumps(fields(self), separators=(",", ":"))
@@ -89,10 +89,15 @@ def fold_repeats(element: Part) -> None:
         else:
             folded.append(part)
     element.parts = parts = []
+    # A group can only end where its last two labels have followed each other before.
+    ends_of = defaultdict(set)
     for part in folded:
         parts.append(part)
-        for width in range(2, min(MAX_GROUP, len(parts) // 2) + 1):
-            if all(map(_alike, parts[-2 * width : -width], parts[-width:])):
+        earlier = ends_of[parts[-2].label if len(parts) > 1 else None, part.label]
+        widths = sorted(len(parts) - end for end in earlier if len(parts) <= 2 * end <= 2 * len(parts) - 4)
+        earlier.add(len(parts))
+        for width in widths:
+            if all(_alike(parts[place - width], parts[place]) for place in range(-width, 0)):
                 for first, second in zip(parts[-2 * width : -width], parts[-width:], strict=True):
                     generalise(first, second)
                 del parts[-width:]
@@ -106,7 +111,10 @@ def generalise(wrapper: Part, sample: Part) -> Part:
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.pages += sample.pages
+    if wrapper.label != sample.label:
+        wrapper.label = wrapper.tag + ANY_CLASS
     if wrapper.label == TEXT:
+        wrapper.fills += sample.fills
         wrapper.chars += sample.chars
         wrapper.linked += sample.linked
         wrapper.blocks += sample.blocks
@@ -130,16 +138,16 @@ def generalise(wrapper: Part, sample: Part) -> Part:
 
 def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part | None]]:
     """Pair up two sequences in order so that the pairs are as similar as possible. The rest is paired with None."""
-    if len(left) == len(right) and all(map(_same_tag, left, right)):
+    names = [[(part.label, part.role) for part in side] for side in (left, right)]
+    if names[0] == names[1]:
         return list(zip(left, right, strict=True))
     if min(len(left), len(right)) > MAX_SIBLINGS:
-        half, other_half = len(left) // 2, len(right) // 2
-        return align(left[:half], right[:other_half]) + align(left[half:], right[other_half:])
+        return _align_by_runs(left, right, SequenceMatcher(None, *names))
     left_paths, right_paths = [_paths(part) for part in left], [_paths(part) for part in right]
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
         for j in reversed(range(len(right))):
-            gain = 1 + 2 * _overlap(left_paths[i], right_paths[j]) if _same_tag(left[i], right[j]) else 0
+            gain = (fit := label_fit(left[i], right[j])) and fit * (1 + 2 * _overlap(left_paths[i], right_paths[j]))
             best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + gain)
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
@@ -150,21 +158,48 @@ def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part |
     return pairs
 
 
-def trim(wrapper: Part) -> Part:
-    """Drop the rarest siblings beyond ``MAX_SIBLINGS``, so that a host's wrapper does not grow with its pages."""
+def _align_by_runs(left: list[Part], right: list[Part], runs: SequenceMatcher) -> list[tuple[Part | None, Part | None]]:
+    """Pair up the longest common runs. Only two very long elements within one page get here, as wrappers are widened."""
+    pairs = []
+    for change, i, left_end, j, right_end in runs.get_opcodes():
+        if change == "equal":
+            pairs += zip(left[i:left_end], right[j:right_end], strict=True)
+        else:
+            pairs += [*((part, None) for part in left[i:left_end]), *((None, part) for part in right[j:right_end])]
+    return pairs
+
+
+def widen(wrapper: Part) -> Part:
+    """Turn each element with more than ``MAX_SIBLINGS`` parts into one repeated group of optional parts.
+
+    It has a part for each common label, and one per tag that takes any class. So a host's wrapper does not grow with
+    its pages, and still accepts every one of them.
+    """
     for element in wrapper.walk():
         if len(element.parts) > MAX_SIBLINGS:
-            commonest = sorted(range(len(element.parts)), key=lambda place: -element.parts[place].pages)
-            element.parts, element.loops = [element.parts[place] for place in sorted(commonest[:MAX_SIBLINGS])], []
+            uses, merged = Counter(), {}
+            for part in element.parts:
+                uses[part.label] += part.pages
+            named = {TEXT, *(label for label, count in uses.most_common(MAX_SIBLINGS // 3) if count > 1)}
+            for part in element.parts:
+                part.label, part.optional = part.label if part.label in named else part.tag + ANY_CLASS, True
+                key = part.label, part.role
+                merged[key] = generalise(merged[key], part) if key in merged else part
+            element.parts, element.loops = list(merged.values()), [(0, len(merged))]
     return wrapper
 
 
-def _same_tag(first: Part, second: Part) -> bool:
-    return first.label == second.label and first.role == second.role
+def label_fit(first: Part, second: Part) -> float:
+    """1 for equal labels and roles, less if one takes any class, else 0."""
+    if first.role != second.role:
+        return 0
+    if first.label == second.label:
+        return 1
+    return 0.25 * (first.tag == second.tag and ANY_CLASS in first.label + second.label)
 
 
 def _alike(first: Part, second: Part) -> bool:
-    if not _same_tag(first, second):
+    if first.label != second.label or first.role != second.role:
         return False
     return first.label not in GENERIC_LABELS or _overlap(_paths(first), _paths(second)) > 0.7
 

@@ -1,14 +1,19 @@
 """Wrapper inference and extraction on made-up sites whose articles are known."""
 
 import functools
+import itertools
+import re
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from kithstar.llm import queries
 from kithstar.llm.extraction import extract_main_text, infer_wrappers, main_text
 from kithstar.llm.markup import parse_page
-from kithstar.llm.wrappers import MAX_SIBLINGS, Part, generalise, trim
-from tests.llm.corpus import prose, table
+from kithstar.llm.wrappers import MAX_SIBLINGS, TEXT, Part, align, generalise, widen
+from tests.llm.corpus import data_folder, prose, table
 from tests.support import assert_same_rows, rows
 
 COLUMNS = "page_id url html"
@@ -23,6 +28,9 @@ SITES = {
         <div class="x2">{comments}</div><div class="legal">{fixed}</div></div>""",
     "bare": """<div>{links}</div><div><h1>{title}</h1>{body}</div><div><h3>Readers</h3>{comments}</div>
         <div>{fixed}</div>""",
+    "meaningless": """<div class="qa"><div class="zx">{links}</div><div class="kk">{fixed}</div><div class="pw">
+        <div class="mm">Filed under news</div><h2 class="yy">{title}</h2>{body}<div class="uu">Thanks for reading.</div>
+        <h3 class="vv">Readers</h3>{comments}</div><div class="jj">{noise}</div></div>""",
     "tables": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td><h4>About</h4>{fixed}</table>""",
 }
 
@@ -43,7 +51,85 @@ def page(random: Random, site: str) -> tuple[str, str]:
 
 
 def wrapper_of(*pages: str) -> Part:
-    return functools.reduce(lambda wrapper, sample: trim(generalise(wrapper, sample)), (parse_page(html)[0] for html in pages))
+    return functools.reduce(lambda wrapper, sample: widen(generalise(wrapper, sample)), (parse_page(html)[0] for html in pages))
+
+
+def as_pattern(part: Part) -> str:
+    inner = [as_pattern(each) for each in part.parts]
+    for start, stop in part.loops:
+        inner[start] = f"(?:{inner[start]}"
+        inner[stop - 1] += ")+"
+    written = "[^<]+" if part.label == TEXT else rf"<{part.tag}\b[^>]*>{''.join(inner)}</{part.tag}>"
+    return f"(?:{written})" + ("", "?", "+", "*")[part.optional + 2 * part.repeated]
+
+
+def accepts(wrapper: Part, html: str) -> bool:
+    """Whether the wrapper, read as an ordinary regular expression, matches well-formed markup."""
+    return re.fullmatch(as_pattern(wrapper), f"<page>{html}</page>") is not None
+
+
+def flat_page(tags) -> str:
+    return "".join(f"<{tag}>text</{tag}>" for tag in tags)
+
+
+TAG_LISTS = st.lists(st.sampled_from(["p", "h1", "h2", "pre"]), max_size=7)
+
+
+@settings(deadline=None)
+@given(st.lists(TAG_LISTS, min_size=1, max_size=3))
+def test_a_wrapper_accepts_the_pages_that_it_was_learned_from(pages):
+    assert all(accepts(wrapper_of(*map(flat_page, pages)), flat_page(tags)) for tags in pages)
+
+
+@settings(deadline=None)
+@given(TAG_LISTS, TAG_LISTS)
+def test_an_alignment_pairs_as_many_tags_as_trying_every_subsequence_does(left, right):
+    def subsequences(tags: list[str]) -> set[tuple]:
+        return {chosen for size in range(len(tags) + 1) for chosen in itertools.combinations(tags, size)}
+
+    pairs = align([*map(Part, left)], [*map(Part, right)])
+    assert [[pair[side].label for pair in pairs if pair[side]] for side in (0, 1)] == [left, right]
+    assert sum(all(pair) for pair in pairs) == max(map(len, subsequences(left) & subsequences(right)))
+
+
+def test_a_repeated_group_of_any_width_is_found():
+    tags = ["h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"]
+    assert wrapper_of(flat_page(tags * 3)).expression() == f"<page>({flat_page(tags).replace('text', TEXT)})+</page>"
+
+
+def test_very_many_irregular_siblings_lose_no_text():
+    def part(seed: int) -> str:
+        names = Random(seed).choices("abcdefgh", k=400)
+        return "<div class=part>" + "".join(f"<p class={name}>{seed} {number}" for number, name in enumerate(names)) + "</div>"
+
+    pages = [f"<article>{part(seed)}{part(seed + 10)}</article>" for seed in range(3)]
+    assert main_text(pages[0], wrapper_of(*pages)) == "\n".join(f"{seed} {n}" for seed in (0, 10) for n in range(400))
+
+
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ('<article class="post tag-cookies"><h2>{0}</h2><p>{1}</p></article>', "{0}\n{1}"),
+        ('<article class="post cookies"><h2>{0}</h2><p>{1} {2}</p></article>', "{0}\n{1} {2}"),
+        ('<article><p>{0}</p><section id="related-work"><h2>Related</h2><p>{1}</section></article>', "{0}\nRelated\n{1}"),
+        ('<article><p>{0} at <span class="share-price">41.20</span> <b class=share>up</b></article>', "{0} at 41.20 up"),
+        ("<article><h1>{0}</h1><h2>Ingredients</h2><p>{1}</p></article>", "{0}\nIngredients\n{1}"),
+        ("<article><h2>Ingredients</h2><p>{1}</p></article>", "Ingredients\n{1}"),
+        ("<article><p>{0}</p><ul><li><a href=x>{1}</a></ul></article>", "{0}\n{1}"),
+        ("<div><h1>{0}</h1><section id=a><p>{1} {1} {1}</section><section id=b><p>{2}</section></div>", "{0}\n{1} {1} {1}\n{2}"),
+        ('<article><p>{0}<div class="ad-leaderboard">{1}</div><p>{2}<ul class=related-reads><li><a>{1}</ul></article>', "{0}\n{2}"),
+    ],
+)
+def test_a_name_alone_takes_nothing_from_an_article(article, text):
+    fillings = [[prose(Random(3 * seed + place), 12) for place in range(3)] for seed in range(5)]
+    pages = [f"<nav><a href=/>Home</a></nav>{article.format(*filling)}<footer>Imprint</footer>" for filling in fillings]
+    assert main_text(pages[0], wrapper_of(*pages)) == main_text(pages[0], None) == text.format(*fillings[0])
+
+
+def test_the_query_counts_the_code_points_of_each_article(spark, tmp_path):
+    pages = [(1, "http://a.example", "<article><p>é 𝒳</article>"), (2, None, None)]
+    found = queries.main_texts(spark, data_folder(tmp_path, pages=(COLUMNS, pages)))
+    assert sorted(rows(found)) == [(1, "http://a.example", "é 𝒳", 3), (2, None, "", 0)]
 
 
 def test_mismatches_become_slots_optional_parts_and_repeated_groups():
@@ -65,6 +151,9 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
         ("<nav>only a menu</nav><script>unclosed <p>code", ""),
         ("plain text", "plain text"),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
+        pytest.param("<div>" * 500 + "<nav>menu</nav><p>deep</p>" + "</div>" * 500, "deep", id="deep menu"),
+        pytest.param("<nav>" + "<div>" * 500 + "menu</nav><p>after", "after", id="deep unclosed"),
+        pytest.param("<div class=a><h1>one</h1><p>text</div><div class=b><h1>two</h1><p>text</div>", "one\ntext", id="tie"),
         pytest.param("<p>line" * 20_000, "\n".join(["line"] * 20_000), id="long"),
     ],
 )
@@ -72,10 +161,10 @@ def test_a_page_without_a_wrapper(html, text):
     assert main_text(html, None) == text
 
 
-def test_a_wrapper_stays_bounded_and_pages_that_it_lacks_stay_whole():
+def test_a_wrapper_stays_bounded_and_still_accepts_every_page():
     pages = [f'<div class="{prose(Random(seed), 3).replace(" ", "")}"><p>text {seed}</p></div>' for seed in range(200)]
     wrapper = wrapper_of(*pages)
-    assert len(wrapper.parts) == MAX_SIBLINGS
+    assert len(wrapper.parts) <= MAX_SIBLINGS and all(accepts(wrapper, html) for html in pages)
     assert [main_text(html, wrapper) for html in pages] == [f"text {seed}" for seed in range(200)]
 
 
@@ -90,9 +179,10 @@ def test_articles_are_extracted_exactly_from_every_site(request, session):
     assert_same_rows(rows(result), [(key, url, text) for key, url, _, text in cases])
 
 
-def test_only_the_wrapper_tells_template_text_from_the_article():
+@pytest.mark.parametrize("site", ["classes", "meaningless"])
+def test_only_the_wrapper_tells_template_text_from_the_article(site):
     random = Random(1)
-    (html, text), *others = (page(random, "classes") for _ in range(6))
+    (html, text), *others = (page(random, site) for _ in range(20))
     assert main_text(html, wrapper_of(*(other for other, _ in others))) == text != main_text(html, None)
 
 
