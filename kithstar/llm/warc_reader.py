@@ -14,13 +14,13 @@ from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.llm.tasks import Batches, in_batches, map_batches, rows_of, shuffle_partitions
 from kithstar.llm.zip_directory import STORED, Member, member_lines, members
 from kithstar.settings import Setting
+from kithstar.sources.task_files import open_store
 
 # A stretch of this many bytes of a package is the unit that tasks share out.
 SPLIT_BYTES = Setting("spark.kithstar.llm.archiveSplitBytes", 1 << 20)
@@ -33,9 +33,9 @@ RECORD_SCHEMA = (
 
 
 def list_members(packages: DataFrame) -> DataFrame:
-    """``package, name, method, offset, size`` of every member of the files whose URIs are in the column ``package``.
+    """``package, name, method, offset, size`` of every member of the files whose paths are in the column ``package``.
 
-    Null URIs are skipped, and a repeated one is read once.
+    Paths are written as for Spark, such as ``s3a://bucket/a.wacz``. Nulls are skipped, and a repeated path is read once.
     """
     schema = "package string, name string, method int, offset long, size long"
     return _read_packages(_spread(packages), lambda file, _: members(file), schema)
@@ -131,7 +131,7 @@ def _read_packages(rows: DataFrame, read: Callable[[pa.NativeFile, Iterable[tupl
 
     def results(batches: Batches) -> Iterator[tuple]:
         for package, group in itertools.groupby(rows_of(batches), itemgetter(0)):
-            files, path = FileSystem.from_uri(package)
+            files, path = open_store(package)
             with files.open_input_file(path) as file:
                 try:
                     yield from ((package, *row) for row in read(file, group))

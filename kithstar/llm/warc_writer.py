@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from kithstar.llm.tasks import Batches, in_batches, map_batches
 from kithstar.operators.skew import HotKeys
 from kithstar.sources.folders import locate, require_new
 from kithstar.sources.scratch import snapshot
+from kithstar.sources.task_files import open_store
 
 ARCHIVE, INDEX = "data.warc.gz", "indexes/index.cdxj"
 MANIFEST_SCHEMA = "package string, records long"
@@ -90,7 +90,7 @@ class _PackageWriter:
 
     def _write_package(self, rows: Iterator[dict]) -> tuple[str, int]:
         package = f"{self.folder}/{uuid.uuid4().hex}.wacz"
-        files, path = FileSystem.from_uri(package)
+        files, path = open_store(package)
         files.create_dir(path.rpartition("/")[0])
         lines, size, checksum = [], 0, hashlib.sha256()
         with files.open_output_stream(path, buffer_size=1 << 20) as stream, zipfile.ZipFile(stream, "w") as zipped:
