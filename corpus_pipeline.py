@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the last return the
 columns that they were given, whatever those are besides ``doc_id``, ``text`` and ``lang``. No rows in, no rows out.
+Every stage reads very long texts whole, and treats a null ``doc_id`` like any other. Only the second merges repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from kithstar.llm.latent import fit_latent_space
 from kithstar.llm.pii import bootstrap_tagger, mask_personal_data
 from kithstar.llm.queries import corpus_table, multilingual_tokenizer
 from kithstar.llm.tasks import named
-from kithstar.sources.scratch import new_folder, scratch_scope
+from kithstar.sources.scratch import scratch_scope, snapshot
 
 MIN_LANGUAGE_SCORE = 0.35
 
@@ -46,7 +47,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, word for word or paraphrased."""
+    """Drop the documents that hold an item of the folder's benchmark, word for word or paraphrased.
+
+    Null and empty texts stay, and so do all repeats of a clean row.
+    """
     benchmark = corpus_table(spark, data_dir, "benchmark")
     searched = find_leaks(_set_aside(docs), benchmark, fit_latent_space(docs), keep=CARRIED)
     return _restore(searched.where("size(leaks) = 0"), docs)
@@ -77,12 +81,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = corpus_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, data_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, and is deleted once the next one is written.
+    """
+    docs, previous = corpus_table(spark, data_dir, "documents"), None
+    for _, stage in STAGES:
+        with scratch_scope() as tables:
+            saved = snapshot(stage(spark, docs, data_dir))
+            tables.pop()
+        if previous:
+            previous.release()
+        docs, previous = saved.frame, saved
     return docs

@@ -2,7 +2,9 @@
 
 import hashlib
 import zlib
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kithstar.llm import queries
-from tests.llm.corpus import edited, prose, table
+from tests.llm.corpus import ODD_ROWS, data_folder, edited, prose, table
 from tests.support import assert_same_rows, by_key, rows
 
 RANDOM = Random(0)
@@ -50,17 +52,18 @@ def test_each_stage_drops_its_cases_and_keeps_the_columns(spark, data_dir, monke
     received = []
 
     def watched(stage):
-        return lambda session, docs, folder: received.append(docs) or stage(session, docs, folder)
+        return lambda session, docs, folder: received.append((docs.toArrow(), docs.inputFiles())) or stage(session, docs, folder)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     result, remaining = rows(corpus_pipeline.run(spark, data_dir)), list(DOCS)
-    for dropped, kept in zip(DROPPED.values(), received[1:], strict=True):
+    for dropped, (kept, files) in zip(DROPPED.values(), received[1:], strict=True):
         for row in dropped:
             remaining.remove(row)
-        assert kept.dtypes == received[0].dtypes
-        assert_same_rows(rows(kept.select("doc_id", "score", "masked")), [(key, "extra", "extra") for key, _ in remaining])
+        assert kept.schema == received[0][0].schema
+        assert files and not any(Path(urlparse(file).path).exists() for file in files)
+        assert_same_rows(rows(kept.select(["doc_id", "score", "masked"])), [(key, "extra", "extra") for key, _ in remaining])
     final = [(key, MASKED if text == PRIVATE else text) for key, text in SURVIVORS]
-    assert_same_rows(rows(received[-1].select("doc_id", "text", "n_chars")), [(*row, len(row[1])) for row in final])
+    assert_same_rows(rows(received[-1][0].select(["doc_id", "text", "n_chars"])), [(*row, len(row[1])) for row in final])
     encoded = queries.multilingual_tokenizer().encode([text for _, text in final]).to_pylist()
     assert_same_rows(result, [(key, ids, len(ids), True) for (key, _), ids in zip(final, encoded, strict=True)])
 
@@ -84,3 +87,30 @@ def test_the_leak_report_names_the_item(spark, data_dir):
 def test_held_out_rows_go_by_the_checksum_of_their_id(spark, data_dir, query, fold, folds):
     expected = [(key, key is not None and zlib.crc32(b"%d" % key) % folds == fold) for key, _ in DOCS]
     assert_same_rows(rows(query(spark, data_dir).select("doc_id", "held_out")), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [("language_id", [0, 1, 2, 7]), ("near_duplicates", [4]), ("decontamination", []), ("personal_data", []), ("byte_bpe", [])],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, data_dir, name, gone):
+    docs = [*ODD_ROWS, (0, CLEAN[0])]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, docs), data_dir)
+    expected = [row for place, row in enumerate(docs) if place not in gone]
+    if name == "byte_bpe":
+        assert_same_rows(rows(result.select("doc_id", "round_trips")), [(key, True) for key, _ in expected])
+    else:
+        assert result.dtypes == documents(spark, docs).dtypes
+        assert_same_rows(rows(result.select("doc_id", "text")), expected)
+
+
+def test_the_reports_on_near_duplicates_and_repeated_passages(spark, tmp_path):
+    text = " ".join(f"word{number}" for number in range(50))
+    folder = data_folder(tmp_path, documents=("doc_id text", [(1, text), (2, f"{text} more"), (3, None), (4, "too few")]))
+    components = queries.jaccard_components(spark, folder).select("doc_id", "n_shingles", "component_id")
+    assert by_key(components) == {1: (46, 1), 2: (47, 1), 3: (0, 3), 4: (1, 4)}
+    kept = {1: (text, 0), 2: (" more", len(text)), 3: ("", 0), 4: ("too few", 0)}
+    assert by_key(queries.repeated_passages(spark, folder)) == {
+        key: (len(rest) + removed, removed, min(removed, 1), hashlib.sha256(rest.encode()).hexdigest())
+        for key, (rest, removed) in kept.items()
+    }
