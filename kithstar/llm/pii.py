@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from kithstar.llm.pii_examples import plant_examples
-from kithstar.llm.tagger import Span, Tagger, train_tagger
+from kithstar.llm.tagger import TRAINING_STEPS, Span, Tagger, train_tagger
 from kithstar.llm.tasks import map_texts, sample_texts, strings
 
 # The look-behinds change no match. They keep a failed search from starting again inside the same long run.
@@ -21,14 +21,6 @@ PATTERNS = {
 # Something that every match of a pattern holds and that is far cheaper to look for.
 TELLTALES = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+"}
 
-# The loosest shape that a tagged span of these kinds may have. Spans of other kinds are taken as they are.
-PLAUSIBLE = {
-    "email": r"\w.{0,80}(?:@|\Wat\W).{1,80}(?:\.|\Wdot\W).{1,40}\w",
-    "ip": r"\d{1,3}(?:\W?\.\W?\d{1,3}){3}|[\da-f]{1,4}(?::[\da-f]{0,4}){3,7}",
-    "card": r"\d(?:\W?\d){12,18}",
-    "phone": r"[+(]{0,2}\d(?:\W{0,3}\d){8,14}",
-}
-
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 
@@ -55,7 +47,7 @@ def _is_valid(kind: str, found: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = 240) -> Tagger:
+def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = TRAINING_STEPS) -> Tagger:
     """Train on at most ``sample_bytes`` of the rows' ``text`` and ``spans``, structs of ``kind, start, end``.
 
     Null ``spans`` mean that a text has none, and a span with a null part is left out.
@@ -65,7 +57,7 @@ def fit_tagger(labelled: DataFrame, sample_bytes: int = 4 << 20, steps: int = 24
     return train_tagger(sample["text"], [[span for span in spans if None not in span] for spans in parts], steps)
 
 
-def bootstrap_tagger(docs: DataFrame, sample_bytes: int = 1 << 20, steps: int = 240) -> Tagger:
+def bootstrap_tagger(docs: DataFrame, sample_bytes: int = 1 << 20, steps: int = TRAINING_STEPS) -> Tagger:
     """Train without hand labels, on at most ``sample_bytes`` of ``text`` with its pattern matches and planted values."""
     random = Random(0)
     texts = strings(sample_texts(docs.selectExpr("string(text) AS text"), sample_bytes)["text"])
@@ -87,11 +79,7 @@ def _all_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, in
             is_new = bytearray(b"\1") * len(text)
             for _, start, end, _ in spans:
                 is_new[start:end] = bytes(end - start)
-            spans += [
-                (kind, start, end, False)
-                for kind, start, end in tagged
-                if all(is_new[start:end]) and regex.fullmatch(PLAUSIBLE.get(kind, "(?s).+"), text[start:end], regex.I)
-            ]
+            spans += [(kind, start, end, False) for kind, start, end in tagged if all(is_new[start:end])]
         results.append(sorted(spans, key=lambda span: (order[span[0]], span[1])))
     return results
 
@@ -101,7 +89,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, keep: Sequence[str] = ("
 
     A span is ``kind, start, end, by_pattern``, in code points with the end exclusive. All pattern matches are there,
     also where those of different kinds overlap; the tagger adds the spans that touch none of them. A null or empty
-    text has no spans. Rows are searched independently, so repeated rows and null ids pass through.
+    text has no spans. Rows are searched independently, so repeated rows and null ids pass through. A very long text
+    is tagged a few hundred windows at a time.
     """
     return map_texts(docs, lambda texts: [_all_spans(texts, tagger)], f"spans {SPANS}", keep)
 

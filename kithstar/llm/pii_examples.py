@@ -5,30 +5,40 @@ The values include spellings that the strict patterns miss. The decoys look simi
 
 import re
 from random import Random
+from string import ascii_lowercase
 
 from kithstar.llm.tagger import Span
 
-# In a template, 9 is a digit, N a number up to 255, X a hex digit, W a word and T a top-level domain.
+# In a template, 9 is a digit, G two to four digits, N a number up to 255, X a hex digit, H one to four of them, W a word
+# and T a top-level domain. A, D and S are ways to write an at sign, a dot and a gap, each alike throughout one value.
 TEMPLATES = {
-    "email": ("W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W9@W-W.T", "W [at] W [dot] T", "W.W(at)W.T", "W[at]W[.]T", "W @ W.T"),
-    "ip": ("N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N", "XXXX:XXX:XXXX:X:XXXX:XXXX:XX:XXXX", "XXXX:XXX::XXXX:XXXX"),
-    "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999", "9999.9999.9999.9999"),
+    "email": ("W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W9@W-W.T", "WAWDT", "WAWDT", "W.WAW.T", "WNAWDT", "WAW.T"),
+    "ip": ("N.N.N.N", "N.N.N.N", "NDNDNDN", "NDNDNDN", "H:H:H:H:H:H:H:H", "XXXX:H::H:H", "XXXX::H:H:H"),
+    "card": ("9999999999999999", "9999999999999999", "9999S9999S9999S9999", "9999S9999S9999S9999", "9999S999999S99999"),
     "phone": (
-        "+9 (999) 999-9999",
-        "+99 99 9999 9999",
+        "+9 (999) 999S9999",
+        "+99 GSGS9999",
         "+99999999999",
-        "+9-999-999-9999",
-        "(999) 999-9999",
-        "999-999-9999",
-        "999.999.9999",
-        "9999/9999999",
+        "+9S999S999S9999",
+        "+99S9S99S99S99S99",
+        "(999) 999S9999",
+        "(0G) GS9999",
+        "999S999S9999",
+        "999S999S9999",
+        "0G/9999999",
     ),
 }
 DECOYS = (
     "N", "9999", "99999", "9.9", "9.9.", "9.N.9", "N.99", "$N,999.99", "N%", "(9999)", "N-N", "9999-99-99", "99/99/9999",
     "99:99:99", "9999-9999", "+N", "N, N, N", "#999999", "@W", "W.W", "W_W", "WN", "[N]", "(W)", "W!!", "W***", "| W |",
     "www.W.T", "https://W.T/W/N", 'W = "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX"', "XXXXXXXX-XXXX-XXXX-XXXXXXXXXXXX",
+    "W W W", "W at W", "W [W] W", "W.T", "W-W", "99.99.9999", "N,999,999", "W_HWHHWHHW",
 )
+SPELLINGS = {
+    "A": (" [at] ", "[at]", "(at)", " (at) ", " @ ", " {at} "),
+    "D": (" [dot] ", "[.]", "(dot)", " (dot) ", "."),
+    "S": (" ", " ", "-", "-", "."),
+}
 DOMAINS = ("com", "org", "net", "de", "fr", "es", "io", "co.uk")
 
 GAP_CHARACTERS = 45
@@ -36,7 +46,9 @@ GAP_CHARACTERS = 45
 
 def plant_examples(text: str, spans: list[Span], random: Random) -> tuple[str, list[Span]]:
     """The text with values and decoys put between its words, and all its spans, including the given ones."""
+    # Names are not spelled like the text around them, so half of the words are random letters.
     words = re.findall(r"[A-Za-z]{2,12}", text) or ["user"]
+    words += ["".join(random.choices(ascii_lowercase, k=len(word))) for word in words]
     pieces, planted, shifts, done, added = [], [], [], 0, 0
     for gap in re.finditer(r"\s|\Z|\A", text):
         place = gap.start()
@@ -60,4 +72,6 @@ def plant_examples(text: str, spans: list[Span], random: Random) -> tuple[str, l
 
 def _fill(template: str, words: list[str], random: Random) -> str:
     choices = {"9": "0123456789", "N": range(256), "X": "0123456789abcdef", "W": words, "T": DOMAINS}
+    choices |= {sign: [random.choice(ways)] for sign, ways in SPELLINGS.items()}
+    template = re.sub("[GH]", lambda sign: "9" * random.randint(2, 4) if sign[0] == "G" else "X" * random.randint(1, 4), template)
     return "".join(str(random.choice(choices[sign])) if sign in choices else sign for sign in template)

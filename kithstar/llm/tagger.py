@@ -22,8 +22,8 @@ WINDOWS_AT_ONCE = 768
 # More than two orders of adding up a window's scores can differ by.
 ROUNDING = 0.01
 
-EMBEDDING, HIDDEN = 8, 8
-TRAINING_BATCH, LEARNING_RATE = 24, 0.05
+EMBEDDING, HIDDEN = 8, 16
+TRAINING_STEPS, TRAINING_BATCH, LEARNING_RATE = 400, 32, 0.04
 
 # Gates are hard sigmoids: lines of this slope through (0, 1/2), clipped to 0 and 1. They cost far less than a logistic.
 GATE_SLOPE = 0.4
@@ -259,7 +259,7 @@ def initial_weights(kinds: int, random: np.random.Generator) -> Weights:
     return Weights(*(part.astype(np.float32) for part in parts))
 
 
-def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 240, seed: int = 0) -> Tagger:
+def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = TRAINING_STEPS, seed: int = 0) -> Tagger:
     """Fit a tagger to each text's labelled spans with Adam. Three of four training windows lie around a span.
 
     Spans are clipped to their text. Without any, the tagger finds nothing.

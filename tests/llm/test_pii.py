@@ -3,6 +3,7 @@
 All addresses and numbers here are made up for the tests.
 """
 
+import hashlib
 import itertools
 import re
 from random import Random
@@ -13,8 +14,8 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithstar.llm import pii
-from kithstar.llm.pii_examples import plant_examples
+from kithstar.llm import pii, queries
+from kithstar.llm.pii_examples import TEMPLATES, _fill, plant_examples
 from kithstar.llm.tagger import (
     CORE,
     WINDOW,
@@ -25,7 +26,7 @@ from kithstar.llm.tagger import (
     loss_and_gradients,
     viterbi,
 )
-from tests.llm.corpus import ODD_ROWS, prose, table
+from tests.llm.corpus import ODD_ROWS, data_folder, prose, table
 from tests.support import rows
 
 PLAIN_PATTERNS = {
@@ -147,3 +148,32 @@ def test_an_empty_table_trains_a_tagger_that_adds_nothing(spark):
     untrained = pii.bootstrap_tagger(table(spark, []))
     assert untrained.tag(["call (030) 555-0199", ""]) == [[], []]
     assert rows(pii.find_personal_data(table(spark, []), untrained)) == []
+
+
+UNSEEN_SPELLINGS = [
+    "W.W.W@W.W.T", "W-W [at] W.T", "W+W@W.T", "W{at}W{dot}T", "N(.)N(.)N(.)N", "XXXX:XXXX:XXXX::X", "9999 999999 9999",
+    "9999 9999 9999 9999 999", "+999 99 999 9999", "(99) 99999-9999", "+99 (0)99 9999 9999", "9-999-999-9999",
+]
+
+
+def test_the_tagger_alone_finds_spellings_that_it_was_not_taught(tagger):
+    assert not any(template in taught for template in UNSEEN_SPELLINGS for taught in TEMPLATES.values())
+    random = Random(5)
+    cases = [(prose(random, 15), _fill(template, prose(random, 20).split(), random)) for template in UNSEEN_SPELLINGS * 30]
+    found = tagger.tag([f"{before} {value} {prose(random, 15)}" for before, value in cases])
+    exact = sum(
+        (len(before) + 1, len(before) + 1 + len(value)) in [span[1:] for span in spans]
+        for (before, value), spans in zip(cases, found, strict=True)
+    )
+    assert exact > 0.9 * len(cases) and exact > 0.9 * sum(map(len, found))
+
+
+def test_the_query_counts_and_digests_the_pattern_matches(spark, tagger, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "bootstrap_tagger", lambda docs: tagger)
+    text = "é𝒳 +1 234 567 8901 mo 10.0.0.1 ra b@example.org li 4111 1111 1111 1111 se a@example.org ba (030) 555-0199 ke"
+    base = "email:34:47,email:74:87,ip:22:30,card:51:70,phone:3:18"
+    found = queries.personal_data(spark, data_folder(tmp_path, documents=("doc_id text", [(1, text), (2, None)])))
+    assert sorted(rows(found)) == [
+        (1, 2, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},phone:91:105"),
+        (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
