@@ -19,6 +19,9 @@ from kithstar.llm.pii import PATTERNS, bootstrap_tagger, find_personal_data
 from kithstar.llm.repeats import remove_repeats
 from kithstar.llm.search import search
 from kithstar.llm.toxicity import fit_toxicity, score_toxicity
+from kithstar.llm.warc_reader import read_index, read_records
+from kithstar.llm.warc_writer import write_packages
+from kithstar.sources.scratch import new_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY_FILE = "word_bpe_49k.json"
@@ -61,6 +64,18 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages into packages, and describe every record as the reader finds it there."""
+    packages = write_packages(corpus_table(spark, data_dir, "pages"), new_folder(spark, "archive"))
+    return read_records(read_index(packages)).selectExpr(
+        "bigint(headers['page-id']) AS page_id",
+        "if(record_type = 'revisit', bigint(http_headers['content-length']), length(payload)) AS payload_bytes",
+        "if(record_type = 'revisit', substr(headers['warc-payload-digest'], 6), sha1(payload)) AS payload_digest",
+        "record_type",
+        "bigint(headers['refers-to-page-id']) AS refers_to",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third of the documents marked ``held_out``."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(1, 3).alias("held_out"))

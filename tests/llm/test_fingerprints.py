@@ -10,8 +10,9 @@ import pytest
 from kithstar.llm import fingerprints
 from kithstar.llm.arrays import mix
 from kithstar.llm.fingerprints import OrderMinHash
+from kithstar.llm.neighbours import compare_fingerprints, with_next_text
 from tests.llm.corpus import ODD_ROWS, edited, prose, table
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 FINE = OrderMinHash(tuples=2_048)
 
@@ -103,3 +104,20 @@ def test_a_very_long_text_takes_few_bytes_per_character():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 18 * len(text)
+
+
+def test_each_document_is_followed_by_the_next_lower_id_and_the_last_by_the_first(cramped):
+    in_order = [(900, None), *[(800, "twice")] * 2, *((key, f"text {key}") for key in range(99, -20, -1)), *[(None, "no id")] * 3]
+    texts = [text or "" for _, text in in_order]
+    found = with_next_text(table(cramped, Random(0).sample(in_order, len(in_order))))
+    assert_same_rows(rows(found), [(key, texts[at], texts[(at + 1) % len(texts)]) for at, (key, _) in enumerate(in_order)])
+
+
+def test_an_edit_is_nearer_than_an_unrelated_text(spark):
+    text, other = prose(Random(3), 100), prose(Random(4), 100, "cha do fi gu hy")
+    texts = [(1, text, text[:450] + other[:200], other), (None, None, "", None)]
+    first, blank = rows(compare_fingerprints(table(spark, texts, "doc_id text edited next_text")))
+    own, edit = (plain_signature(OrderMinHash(), each) for each in texts[0][1:3])
+    assert first[3:5] == tuple("".join(f"{value:08x}" for value in signature) for signature in (own, edit))
+    assert first[5:] == (pytest.approx(np.equal(own, edit).mean() ** 0.5), 0) and first[5] > 0.3
+    assert (blank[:2], blank[5:]) == ((None, 0), (1, 1))

@@ -1,6 +1,7 @@
 """The ZIP directory against the standard library, and packages as a round trip."""
 
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kithstar.llm import queries
 from kithstar.llm.warc_reader import list_members, parse_record, read_index, read_records
 from kithstar.llm.warc_writer import write_packages
 from kithstar.llm.zip_directory import member_lines, members
-from tests.llm.corpus import table
+from tests.llm.corpus import data_folder, table
 from tests.support import assert_same_rows, rows
 
 COLUMNS = "page_id url html"
@@ -94,3 +96,17 @@ def test_one_record_is_read_from_a_foreign_package_without_touching_the_others(s
 
 def test_an_empty_table_makes_no_package(spark, tmp_path):
     assert rows(read_records(read_index(write_packages(table(spark, [], COLUMNS), str(tmp_path / "out"))))) == []
+
+
+def test_the_query_makes_revisits_only_of_equal_payloads_of_a_thousand_bytes(spark, tmp_path):
+    pages = ["é" * 500, "x" * 999, None, "é" * 500, "x" * 999, "", "é" * 500]
+    listed = [(key, "https://example.org/" if key else None, html) for key, html in enumerate(pages)]
+    payloads = [(html or "").encode() for html in pages]
+    assert sorted(rows(queries.archive_round_trip(spark, data_folder(tmp_path, pages=("page_id url html", listed))))) == [
+        (key, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 6) if key in (0, 3) else ("response", None)))
+        for key, payload in enumerate(payloads)
+    ]
+
+
+def test_the_query_gives_no_rows_for_an_empty_table(spark, tmp_path):
+    assert rows(queries.archive_round_trip(spark, data_folder(tmp_path, pages=("page_id url html", [])))) == []
