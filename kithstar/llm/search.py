@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from kithstar.llm.arrays import offsets_of, owners, ranges
 from kithstar.llm.heaps import Heaps
-from kithstar.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, sum_over_chunks, text_blocks
+from kithstar.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, text_blocks
 from kithstar.llm.terms import alphabet, term_windows
 from kithstar.operators.ranking import top_k_per_group
 from kithstar.settings import Setting
@@ -188,14 +188,19 @@ def _search_block(corpus: DataFrame, block: pa.RecordBatch, k: int, ranking: Bm2
 
 def _corpus_statistics(corpus: DataFrame, vocabulary) -> tuple[int, int, np.ndarray]:
     """The number of documents with a term, of all terms, and of the documents that hold each broadcast term."""
-    limit = CHUNK_BYTES.get(corpus.sparkSession)
+    limit, size = CHUNK_BYTES.get(corpus.sparkSession), 2 + len(vocabulary.value)
 
-    def add(sums: np.ndarray, chunk: pa.RecordBatch) -> None:
-        found = count_terms(chunk["text"], vocabulary.value, limit)
-        sums[:2] += np.count_nonzero(found.lengths), found.lengths.sum()
-        sums[2:] += np.bincount(found.terms, minlength=len(sums) - 2)
+    def sums_of_task(batches: Batches) -> Iterator[list]:
+        partial = np.zeros(size, np.int64)
+        for chunk in chunks(batches, "text", limit):
+            found = count_terms(chunk["text"], vocabulary.value, limit)
+            partial[:2] += np.count_nonzero(found.lengths), found.lengths.sum()
+            partial[2:] += np.bincount(found.terms, minlength=size - 2)
+        yield [np.flatnonzero(partial), partial[partial > 0]]
 
-    sums = sum_over_chunks(corpus.select("text"), add, (2 + len(vocabulary.value),))
+    added = map_batches(corpus.select("text"), sums_of_task, "slot long, part long").groupBy("slot").sum("part").toArrow()
+    sums = np.zeros(size, np.int64)
+    sums[added[0].to_numpy()] = added[1].to_numpy()
     return int(sums[0]), int(sums[1]), sums[2:]
 
 
