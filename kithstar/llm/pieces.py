@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from kithstar.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from kithstar.llm.arrays import from_binary, offsets_of, ranges, run_offsets, to_binary
 from kithstar.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, strings
 from kithstar.llm.terms import alphabet, term_windows
 
@@ -21,14 +21,14 @@ WORD_ALPHABET = alphabet("".join(set(map(chr, range(128))) - set(" \t\n\r")), lo
 # A task remembers the ids of this many bytes of words, counting so much for each entry besides its content.
 MEMO_BYTES, ENTRY_BYTES = 128 << 20, 120
 
-# New words are encoded this many to a text, with a fence between them whose id shows where each one ends.
-FENCED_WORDS, FENCE = 200, "\x01"
+# New words are encoded in texts of about this size, with a fence between them whose id shows where each one ends.
+FENCED_BYTES, FENCE = 2_048, "\x01"
 
 SPACING_PROBE = " It's  two\twords,\r\nor 12 3 - x\n"
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does without special tokens, truncation or padding.
+    """Encodes texts as the tokenizer does without added special tokens, truncation or padding.
 
     A tokenizer that drops white space encodes a text as the ids of its words, one after the other. Then each distinct
     word is encoded only once, which is many times faster. Any other tokenizer is given the whole texts.
@@ -62,8 +62,8 @@ class Encoder:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         new = [word for word in words if word not in self._memo]
-        for start in range(0, len(new), FENCED_WORDS):
-            some = new[start : start + FENCED_WORDS]
+        for start, end in pairwise(run_offsets(offsets_of(list(map(len, new)))[:-1] // FENCED_BYTES)):
+            some = new[start:end]
             encoded = self._encode_words(some)
             self._memo.update(zip(some, encoded, strict=True))
             self._memo_bytes += sum(map(len, some)) + sum(map(len, encoded)) + ENTRY_BYTES * len(some)
