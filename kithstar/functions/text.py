@@ -12,6 +12,11 @@ DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
+def quoted(text: str) -> str:
+    """The text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits, with spaces allowed around them."""
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))

@@ -14,6 +14,7 @@ from kithstar.operators.closest_pairs import closest_pairs
 from kithstar.operators.links import pair_members
 from kithstar.operators.mutual import OneSided
 from kithstar.operators.profiles import ADDRESS, MissingProfile
+from kithstar.session import alongside
 from kithstar.sources import reports
 from kithstar.sources.delivery import Needed, TextLoader
 from kithstar.sources.folders import require_inputs, require_new, write_once
@@ -28,8 +29,9 @@ def missing_profile_policy(strict: bool) -> MissingProfile:
 def mutual_friend_lists(spark: SparkSession, adjacency: str, output: str, *, strict: bool = False) -> DataFrame:
     """List the friends that each pair of direct friends shares."""
     require_new(spark, output)
-    links = TextLoader.beside(spark, output, strict).links(adjacency)
-    reports.write_pair_lists(mutual.paged_mutual_friends(links), output)
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        lists = mutual.paged_mutual_friends(loader.links(adjacency))
+    reports.write_pair_lists(lists, output)
     return reports.read_pair_lists(spark, output)
 
 
@@ -38,8 +40,9 @@ def mutual_friend_counts(
 ) -> DataFrame:
     """Count the friends that each pair of direct friends shares."""
     require_new(spark, output)
-    links = TextLoader.beside(spark, output, strict).links(adjacency)
-    reports.write_pair_counts(mutual.mutual_friend_counts(links, one_sided), output)
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        counts = mutual.mutual_friend_counts(loader.links(adjacency), one_sided)
+    reports.write_pair_counts(counts, output)
     return reports.read_pair_counts(spark, output)
 
 
@@ -66,11 +69,11 @@ def pair_mutual_friend_states(
     """Report the first name and state of every friend that two users share."""
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
-    loader = TextLoader.beside(spark, output, strict)
-    links = loader.links(adjacency, Needed(where=F.col("user_id").isin(int(user1), int(user2))))
-    friends = links.selectExpr("friend_id AS user_id")
-    users = loader.profiles(profiles, Needed(["user_id", "first_name", "state"], among=friends))
-    shared = mutual.pair_mutual_friend_states(links, users, user1, user2)
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        links = loader.links(adjacency, Needed(where=F.col("user_id").isin(int(user1), int(user2))))
+        friends = links.selectExpr("friend_id AS user_id")
+        users = loader.profiles(profiles, Needed(["user_id", "first_name", "state"], among=friends))
+        shared = mutual.pair_mutual_friend_states(links, users, user1, user2)
     reports.write_pair_labels(shared, output)
     return shared.whole("mutual_friends")
 
@@ -89,11 +92,11 @@ def top_pairs_with_profiles(
     """Report the pairs that share the most friends, with both members' first name, city and age."""
     require_inputs(spark, adjacency, profiles)
     require_new(spark, output)
-    loader = TextLoader.beside(spark, output, strict)
-    closest = closest_pairs(loader.links(adjacency), k, one_sided)
-    members = pair_members(closest).select("user_id")
-    users = loader.profiles(profiles, Needed(["user_id", "first_name", "city", "birth_date"], among=members))
-    top = materialize(mutual.describe_top_pairs(closest, users, as_of)).orderBy("position")
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        closest = closest_pairs(loader.links(adjacency), k, one_sided)
+        members = pair_members(closest).select("user_id")
+        users = loader.profiles(profiles, Needed(["user_id", "first_name", "city", "birth_date"], among=members))
+        top = materialize(mutual.describe_top_pairs(closest, users, as_of)).orderBy("position")
     reports.write_pair_profiles(top, output)
     return top
 
@@ -124,12 +127,12 @@ def top_avg_friend_age(
     """Save every user's mean friend age, then all users sorted by it, then the first ones with name and address."""
     require_inputs(spark, adjacency, profiles)
     require_new(spark, means_output, ranking_output, output)
-    loader = TextLoader.beside(spark, output, strict)
-    users = loader.profiles(profiles, Needed(["user_id", *ADDRESS, "birth_date"]))
-    means = _save_means(loader.links(adjacency), users, means_output, as_of, strict)
-    _save_ranking(means, ranking_output)
-    addressed = friend_ages.top_avg_friend_age(means, users, k, missing_profile_policy(strict))
-    top = materialize(addressed).orderBy("position")
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        users, links = loader.profiles(profiles, Needed(["user_id", *ADDRESS, "birth_date"])), loader.links(adjacency)
+    means = _save_means(links, users, means_output, as_of, strict)
+    with alongside(spark) as start:
+        start(lambda: _save_ranking(means, ranking_output))
+        top = materialize(friend_ages.top_avg_friend_age(means, users, k, missing_profile_policy(strict))).orderBy("position")
     reports.write_user_addresses(top, output)
     return top
 

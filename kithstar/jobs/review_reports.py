@@ -29,11 +29,11 @@ def category_reviewer_ratings(
     """List who reviewed a business of a category, and with what rating."""
     require_inputs(spark, businesses, reviews, reviewers)
     require_new(spark, output)
-    loader = TextLoader.beside(spark, output, strict)
-    in_category = loader.businesses(businesses, Needed(["business_id", "categories"], F.col("categories").contains(category)))
-    stars = loader.reviews(reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id")))
-    names = loader.reviewers(reviewers, Needed(among=stars.select("user_id")))
-    rows = materialize(review_joins.category_reviewer_ratings(in_category, stars, names, category))
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        in_category = loader.businesses(businesses, Needed(["business_id", "categories"], F.col("categories").contains(category)))
+        stars = loader.reviews(reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id")))
+        names = loader.reviewers(reviewers, Needed(among=stars.select("user_id")))
+        rows = review_joins.category_reviewer_ratings(in_category, stars, names, category)
     reports.write_reviewer_ratings(rows, output)
     return rows
 
@@ -51,10 +51,10 @@ def lowest_rated_businesses(
     """Report the businesses with the lowest mean rating whose address contains a text."""
     require_inputs(spark, businesses, reviews)
     require_new(spark, output)
-    loader = TextLoader.beside(spark, output, strict)
-    listings = loader.businesses(businesses, Needed(where=F.col("full_address").contains(address_contains)))
-    stars = loader.reviews(reviews, Needed(["business_id", "stars"], among=listings.select("business_id")))
-    lowest = ratings.lowest_rated_businesses(listings, stars, address_contains, k)
-    in_rank_order = materialize(lowest).orderBy("position")
+    with TextLoader.overlapping(spark, output, strict) as loader:
+        listings = loader.businesses(businesses, Needed(where=F.col("full_address").contains(address_contains)))
+        stars = loader.reviews(reviews, Needed(["business_id", "stars"], among=listings.select("business_id")))
+        lowest = ratings.lowest_rated_businesses(listings, stars, address_contains, k)
+        in_rank_order = materialize(lowest).orderBy("position")
     reports.write_rated_businesses(in_rank_order, output)
     return in_rank_order

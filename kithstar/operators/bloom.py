@@ -9,25 +9,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType
 
 from kithstar.operators.skew import salted_join
 from kithstar.settings import FILTER_BYTES
 from kithstar.sources.scratch import materialize
 
-WORDS = [f"_word{number}" for number in range(8)]
-BLOCK_BYTES = 8 * len(WORDS)
+WORDS, BLOCK_BYTES = 8, 64
 
 # At the first load about one other key in 800 passes. At the second nearly all do, and a filter is not worth sending.
 KEYS_PER_BLOCK, SATURATED_KEYS_PER_BLOCK = 32, 256
 
 # The key's bit in each word is chosen by six bits of a second hash.
-_BITS = {word: f"shiftleft(1L, int(shiftright(_bits, {6 * number}) & 63))" for number, word in enumerate(WORDS)}
-_ALL_SET = " AND ".join(f"{word} & {bit} <> 0" for word, bit in _BITS.items())
-
-Keys = str | Column | Sequence[str]
+_BITS = [f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(WORDS)]
+_FILLED_WORDS = f"array({', '.join(f'bit_or({bit})' for bit in _BITS)}) AS _words"
+_ALL_SET = " AND ".join(f"get(_words, {word}) & {bit} <> 0" for word, bit in enumerate(_BITS))
 
 
 @dataclass(frozen=True)
@@ -40,7 +37,7 @@ class KeyFilter:
 
     blocks: DataFrame | None
     block_count: int
-    key_types: list[DataType]
+    key_types: list[str]
 
     @classmethod
     def of(cls, keys: DataFrame, key_count: int | None = None) -> "KeyFilter":
@@ -48,27 +45,27 @@ class KeyFilter:
 
         The bits are worked out by each query that uses the filter, so ``keys`` should be cheap to read.
         """
-        types, most_blocks = _key_types(keys, keys.columns), max(1, FILTER_BYTES.get(keys.sparkSession) // BLOCK_BYTES)
-        hashes = keys.select(_hash(keys.columns, types).alias("_hash")).dropna()
+        types, most_blocks = _key_types(keys), max(1, FILTER_BYTES.get(keys.sparkSession) // BLOCK_BYTES)
+        hashed = _hash([f"`{name}`" for name in keys.columns], types)
         if key_count is None:
-            key_count = hashes.agg(F.approx_count_distinct("_hash", 0.1)).collect()[0][0]
+            key_count = keys.selectExpr(f"approx_count_distinct({hashed}, 0.1)").collect()[0][0]
         block_count = min(most_blocks, max(1, math.ceil(key_count / KEYS_PER_BLOCK)))
         if key_count > SATURATED_KEYS_PER_BLOCK * block_count:
             return cls(None, block_count, types)
-        words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()]
-        return cls(_locate(hashes, F.col("_hash"), block_count).groupBy("_block").agg(*words), block_count, types)
+        blocks = keys.selectExpr(*_located(hashed, block_count)).groupBy("_block").agg(F.expr(_FILLED_WORDS))
+        return cls(F.broadcast(blocks), block_count, types)
 
-    def flag(self, rows: DataFrame, on: Keys, name: str) -> DataFrame:
-        """Add a boolean column that tells whether the row's key passes. The rows stay where they are."""
-        columns = [on] if isinstance(on, str | Column) else list(on)
-        if (types := _key_types(rows, columns)) != self.key_types:
+    def flag(self, rows: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
+        """Add a boolean column that tells whether the key, given as SQL, passes. The rows stay where they are."""
+        parts = [on] if isinstance(on, str) else list(on)
+        if (types := _key_types(rows.selectExpr(*parts))) != self.key_types:
             raise TypeError(f"a filter of {self.key_types} cannot be probed with {types}")
         if self.blocks is None:
-            return rows.withColumn(name, F.isnotnull(_hash(columns, types)))
-        probed = _locate(rows, _hash(columns, types), self.block_count).join(F.broadcast(self.blocks), "_block", "left")
-        return probed.withColumn(name, F.expr(f"({_ALL_SET}) <=> true")).drop("_block", "_bits", *WORDS)
+            return rows.selectExpr("*", f"{_hash(parts, types)} IS NOT NULL AS {name}")
+        probed = rows.selectExpr("*", *_located(_hash(parts, types), self.block_count)).join(self.blocks, "_block", "left")
+        return probed.selectExpr("* EXCEPT (_block, _bits, _words)", f"({_ALL_SET}) <=> true AS {name}")
 
-    def screen(self, rows: DataFrame, on: Keys) -> DataFrame:
+    def screen(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
         """The rows whose key passes."""
         return self.flag(rows, on, "_passes").where("_passes").drop("_passes")
 
@@ -82,20 +79,16 @@ def screened_semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return salted_join(likely, keys.distinct(), keys.columns, "semi").select(rows.columns)
 
 
-def _key_types(rows: DataFrame, columns: Sequence[str | Column]) -> list[DataType]:
+def _key_types(keys: DataFrame) -> list[str]:
     """Integers of different widths are equal in a join, so they must hash alike."""
-    kinds = [field.dataType for field in rows.select(*columns).schema]
-    return [LongType() if isinstance(kind, IntegralType) else kind for kind in kinds]
+    return ["bigint" if kind in ("tinyint", "smallint", "int") else kind for _, kind in keys.dtypes]
 
 
-def _hash(columns: Sequence[str | Column], types: Sequence[DataType]) -> Column:
+def _hash(parts: Sequence[str], types: Sequence[str]) -> str:
     """The hash of a key, or null if a part of it is null."""
-    parts = [(F.col(part) if isinstance(part, str) else part).cast(kind) for part, kind in zip(columns, types, strict=True)]
-    hashed = F.xxhash64(*parts)
-    for part in parts:
-        hashed = F.when(part.isNotNull(), hashed)
-    return hashed
+    typed = ", ".join(f"CAST({part} AS {kind})" for part, kind in zip(parts, types, strict=True))
+    return f"if({' OR '.join(f'isnull({part})' for part in parts)}, NULL, xxhash64({typed}))"
 
 
-def _locate(rows: DataFrame, hashed: Column, block_count: int) -> DataFrame:
-    return rows.withColumns({"_block": F.pmod(hashed, F.lit(block_count)), "_bits": F.xxhash64(hashed)})
+def _located(hashed: str, block_count: int) -> list[str]:
+    return [f"pmod({hashed}, {block_count}) AS _block", f"xxhash64({hashed}) AS _bits"]

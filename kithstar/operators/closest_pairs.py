@@ -88,5 +88,5 @@ def _counts_above(links: DataFrame, sizes: Snapshot, level: Level, one_sided: On
         return count_for_pairs(classify_pairs(chosen.screen(lists.entries(*LINK), "friend_id")), lists)
     # A one-sided pair counts its lister's list, however short the other's is. Only the answers tell which pairs those are.
     pairs = classify_pairs(lists.entries(*LINK).union(chosen.screen(links, "friend_id").select(LINK)))
-    bounded = chosen.screen(chosen.screen(pairs, "lister"), F.expr("if(two_sided, user_b, lister)"))
+    bounded = chosen.screen(chosen.screen(pairs, "lister"), "if(two_sided, user_b, lister)")
     return count_for_pairs(bounded, lists, one_sided)

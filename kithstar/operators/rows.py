@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 NUMBERS_PER_CHUNK = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a plain scan is the size of its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def project_columns(rows: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Pick and reorder columns; a mapping from old to new names also renames them."""
     picked = rows.select(*columns)

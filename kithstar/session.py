@@ -1,9 +1,11 @@
 """A Spark session with the settings that the library runs best under. Any other session works too."""
 
+import contextlib
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,6 +21,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs build many plans; recording a Python call site for each column slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, compiling generated code asks the driver about every name that it looks up.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
@@ -29,6 +33,19 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextlib.contextmanager
+def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Give a function that starts a Spark write beside the block's own work, so that neither leaves executors idle.
+
+    The block ends when all those writes have, and fails if one of them did.
+    """
+    started = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda write: started.append(pool.submit(inheritable_thread_target(spark)(write)))
+    for future in started:
+        future.result()
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithstar.operators.rows import explode_range
+from kithstar.operators.rows import estimated_bytes, explode_range
 from kithstar.session import ship_by_value
 from kithstar.sources.lines import is_archive, read_lines
 from kithstar.sources.task_files import is_reachable, open_store
@@ -47,7 +47,7 @@ def read_line_pieces(spark: SparkSession, path: str, range_bytes: int) -> DataFr
     0 in its first piece and ascending numbers in the others, and is those pieces joined by commas. A piece spans less
     than three blocks, unless the line has a longer stretch without items.
     """
-    if is_archive(path):
+    if is_archive(path) or estimated_bytes(spark.read.text(path)) <= range_bytes:
         return read_lines(spark, path)
     is_large = _is_large_and_plain(range_bytes)
     large_files = (

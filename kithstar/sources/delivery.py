@@ -1,8 +1,10 @@
 """Loading delivered text as typed rows, with the unusable lines set aside."""
 
-from collections.abc import Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from kithstar.operators.bloom import KeyFilter
 from kithstar.operators.links import friend_edges
 from kithstar.operators.profiles import current_profiles
+from kithstar.session import alongside
 from kithstar.settings import RANGE_BYTES
 from kithstar.sources import layouts
 from kithstar.sources.byte_ranges import read_line_pieces
@@ -104,12 +107,20 @@ class TextLoader:
     spark: SparkSession
     quarantine: str | None = None
     strict: bool = False
+    run_write: Callable[[Callable[[], object]], object] = call
 
     @classmethod
     def beside(cls, spark: SparkSession, output: str, strict: bool = False) -> "TextLoader":
         """The loader of a job: it sets lines aside in ``<output>.rejected``."""
         return cls(spark, quarantine_beside(output), strict)
 
+    @classmethod
+    @contextlib.contextmanager
+    def overlapping(cls, spark: SparkSession, output: str, strict: bool = False) -> Iterator["TextLoader"]:
+        """As :meth:`beside`, but the lines are set aside while the block goes on. They are all saved when it ends."""
+        with alongside(spark) as start:
+            yield cls(spark, quarantine_beside(output), strict, start)
+
     def good_lines(self, path: str, layout: layouts.Layout, needed: Needed = EVERYTHING) -> DataFrame:
         """``line_no`` and the typed fields of the good lines."""
         return self._scan(path, layout, needed).good_lines()
@@ -137,7 +148,7 @@ class TextLoader:
     def _scan(self, path: str, layout: layouts.Layout, needed: Needed) -> ScannedText:
         scanned = ScannedText(self.spark, path, layout, needed)
         if self.quarantine:
-            set_aside(scanned.rejects(), self.quarantine, layout.source)
+            self.run_write(partial(set_aside, scanned.rejects(), self.quarantine, layout.source))
         if self.strict:
             rejects = scanned.rejects().where("piece = 0")
             faults = rejects.where(F.col("reason") != layouts.FIELD_COUNT) if layout.fixed_count else rejects

@@ -10,19 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.functions.text import parse_date, parse_decimal, parse_integer, parse_integer_list
+from kithstar.functions.text import parse_date, parse_decimal, parse_integer, parse_integer_list, quoted
 
 FIELD_COUNT, BAD_ID = "field_count", "bad_id"
 
 
 def _split_fields(lines: DataFrame, separator: str, count: int, allow_more: bool) -> DataFrame:
     """Add ``fields``, whose item after the first ``count`` is the uncut rest, and whether their number ``fits``."""
-    last_is_filled = F.coalesce(F.get("fields", count - 1) != "", F.lit(False))
-    rest_is_filled = F.coalesce(F.replace(F.get("fields", count), F.lit(separator)) != "", F.lit(False))
-    fits = (last_is_filled | rest_is_filled) if allow_more else (last_is_filled & ~rest_is_filled)
+    last_is_filled = f"coalesce(get(fields, {count - 1}) <> '', false)"
+    rest_is_filled = f"coalesce(replace(get(fields, {count}), {quoted(separator)}) <> '', false)"
     # Filters are not pushed through a generator, which keeps Spark from splitting the line again for each condition.
-    fields = F.explode(F.array(F.split("line", re.escape(separator), count + 1)))
-    return lines.withColumn("fields", fields).withColumn("fits", fits)
+    split = lines.selectExpr("*", f"explode(array(split(line, {quoted(re.escape(separator))}, {count + 1}))) AS fields")
+    return split.selectExpr("*", f"{last_is_filled} {'OR' if allow_more else 'AND NOT'} {rest_is_filled} AS fits")
 
 
 def filter_field_count(lines: DataFrame, separator: str, count: int) -> DataFrame:
@@ -39,8 +38,8 @@ class Field:
     parser: Callable[[Column], Column] | None = None
     reason: str | None = None
 
-    def value(self, text: Column) -> Column:
-        return (self.parser(text) if self.parser else text).alias(self.name)
+    def value(self, text: str) -> Column:
+        return self.parser(F.expr(text)).alias(self.name) if self.parser else F.expr(f"{text} AS {self.name}")
 
 
 @dataclass(frozen=True)
@@ -63,13 +62,11 @@ class Layout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its typed fields and a ``reason``. Both ``reason`` and ``line`` are null for a good line."""
         split = _split_fields(lines, self.separator, len(self.fields), allow_more=not self.fixed_count)
-        values = [field.value(F.get("fields", index)) for index, field in enumerate(self.fields)]
-        reason = F.when(~F.col("fits"), FIELD_COUNT)
-        for field in self.fields:
-            if field.parser:
-                reason = reason.when(F.isnull(field.name), field.reason)
-        judged = split.select(*lines.columns, "fits", *values).withColumn("reason", reason).drop("fits")
-        return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        values = [field.value(f"get(fields, {index})") for index, field in enumerate(self.fields)]
+        faults = " ".join(f"WHEN {field.name} IS NULL THEN '{field.reason}'" for field in self.fields if field.parser)
+        reason = f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' {faults} END"
+        kept = [f"if({reason} IS NULL, NULL, line) AS line" if name == "line" else f"`{name}`" for name in lines.columns]
+        return split.select("*", *values).selectExpr(*kept, *self.columns, f"{reason} AS reason")
 
 
 _USER_ID = Field("user_id", parse_integer, BAD_ID)

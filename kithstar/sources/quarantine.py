@@ -34,5 +34,5 @@ def read_rejected_lines(spark: SparkSession, quarantine: str) -> DataFrame:
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
     """Put ``line`` together again from its ``piece`` rows, for each value of the other columns."""
-    in_order = F.expr("concat_ws(',', sort_array(collect_list(struct(piece, line))).line) AS line")
-    return pieces.where("line IS NOT NULL").groupBy(pieces.drop("piece", "line").columns).agg(in_order)
+    joined = "concat_ws(',', sort_array(collect_list(struct(piece, line))).line)"
+    return pieces.groupBy(pieces.drop("piece", "line").columns).agg(F.expr(f"if(count(line) > 0, {joined}, NULL) AS line"))

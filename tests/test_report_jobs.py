@@ -217,6 +217,13 @@ def test_unparsable_lines_are_set_aside_and_fail_a_strict_job(spark, tmp_path, o
     assert rows(friend_reports.mutual_friend_lists(spark, adjacency, out)) == [(1, 2, [])]
 
 
+def test_no_report_is_written_if_its_rejects_cannot_be_set_aside(spark, text, out):
+    write_text(Path(f"{out}.rejected"), "a file where the folder should be")
+    with pytest.raises(QUERY_FAILURE):
+        JOBS["mutual_friend_counts"](spark, text, out)
+    assert not Path(out).exists()
+
+
 def test_a_short_review_site_line_fails_a_strict_load(spark, tmp_path, out):
     with pytest.raises(BadLinesError):
         loads.load_reviewers(spark, write_text(tmp_path / "reviewers.txt", "u1::Al", "u2::"), out, strict=True)
