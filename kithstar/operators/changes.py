@@ -59,18 +59,18 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     friend causes a few recounts, not one for each of their pairs. A recount probes the longer list for the ids on the
     shorter one, so a hub's list is never gathered.
     """
-    flips = flips.select(LINK)
+    links, flips = links.select(LINK), flips.select(LINK)
     affected = materialize(flips.union(_witnesses(links, flips)).selectExpr(*as_pair(*LINK)).distinct())
-    lists = lookup(links.select(LINK), pair_members(affected).select("user_id"))
-    pairs = materialize(classify_pairs(lookup(lists, both_directions(affected, *PAIR).toDF(*LINK))))
+    lists = lookup(links, pair_members(affected).select("user_id"))
+    pairs = materialize(classify_pairs(lookup(links, both_directions(affected, *PAIR).toDF(*LINK))))
     sizes = KeyCounts.of(lists, "user_id", "size")
     oriented = join_both_members(pairs.where("two_sided"), sizes.table, "inner", sizes.hot).selectExpr(
         "if(size_a <= size_b, user_a, user_b) AS shorter", "if(size_a <= size_b, user_b, user_a) AS user_id"
     )
-    short_lists = lookup(lists, oriented.selectExpr("shorter AS user_id")).toDF("shorter", "friend_id")
+    short_lists = lookup(links, oriented.selectExpr("shorter AS user_id")).toDF("shorter", "friend_id")
     probes = snapshot(sizes.hot.join(short_lists, oriented, "shorter"))
     much_probed = HotKeys.of(probes.frame, *LINK, row_count=probes.rows)
-    shared = much_probed.join(probes.frame, lookup(lists, probes.frame.select(LINK)), LINK)
+    shared = much_probed.join(probes.frame, lookup(links, probes.frame.select(LINK)), LINK)
     return (
         shared.selectExpr(*as_pair("shorter", "user_id"), "1L AS shared")
         .union(pairs.selectExpr(*PAIR, "0L"))

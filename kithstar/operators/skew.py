@@ -4,12 +4,14 @@ Adaptive execution splits a skewed join only when both sides come straight from
 join's partitioning. A join against an aggregate, the usual case here, does not qualify, so hot keys are salted.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.operators.rows import estimated_bytes
 from kithstar.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from kithstar.sources.scratch import snapshot
 
@@ -21,8 +23,12 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 # Spark's row ids count up to this within each partition.
 ROWS_PER_PARTITION = 2**33
 
-# Bounds the filter that a lookup hands to the Parquet reader.
-MAX_PUSHED_VALUES = 128
+# A lookup hands the Parquet reader one value per so many bytes of the table, since each costs a page, within these bounds.
+BYTES_PER_PUSHED_VALUE = 1_024
+MIN_PUSHED_VALUES, MAX_PUSHED_VALUES = 128, 10_000
+
+# The longest IN list that Spark has the Parquet reader test value by value.
+VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
@@ -158,26 +164,29 @@ def counted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how
 def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted``, which should be cheap to read twice, in all of its columns.
 
-    The values of its first column are also pushed down as a filter: the lowest ones each by itself, any further ones
-    as a range. So of Parquet that is sorted by that column, a few keys read a few pages.
+    The values of its first column are also pushed down as a filter, so of Parquet that is sorted by that column only
+    their pages are read. Values too many for that to pay are pushed down as the range that they span.
     """
-    column, keys = F.col(wanted.columns[0]), wanted.dropna()
-    lowest = keys.groupBy(column).count().orderBy(column).limit(MAX_PUSHED_VALUES).collect()
-    tests = [column == value for value, _ in lowest] or [F.lit(False)]
-    if len(lowest) == MAX_PUSHED_VALUES:
-        tests[-1], key_count = column >= lowest[-1][0], keys.count()
+    name, keys = wanted.columns[0], wanted.dropna()
+    most = min(MAX_PUSHED_VALUES, max(MIN_PUSHED_VALUES, estimated_bytes(rows) // BYTES_PER_PUSHED_VALUE))
+    lowest = keys.groupBy(name).count().orderBy(name).limit(most + 1).collect()
+    if len(lowest) > most:
+        highest, key_count = keys.agg(F.max(name), F.count("*")).first()
+        near = rows.where(F.col(name).between(lowest[0][0], highest))
     else:
-        key_count = sum(count for _, count in lowest)
-    near = rows.where(_any(tests))
+        near, key_count = rows.where(_among(F.col(name), [value for value, _ in lowest])), sum(count for _, count in lowest)
     is_small = key_count <= BROADCAST_ROWS.get(rows.sparkSession)
     hot = HotKeys() if is_small else HotKeys.of(near, *wanted.columns)
     return hot.join(near, keys.distinct(), wanted.columns, "semi", key_count).select(rows.columns)
 
 
-def _any(tests: list[Column]) -> Column:
-    """A balanced OR, which unlike IN is tested value by value against a page's least and greatest value."""
-    half = len(tests) // 2
-    return _any(tests[:half]) | _any(tests[half:]) if half else tests[0]
+def _among(column: Column, ascending: list) -> Column:
+    """A search tree of short lists. Unlike one long list, it rules out the pages that lie between two of the values."""
+    if len(ascending) <= VALUES_PER_LIST:
+        return column.isin(ascending)
+    half = VALUES_PER_LIST * math.ceil(len(ascending) / VALUES_PER_LIST / 2)
+    lower = (column < ascending[half]) & _among(column, ascending[:half])
+    return lower | ((column > ascending[half - 1]) & _among(column, ascending[half:]))
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

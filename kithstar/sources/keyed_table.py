@@ -13,7 +13,12 @@ from kithstar.sources.folders import finished_children, size_in_bytes, write_onc
 CHANGES, FULL, RECENT = KINDS = "changes", "full", "recent"
 
 # The least that a lookup reads of a file.
-PAGE_ROWS = 2_000
+PAGE_ROWS = 100
+
+
+def write_for_lookups(in_key_order: DataFrame, folder: str) -> str:
+    """Write sorted rows in small Parquet pages, unless an earlier run did, and return the folder."""
+    return write_once(in_key_order.sparkSession, folder, in_key_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet)
 
 
 @dataclass(frozen=True)
@@ -121,5 +126,7 @@ class KeyedTable:
 
     def _write(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
         marked = rows.selectExpr("*", f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        writer = marked.to(self._scan([]).schema).sortWithinPartitions(*self.keys).write
-        write_once(self.spark, self._path(version, kind), writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet)
+        typed = marked.to(self._scan([]).schema)
+        # The files of a large part must not overlap, or a key would cost a page in every one of them.
+        in_order = typed.sortWithinPartitions(*self.keys) if kind == CHANGES else typed.orderBy(*self.keys)
+        write_for_lookups(in_order, self._path(version, kind))

@@ -9,8 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithstar.sources.folders import write_once
-from kithstar.sources.keyed_table import KeyedTable
+from kithstar.sources.keyed_table import KeyedTable, write_for_lookups
 from kithstar.sources.scratch import scratch_scope, snapshot
 
 
@@ -51,7 +50,7 @@ class StreamJob(ABC):
 
     def fixed_table(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were when the job first started, saved in its folder and sorted by their first column."""
-        folder = write_once(self.spark, f"{self.folder}/{name}", rows.sortWithinPartitions(rows.columns[0]).write.parquet)
+        folder = write_for_lookups(rows.orderBy(rows.columns[0]), f"{self.folder}/{name}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

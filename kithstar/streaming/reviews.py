@@ -20,8 +20,8 @@ from kithstar.operators.reviews import reviewer_names, valid_reviews
 from kithstar.operators.rows import comes_after, latest_rows, with_suffix
 from kithstar.operators.skew import counted_join, lookup, salted_join
 from kithstar.sources import layouts
-from kithstar.sources.folders import finished_children, write_once
-from kithstar.sources.scratch import materialize
+from kithstar.sources.folders import finished_children, is_finished, write_once
+from kithstar.sources.scratch import materialize, snapshot
 from kithstar.streaming.job import StreamJob
 
 LOW_STARS = 2
@@ -118,10 +118,17 @@ class CategoryReviewFeed(StreamJob):
 
 
 class LowestRatedList(StreamJob):
-    """Publishes the ``k`` lowest-rated listings of an area after each batch, as a new folder under ``lists``."""
+    """Publishes the ``k`` lowest-rated listings of an area after each batch, as a new folder under ``lists``.
+
+    It keeps a shortlist of the lowest businesses, with many to spare. A batch only updates that, and all ratings are
+    read again only when so many have risen out of it that fewer than ``k`` are left.
+    """
 
     output_mode = "update"
 
+    ORDER = ("avg_stars", "business_id")
+    SHORTLISTED_PER_PLACE = 50
+
     def __init__(
         self, spark: SparkSession, folder: str, businesses: DataFrame, address_contains: str = AREA, k: int = 20
     ) -> None:
@@ -138,11 +145,34 @@ class LowestRatedList(StreamJob):
         in_area = business_ids(lookup(self.listings, batch.select("business_id")))
         self.ratings.commit(batch_id, batch.join(in_area, "business_id", "semi"))
         # Every rated id has a listing, so the first k listings belong to the first k ids.
-        lowest_ids = self.ratings.read(batch_id).orderBy("avg_stars", "business_id").limit(self.k)
-        candidates = counted_join(self.listings, lowest_ids.drop("review_count"), "business_id", "inner", self.k)
+        lowest_ids = materialize(self._shortlist(batch_id).orderBy(*self.ORDER).limit(self.k))
+        listings = lookup(self.listings, lowest_ids.select("business_id"))
+        candidates = counted_join(listings, lowest_ids, "business_id", "inner", self.k)
         lowest = ranked_rows(candidates, LOWEST_RATED_FIRST, self.k)
         write_once(self.spark, f"{self.lists}/batch={batch_id:012d}", lowest.write.parquet)
 
+    def _shortlist(self, batch_id: int) -> DataFrame:
+        """The saved lowest businesses after a batch: at least ``k`` if there are so many, without a gap."""
+        earlier, folder = (f"{self.folder}/shortlists/{number:012d}" for number in (batch_id - 1, batch_id))
+        reader = self.spark.read.schema("avg_stars DOUBLE, business_id STRING")
+
+        def write(target: str) -> None:
+            known = None
+            if is_finished(self.spark, earlier):
+                known = snapshot(self._still_lowest(reader.parquet(earlier), self.ratings.changes(batch_id)))
+            rated = known.frame if known and known.rows >= self.k else self.ratings.read(batch_id)
+            lowest = rated.select(*self.ORDER).orderBy(*self.ORDER)
+            lowest.limit(self.SHORTLISTED_PER_PLACE * self.k).write.parquet(target)
+
+        return reader.parquet(write_once(self.spark, folder, write))
+
+    def _still_lowest(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
+        """All businesses that now rank no later than the last one of the ``earlier`` shortlist did."""
+        changed = changes.select(*self.ORDER)
+        stars, business = earlier.agg(F.max(F.struct(*self.ORDER))).first()[0] or (None, None)
+        ties = (F.col("avg_stars") == stars) & (F.col("business_id") <= business)
+        return earlier.join(changed, "business_id", "anti").unionByName(changed.where((F.col("avg_stars") < stars) | ties))
+
     def result(self) -> DataFrame:
         newest = finished_children(self.spark, self.lists)[-1:]
         schema = f"position BIGINT, {schemas.BUSINESSES}, avg_stars DOUBLE"

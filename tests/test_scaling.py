@@ -18,7 +18,7 @@ from kithstar.graph.rings import review_rings
 from kithstar.operators.overlaps import OwnerIndex, leading_overlaps
 from kithstar.operators.ranking import position_within, running_total, with_position
 from kithstar.operators.rows import explode_range
-from kithstar.operators.skew import HotKeys, salted_join
+from kithstar.operators.skew import HotKeys, lookup, salted_join
 from kithstar.plans import friends, reviews
 from kithstar.sources.scratch import materialize, scratch_scope, shared_folder
 from tests import brute_force
@@ -168,6 +168,13 @@ def test_large_crowds_are_narrowed_down_instead_of_paired(outcome):
         assert rings == {user: (min(ring := brute_force.hops_from(graph, user)), len(ring)) for user in graph}
 
 
+@pytest.mark.parametrize("key_count", [0, 1, 37, 128, 129])
+def test_a_lookup_finds_the_same_rows_however_many_keys_it_has(spark, key_count):
+    table = materialize(spark.range(500).selectExpr("string(id) AS key", "id"))
+    wanted = spark.range(2 * key_count).selectExpr("string(id div 2 * 3) AS key").union(spark.sql("SELECT NULL"))
+    assert by_key(lookup(table, wanted)) == {str(number): number for number in range(0, 3 * key_count, 3)}
+
+
 def test_ranges_of_any_length_are_counted_out(spark):
     lengths = (1, 10_000, 25_001)
     numbers = explode_range(spark.sql(f"SELECT explode(array{lengths}) AS length"), "length", "number")

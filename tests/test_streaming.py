@@ -2,12 +2,15 @@
 
 import random
 import threading
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kithstar import schemas
+from kithstar.jobs import ledger
 from kithstar.operators import changes
 from kithstar.operators.skew import lookup
 from kithstar.plans import streams
@@ -17,12 +20,13 @@ from kithstar.plans.parameters import AS_OF
 from kithstar.sources import keyed_table
 from kithstar.sources.scratch import materialize, scratch_scope
 from kithstar.sources.tables import read_table, stream_parquet
+from kithstar.streaming import reviews as review_streams
 from kithstar.streaming.friends import FriendAges, FriendConfirmations, FriendingSessions, MutualCounts
 from kithstar.streaming.reviews import BusinessRatings, CategoryReviewFeed, LowestRatedList, ReviewIngest, WeeklyRatings
 from tests import odd_tables
 from tests.support import assert_same_rows, computed, rows
 
-STATE_ROWS = 400_000
+STATE_ROWS, LARGE_STATE_ROWS = 400_000, 1_200_000
 
 # Each job with the table that it streams, its other arguments, and the statement of its final result.
 JOBS = {
@@ -112,6 +116,16 @@ def test_a_small_batch_reads_a_small_share_of_a_large_state(spark, tmp_path, mon
         job = MutualCounts(spark, folder, numbers.selectExpr("id div 4 AS user_id", "id div 16 * 4 + id % 4 AS friend_id"))
         batch, batch_id = spark.createDataFrame([(1, 777, 778, "remove", odd_tables.START)], schemas.FRIEND_EVENTS), 0
 
+    lookups = measure_lookups(monkeypatch)
+    with scratch_scope() as tables:
+        job.apply(materialize(batch), batch_id)
+    assert 0 < max(lookups) < STATE_ROWS / 10 and max(table.rows for table in tables) < 100
+    changed = "avg_stars > 3" if job_class is BusinessRatings else "user_a <> user_b AND mutual_count < 4"
+    assert job.result().where(changed).count() == (1 if job_class is BusinessRatings else 3)
+
+
+def measure_lookups(monkeypatch) -> list[int]:
+    """A list that gets the number of rows that each further lookup of this thread reads."""
     lookups, thread = [], threading.get_ident()
 
     def measured(table, wanted):
@@ -120,13 +134,58 @@ def test_a_small_batch_reads_a_small_share_of_a_large_state(spark, tmp_path, mon
             lookups.append(rows_scanned(found))
         return found
 
-    for module in (keyed_table, changes):
+    for module in (keyed_table, changes, ledger, review_streams):
         monkeypatch.setattr(module, "lookup", measured)
-    with scratch_scope() as tables:
-        job.apply(materialize(batch), batch_id)
-    assert 0 < max(lookups) < STATE_ROWS / 10 and max(table.rows for table in tables) < 100
-    changed = "avg_stars > 3" if job_class is BusinessRatings else "user_a <> user_b AND mutual_count < 4"
-    assert job.result().where(changed).count() == (1 if job_class is BusinessRatings else 3)
+    return lookups
+
+
+def large_job_and_spread_batch(spark, folder: str, job_class):
+    """A job with ``LARGE_STATE_ROWS`` in its tables, a batch of 1,000 keys from all over them, and that batch's id."""
+    every, spread = spark.range(LARGE_STATE_ROWS), spark.range(0, LARGE_STATE_ROWS, LARGE_STATE_ROWS // 1_000)
+
+    def events(numbers, change: str):
+        event_id = f"id + {LARGE_STATE_ROWS * (change == 'remove')} AS event_id"
+        return numbers.selectExpr(event_id, "id AS user_id", "id ^ 1 AS friend_id", f"'{change}' AS change_type", "timestamp_seconds(id * 1800) AS event_time")
+
+    def votes(numbers, stars: int):
+        return numbers.selectExpr("string(id) AS user_id", "string(id) AS business_id", "timestamp_seconds(0) AS reviewed_at", f"{stars}D AS stars")
+
+    def ratings(numbers, stars: int):
+        return numbers.selectExpr("string(id) AS business_id", "1L AS review_count", f"{stars}D AS avg_stars")
+
+    links = every.selectExpr("id AS user_id", "id ^ 1 AS friend_id")
+    arguments, first, batch = {
+        MutualCounts: ([links], None, events(spread, "remove")),
+        FriendAges: ([links, every.selectExpr("id AS user_id", "DATE '1990-01-01' AS birth_date"), AS_OF], None, events(spread, "remove")),
+        FriendingSessions: ([], events(every, "add"), events(spread, "remove")),
+        BusinessRatings: ([], votes(every, 3), votes(spread, 5)),
+        LowestRatedList: ([every.selectExpr("string(id) AS business_id", "'NY' AS full_address", "'' AS categories")], ratings(every, 3), ratings(spread, 5)),
+    }[job_class]
+    job = job_class(spark, folder, *arguments)
+    if first is not None:
+        job.apply(first, 0)
+    return job, materialize(batch), int(first is not None)
+
+
+@pytest.mark.parametrize("job_class", [MutualCounts, FriendAges, FriendingSessions, BusinessRatings, LowestRatedList])
+def test_a_thousand_spread_keys_read_under_a_tenth_of_a_large_state(spark, tmp_path, monkeypatch, job_class):
+    job, batch, batch_id = large_job_and_spread_batch(spark, str(tmp_path / "job"), job_class)
+    lookups = measure_lookups(monkeypatch)
+    job.apply(batch, batch_id)
+    assert 1_000 <= max(lookups) < LARGE_STATE_ROWS / 10
+
+
+def test_the_lowest_rated_are_found_from_the_shortlist_until_it_runs_out(spark, tmp_path):
+    listings = spark.range(10, 30).selectExpr("string(id) AS business_id", "'NY' AS full_address", "'' AS categories")
+    job, reads = LowestRatedList(spark, str(tmp_path / "job"), listings, k=2), []
+    job.SHORTLISTED_PER_PLACE, job.ratings = 2, Mock(wraps=job.ratings)
+    batches = [({key: key / 10 for key in range(10, 30)}, "10 11"), ({10: 5.0, 29: 1.15}, "11 29"), ({11: 5.0, 12: 5.0, 29: 2.0}, "13 14")]
+    for batch_id, (means, lowest) in enumerate(batches):
+        changed = pa.table({"business_id": list(map(str, means)), "review_count": [1] * len(means), "avg_stars": list(means.values())})
+        job.apply(spark.createDataFrame(changed), batch_id)
+        assert [row[1] for row in rows(job.result())] == lowest.split()
+        reads.append(job.ratings.read.call_count)
+    assert reads == [1, 1, 2]
 
 
 def rows_scanned(frame) -> int:
