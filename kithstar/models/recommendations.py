@@ -19,16 +19,20 @@ PRIOR_REVIEWERS = 10
 SCORE_UNIT = 1_000_000
 
 
-def recommend_businesses(reviews: DataFrame, k: int = 10, neighbours: int = 25) -> DataFrame:
+def recommend_businesses(reviews: DataFrame, k: int = 10, neighbours: int | None = 25) -> DataFrame:
     """``user_id, position, business_id``: for each reviewer the ``k`` best businesses that they have not reviewed.
 
     The model keeps, for every business, the ``neighbours`` that most of its reviewers also went to. A business scores
     the chance of going there from each one in the reviewer's history, times the share of its reviews that are good.
     The most popular businesses fill up a list that is still short.
+
+    With ``neighbours=None`` every two businesses that share a reviewer count. That model grows with the square of a
+    reviewer's history, and seldom recommends better.
     """
     counted = valid_reviews(reviews, "user_id")
     visits = Visits.of(counted, largest_first=True)
-    known = visits.busiest.join(visits.entries, _next_stops(counted, visits, neighbours), "number", "left")
+    next_stops = _next_stops(counted, visits, visits.business_count if neighbours is None else neighbours)
+    known = visits.busiest.join(visits.entries, next_stops, "number", "left")
     histories = KeyCounts.of(visits.entries, "user_id", "visited")
     popular = explode_range(histories.table, f"least(visited + {k}, {visits.business_count})", "number")
     # An offer without a score marks a business that the reviewer knows already.

@@ -3,8 +3,11 @@
 Overlaps through an ordinary member are counted out, since few owners have it. A *hub* member has too many owners for
 that. But the owners who have the same few hubs are equally good partners as far as those hubs go, and lower numbers win
 ties, so only the first few of such a *class* can be among anybody's best. The classes of one hub are refined to those
-of two, three and more for as long as that is cheaper than meeting their owners, so the work per owner depends on its
-own hubs and not on the number of owners.
+of two, three and more for as long as that is cheaper than meeting their owners.
+
+So an owner with h hubs costs the lesser of about 2^h classes and the number of different sets of hubs that overlap its
+own. With a handful of hubs each, the work is linear in the owners. If many owners each have their own choice of twenty
+or more, most pairs of those owners meet, since none of them can be ruled out as another's best without counting.
 """
 
 from pyspark.sql import DataFrame

@@ -1,6 +1,7 @@
 """The models: exact solutions where one exists, otherwise accuracy on held-out data, which must not leak in."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -12,9 +13,10 @@ import pytest
 from kithstar.graph.network import Network
 from kithstar.models.embeddings import user_embeddings
 from kithstar.models.fakes import SIGNS
+from kithstar.models.recommendations import recommend_businesses
 from kithstar.models.segments import reviewer_segments
 from kithstar.plans import models
-from kithstar.plans.inputs import stored_links
+from kithstar.plans.inputs import stored_links, stored_reviews
 from kithstar.plans.parameters import FRIENDING_CUTOFF, REVIEW_CUTOFF
 from kithstar.plans.shared_sql import WITH_NETWORK, WITH_REVIEWS
 from tests import brute_force, odd_tables
@@ -74,6 +76,29 @@ def test_recommendations_are_new_and_beat_popularity(outcome, past_and_future):
         assert hits >= 1.2 * sum(business in popular[user] for user, business in targets)
 
 
+def recommend_from_all_evidence(workbench):
+    return rows(recommend_businesses(stored_reviews(workbench.spark, str(workbench.folders["odd"])), k=3, neighbours=None))
+
+
+@computed(recommend_from_all_evidence)
+def test_without_a_neighbour_limit_every_shared_reviewer_counts(workbench, outcome):
+    audiences, stars, expected = defaultdict(set), defaultdict(list), []
+    for user, business, given in workbench.rows(f"{WITH_REVIEWS} SELECT user_id, business_id, stars FROM signed", "odd"):
+        audiences[business].add(user)
+        stars[business].append(given)
+
+    def score(user: str, business: str) -> int:
+        liked = (sum(given >= 4 for given in stars[business]) + 5) / (len(stars[business]) + 10)
+        visited = (audience for audience in audiences.values() if user in audience)
+        return sum(math.ceil(10**6 * liked * len(audience & audiences[business]) / (len(audience) + 10)) for audience in visited)
+
+    for user in set().union(*audiences.values()):
+        unseen = [(-score(user, name), -len(audience), name) for name, audience in audiences.items() if user not in audience]
+        expected += [(user, position, name) for position, (*_, name) in enumerate(sorted(unseen)[:3])]
+    assert len(audiences) > 30
+    assert_same_rows(outcome, expected)
+
+
 @on_datasets(models.predict_friendships, "odd", "large")
 def test_friendship_scores_tell_who_will_connect(workbench, outcome, dataset):
     labelling = f"""{WITH_NETWORK}
