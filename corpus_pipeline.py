@@ -2,7 +2,7 @@
 
 A stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the last return the
 columns that they were given, whatever those are besides ``doc_id``, ``text`` and ``lang``. No rows in, no rows out.
-Every stage reads very long texts whole, and treats a null ``doc_id`` like any other. Only the second merges repeated rows.
+Every stage reads very long texts whole, and treats a null ``doc_id`` like any other. Only the second merges repeats.
 """
 
 from pyspark.sql import DataFrame, SparkSession

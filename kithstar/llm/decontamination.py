@@ -145,12 +145,13 @@ class _BenchmarkIndex:
         """The text, item, stretch of words and cosine of each window that is close to its item."""
         for texts, numbers, origins in self._windows(words):
             starts, ends = _within_texts(words, texts, origins, origins + self.lengths[numbers])
-            cosines = np.einsum("ij,ij->i", self.space.embed(words.hashes, starts, ends - starts), self.vectors[numbers])
+            vectors = self.space.embed(words.hashes, starts, ends - starts)
+            cosines = np.einsum("ij,ij->i", vectors, self.vectors[numbers])
             columns = (texts, numbers, *self._stretches(words, texts, numbers, origins), cosines)
             yield from zip(*[column[cosines >= self.rules.cosine].tolist() for column in columns], strict=True)
 
     def _windows(self, words: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, item and start of the windows that line a rare word up with its item, and have enough around them."""
+        """The text, item and start of the windows that line a rare word up with its item and have enough nearby."""
         text_of = owners(words.offsets)
         for entries, places in self.rare.hits(words.hashes):
             texts, numbers, origins = text_of[places], self.rare.items[entries], places - self.rare.places[entries]
@@ -163,18 +164,22 @@ class _BenchmarkIndex:
             for first, end in pairwise(run_offsets(sizes[:-1] // WORDS_AT_ONCE)):
                 yield texts[chosen[first:end]], numbers[chosen[first:end]], origins[chosen[first:end]]
 
-    def _rare_weights(self, words: WordHashes, texts: np.ndarray, entries: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _rare_weights(
+        self, words: WordHashes, texts: np.ndarray, entries: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """For each hit, the weight of the item's distinct rare words in its stretch.
 
-        Occurrences of a word that are closer than a stretch is long form a run, which counts once: from its first
-        occurrence to its last. A stretch holds the runs that begin before its end, less those that end before its start.
+        Occurrences of a word that are closer than a stretch is long form a run, which counts once. A stretch holds the
+        runs that begin before its end, less those that end before its start.
         """
         numbers, weights = self.rare.items[entries], self.rare.weights[entries]
         is_far = np.diff(places, prepend=0) >= (self.words_before + self.words_after)[numbers]
         begins, keys = run_starts(entries, texts) | is_far, numbers << 32 | places
         order = np.argsort(keys, kind="stable")
         keys, numbers, origins = keys[order], numbers[order], (places - self.rare.places[entries])[order]
-        starts, ends = (keys.searchsorted(numbers << 32 | bound) for bound in self._stretches(words, texts[order], numbers, origins))
+        starts, ends = (
+            keys.searchsorted(numbers << 32 | bound) for bound in self._stretches(words, texts[order], numbers, origins)
+        )
         begun, ended = (offsets_of((weights * marks)[order]) for marks in (begins, np.roll(begins, -1)))
         weights[order] = begun[ends] - ended[starts]
         return weights
@@ -224,7 +229,8 @@ def find_leaks(
     if not others:
         return search_block(rows, first, aliases).withColumn("leaks", F.sort_array("leaks")).toDF(*kept, "leaks")
     searched = search_block(_with_saved_leaks(rows, combine(others)), first, [*aliases, "earlier"])
-    return searched.select(*aliases, F.expr("sort_array(concat(leaks, coalesce(earlier, array())))")).toDF(*kept, "leaks")
+    all_leaks = F.expr("sort_array(concat(leaks, coalesce(earlier, array())))")
+    return searched.select(*aliases, all_leaks).toDF(*kept, "leaks")
 
 
 def _with_saved_leaks(rows: DataFrame, saved: DataFrame) -> DataFrame:

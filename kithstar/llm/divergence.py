@@ -86,11 +86,14 @@ class SourceAudit:
         as_high = explode_range(arrays.where("number > 0"), "number", "step")
 
         def side(rows: DataFrame, low: str, high: str):
-            sent = rows.selectExpr("lang", "slice", f"int({low}) AS low", f"int({high}) AS high", "terms", "mass", "gaps", "counts")
+            sent = rows.selectExpr(
+                "lang", "slice", f"int({low}) AS low", f"int({high}) AS high", "terms", "mass", "gaps", "counts"
+            )
             return sent.repartition(shuffle_partitions(spark), *task).groupBy(*task)
 
-        tasks = side(as_low, "number", "number + step + 1").cogroup(side(as_high.toDF(*as_high.columns), "step", "number"))
-        sums = tasks.applyInArrow(_pair_pricer(), PRICES).groupBy("lang", "number", "other").agg(F.expr("sum(value) AS value"))
+        tasks = side(as_low, "number", "number + step + 1").cogroup(side(as_high, "step", "number"))
+        prices = tasks.applyInArrow(_pair_pricer(), PRICES)
+        sums = prices.groupBy("lang", "number", "other").agg(F.expr("sum(value) AS value"))
         names = self.groups.frame.select("lang", "number", "source")
         named = counted_join(sums, names, ["lang", "number"], "inner", self.groups.rows)
         named = counted_join(named, names.toDF("lang", "other", "name"), ["lang", "other"], "inner", self.groups.rows)
@@ -115,7 +118,8 @@ class SourceAudit:
         """Every group's array in every slice of its language. A group's row of count 0 goes to all of them."""
         figures = ["number", "sources", "mass"]
         slices = "explode(if(count = 0, sequence(0L, slices - 1), array(pmod(xxhash64(term), slices)))) AS slice"
-        entries = self._with_figures(self.counts.frame, "slices", *figures).selectExpr("lang", slices, "term", "count", *figures)
+        counts = self._with_figures(self.counts.frame, "slices", *figures)
+        entries = counts.selectExpr("lang", slices, "term", "count", *figures)
         dealt = entries.repartition(shuffle_partitions(entries.sparkSession), "lang", "slice")
         return dealt.groupBy("lang", "slice").applyInArrow(_slice_packer(), ARRAYS)
 
@@ -163,7 +167,9 @@ def _count_chunk(texts: pa.Array, groups: np.ndarray, limit: int) -> pa.Table:
     terms, groups = pairs >> 32, groups[pairs & 0xFFFFFFFF]
     runs = run_offsets(terms, groups)
     sums = np.diff(np.concatenate([[0], np.cumsum(counts)])[runs])
-    return pa.table({"group": groups[runs[:-1]], "term": vocabulary.take(terms[runs[:-1]]), "count": sums, "docs": np.diff(runs)})
+    return pa.table(
+        {"group": groups[runs[:-1]], "term": vocabulary.take(terms[runs[:-1]]), "count": sums, "docs": np.diff(runs)}
+    )
 
 
 def _combined(groups: dict[tuple[bytes, bytes], int], counted: list[pa.Table]) -> Iterator[list]:
@@ -171,14 +177,18 @@ def _combined(groups: dict[tuple[bytes, bytes], int], counted: list[pa.Table]) -
     yield [langs, sources, [b""] * len(groups), [0] * len(groups), [0] * len(groups)]
     by_term = pa.concat_tables(counted).group_by(["group", "term"], use_threads=False)
     for sums in by_term.aggregate([("count", "sum"), ("docs", "sum")]).to_batches(1 << 16):
-        yield [langs.take(sums["group"]), sources.take(sums["group"]), sums["term"], sums["count_sum"], sums["docs_sum"]]
+        yield [
+            langs.take(sums["group"]), sources.take(sums["group"]), sums["term"], sums["count_sum"], sums["docs_sum"]
+        ]
 
 
 def _group_figures(counts: DataFrame) -> DataFrame:
-    """Per group its ``number`` among the language's ``sources``, its mass, the language's, and that one's ``slices``."""
+    """Per group its ``number`` and mass, and its language's ``sources``, mass and ``slices``."""
     of_lang = "OVER (PARTITION BY lang)"
     sums = counts.groupBy(GROUP).agg(
-        F.expr("sum(count) AS total"), F.expr("count(*) AS entries"), F.expr("count_if(is_first AND count > 0) AS terms")
+        F.expr("sum(count) AS total"),
+        F.expr("count(*) AS entries"),
+        F.expr("count_if(is_first AND count > 0) AS terms"),
     )
     return sums.selectExpr(
         *GROUP,
@@ -205,7 +215,9 @@ def _slice_packer():
         gaps = [pack(np.diff(part)) for part in np.split(ids[order], starts[1:])]
         counts = [pack(part[1:]) for part in np.split(entries["count"].to_numpy()[order], starts[1:])]
         terms = [len(coded.dictionary) - 1] * len(groups)
-        columns = [groups["lang"], groups["slice"], terms, groups["number"], groups["sources"], groups["mass"], gaps, counts]
+        columns = [
+            groups["lang"], groups["slice"], terms, groups["number"], groups["sources"], groups["mass"], gaps, counts
+        ]
         return pa.Table.from_batches([build(columns)])
 
     return pack_slice
@@ -216,8 +228,11 @@ def _pair_pricer():
 
     def price_pair(lower: pa.Table, higher: pa.Table) -> pa.Table:
         (left,), (right,) = lower.drop_columns("lang").to_pylist(), higher.drop_columns("lang").to_pylist()
-        profiles = [Profile(np.cumsum(unpack(row["gaps"])), unpack(row["counts"]), row["mass"]) for row in (left, right)]
+        profiles = [
+            Profile(np.cumsum(unpack(row["gaps"])), unpack(row["counts"]), row["mass"]) for row in (left, right)
+        ]
         pair = [left["low"], left["high"]]
-        return pa.Table.from_batches([build([lower["lang"].take([0, 0]), pair, pair[::-1], divergences(*profiles, left["terms"])])])
+        both_ways = divergences(*profiles, left["terms"])
+        return pa.Table.from_batches([build([lower["lang"].take([0, 0]), pair, pair[::-1], both_ways])])
 
     return price_pair

@@ -115,7 +115,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keep: Sequence[str]
         load = functools.lru_cache(256)(Part.from_json)
         for batch in batches:
             sources = zip(strings(batch["html"]), strings(batch["wrapper"]), strict=True)
-            yield [*batch.columns[2:], [main_text(source, load(wrapper) if wrapper else None) for source, wrapper in sources]]
+            texts = [main_text(source, load(wrapper) if wrapper else None) for source, wrapper in sources]
+            yield [*batch.columns[2:], texts]
 
     schema = StructType(rows.schema.fields[2:]).add("text", "string")
     return map_batches(joined.select("html", "wrapper", *rows.columns[2:]), extract, schema).toDF(*kept, "text")
@@ -160,7 +161,9 @@ class _Reading:
             for slot in body:
                 slot.content = None
         for place in places:
-            self._drop(place, lambda part: part.role == HINTED and not (_has_running_text(part) or self._has_headline(part)))
+            self._drop(
+                place, lambda part: part.role == HINTED and not (_has_running_text(part) or self._has_headline(part))
+            )
         blocks = sorted(
             (block, tag, not (in_record or _is_trimmed(tag, slot, place is self.page)))
             for place in places
@@ -183,12 +186,13 @@ class _Reading:
     def _is_frame(self, part: Part) -> bool:
         """Whether a part that is marked as furniture holds the article, or its title, all the same."""
         tags = {inner.tag for inner in part.walk()}
-        if "main" in tags or part.tag == "header" and any(inner.pages > 1 and self._is_headline(inner) for inner in part.parts):
+        has_varying_title = any(inner.pages > 1 and self._is_headline(inner) for inner in part.parts)
+        if "main" in tags or (part.tag == "header" and has_varying_title):
             return True
         if "p" not in tags or part.tag in ("nav", "aside", "footer") and "h1" not in tags:
             return False
-        is_titled = self._has_headline(part) or part.tag == "article" and self.headline_tag != "h1" and not part.repeated
-        return is_titled and 2 * _prose(part) > _prose(self.page)
+        is_only_article = part.tag == "article" and self.headline_tag != "h1" and not part.repeated
+        return (is_only_article or self._has_headline(part)) and 2 * _prose(part) > _prose(self.page)
 
     def _article_places(self) -> list[Part]:
         """Descend to the container that holds most of the prose. Its headline is added if it lies before it."""
@@ -204,7 +208,7 @@ class _Reading:
         return [place] if self._has_headline(place) else [*headline[-1:], place]
 
     def _promise(self, container: Part) -> float:
-        """A container's prose, counted higher if it has a headline and much higher if it is or holds a marked article."""
+        """A container's prose, counted higher with a headline and much higher with a marked article."""
         is_marked = any(part.role == ARTICLE and not part.repeated for part in container.walk())
         weight = 3 if self._has_headline(container) else 0.3 if container.role == HINTED else 1
         return _prose(container) * (10 if is_marked else 1) * weight
@@ -267,7 +271,9 @@ def _has_running_text(part: Part) -> bool:
     if _is_record(part) and _has_byline(part):
         return False
     own = (slot for slot in part.parts if slot.label == TEXT and part.tag in RUNNING_TEXT)
-    return any(not _is_template(slot) and slot.linked <= 0.7 * slot.chars for slot in own) or any(map(_has_running_text, part.parts))
+    if any(not _is_template(slot) and slot.linked <= 0.7 * slot.chars for slot in own):
+        return True
+    return any(map(_has_running_text, part.parts))
 
 
 def _is_record(part: Part) -> bool:
@@ -282,7 +288,7 @@ def _has_byline(record: Part) -> bool:
 
 
 def _prose(part: Part) -> float:
-    """The unlinked characters that a page has here. Text that all pages share counts once among them, records little."""
+    """The unlinked characters that a page has here. Fixed text counts once among all pages, and records little."""
     if part.label == TEXT:
         return (part.chars - part.linked) / part.pages ** (1 if part.content is None else 2)
     return sum(map(_prose, part.parts)) * (0.1 if _is_record(part) else 1)

@@ -56,7 +56,7 @@ MIN_SCRIPT_SHARE = 0.05
 LONGEST_GRAM, MOST_GRAM_BITS = 4, 17
 GRAM_FACTOR = np.uint32(0x9E3779B1)
 
-# A very long text is labelled in windows of about this many characters times languages, counting at least eight of those.
+# A very long text is labelled in windows of about this many characters times languages (at least eight).
 WINDOW_CELLS = 1 << 22
 
 # Scores are whole numbers of 1/16 nat. No single word counts against a language by more than MAX_EVIDENCE nats.
@@ -99,7 +99,8 @@ class LanguageModel:
         certainty = odds[np.arange(len(texts)), winner] / odds.sum(axis=1)
 
         find_letter, names = regex.compile(r"\p{L}").search, pa.array(self.languages)
-        has_letter, cuts = np.array([find_letter(text) is not None for text in texts], bool), run_offsets(found.text, found.label)
+        has_letter = np.array([find_letter(text) is not None for text in texts], bool)
+        cuts = run_offsets(found.text, found.label)
         spans = struct_lists(
             np.searchsorted(found.text[cuts[:-1]], np.arange(len(texts) + 1)),
             start=found.start[cuts[:-1]],
@@ -250,7 +251,8 @@ def fit_languages(docs: DataFrame, model_cells: int = 1 << 26) -> LanguageModel:
 
     def count(totals: np.ndarray, chunk: pa.RecordBatch) -> None:
         for language in chunk["lang"].unique():
-            texts, row = strings(chunk["text"].filter(pc.equal(chunk["lang"], language))), totals[languages.index(language.as_py())]
+            texts = strings(chunk["text"].filter(pc.equal(chunk["lang"], language)))
+            row = totals[languages.index(language.as_py())]
             for window in windows(texts, WINDOW_CELLS // 8):
                 words = Words(window.texts, fold_letter)
                 numbers, examples = words.distinct()

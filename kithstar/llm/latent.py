@@ -124,7 +124,9 @@ class LatentSpace:
         return vectors / (np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12)
 
 
-def fit_latent_space(docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 2) -> LatentSpace:
+def fit_latent_space(
+    docs: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 2
+) -> LatentSpace:
     """Factorise the passages of every ``text``. Null and empty texts have none, and repeated rows count again.
 
     The texts are scanned once, and their saved terms ``power_iterations + 2`` times. ``doc_id`` only seeds the random

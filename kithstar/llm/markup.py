@@ -34,9 +34,9 @@ CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td",
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
 ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
-    "sharing sidebar social sponsor subscribe widget".split()
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply "
+    "share sharing sidebar social sponsor subscribe widget".split()
 )
 
 # Words that leave the meaning of a furniture word as it is, as in "top-nav"; and those for parts of an article.

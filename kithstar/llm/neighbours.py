@@ -41,12 +41,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
 
 def compare_fingerprints(texts: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """For rows of ``doc_id, text, edited, next_text``, the first two texts' fingerprints and the first's likeness to both.
+    """Fingerprint rows of ``doc_id, text, edited, next_text``, and liken the first text to the other two.
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``. Null texts are
     empty, and rows are compared independently.
     """
-    filled = texts.selectExpr("doc_id", *[f"coalesce({name}, '') AS {name}" for name in ("text", "edited", "next_text")])
+    filled = texts.selectExpr(
+        "doc_id", *[f"coalesce({name}, '') AS {name}" for name in ("text", "edited", "next_text")]
+    )
     fingerprints = filled.withColumn("found", sketch.fingerprints("text", "edited", "next_text")).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),

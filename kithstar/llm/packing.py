@@ -77,7 +77,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         counted_join(ranked, pieces.sparkSession.createDataFrame(listed), "length", "inner", len(plan))
         .withColumn("slot", F.expr("position - longer - first_rank"))
         .where("slot >= 0 AND slot < pieces")
-        .selectExpr("carried.*", "first_sequence + slot div each AS sequence_id", "offset + slot % each * length AS offset")
+        .selectExpr(
+            "carried.*", "first_sequence + slot div each AS sequence_id", "offset + slot % each * length AS offset"
+        )
     )
 
 
@@ -86,7 +88,8 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str | Path, capacity: int =
 
     ``pieces`` lists ``offset, length, doc_id, piece`` in order, for building attention masks.
     """
-    cut = materialize(cut_pieces(docs, tokenizer_file, capacity, end_id).withColumn("row", F.monotonically_increasing_id()))
+    pieces = cut_pieces(docs, tokenizer_file, capacity, end_id)
+    cut = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     placed = place_pieces(cut.drop("token_ids"), capacity).join(cut.select("row", "token_ids"), "row")
     return placed.groupBy("sequence_id").agg(
         F.expr("sum(length) AS length"),

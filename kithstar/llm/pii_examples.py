@@ -9,8 +9,8 @@ from string import ascii_lowercase
 
 from kithstar.llm.tagger import Span
 
-# In a template, 9 is a digit, G two to four digits, N a number up to 255, X a hex digit, H one to four of them, W a word
-# and T a top-level domain. A, D and S are ways to write an at sign, a dot and a gap, each alike throughout one value.
+# In a template, 9 is a digit, G two to four digits, N a number up to 255, X a hex digit, H one to four of them, W a
+# word and T a top-level domain. A, D and S are ways to write an at sign, a dot and a gap, each alike within a value.
 TEMPLATES = {
     "email": ("W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W9@W-W.T", "WAWDT", "WAWDT", "W.WAW.T", "WNAWDT", "WAW.T"),
     "ip": ("N.N.N.N", "N.N.N.N", "NDNDNDN", "NDNDNDN", "H:H:H:H:H:H:H:H", "XXXX:H::H:H", "XXXX::H:H:H"),
@@ -73,5 +73,7 @@ def plant_examples(text: str, spans: list[Span], random: Random) -> tuple[str, l
 def _fill(template: str, words: list[str], random: Random) -> str:
     choices = {"9": "0123456789", "N": range(256), "X": "0123456789abcdef", "W": words, "T": DOMAINS}
     choices |= {sign: [random.choice(ways)] for sign, ways in SPELLINGS.items()}
-    template = re.sub("[GH]", lambda sign: "9" * random.randint(2, 4) if sign[0] == "G" else "X" * random.randint(1, 4), template)
+    template = re.sub(
+        "[GH]", lambda sign: "9" * random.randint(2, 4) if sign[0] == "G" else "X" * random.randint(1, 4), template
+    )
     return "".join(str(random.choice(choices[sign])) if sign in choices else sign for sign in template)

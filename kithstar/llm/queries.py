@@ -188,9 +188,12 @@ sums AS (
     SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
     FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
 ),
-pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source),
+pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+),
 parts AS (
-    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value FROM pairs LEFT JOIN sums USING (lang, source, item)
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item)
     UNION ALL
     SELECT lang, source, 'term', term, (p - q) * (p - q) // q
     FROM shares JOIN lang_shares USING (lang, term) WHERE found > 0 AND p > q

@@ -198,7 +198,8 @@ def _corpus_statistics(corpus: DataFrame, vocabulary) -> tuple[int, int, np.ndar
             partial[2:] += np.bincount(found.terms, minlength=size - 2)
         yield [np.flatnonzero(partial), partial[partial > 0]]
 
-    added = map_batches(corpus.select("text"), sums_of_task, "slot long, part long").groupBy("slot").sum("part").toArrow()
+    parts = map_batches(corpus.select("text"), sums_of_task, "slot long, part long")
+    added = parts.groupBy("slot").sum("part").toArrow()
     sums = np.zeros(size, np.int64)
     sums[added[0].to_numpy()] = added[1].to_numpy()
     return int(sums[0]), int(sums[1]), sums[2:]

@@ -259,7 +259,9 @@ def initial_weights(kinds: int, random: np.random.Generator) -> Weights:
     return Weights(*(part.astype(np.float32) for part in parts))
 
 
-def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = TRAINING_STEPS, seed: int = 0) -> Tagger:
+def train_tagger(
+    texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = TRAINING_STEPS, seed: int = 0
+) -> Tagger:
     """Fit a tagger to each text's labelled spans with Adam. Three of four training windows lie around a span.
 
     Spans are clipped to their text. Without any, the tagger finds nothing.

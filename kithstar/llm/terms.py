@@ -38,5 +38,6 @@ def term_windows(texts: pa.Array, table: bytes, chunk_bytes: int) -> Iterator[Te
         inside = np.frombuffer(window, np.uint8) != GAP[0]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         letters = np.frombuffer(window.translate(None, GAP), np.uint8)
-        yield Terms(to_binary(letters, offsets_of(edges[1::2] - edges[::2])), np.searchsorted(edges[::2], origins - start))
+        starts, ends = edges[::2], edges[1::2]
+        yield Terms(to_binary(letters, offsets_of(ends - starts)), np.searchsorted(starts, origins - start))
         start = stop

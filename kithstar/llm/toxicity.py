@@ -92,7 +92,7 @@ class ToxicityModel:
         return [scores, struct_lists(np.searchsorted(offending, offsets), **located)]
 
     def _weigh_sentences(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
-        """Each sentence's text, start, end and sum of weights. A sentence that a window's border parts is joined again."""
+        """Each sentence's text, start, end and sum of weights. One that windows part is joined again."""
         parts = []
         for window in windows(texts, WINDOW_CHARACTERS):
             sentences = _Sentences(window.texts)

@@ -35,7 +35,7 @@ RECORD_SCHEMA = (
 def list_members(packages: DataFrame) -> DataFrame:
     """``package, name, method, offset, size`` of every member of the files whose paths are in the column ``package``.
 
-    Paths are written as for Spark, such as ``s3a://bucket/a.wacz``. Nulls are skipped, and a repeated path is read once.
+    Paths are written as for Spark, such as ``s3a://bucket/a.wacz``. Nulls and repeats are skipped.
     """
     schema = "package string, name string, method int, offset long, size long"
     return _read_packages(_spread(packages), lambda file, _: members(file), schema)

@@ -25,8 +25,8 @@ class Part:
     """An element with its ``parts``, or a text slot.
 
     ``loops`` are the ``[start, stop)`` of the parts that repeat as a group. ``pages`` counts the pages that have this
-    part, and ``fills``, ``chars`` and ``linked`` the blocks, all text and link text in a slot. ``content`` is a checksum
-    of a slot's text while all pages agree on it. ``blocks`` are the numbers of a page's texts in it; they are not saved.
+    part, and ``fills``, ``chars`` and ``linked`` the blocks, all text and link text in a slot. ``content`` is a
+    checksum of a slot's text while all pages agree on it. ``blocks`` number a page's texts in it, and are not saved.
     """
 
     label: str
@@ -159,7 +159,7 @@ def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part |
 
 
 def _align_by_runs(left: list[Part], right: list[Part], runs: SequenceMatcher) -> list[tuple[Part | None, Part | None]]:
-    """Pair up the longest common runs. Only two very long elements within one page get here, as wrappers are widened."""
+    """Pair up the longest common runs. Only two very long elements within one page get here."""
     pairs = []
     for change, i, left_end, j, right_end in runs.get_opcodes():
         if change == "equal":

@@ -51,7 +51,9 @@ def table_subsequence(first: list, second: list) -> int:
 def leaks_somewhere(text: str, item: str, space) -> bool:
     """The rules of a leak, tried on every stretch of the text without any search."""
     words, wanted = text.split(), item.split()
-    weights = {word: space.idf[key % TERMS] for word, key in zip(wanted, WordHashes.of([item]).hashes.tolist(), strict=True)}
+    weights = {
+        word: space.idf[key % TERMS] for word, key in zip(wanted, WordHashes.of([item]).hashes.tolist(), strict=True)
+    }
     width = len(wanted) + 2 * (space.passage_words + len(wanted) // 4)
     for stretch in (words[start : start + width] for start in range(max(1, len(words) - width + 1))):
         if sum(weights[word] for word in weights.keys() & stretch) >= sum(weights.values()) / 2:
@@ -103,7 +105,9 @@ def test_recall_against_trying_every_stretch_is_high_for_items_of_any_length(spa
     index = _BenchmarkIndex(list(range(len(items))), items, [""] * len(items), space, LeakRules())
 
     def planted(share: float) -> list[str]:
-        reworded = (" ".join(prose(random, 1) if random.random() < share else word for word in item.split()) for item in items)
+        reworded = (
+            " ".join(prose(random, 1) if random.random() < share else word for word in item.split()) for item in items
+        )
         return [f"{prose(random, random.randint(0, 60))} {passage} {prose(random, 40)}" for passage in reworded]
 
     def found_in(texts: list[str]) -> set[int]:
@@ -153,7 +157,9 @@ def test_the_coverage_bound_rejects_no_stretch_that_covers_its_item(space, cover
     stretches = index._stretches(words, texts, numbers, places - index.rare.places[entries])
     for number, start, end in np.column_stack([numbers, *stretches])[~possible].tolist():
         item = index.items[number]
-        assert sum(item.weights.get(word, 0) for word in set(words.hashes[start:end].tolist())) < coverage * item.total_weight
+        assert sum(
+            item.weights.get(word, 0) for word in set(words.hashes[start:end].tolist())
+        ) < coverage * item.total_weight
     assert coverage < 0.5 or possible.sum() < 0.2 * len(ITEMS) * len(words.hashes)
 
 

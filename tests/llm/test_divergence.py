@@ -39,7 +39,9 @@ def dense_audit(docs: list[tuple], min_documents: int, k: int) -> tuple[list[tup
         holders[lang or ""].update(set(terms))
     for lang, sources in counts.items():
         kept = [term for term, held in holders[lang].items() if held >= min_documents]
-        overall, own = smoothed(sum(sources.values(), Counter()), kept), {name: smoothed(sources[name], kept) for name in sources}
+        overall, own = smoothed(sum(sources.values(), Counter()), kept), {
+            name: smoothed(sources[name], kept) for name in sources
+        }
         for source, p in own.items():
             pairs += ranked((lang, source), {other: chi_square(p, q) for other, q in own.items() if other != source})
             overused = [term for term in kept if sources[source][term] and p[term] > overall[term]]
@@ -50,10 +52,15 @@ def dense_audit(docs: list[tuple], min_documents: int, k: int) -> tuple[list[tup
 def odd_corpus() -> list[tuple]:
     random = Random(5)
     sources = ["hot"] * 6 + ["a", "B", "é", "𝒳", "ｘ", "", None]
-    docs = [(random.choice(["en", "de", None]), random.choice(sources), prose(random, 60, "ba KE É li")) for _ in range(400)]
-    docs += [("en", "silent", None), ("en", "mute", ""), ("none", "a", "once"), ("none", "b", "12 34"), ("lone", "a", "x x x")] * 2
+    docs = [
+        (random.choice(["en", "de", None]), random.choice(sources), prose(random, 60, "ba KE É li")) for _ in range(400)
+    ]
+    docs += [("en", "silent", None), ("en", "mute", ""), ("lone", "a", "x x x")] * 2
+    docs += [("none", "a", "once"), ("none", "b", "12 34")] * 2
     docs += [("tie", source, f"{source}b {source}a both") for source in "xxxyyy"]
-    return [*docs, ("lone", "a", "x"), ("en", "long", "lonely " + prose(random, 9_000, "ba KE É li") + " lonely" * 2_000)]
+    return [
+        *docs, ("lone", "a", "x"), ("en", "long", "lonely " + prose(random, 9_000, "ba KE É li") + " lonely" * 2_000)
+    ]
 
 
 def test_the_audit_equals_dense_arithmetic_across_chunks_and_slices(cramped):
@@ -66,7 +73,9 @@ def test_the_audit_equals_dense_arithmetic_across_chunks_and_slices(cramped):
 
 def test_the_query_matches_its_sql(workbench, tmp_path):
     for folder in (data_folder(tmp_path, documents=(COLUMNS, odd_corpus())), str(workbench.folders["medium"])):
-        found, expected = queries.source_divergence(workbench.spark, folder).toArrow(), by_sql(queries.SOURCE_DIVERGENCE_SQL, folder)
+        found, expected = queries.source_divergence(workbench.spark, folder).toArrow(), by_sql(
+            queries.SOURCE_DIVERGENCE_SQL, folder
+        )
         assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
         assert_same_rows(rows(found), rows(expected))
 

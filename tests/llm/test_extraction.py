@@ -51,7 +51,9 @@ def page(random: Random, site: str) -> tuple[str, str]:
 
 
 def wrapper_of(*pages: str) -> Part:
-    return functools.reduce(lambda wrapper, sample: widen(generalise(wrapper, sample)), (parse_page(html)[0] for html in pages))
+    return functools.reduce(
+        lambda wrapper, sample: widen(generalise(wrapper, sample)), (parse_page(html)[0] for html in pages)
+    )
 
 
 def as_pattern(part: Part) -> str:
@@ -100,7 +102,9 @@ def test_a_repeated_group_of_any_width_is_found():
 def test_very_many_irregular_siblings_lose_no_text():
     def part(seed: int) -> str:
         names = Random(seed).choices("abcdefgh", k=400)
-        return "<div class=part>" + "".join(f"<p class={name}>{seed} {number}" for number, name in enumerate(names)) + "</div>"
+        return "<div class=part>" + "".join(
+            f"<p class={name}>{seed} {number}" for number, name in enumerate(names)
+        ) + "</div>"
 
     pages = [f"<article>{part(seed)}{part(seed + 10)}</article>" for seed in range(3)]
     assert main_text(pages[0], wrapper_of(*pages)) == "\n".join(f"{seed} {n}" for seed in (0, 10) for n in range(400))
@@ -111,12 +115,21 @@ def test_very_many_irregular_siblings_lose_no_text():
     [
         ('<article class="post tag-cookies"><h2>{0}</h2><p>{1}</p></article>', "{0}\n{1}"),
         ('<article class="post cookies"><h2>{0}</h2><p>{1} {2}</p></article>', "{0}\n{1} {2}"),
-        ('<article><p>{0}</p><section id="related-work"><h2>Related</h2><p>{1}</section></article>', "{0}\nRelated\n{1}"),
-        ('<article><p>{0} at <span class="share-price">41.20</span> <b class=share>up</b></article>', "{0} at 41.20 up"),
+        (
+            '<article><p>{0}</p><section id="related-work"><h2>Related</h2><p>{1}</section></article>',
+            "{0}\nRelated\n{1}",
+        ),
+        (
+            '<article><p>{0} at <span class="share-price">41.20</span> <b class=share>up</b></article>',
+            "{0} at 41.20 up",
+        ),
         ("<article><h1>{0}</h1><h2>Ingredients</h2><p>{1}</p></article>", "{0}\nIngredients\n{1}"),
         ("<article><h2>Ingredients</h2><p>{1}</p></article>", "Ingredients\n{1}"),
         ("<article><p>{0}</p><ul><li><a href=x>{1}</a></ul></article>", "{0}\n{1}"),
-        ("<div><h1>{0}</h1><section id=a><p>{1} {1} {1}</section><section id=b><p>{2}</section></div>", "{0}\n{1} {1} {1}\n{2}"),
+        (
+            "<div><h1>{0}</h1><section id=a><p>{1} {1} {1}</section><section id=b><p>{2}</section></div>",
+            "{0}\n{1} {1} {1}\n{2}",
+        ),
         ('<article><p>{0}<div class="ad-leaderboard">{1}</div><p>{2}<ul class=related-reads><li><a>{1}</ul></article>', "{0}\n{2}"),
     ],
 )
@@ -153,7 +166,9 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
         pytest.param("<div>" * 500 + "<nav>menu</nav><p>deep</p>" + "</div>" * 500, "deep", id="deep menu"),
         pytest.param("<nav>" + "<div>" * 500 + "menu</nav><p>after", "after", id="deep unclosed"),
-        pytest.param("<div class=a><h1>one</h1><p>text</div><div class=b><h1>two</h1><p>text</div>", "one\ntext", id="tie"),
+        pytest.param(
+            "<div class=a><h1>one</h1><p>text</div><div class=b><h1>two</h1><p>text</div>", "one\ntext", id="tie"
+        ),
         pytest.param("<p>line" * 20_000, "\n".join(["line"] * 20_000), id="long"),
     ],
 )

@@ -83,7 +83,9 @@ def plain_signature(sketch: OrderMinHash, text: str) -> list[int]:
     ranks = [scrambled(kmer + kmers[:at].count(kmer)) >> 32 for at, kmer in enumerate(kmers)]
     signature = []
     for turn in range(sketch.tuples):
-        permuted, digest = sorted(((rank - 2**32 * turn // sketch.tuples) % 2**32, at) for at, rank in enumerate(ranks)), 0
+        permuted, digest = sorted(
+            ((rank - 2**32 * turn // sketch.tuples) % 2**32, at) for at, rank in enumerate(ranks)
+        ), 0
         for at in sorted(at for _, at in permuted[: sketch.tuple_size]):
             digest = scrambled(digest + kmers[at])
         signature.append(digest % 2**32)
@@ -107,10 +109,17 @@ def test_a_very_long_text_takes_few_bytes_per_character():
 
 
 def test_each_document_is_followed_by_the_next_lower_id_and_the_last_by_the_first(cramped):
-    in_order = [(900, None), *[(800, "twice")] * 2, *((key, f"text {key}") for key in range(99, -20, -1)), *[(None, "no id")] * 3]
+    in_order = [
+        (900, None),
+        *[(800, "twice")] * 2,
+        *((key, f"text {key}") for key in range(99, -20, -1)),
+        *[(None, "no id")] * 3,
+    ]
     texts = [text or "" for _, text in in_order]
     found = with_next_text(table(cramped, Random(0).sample(in_order, len(in_order))))
-    assert_same_rows(rows(found), [(key, texts[at], texts[(at + 1) % len(texts)]) for at, (key, _) in enumerate(in_order)])
+    assert_same_rows(
+        rows(found), [(key, texts[at], texts[(at + 1) % len(texts)]) for at, (key, _) in enumerate(in_order)]
+    )
 
 
 def test_an_edit_is_nearer_than_an_unrelated_text(spark):

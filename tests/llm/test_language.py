@@ -79,7 +79,9 @@ def test_windows_change_no_label_score_or_span(model, monkeypatch):
     random = Random(3)
 
     def mixed() -> str:
-        parts = (prose(random, random.randint(1, 9), random.choice([*SYLLABLES.values(), "ba ke ra"])) for _ in range(150))
+        parts = (
+            prose(random, random.randint(1, 9), random.choice([*SYLLABLES.values(), "ba ke ra"])) for _ in range(150)
+        )
         return " ".join(part + " 1" * random.choice([0, 0, 0, 200]) for part in parts)
 
     texts = ["limo", mixed(), "", "1 " * 300, mixed(), "schung"]
@@ -106,16 +108,27 @@ def test_single_words_get_the_language_that_plain_naive_bayes_gives_them(spark):
     pooled = counts["aa"] + counts["bb"]
 
     def likelihood(word: str, own: Counter) -> float:
-        return sum(math.log(0.99 * own[g] / own.total() + 0.01 * (pooled[g] + 1) / (pooled.total() + 2**17)) for g in grams(word))
-
-    leads = {word: likelihood(word, counts["aa"]) - likelihood(word, counts["bb"]) for word in prose(Random(6), 300, "ba ke li ei ra ti ü").split()}
+        return sum(
+            math.log(0.99 * own[g] / own.total() + 0.01 * (pooled[g] + 1) / (pooled.total() + 2**17))
+            for g in grams(word)
+        )
+
+    leads = {
+        word: likelihood(word, counts["aa"]) - likelihood(word, counts["bb"])
+        for word in prose(Random(6), 300, "ba ke li ei ra ti ü").split()
+    }
     clear = {word: "aa" if lead > 0 else "bb" for word, lead in leads.items() if abs(lead) > 0.5}
     fitted = fit_languages(table(spark, list(texts.items()), "lang text"))
     assert fitted.label(list(clear), switch_penalty=10)[0].to_pylist() == list(clear.values())
 
 
 def test_any_number_of_languages_is_learned_in_a_bounded_model(spark):
-    docs = [(f"l{number}", prose(Random(number), 30, " ".join(prose(Random(-number), 4, "b d f g h k a e i o u").split()))) for number in range(600)]
+    docs = [
+        (f"l{number}", prose(Random(number), 30, " ".join(prose(Random(-number), 4, "b d f g h k a e i o u").split())))
+        for number in range(600)
+    ]
     fitted = fit_languages(table(spark, docs, "lang text"), model_cells=1 << 21)
     assert len(fitted.languages) == 600 and fitted.gram_scores.size <= 1 << 21
-    assert fitted.label([text for _, text in docs[590:]], switch_penalty=10)[0].to_pylist() == [lang for lang, _ in docs[590:]]
+    assert fitted.label([text for _, text in docs[590:]], switch_penalty=10)[0].to_pylist() == [
+        lang for lang, _ in docs[590:]
+    ]

@@ -95,7 +95,9 @@ def test_a_full_memo_starts_afresh(encoder, encode, monkeypatch):
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     definition, text = WORD_VOCABULARY.with_name("byte_bpe_50k.json").read_text("utf-8"), "two  words\n here"
-    assert pieces.Encoder(definition).encode(pa.array([text, None]), 4)[0].tolist() == Tokenizer.from_str(definition).encode(text).ids
+    assert pieces.Encoder(definition).encode(
+        pa.array([text, None]), 4
+    )[0].tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
 def test_the_query_packs_every_id_as_best_fit_would(cramped, encode, tmp_path):
@@ -107,19 +109,25 @@ def test_the_query_packs_every_id_as_best_fit_would(cramped, encode, tmp_path):
     for key, text in docs:
         ids = np.array([*encode(text), 0], "<u4")
         parts = np.split(ids, range(2048, len(ids), 2048))
-        expected += [(key, piece, 2048 * piece, len(part), zlib.crc32(part.tobytes())) for piece, part in enumerate(parts)]
+        expected += [
+            (key, piece, 2048 * piece, len(part), zlib.crc32(part.tobytes())) for piece, part in enumerate(parts)
+        ]
     packed = queries.packed_pieces(cramped, data_folder(tmp_path, documents=("doc_id text", docs)))
     names = "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert packed.dtypes == [(name, "int" if name == "piece" else "bigint") for name in names]
     found = rows(packed)
     assert_same_rows([row[:5] for row in found], expected)
-    assert gapless_loads([(row[5], row[6], row[3]) for row in found]) == best_fit_loads([row[3] for row in expected], 2048)
+    assert gapless_loads([(row[5], row[6], row[3]) for row in found]) == best_fit_loads(
+        [row[3] for row in expected], 2048
+    )
 
 
 def test_sequences_hold_the_documents_ids(cramped, encode):
     docs = [(key, prose(Random(key), key)) for key in range(60)]
     recovered = defaultdict(dict)
-    for _, length, token_ids, listed in rows(pack_sequences(table(cramped, docs), WORD_VOCABULARY, capacity=32, end_id=7)):
+    for _, length, token_ids, listed in rows(
+        pack_sequences(table(cramped, docs), WORD_VOCABULARY, capacity=32, end_id=7)
+    ):
         ids = np.frombuffer(token_ids, "<u4").tolist()
         assert length == len(ids) <= 32
         for piece in listed:
@@ -129,7 +137,9 @@ def test_sequences_hold_the_documents_ids(cramped, encode):
 
 
 def test_slots_do_not_depend_on_partitioning_and_other_columns_are_carried(cramped):
-    given = cramped.range(300).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 7 AS length", "'x' AS position", "'y' AS offset")
+    given = cramped.range(300).selectExpr(
+        "id AS doc_id", "0 AS piece", "1 + id % 7 AS length", "'x' AS position", "'y' AS offset"
+    )
     first, second = (place_pieces(given.repartition(count), 10) for count in (1, 5))
     assert first.columns == ["doc_id", "piece", "length", "position", "sequence_id", "offset"]
     assert_same_rows(rows(first), rows(second))

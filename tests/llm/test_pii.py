@@ -159,7 +159,9 @@ UNSEEN_SPELLINGS = [
 def test_the_tagger_alone_finds_spellings_that_it_was_not_taught(tagger):
     assert not any(template in taught for template in UNSEEN_SPELLINGS for taught in TEMPLATES.values())
     random = Random(5)
-    cases = [(prose(random, 15), _fill(template, prose(random, 20).split(), random)) for template in UNSEEN_SPELLINGS * 30]
+    cases = [
+        (prose(random, 15), _fill(template, prose(random, 20).split(), random)) for template in UNSEEN_SPELLINGS * 30
+    ]
     found = tagger.tag([f"{before} {value} {prose(random, 15)}" for before, value in cases])
     exact = sum(
         (len(before) + 1, len(before) + 1 + len(value)) in [span[1:] for span in spans]

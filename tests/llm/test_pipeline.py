@@ -52,7 +52,9 @@ def test_each_stage_drops_its_cases_and_keeps_the_columns(spark, data_dir, monke
     received = []
 
     def watched(stage):
-        return lambda session, docs, folder: received.append((docs.toArrow(), docs.inputFiles())) or stage(session, docs, folder)
+        return lambda session, docs, folder: received.append((docs.toArrow(), docs.inputFiles())) or stage(
+            session, docs, folder
+        )
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     result, remaining = rows(corpus_pipeline.run(spark, data_dir)), list(DOCS)
@@ -61,9 +63,13 @@ def test_each_stage_drops_its_cases_and_keeps_the_columns(spark, data_dir, monke
             remaining.remove(row)
         assert kept.schema == received[0][0].schema
         assert files and not any(Path(urlparse(file).path).exists() for file in files)
-        assert_same_rows(rows(kept.select(["doc_id", "score", "masked"])), [(key, "extra", "extra") for key, _ in remaining])
+        assert_same_rows(
+            rows(kept.select(["doc_id", "score", "masked"])), [(key, "extra", "extra") for key, _ in remaining]
+        )
     final = [(key, MASKED if text == PRIVATE else text) for key, text in SURVIVORS]
-    assert_same_rows(rows(received[-1][0].select(["doc_id", "text", "n_chars"])), [(*row, len(row[1])) for row in final])
+    assert_same_rows(
+        rows(received[-1][0].select(["doc_id", "text", "n_chars"])), [(*row, len(row[1])) for row in final]
+    )
     encoded = queries.multilingual_tokenizer().encode([text for _, text in final]).to_pylist()
     assert_same_rows(result, [(key, ids, len(ids), True) for (key, _), ids in zip(final, encoded, strict=True)])
 
@@ -91,7 +97,13 @@ def test_held_out_rows_go_by_the_checksum_of_their_id(spark, data_dir, query, fo
 
 @pytest.mark.parametrize(
     ("name", "gone"),
-    [("language_id", [0, 1, 2, 7]), ("near_duplicates", [4]), ("decontamination", []), ("personal_data", []), ("byte_bpe", [])],
+    [
+        ("language_id", [0, 1, 2, 7]),
+        ("near_duplicates", [4]),
+        ("decontamination", []),
+        ("personal_data", []),
+        ("byte_bpe", []),
+    ],
 )
 def test_each_stage_takes_odd_rows_on_its_own(spark, data_dir, name, gone):
     docs = [*ODD_ROWS, (0, CLEAN[0])]
@@ -106,7 +118,9 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, data_dir, name, gone):
 
 def test_the_reports_on_near_duplicates_and_repeated_passages(spark, tmp_path):
     text = " ".join(f"word{number}" for number in range(50))
-    folder = data_folder(tmp_path, documents=("doc_id text", [(1, text), (2, f"{text} more"), (3, None), (4, "too few")]))
+    folder = data_folder(
+        tmp_path, documents=("doc_id text", [(1, text), (2, f"{text} more"), (3, None), (4, "too few")])
+    )
     components = queries.jaccard_components(spark, folder).select("doc_id", "n_shingles", "component_id")
     assert by_key(components) == {1: (46, 1), 2: (47, 1), 3: (0, 3), 4: (1, 4)}
     kept = {1: (text, 0), 2: (" more", len(text)), 3: ("", 0), 4: ("too few", 0)}

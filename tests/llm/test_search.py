@@ -23,12 +23,19 @@ def terms_of(text: str | None) -> list[bytes]:
 
 def score_everything(docs: list[tuple], items: list[tuple], k: int = 20, k1: int = 12, b: int = 25) -> list[tuple]:
     counted = [(key, counts) for key, text in docs if (counts := Counter(terms_of(text)))]
-    total, holders = sum(counts.total() for _, counts in counted), Counter(term for _, counts in counted for term in counts)
+    total, holders = sum(counts.total() for _, counts in counted), Counter(
+        term for _, counts in counted for term in counts
+    )
 
     def score(counts: Counter, asked: list[bytes]) -> int:
         norm = 100 - b + b * counts.total() * len(counted) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1))) for term in asked}
-        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm)) for term in asked if counts[term])
+        weights = {
+            term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1))) for term in asked
+        }
+        return sum(
+            weights[term] * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm))
+            for term in asked if counts[term]
+        )
 
     found = []
     for item, text in set(items):
@@ -44,7 +51,8 @@ def odd_corpus() -> tuple[list[tuple], list[tuple]]:
     docs += [(key, "The SAME text, 42 times") for key in (*range(-30, 0), None, 2**62)]
     docs += [(200, prose(random, 20_000) + " needle"), (None, "needle"), (201, "needle"), (202, "É é a_b\x00c")]
     items = [(key, prose(random, random.randint(1, 30))) for key in range(30)]
-    items += [(40, "same Same TEXT"), (41, "needle"), (41, "twice É"), (None, "no id c"), (42, None), (43, ""), (44, "unheard")]
+    items += [(40, "same Same TEXT"), (41, "needle"), (41, "twice É"), (None, "no id c")]
+    items += [(42, None), (43, ""), (44, "unheard")]
     return docs, [*items, items[0]]
 
 
@@ -61,7 +69,9 @@ def test_other_parameters(spark):
     assert_same_rows(rows(found), score_everything(docs, items, 1, 20, 100))
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")]), ([(1, "a")], [(1, "?")])])
+@pytest.mark.parametrize(
+    "docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")]), ([(1, "a")], [(1, "?")])]
+)
 def test_nothing_is_found_without_terms(spark, docs, items):
     found = search(table(spark, docs), table(spark, items, "item_id text"))
     assert (found.columns, rows(found)) == (["item_id", "rank", "doc_id", "score"], [])
@@ -71,7 +81,8 @@ def test_the_query_matches_its_sql(workbench, tmp_path):
     docs, items = odd_corpus()
     odd = data_folder(tmp_path, documents=("doc_id text", docs), benchmark=("item_id text", items))
     for folder in (odd, str(workbench.folders["medium"])):
-        assert_same_rows(rows(queries.benchmark_matches(workbench.spark, folder)), rows(by_sql(queries.BENCHMARK_MATCHES_SQL, folder)))
+        found = queries.benchmark_matches(workbench.spark, folder)
+        assert_same_rows(rows(found), rows(by_sql(queries.BENCHMARK_MATCHES_SQL, folder)))
 
 
 def test_weights_too_large_for_floats_stay_exact():

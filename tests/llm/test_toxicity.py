@@ -76,10 +76,16 @@ def test_scores_equal_a_plain_noisy_or_in_windows_of_any_size(monkeypatch, windo
     random, weights = Random(4), {"ba": 2.0, "keli": 4.5, "mo": 0.5}
     known = ToxicityModel(Words([" ".join(weights)]).hashes, np.array([*weights.values()]), bias=-4, dilution=-0.5)
     gaps = [" ", " ", " ", ". ", " !", "\n", " -" * 30]
-    texts = ["".join(word + random.choice(gaps) + " " for word in prose(random, size, "ba ke li mo").split()) for size in range(60)]
+    texts = [
+        "".join(word + random.choice(gaps) + " " for word in prose(random, size, "ba ke li mo").split())
+        for size in range(60)
+    ]
     for text, score, located in zip(texts, *known.score(texts, sentence_threshold=0), strict=True):
         sentences = list(re.finditer(r"\w([^.!?\n]*\w)?", text))
-        odds = [math.exp(-4 + sum(weights.get(word, 0) for word in found[0].split())) / len(sentences) ** 0.5 for found in sentences]
+        odds = [
+            math.exp(-4 + sum(weights.get(word, 0) for word in found[0].split())) / len(sentences) ** 0.5
+            for found in sentences
+        ]
         assert score == pytest.approx(1 - math.prod(1 / (1 + each) for each in odds))
         assert [(span["start"], span["end"]) for span in located.as_py()] == [found.span() for found in sentences]
 

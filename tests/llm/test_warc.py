@@ -102,8 +102,15 @@ def test_the_query_makes_revisits_only_of_equal_payloads_of_a_thousand_bytes(spa
     pages = ["é" * 500, "x" * 999, None, "é" * 500, "x" * 999, "", "é" * 500]
     listed = [(key, "https://example.org/" if key else None, html) for key, html in enumerate(pages)]
     payloads = [(html or "").encode() for html in pages]
-    assert sorted(rows(queries.archive_round_trip(spark, data_folder(tmp_path, pages=("page_id url html", listed))))) == [
-        (key, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 6) if key in (0, 3) else ("response", None)))
+    assert sorted(
+        rows(queries.archive_round_trip(spark, data_folder(tmp_path, pages=("page_id url html", listed))))
+    ) == [
+        (
+            key,
+            len(payload),
+            hashlib.sha1(payload).hexdigest(),
+            *(("revisit", 6) if key in (0, 3) else ("response", None)),
+        )
         for key, payload in enumerate(payloads)
     ]
 
