@@ -30,7 +30,9 @@ def assign_shards(network: Network, users: DataFrame, shards: int = 16, slack: f
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
-    weighed = users.join(network.degrees, "user_id", "left").selectExpr("user_id", "coalesce(friend_count, 0) + 1 AS weight")
+    weighed = users.join(network.degrees, "user_id", "left").selectExpr(
+        "user_id", "coalesce(friend_count, 0) + 1 AS weight"
+    )
     lined_up = snapshot(_with_communities(weighed, network), total="coalesce(sum(weight), 1)")
     total, order = lined_up.metrics["total"], lined_up.frame.drop("weight").columns
     cut = total_by_ranges(lined_up.frame, [], order, "weight", "end")
@@ -38,7 +40,9 @@ def assign_shards(network: Network, users: DataFrame, shards: int = 16, slack: f
     sweep, gain = 0, network.friendship_count
     while gain > WORTHWHILE_GAIN * network.friendship_count:
         previous, sweep = placed, sweep + 1
-        placed = snapshot(_move(network, previous, int((1 + slack) * total / shards), sweep), gain="coalesce(sum(gain), 0)")
+        placed = snapshot(
+            _move(network, previous, int((1 + slack) * total / shards), sweep), gain="coalesce(sum(gain), 0)"
+        )
         # Simultaneous moves can undo each other, so the gain that they promise must also shrink.
         gain = placed.metrics["gain"] if placed.metrics["gain"] < gain else 0
         previous.release()
@@ -50,7 +54,8 @@ def _with_communities(users: DataFrame, network: Network) -> DataFrame:
     for number, groups in enumerate(community_levels(network, tolerance=COMMUNITY_TOLERANCE)):
         saved, narrower = snapshot(users), users.columns[0]
         wider = groups.frame.selectExpr(f"node AS {narrower}", f"group AS level_{number}")
-        joined = HotKeys.of(saved.frame, narrower, row_count=saved.rows).join(saved.frame, wider, narrower, "left", groups.rows)
+        large = HotKeys.of(saved.frame, narrower, row_count=saved.rows)
+        joined = large.join(saved.frame, wider, narrower, "left", groups.rows)
         users = joined.select(f"level_{number}", *users.columns)
     return users
 
@@ -65,7 +70,10 @@ def _move(network: Network, placed: Snapshot, capacity: int, sweep: int) -> Data
         votes.where(f"pmod(xxhash64(user_id, {sweep}), 2) = 0")
         .join(placed.frame.selectExpr("user_id", "weight", "shard AS home"), "user_id")
         .groupBy("user_id", "weight")
-        .agg(F.expr("max(struct(count, shard)).shard AS shard"), F.expr("max(count) - max(if(shard = home, count, 0)) AS gain"))
+        .agg(
+            F.expr("max(struct(count, shard)).shard AS shard"),
+            F.expr("max(count) - max(if(shard = home, count, 0)) AS gain"),
+        )
         .where("gain > 0")
     )
     queued = total_by_ranges(wishes, ["shard"], [F.expr("weight / gain"), "user_id"], "weight", "arriving")
@@ -79,7 +87,7 @@ def _move(network: Network, placed: Snapshot, capacity: int, sweep: int) -> Data
 
 
 def sharded_links(network: Network, assignment: DataFrame) -> DataFrame:
-    """``user_id, friend_id, friend_shard, shard``: every user's whole list, which is one null friend if they have none."""
+    """``user_id, friend_id, friend_shard, shard``: every user's whole list, or one null friend without any."""
     homes = assignment.select("user_id", "shard")
     links = network.hubs.join(network.to_friends(homes), homes.toDF("friend_id", "friend_shard"), "friend_id")
     friendless = assignment.where("friend_count = 0").selectExpr("user_id", "NULL", "NULL", "shard")

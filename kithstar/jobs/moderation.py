@@ -30,7 +30,9 @@ def apply_review_verdicts(spark: SparkSession, reviews: str, verdicts: str, outp
     sources = [verdicts, f"{earlier}/verdicts"] if earlier else [verdicts]
     heard = _with_digest(spark.read.schema(schemas.REVIEW_VERDICTS).parquet(*sources).distinct())
     current = current_reviews(spark.read.schema(schemas.REVIEWS).parquet(reviews))
-    judged = _with_digest(current.join(_decisions(heard.frame), "review_id", "left").fillna(False, ["is_fake", "accused"]))
+    judged = _with_digest(
+        current.join(_decisions(heard.frame), "review_id", "left").fillna(False, ["is_fake", "accused"])
+    )
 
     def publish(folder: str) -> None:
         tables = {
@@ -60,7 +62,8 @@ def _with_digest(distinct_rows: DataFrame) -> Snapshot:
 def _decisions(verdicts: DataFrame) -> DataFrame:
     """Per review its deciding verdict, and whether any verdict ``accused`` it."""
     deciding = F.expr("max(struct(verdict_id, is_fake, decided_at)) AS deciding")
-    decided = verdicts.where("is_fake IS NOT NULL").groupBy("review_id").agg(deciding, F.expr("bool_or(is_fake) AS accused"))
+    per_review = verdicts.where("is_fake IS NOT NULL").groupBy("review_id")
+    decided = per_review.agg(deciding, F.expr("bool_or(is_fake) AS accused"))
     return decided.select("review_id", "deciding.*", "accused")
 
 

@@ -30,8 +30,12 @@ def category_reviewer_ratings(
     require_inputs(spark, businesses, reviews, reviewers)
     require_new(spark, output)
     with TextLoader.overlapping(spark, output, strict) as loader:
-        in_category = loader.businesses(businesses, Needed(["business_id", "categories"], F.col("categories").contains(category)))
-        stars = loader.reviews(reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id")))
+        in_category = loader.businesses(
+            businesses, Needed(["business_id", "categories"], F.col("categories").contains(category))
+        )
+        stars = loader.reviews(
+            reviews, Needed(["user_id", "business_id", "stars"], among=in_category.select("business_id"))
+        )
         names = loader.reviewers(reviewers, Needed(among=stars.select("user_id")))
         rows = review_joins.category_reviewer_ratings(in_category, stars, names, category)
     reports.write_reviewer_ratings(rows, output)

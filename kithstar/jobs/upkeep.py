@@ -152,7 +152,9 @@ def shard_friend_graph(spark: SparkSession, friend_links: str, output: str, *, s
     network = Network.of(stored)
     links = sharded_links(network, assign_shards(network, all_users(stored), shards))
     links.write.partitionBy("shard").parquet(f"{output}/lists")
-    counts = [F.expr("count(friend_id) AS friend_count"), F.expr("count_if(friend_shard = shard) AS local_friend_count")]
+    counts = [
+        F.expr("count(friend_id) AS friend_count"), F.expr("count_if(friend_shard = shard) AS local_friend_count")
+    ]
     written = spark.read.schema(links.schema).parquet(f"{output}/lists")
     return write_table(written.groupBy("user_id", "shard").agg(*counts), f"{output}/users")
 

@@ -62,7 +62,8 @@ class KeyFilter:
             raise TypeError(f"a filter of {self.key_types} cannot be probed with {types}")
         if self.blocks is None:
             return rows.selectExpr("*", f"{_hash(parts, types)} IS NOT NULL AS {name}")
-        probed = rows.selectExpr("*", *_located(_hash(parts, types), self.block_count)).join(self.blocks, "_block", "left")
+        located = rows.selectExpr("*", *_located(_hash(parts, types), self.block_count))
+        probed = located.join(self.blocks, "_block", "left")
         return probed.selectExpr("* EXCEPT (_block, _bits, _words)", f"({_ALL_SET}) <=> true AS {name}")
 
     def screen(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:

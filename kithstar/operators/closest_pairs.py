@@ -47,7 +47,7 @@ def closest_pairs_with_ties(links: DataFrame, k: int = 10, one_sided: OneSided =
 
 
 def _search(links: DataFrame, k: int, one_sided: OneSided, keep_counts: bool) -> tuple[Snapshot, DataFrame]:
-    """The top ``k``, and counts that include every pair that ties with the last of them. Reads ``links`` in each pass."""
+    """The top ``k``, and counts that include all ties with the last of them. Reads ``links`` in each pass."""
     check_one_sided(one_sided)
     # Repeated entries make a list look longer, which only errs on the safe side.
     sizes = set_sizes(links, *LINK)
@@ -86,7 +86,7 @@ def _counts_above(links: DataFrame, sizes: Snapshot, level: Level, one_sided: On
     lists = SlicedSets.of(chosen.screen(links, "user_id"), *LINK, sizes)
     if one_sided == "empty":
         return count_for_pairs(classify_pairs(chosen.screen(lists.entries(*LINK), "friend_id")), lists)
-    # A one-sided pair counts its lister's list, however short the other's is. Only the answers tell which pairs those are.
+    # A one-sided pair counts its lister's list, however short the other's is. The links back tell which those are.
     pairs = classify_pairs(lists.entries(*LINK).union(chosen.screen(links, "friend_id").select(LINK)))
     bounded = chosen.screen(chosen.screen(pairs, "lister"), "if(two_sided, user_b, lister)")
     return count_for_pairs(bounded, lists, one_sided)

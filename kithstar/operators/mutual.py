@@ -96,7 +96,8 @@ def _shared_pieces(lists: SlicedSets, pairs: DataFrame, one_sided: OneSided) ->
 
 def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:
     """``user_a, user_b, mutual_friends`` for every pair, with the ids ascending in one array."""
-    return merge_pieces(_shared_pieces(*_lists_and_pairs(links), one_sided)).withColumnRenamed("items", "mutual_friends")
+    pieces = _shared_pieces(*_lists_and_pairs(links), one_sided)
+    return merge_pieces(pieces).withColumnRenamed("items", "mutual_friends")
 
 
 def paged_mutual_friends(links: DataFrame, one_sided: OneSided = "empty") -> PagedLists:
@@ -150,7 +151,7 @@ def top_pairs_by_state(links: DataFrame, profiles: DataFrame, k: int = 10) -> Da
 
 
 def _described_pieces(pairs: DataFrame, shared: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
-    """``user_a, user_b, items``: an empty piece for each pair, and one for each ``friend_id`` that ``shared`` gives it."""
+    """``user_a, user_b, items``: an empty piece for each pair, and one for each of its ``friend_id`` in ``shared``."""
     friend = "struct(friend_id AS user_id, first_name, state, has_profile)"
     described = join_friend_states(shared, profiles, hot).selectExpr(*PAIR, f"array({friend}) AS items")
     return described.union(pairs.selectExpr(*PAIR, "array()"))
@@ -160,7 +161,8 @@ def _describe_shared(pairs: DataFrame, lists: SlicedSets, profiles: DataFrame) -
     """:func:`_described_pieces` for saved pairs from :func:`classify_pairs`."""
     pieces = lists.shared(pairs.where("two_sided").select(PAIR), *PAIR)
     shared = snapshot(pieces.selectExpr(*PAIR, "explode(shared) AS friend_id"))
-    return _described_pieces(pairs, shared.frame, profiles, HotKeys.of(shared.frame, "friend_id", row_count=shared.rows))
+    popular = HotKeys.of(shared.frame, "friend_id", row_count=shared.rows)
+    return _described_pieces(pairs, shared.frame, profiles, popular)
 
 
 def mutual_friend_states(links: DataFrame, profiles: DataFrame) -> PagedLists:
@@ -193,4 +195,5 @@ def requested_pair_friends(requests: DataFrame, links: DataFrame, profiles: Data
     members = pair_members(pairs.where("two_sided")).select("user_id").distinct()
     lists = friend_lists(HotKeys.of(links, "user_id").join(links, members, "user_id", "semi"))
     answers = merge_pieces(_describe_shared(pairs, lists, profiles))
-    return HotKeys.of(asked, *PAIR).join(asked, answers, PAIR).selectExpr("request_id", *PAIR, "items AS mutual_friends")
+    answered = HotKeys.of(asked, *PAIR).join(asked, answers, PAIR)
+    return answered.selectExpr("request_id", *PAIR, "items AS mutual_friends")

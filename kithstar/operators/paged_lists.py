@@ -15,7 +15,7 @@ from kithstar.sources.scratch import materialize, snapshot
 class PagedLists:
     """One ascending list per key. A list of up to ``PAGE_ITEMS`` is a row of ``short``, with the keys and ``items``.
 
-    Longer ones are in ``pages``, which is None without any: the keys, ``page`` and from one to ``PAGE_ITEMS`` ``items``.
+    Longer ones are in ``pages``, which is None without any: the keys, ``page`` and up to ``PAGE_ITEMS`` ``items``.
     The numbers of a list's pages ascend with its items, but are not consecutive.
     """
 
@@ -40,7 +40,9 @@ class PagedLists:
         if not long.rows:
             return cls(keys, merge_pieces(saved.frame))
         hot = HotKeys.from_counts(long.frame, long.metrics["longest"])
-        short, others = (hot.join(saved.frame, long.frame.select(keys), keys, how, long.rows) for how in ("anti", "semi"))
+        short, others = (
+            hot.join(saved.frame, long.frame.select(keys), keys, how, long.rows) for how in ("anti", "semi")
+        )
         return cls(keys, merge_pieces(short), _sort_into_pages(others, keys, page_items))
 
     def whole(self, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 # Spark's row ids count up to this within each partition.
 ROWS_PER_PARTITION = 2**33
 
-# A lookup hands the Parquet reader one value per so many bytes of the table, since each costs a page, within these bounds.
+# A lookup hands the Parquet reader one value per so many bytes of the table, within these bounds.
 BYTES_PER_PUSHED_VALUE = 1_024
 MIN_PUSHED_VALUES, MAX_PUSHED_VALUES = 128, 10_000
 
@@ -174,7 +174,8 @@ def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         highest, key_count = keys.agg(F.max(name), F.count("*")).first()
         near = rows.where(F.col(name).between(lowest[0][0], highest))
     else:
-        near, key_count = rows.where(_among(F.col(name), [value for value, _ in lowest])), sum(count for _, count in lowest)
+        near = rows.where(_among(F.col(name), [value for value, _ in lowest]))
+        key_count = sum(count for _, count in lowest)
     is_small = key_count <= BROADCAST_ROWS.get(rows.sparkSession)
     hot = HotKeys() if is_small else HotKeys.of(near, *wanted.columns)
     return hot.join(near, keys.distinct(), wanted.columns, "semi", key_count).select(rows.columns)

@@ -118,7 +118,8 @@ WITH latest AS (
 rulings AS (
     SELECT review_id, arg_max(is_fake, verdict_id) AS removed, bool_or(is_fake) AS accused
     FROM review_verdicts WHERE is_fake IS NOT NULL GROUP BY ALL)
-SELECT business_id, count(*) FILTER (removed IS NOT TRUE) AS published_count, count(*) FILTER (removed) AS removed_count,
+SELECT business_id, count(*) FILTER (removed IS NOT TRUE) AS published_count,
+       count(*) FILTER (removed) AS removed_count,
        count(*) FILTER (accused AND NOT removed) AS restored_count,
        avg(stars) FILTER (isfinite(stars)) AS avg_stars_before,
        avg(stars) FILTER (isfinite(stars) AND removed IS NOT TRUE) AS avg_stars_after

@@ -67,7 +67,8 @@ def read_line_pieces(spark: SparkSession, path: str, range_bytes: int) -> DataFr
                 yield from read_range(file, task["file"], task["number"] * range_bytes, range_bytes)
 
     ranges = explode_range(large_files, "ranges", "number").repartition(range_count)
-    return ranges.mapInArrow(read_ranges, PIECES).unionByName(read_lines(spark, path, ~is_large), allowMissingColumns=True)
+    other_files = read_lines(spark, path, ~is_large)
+    return ranges.mapInArrow(read_ranges, PIECES).unionByName(other_files, allowMissingColumns=True)
 
 
 def _is_large_and_plain(range_bytes: int) -> Column:
@@ -75,7 +76,7 @@ def _is_large_and_plain(range_bytes: int) -> Column:
 
 
 def read_range(file: pa.NativeFile, name: str, start: int, range_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The lines and pieces of one range. ``_serial`` counts the lines begun so far, and ``_lines`` marks a beginning."""
+    """The lines and pieces of one range. ``_serial`` counts the lines begun so far; ``_lines`` marks a beginning."""
     cuts, begun = _cuts(file, start, range_bytes), 0
     block, opening = next(cuts)
     while block < start + range_bytes:

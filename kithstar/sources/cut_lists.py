@@ -28,10 +28,11 @@ def settle_pieces(numbered: DataFrame) -> DataFrame:
     """
     pieces, trimmed = numbered.where("piece IS NOT NULL"), r"trim(TRAILING '\t' FROM line)"
     inner_tabs = rf"sum(octet_length({trimmed}) - octet_length(replace({trimmed}, '\t')))"
+    reason = f"CASE WHEN {inner_tabs} <> 1 THEN '{FIELD_COUNT}' WHEN count(reason) > 0 THEN '{BAD_ID}' END"
     verdicts = snapshot(
         pieces.groupBy("line_no").agg(
             F.expr("max(if(piece = 0, user_id, NULL)) AS user_id"),
-            F.expr(f"CASE WHEN {inner_tabs} <> 1 THEN '{FIELD_COUNT}' WHEN count(reason) > 0 THEN '{BAD_ID}' END AS reason"),
+            F.expr(f"{reason} AS reason"),
             F.expr("sum(octet_length(line)) div 8 AS ids"),
         )
     )
@@ -40,5 +41,7 @@ def settle_pieces(numbered: DataFrame) -> DataFrame:
     # A piece is far heavier than a row, so a line is hot by its approximate number of ids.
     is_small = verdicts.rows <= BROADCAST_ROWS.get(numbered.sparkSession)
     hot = HotKeys() if is_small else HotKeys.from_counts(verdicts.frame.select("line_no", "ids"))
-    settled = hot.join(pieces.drop("user_id", "reason"), verdicts.frame.drop("ids"), "line_no", other_rows=verdicts.rows)
+    settled = hot.join(
+        pieces.drop("user_id", "reason"), verdicts.frame.drop("ids"), "line_no", other_rows=verdicts.rows
+    )
     return numbered.where("piece IS NULL").unionByName(settled)

@@ -18,7 +18,8 @@ PAGE_ROWS = 100
 
 def write_for_lookups(in_key_order: DataFrame, folder: str) -> str:
     """Write sorted rows in small Parquet pages, unless an earlier run did, and return the folder."""
-    return write_once(in_key_order.sparkSession, folder, in_key_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet)
+    writer = in_key_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+    return write_once(in_key_order.sparkSession, folder, writer.parquet)
 
 
 @dataclass(frozen=True)

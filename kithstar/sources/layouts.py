@@ -65,7 +65,9 @@ class Layout:
         values = [field.value(f"get(fields, {index})") for index, field in enumerate(self.fields)]
         faults = " ".join(f"WHEN {field.name} IS NULL THEN '{field.reason}'" for field in self.fields if field.parser)
         reason = f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' {faults} END"
-        kept = [f"if({reason} IS NULL, NULL, line) AS line" if name == "line" else f"`{name}`" for name in lines.columns]
+        kept = [
+            f"if({reason} IS NULL, NULL, line) AS line" if name == "line" else f"`{name}`" for name in lines.columns
+        ]
         return split.select("*", *values).selectExpr(*kept, *self.columns, f"{reason} AS reason")
 
 

@@ -46,7 +46,9 @@ def _stream_pages(pages: DataFrame, closing: str, folder: str) -> None:
     spark, staging, ending = pages.sparkSession, f"{folder}/_pages-{uuid.uuid4().hex}", f"{closing}\n".encode()
 
     def append_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((head.as_py(), text.as_buffer()) for batch in batches for head, text in zip(*batch.columns, strict=True))
+        rows = (
+            (head.as_py(), text.as_buffer()) for batch in batches for head, text in zip(*batch.columns, strict=True)
+        )
         if (first := next(rows, None)) is None:
             return
         name = f"part-long-{uuid.uuid4().hex}.txt"

@@ -22,7 +22,8 @@ def set_aside(rows: DataFrame, quarantine: str, source: str) -> DataFrame:
 
 def read_rejected_pieces(spark: SparkSession, quarantine: str) -> DataFrame:
     """``source, load, line_no, reason, piece, line`` as set aside. Only a very long friend list has pieces above 0."""
-    saved = spark.read.schema("line_no BIGINT, reason STRING, piece BIGINT, line STRING, source STRING").parquet(quarantine)
+    schema = "line_no BIGINT, reason STRING, piece BIGINT, line STRING, source STRING"
+    saved = spark.read.schema(schema).parquet(quarantine)
     load = "regexp_extract(_metadata.file_path, '/load=([^/]*)/[^/]*$') AS load"
     return saved.selectExpr("source", load, "line_no", "reason", "coalesce(piece, 0) AS piece", "line")
 
@@ -35,4 +36,5 @@ def read_rejected_lines(spark: SparkSession, quarantine: str) -> DataFrame:
 def join_pieces(pieces: DataFrame) -> DataFrame:
     """Put ``line`` together again from its ``piece`` rows, for each value of the other columns."""
     joined = "concat_ws(',', sort_array(collect_list(struct(piece, line))).line)"
-    return pieces.groupBy(pieces.drop("piece", "line").columns).agg(F.expr(f"if(count(line) > 0, {joined}, NULL) AS line"))
+    per_line = pieces.groupBy(pieces.drop("piece", "line").columns)
+    return per_line.agg(F.expr(f"if(count(line) > 0, {joined}, NULL) AS line"))

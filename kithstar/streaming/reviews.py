@@ -171,7 +171,8 @@ class LowestRatedList(StreamJob):
         changed = changes.select(*self.ORDER)
         stars, business = earlier.agg(F.max(F.struct(*self.ORDER))).first()[0] or (None, None)
         ties = (F.col("avg_stars") == stars) & (F.col("business_id") <= business)
-        return earlier.join(changed, "business_id", "anti").unionByName(changed.where((F.col("avg_stars") < stars) | ties))
+        within = changed.where((F.col("avg_stars") < stars) | ties)
+        return earlier.join(changed, "business_id", "anti").unionByName(within)
 
     def result(self) -> DataFrame:
         newest = finished_children(self.spark, self.lists)[-1:]

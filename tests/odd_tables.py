@@ -170,7 +170,9 @@ def _reviews(chance: random.Random) -> list[tuple]:
 def _verdicts(chance: random.Random) -> list[tuple]:
     judged = [*(f"r{chance.randrange(480)}" for _ in range(400)), *["r7"] * 40, *["R7"] * 30]
     ids = chance.sample(range(-500, 500), len(judged))
-    return [(key, review, chance.choice([True, True, False, None]), START) for key, review in zip(ids, judged, strict=True)]
+    return [
+        (key, review, chance.choice([True, True, False, None]), START) for key, review in zip(ids, judged, strict=True)
+    ]
 
 
 def _numbered(chance: random.Random, lines: list[str]) -> list[tuple]:

@@ -32,7 +32,9 @@ def test_a_filter_that_would_be_full_is_not_sent(spark):
 
 
 def test_keys_match_as_in_a_join(spark):
-    keys = KeyFilter.of(spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "number INT, letter STRING"))
+    keys = KeyFilter.of(
+        spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "number INT, letter STRING")
+    )
     probes = [(1, "a"), (1, "A"), (None, "b"), (2, None), (None, None)]
     flagged = keys.flag(spark.createDataFrame(probes, "n BIGINT, l STRING"), ["n", "l"], "passes")
     assert by_key(flagged, 2) == {probe: probe == (1, "a") for probe in probes}
@@ -63,12 +65,18 @@ def test_the_semi_join_is_exact_even_with_a_poor_filter_and_a_hot_key(spark):
 def report_beyond_the_broadcast_limit(workbench):
     """Both review reports where one business in 50 is wanted, and the size of the largest table that they saved."""
     folder = workbench.new_folder()
-    listings = [f"b{n}::Troy, NY::List(Colleges & Universities)" if n % 50 == 0 else f"b{n}::TX::List()" for n in range(5_000)]
+    listings = [
+        f"b{n}::Troy, NY::List(Colleges & Universities)" if n % 50 == 0 else f"b{n}::TX::List()" for n in range(5_000)
+    ]
     businesses = write_text(folder / "businesses.txt", *listings)
-    reviews = write_text(folder / "reviews.txt", *[f"r{n}::u{n}::b{n % 5_000}::{1 + n % 5_000 // 1_000}" for n in range(20_000)])
+    reviews = write_text(
+        folder / "reviews.txt", *[f"r{n}::u{n}::b{n % 5_000}::{1 + n % 5_000 // 1_000}" for n in range(20_000)]
+    )
     reviewers = write_text(folder / "reviewers.txt", *[f"u{n}::Name {n}" for n in range(20_000)])
     with scratch_scope() as tables:
-        ratings = rows(review_reports.category_reviewer_ratings(workbench.tight, businesses, reviews, reviewers, f"{folder}/a"))
+        ratings = rows(
+            review_reports.category_reviewer_ratings(workbench.tight, businesses, reviews, reviewers, f"{folder}/a")
+        )
         lowest = rows(review_reports.lowest_rated_businesses(workbench.tight, businesses, reviews, f"{folder}/b"))
     return ratings, lowest, max(table.rows for table in tables)
 

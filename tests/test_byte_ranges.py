@@ -43,7 +43,9 @@ def with_small_ranges(spark):
 
 
 def pieces_of(content: bytes, range_bytes: int) -> list[dict]:
-    ranges = (read_range(pa.BufferReader(content), "f", start, range_bytes) for start in range(0, len(content), range_bytes))
+    ranges = (
+        read_range(pa.BufferReader(content), "f", start, range_bytes) for start in range(0, len(content), range_bytes)
+    )
     return [row for batches in ranges for batch in batches for row in batch.to_pylist()]
 
 
@@ -123,6 +125,12 @@ def test_jobs_count_a_line_in_pieces_once_and_filter_it_by_its_owner(outcome):
 
 
 def test_hadoop_paths_are_translated_for_pyarrow(tmp_path):
-    uris = {"/a b": "/a b", "file:/a%20b": "/a%20b", "file:///a": "/a", "s3a://bin/a b": "s3://bin/a%20b", "hdfs:///x": "hdfs:///x"}
+    uris = {
+        "/a b": "/a b",
+        "file:/a%20b": "/a%20b",
+        "file:///a": "/a",
+        "s3a://bin/a b": "s3://bin/a%20b",
+        "hdfs:///x": "hdfs:///x",
+    }
     assert {path: arrow_uri(path) for path in uris} == uris
     assert is_reachable(f"file:{tmp_path}") and not is_reachable("unheard://of/store")

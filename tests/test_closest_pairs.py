@@ -23,7 +23,10 @@ def crowd(users: int = 3_000) -> list[tuple[int, int]]:
 
 def stars(centres: range, friends: int) -> list[tuple[int, int]]:
     """Long lists that share nothing."""
-    return [*both_ways(itertools.pairwise(centres)), *((centre, -centre * 1_000 - n) for centre in centres for n in range(friends))]
+    return [
+        *both_ways(itertools.pairwise(centres)),
+        *((centre, -centre * 1_000 - n) for centre in centres for n in range(friends)),
+    ]
 
 
 GRAPHS = {
@@ -68,7 +71,9 @@ def search(workbench, graph: str, one_sided: str, k: int):
     links = session.createDataFrame(pa.table(list(zip(*GRAPHS[graph], strict=True)), ["user_id", "friend_id"]))
     with scratch_scope() as tables:
         tied = sorted(rows(closest_pairs_with_ties(links, k, one_sided)))
-    return sorted(rows(closest_pairs(links, k, one_sided))), tied, [table.rows for table in tables if "two_sided" in table.frame.columns]
+    return sorted(rows(closest_pairs(links, k, one_sided))), tied, [
+        table.rows for table in tables if "two_sided" in table.frame.columns
+    ]
 
 
 def case(*arguments):
@@ -77,7 +82,11 @@ def case(*arguments):
 
 @pytest.mark.parametrize(
     ("graph", "one_sided", "k"),
-    [*(case(graph, "empty", 5) for graph in GRAPHS), case("misleading_lengths", "own_list", 10), case("nothing_shared", "empty", 500)],
+    [
+        *(case(graph, "empty", 5) for graph in GRAPHS),
+        case("misleading_lengths", "own_list", 10),
+        case("nothing_shared", "empty", 500),
+    ],
 )
 def test_the_search_finds_what_counting_every_pair_finds(outcome, graph, one_sided, k):
     (top, tied, counted), counts = outcome, count_every_pair(GRAPHS[graph], one_sided)

@@ -14,7 +14,13 @@ from tests.support import by_key, rows, written_lines
 from tests.test_report_jobs import QUERY_FAILURE
 
 PAGE = 50
-LISTS = {(1, 0): [], (1, 1): [-3, 2, 10], (1, 2): list(range(PAGE)), (1, 20): list(range(PAGE + 1)), (7, 7): list(range(-9, 3_000))}
+LISTS = {
+    (1, 0): [],
+    (1, 1): [-3, 2, 10],
+    (1, 2): list(range(PAGE)),
+    (1, 20): list(range(PAGE + 1)),
+    (7, 7): list(range(-9, 3_000)),
+}
 LINES = sorted(f"{a},{b}\t[{','.join(map(str, items))}]" for (a, b), items in LISTS.items())
 
 

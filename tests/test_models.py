@@ -77,23 +77,32 @@ def test_recommendations_are_new_and_beat_popularity(outcome, past_and_future):
 
 
 def recommend_from_all_evidence(workbench):
-    return rows(recommend_businesses(stored_reviews(workbench.spark, str(workbench.folders["odd"])), k=3, neighbours=None))
+    return rows(
+        recommend_businesses(stored_reviews(workbench.spark, str(workbench.folders["odd"])), k=3, neighbours=None)
+    )
 
 
 @computed(recommend_from_all_evidence)
 def test_without_a_neighbour_limit_every_shared_reviewer_counts(workbench, outcome):
     audiences, stars, expected = defaultdict(set), defaultdict(list), []
-    for user, business, given in workbench.rows(f"{WITH_REVIEWS} SELECT user_id, business_id, stars FROM signed", "odd"):
+    for user, business, given in workbench.rows(
+        f"{WITH_REVIEWS} SELECT user_id, business_id, stars FROM signed", "odd"
+    ):
         audiences[business].add(user)
         stars[business].append(given)
 
     def score(user: str, business: str) -> int:
         liked = (sum(given >= 4 for given in stars[business]) + 5) / (len(stars[business]) + 10)
         visited = (audience for audience in audiences.values() if user in audience)
-        return sum(math.ceil(10**6 * liked * len(audience & audiences[business]) / (len(audience) + 10)) for audience in visited)
+        return sum(
+            math.ceil(10**6 * liked * len(audience & audiences[business]) / (len(audience) + 10))
+            for audience in visited
+        )
 
     for user in set().union(*audiences.values()):
-        unseen = [(-score(user, name), -len(audience), name) for name, audience in audiences.items() if user not in audience]
+        unseen = [
+            (-score(user, name), -len(audience), name) for name, audience in audiences.items() if user not in audience
+        ]
         expected += [(user, position, name) for position, (*_, name) in enumerate(sorted(unseen)[:3])]
     assert len(audiences) > 30
     assert_same_rows(outcome, expected)

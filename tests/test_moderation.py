@@ -4,7 +4,12 @@ from kithstar.jobs.moderation import apply_review_verdicts, latest_ruling
 from tests.odd_tables import START, write_table
 from tests.support import computed, rows, write_text
 
-REVIEWS = [("r1", "u", "b", 1.0, START), ("r2", "u", "b", 2.0, START), ("r3", "u", "b", 5.0, START), ("r4", "u", None, 3.0, START)]
+REVIEWS = [
+    ("r1", "u", "b", 1.0, START),
+    ("r2", "u", "b", 2.0, START),
+    ("r3", "u", "b", 5.0, START),
+    ("r4", "u", None, 3.0, START),
+]
 FIRST = [(1, "r1", True), (5, "r2", True), (6, "r3", None), (7, "gone", True)]
 APPEALS = [(8, "r1", False), (2, "r2", False), (9, "r2", None)]
 
@@ -15,10 +20,15 @@ def apply_in_turn(workbench, *batches):
     reviews, output = write_table(folder / "reviews.parquet", "reviews", REVIEWS), f"{folder}/out"
     write_text(folder / "out" / f"{0:012d}-stopped" / "published" / "_SUCCESS")
     for number, batch in enumerate(batches):
-        verdicts = write_table(folder / f"{number}.parquet", "review_verdicts", [(*verdict, START) for verdict in batch])
+        verdicts = write_table(
+            folder / f"{number}.parquet", "review_verdicts", [(*verdict, START) for verdict in batch]
+        )
         ratings, ruling = rows(apply_review_verdicts(spark, reviews, verdicts, output)), latest_ruling(spark, output)
-        telling = {"published": ["review_id"], "removed": ["review_id", "verdict_id"], "ignored": ["verdict_id", "reason"]}
-        found.append((ruling, ratings, *(sorted(rows(spark.read.parquet(f"{ruling}/{name}")[columns])) for name, columns in telling.items())))
+        telling = {
+            "published": ["review_id"], "removed": ["review_id", "verdict_id"], "ignored": ["verdict_id", "reason"]
+        }
+        tables = [sorted(rows(spark.read.parquet(f"{ruling}/{name}")[columns])) for name, columns in telling.items()]
+        found.append((ruling, ratings, *tables))
     return found
 
 

@@ -145,10 +145,21 @@ def large_job_and_spread_batch(spark, folder: str, job_class):
 
     def events(numbers, change: str):
         event_id = f"id + {LARGE_STATE_ROWS * (change == 'remove')} AS event_id"
-        return numbers.selectExpr(event_id, "id AS user_id", "id ^ 1 AS friend_id", f"'{change}' AS change_type", "timestamp_seconds(id * 1800) AS event_time")
+        return numbers.selectExpr(
+            event_id,
+            "id AS user_id",
+            "id ^ 1 AS friend_id",
+            f"'{change}' AS change_type",
+            "timestamp_seconds(id * 1800) AS event_time",
+        )
 
     def votes(numbers, stars: int):
-        return numbers.selectExpr("string(id) AS user_id", "string(id) AS business_id", "timestamp_seconds(0) AS reviewed_at", f"{stars}D AS stars")
+        return numbers.selectExpr(
+            "string(id) AS user_id",
+            "string(id) AS business_id",
+            "timestamp_seconds(0) AS reviewed_at",
+            f"{stars}D AS stars",
+        )
 
     def ratings(numbers, stars: int):
         return numbers.selectExpr("string(id) AS business_id", "1L AS review_count", f"{stars}D AS avg_stars")
@@ -156,10 +167,18 @@ def large_job_and_spread_batch(spark, folder: str, job_class):
     links = every.selectExpr("id AS user_id", "id ^ 1 AS friend_id")
     arguments, first, batch = {
         MutualCounts: ([links], None, events(spread, "remove")),
-        FriendAges: ([links, every.selectExpr("id AS user_id", "DATE '1990-01-01' AS birth_date"), AS_OF], None, events(spread, "remove")),
+        FriendAges: (
+            [links, every.selectExpr("id AS user_id", "DATE '1990-01-01' AS birth_date"), AS_OF],
+            None,
+            events(spread, "remove"),
+        ),
         FriendingSessions: ([], events(every, "add"), events(spread, "remove")),
         BusinessRatings: ([], votes(every, 3), votes(spread, 5)),
-        LowestRatedList: ([every.selectExpr("string(id) AS business_id", "'NY' AS full_address", "'' AS categories")], ratings(every, 3), ratings(spread, 5)),
+        LowestRatedList: (
+            [every.selectExpr("string(id) AS business_id", "'NY' AS full_address", "'' AS categories")],
+            ratings(every, 3),
+            ratings(spread, 5),
+        ),
     }[job_class]
     job = job_class(spark, folder, *arguments)
     if first is not None:
@@ -179,9 +198,15 @@ def test_the_lowest_rated_are_found_from_the_shortlist_until_it_runs_out(spark,
     listings = spark.range(10, 30).selectExpr("string(id) AS business_id", "'NY' AS full_address", "'' AS categories")
     job, reads = LowestRatedList(spark, str(tmp_path / "job"), listings, k=2), []
     job.SHORTLISTED_PER_PLACE, job.ratings = 2, Mock(wraps=job.ratings)
-    batches = [({key: key / 10 for key in range(10, 30)}, "10 11"), ({10: 5.0, 29: 1.15}, "11 29"), ({11: 5.0, 12: 5.0, 29: 2.0}, "13 14")]
+    batches = [
+        ({key: key / 10 for key in range(10, 30)}, "10 11"),
+        ({10: 5.0, 29: 1.15}, "11 29"),
+        ({11: 5.0, 12: 5.0, 29: 2.0}, "13 14"),
+    ]
     for batch_id, (means, lowest) in enumerate(batches):
-        changed = pa.table({"business_id": list(map(str, means)), "review_count": [1] * len(means), "avg_stars": list(means.values())})
+        changed = pa.table(
+            {"business_id": list(map(str, means)), "review_count": [1] * len(means), "avg_stars": list(means.values())}
+        )
         job.apply(spark.createDataFrame(changed), batch_id)
         assert [row[1] for row in rows(job.result())] == lowest.split()
         reads.append(job.ratings.read.call_count)
