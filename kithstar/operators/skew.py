@@ -23,12 +23,15 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 # Spark's row ids count up to this within each partition.
 ROWS_PER_PARTITION = 2**33
 
-# A lookup hands the Parquet reader one value per so many bytes of the table, within these bounds.
-BYTES_PER_PUSHED_VALUE = 1_024
-MIN_PUSHED_VALUES, MAX_PUSHED_VALUES = 128, 10_000
+# A lookup hands the Parquet reader this many values, and more if the table has so many bytes for each.
+MIN_PUSHED_VALUES, BYTES_PER_PUSHED_VALUE = 128, 1_024
 
-# The longest IN list that Spark has the Parquet reader test value by value.
-VALUES_PER_LIST = 10
+# They go in IN lists that are no longer than this setting, up to which the reader tests a list value by value.
+# With more lists than this, the filter's generated code could outgrow a Java method.
+LIST_LENGTH_SETTING, MAX_PUSHED_LISTS = "spark.sql.parquet.pushdown.inFilterThreshold", 40
+
+# Per type, the SQL that writes a value as a literal. Text goes as its bytes, which need no escaping.
+LITERALS = {"string": """concat("CAST(X'", hex({}), "' AS STRING)")""", "bigint": "string({})", "int": "string({})"}
 
 
 @dataclass(frozen=True)
@@ -167,27 +170,29 @@ def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The values of its first column are also pushed down as a filter, so of Parquet that is sorted by that column only
     their pages are read. Values too many for that to pay are pushed down as the range that they span.
     """
-    name, keys = wanted.columns[0], wanted.dropna()
-    most = min(MAX_PUSHED_VALUES, max(MIN_PUSHED_VALUES, estimated_bytes(rows) // BYTES_PER_PUSHED_VALUE))
-    lowest = keys.groupBy(name).count().orderBy(name).limit(most + 1).collect()
+    (name, kind), keys = wanted.dtypes[0], wanted.dropna()
+    list_length = int(rows.sparkSession.conf.get(LIST_LENGTH_SETTING)) if kind in LITERALS else 0
+    most = min(MAX_PUSHED_LISTS * list_length, max(MIN_PUSHED_VALUES, estimated_bytes(rows) // BYTES_PER_PUSHED_VALUE))
+    counted = keys.groupBy(name).count().withColumn("literal", F.expr(LITERALS.get(kind, "NULL").format(name)))
+    lowest = counted.orderBy(name).limit(most + 1).collect()
     if len(lowest) > most:
         highest, key_count = keys.agg(F.max(name), F.count("*")).first()
         near = rows.where(F.col(name).between(lowest[0][0], highest))
     else:
-        near = rows.where(_among(F.col(name), [value for value, _ in lowest]))
-        key_count = sum(count for _, count in lowest)
+        near = rows.where(_among(name, [row.literal for row in lowest], list_length))
+        key_count = sum(row["count"] for row in lowest)
     is_small = key_count <= BROADCAST_ROWS.get(rows.sparkSession)
     hot = HotKeys() if is_small else HotKeys.of(near, *wanted.columns)
     return hot.join(near, keys.distinct(), wanted.columns, "semi", key_count).select(rows.columns)
 
 
-def _among(column: Column, ascending: list) -> Column:
-    """A search tree of short lists. Unlike one long list, it rules out the pages that lie between two of the values."""
-    if len(ascending) <= VALUES_PER_LIST:
-        return column.isin(ascending)
-    half = VALUES_PER_LIST * math.ceil(len(ascending) / VALUES_PER_LIST / 2)
-    lower = (column < ascending[half]) & _among(column, ascending[:half])
-    return lower | ((column > ascending[half - 1]) & _among(column, ascending[half:]))
+def _among(name: str, ascending: list[str], list_length: int) -> str:
+    """A search tree of IN lists. Unlike one long list, it rules out the pages that lie between two of the values."""
+    if len(ascending) <= list_length:
+        return f"{name} IN ({', '.join(ascending)})" if ascending else "false"
+    half = list_length * math.ceil(len(ascending) / list_length / 2)
+    lower, upper = _among(name, ascending[:half], list_length), _among(name, ascending[half:], list_length)
+    return f"({name} < {ascending[half]} AND {lower} OR {name} > {ascending[half - 1]} AND {upper})"
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -19,6 +19,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a lookup skip the pages between as many as 10,000 keys, instead of 400.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "250",
     # Iterative jobs build many plans; recording a Python call site for each column slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, compiling generated code asks the driver about every name that it looks up.
