@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstar.operators.rows import estimated_bytes
 from kithstar.operators.skew import salted_join
 from kithstar.settings import FILTER_BYTES
 from kithstar.sources.scratch import materialize
@@ -21,6 +22,9 @@ WORDS, BLOCK_BYTES = 8, 64
 # At the first load about one other key in 800 passes. At the second nearly all do, and a filter is not worth sending.
 KEYS_PER_BLOCK, SATURATED_KEYS_PER_BLOCK = 32, 256
 
+# Keys from fewer bytes than this are given room for as many, uncounted. Blocks that stay empty cost nothing.
+UNCOUNTED_KEYS = 1 << 20
+
 # The key's bit in each word is chosen by six bits of a second hash.
 _BITS = [f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(WORDS)]
 _FILLED_WORDS = f"array({', '.join(f'bit_or({bit})' for bit in _BITS)}) AS _words"
@@ -41,13 +45,15 @@ class KeyFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, key_count: int | None = None) -> "KeyFilter":
-        """A filter for the rows of ``keys``. Unless their distinct number is given, a pass over them estimates it.
+        """A filter for the rows of ``keys``. Unless they are few or their number is given, a pass estimates it.
 
         The bits are worked out by each query that uses the filter, so ``keys`` should be cheap to read.
         """
         types, most_blocks = _key_types(keys), max(1, FILTER_BYTES.get(keys.sparkSession) // BLOCK_BYTES)
         hashed = _hash([f"`{name}`" for name in keys.columns], types)
-        if key_count is None:
+        if key_count is None and estimated_bytes(keys) <= UNCOUNTED_KEYS <= KEYS_PER_BLOCK * most_blocks:
+            key_count = UNCOUNTED_KEYS
+        elif key_count is None:
             key_count = keys.selectExpr(f"approx_count_distinct({hashed}, 0.1)").collect()[0][0]
         block_count = min(most_blocks, max(1, math.ceil(key_count / KEYS_PER_BLOCK)))
         if key_count > SATURATED_KEYS_PER_BLOCK * block_count:
