@@ -172,8 +172,8 @@ def _align_by_runs(left: list[Part], right: list[Part], runs: SequenceMatcher) -
 def widen(wrapper: Part) -> Part:
     """Turn each element with more than ``MAX_SIBLINGS`` parts into one repeated group of optional parts.
 
-    It has a part for each common label, and one per tag that takes any class. So a host's wrapper does not grow with
-    its pages, and still accepts every one of them.
+    It has a part for each common label, and one per tag that takes any class. So no element grows with the host's
+    pages, and the wrapper still accepts every one of them.
     """
     for element in wrapper.walk():
         if len(element.parts) > MAX_SIBLINGS:
