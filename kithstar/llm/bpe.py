@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.llm.arrays import from_binary, list_column, offsets_of, owners, run_offsets, run_starts, to_binary
-from kithstar.llm.tasks import map_texts
+from kithstar.llm.tasks import map_texts, release_freed_memory
 from kithstar.llm.words import code_points, translate
 
 # The usual split of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
@@ -112,7 +112,11 @@ class Tokenizer:
         first_words = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in parts]))
         distinct = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
         del parts
-        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        release_freed_memory()
+        by_word = self._encode_words(distinct.dictionary)
+        release_freed_memory()
+        encoded = by_word.take(distinct.indices)
+        release_freed_memory()
         return list_column(encoded.offsets.to_numpy()[first_words], encoded.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -143,7 +147,8 @@ class _Replay:
         self.ids[:] = tokenizer.byte_ids.take(data)
         self.previous[:] = np.where(first, NONE, positions - 1)
         self.next[:] = np.where(np.roll(first, -1), NONE, positions + 1)
-        self.index: dict[int, list[np.ndarray]] = {}
+        # Most postings are a handful of positions, for which an array each would take ten times the memory.
+        self.index: dict[int, bytearray] = {}
         self.queue: list[int] = []
         for start in range(0, len(data), PART_SIZE):
             self._index_pairs(positions[start : start + PART_SIZE].astype(np.intp))
@@ -151,7 +156,7 @@ class _Replay:
     def run(self) -> pa.Array:
         while self.queue:
             rank = heapq.heappop(self.queue)
-            listed = np.concatenate(self.index.pop(rank))
+            listed = np.frombuffer(self.index.pop(rank), np.uint32).astype(np.intp)
             standing = np.sort(listed[self.pair_rank[listed] == rank])
             if standing.size:
                 self._merge(self._due(standing[run_starts(standing)], rank), rank)
@@ -163,7 +168,7 @@ class _Replay:
         if self.tokenizer.feeds_lower_rank[rank]:
             # The new token may form a pair that outranks this one, so later positions in its word have to wait.
             leftmost = run_starts(self.offsets.searchsorted(positions, side="right"))
-            self._post(rank, positions[~leftmost])
+            self._post(rank, positions[~leftmost].astype(np.uint32).tobytes())
             return positions[leftmost]
         overlaps = self.next[positions[:-1]] == positions[1:]
         if not overlaps.any():
@@ -187,17 +192,17 @@ class _Replay:
         ranks = self.tokenizer.merge_ranks(self.ids[positions], self.ids[self.next[positions]])
         self.pair_rank[positions] = ranks
         entries = np.sort(ranks << 32 | positions)
-        positions, ranks = entries & 0xFFFFFFFF, entries >> 32
+        postings, ranks = entries.astype(np.uint32).tobytes(), entries >> 32
         cuts = run_offsets(ranks)
-        for rank, start, stop in zip(ranks[cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        for rank, (start, stop) in zip(ranks[cuts[:-1]].tolist(), itertools.pairwise(cuts.tolist()), strict=True):
             if rank != NONE:
-                self._post(rank, positions[start:stop])
+                self._post(rank, postings[4 * start : 4 * stop])
 
-    def _post(self, rank: int, positions: np.ndarray) -> None:
+    def _post(self, rank: int, positions: bytes) -> None:
         if rank not in self.index:
-            self.index[rank] = []
+            self.index[rank] = bytearray()
             heapq.heappush(self.queue, rank)
-        self.index[rank].append(positions)
+        self.index[rank] += positions
 
 
 def _parts(lengths: Sequence[int]) -> list[slice]:

@@ -49,6 +49,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+def release_freed_memory() -> None:
+    """Give freed buffers back to the system. Arrow and NumPy have an allocator each, and cannot reuse the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_builder(schema: str | StructType) -> Callable[[Sequence], pa.RecordBatch]:
     """A function that turns lists, NumPy or Arrow arrays into a batch with this schema."""
     target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -69,9 +75,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from map(build, work(batches))
-        # The worker outlives its task, and both allocators would keep the freed buffers for as long as it sits idle.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        # The worker outlives its task, and would keep the freed buffers for as long as it sits idle.
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
