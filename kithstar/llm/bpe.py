@@ -215,6 +215,11 @@ def _flatten(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().fill_null(NONE).to_numpy(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
 
 
+def _pack(ids: pa.Array) -> pa.Array:
+    flat, offsets = _flatten(ids)
+    return to_binary(flat.astype("<u4"), offsets)
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and ``token_ids`` of every row's whole ``text``, without special tokens.
 
@@ -237,8 +242,22 @@ def encode_verified(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] =
     return map_texts(docs, both_ways, "token_ids array<int>, round_trips boolean", keep, CHUNK_SCALE)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """As :func:`encode`, with ``token_ids`` in the form of :func:`packed`, and the bytes ``decoded`` from the ids."""
+
+    def both_ways(texts: list[str]) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [_pack(ids), tokenizer.decode(ids)]
+
+    return map_texts(docs, both_ways, "token_ids binary, decoded binary", keep, CHUNK_SCALE)
+
+
 def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
-    """The bytes that an array of ids stands for. A null array is empty; a null or unknown id becomes U+FFFD."""
+    """The bytes that an array of ids stands for. A null array is empty; a null or unknown id becomes U+FFFD.
+
+    This and :func:`packed` are for saved ids. Straight after :func:`encode` they make a task feed one Python worker
+    from another, which can stall on a large partition; use :func:`encode_and_decode` there.
+    """
 
     def decode_ids(ids: pa.Array) -> pa.Array:
         return tokenizer.decode(ids)
@@ -248,9 +267,4 @@ def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
 
 def packed(token_ids: Column | str) -> Column:
     """The ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
-
-    def pack_ids(ids: pa.Array) -> pa.Array:
-        flat, offsets = _flatten(ids)
-        return to_binary(flat.astype("<u4"), offsets)
-
-    return F.arrow_udf(pack_ids, "binary")(token_ids)
+    return F.arrow_udf(_pack, "binary")(token_ids)

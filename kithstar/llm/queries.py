@@ -44,12 +44,11 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = multilingual_tokenizer()
-    return bpe.encode(corpus_table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.encode_and_decode(corpus_table(spark, data_dir, "documents"), multilingual_tokenizer()).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

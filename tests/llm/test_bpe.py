@@ -1,5 +1,7 @@
 """Byte-level BPE against tiktoken, and as a round trip."""
 
+import struct
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kithstar.llm import bpe
-from kithstar.llm.queries import multilingual_tokenizer
+from kithstar.llm.queries import bpe_round_trip, multilingual_tokenizer
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support import assert_same_rows, rows
 
@@ -73,3 +75,17 @@ def test_an_empty_table_has_no_tokens(spark, tokenizer):
 def test_verified_encoding_gives_the_same_ids_and_confirms_every_odd_row(cramped, tokenizer):
     encode, result = library_encoder(tokenizer), bpe.encode_verified(table(cramped, ODD_ROWS), tokenizer)
     assert_same_rows(rows(result), [(key, encode(text or ""), True) for key, text in ODD_ROWS])
+
+
+@pytest.mark.parametrize("docs", [[], [*ODD_ROWS, (99, prose(Random(2), 20_000))]], ids=["empty", "odd"])
+def test_the_round_trip_gives_the_digests_of_the_library_from_one_python_worker(cramped, tokenizer, tmp_path, docs):
+    table(cramped, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    encode, result, expected = library_encoder(tokenizer), bpe_round_trip(cramped, str(tmp_path)), []
+    for key, text in docs:
+        ids = encode(text or "")
+        digests = [sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())]
+        expected.append((key, len(ids), *digests))
+    assert_same_rows(rows(result), expected)
+    assert dict(result.dtypes)["n_tokens"] == "bigint"
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
