@@ -1,9 +1,9 @@
 """Estimates of quantities whose exact values would cost far more than a few passes over the friendships."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
+from kithstar.graph.sketches import delivery_routes, own_circles, widen
 from kithstar.operators.links import PAIR
 from kithstar.operators.profiles import join_both_members
 from kithstar.sources.scratch import materialize, snapshot
@@ -11,9 +11,6 @@ from kithstar.sources.scratch import materialize, snapshot
 # Sampling goes on until the standard error of the triangle count is at most this share of it.
 TRIANGLE_STANDARD_ERROR = 0.01
 
-# 2 ** 11 registers give a standard error of about 2.3%.
-REACH_SKETCH_BITS = 11
-
 
 def estimate_triangles(network: Network, seed: int = 0) -> DataFrame:
     """One row with the exact ``friendships`` and ``wedges``, a ``triangle_estimate`` and the ``transitivity``.
@@ -50,22 +47,17 @@ def estimate_reach(network: Network) -> DataFrame:
     """Per user the exact ``friend_count``, and estimates of the other users within two and within three friendships.
 
     Everyone merges their friends' HyperLogLog sketches (Boldi et al., "HyperANF", 2011), so a hub's neighbourhood
-    travels as a sketch of fixed size.
+    travels as a sketch of bounded size.
     """
 
-    def widen(sketches: DataFrame) -> DataFrame:
-        received = network.to_friends(sketches).groupBy(F.expr("friend_id AS user_id"))
-        return received.agg(F.expr("hll_union_agg(sketch) AS sketch"))
-
     def others(sketches: DataFrame, name: str) -> DataFrame:
-        return sketches.selectExpr("user_id", f"hll_sketch_estimate(sketch) - 1 AS {name}")
+        return sketches.selectExpr("user_id", f"users - 1 AS {name}")
 
-    circles = network.links.union(network.degrees.select("user_id", "user_id"))
-    within_one = circles.groupBy("user_id").agg(F.hll_sketch_agg("friend_id", REACH_SKETCH_BITS).alias("sketch"))
-    within_two = materialize(widen(within_one))
+    routes = delivery_routes(network)
+    within_two = widen(network, routes, own_circles(network))
     return (
         network.degrees.join(others(within_two, "two"), "user_id")
-        .join(others(widen(within_two), "three"), "user_id")
+        .join(others(widen(network, routes, within_two, sizes_only=True), "three"), "user_id")
         .selectExpr(
             "user_id",
             "friend_count",
