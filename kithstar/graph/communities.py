@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from kithstar.graph.components import connected_components, flatten_levels
 from kithstar.graph.network import Network
 from kithstar.operators.links import PAIR, both_directions
 from kithstar.operators.profiles import join_both_members
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import Exchange, HotKeys
 from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 COMMUNITY_COLUMNS = ("user_id", "community_id", "community_size")
@@ -87,7 +88,7 @@ class _Level:
         )
         self.edges, self.modularity, self.total_weight = saved.frame, saved.metrics["modularity"], total_weight
         self.nodes = self.edges.where("node = neighbour").select("node", "degree")
-        self.hubs = HotKeys.of(self.edges, "node", row_count=saved.rows)
+        self.edge_count, self.hubs = saved.rows, HotKeys.of(self.edges, "node", row_count=saved.rows)
 
     @classmethod
     def of_users(cls, network: Network) -> "_Level":
@@ -99,14 +100,16 @@ class _Level:
         """Move nodes between the groups in ``node, degree, group`` until that no longer pays."""
         groups, best, best_sweep = snapshot(start), -math.inf, 0
         sums = {name: f"coalesce(sum({name}), 0) / {self.total_weight}" for name in ("standing", "regret")}
-        for sweep in itertools.count():
-            previous = groups
-            groups = snapshot(self._sweep(previous, f"{seed}, {sweep}"), **sums)
-            previous.release()
-            if groups.metrics["standing"] > best + tolerance:
-                best, best_sweep = groups.metrics["standing"], sweep
-            if groups.metrics["regret"] <= tolerance or sweep - best_sweep >= STALLED_SWEEPS:
-                return groups
+        with Exchange(self.edges, "neighbour", "node", self.hubs, self.edge_count) as exchange:
+            for sweep in itertools.count():
+                previous, choose = groups, partial(self._choose, seeds=f"{seed}, {sweep}")
+                neighbours = _with_volumes(previous).withColumnRenamed("node", "neighbour")
+                groups = snapshot(exchange.send(neighbours, previous.rows, choose), **sums)
+                previous.release()
+                if groups.metrics["standing"] > best + tolerance:
+                    best, best_sweep = groups.metrics["standing"], sweep
+                if groups.metrics["regret"] <= tolerance or sweep - best_sweep >= STALLED_SWEEPS:
+                    return groups
 
     def merge(self, groups: Snapshot) -> "_Level":
         """The graph whose nodes are the groups."""
@@ -115,17 +118,15 @@ class _Level:
         between = self.hubs.join(from_group, other_end, "neighbour", other_rows=groups.rows)
         return _Level(between.groupBy("group", "other", "volume").sum("weight"), self.total_weight)
 
-    def _sweep(self, groups: Snapshot, seeds: str) -> DataFrame:
+    def _choose(self, edges_to_groups: DataFrame, seeds: str) -> DataFrame:
         """Let all nodes at once move to the neighbouring group where they add most to modularity.
 
         The groups are ranked at random and moves only go down that ranking, so two nodes never swap places. Summed
         over the nodes, ``standing`` is modularity but for a constant, and ``regret`` what the wanted moves would add.
         """
         gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {self.total_weight})"
-        neighbours = _with_volumes(groups).withColumnRenamed("node", "neighbour")
         return (
-            self.hubs.join(self.edges, neighbours, "neighbour", other_rows=groups.rows)
-            .groupBy("node", "degree", "group", "volume")
+            edges_to_groups.groupBy("node", "degree", "group", "volume")
             .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS ties"), F.expr("bool_or(node = neighbour) AS is_own"))
             .groupBy("node", "degree")
             .agg(

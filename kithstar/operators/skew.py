@@ -7,19 +7,23 @@ join's partitioning. A join against an aggregate, the usual case here, does not
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.rows import estimated_bytes
 from kithstar.settings import BROADCAST_ROWS, HOT_KEY_ROWS
-from kithstar.sources.scratch import snapshot
+from kithstar.sources.scratch import materialize, snapshot
 
 # Bounds the broadcast. A key that misses the list holds less than 1 / MAX_HOT_KEYS of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 65_536
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# The least and the most rows in a partition of a table that a loop keeps.
+MIN_KEPT_ROWS, MAX_KEPT_ROWS = 20_000, 500_000
+
 # Spark's row ids count up to this within each partition.
 ROWS_PER_PARTITION = 2**33
 
@@ -100,15 +104,7 @@ class HotKeys:
             return facts.join(F.broadcast(other), keys, how)
         if not self:
             return facts.join(other, keys, how)
-        unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
-        spread = F.expr(f"if({unmatchable}, {MAX_SALTS}, coalesce(_salts, 1))")
-        content = F.when(spread > 1, F.xxhash64(*[f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]))
-        turn = F.monotonically_increasing_id() % ROWS_PER_PARTITION + F.spark_partition_id()
-        every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-        in_turn = self._with_salts(facts, keys).sortWithinPartitions(content)
-        salted = in_turn.withColumn("_salt", (turn % spread).cast("int")).drop("_salts")
-        repeated = self._with_salts(other, keys).withColumn("_salt", F.expr(every_salt)).drop("_salts")
-        return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return self._dealt(facts, keys).join(self._repeated(other, keys), [*keys, "_salt"], how).drop("_salt")
 
     def unpack_by_key(self, packed: DataFrame, key: str, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run ``unpack``, which explodes arrays and aggregates within each key, shuffling the arrays still packed.
@@ -120,6 +116,18 @@ class HotKeys:
         ordinary, hot = self.split(packed, key)
         return unpack(ordinary.repartition(key)).union(unpack(hot))
 
+    def _dealt(self, facts: DataFrame, keys: list[str]) -> DataFrame:
+        unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
+        spread = F.expr(f"if({unmatchable}, {MAX_SALTS}, coalesce(_salts, 1))")
+        content = F.when(spread > 1, F.xxhash64(*[f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]))
+        turn = F.monotonically_increasing_id() % ROWS_PER_PARTITION + F.spark_partition_id()
+        in_turn = self._with_salts(facts, keys).sortWithinPartitions(content)
+        return in_turn.withColumn("_salt", (turn % spread).cast("int")).drop("_salts")
+
+    def _repeated(self, other: DataFrame, keys: list[str]) -> DataFrame:
+        every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+        return self._with_salts(other, keys).withColumn("_salt", F.expr(every_salt)).drop("_salts")
+
     def _with_salts(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         leading = keys[: len(self.table.columns) - 1]
         return rows.join(F.broadcast(self.table.toDF(*leading, "_salts")), leading, "left")
@@ -145,6 +153,66 @@ class KeyCounts:
         return self.hot.join(rows, self.table, self.table.columns[0])
 
 
+class RepeatedJoin:
+    """Inner joins of the same ``facts``, of about ``row_count`` rows, in every pass of a loop.
+
+    The first join that is not a broadcast salts, shuffles and sorts them, and they stay cached like that until the
+    ``with`` block ends. So a pass shuffles only the other side. Results should be saved inside the block.
+    """
+
+    def __init__(self, facts: DataFrame, key: str, hot: HotKeys, row_count: int) -> None:
+        self._facts, self._key, self._hot, self._row_count = facts, key, hot, row_count
+        self._kept: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
+
+    def join(self, other: DataFrame, other_rows: int) -> DataFrame:
+        """Join the facts with a table of at most ``other_rows`` rows."""
+        spark, hot, key = self._facts.sparkSession, self._hot, [self._key]
+        if other_rows <= BROADCAST_ROWS.get(spark) or self._row_count < MIN_KEPT_ROWS:
+            return hot.join(self._facts, other, key, other_rows=other_rows)
+        keys = [*key, "_salt"] if hot else key
+        if self._kept is None:
+            busy_cores = min(spark.sparkContext.defaultParallelism, self._row_count // MIN_KEPT_ROWS)
+            tasks = max(2, busy_cores, math.ceil(self._row_count / MAX_KEPT_ROWS))
+            salted = materialize(hot._dealt(self._facts, key)) if hot else self._facts
+            self._kept = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+            # The planner trusts the partitioning of a cache only once it is filled.
+            self._kept.count()
+        return self._kept.join(hot._repeated(other, key) if hot else other, keys).drop("_salt")
+
+
+class Exchange:
+    """Sending a row per ``sender`` along the same ``edges`` in every pass of a loop, to be added up per ``receiver``.
+
+    Nearly all rows of an ordinary receiver come from different tasks, so adding up before a shuffle saves nothing. They
+    are shuffled once, however many aggregates follow. Only those of a ``hot`` receiver are partly added up first.
+    """
+
+    def __init__(self, edges: DataFrame, sender: str, receiver: str, hot: HotKeys, row_count: int) -> None:
+        self._receiver = receiver
+        parts = hot.split(edges, receiver) if hot else [edges]
+        self._joins = [RepeatedJoin(part, sender, hot, row_count) for part in parts]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for join in self._joins:
+            join.__exit__(*failure)
+
+    def send(self, rows: DataFrame, row_count: int, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join the edges with at most ``row_count`` rows, and run ``add_up``, which aggregates within each receiver."""
+        ordinary, *hot = (edges.join(rows, row_count) for edges in self._joins)
+        totals = add_up(ordinary.repartition(self._receiver))
+        return totals.union(add_up(hot[0])) if hot else totals
+
+
 def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Look for hot keys in ``facts``, which should be cheap to read twice, and join with them salted."""
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)

@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 from kithstar import settings
+from kithstar.graph import communities
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
-from kithstar.sources.scratch import materialize
+from kithstar.sources.scratch import materialize, scratch_scope
 from tests.support import by_key, computed, rows
 
 USERS = 2_000
@@ -61,3 +62,17 @@ def test_reach_sends_small_sketches(outcome):
     reach, moved = outcome
     assert len(reach) == USERS and all(row[1:] == pytest.approx((120, 240, 360), rel=0.1) for row in reach)
     assert moved["bytes"] < 5_000 * USERS
+
+
+def sweep_a_ring(workbench):
+    session = large_data_session(workbench)
+    level = communities._Level.of_users(Network.of(ring_links(session, 10)))
+    with scratch_scope() as tables, measured(session) as moved:
+        level.improve(level.nodes.selectExpr("*", "node AS group"), 0.05, 0)
+        return sum("regret" in table.metrics for table in tables), moved
+
+
+@computed(sweep_a_ring)
+def test_a_modularity_sweep_shuffles_each_edge_once(outcome):
+    sweeps, moved = outcome
+    assert sweeps > 1 and moved["rows"] < (1 + 1.3 * sweeps) * 21 * USERS
