@@ -128,6 +128,10 @@ class _Run:
     def links(self) -> DataFrame:
         return self.loader.links(self.arguments.adjacency)
 
+    @cached_property
+    def listed_pairs(self) -> mutual.ListedPairs:
+        return mutual.ListedPairs.of(self.links)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return materialize(self.loader.profiles(self.arguments.profiles))
@@ -148,10 +152,10 @@ class _Run:
         return reports.read_pair_counts(self.loader.spark, self.finished("mutual_friend_counts"))
 
     def mutual_friend_lists(self, folder: str) -> None:
-        reports.write_pair_lists(mutual.paged_mutual_friends(self.links), folder)
+        reports.write_pair_lists(mutual.paged_mutual_friends(self.listed_pairs), folder)
 
     def mutual_friend_counts(self, folder: str) -> None:
-        reports.write_pair_counts(mutual.mutual_friend_counts(self.links), folder)
+        reports.write_pair_counts(mutual.mutual_friend_counts(self.listed_pairs), folder)
 
     def top_mutual_pairs(self, folder: str) -> None:
         reports.write_pair_counts(mutual.top_pairs(self.pair_counts).orderBy("position"), folder)

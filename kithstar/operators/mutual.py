@@ -52,7 +52,22 @@ def count_for_pairs(pairs: DataFrame, lists: SlicedSets, one_sided: OneSided = "
     return confirmed.unionByName(others.drop("lister"))
 
 
-def _lists_and_pairs(links: DataFrame) -> tuple[SlicedSets, DataFrame]:
+class ListedPairs(NamedTuple):
+    """The saved friend ``lists`` and classified ``pairs`` of some links, for several reports on the same graph."""
+
+    lists: SlicedSets
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame) -> "ListedPairs":
+        """Gather the lists and classify the pairs."""
+        lists = friend_lists(links)
+        return cls(lists, materialize(classify_pairs(lists.entries(*LINK))))
+
+
+def _lists_and_pairs(links: DataFrame | ListedPairs) -> tuple[SlicedSets, DataFrame]:
+    if isinstance(links, ListedPairs):
+        return links
     lists = friend_lists(links)
     return lists, classify_pairs(lists.entries(*LINK))
 
@@ -100,13 +115,13 @@ def mutual_friend_lists(links: DataFrame, one_sided: OneSided = "empty") -> Data
     return merge_pieces(pieces).withColumnRenamed("items", "mutual_friends")
 
 
-def paged_mutual_friends(links: DataFrame, one_sided: OneSided = "empty") -> PagedLists:
+def paged_mutual_friends(links: DataFrame | ListedPairs, one_sided: OneSided = "empty") -> PagedLists:
     """The lists of :func:`mutual_friend_lists`, with what two hubs share in sorted pages."""
     lists, pairs = _lists_and_pairs(links)
     return PagedLists.of(_shared_pieces(lists, pairs, one_sided), lists.size_bound)
 
 
-def mutual_friend_counts(links: DataFrame, one_sided: OneSided = "empty") -> DataFrame:
+def mutual_friend_counts(links: DataFrame | ListedPairs, one_sided: OneSided = "empty") -> DataFrame:
     """``user_a, user_b, two_sided, mutual_count`` for every pair, zero counts included."""
     lists, pairs = _lists_and_pairs(links)
     return count_for_pairs(pairs, lists, one_sided)

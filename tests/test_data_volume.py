@@ -10,8 +10,10 @@ from kithstar import settings
 from kithstar.graph import communities
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
+from kithstar.jobs import all_reports
+from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
-from tests.support import by_key, computed, rows
+from tests.support import by_key, computed, rows, write_text, written_lines
 
 USERS = 2_000
 
@@ -76,3 +78,21 @@ def sweep_a_ring(workbench):
 def test_a_modularity_sweep_shuffles_each_edge_once(outcome):
     sweeps, moved = outcome
     assert sweeps > 1 and moved["rows"] < (1 + 1.3 * sweeps) * 21 * USERS
+
+
+def write_both_pair_reports(workbench):
+    folder = workbench.new_folder()
+    adjacency = write_text(folder / "adjacency", "1\t2,3", "2\t1,3", "3\t1,2,4")
+    arguments = all_reports.RunArguments(adjacency, "", "", "", "", 1, 2, "", "", None)
+    run = all_reports._Run(TextLoader(workbench.spark), arguments, f"{folder}/reports")
+    with scratch_scope() as tables:
+        reports = [sorted(written_lines(run.finished(name))) for name in all_reports.REPORTS[:2]]
+        return reports, sum("members" in table.metrics for table in tables)
+
+
+@computed(write_both_pair_reports)
+def test_the_reports_of_a_run_gather_the_friend_lists_once(outcome):
+    (lists, counts), gathered = outcome
+    assert lists == ["1,2\t3", "1,3\t2", "2,3\t1", "3,4\t"]
+    assert counts == ["1,2\t1", "1,3\t1", "2,3\t1", "3,4\t0"]
+    assert gathered == 1
