@@ -16,6 +16,7 @@ from kithstar.operators.reviews import valid_reviews
 from kithstar.operators.rows import with_suffix
 from kithstar.operators.skew import HotKeys
 from kithstar.operators.sliced_sets import SlicedSets
+from kithstar.operators.sparse import split_repeated
 from kithstar.settings import SLICE_SIZE
 from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
@@ -53,7 +54,8 @@ def review_rings(reviews: DataFrame, min_businesses: int = 3) -> DataFrame:
 def _shared_acts(reviews: DataFrame) -> tuple[Snapshot, HotKeys]:
     """Each reviewer's distinct acts that others did too, with the size of that ``crowd``; and the largest crowds."""
     dated = valid_reviews(reviews, "user_id", "reviewed_at").withColumn("day", utc_day("reviewed_at"))
-    acts = dated.select(*ACT, "user_id").distinct()
+    repeated, _ = split_repeated(dated.select(*ACT, "user_id"), ACT)
+    acts = repeated.distinct()
     crowds = acts.groupBy(ACT).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     crowded = HotKeys.of(dated, *ACT)
     return snapshot(crowded.join(acts, crowds, ACT)), crowded

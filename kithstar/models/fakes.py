@@ -5,6 +5,7 @@ strength, and the score is the chance that at least one of them is right.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from kithstar.operators.businesses import business_ids
 from kithstar.operators.changes import current_reviews
 from kithstar.operators.reviews import HIGHEST_STARS, LOWEST_STARS, STARS_IN_RANGE, star_totals, valid_reviews
 from kithstar.operators.skew import HotKeys, salted_join
+from kithstar.operators.sparse import split_by_keys, split_repeated
 from kithstar.operators.trends import review_bursts
 from kithstar.sources.scratch import materialize, snapshot
 
+_AUTHOR_DAY = ["user_id", "review_day"]
 _EXTREME = f"stars IN ({LOWEST_STARS}, {HIGHEST_STARS})"
 _OTHERS_MEAN = "try_divide(star_sum - stars, review_count - 1)"
 
@@ -51,7 +54,10 @@ def fake_review_scores(
 
 
 def _with_context(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Join each review with what is known about its author, its business, its day and its ring."""
+    """Join each review with what is known about its author, its business, its day and its ring.
+
+    Few reviews belong to a ring, a burst or a busy day of their author, and only those are shuffled for these joins.
+    """
     saved = snapshot(current_reviews(reviews).withColumn("review_day", utc_day("reviewed_at")))
     current = saved.frame
     authors = (
@@ -59,16 +65,24 @@ def _with_context(reviews: DataFrame, businesses: DataFrame, reviewers: DataFram
         .agg(F.expr("count(*) AS author_reviews"))
         .join(reviewers.selectExpr("user_id", "true AS reviewer_known").distinct(), "user_id", "left")
     )
-    author_days = current.groupBy("user_id", "review_day").agg(F.expr("count(*) AS reviews_that_day"))
+    on_busy_days, _ = split_repeated(current, _AUTHOR_DAY)
+    author_days = on_busy_days.groupBy(_AUTHOR_DAY).agg(F.expr("count(*) AS reviews_that_day"))
     listed = business_ids(businesses).selectExpr("business_id", "true AS business_known")
     standing = star_totals(valid_reviews(current), "business_id").join(listed, "business_id", "full")
     bursts = review_bursts(current).selectExpr("business_id", "review_day", "avg_stars AS burst_stars")
 
-    described = current.join(materialize(_ring_reviews(current)), "review_id", "left")
-    for facts in (authors, author_days, standing, bursts):
-        keys = [name for name in facts.columns if name in current.columns]
-        described = HotKeys.of(current, *keys, row_count=saved.rows).join(described, materialize(facts), keys, "left")
-    return described
+    def keys_of(facts: DataFrame) -> list[str]:
+        return [name for name in facts.columns if name in current.columns]
+
+    def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        return HotKeys.of(current, *keys_of(facts), row_count=saved.rows).join(rows, facts, keys_of(facts), "left")
+
+    rare = [materialize(facts) for facts in (_ring_reviews(current), author_days, bursts)]
+    notable, plain = split_by_keys(current, *[facts.select(keys_of(facts)) for facts in rare])
+    described = reduce(attach, rare, notable).unionByName(plain, allowMissingColumns=True)
+    alone = "if(user_id IS NULL OR review_day IS NULL, NULL, 1L)"
+    described = described.withColumn("reviews_that_day", F.expr(f"coalesce(reviews_that_day, {alone})"))
+    return reduce(attach, map(materialize, (authors, standing)), described)
 
 
 def _ring_reviews(current: DataFrame) -> DataFrame:
@@ -78,7 +92,9 @@ def _ring_reviews(current: DataFrame) -> DataFrame:
     who is linked to a ring by chance.
     """
     ring_act = ["ring_id", "business_id", "review_day", "stars"]
-    by_rings = materialize(salted_join(current, review_rings(current), "user_id"))
+    rings = materialize(review_rings(current))
+    by_members, _ = split_by_keys(current, rings.select("user_id"))
+    by_rings = materialize(salted_join(by_members, rings, "user_id"))
     ring_votes = by_rings.groupBy(ring_act).agg(F.expr("count(DISTINCT user_id) AS ring_votes"))
     voted = materialize(salted_join(by_rings, ring_votes, ring_act, "left").select("review_id", "user_id", "ring_votes"))
     shares = voted.groupBy("user_id").agg(F.expr("count_if(ring_votes > 1) / count(*) AS share_in_step"))

@@ -10,6 +10,7 @@ from kithstar.operators.mutual import classify_pairs
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.rows import latest_rows, with_suffix
 from kithstar.operators.skew import HotKeys, KeyCounts, lookup, salted_join
+from kithstar.operators.sparse import split_repeated
 from kithstar.settings import HUB_SIZE
 from kithstar.sources.scratch import materialize, snapshot
 
@@ -18,8 +19,12 @@ EVENT_ORDER = ["event_time", "event_id"]
 
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per ``review_id``: its latest version, with ties going to the greater stars and ids."""
-    return latest_rows(reviews, ["review_id"], ["reviewed_at", "stars", "user_id", "business_id"])
+    """One row per ``review_id``: its latest version, with ties going to the greater stars and ids.
+
+    Only reviews with several versions are shuffled. ``reviews`` is read three times.
+    """
+    repeated, single = split_repeated(reviews, ["review_id"])
+    return single.union(latest_rows(repeated, ["review_id"], ["reviewed_at", "stars", "user_id", "business_id"]))
 
 
 def upsert_outcomes(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from kithstar.graph import communities
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports
+from kithstar.models.fakes import fake_review_scores
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
 from tests.support import by_key, computed, rows, write_text, written_lines
@@ -96,3 +97,33 @@ def test_the_reports_of_a_run_gather_the_friend_lists_once(outcome):
     assert lists == ["1,2\t3", "1,3\t2", "2,3\t1", "3,4\t"]
     assert counts == ["1,2\t1", "1,3\t1", "2,3\t1", "3,4\t0"]
     assert gathered == 1
+
+
+REVIEWS = 20_000
+
+
+def plain_reviews(session):
+    """Reviews without rings, bursts or second versions, of which no author writes two in a day."""
+    return materialize(
+        session.range(REVIEWS).selectExpr(
+            "md5(string(id)) AS review_id",
+            "md5(string(id % 199)) AS user_id",
+            "md5(string(id % 101)) AS business_id",
+            "3D AS stars",
+            "timestamp_seconds(id div 100 * 86400) AS reviewed_at",
+        )
+    )
+
+
+def score_plain_reviews(workbench):
+    session = large_data_session(workbench)
+    reviews = plain_reviews(session)
+    with measured(session) as moved:
+        return rows(fake_review_scores(reviews, reviews.select("business_id"), reviews.select("user_id"))), moved
+
+
+@computed(score_plain_reviews)
+def test_plain_reviews_skip_the_joins_for_rare_signs(outcome):
+    scores, moved = outcome
+    assert Counter(row[3:] for row in scores) == {(0.0, ""): REVIEWS}
+    assert moved["bytes"] < 350 * REVIEWS
