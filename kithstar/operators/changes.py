@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, pair_members
-from kithstar.operators.mutual import classify_pairs
+from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, friend_lists, pair_members
+from kithstar.operators.mutual import classify_pairs, count_for_pairs
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.rows import latest_rows, with_suffix
 from kithstar.operators.skew import HotKeys, KeyCounts, lookup, salted_join
 from kithstar.operators.sparse import split_repeated
-from kithstar.settings import HUB_SIZE
-from kithstar.sources.scratch import materialize, snapshot
+from kithstar.settings import BROADCAST_ROWS, HUB_SIZE
+from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 EFFECTIVE_EVENT = "friend_id IS NOT NULL AND change_type IN ('add', 'remove')"
 EVENT_ORDER = ["event_time", "event_id"]
@@ -63,9 +63,33 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     affects the pair of u and w, and the pair of u with each of u's friends who lists or listed w. So a hub who adds one
     friend causes a few recounts, not one for each of their pairs. A recount probes the longer list for the ids on the
     shorter one, so a hub's list is never gathered.
+
+    That costs a row per flip and friend. If those rows are too many to broadcast and outnumber the changed lists' own
+    entries, all pairs on these lists are recounted instead, at a cost that further flips on them do not raise.
     """
-    links, flips = links.select(LINK), flips.select(LINK)
-    affected = materialize(flips.union(_witnesses(links, flips)).selectExpr(*as_pair(*LINK)).distinct())
+    spark, links, flips = links.sparkSession, links.select(LINK), flips.select(LINK)
+    changed_lists = lookup(links, flips.select("user_id"))
+    lengths = KeyCounts.of(changed_lists, "user_id", "size")
+    sized = snapshot(lengths.attach(flips), questions=f"coalesce(sum(if(size <= {HUB_SIZE.get(spark)}, size, 0)), 0)")
+    questions = sized.metrics["questions"]
+    if questions > BROADCAST_ROWS.get(spark) and questions > lengths.table.agg(F.sum("size")).first()[0]:
+        return _recount_by_sets(links, _pairs_of(flips.union(changed_lists)))
+    return _recount_by_probes(links, _pairs_of(flips.union(_witnesses(links, flips, changed_lists, lengths, sized))))
+
+
+def _pairs_of(links: DataFrame) -> DataFrame:
+    return materialize(links.selectExpr(*as_pair(*LINK)).distinct())
+
+
+def _recount_by_sets(links: DataFrame, affected: DataFrame) -> DataFrame:
+    members = materialize(pair_members(affected).select("user_id").distinct())
+    lists = friend_lists(materialize(lookup(links, members)))
+    pairs = materialize(affected.join(classify_pairs(lists.entries(*LINK)), PAIR, "left"))
+    gone = pairs.where("two_sided IS NULL").selectExpr(*PAIR, "NULL")
+    return count_for_pairs(pairs, lists).select(*PAIR, "mutual_count").union(gone)
+
+
+def _recount_by_probes(links: DataFrame, affected: DataFrame) -> DataFrame:
     lists = lookup(links, pair_members(affected).select("user_id"))
     pairs = materialize(classify_pairs(lookup(links, both_directions(affected, *PAIR).toDF(*LINK))))
     sizes = KeyCounts.of(lists, "user_id", "size")
@@ -85,15 +109,13 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
     )
 
 
-def _witnesses(links: DataFrame, flips: DataFrame) -> DataFrame:
+def _witnesses(links: DataFrame, flips: DataFrame, lists: DataFrame, sizes: KeyCounts, sized: Snapshot) -> DataFrame:
     """Each flip's user with those of their friends who list, or just stopped listing, the flip's friend.
 
     An ordinary user's friends are asked one by one. Only a flip on a hub's own list scans for who lists that friend.
     """
     hub_size, ever = HUB_SIZE.get(links.sparkSession), links.select(LINK).union(flips).toDF("witness", "friend_id")
-    lists = lookup(links.select(LINK), flips.select("user_id")).toDF("user_id", "witness")
-    sizes = KeyCounts.of(lists, "user_id", "size")
-    sized = snapshot(sizes.attach(flips))
+    lists = lists.toDF("user_id", "witness")
     asked = materialize(sizes.hot.join(lists, sized.frame.where(f"size <= {hub_size}"), "user_id", other_rows=sized.rows))
     found = salted_join(asked, lookup(ever, asked.select(ever.columns)), ever.columns, "semi").select(lists.columns)
     if sizes.largest <= hub_size:

@@ -12,6 +12,7 @@ from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports
 from kithstar.models.fakes import fake_review_scores
+from kithstar.operators.changes import recount_changed_pairs
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
 from tests.support import by_key, computed, rows, write_text, written_lines
@@ -127,3 +128,21 @@ def test_plain_reviews_skip_the_joins_for_rare_signs(outcome):
     scores, moved = outcome
     assert Counter(row[3:] for row in scores) == {(0.0, ""): REVIEWS}
     assert moved["bytes"] < 350 * REVIEWS
+
+
+def recount_a_ring(workbench):
+    """Everybody gained ten friends, and users 0 and 500 parted."""
+    session = large_data_session(workbench)
+    links, flips = ring_links(session, 10), ring_links(session, 5).union(session.sql("SELECT 0L, 500L"))
+    with measured(session) as moved:
+        return by_key(recount_changed_pairs(links, flips), 2), moved
+
+
+@computed(recount_a_ring)
+def test_many_changes_do_not_cost_a_row_per_change_and_friend(outcome):
+    counts, moved = outcome
+    assert counts.pop((0, 500)) is None
+    assert counts == {
+        tuple(sorted((user, (user + step) % USERS))): 19 - step for user in range(USERS) for step in range(1, 11)
+    }
+    assert moved["rows"] < 10 * 20 * USERS
