@@ -11,6 +11,8 @@ from kithstar.jobs.ledger import LinkLedger, MutualCountTable
 from kithstar.operators.changes import current_reviews, ignored_events, upsert_outcomes
 from kithstar.operators.profiles import current_profiles
 from kithstar.operators.rows import latest_rows
+from kithstar.operators.skew import lookup
+from kithstar.operators.sparse import split_by_keys
 from kithstar.sources import layouts
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.keyed_table import KeyedTable
@@ -53,9 +55,11 @@ def refresh_mutual_counts(
 
 def _upsert(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     keys, before, delivered = list(table.keys), table.read(), materialize(delivered)
-    outcomes = materialize(upsert_outcomes(table.read(matching=delivered.select(keys)), delivered, keys))
+    named, others = split_by_keys(before, delivered.select(keys))
+    outcomes = materialize(upsert_outcomes(lookup(named, delivered.select(keys)), delivered, keys))
     table.commit(table.next_version, outcomes.where("outcome <> 'unchanged'").drop("outcome"))
-    return before.join(outcomes, keys, "anti").selectExpr("*", "'kept' AS outcome").unionByName(outcomes)
+    kept = named.join(outcomes, keys, "anti").unionByName(others)
+    return kept.selectExpr("*", "'kept' AS outcome").unionByName(outcomes)
 
 
 def _open_ledger(spark: SparkSession, stored: str, table: str) -> LinkLedger:

@@ -11,6 +11,7 @@ from kithstar.graph import communities
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports
+from kithstar.jobs.merges import upsert_reviews
 from kithstar.models.fakes import fake_review_scores
 from kithstar.operators.changes import recount_changed_pairs
 from kithstar.sources.delivery import TextLoader
@@ -146,3 +147,19 @@ def test_many_changes_do_not_cost_a_row_per_change_and_friend(outcome):
         tuple(sorted((user, (user + step) % USERS))): 19 - step for user in range(USERS) for step in range(1, 11)
     }
     assert moved["rows"] < 10 * 20 * USERS
+
+
+def correct_some_reviews(workbench):
+    session, folder = large_data_session(workbench), workbench.new_folder()
+    reviews = plain_reviews(session)
+    reviews.write.parquet(f"{folder}/stored")
+    delivery = write_text(folder / "delivery", *["::".join([*row[:3], "5.0"]) for row in rows(reviews.limit(2_000))])
+    with measured(session) as moved:
+        return rows(upsert_reviews(session, f"{folder}/stored", delivery, f"{folder}/table")), moved
+
+
+@computed(correct_some_reviews)
+def test_an_upsert_shuffles_untouched_reviews_only_to_store_them_in_order(outcome):
+    merged, moved = outcome
+    assert Counter((row[3], row[5]) for row in merged) == {(5.0, "updated"): 2_000, (3.0, "kept"): REVIEWS - 2_000}
+    assert moved["bytes"] < 280 * REVIEWS
