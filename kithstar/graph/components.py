@@ -19,8 +19,8 @@ from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 ship_by_value(__name__)
 
-# Bounds a task's memory; a larger partition is worked through in several shares.
-EDGES_PER_SHARE = 2_000_000
+# Bounds a task's memory however wide the ids are; a larger partition is worked through in several shares.
+BYTES_PER_SHARE = 32 << 20
 
 # The more edges a task sees, the more it contracts, so a graph that has shrunk is held in fewer partitions.
 MIN_EDGES_PER_TASK = 200_000
@@ -58,13 +58,13 @@ def _choose_groups(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    share, edge_count = [], 0
+    share, size = [], 0
     for batch in batches:
         share.append(batch)
-        edge_count += batch.num_rows
-        if edge_count >= EDGES_PER_SHARE:
+        size += batch.nbytes
+        if size >= BYTES_PER_SHARE:
             yield _leaders(share)
-            share, edge_count = [], 0
+            share, size = [], 0
     if share:
         yield _leaders(share)
 

@@ -4,10 +4,12 @@ import contextlib
 import uuid
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kithstar import settings
-from kithstar.graph import communities
+from kithstar.graph import communities, components
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports
@@ -163,3 +165,18 @@ def test_an_upsert_shuffles_untouched_reviews_only_to_store_them_in_order(outcom
     merged, moved = outcome
     assert Counter((row[3], row[5]) for row in merged) == {(5.0, "updated"): 2_000, (3.0, "kept"): REVIEWS - 2_000}
     assert moved["bytes"] < 280 * REVIEWS
+
+
+def test_a_component_search_holds_a_bounded_share_of_wide_ids():
+    def edges():
+        for first in range(0, 2_000_000, 10_000):
+            users = np.arange(first, first + 10_000)
+            seats = [pa.StructArray.from_arrays([users, users + side], ["user_id", "friend_id"]) for side in (1, 2)]
+            read.append(pa.record_batch([*seats, 2 * users, 2 * users + 1], ["node", "neighbour", "hash", "other"]))
+            yield read[-1]
+
+    read = []
+    leaders = next(components._local_leaders(edges()))
+    assert sum(batch.nbytes for batch in read) < 40 << 20
+    assert leaders.num_rows == 2 * sum(map(len, read))
+    assert (leaders["leader"].field("friend_id").to_numpy() == leaders["node"].field("user_id").to_numpy() + 1).all()
