@@ -124,6 +124,9 @@ class SlicedSets:
         touched = f"array_distinct(transform(_narrow_members, member -> {_slice_of('member', '_width')}))"
         wide_slice = f"explode_outer(if(_width = 1, array(0L), {touched}))" if self._widths.count else "0L"
         probes = self._fetch(sized, "_narrow", bool(hot)).withColumn("_wide_slice", F.expr(wide_slice))
+        if self._widths.count:
+            in_slice = f"filter(_narrow_members, member -> {_slice_of('member', '_width')} = _wide_slice)"
+            probes = probes.withColumn("_narrow_members", F.expr(f"if(_width = 1, _narrow_members, {in_slice})"))
         return self._fetch(probes, "_wide", bool(hot)).selectExpr(
             *pairs.columns,
             "if(_left_is_narrow, _narrow_members, _wide_members) AS left_members",

@@ -180,3 +180,16 @@ def test_a_component_search_holds_a_bounded_share_of_wide_ids():
     assert sum(batch.nbytes for batch in read) < 40 << 20
     assert leaders.num_rows == 2 * sum(map(len, read))
     assert (leaders["leader"].field("friend_id").to_numpy() == leaders["node"].field("user_id").to_numpy() + 1).all()
+
+
+def align_with_a_hub(workbench):
+    session = large_data_session(workbench)
+    network = Network.of(ring_links(session, 10).union(session.range(USERS).selectExpr("id", "-1L")))
+    aligned = network.lists.aligned(network.friendships.where("user_a = -1"), "user_a", "user_b")
+    shared = "size(array_intersect(left_members, right_members))"
+    return rows(aligned.selectExpr("sum(size(right_members))", f"sum({shared})"))
+
+
+@computed(align_with_a_hub)
+def test_each_id_of_a_short_list_goes_to_one_slice_of_a_hub(outcome):
+    assert outcome == [(21 * USERS, 20 * USERS)]
