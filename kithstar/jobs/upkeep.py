@@ -15,6 +15,7 @@ from kithstar.operators.links import LINK, all_users, distinct_links
 from kithstar.operators.profiles import current_profiles
 from kithstar.operators.rows import latest_rows
 from kithstar.operators.skew import HotKeys
+from kithstar.operators.sparse import split_by_keys
 from kithstar.sources import layouts
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.folders import exists, finished_children, mark_finished, require_inputs, require_new, write_once
@@ -86,8 +87,11 @@ def _replaced(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    untouched = stored.join(delivered, key, "anti").withColumn("outcome", F.lit("kept"))
-    return materialize(untouched.unionByName(upsert_outcomes(stored, delivered, [key])))
+    """The stored and the delivered rows with their ``outcome``. Those that the delivery does not name stay in place."""
+    delivered = materialize(delivered)
+    named, others = split_by_keys(stored, delivered.select(key))
+    untouched = named.join(delivered, key, "anti").unionByName(others).withColumn("outcome", F.lit("kept"))
+    return materialize(untouched.unionByName(upsert_outcomes(named, delivered, [key])))
 
 
 def _account(name: str, outcomes: DataFrame, release: str) -> DataFrame:

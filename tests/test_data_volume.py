@@ -12,7 +12,7 @@ from kithstar import settings
 from kithstar.graph import communities, components
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
-from kithstar.jobs import all_reports
+from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
 from kithstar.models.fakes import fake_review_scores
 from kithstar.operators.changes import recount_changed_pairs
@@ -193,3 +193,18 @@ def align_with_a_hub(workbench):
 @computed(align_with_a_hub)
 def test_each_id_of_a_short_list_goes_to_one_slice_of_a_hub(outcome):
     assert outcome == [(21 * USERS, 20 * USERS)]
+
+
+def merge_a_small_delivery(workbench):
+    session = large_data_session(workbench)
+    stored = plain_reviews(session)
+    delivered = materialize(stored.limit(200).selectExpr("review_id", "5D AS stars"))
+    with measured(session) as moved:
+        return rows(upkeep._merged(stored, delivered, "review_id").select("stars", "outcome")), moved
+
+
+@computed(merge_a_small_delivery)
+def test_a_delivery_shuffles_only_the_rows_that_it_names(outcome):
+    merged, moved = outcome
+    assert Counter(merged) == {(5.0, "updated"): 200, (3.0, "kept"): REVIEWS - 200}
+    assert moved["rows"] < REVIEWS / 4
