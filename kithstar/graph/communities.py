@@ -29,23 +29,23 @@ def label_communities(network: Network, votes: int = 10) -> DataFrame:
     between_friends = both_directions(network.mutual_counts(), *PAIR).selectExpr(
         "user_a AS user_id", "user_b AS voter", "mutual_count + 1 AS weight"
     )
-    ballots = materialize(between_friends.union(network.degrees.selectExpr("user_id", "user_id", "1")))
+    ballots = snapshot(between_friends.union(network.degrees.selectExpr("user_id", "user_id", "1")))
     labels = snapshot(network.degrees.selectExpr("user_id", "user_id AS label"))
-    for _ in range(votes):
-        previous = labels
-        labels = snapshot(
-            network.hubs.join(ballots, previous.frame.toDF("voter", "label"), "voter")
-            .groupBy("user_id", "label")
-            .agg(F.expr("sum(weight) AS total"))
-            .groupBy("user_id")
-            .agg(F.expr("min(struct(-total, label)).label AS label"))
-        )
-        previous.release()
+    with Exchange(ballots.frame, "voter", "user_id", network.hubs, ballots.rows) as exchange:
+        for _ in range(votes):
+            previous = labels
+            labels = snapshot(exchange.send(previous.frame.toDF("voter", "label"), previous.rows, _winning_labels))
+            previous.release()
     large = HotKeys.of(labels.frame, "label", row_count=labels.rows)
     sized = large.join(labels.frame, labels.frame.groupBy("label").count(), "label")
     return sized.select("user_id", "label", "count").toDF(*COMMUNITY_COLUMNS)
 
 
+def _winning_labels(ballots: DataFrame) -> DataFrame:
+    totals = ballots.groupBy("user_id", "label").agg(F.expr("sum(weight) AS total"))
+    return totals.groupBy("user_id").agg(F.expr("min(struct(-total, label)).label AS label"))
+
+
 def modularity_communities(network: Network, seed: int = 0, tolerance: float = 0.002) -> DataFrame:
     """Connected communities of high modularity, each named after its smallest id.
 

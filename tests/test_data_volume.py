@@ -208,3 +208,21 @@ def test_a_delivery_shuffles_only_the_rows_that_it_names(outcome):
     merged, moved = outcome
     assert Counter(merged) == {(5.0, "updated"): 200, (3.0, "kept"): REVIEWS - 200}
     assert moved["rows"] < REVIEWS / 4
+
+
+def vote_in_a_ring(workbench):
+    """The labels and the rows shuffled, and the labels by broadcast joins. User 0 is a friend of everybody."""
+    session = large_data_session(workbench)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 500)
+    network = Network.of(ring_links(session, 10).union(session.range(USERS).selectExpr("id", "0L")))
+    with measured(session) as moved:
+        labels = by_key(communities.label_communities(network, votes=5))
+    session.conf.unset(settings.BROADCAST_ROWS.key)
+    return labels, moved, by_key(communities.label_communities(network, votes=5))
+
+
+@computed(vote_in_a_ring)
+def test_a_vote_shuffles_each_ballot_once(outcome):
+    labels, moved, by_broadcast = outcome
+    assert labels == by_broadcast and len(labels) == USERS
+    assert moved["rows"] < 210 * USERS
