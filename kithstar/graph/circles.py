@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from kithstar.graph.components import connected_components
 from kithstar.graph.network import Network
+from kithstar.operators.bloom import KeyFilter
 from kithstar.operators.links import PAIR
 from kithstar.operators.skew import HotKeys
+from kithstar.operators.sparse import split_by_keys
+from kithstar.settings import BROADCAST_ROWS
 from kithstar.sources.scratch import snapshot
 
 TRIANGLE_SIDES = [("low", "middle"), ("low", "high"), ("middle", "high")]
@@ -47,18 +50,30 @@ def _peel(network: Network, min_mutual: int) -> DataFrame:
     while support.metrics["loose"]:
         spent = triangles, support
         triangles = snapshot(_mark_broken(whole, support.frame.where(is_loose), support.metrics["loose"], hot_sides))
-        lost = _sides(triangles.frame.where("broken")).groupBy(PAIR).agg(F.expr("count(*) AS lost"))
-        remaining = support.frame.where(f"NOT {is_loose}").join(lost, PAIR, "left")
-        counts = remaining.selectExpr(*PAIR, "mutual_count - coalesce(lost, 0) AS mutual_count")
+        lost = snapshot(_sides(triangles.frame.where("broken")).groupBy(PAIR).agg(F.expr("count(*) AS lost")))
+        weakened, intact = split_by_keys(support.frame.where(f"NOT {is_loose}"), lost.frame.select(PAIR))
+        remaining = weakened.join(lost.frame, PAIR, "left")
+        counts = remaining.selectExpr(*PAIR, "mutual_count - coalesce(lost, 0) AS mutual_count").union(intact)
         support = snapshot(counts.where("mutual_count > 0"), loose=f"count_if({is_loose})")
         whole = triangles.frame.where("NOT broken").drop("broken")
-        for table in spent:
+        for table in (*spent, lost):
             table.release()
     return support.frame
 
 
 def _mark_broken(triangles: DataFrame, loose: DataFrame, loose_count: int, hot_sides: HotKeys) -> DataFrame:
-    """Add ``broken``: whether a triangle has a loose side."""
+    """Add ``broken``: whether a triangle has a loose side. Only those that may have one are ever shuffled."""
+    if loose_count <= BROADCAST_ROWS.get(loose.sparkSession):
+        return _look_up_sides(triangles, loose, loose_count, hot_sides)
+    loose_sides, flagged = KeyFilter.of(loose.select(PAIR), loose_count), triangles
+    for index, side in enumerate(TRIANGLE_SIDES):
+        flagged = loose_sides.flag(flagged, side, f"suspect_{index}")
+    screened = flagged.selectExpr(*triangles.columns, "suspect_0 OR suspect_1 OR suspect_2 AS broken")
+    suspects = screened.where("broken").drop("broken")
+    return _look_up_sides(suspects, loose, loose_count, hot_sides).union(screened.where("NOT broken"))
+
+
+def _look_up_sides(triangles: DataFrame, loose: DataFrame, loose_count: int, hot_sides: HotKeys) -> DataFrame:
     marked, joined = loose.selectExpr(*PAIR, "true"), triangles
     for index, side in enumerate(TRIANGLE_SIDES):
         joined = hot_sides.join(joined, marked.toDF(*side, f"loose_{index}"), side, "left", other_rows=loose_count)

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 
 from kithstar import settings
-from kithstar.graph import communities, components
+from kithstar.graph import circles, communities, components
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
 from kithstar.models.fakes import fake_review_scores
 from kithstar.operators.changes import recount_changed_pairs
+from kithstar.operators.skew import HotKeys
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
 from tests.support import by_key, computed, rows, write_text, written_lines
@@ -226,3 +227,18 @@ def test_a_vote_shuffles_each_ballot_once(outcome):
     labels, moved, by_broadcast = outcome
     assert labels == by_broadcast and len(labels) == USERS
     assert moved["rows"] < 210 * USERS
+
+
+def break_two_triangles(workbench):
+    session = large_data_session(workbench)
+    triangles = materialize(session.range(0, 60_000, 3).selectExpr("id AS low", "id + 1 AS middle", "id + 2 AS high"))
+    loose = materialize(session.sql("VALUES (0L, 1L), (30L, 32L) AS loose (user_a, user_b)"))
+    with measured(session) as moved:
+        return rows(circles._mark_broken(triangles, loose, 2, HotKeys())), moved
+
+
+@computed(break_two_triangles)
+def test_peeling_shuffles_only_the_triangles_near_a_loose_friendship(outcome):
+    marked, moved = outcome
+    assert len(marked) == 20_000 and sorted(row[:3] for row in marked if row[3]) == [(0, 1, 2), (30, 31, 32)]
+    assert moved["rows"] < 200
