@@ -32,18 +32,10 @@ def similar_friend_lists(network: Network, threshold: float = 0.7, min_friends:
 
 def shared_friend_scores(network: Network, pairs: DataFrame, hot: HotKeys) -> DataFrame:
     """Add both friend counts, ``mutual_count`` and ``rarity_score`` (the Adamic-Adar index) to distinct pairs."""
-    shared = network.lists.shared(pairs, *PAIR, hot).selectExpr(*pairs.columns, "explode_outer(shared) AS friend_id")
-    # An empty intersection looks up one of its own members instead of null, which would be a hot key.
-    lookups = shared.selectExpr("*", "coalesce(friend_id, user_b) AS user_id")
-    scores = (
-        (network.hubs or hot)
-        .join(lookups, network.degrees, "user_id", "left")
-        .groupBy(pairs.columns)
-        .agg(
-            F.expr("count(friend_id) AS mutual_count"),
-            F.expr("sum(if(friend_id IS NULL, 0, 1 / ln(friend_count))) AS rarity_score"),
-        )
-    )
+    # Somebody with a single friend is shared by no two users.
+    rarities = network.degrees.selectExpr("user_id", "try_divide(1, ln(friend_count)) AS weight")
+    weighted = network.to_friends(rarities).selectExpr("friend_id AS owner", "user_id AS member", "weight")
+    scores = network.lists.weigh_shared(pairs, *PAIR, weighted, hot).toDF(*pairs.columns, "mutual_count", "rarity_score")
     return join_both_members(scores, network.degrees, "left", hot).fillna(0, ["friend_count_a", "friend_count_b"])
 
 

@@ -109,6 +109,42 @@ class SlicedSets:
         unknown owner has null members. ``hot`` names the owners in very many pairs, by default ``hot_owners``.
         """
         hot = self.hot_owners if hot is None else hot
+        return self._fetch(self._probes(pairs, left, right, hot), "_wide", bool(hot)).selectExpr(
+            *pairs.columns,
+            "if(_left_is_narrow, _narrow_members, _wide_members) AS left_members",
+            "if(_left_is_narrow, _wide_members, _narrow_members) AS right_members",
+        )
+
+    def shared(self, pairs: DataFrame, left: str, right: str, hot: HotKeys | None = None) -> DataFrame:
+        """Add ``shared``: the intersection of two owners' sets, in one or more disjoint pieces per pair."""
+        intersection = "coalesce(array_intersect(left_members, right_members), array()) AS shared"
+        return self.aligned(pairs, left, right, hot).selectExpr(*pairs.columns, intersection)
+
+    def count_shared(self, pairs: DataFrame, left: str, right: str, name: str, hot: HotKeys | None = None) -> DataFrame:
+        """Add the size of the intersection to each of the distinct rows of ``pairs``."""
+        return self.shared(pairs, left, right, hot).groupBy(pairs.columns).agg(F.expr(f"sum(size(shared)) AS {name}"))
+
+    def weigh_shared(self, pairs: DataFrame, left: str, right: str, weighted: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add ``shared_count`` and ``shared_weight``, the intersection's size and total weight, to distinct ``pairs``.
+
+        ``weighted`` has ``owner, member, weight`` once for each entry of the sets. The weights stay with the slices of
+        the wider set, so there is never a row for each shared member.
+        """
+        slices = (
+            self._widths.attach(weighted, "owner", "width", self.hot_owners)
+            .groupBy("owner", F.expr(f"{_slice_of('member', 'width')} AS slice"))
+            .agg(F.expr("map_from_entries(sort_array(collect_list(struct(member, weight)))) AS members"))
+        )
+        met = self._fetch(self._probes(pairs, left, right, hot), "_wide", bool(hot), slices)
+        shared = "coalesce(array_intersect(_narrow_members, map_keys(_wide_members)), array())"
+        weights = F.expr(f"transform({shared}, member -> _wide_members[member])")
+        return met.withColumn("_weights", weights).groupBy(pairs.columns).agg(
+            F.expr("sum(size(_weights)) AS shared_count"),
+            F.expr("sum(aggregate(_weights, 0D, (total, weight) -> total + weight)) AS shared_weight"),
+        )
+
+    def _probes(self, pairs: DataFrame, left: str, right: str, hot: HotKeys) -> DataFrame:
+        """Each pair with the members of its narrower set, dealt out to the slices of the wider one."""
         sized = self._widths.attach(pairs, left, "_left_width", hot)
         sized = self._widths.attach(sized, right, "_right_width", hot).selectExpr(
             *pairs.columns,
@@ -127,26 +163,13 @@ class SlicedSets:
         if self._widths.count:
             in_slice = f"filter(_narrow_members, member -> {_slice_of('member', '_width')} = _wide_slice)"
             probes = probes.withColumn("_narrow_members", F.expr(f"if(_width = 1, _narrow_members, {in_slice})"))
-        return self._fetch(probes, "_wide", bool(hot)).selectExpr(
-            *pairs.columns,
-            "if(_left_is_narrow, _narrow_members, _wide_members) AS left_members",
-            "if(_left_is_narrow, _wide_members, _narrow_members) AS right_members",
-        )
-
-    def shared(self, pairs: DataFrame, left: str, right: str, hot: HotKeys | None = None) -> DataFrame:
-        """Add ``shared``: the intersection of two owners' sets, in one or more disjoint pieces per pair."""
-        intersection = "coalesce(array_intersect(left_members, right_members), array()) AS shared"
-        return self.aligned(pairs, left, right, hot).selectExpr(*pairs.columns, intersection)
-
-    def count_shared(self, pairs: DataFrame, left: str, right: str, name: str, hot: HotKeys | None = None) -> DataFrame:
-        """Add the size of the intersection to each of the distinct rows of ``pairs``."""
-        return self.shared(pairs, left, right, hot).groupBy(pairs.columns).agg(F.expr(f"sum(size(shared)) AS {name}"))
+        return probes
 
-    def _fetch(self, probes: DataFrame, side: str, skewed: bool) -> DataFrame:
+    def _fetch(self, probes: DataFrame, side: str, skewed: bool, slices: DataFrame | None = None) -> DataFrame:
         """Join one side's slice. Only single slices are salted, because repeating a hub's whole set would not scale."""
-        keys = [side, f"{side}_slice"]
+        keys, slices = [side, f"{side}_slice"], self.slices if slices is None else slices
         hot_slices = HotKeys.of(probes.where(f"{side}_is_hot OR {side} IS NULL"), *keys) if skewed else HotKeys()
-        return hot_slices.join(probes, self.slices.toDF(*keys, f"{side}_members"), keys, "left")
+        return hot_slices.join(probes, slices.toDF(*keys, f"{side}_members"), keys, "left")
 
 
 def _over_all_cores(slices: DataFrame, member_count: int) -> DataFrame:

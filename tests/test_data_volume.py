@@ -11,6 +11,7 @@ import pytest
 from kithstar import settings
 from kithstar.graph import circles, communities, components
 from kithstar.graph.estimates import estimate_reach
+from kithstar.graph.neighbourhoods import friendship_strength
 from kithstar.graph.network import Network
 from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
@@ -242,3 +243,18 @@ def test_peeling_shuffles_only_the_triangles_near_a_loose_friendship(outcome):
     marked, moved = outcome
     assert len(marked) == 20_000 and sorted(row[:3] for row in marked if row[3]) == [(0, 1, 2), (30, 31, 32)]
     assert moved["rows"] < 200
+
+
+def weigh_a_ring(workbench):
+    session = large_data_session(workbench)
+    network = Network.of(ring_links(session, 10))
+    with measured(session) as moved:
+        return rows(friendship_strength(network).select("mutual_count", "rarity_score")), moved
+
+
+@computed(weigh_a_ring)
+def test_friendship_strength_shuffles_no_row_per_shared_friend(outcome):
+    scores, moved = outcome
+    counts, rarities = np.array(scores).T
+    assert Counter(counts) == dict.fromkeys(range(9, 19), USERS) and np.allclose(rarities, counts / np.log(20))
+    assert moved["rows"] < counts.sum() / 2
