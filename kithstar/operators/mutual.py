@@ -69,7 +69,9 @@ def _lists_and_pairs(links: DataFrame | ListedPairs) -> tuple[SlicedSets, DataFr
     if isinstance(links, ListedPairs):
         return links
     lists = friend_lists(links)
-    return lists, classify_pairs(lists.entries(*LINK))
+    pairs = classify_pairs(lists.entries(*LINK))
+    # With hubs, two-sided and one-sided pairs are read by different jobs, which cannot share a shuffle.
+    return lists, materialize(pairs) if lists.hot_owners else pairs
 
 
 class PairLists(NamedTuple):

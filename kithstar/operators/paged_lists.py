@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.skew import HotKeys
+from kithstar.operators.sparse import split_repeated
 from kithstar.settings import PAGE_ITEMS
 from kithstar.sources.scratch import materialize, snapshot
 
@@ -28,6 +29,7 @@ class PagedLists:
         """Gather rows of non-null keys and arrays ``items``, which hold each list in any number of unordered pieces.
 
         A list's length is measured before it is gathered, unless the upper bound ``longest`` shows that all are short.
+        Of the measured lists, a short one that comes in a single piece is never shuffled.
         """
         keys, page_items = pieces.drop("items").columns, PAGE_ITEMS.get(pieces.sparkSession)
         if longest is not None and longest <= page_items:
@@ -35,15 +37,16 @@ class PagedLists:
         saved = snapshot(pieces, item_count="coalesce(sum(size(items)), 0)")
         if saved.metrics["item_count"] <= page_items:
             return cls(keys, merge_pieces(saved.frame))
-        lengths = saved.frame.groupBy(keys).agg(F.expr("sum(size(items)) AS length"))
+        several, single = split_repeated(saved.frame, keys)
+        ready = single.where(f"size(items) <= {page_items}").selectExpr(*keys, "sort_array(items) AS items")
+        rest = materialize(several.union(single.where(f"(size(items) <= {page_items}) IS NOT TRUE")))
+        lengths = rest.groupBy(keys).agg(F.expr("sum(size(items)) AS length"))
         long = snapshot(lengths.where(f"length > {page_items}"), longest="max(length)")
         if not long.rows:
-            return cls(keys, merge_pieces(saved.frame))
+            return cls(keys, merge_pieces(rest).union(ready))
         hot = HotKeys.from_counts(long.frame, long.metrics["longest"])
-        short, others = (
-            hot.join(saved.frame, long.frame.select(keys), keys, how, long.rows) for how in ("anti", "semi")
-        )
-        return cls(keys, merge_pieces(short), _sort_into_pages(others, keys, page_items))
+        short, others = (hot.join(rest, long.frame.select(keys), keys, how, long.rows) for how in ("anti", "semi"))
+        return cls(keys, merge_pieces(short).union(ready), _sort_into_pages(others, keys, page_items))
 
     def whole(self, name: str) -> DataFrame:
         """The keys and each list as one array, for callers that must have it so."""

@@ -17,6 +17,7 @@ from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
 from kithstar.models.fakes import fake_review_scores
 from kithstar.operators.changes import recount_changed_pairs
+from kithstar.operators.paged_lists import PagedLists
 from kithstar.operators.skew import HotKeys
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
@@ -258,3 +259,19 @@ def test_friendship_strength_shuffles_no_row_per_shared_friend(outcome):
     counts, rarities = np.array(scores).T
     assert Counter(counts) == dict.fromkeys(range(9, 19), USERS) and np.allclose(rarities, counts / np.log(20))
     assert moved["rows"] < counts.sum() / 2
+
+
+def gather_single_pieces(workbench):
+    session = large_data_session(workbench)
+    pieces = session.range(20_001).selectExpr("id % 20000 AS owner", "array(id + 2, id + 1, id) AS items")
+    lists = PagedLists.of(pieces)
+    with measured(session) as moved:
+        return by_key(lists.whole("items")), moved
+
+
+@computed(gather_single_pieces)
+def test_a_list_in_one_piece_is_not_shuffled(outcome):
+    lists, moved = outcome
+    assert lists.pop(0) == [0, 1, 2, 20_000, 20_001, 20_002]
+    assert lists == {owner: [owner, owner + 1, owner + 2] for owner in range(1, 20_000)}
+    assert moved["rows"] < 200
