@@ -1,18 +1,16 @@
-"""Sketches of sets of users that are small enough to send along every friendship.
+"""Merging HyperLogLog sketches along all friendships, without shuffling a whole sketch for each.
 
-A sketch is a byte that names its form, and then either the 32-bit hashes of a few users or deflated HyperLogLog
-registers. Spark's own sketches have the same accuracy, but a union of them takes a byte per register, set or not.
+Users are grouped into *areas* that keep friends together. A sketch travels deflated and once to each area, and is
+repeated for its receivers only inside the task that merges it.
 """
 
-import math
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from kithstar.graph.network import Network
 from kithstar.session import ship_by_value
@@ -23,32 +21,24 @@ ship_by_value(__name__)
 
 # 2 ** 11 registers give a standard error of about 2.3%.
 REACH_SKETCH_BITS = 11
-REGISTERS, RANK_BITS = 2**REACH_SKETCH_BITS, 32 - REACH_SKETCH_BITS
 
-LISTED, DEFLATED = b"\0", b"\1"
-MAX_LISTED = 64
-
-# A task holds the sketches that it receives, of under a kilobyte each, so they need no sort.
-SKETCHES_PER_TASK = 100_000
+# Few enough for a task to sort them without spilling.
+SKETCHES_PER_TASK = 50_000
 
 # A further vote would cost about as much as the copies of sketches that it saves.
 AREA_VOTES = 2
 
-SCHEMA = "user_id BIGINT, sketch BINARY, users BIGINT"
-
 
 def own_circles(network: Network) -> DataFrame:
-    """``user_id, sketch, users``: a sketch of each user and their friends, and the size that it estimates."""
-    hashes = "transform(array_append(members, owner), id -> lpad(hex(xxhash64(bigint(id)) & 4294967295), 8, '0'))"
-    listed = f"X'{LISTED.hex()}' || unhex(array_join({hashes}, '')) AS sketch"
-    parts = network.lists.slices.selectExpr("array(owner) AS receivers", listed)
-    return parts.repartition(_task_count(network), "receivers").mapInArrow(_merge, SCHEMA)
+    """``user_id, sketch``: a sketch of each user and their friends."""
+    circles = network.links.union(network.degrees.select("user_id", "user_id"))
+    return circles.groupBy("user_id").agg(F.hll_sketch_agg("friend_id", REACH_SKETCH_BITS).alias("sketch"))
 
 
 def delivery_routes(network: Network) -> DataFrame:
     """``user_id, area, receivers``, saved: each user's friends by area, so that one copy of a sketch serves them all.
 
-    A hub has no area. What it receives is spread over all tasks.
+    A hub has no area. What it receives is spread over many tasks.
     """
     sized = network.degrees.join(_local_labels(network), "user_id", "left").selectExpr(
         "user_id", "friend_count", "coalesce(label, user_id) AS label"
@@ -56,7 +46,7 @@ def delivery_routes(network: Network) -> DataFrame:
     pieces = f"ceil(sum(friend_count) OVER (PARTITION BY label) / {SKETCHES_PER_TASK // 10})"
     areas = sized.selectExpr("user_id", f"hash(label, pmod(xxhash64(user_id), {pieces})) AS area")
     links = network.to_friends(network.hubs.flag(areas, "user_id", "is_hub")).selectExpr(
-        "friend_id AS sender", "if(is_hub, hash(friend_id), area) AS area", "user_id"
+        "friend_id AS sender", f"if(is_hub, pmod(hash(friend_id), {_task_count(network)}), area) AS area", "user_id"
     )
     routes = links.groupBy("sender", "area").agg(F.collect_list("user_id"))
     return materialize(routes.toDF("user_id", "area", "receivers"))
@@ -76,47 +66,27 @@ def _local_labels(network: Network) -> DataFrame:
 
 def widen(network: Network, routes: DataFrame, sketches: DataFrame, sizes_only: bool = False) -> DataFrame:
     """Give each user the union of their friends' sketches. With ``sizes_only``, the new sketches are not saved."""
-    sent = network.hubs.join(routes, sketches.select("user_id", "sketch"), "user_id").drop("user_id")
-    merged = sent.repartition(_task_count(network), "area").mapInArrow(_merge, SCHEMA)
-    flagged = network.hubs.flag(merged, "user_id", "in_part")
-    saved = materialize(flagged.withColumn("sketch", F.expr("if(in_part, sketch, NULL)")) if sizes_only else flagged)
-    parts = saved.where("in_part").repartition("user_id").selectExpr("array(user_id) AS receivers", "sketch")
-    return saved.where("NOT in_part").drop("in_part").unionByName(parts.mapInArrow(_merge, SCHEMA))
+    sent = network.hubs.join(routes, _recode(sketches.select("user_id", "sketch"), zlib.compress), "user_id")
+    # An estimate depends slightly on the order of merging.
+    arrived = sent.repartition(_task_count(network), "area").sortWithinPartitions("user_id")
+    received = _recode(arrived, zlib.decompress).selectExpr("area", "explode(receivers) AS user_id", "sketch")
+    merged = network.hubs.flag(_unite(received, "area", "user_id").drop("area"), "user_id", "in_part")
+    saved = materialize(merged.withColumn("sketch", F.expr("if(in_part, sketch, NULL)")) if sizes_only else merged)
+    return saved.where("NOT in_part").drop("in_part").unionByName(_unite(saved.where("in_part"), "user_id"))
 
 
 def _task_count(network: Network) -> int:
     return 1 + 2 * network.friendship_count // SKETCHES_PER_TASK
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = defaultdict(list)
-    for batch in batches:
-        for users, sketch in zip(batch["receivers"].to_pylist(), batch["sketch"].to_pylist(), strict=True):
-            for user in users:
-                received[user].append(sketch)
-    if received:
-        sketches, sizes = zip(*map(_union, received.values()), strict=True)
-        yield pa.record_batch({"user_id": list(received), "sketch": sketches, "users": sizes})
-
-
-def _union(sketches: list[bytes]) -> tuple[bytes, int]:
-    """The sketch of a union and its size, which is counted out if all parts are listed."""
-    hashes = np.unique(np.frombuffer(b"".join(part[1:] for part in sketches if part[:1] == LISTED), "<u4"))
-    inflated = b"".join(zlib.decompress(part[1:], -zlib.MAX_WBITS) for part in sketches if part[:1] == DEFLATED)
-    if not inflated and len(hashes) <= MAX_LISTED:
-        return LISTED + hashes.tobytes(), len(hashes)
-    registers = np.frombuffer(inflated, np.uint8).reshape(-1, REGISTERS).max(axis=0, initial=0)
-    ranks = RANK_BITS + 1 - np.frexp(hashes >> REACH_SKETCH_BITS)[1]
-    np.maximum.at(registers, hashes % REGISTERS, ranks.astype(np.uint8))
-    packer = zlib.compressobj(wbits=-REACH_SKETCH_BITS, memLevel=6, strategy=zlib.Z_RLE)
-    return DEFLATED + packer.compress(registers) + packer.flush(), _estimate(registers) if inflated else len(hashes)
-
-
-def _estimate(registers: np.ndarray) -> int:
-    """Without bias from small sets up (Ertl, "New cardinality estimation algorithms for HyperLogLog sketches", 2017)."""
-    empty, *counts = np.bincount(registers).tolist()
-    total = empty + sum(count / 2**rank for rank, count in enumerate(counts, start=1))
-    share, weight = empty / REGISTERS, REGISTERS
-    while share := share * share:
-        total, weight = total + share * weight, 2 * weight
-    return round(REGISTERS**2 / (2 * math.log(2) * total))
+def _unite(sketches: DataFrame, *keys: str) -> DataFrame:
+    united = sketches.groupBy(*keys).agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    return united.withColumn("users", F.hll_sketch_estimate("sketch"))
+
+
+def _recode(rows: DataFrame, codec: Callable[[bytes], bytes]) -> DataFrame:
+    @F.arrow_udf(BinaryType())
+    def recoded(sketches: pa.Array) -> pa.Array:
+        return pa.array([codec(sketch) for sketch in sketches.to_pylist()], pa.binary())
+
+    return rows.withColumn("sketch", recoded("sketch"))
