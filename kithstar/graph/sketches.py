@@ -43,7 +43,7 @@ def delivery_routes(network: Network) -> DataFrame:
     sized = network.degrees.join(_local_labels(network), "user_id", "left").selectExpr(
         "user_id", "friend_count", "coalesce(label, user_id) AS label"
     )
-    pieces = f"ceil(sum(friend_count) OVER (PARTITION BY label) / {SKETCHES_PER_TASK // 10})"
+    pieces = f"ceil(sum(friend_count) OVER (PARTITION BY label) / {SKETCHES_PER_TASK})"
     areas = sized.selectExpr("user_id", f"hash(label, pmod(xxhash64(user_id), {pieces})) AS area")
     links = network.to_friends(network.hubs.flag(areas, "user_id", "is_hub")).selectExpr(
         "friend_id AS sender", f"if(is_hub, pmod(hash(friend_id), {_task_count(network)}), area) AS area", "user_id"
