@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.links import LINK, PAIR, as_pair, both_directions, friend_lists, pair_members
-from kithstar.operators.mutual import classify_pairs, count_for_pairs
+from kithstar.operators.mutual import classify_pairs, count_for_pairs, mutual_friend_counts
 from kithstar.operators.profiles import join_both_members
 from kithstar.operators.rows import latest_rows, with_suffix
 from kithstar.operators.skew import HotKeys, KeyCounts, lookup, salted_join
-from kithstar.operators.sparse import split_repeated
+from kithstar.operators.sparse import split_by_keys, split_repeated
 from kithstar.settings import BROADCAST_ROWS, HUB_SIZE
 from kithstar.sources.scratch import Snapshot, materialize, snapshot
 
 EFFECTIVE_EVENT = "friend_id IS NOT NULL AND change_type IN ('add', 'remove')"
 EVENT_ORDER = ["event_time", "event_id"]
 
+# A flip involves about so many links: those on its user's list, and those that answer them.
+LINKS_PER_FLIP = 20
+
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """One row per ``review_id``: its latest version, with ties going to the greater stars and ids.
@@ -66,8 +69,17 @@ def recount_changed_pairs(links: DataFrame, flips: DataFrame) -> DataFrame:
 
     That costs a row per flip and friend. If those rows are too many to broadcast and outnumber the changed lists' own
     entries, all pairs on these lists are recounted instead, at a cost that further flips on them do not raise.
+
+    For a large batch ``links`` is computed only once. If the batch involves about all of them, searching for the lists
+    that it needs would cost more than it saves, so all are gathered, and a few unaffected pairs may be returned too.
     """
     spark, links, flips = links.sparkSession, links.select(LINK), flips.select(LINK)
+    involved = LINKS_PER_FLIP * flips.count()
+    if involved > BROADCAST_ROWS.get(spark):
+        saved = snapshot(links)
+        links = saved.frame
+        if involved > saved.rows:
+            return _recount_on_all_lists(links, flips)
     changed_lists = lookup(links, flips.select("user_id"))
     lengths = KeyCounts.of(changed_lists, "user_id", "size")
     sized = snapshot(lengths.attach(flips), questions=f"coalesce(sum(if(size <= {HUB_SIZE.get(spark)}, size, 0)), 0)")
@@ -81,6 +93,12 @@ def _pairs_of(links: DataFrame) -> DataFrame:
     return materialize(links.selectExpr(*as_pair(*LINK)).distinct())
 
 
+def _recount_on_all_lists(links: DataFrame, flips: DataFrame) -> DataFrame:
+    changed = materialize(flips.selectExpr("user_id AS user_a").distinct())
+    near, _ = split_by_keys(mutual_friend_counts(links).drop("two_sided"), changed, changed.toDF("user_b"))
+    return near.join(flips.selectExpr(*as_pair(*LINK)).distinct(), PAIR, "full")
+
+
 def _recount_by_sets(links: DataFrame, affected: DataFrame) -> DataFrame:
     members = materialize(pair_members(affected).select("user_id").distinct())
     lists = friend_lists(materialize(lookup(links, members)))

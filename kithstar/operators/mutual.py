@@ -17,6 +17,7 @@ from kithstar.operators.profiles import home_states, join_both_members, join_fri
 from kithstar.operators.ranking import position_within, ranked_rows
 from kithstar.operators.skew import HotKeys
 from kithstar.operators.sliced_sets import SlicedSets
+from kithstar.settings import BROADCAST_ROWS
 from kithstar.sources.scratch import materialize, snapshot
 
 OneSided = Literal["empty", "own_list"]
@@ -69,9 +70,13 @@ def _lists_and_pairs(links: DataFrame | ListedPairs) -> tuple[SlicedSets, DataFr
     if isinstance(links, ListedPairs):
         return links
     lists = friend_lists(links)
+    return lists, _pairs_on(lists)
+
+
+def _pairs_on(lists: SlicedSets) -> DataFrame:
     pairs = classify_pairs(lists.entries(*LINK))
     # With hubs, two-sided and one-sided pairs are read by different jobs, which cannot share a shuffle.
-    return lists, materialize(pairs) if lists.hot_owners else pairs
+    return materialize(pairs) if lists.hot_owners else pairs
 
 
 class PairLists(NamedTuple):
@@ -125,8 +130,25 @@ def paged_mutual_friends(links: DataFrame | ListedPairs, one_sided: OneSided = "
 
 def mutual_friend_counts(links: DataFrame | ListedPairs, one_sided: OneSided = "empty") -> DataFrame:
     """``user_a, user_b, two_sided, mutual_count`` for every pair, zero counts included."""
-    lists, pairs = _lists_and_pairs(links)
-    return count_for_pairs(pairs, lists, one_sided)
+    if isinstance(links, ListedPairs):
+        return count_for_pairs(links.pairs, links.lists, one_sided)
+    lists = friend_lists(links)
+    if lists.member_count <= BROADCAST_ROWS.get(links.sparkSession):
+        return count_for_pairs(_pairs_on(lists), lists, one_sided)
+    with_long_lists = materialize(classify_pairs(lists.long_entries().toDF(*LINK)))
+    return count_for_pairs(with_long_lists, lists, one_sided).unionByName(_count_on_short_lists(lists, one_sided))
+
+
+def _count_on_short_lists(lists: SlicedSets, one_sided: OneSided) -> DataFrame:
+    """Classify and count the pairs of ordinary users where their lists meet, without shuffling a row per pair."""
+    alone = "size(own)" if one_sided == "own_list" else "0"
+    count = f"bigint(if(two_sided, size(array_intersect(own, theirs)), {alone})) AS mutual_count"
+    return (
+        lists.short_entries()
+        .selectExpr("*", "(owner <> member AND array_contains(theirs, owner)) IS TRUE AS two_sided")
+        .where("owner < member OR NOT two_sided")
+        .selectExpr(*as_pair("owner", "member"), "two_sided", count)
+    )
 
 
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:

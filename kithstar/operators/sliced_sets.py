@@ -6,6 +6,7 @@ intersect two lists, each slice of the narrower one is joined with only those sl
 hash to. Two ordinary lists meet in a single row, and a pair with a hub costs in proportion to the *shorter* list.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,12 @@ from kithstar.sources.scratch import Snapshot, materialize, snapshot
 # Work on sets is many times their size, so even a small table of them is worth a task per this many members.
 MIN_MEMBERS_PER_TASK = 20_000
 
+# A task holds a block of sets in about 128 MB, where a set's row takes the room of ten members. Sets are copied once
+# per block, so beyond the few that share the work there are no more blocks than memory asks for.
+MEMBERS_PER_BLOCK, MEMBERS_PER_ROW, MIN_BLOCKS = 16_000_000, 10, 6
 
-def _slice_of(member: str, width: str) -> str:
+
+def _slice_of(member: str, width: str | int) -> str:
     return f"pmod(xxhash64({member}), {width})"
 
 
@@ -143,6 +148,35 @@ class SlicedSets:
             F.expr("sum(aggregate(_weights, 0D, (total, weight) -> total + weight)) AS shared_weight"),
         )
 
+    def short_entries(self) -> DataFrame:
+        """``owner, member, own, theirs``: the entries between ids with at most one slice each, with both their sets.
+
+        ``theirs`` is null if the member owns no set. A set travels once to a block, however many members it has there.
+        """
+        room = self.member_count + MEMBERS_PER_ROW * self.slices.count()
+        blocks = max(MIN_BLOCKS, math.ceil(room / MEMBERS_PER_BLOCK))
+        short = self._widths.attach(self.slices, "owner", "width", self.hot_owners).where("width = 1")
+        of_owner, of_member = (f"int({_slice_of(name, blocks)})" for name in ("owner", "member"))
+        visited = f"explode(array_distinct(transform(members, member -> {of_member})))"
+        visits = (
+            short.selectExpr(f"{visited} AS block", "owner", "members AS own")
+            .repartitionById(blocks, "block")
+            .selectExpr("*", "explode(own) AS member")
+            .where(f"block = {of_member}")
+        )
+        homes = short.selectExpr(f"{of_owner} AS block", "owner AS member", "members AS theirs")
+        elsewhere = self._widths.table.selectExpr(of_owner, "owner", "NULL", "true")
+        held = homes.selectExpr("*", "false AS is_long").union(elsewhere).repartitionById(blocks, "block")
+        met = visits.join(held.hint("shuffle_hash"), ["block", "member"], "left")
+        return met.where("is_long IS NOT TRUE").select("owner", "member", "own", "theirs")
+
+    def long_entries(self) -> DataFrame:
+        """``owner, member`` for the entries that :meth:`short_entries` leaves out."""
+        entries = self.entries("owner", "member")
+        for end in ("owner", "member"):
+            entries = self._widths.attach(entries, end, f"{end}_width", self.hot_owners)
+        return entries.where("greatest(owner_width, member_width) > 1").select("owner", "member")
+
     def _probes(self, pairs: DataFrame, left: str, right: str, hot: HotKeys) -> DataFrame:
         """Each pair with the members of its narrower set, dealt out to the slices of the wider one."""
         sized = self._widths.attach(pairs, left, "_left_width", hot)

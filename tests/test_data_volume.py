@@ -275,3 +275,23 @@ def test_a_list_in_one_piece_is_not_shuffled(outcome):
     assert lists.pop(0) == [0, 1, 2, 20_000, 20_001, 20_002]
     assert lists == {owner: [owner, owner + 1, owner + 2] for owner in range(1, 20_000)}
     assert moved["rows"] < 200
+
+
+def recount_a_large_batch(workbench):
+    """Everybody dropped their next neighbour, user 0 began to list themselves, and users 0 and 500 parted."""
+    session = large_data_session(workbench)
+    dropped = materialize(session.range(USERS).selectExpr("id AS user_id", f"(id + 1) % {USERS} AS friend_id"))
+    links = ring_links(session, 8).join(dropped, dropped.columns, "anti").union(session.sql("SELECT 0L, 0L"))
+    with measured(session) as moved:
+        return by_key(recount_changed_pairs(links, dropped.union(session.sql("VALUES (0L, 0L), (0L, 500L)"))), 2), moved
+
+
+@computed(recount_a_large_batch)
+def test_a_batch_that_involves_all_lists_does_not_search_for_them(outcome):
+    counts, moved = outcome
+    steps = {*range(-8, 0), *range(2, 9)}
+    shared = {step: len(steps & {step + onward for onward in steps}) if step > 1 else 0 for step in range(1, 9)}
+    exact = {tuple(sorted((user, (user + step) % USERS))): shared[step] for user in range(USERS) for step in shared}
+    with_self = {(0, friend): count + 1 for (user, friend), count in exact.items() if user == 0 and count}
+    assert counts == {**exact, **with_self, (0, 0): 0, (0, 500): None}
+    assert moved["rows"] < 6 * 15 * USERS
