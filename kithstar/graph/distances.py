@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.components import connected_components
+from kithstar.graph.lengths import way_lengths
 from kithstar.graph.network import Network
 from kithstar.graph.searches import lottery_ticket, meet_in_the_middle, spread
 from kithstar.graph.skeleton import Skeleton
@@ -121,20 +122,20 @@ class _Routes:
         """The routes with ``hops, ticket, trail, source``, among them each connected pair's shortest ways.
 
         A way leads through the landmark ``source``, or along ``trail``, or with neither stays on the pair's own chain.
+        Without ``trace`` only the ``hops`` are worked out.
         """
         searches = self.routes.frame.selectExpr("search", "anchor_a AS user_a", "anchor_b AS user_b")
         in_demand = HotKeys.of(pair_members(searches), "user_id", row_count=2 * self.routes.rows)
         components = connected_components(self.skeleton.network.friendships).selectExpr("node AS user_id", "component")
         connected = join_both_members(searches, components, "inner", in_demand).where("component_a = component_b")
-        found = searches.limit(0).selectExpr("search", "0L AS source", "0L AS hops", "0D AS ticket")
-        if self.landmarks.rows:
-            found = combine([snapshot(_through(searches, labels, in_demand)) for labels in self._from_landmarks()])
-        bounds = found.groupBy("search").agg(F.expr("min(hops) AS bound"))
-        bounded = materialize(connected.select(searches.columns).join(bounds, "search", "left"))
-        around = meet_in_the_middle(self.skeleton, bounded, self.landmarks.frame, trace)
+        linked = connected.select(searches.columns)
+        if trace:
+            found = self._traced(searches, linked, in_demand)
+        else:
+            found = way_lengths(self.skeleton, materialize(linked), self.landmarks, in_demand)
 
         to_anchors = "coalesce(abs(place_a - anchor_place_a), 0) + coalesce(abs(place_b - anchor_place_b), 0)"
-        by_anchors = self.routes.frame.join(found.unionByName(around, allowMissingColumns=True), "search")
+        by_anchors = self.routes.frame.join(found, "search")
         direct = self.routes.frame.where("chain_a = chain_b AND anchor_place_a + anchor_place_b = 0").withColumns(
             {
                 "hops": F.expr("abs(place_a - place_b)"),
@@ -167,6 +168,16 @@ class _Routes:
                 arrivals = hubs.join(steps, labels, ["user_id", "source", "hops"]).withColumn("flow", F.expr("per_path * paths"))
         return flows
 
+    def _traced(self, searches: DataFrame, linked: DataFrame, in_demand: HotKeys) -> DataFrame:
+        """``search, source, hops, ticket, trail`` for ways through the landmarks and, if ``linked``, around them."""
+        found = searches.limit(0).selectExpr("search", "0L AS source", "0L AS hops", "0D AS ticket")
+        if self.landmarks.rows:
+            found = combine([snapshot(_through(searches, labels, in_demand)) for labels in self._from_landmarks()])
+        bounds = found.groupBy("search").agg(F.expr("min(hops) AS bound"))
+        bounded = materialize(linked.join(bounds, "search", "left"))
+        around = meet_in_the_middle(self.skeleton, bounded, self.landmarks.frame)
+        return found.unionByName(around, allowMissingColumns=True)
+
     def _from_landmarks(self, backwards: bool = False) -> Iterator[DataFrame]:
         """The labels of each group of landmarks. Only the latest group's are kept."""
         for first in sorted(range(0, self.landmarks.rows, LANDMARKS_AT_ONCE), reverse=backwards):

@@ -42,12 +42,12 @@ def spread(skeleton: Skeleton, sources: DataFrame, landmarks: Snapshot | None =
     return state
 
 
-def meet_in_the_middle(skeleton: Skeleton, searches: DataFrame, avoid: DataFrame, trace: bool) -> DataFrame:
+def meet_in_the_middle(skeleton: Skeleton, searches: DataFrame, avoid: DataFrame) -> DataFrame:
     """``search, hops, ticket, trail`` for the rows ``search, user_a, user_b, bound`` whose two junctions meet.
 
     Each pass settles the nearest open junctions of the end with fewer roads to follow. A search never enters a
-    ``user_id`` of ``avoid``, and may give up once it cannot beat a non-null ``bound`` or, with ``trace``, equal it.
-    With ``trace``, ``trail`` holds the junctions and chains of one shortest way, drawn uniformly, and ``ticket`` is a
+    ``user_id`` of ``avoid``, and may give up once it cannot equal a non-null ``bound``.
+    ``trail`` holds the junctions and chains of one shortest way, drawn uniformly, and ``ticket`` is a
     :func:`lottery_ticket` for the number of such ways. Only the open searches of the latest pass are kept.
     """
     passable = snapshot(skeleton.junctions.join(avoid, "user_id", "anti"))
@@ -65,7 +65,7 @@ def meet_in_the_middle(skeleton: Skeleton, searches: DataFrame, avoid: DataFrame
         state = snapshot(crowded.join(_best_labels(labels, step), passable.frame, "user_id", other_rows=passable.rows))
         if previous is not None:
             previous.release()
-        summary = snapshot(_summarise(state.frame, trace), open="count_if(goes_on)", largest="coalesce(max(size), 0)")
+        summary = snapshot(_summarise(state.frame), open="count_if(goes_on)", largest="coalesce(max(size), 0)")
         summaries.append(summary)
         if not summary.metrics["open"]:
             state.release()
@@ -73,7 +73,7 @@ def meet_in_the_middle(skeleton: Skeleton, searches: DataFrame, avoid: DataFrame
         large = HotKeys.from_counts(summary.frame.select("search", "size"), summary.metrics["largest"])
         moves = summary.frame.where("goes_on").select("search", "level_a", "level_b")
         rows = large.join(state.frame, moves, "search", other_rows=summary.metrics["open"])
-        labels, crowded, previous = _advance(skeleton, rows, state.rows, trace), skeleton.network.hubs, state
+        labels, crowded, previous = _advance(skeleton, rows), skeleton.network.hubs, state
 
 
 def lottery_ticket(weight: str, *seeds: str) -> str:
@@ -97,7 +97,7 @@ def _best_labels(labels: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _summarise(state: DataFrame, trace: bool) -> DataFrame:
+def _summarise(state: DataFrame) -> DataFrame:
     """Per search its ``best`` meeting, whether it ``goes_on``, and the level that each end settles next, if any.
 
     Every way that is no longer than the two fronts together has been seen. Each has exactly one first junction that
@@ -110,7 +110,7 @@ def _summarise(state: DataFrame, trace: bool) -> DataFrame:
         state.groupBy("search", "bound")
         .agg(
             F.expr("count(*) AS size"),
-            F.expr(f"min(if({'a.open' if trace else 'a IS NOT NULL'} AND b IS NOT NULL, {meeting}, NULL)) AS best"),
+            F.expr(f"min(if(a.open AND b IS NOT NULL, {meeting}, NULL)) AS best"),
             *[F.expr(f"min(if({side}.open, {side}.hops, NULL)) AS front_{side}") for side in SIDES],
             *[F.expr(f"sum(if({side}.open, friend_count, 0)) AS cost_{side}") for side in SIDES],
         )
@@ -118,14 +118,14 @@ def _summarise(state: DataFrame, trace: bool) -> DataFrame:
             "search",
             "size",
             "best",
-            f"coalesce(front_a + front_b + {int(not trace)} < least(best.hops, bound), least(cost_a, cost_b) > 0) AS goes_on",
+            "coalesce(front_a + front_b < least(best.hops, bound), least(cost_a, cost_b) > 0) AS goes_on",
             f"if(cost_a <= cost_b OR {both}, front_a, NULL) AS level_a",
             f"if(cost_b < cost_a OR {both}, front_b, NULL) AS level_b",
         )
     )
 
 
-def _advance(skeleton: Skeleton, rows: DataFrame, row_count: int, trace: bool) -> DataFrame:
+def _advance(skeleton: Skeleton, rows: DataFrame) -> DataFrame:
     """The labels so far, and new ones at the far end of the roads of the junctions that are settled now."""
     labels = (
         rows.selectExpr("search", "bound", "user_id", "stack(2, 'a', a, level_a, 'b', b, level_b) AS (side, label, level)")
@@ -133,7 +133,7 @@ def _advance(skeleton: Skeleton, rows: DataFrame, row_count: int, trace: bool) -
         .selectExpr("search", "bound", "user_id", "side", "label.*", "label.hops <=> level AS settles")
     )
     # Trails make rows too wide to judge a broadcast by their number.
-    arrivals = skeleton.follow(labels.where("settles"), None if trace else 2 * row_count).selectExpr(
+    arrivals = skeleton.follow(labels.where("settles")).selectExpr(
         "search",
         "bound",
         "friend_id",
@@ -141,6 +141,6 @@ def _advance(skeleton: Skeleton, rows: DataFrame, row_count: int, trace: bool) -
         "hops + length",
         "true",
         "paths",
-        "trail || if(chain IS NULL, array(user_id), array(user_id, chain))" if trace else "trail",
+        "trail || if(chain IS NULL, array(user_id), array(user_id, chain))",
     )
     return labels.withColumn("open", F.expr("open AND NOT settles")).drop("settles").union(arrivals)

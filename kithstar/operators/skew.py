@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithstar.operators.rows import estimated_bytes
@@ -178,12 +178,8 @@ class RepeatedJoin:
             return hot.join(self._facts, other, key, other_rows=other_rows)
         keys = [*key, "_salt"] if hot else key
         if self._kept is None:
-            busy_cores = min(spark.sparkContext.defaultParallelism, self._row_count // MIN_KEPT_ROWS)
-            tasks = max(2, busy_cores, math.ceil(self._row_count / MAX_KEPT_ROWS))
             salted = materialize(hot._dealt(self._facts, key)) if hot else self._facts
-            self._kept = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-            # The planner trusts the partitioning of a cache only once it is filled.
-            self._kept.count()
+            self._kept = keep_sorted(salted, keys, tasks_for(spark, self._row_count))
         return self._kept.join(hot._repeated(other, key) if hot else other, keys).drop("_salt")
 
 
@@ -213,6 +209,20 @@ class Exchange:
         return totals.union(add_up(hot[0])) if hot else totals
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of partitions for so many rows in a loop: enough to bound each one, and to keep the cores busy."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_KEPT_ROWS)
+    return max(2, busy_cores, math.ceil(row_count / MAX_KEPT_ROWS))
+
+
+def keep_sorted(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Cache the rows so that a join on ``keys`` neither shuffles nor sorts them. The caller unpersists them."""
+    kept = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    # The planner trusts the partitioning of a cache only once it is filled.
+    kept.count()
+    return kept
+
+
 def salted_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Look for hot keys in ``facts``, which should be cheap to read twice, and join with them salted."""
     return HotKeys.of(facts, *_names(on)).join(facts, other, on, how)

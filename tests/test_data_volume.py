@@ -1,6 +1,8 @@
 """How much the jobs shuffle, spill and write once nothing is small enough to broadcast. All data is made up."""
 
 import contextlib
+import itertools
+import random
 import uuid
 from collections import Counter
 
@@ -8,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kithstar import settings
+from kithstar import schemas, settings
 from kithstar.graph import circles, communities, components
+from kithstar.graph.distances import requested_pair_distance
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.neighbourhoods import friendship_strength
 from kithstar.graph.network import Network
@@ -21,6 +24,7 @@ from kithstar.operators.paged_lists import PagedLists
 from kithstar.operators.skew import HotKeys
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
+from tests import brute_force
 from tests.support import by_key, computed, rows, write_text, written_lines
 
 USERS = 2_000
@@ -295,3 +299,28 @@ def test_a_batch_that_involves_all_lists_does_not_search_for_them(outcome):
     with_self = {(0, friend): count + 1 for (user, friend), count in exact.items() if user == 0 and count}
     assert counts == {**exact, **with_self, (0, 0): 0, (0, 500): None}
     assert moved["rows"] < 6 * 15 * USERS
+
+
+def measure_among_many_hubs(workbench):
+    """Seventy hubs in a sparse random network with a chain through it, and a triangle apart."""
+    session, chance = workbench.spark.newSession(), random.Random(0)
+    session.conf.set(settings.HUB_SIZE.key, 12)
+    links = [(hub, friend) for hub in range(1_000, 1_070) for friend in chance.sample(range(600), 13)]
+    links += [tuple(chance.sample(range(600), 2)) for _ in range(900)]
+    links += [*itertools.pairwise([0, *range(600, 606), 1]), *itertools.combinations(range(606, 609), 2)]
+    graph = brute_force.graph_of(links)
+    sources = [*chance.sample(sorted(graph), 5), 602, 607, 1_069]
+    requests = [(number, *pair) for number, pair in enumerate(itertools.product(sources, graph))]
+    exact = {source: brute_force.hops_from(graph, source) for source in sources}
+    network = Network.of(session.createDataFrame(links, schemas.FRIEND_LINKS))
+    with scratch_scope() as tables:
+        found = by_key(requested_pair_distance(network, session.createDataFrame(requests, schemas.PAIR_REQUESTS)))
+        passes = sum("moving" in table.metrics for table in tables)
+        return found, {number: exact[a].get(b) for number, a, b in requests}, passes
+
+
+@computed(measure_among_many_hubs)
+def test_many_hubs_share_the_passes_of_a_distance_search(outcome):
+    found, exact, passes = outcome
+    assert found == exact
+    assert passes < 25
