@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.operators.fixed_point import solve_fixed_point
-from kithstar.operators.links import LINK, all_users, friend_lists
-from kithstar.sources.scratch import materialize
+from kithstar.operators.links import all_users, friend_lists
+from kithstar.operators.skew import RepeatedJoin
+from kithstar.sources.scratch import snapshot
+
+# So many ids in an array take the room of one narrow row.
+IDS_PER_ROW = 4
 
 
 def user_pagerank(links: DataFrame, damping: float = 0.85, relative_error: float = 0.001) -> DataFrame:
@@ -19,17 +23,22 @@ def user_pagerank(links: DataFrame, damping: float = 0.85, relative_error: float
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     lists = friend_lists(links.where("user_id <> friend_id"))
     users = all_users(links).join(lists.sizes("user_id", "listed"), "user_id", "left")
+    start = snapshot(users.withColumn("value", F.lit(1 / (1 - damping))))
+    slices = lists.slices.selectExpr("owner AS user_id", "members")
+    outgoing = RepeatedJoin(slices, "user_id", lists.hot_owners, start.rows + lists.member_count // IDS_PER_ROW)
 
     def inflow(values: DataFrame) -> DataFrame:
-        shares = lists.fan_out(values.selectExpr("user_id", "value / listed AS share"), *LINK)
-        return shares.groupBy(F.expr("friend_id AS user_id")).agg(F.expr("sum(share) AS inflow"))
-
-    solution = solve_fixed_point(
-        materialize(users.withColumn("value", F.lit(1 / (1 - damping)))),
-        inflow,
-        update=f"1 + {damping!r}D * coalesce(inflow, 0)",
-        error_scale="1",
-        tolerance=relative_error / (2 + relative_error),
-    )
+        shares = outgoing.join(values.selectExpr("user_id", "value / listed AS share"), start.rows)
+        received = shares.selectExpr("explode(members) AS user_id", "share")
+        return received.groupBy("user_id").agg(F.expr("sum(share) AS inflow"))
+
+    with outgoing:
+        solution = solve_fixed_point(
+            start.frame,
+            inflow,
+            update=f"1 + {damping!r}D * coalesce(inflow, 0)",
+            error_scale="1",
+            tolerance=relative_error / (2 + relative_error),
+        )
     (total,) = solution.agg(F.sum("value")).first()
     return solution.select("user_id", (F.col("value") / (total or 1.0)).alias("score"))

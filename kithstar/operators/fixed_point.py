@@ -5,13 +5,15 @@ residuals nearly cancel (Anderson, "Iterative Procedures for Nonlinear Integral
 third of the passes of plain repetition, and only a handful of sums leave the cluster.
 """
 
+import contextlib
 import itertools
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kithstar.sources.scratch import snapshot
+from kithstar.operators.skew import MIN_KEPT_ROWS, keep_sorted, tasks_for
+from kithstar.sources.scratch import Snapshot, snapshot
 
 MIXED_RESULTS = 6
 
@@ -24,35 +26,84 @@ def solve_fixed_point(
 ) -> DataFrame:
     """The rows of ``start`` with the ``value`` that ``update`` leaves unchanged.
 
-    ``start`` has a unique key as its first column, a first ``value`` and any constants. ``gather`` turns such rows
-    into sums per key, and ``update`` is SQL over the constants and those sums, which are null for a key that got none.
-    The passes end when no value moves by more than ``tolerance`` divided by the SQL expression ``error_scale``.
+    ``start`` has a unique, non-null key as its first column, a first ``value`` and any constants. ``gather`` turns such
+    rows into sums per key, and ``update`` is SQL over the constants and those sums, which are null for a key that got
+    none. The passes end when no value moves by more than ``tolerance`` divided by the SQL expression ``error_scale``.
     """
     key, constants = start.columns[0], [name for name in start.columns if name != "value"]
-    current, previous = start, None
+    current = start
     products: dict[tuple[int, int], float] = {}
-    for step in itertools.count():
-        recent = range(max(0, step - MIXED_RESULTS + 1) if step < MIXING_PASSES else step, step + 1)
-        history = [f"{column}_{earlier}" for earlier in recent[:-1] for column in ("result", "residual")]
-        state = snapshot(
-            current.join(gather(current.select(start.columns)), key, "left").selectExpr(
-                *constants,
-                *history,
-                f"{update} AS result_{step}",
-                f"(({update}) - value) * ({error_scale}) AS residual_{step}",
-            ),
-            error=f"coalesce(max(abs(residual_{step})), 0)",
-            **{f"product_{earlier}": f"sum(residual_{step} * residual_{earlier})" for earlier in recent},
-        )
-        if previous is not None:
-            previous.release()
-        if state.metrics["error"] <= tolerance:
-            return state.frame.selectExpr(*constants, f"result_{step} AS value")
-        for earlier in recent:
-            products[step, earlier] = products[earlier, step] = state.metrics[f"product_{earlier}"]
-        weights = _cancelling_weights(np.array([[products[i, j] for j in recent] for i in recent]))
-        mix = " + ".join(f"{weight!r}D * result_{earlier}" for earlier, weight in zip(recent, weights, strict=True))
-        current, previous = state.frame.selectExpr("*", f"{mix} AS value"), state
+    with contextlib.closing(_History(key)) as history:
+        for step in itertools.count():
+            recent = range(max(0, step - MIXED_RESULTS + 1) if step < MIXING_PASSES else step, step + 1)
+            carried = [name for earlier in recent[:-1] for name in _columns_of(earlier)]
+            state = snapshot(
+                history.join(current, gather(current.select(start.columns))).selectExpr(
+                    *constants,
+                    *carried,
+                    f"{update} AS result_{step}",
+                    f"(({update}) - value) * ({error_scale}) AS residual_{step}",
+                ),
+                *history.cached_columns,
+                error=f"coalesce(max(abs(residual_{step})), 0)",
+                **{f"product_{earlier}": f"sum(residual_{step} * residual_{earlier})" for earlier in recent},
+            )
+            if state.metrics["error"] <= tolerance:
+                return state.frame.selectExpr(*constants, f"result_{step} AS value")
+            for earlier in recent:
+                products[step, earlier] = products[earlier, step] = state.metrics[f"product_{earlier}"]
+            weights = _cancelling_weights(np.array([[products[i, j] for j in recent] for i in recent]))
+            mix = " + ".join(f"{weight!r}D * result_{i}" for i, weight in zip(recent, weights, strict=True))
+            current = history.add(state, recent).selectExpr("*", f"{mix} AS value")
+
+
+class _History:
+    """The saved results and residuals of the recent passes.
+
+    A small table carries them along from pass to pass. Of a large one each pass saves only its own, which stay cached
+    in the same partitions as the others, so they are never shuffled or written again.
+    """
+
+    def __init__(self, key: str) -> None:
+        self._key, self._tasks = key, 0
+        self._saved: dict[int, Snapshot] = {}
+        self._cached: dict[int, DataFrame] = {}
+
+    @property
+    def cached_columns(self) -> list[str]:
+        """The columns that the next pass need not save."""
+        return [name for step in self._cached for name in _columns_of(step)]
+
+    def join(self, rows: DataFrame, sums: DataFrame) -> DataFrame:
+        """Bring the ``sums`` to the rows from :meth:`add`."""
+        return rows.join(sums.repartition(self._tasks, self._key) if self._cached else sums, self._key, "left")
+
+    def add(self, state: Snapshot, recent: range) -> DataFrame:
+        """Take over the table of the last ``recent`` pass, and return its rows with the columns of all those passes."""
+        is_large, latest = state.rows >= MIN_KEPT_ROWS, recent[-1]
+        self._release([step for step in self._saved if not is_large or step not in recent])
+        self._saved[latest] = state
+        if not is_large:
+            return state.frame
+        self._tasks = tasks_for(state.frame.sparkSession, state.rows)
+        rows = self._cached[latest] = keep_sorted(state.frame, [self._key], self._tasks)
+        for step in recent[:-1]:
+            rows = rows.join(self._cached[step].select(self._key, *_columns_of(step)).hint("merge"), self._key)
+        return rows
+
+    def close(self) -> None:
+        """Release all tables."""
+        self._release(list(self._saved))
+
+    def _release(self, steps: list[int]) -> None:
+        for step in steps:
+            if step in self._cached:
+                self._cached.pop(step).unpersist()
+            self._saved.pop(step).release()
+
+
+def _columns_of(step: int) -> list[str]:
+    return [f"result_{step}", f"residual_{step}"]
 
 
 def _cancelling_weights(products: np.ndarray) -> list[float]:

@@ -79,15 +79,19 @@ def scratch_scope() -> Iterator[list[Snapshot]]:
             saved.release()
 
 
-def snapshot(frame: DataFrame, **metrics: str) -> Snapshot:
-    """Compute ``frame`` once and save it. ``metrics`` are SQL aggregates, evaluated in the same pass."""
+def snapshot(frame: DataFrame, *unsaved: str, **metrics: str) -> Snapshot:
+    """Compute ``frame`` once and save it. ``metrics`` are SQL aggregates, evaluated in the same pass.
+
+    The columns named in ``unsaved`` serve only those metrics.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
     observation = Observation()
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"row_count": "count(*)", **metrics}.items()]
-    frame.observe(observation, *figures).write.parquet(folder)
+    written = frame.observe(observation, *figures).drop(*unsaved)
+    written.write.parquet(folder)
     measured = observation.get
-    saved = Snapshot(spark.read.schema(frame.schema).parquet(folder), measured.pop("row_count"), measured, folder)
+    saved = Snapshot(spark.read.schema(written.schema).parquet(folder), measured.pop("row_count"), measured, folder)
     if (made := _scope.get()) is not None:
         made.append(saved)
     return saved

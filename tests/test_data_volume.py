@@ -16,12 +16,13 @@ from kithstar.graph.distances import requested_pair_distance
 from kithstar.graph.estimates import estimate_reach
 from kithstar.graph.neighbourhoods import friendship_strength
 from kithstar.graph.network import Network
+from kithstar.graph.pagerank import user_pagerank
 from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
 from kithstar.models.fakes import fake_review_scores
 from kithstar.operators.changes import recount_changed_pairs
 from kithstar.operators.paged_lists import PagedLists
-from kithstar.operators.skew import HotKeys
+from kithstar.operators.skew import MIN_KEPT_ROWS, HotKeys
 from kithstar.sources.delivery import TextLoader
 from kithstar.sources.scratch import materialize, scratch_scope
 from tests import brute_force
@@ -324,3 +325,24 @@ def test_many_hubs_share_the_passes_of_a_distance_search(outcome):
     found, exact, passes = outcome
     assert found == exact
     assert passes < 25
+
+
+def rank_many_users(workbench):
+    session = large_data_session(workbench)
+    picks = session.range(MIN_KEPT_ROWS).selectExpr("id AS user_id", "explode(sequence(1, 3)) AS pick")
+    links = materialize(picks.selectExpr("user_id", f"pmod(xxhash64(user_id, pick), {MIN_KEPT_ROWS}) AS friend_id"))
+    with scratch_scope() as tables, measured(session) as moved:
+        scores = by_key(user_pagerank(links))
+        passes = sum("error" in table.metrics for table in tables)
+    return rows(links), scores, moved["bytes"] / passes / MIN_KEPT_ROWS
+
+
+@computed(rank_many_users)
+def test_a_pagerank_pass_does_not_move_the_results_of_earlier_ones(outcome):
+    links, scores, bytes_per_pass_and_user = outcome
+    users, friends = np.array([link for link in set(links) if link[0] != link[1]]).T
+    exact = np.ones(MIN_KEPT_ROWS)
+    for _ in range(200):
+        exact = 1 + 0.85 * np.bincount(friends, (exact / np.bincount(users))[users], MIN_KEPT_ROWS)
+    assert scores == pytest.approx(dict(enumerate(exact / exact.sum())), rel=0.001)
+    assert bytes_per_pass_and_user < 120
