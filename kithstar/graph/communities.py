@@ -19,6 +19,9 @@ COMMUNITY_COLUMNS = ("user_id", "community_id", "community_size")
 # Simultaneous moves can undo each other for ever. So many sweeps in a row without progress show that they do.
 STALLED_SWEEPS = 3
 
+# What travels along an edge in a sweep. A node hears its own degree only once, as the negative weight of its loop.
+SWEEP_MESSAGE = ("node", "group", "volume", "if(node = neighbour, -degree, weight) AS weight")
+
 
 def label_communities(network: Network, votes: int = 10) -> DataFrame:
     """Communities after a fixed number of simultaneous ``votes``, named by the label that won.
@@ -104,7 +107,7 @@ class _Level:
             for sweep in itertools.count():
                 previous, choose = groups, partial(self._choose, seeds=f"{seed}, {sweep}")
                 neighbours = _with_volumes(previous).withColumnRenamed("node", "neighbour")
-                groups = snapshot(exchange.send(neighbours, previous.rows, choose), **sums)
+                groups = snapshot(exchange.send(neighbours, previous.rows, choose, SWEEP_MESSAGE), **sums)
                 previous.release()
                 if groups.metrics["standing"] > best + tolerance:
                     best, best_sweep = groups.metrics["standing"], sweep
@@ -118,7 +121,7 @@ class _Level:
         between = self.hubs.join(from_group, other_end, "neighbour", other_rows=groups.rows)
         return _Level(between.groupBy("group", "other", "volume").sum("weight"), self.total_weight)
 
-    def _choose(self, edges_to_groups: DataFrame, seeds: str) -> DataFrame:
+    def _choose(self, messages: DataFrame, seeds: str) -> DataFrame:
         """Let all nodes at once move to the neighbouring group where they add most to modularity.
 
         The groups are ranked at random and moves only go down that ranking, so two nodes never swap places. Summed
@@ -126,8 +129,7 @@ class _Level:
         """
         gain = f"ties - degree * ((volume - if(is_own, degree, 0)) / {self.total_weight})"
         return (
-            edges_to_groups.groupBy("node", "degree", "group", "volume")
-            .agg(F.expr("sum(if(node = neighbour, 0, weight)) AS ties"), F.expr("bool_or(node = neighbour) AS is_own"))
+            _ties_to_groups(messages)
             .groupBy("node", "degree")
             .agg(
                 F.expr(f"max_by(group, struct({gain}, is_own, xxhash64(node, group, {seeds}))) AS best"),
@@ -145,6 +147,19 @@ class _Level:
         )
 
 
+def _ties_to_groups(messages: DataFrame) -> DataFrame:
+    """``node, degree, group, volume, ties, is_own`` from a hub's whole edges, or from rows of ``SWEEP_MESSAGE``."""
+    if "degree" in messages.columns:
+        return messages.groupBy("node", "degree", "group", "volume").agg(
+            F.expr("sum(if(node = neighbour, 0, weight)) AS ties"), F.expr("bool_or(node = neighbour) AS is_own")
+        )
+    return (
+        messages.groupBy("node", "group", "volume")
+        .agg(F.expr("sum(greatest(weight, 0)) AS ties"), F.expr("min(weight) AS lightest"))
+        .selectExpr("*", "lightest < 0 AS is_own", "-min(lightest) OVER (PARTITION BY node) AS degree")
+    )
+
+
 def _with_volumes(groups: Snapshot) -> DataFrame:
     """``node, group, volume``, where the volume is the total degree of the group."""
     volumes = groups.frame.groupBy("group").agg(F.expr("sum(degree) AS volume"))

@@ -202,10 +202,15 @@ class Exchange:
         for join in self._joins:
             join.__exit__(*failure)
 
-    def send(self, rows: DataFrame, row_count: int, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Join the edges with at most ``row_count`` rows, and run ``add_up``, which aggregates within each receiver."""
+    def send(
+        self, rows: DataFrame, row_count: int, add_up: Callable[[DataFrame], DataFrame], message: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """Join the edges with at most ``row_count`` rows, and run ``add_up``, which aggregates within each receiver.
+
+        Only the SQL expressions in ``message`` travel to an ordinary receiver. A hot one's rows keep all their columns.
+        """
         ordinary, *hot = (edges.join(rows, row_count) for edges in self._joins)
-        totals = add_up(ordinary.repartition(self._receiver))
+        totals = add_up(ordinary.selectExpr(*message).repartition(self._receiver))
         return totals.union(add_up(hot[0])) if hot else totals
 
 

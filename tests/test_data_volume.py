@@ -346,3 +346,19 @@ def test_a_pagerank_pass_does_not_move_the_results_of_earlier_ones(outcome):
         exact = 1 + 0.85 * np.bincount(friends, (exact / np.bincount(users))[users], MIN_KEPT_ROWS)
     assert scores == pytest.approx(dict(enumerate(exact / exact.sum())), rel=0.001)
     assert bytes_per_pass_and_user < 120
+
+
+def sweep_a_random_network(workbench):
+    session = large_data_session(workbench)
+    ends = [f"pmod(xxhash64(id, '{end}'), {10 * USERS}) AS {end}" for end in ("user_id", "friend_id")]
+    level = communities._Level.of_users(Network.of(session.range(100 * USERS).selectExpr(*ends)))
+    with scratch_scope() as tables, measured(session) as moved:
+        level.improve(level.nodes.selectExpr("*", "node AS group"), 0.05, 0)
+        sweeps = sum("regret" in table.metrics for table in tables)
+    return sweeps, moved["bytes"] / sweeps / level.edge_count
+
+
+@computed(sweep_a_random_network)
+def test_a_sweep_sends_neither_senders_nor_degrees_along_the_edges(outcome):
+    sweeps, bytes_per_sweep_and_edge = outcome
+    assert sweeps > 1 and bytes_per_sweep_and_edge < 19
