@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstar.operators.overlaps import leading_overlaps
+from kithstar.operators.overlaps import Shortlist, leading_overlaps
 from kithstar.operators.ranking import top_k_per_group, with_position
 from kithstar.operators.similarity import similar_sets
 from kithstar.operators.skew import HotKeys
@@ -17,18 +17,21 @@ from kithstar.sources.scratch import materialize, snapshot
 class Visits:
     """Who reviewed which business, with the businesses numbered from 0 in order of their audience's size.
 
-    ``businesses`` has ``number, business_id, reviewer_count``, and ``entries`` has the distinct ``number, user_id``.
+    ``businesses`` has ``number, business_id, reviewer_count``, and ``reviewers`` has ``reviewer, user_id, visited``.
+    ``entries`` has the distinct ``number, reviewer``: two integers, which travel much lighter than the ids.
     """
 
     businesses: DataFrame
     business_count: int
+    reviewers: DataFrame
     entries: DataFrame
     busiest: HotKeys
 
     @classmethod
     def of(cls, reviews: DataFrame, largest_first: bool) -> "Visits":
         """Number the businesses of all reviews that name a reviewer."""
-        visits = materialize(reviews.select("business_id", "user_id").dropna().distinct())
+        named = materialize(_distinct_visits(reviews.select("business_id", "user_id").dropna()))
+        visits = named.drop("user_id")
         audiences = visits.groupBy("business_id").agg(F.expr("count(*) AS reviewer_count"))
         order = [F.desc("reviewer_count") if largest_first else "reviewer_count", "business_id"]
         numbered = snapshot(
@@ -39,19 +42,36 @@ class Visits:
             HotKeys.from_counts(numbered.frame.select(key, "reviewer_count"), numbered.metrics["largest"])
             for key in ("business_id", "number")
         )
-        entries = materialize(busiest_ids.join(visits, numbered.frame, "business_id").select("number", "user_id"))
-        return cls(numbered.frame, numbered.rows, entries, busiest)
+        entries = materialize(busiest_ids.join(visits, numbered.frame, "business_id").select("number", "reviewer"))
+        reviewers = named.groupBy("reviewer", "user_id").agg(F.expr("count(*) AS visited"))
+        return cls(numbered.frame, numbered.rows, reviewers, entries, busiest)
 
-    def overlaps(self, k: int) -> DataFrame:
-        """``number, other, shared_reviewers`` for candidates that include each business's best ``k``."""
-        return leading_overlaps(self.entries.toDF("owner", "member"), k).toDF("number", "other", "shared_reviewers")
+    def overlaps(self, k: int, shortlist: Shortlist) -> DataFrame:
+        """``number, other, shared_reviewers`` for the ``shortlist`` of candidates that include each one's best ``k``.
+
+        ``shortlist`` picks among rows of ``owner, other, shared``.
+        """
+        picked = leading_overlaps(self.entries.toDF("owner", "member"), k, shortlist=shortlist)
+        return picked.selectExpr("owner AS number", "other", "shared AS shared_reviewers")
+
+
+def _distinct_visits(visits: DataFrame) -> DataFrame:
+    """Each ``business_id, user_id`` once, with a ``reviewer`` number for the user that holds only once it is saved."""
+    busy = HotKeys.of(visits, "user_id")
+    ordinary, of_busy = busy.split(visits, "user_id")
+    rows = ordinary.repartition("user_id").distinct().withColumn("serial", F.monotonically_increasing_id())
+    numbered = rows.selectExpr(*visits.columns, "min(serial) OVER (PARTITION BY user_id) AS reviewer")
+    if not busy:
+        return numbered
+    numbers = materialize(busy.table.selectExpr("user_id", "-1 - monotonically_increasing_id() AS reviewer"))
+    return numbered.unionByName(of_busy.distinct().join(F.broadcast(numbers), "user_id"))
 
 
 def co_reviewed_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """For every business, the ``k`` others with the highest Jaccard similarity of reviewers."""
     # With equally many shared reviewers the smaller business is more similar, so it must have the lower number.
     visits = Visits.of(reviews, largest_first=False)
-    candidates = snapshot(visits.overlaps(k).where(f"shared_reviewers >= {min_shared}"))
+    candidates = snapshot(visits.overlaps(k, lambda overlaps: overlaps.where(f"shared >= {min_shared}")))
     ends = candidates.frame.selectExpr("explode(array(number, other)) AS number")
     hot = HotKeys.of(ends, "number", row_count=candidates.rows)
     others = visits.businesses.toDF("other", "other_business_id", "other_count")

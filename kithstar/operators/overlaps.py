@@ -10,6 +10,9 @@ own. With a handful of hubs each, the work is linear in the owners. If many owne
 or more, most pairs of those owners meet, since none of them can be ruled out as another's best without counting.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +27,18 @@ from kithstar.sources.scratch import combine, materialize, snapshot
 MEETINGS_PER_TASK = 500_000
 MAX_TASKS = 200_000
 
+Shortlist = Callable[[DataFrame], DataFrame]
+
 
-def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False) -> DataFrame:
+def leading_overlaps(
+    entries: DataFrame, k: int, skip_own_members: bool = False, shortlist: Shortlist = lambda candidates: candidates
+) -> DataFrame:
     """``owner, other, shared`` for candidates that include each owner's best ``k`` partners, with exact counts.
 
     ``entries`` holds distinct ``owner, member`` rows with integer owners, and is read several times. The caller ranks
     the candidates by any score that does not fall with a higher ``shared`` or a lower ``other``, and keeps the first
     ``k``; further down, candidates may be missing. With ``skip_own_members``, an owner's members are not its partners.
+    ``shortlist`` picks among each owner's candidates, where possible in the task that counted them.
     """
     index = OwnerIndex(entries)
     # The head of a class must leave k partners after the owner itself and any barred partners are taken out.
@@ -41,10 +49,12 @@ def leading_overlaps(entries: DataFrame, k: int, skip_own_members: bool = False)
 
     # Meetings are shuffled as arrays and unpacked in their owner's task. Those of a hub owner would overload one task,
     # so they are unpacked and partly added up before the shuffle instead.
-    overlaps = _add_up(meetings.where(f"set_size <= {index.hub_size}").repartition(index.task_count(k), "owner"))
+    parts = [_add_up(meetings.where(f"set_size <= {index.hub_size}").repartition(index.task_count(k), "owner"))]
     if index.owners.largest > index.hub_size:
-        overlaps = overlaps.union(_add_up(meetings.where(f"set_size > {index.hub_size}")))
-    return index.with_shared_hubs(overlaps)
+        parts.append(_add_up(meetings.where(f"set_size > {index.hub_size}")))
+    if index.hub_entries is not None:
+        parts = [reduce(DataFrame.union, parts)]
+    return reduce(DataFrame.union, [shortlist(index.with_shared_hubs(part)) for part in parts])
 
 
 class OwnerIndex:
@@ -57,7 +67,7 @@ class OwnerIndex:
         self.hub_entries = None
         sized = self.members.attach(self.owners.attach(entries))
         if self.members.largest <= self.hub_size:
-            self.entries = sized.withColumn("has_hubs", F.lit(False))
+            self.entries = materialize(sized).withColumn("has_hubs", F.lit(False))
             return
         hubs = with_position(self.members.table.where(f"owner_count > {self.hub_size}"), ["owner_count", "member"])
         numbered = self.members.hot.join(entries, hubs.selectExpr("member", "position AS hub"), "member")
@@ -68,12 +78,13 @@ class OwnerIndex:
     def meetings(self, class_head: str) -> DataFrame:
         """Each owner with pages of ``others``: all who have one of its ordinary members, and the heads of classes."""
         pages = f"ceil(owner_count / {self.page_size})"
-        ordinary = self.entries.where(f"owner_count <= {self.hub_size}")
+        ordinary = self.entries.where(f"owner_count > {self.page_size} AND owner_count <= {self.hub_size}")
         paged = ordinary.groupBy("member", F.expr(f"pmod(xxhash64(owner), {pages}) AS page"), F.expr("has_hubs AS theirs"))
         meetings = (
             explode_range(ordinary, pages, "page")
             .join(paged.agg(F.expr("collect_list(owner) AS others")), ["member", "page"])
             .selectExpr("owner", "set_size", "others", "1 AS ordinary", "has_hubs AND theirs AS by_hubs", "false AS barred")
+            .union(self._meetings_within_pages())
         )
         return meetings if self.hub_entries is None else meetings.union(self._class_meetings(class_head))
 
@@ -97,6 +108,18 @@ class OwnerIndex:
         counted = SlicedSets.of(self.hub_entries, "owner", "hub").count_shared(pairs, "owner", "other", "hubs", much_met)
         return saved.where("NOT by_hubs").drop("by_hubs").union(counted.selectExpr("owner", "other", "ordinary + hubs"))
 
+    def _meetings_within_pages(self) -> DataFrame:
+        """The meetings through members whose owners fit on one page, which is paired with itself without a join."""
+        return (
+            self.entries.where(f"owner_count BETWEEN 2 AND {min(self.page_size, self.hub_size)}")
+            .groupBy("member")
+            .agg(F.expr("collect_list(struct(owner, set_size, has_hubs)) AS page"))
+            .selectExpr("page", "explode(array_distinct(page.has_hubs)) AS theirs")
+            .selectExpr("page", "theirs", "sort_array(filter(page, entry -> entry.has_hubs = theirs).owner) AS others")
+            .selectExpr("inline(page)", "theirs", "others")
+            .selectExpr("owner", "set_size", "others", "1", "has_hubs AND theirs", "false")
+        )
+
     def _classes(self) -> DataFrame:
         """Each owner in each of its classes, with the ``rest`` of its hubs: those larger than the class's.
 
