@@ -5,37 +5,88 @@ same part of the network end up pointing the same way (Chen et al., "Fast and Ac
 Sparse Random Projection", 2019). No walks are stored, and no matrix of all users is held anywhere.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstar.graph.network import Network
+from kithstar.operators.skew import HotKeys, RepeatedJoin
 from kithstar.sources.scratch import snapshot
 
+# A task adds up a block of users in about 320 MB, where a user's row takes the room of eight sums. Vectors are copied
+# once per block, so beyond the few that share the work there are no more blocks than memory asks for.
+SUMS_PER_BLOCK, SUMS_PER_ROW, MIN_BLOCKS = 40_000_000, 8, 4
+
 
 def user_embeddings(network: Network, dimensions: int = 32, steps: int = 5, seed: int = 0) -> DataFrame:
     """``user_id, embedding`` for every user with a friend. Vectors have length 1, so a dot product is a cosine."""
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [f"xxhash64(user_id, {seed}, '{axis}') / {2**63}D AS {axis}" for axis in axes]
     vectors = _unit_length(network.degrees.selectExpr("user_id", "friend_count", *noise), axes)
-    previous = None
-    for _ in range(steps):
-        smoothed = snapshot(_unit_length(_add_up_friends(network, vectors, axes), axes))
-        if previous is not None:
-            previous.release()
-        vectors, previous = smoothed.frame, smoothed
+    blocks = max(MIN_BLOCKS, math.ceil(network.user_count * (dimensions + SUMS_PER_ROW) / SUMS_PER_BLOCK))
+    previous, routes = None, snapshot(_routes(network, blocks))
+    with RepeatedJoin(routes.frame, "user_id", network.hubs, routes.rows) as senders:
+        for _ in range(steps):
+            # In a broadcast, every number of a vector weighs as much as a narrow row.
+            addressed = senders.join(_damped(vectors, axes), network.user_count * dimensions)
+            smoothed = snapshot(_add_up_friends(addressed, network.hubs, blocks, axes))
+            if previous is not None:
+                previous.release()
+            vectors, previous = _merge_hubs(smoothed.frame, axes) if network.hubs else smoothed.frame, smoothed
     return vectors.selectExpr("user_id", f"array({', '.join(axes)}) AS embedding")
 
 
-def _add_up_friends(network: Network, vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """Sum the vectors of each user and their friends. Popular users count less, or all would drift toward the hubs."""
-    damped = vectors.selectExpr("user_id", *[f"float({axis} / sqrt(friend_count)) AS {axis}" for axis in axes])
-    received = network.to_friends(damped).select("friend_id", *axes)
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
-    return damped.union(received).groupBy("user_id").agg(F.expr("count(*) - 1 AS friend_count"), *sums)
+def _routes(network: Network, blocks: int) -> DataFrame:
+    """Per slice of a ``user_id``'s list, its ``parcels``: the ``receivers`` in each ``block``, the user among them.
+
+    One task adds up a block. A hub belongs to no single one, but receives in the block of each sender.
+    """
+    slices = network.lists.slices.union(network.degrees.selectExpr("user_id", "0L", "array(user_id)"))
+    entries = slices.repartition("owner", "slice").selectExpr("owner", "slice", "explode(members) AS member")
+    return (
+        network.hubs.flag(entries, "member", "is_hub")
+        .groupBy("owner", "slice", F.expr(f"int(pmod(xxhash64(if(is_hub, owner, member)), {blocks})) AS block"))
+        .agg(F.expr("collect_list(member) AS receivers"))
+        .groupBy("owner", "slice")
+        .agg(F.expr("collect_list(struct(block, receivers)) AS parcels"))
+        .selectExpr("owner AS user_id", "parcels")
+    )
+
+
+def _damped(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Popular users count less, or all would drift toward the hubs."""
+    damped = ", ".join(f"float({axis} / sqrt(friend_count))" for axis in axes)
+    return vectors.selectExpr("user_id", f"array({damped}) AS vector")
+
+
+def _add_up_friends(addressed: DataFrame, hubs: HotKeys, blocks: int, axes: list[str]) -> DataFrame:
+    """The normalised sum of each user's and their friends' vectors. A hub gets its plain ``subtotal`` per block.
+
+    A vector travels once to a block, however many users there receive it.
+    """
+    sums = [F.expr(f"sum(vector[{index}]) AS {axis}") for index, axis in enumerate(axes)]
+    totals = (
+        addressed.selectExpr("inline(parcels)", "vector")
+        .repartitionById(blocks, "block")
+        .selectExpr("block", "explode(receivers) AS user_id", "vector")
+        .groupBy("block", "user_id")
+        .agg(F.expr("count(*) - 1 AS friend_count"), *sums)
+    )
+    subtotal = F.expr(f"if(is_hub, struct({', '.join(axes)}), NULL)")
+    flagged = hubs.flag(totals, "user_id", "is_hub").withColumn("subtotal", subtotal)
+    return _unit_length(flagged, axes, "is_hub", "subtotal")
+
+
+def _merge_hubs(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Replace the subtotals of each hub by its one vector."""
+    sums = [F.expr(f"sum(subtotal.{axis}) AS {axis}") for axis in axes]
+    hubs = vectors.where("is_hub").groupBy("user_id").agg(F.expr("sum(friend_count + 1) - 1 AS friend_count"), *sums)
+    return vectors.where("NOT is_hub").drop("is_hub", "subtotal").union(_unit_length(hubs, axes))
 
 
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+def _unit_length(vectors: DataFrame, axes: list[str], *kept: str) -> DataFrame:
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
     measured = vectors.selectExpr("*", f"sqrt({squares}) AS length")
     scaled = [f"float(coalesce(try_divide({axis}, length), 0)) AS {axis}" for axis in axes]
-    return measured.selectExpr("user_id", "friend_count", *scaled)
+    return measured.selectExpr("user_id", "friend_count", *scaled, *kept)

@@ -19,6 +19,7 @@ from kithstar.graph.network import Network
 from kithstar.graph.pagerank import user_pagerank
 from kithstar.jobs import all_reports, upkeep
 from kithstar.jobs.merges import upsert_reviews
+from kithstar.models.embeddings import user_embeddings
 from kithstar.models.fakes import fake_review_scores
 from kithstar.models.recommendations import recommend_businesses
 from kithstar.operators.changes import recount_changed_pairs
@@ -381,3 +382,25 @@ def test_offers_travel_without_the_ids_of_their_reviewers(outcome):
     lists, of_hot_reviewers, bytes_per_review = outcome
     assert lists == of_hot_reviewers and len(lists) == 2 * USERS
     assert bytes_per_review < 450
+
+
+def embed_a_ring(workbench):
+    """The links, the vectors at the start and after three steps, and the bytes moved. User 0 is everybody's friend."""
+    session = large_data_session(workbench)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 500)
+    network = Network.of(ring_links(session, 10).union(session.range(USERS).selectExpr("id", "0L")))
+    with measured(session) as moved:
+        vectors = by_key(user_embeddings(network, steps=3))
+    return rows(network.links), by_key(user_embeddings(network, steps=0)), vectors, moved["bytes"] / 3 / USERS
+
+
+@computed(embed_a_ring)
+def test_a_vector_travels_once_to_a_block_of_friends(outcome):
+    links, start, vectors, bytes_per_step_and_user = outcome
+    near, exact = np.eye(USERS), np.array([start[user] for user in range(USERS)])
+    near[tuple(np.array(links).T)] = 1
+    for _ in range(3):
+        exact = near @ (exact / np.sqrt(near.sum(axis=1, keepdims=True) - 1))
+        exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert len(vectors) == USERS and np.allclose([vectors[user] for user in range(USERS)], exact, atol=1e-5)
+    assert bytes_per_step_and_user < 1_200
