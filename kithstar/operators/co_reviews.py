@@ -1,6 +1,7 @@
 """Businesses with the same reviewers, and reviewers with the same businesses."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,20 +72,27 @@ def co_reviewed_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2)
     """For every business, the ``k`` others with the highest Jaccard similarity of reviewers."""
     # With equally many shared reviewers the smaller business is more similar, so it must have the lower number.
     visits = Visits.of(reviews, largest_first=False)
-    candidates = snapshot(visits.overlaps(k, lambda overlaps: overlaps.where(f"shared >= {min_shared}")))
+    candidates = snapshot(visits.overlaps(k, partial(_contenders, k=k, min_shared=min_shared)))
     ends = candidates.frame.selectExpr("explode(array(number, other)) AS number")
     hot = HotKeys.of(ends, "number", row_count=candidates.rows)
     others = visits.businesses.toDF("other", "other_business_id", "other_count")
-    scored = hot.join(hot.join(candidates.frame, visits.businesses, "number"), others, "other").selectExpr(
-        "business_id",
-        "other_business_id",
-        "shared_reviewers",
-        "shared_reviewers / (reviewer_count + other_count - shared_reviewers) AS similarity",
+    scored = hot.join(hot.join(candidates.frame, others, "other"), visits.businesses, "number").withColumn(
+        "similarity", F.expr("shared_reviewers / (reviewer_count + other_count - shared_reviewers)")
     )
-    best = top_k_per_group(scored, ["business_id"], [F.desc("similarity"), "other_business_id"], k)
+    best = top_k_per_group(scored, ["number"], [F.desc("similarity"), "other_business_id"], k)
     return best.select("business_id", "other_business_id", "position", "shared_reviewers", "similarity")
 
 
+def _contenders(overlaps: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Leave out candidates that cannot place, because ``k`` with lower numbers share at least as many reviewers."""
+    return (
+        top_k_per_group(overlaps.where(f"shared >= {min_shared}"), ["owner", "shared"], ["other"], k)
+        .selectExpr("*", f"if(position = {k - 1}, other, NULL) AS last_placed")
+        .selectExpr("*", "min(last_placed) OVER (PARTITION BY owner ORDER BY shared DESC) AS cutoff")
+        .where("cutoff IS NULL OR other <= cutoff")
+    )
+
+
 def lookalike_reviewers(reviews: DataFrame, threshold: float = 0.5, min_shared: int = 3) -> DataFrame:
     """All pairs of reviewers whose sets of businesses have a Jaccard similarity of at least ``threshold``."""
     pairs = similar_sets(SlicedSets.of(reviews, "user_id", "business_id"), threshold, min_shared)

@@ -23,6 +23,7 @@ from kithstar.models.embeddings import user_embeddings
 from kithstar.models.fakes import fake_review_scores
 from kithstar.models.recommendations import recommend_businesses
 from kithstar.operators.changes import recount_changed_pairs
+from kithstar.operators.co_reviews import co_reviewed_businesses
 from kithstar.operators.paged_lists import PagedLists
 from kithstar.operators.skew import MIN_KEPT_ROWS, HotKeys
 from kithstar.sources.delivery import TextLoader
@@ -404,3 +405,25 @@ def test_a_vector_travels_once_to_a_block_of_friends(outcome):
         exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     assert len(vectors) == USERS and np.allclose([vectors[user] for user in range(USERS)], exact, atol=1e-5)
     assert bytes_per_step_and_user < 1_200
+
+
+def compare_businesses_with_one_audience(workbench):
+    """The same three people reviewed 200 businesses, and a fourth only the last two."""
+    session = large_data_session(workbench)
+    numbers = session.range(800).where("id < 600 OR id >= 798")
+    reviews = materialize(numbers.selectExpr("string(id div 200) AS user_id", "string(100 + id % 200) AS business_id"))
+    with measured(session) as moved:
+        return by_key(co_reviewed_businesses(reviews, k=2), 2), moved
+
+
+@computed(compare_businesses_with_one_audience)
+def test_businesses_that_cannot_place_are_dropped_where_they_are_counted(outcome):
+    found, moved = outcome
+    exact = {}
+    for business in map(str, range(100, 298)):
+        first, second, *_ = [other for other in ("100", "101", "102") if other != business]
+        exact |= {(business, first): (0, 3, 1.0), (business, second): (1, 3, 1.0)}
+    for business, other in itertools.permutations(("298", "299")):
+        exact |= {(business, other): (0, 4, 1.0), (business, "100"): (1, 3, 0.75)}
+    assert found == exact
+    assert moved["rows"] < 200 * 199 / 4
