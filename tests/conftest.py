@@ -40,7 +40,10 @@ class Folders(dict):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", **shared})
+    sizes = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    # Tests of data volume add up their stages afterwards, while other tests run many more beside them.
+    remembered = {"spark.ui.retainedJobs": "5000", "spark.ui.retainedStages": "5000"}
+    session = build_session("local[*]", {**sizes, **shared, **remembered})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -55,7 +55,8 @@ def measured(session):
     inner.listenerBus().waitUntilEmpty(120_000)
     jobs = inner.statusTracker().getJobIdsForTag(tag)
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        if tracker.getStageInfo(stage):
+        # A skipped stage moved nothing, and Spark may forget it at any moment.
+        if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
             figures = inner.statusStore().lastStageAttempt(stage)
             moved["rows"] += figures.shuffleWriteRecords()
             moved["bytes"] += figures.shuffleWriteBytes() + figures.diskBytesSpilled() + figures.outputBytes()
